@@ -16,14 +16,15 @@ CATEGORY_PHRASES = {
 UNKNOWN = "UNKNOWN"
 CATEGORIES = (*CATEGORY_PHRASES, UNKNOWN)
 
+_CASES = (f"WHEN lower(error_message) RLIKE '{'|'.join(phrases)}' THEN '{name}'" for name, phrases in CATEGORY_PHRASES.items())
+CATEGORY_SQL = f"CASE {' '.join(_CASES)} ELSE '{UNKNOWN}' END"
 
-def categorize(message: Column | str) -> Column:
-    """The first category with a phrase anywhere in ``message``, in any letter case; else UNKNOWN."""
-    text = F.lower(message)
-    matches = [F.when(text.rlike("|".join(phrases)), name) for name, phrases in CATEGORY_PHRASES.items()]
-    return F.coalesce(*matches, F.lit(UNKNOWN))
+
+def keyword_category() -> Column:
+    """The first category with a phrase anywhere in ``error_message``, in any letter case; else UNKNOWN."""
+    return F.expr(CATEGORY_SQL)
 
 
 def effective_category() -> Column:
     """An error's own category, whatever it is; the keyword rules decide only where it has none."""
-    return F.coalesce("error_category", categorize("error_message"))
+    return F.expr(f"coalesce(error_category, {CATEGORY_SQL})")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from timegrid.analytics.errors import unresolved_summary
-from timegrid.functions.errors import categorize, effective_category
+from timegrid.functions.errors import effective_category, keyword_category
 from timegrid.functions.times import DAY, instant
 from timegrid.schemas import COLLECTION_ERRORS, TableSpec
 from timegrid.sources.responses import FAULT_MESSAGES
@@ -69,5 +69,5 @@ def log_faults(store: Store, parsed: DataFrame, endpoint: str | None = None) ->
     )
     table = store.table(COLLECTION_ERRORS)
     if days := table.days_of(errors):
-        untried = {"error_category": categorize("error_message"), "retry_count": F.lit(0)}
+        untried = {"error_category": keyword_category(), "retry_count": F.lit(0)}
         table.insert_missing(errors.distinct().withColumns(untried), days)

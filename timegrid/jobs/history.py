@@ -20,8 +20,7 @@ from timegrid.operators.keyed import first_per_key, upsert
 from timegrid.schemas import PRICE_FEED, PRICE_VALUES, PRICES
 from timegrid.session import run_together
 from timegrid.sources.price_documents import unpack_interval_records
-from timegrid.store import Store, Table
-from timegrid.store.table import Part
+from timegrid.store import Part, Store, Table
 
 log = logging.getLogger(__name__)
 

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from timegrid.analytics.series import with_derived_columns
-from timegrid.functions.times import WEEK, ensure_utc, months_before
+from timegrid.functions.times import WEEK, ensure_utc, months_before, utc_day
 from timegrid.schemas import PRICES
-from timegrid.store import UNDATED, Store, Table
+from timegrid.store import UNDATED, Store, Table, VerificationError
 
 log = logging.getLogger(__name__)
 
@@ -23,10 +23,6 @@ MIGRATED_PRICES = replace(
 )
 
 
-class VerificationError(RuntimeError):
-    """What was written does not match what was read."""
-
-
 def apply_retention(table: Table, now: datetime, months: int = 6) -> list[str]:
     """Drop the UTC days that ended at least ``months`` calendar months before ``now``, and return them.
 
@@ -57,6 +53,20 @@ def compact_history(history: Table, now: datetime, age: timedelta = WEEK) -> lis
     return due
 
 
+def day_sizes(table: Table) -> DataFrame:
+    """Files, bytes and rows of each day of a table that is split by day."""
+    rows = table.read_parts(table.version().parts)
+    # A table without files has no file metadata either.
+    file = rows.metadataColumn("_metadata") if table.days() else F.expr("struct('' AS file_path, 0L AS file_size)")
+    return (
+        rows.groupBy(utc_day(table.spec.split_by).alias("day"), file["file_path"], file["file_size"].alias("bytes"))
+        .count()
+        .groupBy("day")
+        .agg(F.count("*").alias("files"), F.sum("bytes").alias("bytes"), F.sum("count").alias("record_count"))
+        .withColumn("bytes_per_record", F.expr("bytes / record_count"))
+    )
+
+
 def migrate_history(store: Store, prices: DataFrame) -> Table:
     """Write the history with spread, total volume and the 24-hour change to a table of its own, and return that.
 

@@ -15,7 +15,7 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from timegrid.functions.errors import CATEGORIES, categorize
+from timegrid.functions.errors import CATEGORIES, keyword_category
 from timegrid.functions.times import instant
 
 log = logging.getLogger(__name__)
@@ -49,7 +49,7 @@ def learn_categories(errors: DataFrame, train_before: datetime) -> Categorisatio
     predicted = _with_predictions(_with_features(errors.withColumn("split", split)))
     hits = (
         F.avg((guess == F.col("error_category")).cast("int"))
-        for guess in (F.col("predicted_category"), categorize("error_message"))
+        for guess in (F.col("predicted_category"), keyword_category())
     )
     accuracy = Accuracy(*predicted.where("split = 'test'").agg(*hits).first())
     log.info("Learned the error categories: %s", accuracy)
@@ -68,7 +68,7 @@ def _with_predictions(examples: DataFrame) -> DataFrame:
     training = examples.where("split = 'train'")
     known = sorted(category for (category,) in training.select("error_category").distinct().collect())
     if not known:
-        return examples.withColumn("predicted_category", categorize("error_message"))
+        return examples.withColumn("predicted_category", keyword_category())
     categories = F.lit(known)
     labelled = training.withColumn("label", F.array_position(categories, F.col("error_category")) - 1.0)
     model = NaiveBayes(smoothing=SMOOTHING, probabilityCol="", rawPredictionCol="").fit(labelled)

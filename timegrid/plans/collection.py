@@ -14,7 +14,7 @@ from timegrid.jobs import catalog
 from timegrid.jobs.backfill import plan_backfill, run_backfill
 from timegrid.jobs.bootstrap import set_up
 from timegrid.jobs.restart import replay_with_overlap
-from timegrid.plans.defaults import AS_OF, working_store
+from timegrid.plans.defaults import AS_OF, read_table, working_store
 from timegrid.schemas import (
     CATALOG_PAYLOADS,
     COLLECTOR_STATE,
@@ -26,7 +26,7 @@ from timegrid.schemas import (
 )
 from timegrid.session import run_together
 from timegrid.settings import Settings
-from timegrid.sources.tables import DataFolder, literal_rows, read_table
+from timegrid.sources.tables import DataFolder, literal_rows
 from timegrid.streaming.live import start_price_ingest, start_snapshot_refresh
 from timegrid.streaming.runner import await_all
 

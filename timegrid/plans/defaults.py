@@ -1,16 +1,17 @@
-"""The reporting period and the working store that the ready-made queries share."""
+"""What the ready-made queries share: their clock, their way to read a table, and their working store."""
 
 from __future__ import annotations
 
 from datetime import UTC, datetime, timedelta
+from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from timegrid.functions.times import DAY, SLOT, start_of
 from timegrid.operators.grid import Grid
 from timegrid.schemas import TableSpec
-from timegrid.session import work_folder
-from timegrid.sources.tables import DataFolder
+from timegrid.session import run_together, work_folder
+from timegrid.sources.tables import DataFolder, conform
 from timegrid.store import Store
 
 # The instant that a query takes as "now" unless it is given another.
@@ -24,8 +25,26 @@ def reporting_grid(now: datetime, start: datetime | None = None, step: timedelta
     return Grid(start or start_of(now - REPORTING_PERIOD, DAY), now, step)
 
 
+def read_table(spark: SparkSession, data_dir: str, spec: TableSpec, since: datetime | None = None) -> DataFrame:
+    """Read a table from ``data_dir``, which is a store or a folder of Parquet tables.
+
+    A caller that has no use for rows before ``since`` says so, and a store then does not open the earlier days.
+    """
+    table = Store(spark, data_dir).find(spec.name)
+    if table is None:
+        return DataFolder(spark, data_dir).read(spec)
+    return conform(table.read_range(since) if since else table.read(), spec.columns)
+
+
 def working_store(spark: SparkSession, data_dir: str, *specs: TableSpec) -> Store:
     """Return a new store in the shared folder whose tables ``specs`` start with the rows they have in ``data_dir``."""
     store = Store(spark, work_folder(spark, "store"))
-    store.start_from(DataFolder(spark, data_dir), *specs)
+
+    def copy(spec: TableSpec) -> None:
+        if original := Store(spark, data_dir).find(spec.name):
+            store.table(spec).replace(original.read())
+        else:
+            store.table(spec).create(DataFolder(spark, data_dir).path_of(spec))
+
+    run_together(spark, *(partial(copy, spec) for spec in specs))
     return store

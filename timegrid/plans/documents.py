@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from timegrid.analytics import coverage, requests
 from timegrid.jobs.catalog import document_counts
 from timegrid.jobs.quarantine import screen_documents
-from timegrid.plans.defaults import AS_OF, working_store
+from timegrid.plans.defaults import AS_OF, read_table, working_store
 from timegrid.schemas import CATALOG_PAYLOADS, INTERVAL_PAYLOADS, ITEM_CATALOG, LATEST_PAYLOADS, PRICE_VALUES, PRICES
 from timegrid.session import work_folder
 from timegrid.sources.body_times import normalize_body_times
@@ -21,7 +21,6 @@ from timegrid.sources.price_documents import (
     unpack_interval_records,
     unpack_latest_records,
 )
-from timegrid.sources.tables import read_table
 
 
 def interval_file_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from timegrid.analytics import collectors, errors
 from timegrid.jobs.errors import upgrade_error_log
-from timegrid.plans.defaults import AS_OF, working_store
+from timegrid.plans.defaults import AS_OF, read_table, working_store
 from timegrid.schemas import COLLECTION_ERRORS, COLLECTOR_EVENTS, PRICES
-from timegrid.sources.tables import read_table
 
 
 def error_tracking_upgrade(spark: SparkSession, data_dir: str, *, now: datetime = AS_OF) -> DataFrame:

@@ -10,7 +10,7 @@ from timegrid.analytics import backfill, collectors
 from timegrid.jobs.history import time_range
 from timegrid.jobs.runs import track_runs
 from timegrid.jobs.state import save_states, update_states
-from timegrid.plans.defaults import AS_OF, working_store
+from timegrid.plans.defaults import AS_OF, read_table, working_store
 from timegrid.schemas import (
     BACKFILL_PROGRESS,
     BACKFILL_RUNS,
@@ -20,7 +20,6 @@ from timegrid.schemas import (
     PRICES,
 )
 from timegrid.settings import Settings
-from timegrid.sources.tables import read_table
 
 
 def collector_state_save(spark: SparkSession, data_dir: str) -> DataFrame:

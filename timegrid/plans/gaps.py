@@ -7,11 +7,10 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from timegrid.analytics import gaps
-from timegrid.functions.times import SLOT, rounded_elapsed
+from timegrid.functions.times import DAY, HOUR, SLOT, rounded_elapsed
 from timegrid.jobs.gaps import refill_gaps, register_gaps
-from timegrid.plans.defaults import AS_OF, reporting_grid, working_store
+from timegrid.plans.defaults import AS_OF, read_table, reporting_grid, working_store
 from timegrid.schemas import DATA_GAPS, PRICE_FEED, PRICES
-from timegrid.sources.tables import read_table
 
 
 def item_missing_slots(
@@ -40,19 +39,25 @@ def bucket_series(
     return gaps.bucket_series(read_table(spark, data_dir, PRICES), reporting_grid(now, start))
 
 
-def recent_missing_slots(spark: SparkSession, data_dir: str, *, now: datetime = AS_OF) -> DataFrame:
+def recent_missing_slots(
+    spark: SparkSession, data_dir: str, *, now: datetime = AS_OF, lookback: timedelta = HOUR
+) -> DataFrame:
     """The last hour's slots without data, and how far apart they are."""
-    return gaps.recent_missing_slots(read_table(spark, data_dir, PRICES), now)
+    return gaps.recent_missing_slots(read_table(spark, data_dir, PRICES, since=now - lookback - HOUR), now, lookback)
 
 
-def empty_slots_24h(spark: SparkSession, data_dir: str, *, now: datetime = AS_OF) -> DataFrame:
+def empty_slots_24h(
+    spark: SparkSession, data_dir: str, *, now: datetime = AS_OF, lookback: timedelta = DAY
+) -> DataFrame:
     """The last day's slots without data."""
-    return gaps.recent_empty_slots(read_table(spark, data_dir, PRICES), now)
+    return gaps.recent_empty_slots(read_table(spark, data_dir, PRICES, since=now - lookback - HOUR), now, lookback)
 
 
-def recent_outages(spark: SparkSession, data_dir: str, *, now: datetime = AS_OF) -> DataFrame:
+def recent_outages(
+    spark: SparkSession, data_dir: str, *, now: datetime = AS_OF, lookback: timedelta = 6 * HOUR
+) -> DataFrame:
     """The ten latest times in the last six hours that data stopped for more than ten minutes."""
-    return gaps.recent_outages(read_table(spark, data_dir, PRICES), now)
+    return gaps.recent_outages(read_table(spark, data_dir, PRICES, since=now - lookback), now, lookback)
 
 
 def recent_gaps(spark: SparkSession, data_dir: str, *, now: datetime = AS_OF) -> DataFrame:

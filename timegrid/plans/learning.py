@@ -13,9 +13,8 @@ from timegrid.models.gap_suspicion import score_gaps
 from timegrid.models.price_index import price_index
 from timegrid.models.trading_hours import CLUSTER_PROFILES, cluster_items
 from timegrid.models.volume_forecast import forecast_volumes
-from timegrid.plans.defaults import AS_OF, reporting_grid, working_store
+from timegrid.plans.defaults import AS_OF, read_table, reporting_grid, working_store
 from timegrid.schemas import COLLECTION_ERRORS, DATA_GAPS, PRICES
-from timegrid.sources.tables import read_table
 
 # The last days before now, which the models are tested on and do not learn from.
 FORECAST_HOLDOUT = 2 * DAY

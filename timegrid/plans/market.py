@@ -7,43 +7,57 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from timegrid.analytics import market, series, sketches
-from timegrid.functions.times import WEEK
-from timegrid.plans.defaults import AS_OF, reporting_grid
+from timegrid.functions.times import DAY, HOUR, WEEK
+from timegrid.plans.defaults import AS_OF, read_table, reporting_grid
 from timegrid.schemas import ITEM_CATALOG, PRICES
-from timegrid.sources.tables import read_table
 
 
-def most_active_items(spark: SparkSession, data_dir: str, *, now: datetime = AS_OF) -> DataFrame:
+def most_active_items(
+    spark: SparkSession, data_dir: str, *, now: datetime = AS_OF, lookback: timedelta = DAY
+) -> DataFrame:
     """The twenty most traded items of the last day, with their mean prices and spread."""
-    return market.most_active(read_table(spark, data_dir, PRICES), read_table(spark, data_dir, ITEM_CATALOG), now)
+    prices = read_table(spark, data_dir, PRICES, since=now - lookback)
+    return market.most_active(prices, read_table(spark, data_dir, ITEM_CATALOG), now, lookback)
 
 
-def top_spread_items(spark: SparkSession, data_dir: str, *, now: datetime = AS_OF) -> DataFrame:
+def top_spread_items(
+    spark: SparkSession, data_dir: str, *, now: datetime = AS_OF, lookback: timedelta = DAY
+) -> DataFrame:
     """The twenty items with the widest relative spread in the last day, where flipping pays best."""
-    return market.widest_spreads(read_table(spark, data_dir, PRICES), read_table(spark, data_dir, ITEM_CATALOG), now)
+    prices = read_table(spark, data_dir, PRICES, since=now - lookback)
+    return market.widest_spreads(prices, read_table(spark, data_dir, ITEM_CATALOG), now, lookback)
 
 
 def item_price_trend(
-    spark: SparkSession, data_dir: str, *, item_id: int | None = None, now: datetime = AS_OF, period: timedelta = WEEK
+    spark: SparkSession, data_dir: str, *, item_id: int | None = None, now: datetime = AS_OF, lookback: timedelta = WEEK
 ) -> DataFrame:
     """One item's hourly price and volume over the last week; by default, of the item with the most rows."""
-    prices = read_table(spark, data_dir, PRICES)
-    return market.price_trend(prices, market.busiest_item(prices) if item_id is None else item_id, now, period)
+    if item_id is None:
+        item_id = market.busiest_item(read_table(spark, data_dir, PRICES))
+    return market.price_trend(read_table(spark, data_dir, PRICES, since=now - lookback), item_id, now, lookback)
 
 
-def price_volatility(spark: SparkSession, data_dir: str, *, now: datetime = AS_OF) -> DataFrame:
+def price_volatility(
+    spark: SparkSession, data_dir: str, *, now: datetime = AS_OF, lookback: timedelta = DAY
+) -> DataFrame:
     """The twenty items whose price was least steady in the last day."""
-    return market.most_volatile(read_table(spark, data_dir, PRICES), read_table(spark, data_dir, ITEM_CATALOG), now)
+    prices = read_table(spark, data_dir, PRICES, since=now - lookback)
+    return market.most_volatile(prices, read_table(spark, data_dir, ITEM_CATALOG), now, lookback)
 
 
-def volume_change(spark: SparkSession, data_dir: str, *, now: datetime = AS_OF) -> DataFrame:
+def volume_change(
+    spark: SparkSession, data_dir: str, *, now: datetime = AS_OF, lookback: timedelta = 2 * HOUR
+) -> DataFrame:
     """The twenty sharpest rises or falls in an item's volume between the latest hours."""
-    return market.volume_changes(read_table(spark, data_dir, PRICES), read_table(spark, data_dir, ITEM_CATALOG), now)
+    prices = read_table(spark, data_dir, PRICES, since=now - lookback)
+    return market.volume_changes(prices, read_table(spark, data_dir, ITEM_CATALOG), now, lookback)
 
 
-def hour_of_day_volume(spark: SparkSession, data_dir: str, *, now: datetime = AS_OF) -> DataFrame:
+def hour_of_day_volume(
+    spark: SparkSession, data_dir: str, *, now: datetime = AS_OF, lookback: timedelta = WEEK
+) -> DataFrame:
     """Mean volume by hour of the day over the last week, which shows when the market is liquid."""
-    return market.volume_by_hour_of_day(read_table(spark, data_dir, PRICES), now)
+    return market.volume_by_hour_of_day(read_table(spark, data_dir, PRICES, since=now - lookback), now, lookback)
 
 
 def hourly_candles(spark: SparkSession, data_dir: str) -> DataFrame:

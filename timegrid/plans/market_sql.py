@@ -94,9 +94,13 @@ ASOF LEFT JOIN (FROM prices WHERE avg_low_price IS NOT NULL) low ON low.item_id
 LEFT JOIN prices exact ON exact.item_id = cells.item_id AND exact.ts = slot
 """
 
+# The deviation comes from 128-bit sums; stddev_samp loses digits where large prices hardly vary.
 PRICE_SPIKES = """
 SELECT item_id, ts, avg_high_price, count(*) OVER baseline AS baseline_rows,
-       avg(avg_high_price) OVER baseline AS baseline_mean, stddev_samp(avg_high_price) OVER baseline AS baseline_stddev,
+       avg(avg_high_price) OVER baseline AS baseline_mean,
+       sqrt((baseline_rows * sum(avg_high_price::HUGEINT * avg_high_price) OVER baseline
+             - sum(avg_high_price) OVER baseline * sum(avg_high_price) OVER baseline)
+            / nullif(baseline_rows * (baseline_rows - 1), 0)) AS baseline_stddev,
        (avg_high_price - baseline_mean) / baseline_stddev AS score
 FROM prices WHERE avg_high_price IS NOT NULL
 WINDOW baseline AS (PARTITION BY item_id ORDER BY epoch_us(ts) RANGE BETWEEN 86399999999 PRECEDING AND 1 PRECEDING)

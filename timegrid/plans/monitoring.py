@@ -2,25 +2,35 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from timegrid.analytics import coverage, health, sketches
-from timegrid.functions.times import HOUR, MINUTE, start_of
+from timegrid.analytics.views import sql_views
+from timegrid.functions.times import DAY, HOUR, MINUTE, WEEK, start_of
 from timegrid.jobs.summaries import HOURLY_ITEM_SKETCHES, record_item_sketches
 from timegrid.operators.grid import Grid
-from timegrid.plans.defaults import AS_OF, reporting_grid, working_store
+from timegrid.plans.defaults import AS_OF, read_table, reporting_grid, working_store
 from timegrid.schemas import ITEM_CATALOG, PRICE_FEED, PRICES
-from timegrid.sources.tables import read_table
+from timegrid.sources.sql import run_sql
 
 # A health check runs this long after each slot begins, when the slot before should have been stored.
 CHECK_DELAY = 2 * MINUTE
 
+MARKET_PANEL = """
+SELECT time_bucket(:step, ts) AS time, count(*) AS records, sum(total_volume) AS volume, avg(spread) AS avg_spread
+FROM prices
+WHERE $__timeFilter(ts)
+GROUP BY time
+"""
 
-def completeness_last_hour(spark: SparkSession, data_dir: str, *, now: datetime = AS_OF) -> DataFrame:
+
+def completeness_last_hour(
+    spark: SparkSession, data_dir: str, *, now: datetime = AS_OF, lookback: timedelta = HOUR
+) -> DataFrame:
     """The last hour's intervals against those expected, with a status tier."""
-    return coverage.recent_completeness(read_table(spark, data_dir, PRICES), now)
+    return coverage.recent_completeness(read_table(spark, data_dir, PRICES, since=now - lookback), now, lookback)
 
 
 def hourly_completeness(
@@ -31,36 +41,48 @@ def hourly_completeness(
     return coverage.hourly_completeness(read_table(spark, data_dir, PRICES), first_hour, last_hour)
 
 
-def presence_heatmap(spark: SparkSession, data_dir: str, *, now: datetime = AS_OF) -> DataFrame:
+def presence_heatmap(
+    spark: SparkSession, data_dir: str, *, now: datetime = AS_OF, lookback: timedelta = 6 * HOUR
+) -> DataFrame:
     """Rows and items per five minutes of the last six hours."""
-    return coverage.presence(read_table(spark, data_dir, PRICES), now)
+    return coverage.presence(read_table(spark, data_dir, PRICES, since=now - lookback), now, lookback)
 
 
-def interval_records(spark: SparkSession, data_dir: str, *, now: datetime = AS_OF) -> DataFrame:
+def interval_records(
+    spark: SparkSession, data_dir: str, *, now: datetime = AS_OF, lookback: timedelta = HOUR
+) -> DataFrame:
     """Rows, items and priced sides in each of the twelve latest intervals."""
-    return coverage.interval_records(read_table(spark, data_dir, PRICES), now)
+    return coverage.interval_records(read_table(spark, data_dir, PRICES, since=now - lookback), now, lookback)
 
 
-def interval_volume_stats(spark: SparkSession, data_dir: str, *, now: datetime = AS_OF) -> DataFrame:
+def interval_volume_stats(
+    spark: SparkSession, data_dir: str, *, now: datetime = AS_OF, lookback: timedelta = HOUR
+) -> DataFrame:
     """The market's volume in each of the twelve latest intervals."""
-    return coverage.interval_volumes(read_table(spark, data_dir, PRICES), now)
+    return coverage.interval_volumes(read_table(spark, data_dir, PRICES, since=now - lookback), now, lookback)
 
 
-def stale_items(spark: SparkSession, data_dir: str, *, now: datetime = AS_OF) -> DataFrame:
+def stale_items(
+    spark: SparkSession, data_dir: str, *, now: datetime = AS_OF, lookback: timedelta = DAY
+) -> DataFrame:
     """The twenty items that most recently fell silent for more than an hour."""
-    return coverage.stale_items(read_table(spark, data_dir, PRICES), now)
+    return coverage.stale_items(read_table(spark, data_dir, PRICES, since=now - lookback), now, lookback)
 
 
-def tradeable_items_missing(spark: SparkSession, data_dir: str, *, now: datetime = AS_OF) -> DataFrame:
+def tradeable_items_missing(
+    spark: SparkSession, data_dir: str, *, now: datetime = AS_OF, lookback: timedelta = HOUR
+) -> DataFrame:
     """All tradeable items without a row in the last hour."""
-    prices, catalog = read_table(spark, data_dir, PRICES), read_table(spark, data_dir, ITEM_CATALOG)
-    return coverage.missing_tradeable_items(prices, catalog, now)
+    prices = read_table(spark, data_dir, PRICES, since=now - lookback)
+    return coverage.missing_tradeable_items(prices, read_table(spark, data_dir, ITEM_CATALOG), now, lookback)
 
 
-def item_completeness(spark: SparkSession, data_dir: str, *, now: datetime = AS_OF) -> DataFrame:
+def item_completeness(
+    spark: SparkSession, data_dir: str, *, now: datetime = AS_OF, lookback: timedelta = WEEK
+) -> DataFrame:
     """The thirty items with the most rows in the last week."""
-    prices, catalog = read_table(spark, data_dir, PRICES), read_table(spark, data_dir, ITEM_CATALOG)
-    return coverage.best_covered_items(prices, catalog, now)
+    prices = read_table(spark, data_dir, PRICES, since=now - lookback)
+    return coverage.best_covered_items(prices, read_table(spark, data_dir, ITEM_CATALOG), now, lookback)
 
 
 def item_time_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +102,7 @@ def data_freshness(spark: SparkSession, data_dir: str, *, now: datetime = AS_OF)
 
 def recent_activity(spark: SparkSession, data_dir: str, *, now: datetime = AS_OF) -> DataFrame:
     """Whether data is flowing, with the rows of the last 5, 10 and 60 minutes."""
-    return health.recent_activity(read_table(spark, data_dir, PRICES), now)
+    return health.recent_activity(read_table(spark, data_dir, PRICES, since=now - HOUR), now)
 
 
 def insert_rate(spark: SparkSession, data_dir: str, *, now: datetime = AS_OF) -> DataFrame:
@@ -101,6 +123,15 @@ def monitoring_cycle(
     return health.replay_checks(read_table(spark, data_dir, PRICES), checks)
 
 
+def dashboard_market_panel(
+    spark: SparkSession, data_dir: str, *, start: datetime | None = None, now: datetime = AS_OF, step: timedelta = HOUR
+) -> DataFrame:
+    """The market's rows, volume and mean spread over time, from a dashboard's SQL with its time range bound."""
+    start = reporting_grid(now, start).start
+    tables = sql_views({PRICES.name: read_table(spark, data_dir, PRICES, since=start)})
+    return run_sql(spark, MARKET_PANEL, tables, {"step": step}, (start, now))
+
+
 def approx_active_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch of each hour's items, and estimate from those the items per hour, per day and overall."""
     store = working_store(spark, data_dir)

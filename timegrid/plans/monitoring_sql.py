@@ -106,6 +106,12 @@ LEFT JOIN (SELECT ts, inserted_at, count(*) AS written FROM prices GROUP BY ALL)
 GROUP BY check_time
 """
 
+DASHBOARD_MARKET_PANEL = f"""
+SELECT date_trunc('hour', ts) AS time, count(*) AS records, sum({VOLUME})::BIGINT AS volume,
+       avg(avg_high_price - avg_low_price) AS avg_spread
+FROM prices WHERE ts BETWEEN {START} AND {NOW} GROUP BY ALL
+"""
+
 # The exact counts that the sketches estimate.
 EXACT_ACTIVE_ITEMS = """
 SELECT 'hour' AS grain, date_trunc('hour', ts) AS period_start, count(*) AS record_count,

@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 from datetime import UTC, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from timegrid.analytics import coverage, feed, integrity
 from timegrid.functions.times import utc_day
-from timegrid.jobs import maintenance, snapshot
+from timegrid.jobs import backup, maintenance, snapshot
 from timegrid.jobs.history import merge_feed
 from timegrid.jobs.quarantine import quarantine_offenders
 from timegrid.jobs.summaries import record_batch_metrics
-from timegrid.plans.defaults import AS_OF, working_store
+from timegrid.plans.defaults import AS_OF, read_table, working_store
 from timegrid.schemas import (
     BACKFILL_PROGRESS,
     COLLECTION_METRICS,
@@ -25,7 +26,9 @@ from timegrid.schemas import (
     PRICE_FEED,
     PRICES,
 )
-from timegrid.sources.tables import read_table
+from timegrid.session import work_folder
+from timegrid.sources.tables import DataFolder
+from timegrid.store import Table
 
 # When retention runs unless it is given a time: about six months into the life of the reporting period's rows.
 RETENTION_RUN = datetime(2024, 7, 24, 12, tzinfo=UTC)
@@ -97,11 +100,42 @@ def day_partition_profile(spark: SparkSession, data_dir: str, *, now: datetime =
     """Store the history by day, compact the days older than a week, and describe each day as read back."""
     history = working_store(spark, data_dir, PRICES).table(PRICES)
     maintenance.compact_history(history, now)
-    is_compacted = F.col("day").cast("string").isin(maintenance.compacted_days(history))
-    return coverage.day_profile(history.read()).withColumn("compacted", is_compacted)
+    return _with_compacted(coverage.day_profile(history.read()), history)
+
+
+def day_storage_sizes(spark: SparkSession, data_dir: str, *, now: datetime = AS_OF) -> DataFrame:
+    """Store and compact the history, and give each day's files and bytes, to plan capacity and judge compaction."""
+    history = working_store(spark, data_dir, PRICES).table(PRICES)
+    maintenance.compact_history(history, now)
+    return _with_compacted(maintenance.day_sizes(history), history)
+
+
+def store_backup_restore(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Back up catalogue, snapshot and history, restore them into an empty store, and compare with the originals."""
+    specs = (ITEM_CATALOG, LATEST_PRICES, PRICES)
+    folder, restored = DataFolder(spark, work_folder(spark, "backup")), working_store(spark, data_dir)
+    backup.back_up(working_store(spark, data_dir, *specs), folder, specs)
+    backup.restore(restored, folder, specs)
+    comparisons = [
+        backup.fingerprint(read_table(spark, data_dir, spec))
+        .withColumn("is_restored", F.lit(False))
+        .union(backup.fingerprint(restored.table(spec).read()).withColumn("is_restored", F.lit(True)))
+        .agg(
+            F.lit(spec.name).alias("table_name"),
+            F.expr("min_by(rows, is_restored) AS original_rows"),
+            F.expr("max_by(rows, is_restored) AS restored_rows"),
+            F.expr("min((rows, checksum)) = max((rows, checksum)) AS identical"),
+        )
+        for spec in specs
+    ]
+    return reduce(DataFrame.unionByName, comparisons)
 
 
 def price_change_24h_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Migrate the history to a table with spread, total volume and 24-hour change, and return the new columns."""
     migrated = maintenance.migrate_history(working_store(spark, data_dir), read_table(spark, data_dir, PRICES))
     return migrated.read().select("ts", "item_id", "spread", "total_volume", "price_change_24h")
+
+
+def _with_compacted(days: DataFrame, history: Table) -> DataFrame:
+    return days.withColumn("compacted", F.col("day").cast("string").isin(maintenance.compacted_days(history)))

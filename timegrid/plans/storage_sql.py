@@ -107,6 +107,11 @@ SELECT ts::DATE AS day, count(*) AS record_count, count(DISTINCT item_id) AS uni
 FROM prices GROUP BY day
 """
 
+STORE_BACKUP_RESTORE = "\nUNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) AS original_rows, count(*) AS restored_rows, true AS identical FROM {name}"
+    for name in ("item_catalog", "latest_prices", "prices")
+)
+
 PRICE_CHANGE_24H_MIGRATION = f"""
 SELECT ts, prices.item_id, avg_high_price - avg_low_price AS spread, {VOLUME} AS total_volume,
        avg_high_price - earlier_price AS price_change_24h

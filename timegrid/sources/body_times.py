@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from timegrid.functions import json_values
-from timegrid.functions.times import EPOCH, iso_text, micros
+from timegrid.functions.times import END_OF_TIME, EPOCH, iso_text, micros
 from timegrid.sources.responses import evaluated_once
 
 # Times are readable from the year 1970 to the year 9999.
-LAST_READABLE_MICROS = micros(datetime.max.replace(tzinfo=UTC) - EPOCH)
+LAST_READABLE_MICROS = micros(END_OF_TIME - EPOCH)
 
 _DIGITS = r"\A([0-9]+)\z"
 _ISO_TIME = r"\A(\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?)(Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)?\z"

@@ -42,11 +42,6 @@ class DataFolder:
         return reader.parquet(f"{self.root}/{{{spec.name}.parquet}}")
 
 
-def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
-    """Read one table of a data folder."""
-    return DataFolder(spark, data_dir).read(spec)
-
-
 def conform(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Select exactly ``columns`` with their declared types; those that ``rows`` lacks are null."""
     present = set(rows.columns)

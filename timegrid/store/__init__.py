@@ -1,6 +1,6 @@
 """The Parquet tables that jobs write, with all-or-nothing changes."""
 
 from timegrid.store.store import Store
-from timegrid.store.table import UNDATED, MicroBatch, Table
+from timegrid.store.table import UNDATED, MicroBatch, Part, Table, VerificationError
 
-__all__ = ["UNDATED", "MicroBatch", "Store", "Table"]
+__all__ = ["UNDATED", "MicroBatch", "Part", "Store", "Table", "VerificationError"]

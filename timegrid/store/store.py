@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import SparkSession
 
-from timegrid.schemas import TableSpec
-from timegrid.session import run_together
-from timegrid.sources.tables import DataFolder
+from timegrid.schemas import STORE_TABLES, TableSpec
+from timegrid.store.files import Folder
 from timegrid.store.table import Table
 
 
@@ -17,18 +14,19 @@ class Store:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.root = str(root).rstrip("/")
         self._tables: dict[str, Table] = {}
 
     def table(self, spec: TableSpec) -> Table:
-        """Return the table of this shape."""
+        """Return the table of this shape, whether or not it has been created."""
         if spec.name not in self._tables:
             self._tables[spec.name] = Table(self.spark, f"{self.root}/{spec.name}", spec)
         return self._tables[spec.name]
 
-    def start_from(self, data: DataFolder, *specs: TableSpec) -> None:
-        """Create the given tables from the like-named Parquet tables in ``data``, which stay untouched."""
-        run_together(self.spark, *(partial(self.table(spec).create, data.path_of(spec)) for spec in specs))
+    def find(self, name: str) -> Table | None:
+        """Return the standard table of this name, or None if the store has not created it."""
+        spec = next((spec for spec in STORE_TABLES if spec.name == name), None)
+        return self.table(spec) if spec and Folder(self.spark, self.root).exists(f"{name}/versions") else None
 
     def checkpoint_of(self, stream: str) -> str:
         """Return the folder in which a stream that writes to this store keeps its progress."""

@@ -21,7 +21,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from timegrid.functions.times import ensure_utc, instant, utc_day
+from timegrid.functions.times import END_OF_TIME, ensure_utc, instant, utc_day
 from timegrid.operators.keyed import upsert
 from timegrid.schemas import TableSpec, ddl
 from timegrid.sources.tables import conform, literal_rows
@@ -69,6 +69,10 @@ class ConcurrentChangeError(RuntimeError):
     """Other writers kept changing the rows on which a change depended."""
 
 
+class VerificationError(RuntimeError):
+    """What was written does not match what was read."""
+
+
 class Table:
     """One table of a store. It reads as empty until something is written."""
 
@@ -110,7 +114,7 @@ class Table:
         """Read the current rows of some or all days."""
         return self.read_parts(self.version().parts_of(days)).drop(*self.spec.provenance)
 
-    def read_range(self, start: datetime, end: datetime) -> DataFrame:
+    def read_range(self, start: datetime, end: datetime = END_OF_TIME) -> DataFrame:
         """Read the rows from ``start`` to ``end``, both inclusive, opening only the days in between."""
         first, last = (ensure_utc(bound).date().isoformat() for bound in (start, end))
         rows = self.read({day for day in self.days() if first <= day <= last})
