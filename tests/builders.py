@@ -39,7 +39,9 @@ def add_file(data_dir, spec, rows) -> None:
     """Add one file with these rows to a table of a data folder."""
     folder = Path(data_dir, f"{spec.name}.parquet")
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(spec, rows), folder / f"part-{len(list(folder.iterdir()))}.parquet")
+    # A running stream must not see the file before it is complete.
+    pq.write_table(arrow_table(spec, rows), folder / ".incoming")
+    (folder / ".incoming").rename(folder / f"part-{len(list(folder.iterdir()))}.parquet")
 
 
 def values(rows, *columns) -> list[tuple]:

@@ -141,7 +141,8 @@ class OddMarket:
             rows[AS_OF + hour * HOUR, 1] = {**self._values(), "low_price_volume": self.random.randrange(4) * 10**10}
         for slot in range(0, 900, 2):
             ts, wave = AS_OF - 3 * DAY - slot * SLOT, math.sin(slot // 12 * 2.0)
-            for item_id, high in {2: 1000 + 300 * wave, 3: 50_000 + 9000 * wave, 4: 700 - 200 * wave, 5: 10**13}.items():
+            highs = {2: 1000 + 300 * wave, 3: 50_000 + 9000 * wave, 4: 700 - 200 * wave, 5: 10**13}
+            for item_id, high in highs.items():
                 jump = self.pick(*[0] * 80, 1, 900) if item_id > 3 else 0
                 rows[ts, item_id] = {**self._values(), "avg_high_price": round(high) + jump}
         return [
@@ -221,17 +222,19 @@ class OddMarket:
                 "release_date": self.pick("2020-02-29", None),
                 "description": 5,
             }
-            wrong = [{"cost": "5"}, {"cost": 2**31}, {"name": 5}, {"noted": 1}, {"weight": 1e7}, {"release_date": "2021-02-29"}]
+            wrong = [{"cost": "5"}, {"cost": 2**31}, {"name": 5}, {"noted": 1}, {"weight": 1e7}]
             kept = {name: value for name, value in fields.items() if self.random.random() < 0.85}
-            return kept | self.pick(*[{}] * 120, *wrong, {"release_date": "2021-2-3"})
+            return kept | self.pick(*[{}] * 120, *wrong, {"release_date": "2021-02-29"}, {"release_date": "2021-2-3"})
 
         ids = [self.pick(*ITEMS, 55, *[self.random.randrange(100, 140)] * 20) for _ in range(self.pick(0, 2, 3))]
         keyed = {str(item_id): entry() for item_id in ids}
         listed = [{"id": item_id, **entry()} for item_id in [*ids, *ids, None]] + [entry()]
-        return {**self._request(self._time(), self.pick(keyed, listed)), "endpoint": self.pick("mapping", "items", "5m")}
+        request = self._request(self._time(), self.pick(keyed, listed))
+        return {**request, "endpoint": self.pick("mapping", "items", "5m")}
 
     def _event(self):
-        kinds = ["save", *["update"] * 3, *["error"] * 6, "success", "run_start", "run_progress", "run_complete", "Error"]
+        run_kinds = ["run_start", "run_progress", "run_complete"]
+        kinds = ["save", *["update"] * 3, *["error"] * 6, "success", *run_kinds, "Error"]
         return {
             "collector_name": self.pick(*COLLECTORS, *["edge 1"] * 8, *map(str, range(15, 35))),
             "occurred_at": self._time(),

@@ -95,7 +95,8 @@ def with_registration(runs: DataFrame, register: DataFrame, grid: Grid) -> DataF
         .agg(grid.slot_of(F.max("gap_end")).alias("reach"))
         .where(F.col("first_slot") < grid.size)
     )
-    market_reach = (
+    # One row per slot of the grid, however large the register is.
+    market_reach = F.broadcast(
         grid.slots(runs.sparkSession)
         .toDF("first_slot")
         .join(reaches.where("item_id IS NULL"), "first_slot", "left")
@@ -190,7 +191,9 @@ def recently_detected(register: DataFrame, now: datetime, lookback: timedelta =
     """The newest rows of the gap register, whatever their status."""
     return (
         with_duration(register.where(is_recent("detected_at", now, lookback)))
-        .select("gap_id", "item_id", "gap_start", "gap_end", "duration_minutes", "status", "detected_at", "fill_attempts")
+        .select(
+            "gap_id", "item_id", "gap_start", "gap_end", "duration_minutes", "status", "detected_at", "fill_attempts"
+        )
         .orderBy(F.desc("detected_at"), "gap_id")
         .limit(limit)
     )

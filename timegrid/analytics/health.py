@@ -102,4 +102,5 @@ def replay_checks(prices: DataFrame, checks: Grid) -> DataFrame:
 
 
 def _with_freshness(rows: DataFrame, newest: str, now: Time) -> DataFrame:
-    return rows.withColumn("minutes_lag", elapsed(newest, now)).withColumn("status", freshness_tier(F.col("minutes_lag")))
+    lag = elapsed(newest, now)
+    return rows.withColumns({"minutes_lag": lag, "status": freshness_tier(lag)})

@@ -1,46 +1,87 @@
 """Per-item time series that look back in time: changes, gapless series and spikes.
 
-No window here holds an item's whole raw history. It is either cut into days or first reduced to grid slots.
+No window here holds an item's whole raw history. Rows are first reduced to grid slots, or scanned in blocks of time.
+A block needs two things from its past, and both are sorted in among its rows: an opening row that sums up the
+earlier blocks, and copies of the rows of 24 hours ago, moved forward to the moment they become a day old.
 """
 
 from __future__ import annotations
 
-from datetime import timedelta
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from timegrid.functions.prices import spread, total_volume
-from timegrid.functions.times import DAY, micros, step_number
+from timegrid.functions.times import DAY, SLOT, micros
 from timegrid.operators.grid import Grid
 
+# Items with more rows than this are scanned slot by slot instead of day by day.
+CROWDED_ROWS = 250_000
+# Only this many are looked for. Any further item holds less than a thousandth of the rows, spread over its days.
+_CROWDED_ITEMS = 1000
+_DAY = micros(DAY)
+
 
-def with_derived_columns(prices: DataFrame) -> DataFrame:
+def with_derived_columns(prices: DataFrame, crowded_rows: int = CROWDED_ROWS) -> DataFrame:
     """Add ``spread``, ``total_volume`` and ``price_change_24h`` to every row.
 
-    The change is measured against the item's last high price that is at least 24 hours old. This as-of lookup is a
-    scan per item and day: prices are moved 24 hours ahead and sorted among the rows, and each day opens with the
-    last price from before the previous day.
+    The change is measured against the item's last high price that is at least 24 hours old, however old that is.
     """
-    dated = prices.withColumns({"day": step_number("ts", DAY), "at": F.unix_micros("ts")})
-    day_old_prices = dated.where("avg_high_price IS NOT NULL").selectExpr(
-        "item_id", "day + 1 AS day", f"at + {micros(DAY)} AS at", "avg_high_price AS earlier_price"
+    rows = _in_blocks(prices, crowded_rows)
+    day_old = rows.where("avg_high_price IS NOT NULL").selectExpr(
+        "item_id", f"block + {_DAY} AS block", f"at + {_DAY} AS at", "avg_high_price AS earlier_price"
     )
-    before_previous_day = Window.partitionBy("item_id").orderBy("day").rangeBetween(Window.unboundedPreceding, -2)
+    last_close = F.last("close", ignorenulls=True).over(_blocks_older_than(_DAY))
     openings = (
-        dated.groupBy("item_id", "day")
+        rows.groupBy("item_id", "block")
         .agg(_last_known("avg_high_price").alias("close"))
-        .select("item_id", "day", F.last("close", ignorenulls=True).over(before_previous_day).alias("earlier_price"))
+        .select("item_id", "block", last_close.alias("earlier_price"))
     )
-    # Nulls sort first: an opening has no time at all, and a moved price has no ts of its own.
-    so_far = Window.partitionBy("item_id", "day").orderBy("at", "ts").rowsBetween(Window.unboundedPreceding, 0)
-    change = F.col("avg_high_price") - F.last("earlier_price", ignorenulls=True).over(so_far)
+    change = F.col("avg_high_price") - F.last("earlier_price", ignorenulls=True).over(_earlier_in_block())
     return (
-        dated.unionByName(day_old_prices, allowMissingColumns=True)
+        rows.unionByName(day_old, allowMissingColumns=True)
         .unionByName(openings, allowMissingColumns=True)
         .withColumns({"spread": spread(), "total_volume": total_volume(), "price_change_24h": change})
         .where("ts IS NOT NULL")
-        .drop("day", "at", "earlier_price")
+        .drop("block", "at", "earlier_price")
+    )
+
+
+def spikes(
+    prices: DataFrame, min_rows: int = 10, threshold: float = 4.0, crowded_rows: int = CROWDED_ROWS
+) -> DataFrame:
+    """High prices more than ``threshold`` standard deviations from the mean of the item's previous 24 hours.
+
+    A sliding window would add up those hours afresh for every row. Here each price enters running sums once and
+    leaves them a day later. The sums are exact integers, so nothing drifts or cancels however large prices are.
+    """
+    rows = _in_blocks(prices, crowded_rows).where("avg_high_price IS NOT NULL")
+    # Each sum, and what one price adds to it.
+    terms = {"n": "1L", "total": "avg_high_price", "squares": "CAST(avg_high_price AS decimal(19,0)) * avg_high_price"}
+    openings = (
+        rows.groupBy("item_id", "block")
+        .agg(*(F.expr(f"sum({term}) AS {name}") for name, term in terms.items()))
+        .select("item_id", "block", F.struct(*(_sum_of_previous_day(name) for name in terms)).alias("opening"))
+    )
+    entering = rows.select("item_id", "block", "at", "ts", "avg_high_price")
+    leaving = rows.selectExpr("item_id", f"block + {_DAY} AS block", f"at + {_DAY} AS at", "avg_high_price")
+    steps = {name: f"nvl2(ts, {term}, nvl2(at, -({term}), opening.{name}))" for name, term in terms.items()}
+    # Squares are taken around the integer part of the mean, where they are 0 only if all prices are equal.
+    centred_squares = "squares - CAST(total div n AS decimal(19,0)) * (CAST(total AS decimal(19,0)) + total % n)"
+    return (
+        entering.unionByName(leaving, allowMissingColumns=True)
+        .unionByName(openings, allowMissingColumns=True)
+        .withColumns({name: F.sum(F.expr(step)).over(_earlier_in_block()) for name, step in steps.items()})
+        .where(F.isnotnull("ts") & (F.col("n") >= max(min_rows, 2)))
+        .selectExpr(
+            "item_id",
+            "ts",
+            "avg_high_price",
+            "n AS baseline_rows",
+            "total / n AS baseline_mean",
+            f"sqrt((double({centred_squares}) - pow(total % n, 2) / n) / (n - 1)) AS baseline_stddev",
+            "try_divide(avg_high_price - total div n - total % n / n, baseline_stddev) AS score",
+        )
+        .where(F.abs("score") > threshold)
     )
 
 
@@ -70,58 +111,35 @@ def fill_forward(prices: DataFrame, grid: Grid) -> DataFrame:
     )
 
 
-def spikes(prices: DataFrame, baseline: timedelta = DAY, min_rows: int = 10, threshold: float = 4.0) -> DataFrame:
-    """High prices more than ``threshold`` standard deviations away from the item's trailing mean.
-
-    The baseline of a row is the item's rows less than ``baseline`` before it. A sliding window would add these up
-    afresh for every row. Instead each price enters running sums once and leaves them one period later, which is
-    linear and needs only two periods of an item in a task. The sums are exact, so nothing drifts or cancels.
-    """
-    moves = (
-        prices.where("avg_high_price IS NOT NULL")
-        .select("item_id", "ts", "avg_high_price", step_number("ts", baseline).alias("period"))
-        .withColumn("leaving", F.expr("explode(array(0, 1))"))
-        .selectExpr(
-            "item_id",
-            "period + leaving AS period",
-            f"unix_micros(ts) + leaving * {micros(baseline)}L AS at",
-            "leaving",
-            "avg_high_price",
-        )
+def _in_blocks(prices: DataFrame, crowded_rows: int) -> DataFrame:
+    """Add ``at``, the row's time, and ``block``, the start of its day or slot, both in epoch microseconds."""
+    crowded = (
+        prices.groupBy("item_id")
+        .count()
+        .where(F.col("count") > crowded_rows)
+        .orderBy(F.desc("count"), "item_id")
+        .limit(_CROWDED_ITEMS)
+        .selectExpr("item_id", f"{micros(SLOT)}L AS width")
+    )
+    return prices.join(F.broadcast(crowded), "item_id", "left").selectExpr(
+        *prices.columns, "unix_micros(ts) AS at", f"at - pmod(at, coalesce(width, {_DAY})) AS block"
     )
-    in_order = Window.partitionBy("item_id", "period").orderBy("at", F.desc("leaving"))
-    whole_period = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
 
-    def trailing_sum(value: str) -> Column:
-        at_period_start = F.sum(F.expr(f"if(leaving = 1, {value}, 0)")).over(whole_period)
-        since = F.sum(F.expr(f"if(leaving = 1, -({value}), {value})")).over(before)
-        return at_period_start + F.coalesce(since, F.lit(0))
 
-    # Squares are taken around the integer part of the mean, where they are 0 only if all prices are equal.
-    centred_squares = "squares - CAST(total div n AS decimal(19,0)) * (CAST(total AS decimal(19,0)) + total % n)"
-    return (
-        moves.withColumns(
-            {
-                "n": trailing_sum("1"),
-                "total": trailing_sum("avg_high_price"),
-                "squares": trailing_sum("CAST(avg_high_price AS decimal(19,0)) * avg_high_price"),
-            }
-        )
-        .where((F.col("leaving") == 0) & (F.col("n") >= max(min_rows, 2)))
-        .selectExpr(
-            "item_id",
-            "timestamp_micros(at) AS ts",
-            "avg_high_price",
-            "n AS baseline_rows",
-            "total / n AS baseline_mean",
-            f"sqrt((double({centred_squares}) - pow(total % n, 2) / n) / (n - 1)) AS baseline_stddev",
-        )
-        .withColumn("score", F.expr("try_divide(avg_high_price - baseline_mean, baseline_stddev)"))
-        .where(F.abs("score") > threshold)
-    )
+def _earlier_in_block() -> WindowSpec:
+    """Nulls sort first: the opening, which has no time, leads, and a moved row, which has no ts, wins a tie."""
+    return Window.partitionBy("item_id", "block").orderBy("at", "ts").rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _blocks_older_than(age_in_micros: int) -> WindowSpec:
+    return Window.partitionBy("item_id").orderBy("block").rangeBetween(Window.unboundedPreceding, -age_in_micros - 1)
+
+
+def _sum_of_previous_day(name: str) -> Column:
+    earlier, expired = (F.coalesce(F.sum(name).over(_blocks_older_than(age)), F.lit(0)) for age in (0, _DAY))
+    return (earlier - expired).alias(name)
 
 
 def _last_known(price: str) -> Column:
     """Aggregate: the non-null price with the greatest ts."""
-    return F.max_by(price, F.when(F.isnotnull(price), F.col("ts")))
+    return F.expr(f"max_by({price}, nvl2({price}, ts, NULL))")

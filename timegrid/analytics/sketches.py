@@ -11,7 +11,7 @@ from timegrid.analytics.requests import PATIENCE
 from timegrid.functions.prices import spread
 from timegrid.functions.times import DAY, HOUR, MINUTE, elapsed, time_bucket
 
-# 2**14 registers take at most 8 KB and give a standard error below 1%.
+# 2**14 registers of one byte each give a standard error below 1%.
 ITEM_SKETCH_PRECISION = 14
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 2000
@@ -63,7 +63,9 @@ def arrival_lag(feed: DataFrame) -> DataFrame:
     return _with_quantiles(lags, "collector_name", "lag", quantiles, F.count("*").alias("records"), overdue)
 
 
-def _with_quantiles(rows: DataFrame, key: str, value: str, quantiles: Mapping[str, float], *counts: Column) -> DataFrame:
+def _with_quantiles(
+    rows: DataFrame, key: str, value: str, quantiles: Mapping[str, float], *counts: Column
+) -> DataFrame:
     estimates = F.percentile_approx(value, list(quantiles.values()), QUANTILE_ACCURACY).alias("estimates")
     named = (f"estimates[{position}] AS {name}" for position, name in enumerate(quantiles))
     return rows.groupBy(key).agg(*counts, estimates).selectExpr("* EXCEPT (estimates)", *named)

@@ -16,7 +16,9 @@ CATEGORY_PHRASES = {
 UNKNOWN = "UNKNOWN"
 CATEGORIES = (*CATEGORY_PHRASES, UNKNOWN)
 
-_CASES = (f"WHEN lower(error_message) RLIKE '{'|'.join(phrases)}' THEN '{name}'" for name, phrases in CATEGORY_PHRASES.items())
+_CASES = [
+    f"WHEN lower(error_message) RLIKE '{'|'.join(phrases)}' THEN '{name}'" for name, phrases in CATEGORY_PHRASES.items()
+]
 CATEGORY_SQL = f"CASE {' '.join(_CASES)} ELSE '{UNKNOWN}' END"
 
 

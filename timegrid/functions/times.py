@@ -51,6 +51,11 @@ def micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
+def from_micros(since_epoch: int) -> datetime:
+    """Return the UTC time that many microseconds after the epoch; a collected timestamp would be in local time."""
+    return EPOCH + timedelta(microseconds=since_epoch)
+
+
 def instant(time: Time) -> Column:
     """Turn a column name or a datetime with a zone into a timestamp column."""
     if isinstance(time, datetime):

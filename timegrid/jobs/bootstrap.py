@@ -47,7 +47,12 @@ def check_time_zone(spark: SparkSession) -> bool:
 
 def seed_state(state: DataFrame, now: datetime) -> DataFrame:
     """Add the default collectors and the marker where they are absent, and stamp the marker."""
-    stamp = {"init_version": "1.0", "init_timestamp": ensure_utc(now).isoformat(), "timezone": "UTC", "init_completed": True}
+    stamp = {
+        "init_version": "1.0",
+        "init_timestamp": ensure_utc(now).isoformat(),
+        "timezone": "UTC",
+        "init_completed": True,
+    }
     seeds = [
         {
             "collector_name": name,

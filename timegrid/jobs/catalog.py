@@ -13,7 +13,7 @@ from timegrid.jobs.errors import log_faults
 from timegrid.jobs.state import METADATA_COLLECTOR, note_success
 from timegrid.operators.keyed import first_per_key
 from timegrid.schemas import ITEM_ATTRIBUTES, ITEM_CATALOG
-from timegrid.session import cached, run_together
+from timegrid.session import cached, checkpointed, run_together
 from timegrid.sources.catalog_documents import parse_catalog_documents, unpack_catalog_entries
 from timegrid.store import MicroBatch, Store
 
@@ -60,7 +60,7 @@ def merge_entries(catalog: DataFrame, parsed: DataFrame) -> DataFrame:
 
 def document_counts(catalog: DataFrame, parsed: DataFrame) -> DataFrame:
     """For each usable document: its entries that add an item, update one, or are dropped for lack of id or name."""
-    entries = (
+    entries = checkpointed(
         parsed.where("fault IS NULL")
         .selectExpr(*DOCUMENT_ORDER, "explode_outer(entries) AS entry")
         .groupBy(*DOCUMENT_ORDER, F.expr("nvl2(entry.name, entry.item_id, NULL) AS item_id"))

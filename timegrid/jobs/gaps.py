@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from timegrid.analytics.gaps import unregistered_gaps
-from timegrid.functions.times import EPOCH, SLOT, instant, offset_in_step, step_number
+from timegrid.functions.times import EPOCH, SLOT, instant, offset_in_step, step_number, step_start
 from timegrid.jobs.history import insert_first_writers, rows_from_feed
 from timegrid.operators.grid import Grid, first_step_from
 from timegrid.operators.keyed import with_serial_number
 from timegrid.schemas import DATA_GAPS, PRICES
 from timegrid.session import cached, checkpointed, run_together
-from timegrid.store import Store
+from timegrid.store import Footprint, Store
 
 DETECTOR = "gap_detection"
 FILLER = "gap_refill"
@@ -63,15 +63,16 @@ def refill_gaps(store: Store, feed: DataFrame, now: datetime) -> DataFrame:
     timeline = checkpointed(_timeline(gaps, _with_slot(history.read()), delivered))
 
     def add_covering_records() -> None:
-        wanted = timeline.where("is_wanted")
-        for_item = delivered.join(wanted, ["item_id", "slot"], "left_semi")
-        for_market = delivered.join(wanted.where("item_id IS NULL"), "slot", "left_semi")
-        with cached(for_item.unionByName(for_market)) as covering:
-            insert_first_writers(history, covering, history.days_of(covering))
+        # Once the wanted slots are cached, Spark knows their size and broadcasts them if they are few.
+        with cached(timeline.where("is_wanted").select("item_id", step_start("slot", SLOT).alias("ts"))) as wanted:
+            footprint = Footprint.of(wanted)
+            for_item = delivered.join(wanted, ["item_id", "ts"], "left_semi")
+            for_market = delivered.join(wanted.where("item_id IS NULL"), "ts", "left_semi")
+            insert_first_writers(history, for_item.unionByName(for_market), footprint)
 
-    _, judged = run_together(store.spark, add_covering_records, lambda: checkpointed(_judge(gaps, timeline, now)))
-    register.upsert(judged)
-    return judged
+    _, settled = run_together(store.spark, add_covering_records, lambda: checkpointed(_settle(gaps, timeline, now)))
+    register.upsert(settled)
+    return settled
 
 
 def _first_free_id(register: DataFrame) -> int:
@@ -126,10 +127,11 @@ def _timeline(gaps: DataFrame, stored: DataFrame, delivered: DataFrame) -> DataF
     )
 
 
-def _judge(gaps: DataFrame, timeline: DataFrame, now: datetime) -> DataFrame:
+def _settle(gaps: DataFrame, timeline: DataFrame, now: datetime) -> DataFrame:
     # Arrays compare equal when both hold a null, so the market's gaps find the market's timeline.
     def at(end: str, name: str) -> DataFrame:
-        return timeline.selectExpr("array(item_id) AS scope", f"slot AS {end}", f"(stored_before, covered_before) AS {name}")
+        counts = f"(stored_before, covered_before) AS {name}"
+        return timeline.selectExpr("array(item_id) AS scope", f"slot AS {end}", counts)
 
     is_filled = F.expr("missing_after = 0")
     return (

@@ -1,26 +1,25 @@
 """Writing to the price history, where the first writer of a (time, item) key wins.
 
-A write looks only at the days that its rows fall into, so its cost follows the batch and not the history.
+A write looks only at the stored rows within its own footprint, so its cost follows the batch and not the history.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection
-from datetime import datetime, timedelta
+from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from timegrid.functions.prices import has_key, is_storable
-from timegrid.functions.times import EPOCH
+from timegrid.functions.times import from_micros
 from timegrid.jobs.quarantine import quarantine_offenders
-from timegrid.operators.keyed import first_per_key, upsert
+from timegrid.operators.keyed import first_per_key
 from timegrid.schemas import PRICE_FEED, PRICE_VALUES, PRICES
 from timegrid.session import run_together
 from timegrid.sources.price_documents import unpack_interval_records
-from timegrid.store import Part, Store, Table
+from timegrid.store import Footprint, Part, Store, Table
 
 log = logging.getLogger(__name__)
 
@@ -50,29 +49,39 @@ def rows_from_documents(parsed: DataFrame) -> DataFrame:
     )
 
 
-def insert_first_writers(history: Table, rows: DataFrame, days: Collection[str]) -> list[Part]:
-    """Add the earliest of ``rows`` for every key that is not stored, in one step. ``days`` must cover ``rows``."""
-    if not days:
+def insert_first_writers(history: Table, rows: DataFrame, footprint: Footprint) -> list[Part]:
+    """Add the earliest of ``rows`` for every key that is not stored, in one step."""
+    if not footprint.days:
         return []
-    return history.insert_missing(first_per_key(rows, PRICES.key, WRITE_ORDER), days)
+    firsts = first_per_key(rows, PRICES.key, WRITE_ORDER)
+
+    def unstored(stored: DataFrame) -> DataFrame:
+        return firsts.join(footprint.cut(stored), list(PRICES.key), "left_anti")
+
+    return history.extend(unstored, footprint.days)
 
 
-def merge_first_writers(history: Table, rows: DataFrame, days: Collection[str]) -> None:
+def merge_first_writers(history: Table, rows: DataFrame, footprint: Footprint) -> None:
     """Like ``insert_first_writers``, for a source that delivers out of order.
 
     If a row turns out to be earlier than the one its own source stored for the key, it takes that row's place and
     the day is rewritten. Rows of other sources are never touched.
     """
-    firsts = first_per_key(rows, PRICES.key, WRITE_ORDER)
+    stored_before = history.version().parts_of(footprint.days)
 
     def overtaking(stored: DataFrame) -> DataFrame:
-        held = stored.select(*PRICES.key, "source", F.struct(*WRITE_ORDER).alias("held"))
-        return firsts.join(held, [*PRICES.key, "source"]).where(F.struct(*WRITE_ORDER) < F.col("held")).drop("held")
+        held = footprint.cut(stored).select(*PRICES.key, "source", F.struct(*WRITE_ORDER).alias("held"))
+        return rows.join(held, [*PRICES.key, "source"]).where(F.struct(*WRITE_ORDER) < F.col("held")).drop("held")
+
+    def amended(stored: DataFrame) -> DataFrame:
+        return first_per_key(stored.unionByName(overtaking(stored)), PRICES.key, WRITE_ORDER)
+
+    def contested_days() -> set[str]:
+        return history.days_of(overtaking(history.read_parts(stored_before))) if stored_before else set()
 
-    contested_days = history.days_of(overtaking(history.read_parts(history.version().parts_of(days))))
-    if contested_days:
-        history.rewrite(lambda stored: upsert(stored, overtaking(stored), PRICES.key), contested_days)
-    insert_first_writers(history, rows, days)
+    contested, _ = run_together(history.spark, contested_days, lambda: insert_first_writers(history, rows, footprint))
+    if contested:
+        history.rewrite(amended, contested)
 
 
 def merge_feed(store: Store, feed: DataFrame) -> MergeCounts:
@@ -80,7 +89,7 @@ def merge_feed(store: Store, feed: DataFrame) -> MergeCounts:
     history, rows = store.table(PRICES), rows_from_feed(feed)
     added, (received, refused), _ = run_together(
         store.spark,
-        lambda: insert_first_writers(history, rows, history.days_of(rows)),
+        lambda: insert_first_writers(history, rows, Footprint.of(rows)),
         lambda: feed.agg(F.count("*"), F.count_if(~has_key())).first(),
         lambda: quarantine_offenders(store, {PRICE_FEED.name: feed}),
     )
@@ -93,7 +102,7 @@ def merge_feed(store: Store, feed: DataFrame) -> MergeCounts:
 def time_range(prices: DataFrame) -> tuple[datetime | None, datetime | None]:
     """Return the least and the greatest ``ts``; both are None without rows."""
     bounds = prices.agg(F.unix_micros(F.min("ts")), F.unix_micros(F.max("ts"))).first()
-    oldest, newest = (None if bound is None else EPOCH + timedelta(microseconds=bound) for bound in bounds)
+    oldest, newest = (None if bound is None else from_micros(bound) for bound in bounds)
     return oldest, newest
 
 

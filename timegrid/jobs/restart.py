@@ -13,7 +13,7 @@ from timegrid.schemas import COLLECTOR_STATE, PRICES
 from timegrid.session import cached, checkpointed, run_together
 from timegrid.settings import Settings
 from timegrid.sources.price_documents import INTERVAL_ENDPOINT, parse_interval_documents, priced_entry_count
-from timegrid.store import Store
+from timegrid.store import Footprint, Store
 
 
 def replay_with_overlap(store: Store, interval_documents: DataFrame, settings: Settings) -> DataFrame:
@@ -35,12 +35,13 @@ def replay_with_overlap(store: Store, interval_documents: DataFrame, settings: S
         return rows.join(saved, "collector_name", "left").withColumn("restart_ts", restart)
 
     live = interval_documents.where("mode = 'live'")
-    replayed = with_restart_time(live.where("requested_ts IS NOT NULL")).where("(requested_ts <= restart_ts) IS NOT TRUE")
+    is_replayed = "requested_ts IS NOT NULL AND (restart_ts IS NULL OR requested_ts > restart_ts)"
+    replayed = with_restart_time(live).where(is_replayed)
     with cached(parse_interval_documents(replayed, settings.strict_time_zones).drop("body")) as parsed:
-        days = history.days_of(parsed.where("fault IS NULL"))
+        footprint = Footprint.of(parsed.where("fault IS NULL"))
         added, _ = run_together(
             store.spark,
-            lambda: insert_first_writers(history, rows_from_documents(parsed), days),
+            lambda: insert_first_writers(history, rows_from_documents(parsed), footprint),
             lambda: log_faults(store, parsed, INTERVAL_ENDPOINT),
         )
         report = checkpointed(

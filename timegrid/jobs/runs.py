@@ -10,6 +10,7 @@ from timegrid.operators.keyed import first_per_key, salted_join
 from timegrid.schemas import BACKFILL_RUNS
 from timegrid.store import Store
 
+_COUNTERS = ("intervals_processed", "items_processed", "api_calls_made", "errors_encountered")
 _IS_PROGRESS = "FILTER (WHERE kind = 'run_progress')"
 
 
@@ -31,7 +32,7 @@ def apply_reports(runs: DataFrame, events: DataFrame) -> DataFrame:
             "'backward' AS direction",
             "'running' AS status",
             *(f"occurred_at AS {name}" for name in ("position_ts", "started_at", "updated_at")),
-            *(f"0 AS {name}" for name in ("intervals_processed", "items_processed", "api_calls_made", "errors_encountered")),
+            *(f"0 AS {name}" for name in _COUNTERS),
             "(occurred_at, event_id) AS exists_from",
         )
     )

@@ -49,7 +49,7 @@ def assign(state: DataFrame, changes: DataFrame, assignments: Mapping[str, str])
         .join(changes.select("collector_name", change), "collector_name", "full")
         .withColumns({name: F.expr(f"if(is_known, {name}, {value})") for name, value in _DEFAULTS.items()})
         .selectExpr(
-            *(f"if(change IS NULL, {name}, {assignments.get(name, name)}) AS {name}" for name in COLLECTOR_STATE.columns)
+            *(f"nvl2(change, {assignments.get(name, name)}, {name}) AS {name}" for name in COLLECTOR_STATE.columns)
         )
     )
 
@@ -183,5 +183,6 @@ def _apply_event(
     assignments: Mapping[str, str],
     batch: MicroBatch | None = None,
 ) -> None:
-    change = literal_rows(store.spark, COLLECTOR_EVENTS.columns, [{"collector_name": collector, "occurred_at": now, **event}])
+    row = {"collector_name": collector, "occurred_at": now, **event}
+    change = literal_rows(store.spark, COLLECTOR_EVENTS.columns, [row])
     store.table(COLLECTOR_STATE).rewrite(lambda state: assign(state, change, assignments), batch=batch)

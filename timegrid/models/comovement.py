@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from timegrid.functions.times import HOUR, step_number
-from timegrid.operators.components import connected_components
+from timegrid.operators.components import connected_components, least_connected
 from timegrid.operators.keyed import salted_join
 from timegrid.session import cached
 
@@ -50,7 +50,10 @@ def comoving_groups(
     series = (
         hourly_returns(prices)
         .groupBy("item_id")
-        .agg(F.expr("collect_list((hour, log_return)) AS points"), F.expr("min(log_return) < max(log_return) AS varies"))
+        .agg(
+            F.expr("collect_list((hour, log_return)) AS points"),
+            F.expr("min(log_return) < max(log_return) AS varies"),
+        )
         .where(F.col("varies") & (F.size("points") >= min_hours))
         .selectExpr("item_id", "points.hour AS hours", "points.log_return AS returns")
     )
@@ -61,7 +64,7 @@ def comoving_groups(
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
             .selectExpr("*", "least(block, other) AS low", "greatest(block, other) AS high")
             .groupBy("low", "high")
-            .applyInArrow(lambda tile: _tile_links(tile, min_correlation, min_hours), "item_id bigint, linked_to bigint")
+            .applyInArrow(lambda tile: _tile_links(tile, min_correlation, min_hours), "item_id long, linked_to long")
         )
         members = connected_components(links).toDF("item_id", "group_id")
     sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
@@ -79,7 +82,7 @@ def _tile_links(tile: pa.Table, min_correlation: float, min_hours: int) -> pa.Ta
 
     left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
     from_left, from_right = np.nonzero(_correlations(matrix[left], matrix[right], min_hours) >= min_correlation)
-    least = _least_connected(len(tile), left[from_left], right[from_right])
+    least = least_connected(len(tile), left[from_left], right[from_right])
     is_linked = least != np.arange(len(tile))
     return pa.table({"item_id": item_ids[is_linked], "linked_to": item_ids[least[is_linked]]})
 
@@ -101,14 +104,3 @@ def _correlations(left: np.ndarray, right: np.ndarray, min_hours: int) -> np.nda
         first, second = left[row, both], right[column, both]
         correlations[row, column] = np.corrcoef(first, second)[0, 1] if np.ptp(first) and np.ptp(second) else np.nan
     return correlations
-
-
-def _least_connected(size: int, sources: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """For each of ``size`` nodes, the least node that the edges connect it with."""
-    least = np.arange(size)
-    while (least[sources] != least[targets]).any():
-        ends = np.stack([least[sources], least[targets]])
-        np.minimum.at(least, ends.max(axis=0), ends.min(axis=0))
-        while (least[least] != least).any():
-            least = least[least]
-    return least

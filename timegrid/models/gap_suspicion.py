@@ -1,13 +1,12 @@
 """Telling lost data from idle trading, so that refills go where there is something to fetch.
 
 An item has a row only when it trades, so most gaps are harmless. The model learns each item's chance of trading in
-a slot for every hour of the day, and asks how unlikely it is that the item sat out a whole gap by itself.
+a slot for every hour of the day. A gap is then suspicious in two ways: the item would hardly have sat it out by
+itself, or the whole market was silent during part of it, so that any trade there went unrecorded.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,74 +14,116 @@ from timegrid.analytics.gaps import missing_runs, runs_as_gaps, with_registratio
 from timegrid.functions.times import DAY, HOUR, elapsed, micros, utc_hour_of_day
 from timegrid.operators.grid import Grid
 
-# An hour of the day is judged as if this many further slots had shown the item's overall rate.
-PRIOR_SLOTS = 24
 # No item is taken to trade with certainty.
 MAX_CHANCE = 0.99
 
 
 def trading_chances(prices: DataFrame, grid: Grid) -> DataFrame:
-    """Per item: its ``first_seen`` time and, from then on, its ``chances`` to trade in a slot by hour of the day."""
+    """Per item: its ``first_seen`` time and, from then on, its ``chances`` to trade in a slot by hour of the day.
+
+    An hour's own rate is trusted as far as the hours differ by more than chance explains (James-Stein shrinkage).
+    A rarely traded item thus gets a flat profile, and one with a clear rhythm keeps it.
+    """
     rows_by_hour = ", ".join(f"count_if(hour = {hour})" for hour in range(24))
-    chance = f"least((rows + {PRIOR_SLOTS} * total / slots) / (slots / 24 + {PRIOR_SLOTS}), {MAX_CHANCE}D)"
     return (
         prices.where(grid.holds("ts"))
         .withColumn("hour", utc_hour_of_day("ts"))
         .groupBy("item_id")
         .agg(F.min("ts").alias("first_seen"), F.count("*").alias("total"), F.expr(f"array({rows_by_hour}) AS by_hour"))
         .withColumn("slots", F.greatest(elapsed("first_seen", grid.end, grid.step) + 1, F.lit(DAY / grid.step)))
-        .selectExpr("item_id", "first_seen", f"transform(by_hour, rows -> {chance}) AS chances")
+        .selectExpr("*", "total / slots AS mean", "transform(by_hour, rows -> rows * 24 / slots) AS rates")
+        .selectExpr(
+            "*",
+            "aggregate(rates, 0D, (sum, rate) -> sum + pow(rate - mean, 2)) / 23 AS observed_variance",
+            "mean * (1 - mean) * 24 / slots AS chance_variance",
+        )
+        .selectExpr("*", "greatest(1 - try_divide(chance_variance, observed_variance), 0) AS trust")
+        .selectExpr(
+            "item_id",
+            "first_seen",
+            f"transform(rates, rate -> least(mean + trust * (rate - mean), {MAX_CHANCE}D)) AS chances",
+        )
     )
 
 
 def score_gaps(prices: DataFrame, register: DataFrame, grid: Grid, loss_odds: float = 1e-3) -> DataFrame:
     """Score every gap after an item's first row on the grid.
 
+    Args:
+        prices: The price history.
+        register: The gap register.
+        grid: The period to examine.
+        loss_odds: Prior odds that a gap is data lost for this item alone.
+
     Returns:
-        The gaps with ``expected_records``, the rows the item would usually have had; ``suspicion``, the negative log
-        of the chance that it had none; ``loss_probability``, which weighs that against the prior ``loss_odds`` of a
-        gap being lost data; ``item_rank``, 1 for the item's most suspicious gap; and whether the gap is already
-        ``registered``.
+        The gaps with ``outage_intervals``, their slots in which no item has a row; ``expected_records``, the rows
+        that the item would usually have had; ``suspicion``, the negative log of the chance that nothing was lost;
+        ``loss_probability``, the opposite chance; ``item_rank``, 1 for the item's most suspicious gap; and whether
+        the gap is already ``registered``.
     """
-    gaps = runs_as_gaps(with_registration(missing_runs(prices, grid), register, grid), grid)
+    runs = _with_outage_intervals(with_registration(missing_runs(prices, grid), register, grid), prices, grid)
     slots_per_hour = HOUR / grid.step
     rhythms = trading_chances(prices, grid).selectExpr(
         "item_id",
         "first_seen",
-        f"{_running_total(f'chance * {slots_per_hour}D')} AS records_by",
-        f"{_running_total(f'-ln(1 - chance) * {slots_per_hour}D')} AS surprise_by",
+        f"{_running_total(f'chance * {slots_per_hour}D')} AS records_by_hour",
+        f"{_running_total(f'-ln(1 - chance) * {slots_per_hour}D')} AS surprise_by_hour",
     )
+    in_outage = "(surprise * outage_intervals / missing_intervals)"
+    log_odds = f"(surprise - {in_outage} + ln({loss_odds}D))"
+    # The last two terms are ln(1 + odds), written so that large odds do not overflow.
+    suspicion = f"{in_outage} + greatest({log_odds}, 0) + log1p(exp(-abs({log_odds})))"
     most_suspicious_first = Window.partitionBy("item_id").orderBy(F.desc("suspicion"), "gap_start")
     return (
-        gaps.join(rhythms, "item_id")
+        runs_as_gaps(runs, grid)
+        .join(rhythms, "item_id")
         .where("gap_start > first_seen")
-        .withColumns({"expected_records": _over_gap("records_by"), "suspicion": _over_gap("surprise_by")})
+        .withColumns({"expected_records": _over_gap("records_by_hour"), "surprise": _over_gap("surprise_by_hour")})
+        .withColumn("suspicion", F.expr(suspicion))
         .select(
             "item_id",
             "gap_start",
             "gap_end",
             "missing_intervals",
+            "outage_intervals",
             "expected_records",
             "suspicion",
-            (1 / (1 + F.exp(-F.col("suspicion") - math.log(loss_odds)))).alias("loss_probability"),
+            F.expr("-expm1(-suspicion) AS loss_probability"),
             F.row_number().over(most_suspicious_first).alias("item_rank"),
             "registered",
         )
     )
 
 
+def _with_outage_intervals(runs: DataFrame, prices: DataFrame, grid: Grid) -> DataFrame:
+    """Count each run's slots without any row, as the difference of a running count at its two ends."""
+    present = prices.where(grid.holds("ts")).select(grid.slot_of("ts").alias("slot"), F.lit(0).alias("is_empty"))
+    # One row per slot of the grid, however many items there are.
+    counts = F.broadcast(
+        grid.slots(prices.sparkSession)
+        .join(present.distinct(), "slot", "left")
+        .fillna(1)
+        .withColumn("empty_so_far", F.sum("is_empty").over(Window.orderBy("slot")))
+    )
+    return (
+        runs.join(counts.selectExpr("slot AS first_slot", "empty_so_far - is_empty AS at_start"), "first_slot")
+        .join(counts.selectExpr("slot + 1 AS end_slot", "empty_so_far AS at_end"), "end_slot")
+        .selectExpr(*runs.columns, "at_end - at_start AS outage_intervals")
+    )
+
+
 def _running_total(per_hour: str) -> str:
     """SQL for 25 totals of ``per_hour``, an expression in ``chance``: from midnight up to each whole hour."""
-    return f"aggregate(chances, array(0D), (totals, chance) -> array_append(totals, element_at(totals, -1) + {per_hour}))"
+    return f"aggregate(chances, array(0D), (totals, chance) -> totals || array(element_at(totals, -1) + {per_hour}))"
 
 
 def _over_gap(totals: str) -> Column:
     """Add up an hourly quantity over a gap from its running totals, in constant time however long the gap is."""
 
-    def since_epoch(time: str) -> str:
-        days = f"floor(unix_micros({time}) / {micros(DAY)})"
+    def since_midnight(time: str) -> str:
         hours = f"(pmod(unix_micros({time}), {micros(DAY)}) / {micros(HOUR)})"
         at_hour, at_next_hour = f"{totals}[int({hours})]", f"{totals}[int({hours}) + 1]"
-        return f"({days} * {totals}[24] + {at_hour} + {hours} % 1 * ({at_next_hour} - {at_hour}))"
+        return f"({at_hour} + {hours} % 1 * ({at_next_hour} - {at_hour}))"
 
-    return F.expr(f"{since_epoch('gap_end')} - {since_epoch('gap_start')}")
+    midnights = f"(floor(unix_micros(gap_end) / {micros(DAY)}) - floor(unix_micros(gap_start) / {micros(DAY)}))"
+    return F.expr(f"{midnights} * {totals}[24] + {since_midnight('gap_end')} - {since_midnight('gap_start')}")

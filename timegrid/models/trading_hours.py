@@ -109,7 +109,11 @@ def _sum_groups(profiles: DataFrame, label: Column, previous_label: Column) -> _
     rows = sorted(
         profiles.select("profile", label.alias("label"), previous_label.alias("previous"))
         .groupBy("label")
-        .agg(F.expr("count(*) AS size"), F.expr(f"array({sums}) AS sums"), F.expr("count_if(label <> previous) AS moved"))
+        .agg(
+            F.expr("count(*) AS size"),
+            F.expr(f"array({sums}) AS sums"),
+            F.expr("count_if(label <> previous) AS moved"),
+        )
         .collect()
     )
     return _Groups(

@@ -1,33 +1,64 @@
-"""Connected components by alternating large-star and small-star steps.
+"""Connected components.
 
-The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014). It never adds to
-the number of edges, and the number of passes grows only with the logarithm of a component's size.
+A large graph is contracted by the alternating large-star and small-star steps of Kiveris et al., "Connected
+Components in MapReduce and Beyond" (SoCC 2014). They never add to the number of edges, and need few passes even for
+long chains. A graph that is, or has become, small enough is finished in one task.
 """
 
 from __future__ import annotations
 
+import sys
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from timegrid.operators.keyed import salted_join
 from timegrid.session import checkpointed
 
+# Tasks get this module's functions with the job, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# 16 MB of edges.
+MAX_LOCAL_EDGES = 1_000_000
 
-def connected_components(links: DataFrame) -> DataFrame:
+
+def connected_components(links: DataFrame, max_local_edges: int = MAX_LOCAL_EDGES) -> DataFrame:
     """Label every node that is linked to another with the least node of its component.
 
     Args:
-        links: Two integer columns, the ends of an undirected link. Repeats and loops are ignored.
+        links: Two bigint columns, the ends of an undirected link. Repeats and loops are ignored.
+        max_local_edges: The most edges that one task is given.
 
     Returns:
         One row per linked node, with the columns ``node`` and ``component``.
     """
     ends = links.toDF("a", "b").where("a <> b")
     edges = checkpointed(ends.selectExpr("greatest(a, b) AS node", "least(a, b) AS parent").distinct())
-    while not _is_star_forest(edges):
+    while edges.count() > max_local_edges:
+        if _is_star_forest(edges):
+            roots = edges.selectExpr("parent AS node", "parent").distinct()
+            return edges.unionByName(roots).withColumnRenamed("parent", "component")
         edges = checkpointed(_small_star(checkpointed(_large_star(edges))))
-    roots = edges.selectExpr("parent AS node", "parent").distinct()
-    return edges.unionByName(roots).withColumnRenamed("parent", "component")
+    return checkpointed(edges.groupBy().applyInArrow(_label_small_graph, "node bigint, component bigint"))
+
+
+def least_connected(size: int, sources: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """For each node from 0 to ``size - 1``, the least node that these edges connect it with."""
+    least = np.arange(size)
+    while (least[sources] != least[targets]).any():
+        roots = np.stack([least[sources], least[targets]])
+        np.minimum.at(least, roots.max(axis=0), roots.min(axis=0))
+        while (least[least] != least).any():
+            least = least[least]
+    return least
+
+
+def _label_small_graph(edges: pa.Table) -> pa.Table:
+    nodes, ends = np.unique([edges["node"].to_numpy(), edges["parent"].to_numpy()], return_inverse=True)
+    return pa.table({"node": nodes, "component": nodes[least_connected(len(nodes), *ends.reshape(2, -1))]})
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from timegrid.functions.times import HOUR, step_number
+from timegrid.functions.times import SLOT, step_number
 
 
 def with_carried_value(
@@ -18,7 +18,7 @@ def with_carried_value(
     key: str,
     order: Sequence[str],
     backward: bool = False,
-    block: timedelta = HOUR,
+    block: timedelta = SLOT,
 ) -> DataFrame:
     """Add the column ``name``: the nearest non-null ``value`` among the key's earlier rows.
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,11 +64,19 @@ def live_ingest_restart(spark: SparkSession, data_dir: str, *, now: datetime = A
     return replay_with_overlap(store, read_table(spark, data_dir, INTERVAL_PAYLOADS), Settings(fixed_time=now))
 
 
-def historical_backfill(spark: SparkSession, data_dir: str, *, now: datetime = AS_OF, months: int = 6) -> DataFrame:
+def historical_backfill(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    now: datetime = AS_OF,
+    months: int = Settings.backfill_months,
+    overlap: timedelta = Settings.backfill_overlap,
+) -> DataFrame:
     """Load the months behind the oldest stored row, and return the rows that this added."""
-    store, settings = working_store(spark, data_dir, PRICES), Settings(backfill_months=months, fixed_time=now)
+    store = working_store(spark, data_dir, PRICES)
+    settings = Settings(backfill_months=months, backfill_overlap=overlap, fixed_time=now)
     result = run_backfill(store, read_table(spark, data_dir, INTERVAL_PAYLOADS), settings)
-    return store.table(PRICES).read_parts(result.added).select(*PRICES.columns)
+    return result.added.select(*PRICES.columns)
 
 
 def backfill_extension_restart(
@@ -123,7 +131,9 @@ def collector_entry_point(spark: SparkSession, data_dir: str, *, now: datetime =
             F.min(time).alias("oldest"),
             F.max(time).alias("newest"),
         )
-        .select(F.lit(spec.name).alias("table_name"), data.read(spec).groupBy().count().scalar().alias("rows_before"), "*")
+        .select(
+            F.lit(spec.name).alias("table_name"), data.read(spec).groupBy().count().scalar().alias("rows_before"), "*"
+        )
         for spec, time in time_columns
     ]
     return reduce(DataFrame.unionByName, summaries)
@@ -143,4 +153,5 @@ def concurrent_collectors(spark: SparkSession, data_dir: str, *, now: datetime =
         lambda: run_backfill(store, data.read(INTERVAL_PAYLOADS), settings, plan),
     )
     history = store.table(PRICES)
-    return history.read_parts(history.version().parts).selectExpr(*PRICES.columns, "coalesce(source, 'stored') AS written_by")
+    with_provenance = history.read_parts(history.version().parts)
+    return with_provenance.selectExpr(*PRICES.columns, "coalesce(source, 'stored') AS written_by")

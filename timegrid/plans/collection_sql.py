@@ -85,7 +85,8 @@ FROM refreshed_snapshot
 LIVE_INGEST_RESTART = f"""
 WITH {INTERVAL_PARSING}, {_LIVE_RECORDS},
 restarts AS (
-    SELECT collector_name, least(last_processed_timestamp, (SELECT max(ts) FROM prices)) - INTERVAL 5 MINUTE AS restart_ts
+    SELECT collector_name,
+           least(last_processed_timestamp, (SELECT max(ts) FROM prices)) - INTERVAL 5 MINUTE AS restart_ts
     FROM (SELECT DISTINCT collector_name FROM interval_payloads WHERE mode = 'live')
     LEFT JOIN collector_state USING (collector_name)),
 replayed AS (

@@ -66,7 +66,8 @@ stated_times AS (
                 WHEN regexp_full_match(stated, '{_ISO_TIME}') THEN if(iso['zone'] = '', 'naive', 'zoned') END AS shape,
            if(shape LIKE 'epoch%', try_cast(floor(try_cast(stated AS DECIMAL(28,12)) * 1000000) AS BIGINT),
               epoch_us(try_cast(iso['clock'] AS TIMESTAMP)) - 60000000 * coalesce(
-                  try_cast(iso['sign'] || iso['hours'] AS BIGINT) * 60 + try_cast(iso['sign'] || iso['minutes'] AS BIGINT), 0)
+                  try_cast(iso['sign'] || iso['hours'] AS BIGINT) * 60
+                  + try_cast(iso['sign'] || iso['minutes'] AS BIGINT), 0)
            ) AS micros
     FROM interval_bodies),
 interval_documents AS (
@@ -107,7 +108,8 @@ CATALOG_PARSING = f"""
 catalog_bodies AS (
     FROM ({_parsed("catalog_payloads")}) WHERE http_status = 200 AND json_type(document) IN ('OBJECT', 'ARRAY')),
 raw_entries AS (
-    SELECT payload_id, fetched_at, position, if(is_array, nullif({_value("id")}, 0), try_cast(key AS BIGINT)) AS item_id,
+    SELECT payload_id, fetched_at, position,
+           if(is_array, nullif({_value("id")}, 0), try_cast(key AS BIGINT)) AS item_id,
            {", ".join(_catalog_column(name, kind) for name, kind in ITEM_ATTRIBUTES.items())},
            (is_array OR {_IS_ITEM_KEY}) AND json_type(entry) = 'OBJECT' AND {_fits("id")}
                AND {" AND ".join(_fits(_CATALOG_FIELDS[name], kind) for name, kind in ITEM_ATTRIBUTES.items())}
@@ -131,7 +133,8 @@ SELECT payload_id, item_id, ts, time_source, avg_high_price, avg_low_price FROM
 
 INTERVAL_PAYLOAD_OUTCOMES = f"""
 WITH {INTERVAL_PARSING},
-counts AS (SELECT payload_id, count(*) AS held, count(*) FILTER ({HAS_PRICE}) AS priced FROM interval_entries GROUP BY 1)
+counts AS (
+    SELECT payload_id, count(*) AS held, count(*) FILTER ({HAS_PRICE}) AS priced FROM interval_entries GROUP BY ALL)
 SELECT payload_id, mode,
        CASE WHEN http_status IS NULL THEN 'no_response' WHEN http_status = 429 THEN 'rate_limited'
             WHEN http_status >= 500 THEN 'server_error' WHEN http_status <> 200 THEN 'http_error'
@@ -163,7 +166,7 @@ LEFT JOIN stored USING (item_id)
 
 CATALOG_REFRESH_COUNTS = f"""
 WITH {CATALOG_PARSING},
-judged AS (
+classified AS (
     SELECT payload_id, CASE
         WHEN name IS NULL OR item_id IS NULL THEN 'dropped'
         WHEN item_id IN (SELECT item_id FROM item_catalog) OR EXISTS (
@@ -174,7 +177,7 @@ judged AS (
     FROM catalog_entries entry)
 SELECT payload_id, count(*) FILTER (fate = 'added') AS items_added, count(*) FILTER (fate = 'updated') AS items_updated,
        count(*) FILTER (fate = 'dropped') AS entries_dropped
-FROM catalog_documents LEFT JOIN judged USING (payload_id) GROUP BY payload_id
+FROM catalog_documents LEFT JOIN classified USING (payload_id) GROUP BY payload_id
 """
 
 COLLECTION_LAG = f"""

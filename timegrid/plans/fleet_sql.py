@@ -4,7 +4,8 @@ from timegrid.plans.shared_sql import NOW, VALID_STATUS, minutes, rounded_percen
 
 _TARGET = f"({NOW} - INTERVAL 6 MONTH)"
 _METADATA = "(CASE WHEN json_valid(metadata) THEN metadata END)::JSON"
-_PROGRESS = f"if(total_intervals_to_process > 0, {rounded_percent('intervals_processed', 'total_intervals_to_process')}, 0)"
+_PROCESSED_SHARE = rounded_percent("intervals_processed", "total_intervals_to_process")
+_PROGRESS = f"if(total_intervals_to_process > 0, {_PROCESSED_SHARE}, 0)"
 _NEWEST_RUN = "row_number() OVER (PARTITION BY collector_name ORDER BY started_at DESC NULLS FIRST, run_id) = 1"
 _TIME_TO_GO = "epoch_us(position_ts) - epoch_us(target_timestamp)"
 

@@ -85,7 +85,7 @@ slots AS (
           FROM open_gaps)
     WHERE slot >= gap_start),
 records AS (FROM price_feed WHERE {IS_STORABLE}),
-judged AS (
+classified AS (
     SELECT gap_id, slot,
            if(item_id IS NULL, slot IN (SELECT ts FROM prices),
               EXISTS (FROM prices WHERE ts = slot AND prices.item_id = slots.item_id)) AS is_stored,
@@ -96,6 +96,6 @@ SELECT gap_id, item_id, count(slot) AS expected_intervals, count(*) FILTER (NOT
        count(*) FILTER (NOT is_stored AND NOT is_delivered) AS missing_after,
        if(missing_after = 0, 'filled', 'unfillable') AS status, if(missing_after = 0, {NOW}, NULL) AS filled_at,
        if(missing_after = 0, 'gap_refill', NULL) AS filled_by, coalesce(fill_attempts, 0) + 1 AS fill_attempts
-FROM open_gaps LEFT JOIN judged USING (gap_id)
+FROM open_gaps LEFT JOIN classified USING (gap_id)
 GROUP BY gap_id, item_id, open_gaps.fill_attempts
 """

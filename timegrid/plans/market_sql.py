@@ -101,7 +101,8 @@ SELECT item_id, ts, avg_high_price, count(*) OVER baseline AS baseline_rows,
        sqrt((baseline_rows * sum(avg_high_price::HUGEINT * avg_high_price) OVER baseline
              - sum(avg_high_price) OVER baseline * sum(avg_high_price) OVER baseline)
             / nullif(baseline_rows * (baseline_rows - 1), 0)) AS baseline_stddev,
-       (avg_high_price - baseline_mean) / baseline_stddev AS score
+       (avg_high_price::HUGEINT * baseline_rows - sum(avg_high_price) OVER baseline) / baseline_rows / baseline_stddev
+           AS score
 FROM prices WHERE avg_high_price IS NOT NULL
 WINDOW baseline AS (PARTITION BY item_id ORDER BY epoch_us(ts) RANGE BETWEEN 86399999999 PRECEDING AND 1 PRECEDING)
 QUALIFY baseline_rows >= 10 AND min(avg_high_price) OVER baseline < max(avg_high_price) OVER baseline

@@ -104,7 +104,7 @@ def day_partition_profile(spark: SparkSession, data_dir: str, *, now: datetime =
 
 
 def day_storage_sizes(spark: SparkSession, data_dir: str, *, now: datetime = AS_OF) -> DataFrame:
-    """Store and compact the history, and give each day's files and bytes, to plan capacity and judge compaction."""
+    """Store and compact the history, and give each day's files and bytes, which show what compaction saves."""
     history = working_store(spark, data_dir, PRICES).table(PRICES)
     maintenance.compact_history(history, now)
     return _with_compacted(maintenance.day_sizes(history), history)

@@ -10,7 +10,8 @@ new_records AS (
 
 
 def _rule(name: str, rows: str, holds: str) -> str:
-    return f"SELECT '{name}' AS rule, count(*) AS checked, count(*) FILTER (({holds}) IS NOT TRUE) AS violations FROM {rows}"
+    violations = f"count(*) FILTER (({holds}) IS NOT TRUE)"
+    return f"SELECT '{name}' AS rule, count(*) AS checked, {violations} AS violations FROM {rows}"
 
 
 def _key_counts(table: str, *key: str) -> str:
@@ -108,7 +109,8 @@ FROM prices GROUP BY day
 """
 
 STORE_BACKUP_RESTORE = "\nUNION ALL ".join(
-    f"SELECT '{name}' AS table_name, count(*) AS original_rows, count(*) AS restored_rows, true AS identical FROM {name}"
+    f"""SELECT '{name}' AS table_name, count(*) AS original_rows, count(*) AS restored_rows, true AS identical
+    FROM {name}"""
     for name in ("item_catalog", "latest_prices", "prices")
 )
 

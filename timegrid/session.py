@@ -19,7 +19,16 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     # Spark's default, INT96, carries no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Recording the Python call site of every expression triples the time to build a plan.
+    # Joins skip their sorts once every partition of one side is measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A small batch that spreads over many days is bound by opening files, so it should still use all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # Sketches take up to 16 KB each; by default a task starts sorting its input after 128 of them.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # A collector's cycle needs more generated classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every expression slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

@@ -130,10 +130,11 @@ def _parse_bodies(documents: DataFrame, fields: Sequence[str]) -> DataFrame:
 
 
 def _unpack(parsed: DataFrame, fields: dict[str, str]) -> DataFrame:
+    values = (f"entry.{field} AS {name}" for name, field in fields.items())
     return (
         parsed.where("fault IS NULL")
         .selectExpr("*", "explode(data) AS (key, entry)")
-        .selectExpr("*", "try_cast(key AS bigint) AS item_id", *(f"entry.{field} AS {name}" for name, field in fields.items()))
+        .selectExpr("*", "try_cast(key AS bigint) AS item_id", *values)
         .drop("body", "data", "stated_time", "fault", "key", "entry")
         .where(has_price())
     )

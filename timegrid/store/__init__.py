@@ -1,6 +1,7 @@
 """The Parquet tables that jobs write, with all-or-nothing changes."""
 
+from timegrid.store.footprint import Footprint
 from timegrid.store.store import Store
 from timegrid.store.table import UNDATED, MicroBatch, Part, Table, VerificationError
 
-__all__ = ["UNDATED", "MicroBatch", "Part", "Store", "Table", "VerificationError"]
+__all__ = ["UNDATED", "Footprint", "MicroBatch", "Part", "Store", "Table", "VerificationError"]

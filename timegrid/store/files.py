@@ -12,10 +12,9 @@ class Folder:
     """A folder on a Hadoop file system. All methods take paths relative to it."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        hadoop = spark._jvm.org.apache.hadoop
         self.root = root.rstrip("/")
-        self._path_class = hadoop.fs.Path
-        self._text_reader = spark._jvm.org.apache.commons.io.IOUtils
+        self._jvm = spark._jvm
+        self._path_class = self._jvm.org.apache.hadoop.fs.Path
         self._system = self._path_class(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def locate(self, relative: str) -> str:
@@ -41,7 +40,7 @@ class Folder:
         """Return the content of a small text file."""
         stream = self._system.open(self._path(relative))
         try:
-            return self._text_reader.toString(stream, "UTF-8")
+            return self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
         finally:
             stream.close()
 

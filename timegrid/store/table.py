@@ -15,7 +15,7 @@ import json
 import uuid
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
-from datetime import datetime, timedelta
+from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -97,12 +97,6 @@ class Table:
         """Return the days that hold rows, oldest first."""
         return sorted({part.day for part in self.version().parts})
 
-    @staticmethod
-    def days_between(start: datetime, end: datetime) -> set[str]:
-        """Return the UTC days from that of ``start`` to that of ``end``, with or without rows."""
-        first, last = ensure_utc(start).date(), ensure_utc(end).date()
-        return {(first + timedelta(days=offset)).isoformat() for offset in range((last - first).days + 1)}
-
     def days_of(self, rows: DataFrame) -> set[str]:
         """Return the days of this table into which ``rows`` would fall."""
         if self.spec.split_by is None:
@@ -207,6 +201,8 @@ class Table:
                 seen = version.parts_of(days)
                 written = write(seen)
             dropped = set(seen) if replace else set()
+            if version.number and not (written or dropped or batch):
+                return []
             parts = (*(part for part in version.parts if part not in dropped), *written)
             batches = {**version.batches, batch.stream: batch.number} if batch else version.batches
             if self._claim(Version(version.number + 1, parts, batches)):

@@ -33,7 +33,13 @@ HOURLY_ERROR_COUNTS = TableSpec(
 STARTING_STATE = replace(COLLECTOR_STATE, name="starting_state")
 OUTCOMES = TableSpec(
     "collector_outcomes",
-    {"event_id": "bigint", "collector_name": "string", "occurred_at": "timestamp", "failed": "boolean", "message": "string"},
+    {
+        "event_id": "bigint",
+        "collector_name": "string",
+        "occurred_at": "timestamp",
+        "failed": "boolean",
+        "message": "string",
+    },
     key=("event_id",),
     split_by="occurred_at",
 )
@@ -68,7 +74,7 @@ def start_error_intake(store: Store, errors: DataFrame, every: timedelta | None
     counts = store.table(HOURLY_ERROR_COUNTS)
     return [
         start_stream(store, "error_intake", categorised, store.table(COLLECTION_ERRORS).append, every),
-        start_stream(store, HOURLY_ERROR_COUNTS.name, hourly, lambda changed, _: counts.upsert(changed), every, "update"),
+        start_stream(store, "error_counts", hourly, lambda changed, _: counts.upsert(changed), every, "update"),
     ]
 
 

@@ -20,8 +20,9 @@ from timegrid.functions.times import HOUR, SLOT, elapsed, instant, step_number,
 from timegrid.jobs.history import merge_first_writers, rows_from_feed
 from timegrid.operators.grid import Grid
 from timegrid.schemas import PRICES, TableSpec
+from timegrid.session import cached
 from timegrid.settings import Settings
-from timegrid.store import UNDATED, MicroBatch, Store
+from timegrid.store import UNDATED, Footprint, MicroBatch, Store
 from timegrid.streaming.runner import start_stream
 
 INTERVAL_COUNTS = TableSpec(
@@ -41,7 +42,9 @@ SLOT_ARRIVALS = TableSpec(
     {"slot_ts": "timestamp", "first_received_at": "timestamp", "last_received_at": "timestamp"},
     key=("slot_ts",),
 )
-LATE_SLOT_ITEMS = TableSpec("late_slot_items", {"slot_ts": "timestamp", "item_id": "bigint"}, key=("slot_ts", "item_id"))
+LATE_SLOT_ITEMS = TableSpec(
+    "late_slot_items", {"slot_ts": "timestamp", "item_id": "bigint"}, key=("slot_ts", "item_id"), split_by="slot_ts"
+)
 
 HOURLY_TREND = TableSpec(
     "hourly_trend",
@@ -97,18 +100,24 @@ def start_skipped_intervals(
     def apply(rows: DataFrame, _: MicroBatch) -> None:
         deliveries = rows.withColumn("slot_ts", F.when(is_storable() & grid.holds("ts"), F.col("ts")))
         arrivals.rewrite(lambda stored: _merge_arrivals(stored, deliveries))
+        late = deliveries.join(arrivals.read().where(came_late), "slot_ts", "left_semi")
+        with cached(late.select("slot_ts", "item_id").distinct()) as late:
+            days = late_items.days_of(late)
+            late_items.insert_missing(late, days)
+        recounted = late_items.read(days).groupBy("slot_ts").agg(F.count("*").alias("recounted"))
+        store.table(SKIPPED_INTERVALS).rewrite(lambda reported: skipped(reported, recounted))
+
+    def skipped(reported: DataFrame, recounted: DataFrame) -> DataFrame:
         known = arrivals.read()
-        late = deliveries.join(known.where(came_late), "slot_ts", "left_semi")
-        late_items.insert_missing(late.select("slot_ts", "item_id").distinct())
-
         clock = known.agg(F.max("last_received_at")).scalar()
-        store.table(SKIPPED_INTERVALS).replace(
+        return (
             grid.times(store.spark, "slot_ts")
             .where(elapsed("slot_ts", clock, patience) > 1)
             .join(known, "slot_ts", "left")
             .where(F.isnull("first_received_at") | came_late)
-            .join(late_items.read().groupBy("slot_ts").agg(F.count("*").alias("late_items")), "slot_ts", "left")
-            .fillna(0)
+            .join(reported.select("slot_ts", "late_items"), "slot_ts", "left")
+            .join(recounted, "slot_ts", "left")
+            .withColumn("late_items", F.expr("coalesce(recounted, late_items, 0)"))
         )
 
     needed = feed.select("ts", "item_id", "avg_high_price", "avg_low_price", "received_at")
@@ -121,26 +130,21 @@ def start_hourly_trend(store: Store, feed: DataFrame, every: timedelta | None =
     The first records are stored, and the hours that a batch touches are computed from them afresh.
     """
     records, trend = store.table(TREND_RECORDS), store.table(HOURLY_TREND)
-    hour = time_bucket("ts", HOUR).alias("hour")
 
     def apply(rows: DataFrame, _: MicroBatch) -> None:
-        days = records.days_of(rows)
-        if not days:
-            return
-        merge_first_writers(records, rows, days)
-        changed_hours = rows.select(hour).distinct()
+        footprint = Footprint.of(rows)
+        merge_first_writers(records, rows, footprint)
         recomputed = (
-            records.read(days)
-            .select("*", hour)
-            .join(changed_hours, "hour", "left_semi")
-            .groupBy("item_id", "hour")
+            footprint.widened(HOUR)
+            .cut(records.read(footprint.days))
+            .groupBy("item_id", time_bucket("ts", HOUR).alias("hour"))
             .agg(
                 F.count("*").alias("intervals"),
                 F.avg("avg_high_price").alias("avg_price"),
                 F.sum(total_volume()).alias("volume"),
             )
         )
-        trend.upsert(recomputed, days)
+        trend.upsert(recomputed, footprint.days)
 
     return start_stream(store, HOURLY_TREND.name, rows_from_feed(feed), apply, every)
 

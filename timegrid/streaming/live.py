@@ -29,7 +29,7 @@ from timegrid.sources.price_documents import (
     unpack_interval_records,
     unpack_latest_records,
 )
-from timegrid.store import MicroBatch, Store
+from timegrid.store import Footprint, MicroBatch, Store
 from timegrid.streaming.runner import start_stream
 
 # Of two responses fetched at the same time, the current-price one counts as the later.
@@ -46,10 +46,10 @@ def start_price_ingest(
     def apply(documents: DataFrame, _: MicroBatch) -> None:
         with cached(parse_interval_documents(documents, settings.strict_time_zones).drop("body")) as parsed:
             with_records = parsed.where(priced_entry_count() > 0)
-            days = history.days_of(with_records)
+            footprint = Footprint.of(with_records)
             run_together(
                 store.spark,
-                lambda: merge_first_writers(history, rows_from_documents(parsed), days),
+                lambda: merge_first_writers(history, rows_from_documents(parsed), footprint),
                 lambda: log_faults(store, parsed, INTERVAL_ENDPOINT),
             )
             # Positions come last, so that none is ever ahead of the stored rows.
