@@ -79,7 +79,7 @@ MESSAGES = [
     "DISK",
     "😀" * 99 + "ab",
     "😀" * 99 + "ac",
-    "￿",
+    "\uffff",
     "x" * 5000 + "json",
 ]
 

@@ -174,3 +174,13 @@ def test_a_lost_busy_hour_is_more_suspicious_than_long_idle_nights(spark):
     likely_lost = scores.where("loss_probability > 0.5")
     assert values(likely_lost, "item_id", "gap_start", "item_rank", "registered") == [(1, lost_from, 1, True)]
     assert likely_lost.first().expected_records == pytest.approx(10.5, abs=1)
+
+
+def test_an_outage_of_a_busy_market_makes_even_a_short_gap_suspicious(spark):
+    grid, outage = Grid(MIDNIGHT, MIDNIGHT + DAY), at("12:00")
+    slots = [grid.start + number * SLOT for number in range(grid.size)]
+    rows = [price(ts, item_id) for ts in slots for item_id in range(12) if ts != outage]
+    rows.remove(price("15:00", 1))
+    scores = score_gaps(frame(spark, PRICES, rows), frame(spark, DATA_GAPS, []), grid).where("item_id = 1")
+    found = values(scores, "gap_start", "outage_intervals", F.col("loss_probability") > 0.5)
+    assert found == [(outage, 1, True), (at("15:00"), 0, False)]

@@ -112,7 +112,7 @@ def test_catalogue_defaults_apply_to_absent_flags_but_not_to_null_ones(spark):
 
 
 def test_landed_documents_come_back_unchanged_beside_a_damaged_file(spark, tmp_path):
-    original = documents(spark, ['{\n "data": {}\r\n}', "", None, '"😀  "'], fetched_at="10:01:02.345678")
+    original = documents(spark, ['{\n "data": {}\r\n}', "", None, '"😀 \u2028"'], fetched_at="10:01:02.345678")
     landing = LandingFolder(spark, str(tmp_path))
     landing.land(INTERVAL_PAYLOADS, original)
     # A deliberately cut-off file.
@@ -126,8 +126,8 @@ def test_columns_that_older_files_lack_are_null(spark, tmp_path):
 
 
 def test_sql_sees_derived_columns_macros_and_functions(spark):
-    tables = sql_views({"prices": frame(spark, PRICES, [price("09:59"), price("10:00"), price("10:07"), price("10:11")])})
     tables = sql_views({"prices": frame(spark, PRICES, [*map(price, ["09:59", "10:00", "10:07", "10:11"])])})
+    query = """
         WITH shown AS (SELECT * FROM prices p WHERE $__timeFilter(p.ts))
         SELECT time_bucket(INTERVAL 5 MINUTES, ts) AS time, spread, total_volume, $__timeTo() AS until FROM shown;"""
     assert values(run_sql(spark, query, tables, time_range=(at("10:00"), at("10:07")))) == [

@@ -72,7 +72,7 @@ def apply_guarded_updates(state: DataFrame, events: DataFrame) -> DataFrame:
     """The state after the 'update' events, where only 'running' can take a collector out of the error state.
 
     A collector is in that state exactly if the last of its 'running' and 'error' statuses, starting with the stored
-    one, is 'error'. So each update can be judged on its own, and the accepted ones aggregated.
+    one, is 'error'. So each update can be decided on its own, and the accepted ones aggregated.
     """
     updates = events.where(f"kind = 'update' AND status IN {COLLECTOR_STATUSES}").select(
         "collector_name", *EVENT_ORDER, "position_ts", "status", "metadata"

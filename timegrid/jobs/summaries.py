@@ -15,7 +15,7 @@ HOURLY_ITEM_SKETCHES = TableSpec(
 
 
 def record_batch_metrics(store: Store, feed: DataFrame, prices: DataFrame) -> None:
-    """Add a metrics row for each of the feed's batches that has none, judged against the history ``prices``."""
+    """Add a metrics row for each of the feed's batches that has none, measured against the history ``prices``."""
     store.table(COLLECTION_METRICS).insert_missing(batch_metrics(feed, prices))
 
 

@@ -58,9 +58,9 @@ def learn_categories(errors: DataFrame, train_before: datetime) -> Categorisatio
 
 def _with_features(errors: DataFrame) -> DataFrame:
     """Hash the words and word pairs of the whole message. Numbers are mostly ids and sizes, and are left out."""
-    terms = errors.withColumn(
-        "words", F.regexp_extract_all(F.expr("lower(coalesce(error_message, ''))"), F.lit(r"\p{L}+"), 0)
-    ).withColumn("terms", F.expr("words || transform(words, (word, at) -> concat_ws(' ', word, get(words, at + 1)))"))
+    words = F.regexp_extract_all(F.expr("lower(coalesce(error_message, ''))"), F.lit(r"\p{L}+"), 0)
+    pairs = F.expr("transform(words, (word, at) -> concat_ws(' ', word, get(words, at + 1)))")
+    terms = errors.withColumn("words", words).withColumn("terms", F.concat("words", pairs))
     return HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_TERMS, binary=True).transform(terms)
 
 

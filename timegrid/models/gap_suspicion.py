@@ -53,15 +53,16 @@ def score_gaps(prices: DataFrame, register: DataFrame, grid: Grid, loss_odds: fl
         prices: The price history.
         register: The gap register.
         grid: The period to examine.
-        loss_odds: Prior odds that a gap is data lost for this item alone.
+        loss_odds: Prior odds that a silence is lost data.
 
     Returns:
-        The gaps with ``outage_intervals``, their slots in which no item has a row; ``expected_records``, the rows
+        The gaps with ``outage_intervals``, their slots in an outage of the market; ``expected_records``, the rows
         that the item would usually have had; ``suspicion``, the negative log of the chance that nothing was lost;
         ``loss_probability``, the opposite chance; ``item_rank``, 1 for the item's most suspicious gap; and whether
         the gap is already ``registered``.
     """
-    runs = _with_outage_intervals(with_registration(missing_runs(prices, grid), register, grid), prices, grid)
+    runs = with_registration(missing_runs(prices, grid), register, grid)
+    runs = _with_outage_intervals(runs, _market_outages(prices, grid, loss_odds))
     slots_per_hour = HOUR / grid.step
     rhythms = trading_chances(prices, grid).selectExpr(
         "item_id",
@@ -95,19 +96,22 @@ def score_gaps(prices: DataFrame, register: DataFrame, grid: Grid, loss_odds: fl
     )
 
 
-def _with_outage_intervals(runs: DataFrame, prices: DataFrame, grid: Grid) -> DataFrame:
-    """Count each run's slots without any row, as the difference of a running count at its two ends."""
-    present = prices.where(grid.holds("ts")).select(grid.slot_of("ts").alias("slot"), F.lit(0).alias("is_empty"))
+def _market_outages(prices: DataFrame, grid: Grid, loss_odds: float) -> DataFrame:
+    """Mark each slot of the grid in which the market was silent although it is too busy for that at this hour."""
+    rows = prices.where(grid.holds("ts")).groupBy(grid.slot_of("ts").alias("slot")).count()
+    usual_rows = F.avg("count").over(Window.partitionBy(utc_hour_of_day(grid.time_of("slot"))))
+    is_outage = (F.col("count") == 0) & (F.exp(-usual_rows) < loss_odds)
+    slots = grid.slots(prices.sparkSession).join(rows, "slot", "left").fillna(0)
+    return slots.select("slot", is_outage.cast("int").alias("outage"))
+
+
+def _with_outage_intervals(runs: DataFrame, outages: DataFrame) -> DataFrame:
+    """Count each run's outage slots, as the difference of a running count at its two ends."""
     # One row per slot of the grid, however many items there are.
-    counts = F.broadcast(
-        grid.slots(prices.sparkSession)
-        .join(present.distinct(), "slot", "left")
-        .fillna(1)
-        .withColumn("empty_so_far", F.sum("is_empty").over(Window.orderBy("slot")))
-    )
+    counts = F.broadcast(outages.withColumn("so_far", F.sum("outage").over(Window.orderBy("slot"))))
     return (
-        runs.join(counts.selectExpr("slot AS first_slot", "empty_so_far - is_empty AS at_start"), "first_slot")
-        .join(counts.selectExpr("slot + 1 AS end_slot", "empty_so_far AS at_end"), "end_slot")
+        runs.join(counts.selectExpr("slot AS first_slot", "so_far - outage AS at_start"), "first_slot")
+        .join(counts.selectExpr("slot + 1 AS end_slot", "so_far AS at_end"), "end_slot")
         .selectExpr(*runs.columns, "at_end - at_start AS outage_intervals")
     )
 

@@ -61,7 +61,7 @@ def parse_interval_documents(documents: DataFrame, strict_time_zones: bool = Tru
 
 
 def parse_interval_bodies(documents: DataFrame) -> DataFrame:
-    """Validate five-minute responses without judging their time. Adds ``data``, ``fault`` and ``stated_time``."""
+    """Validate five-minute responses without reading their time. Adds ``data``, ``fault`` and ``stated_time``."""
     return _parse_bodies(documents, list(INTERVAL_FIELDS.values()))
 
 

@@ -169,7 +169,7 @@ class Table:
         return self._change(write, days, replace=True)
 
     def compact(self, days: Days, order: Sequence[Column]) -> list[Part]:
-        """Rewrite these days as few files, sorted by ``order`` within and across the files of a day."""
+        """Rewrite these days as few, well compressed files, sorted by ``order`` within and across files."""
         return self._change(lambda seen: self._write(self.read_parts(seen), order), days, replace=True)
 
     def drop_days(self, days: Collection[str]) -> None:
@@ -221,7 +221,7 @@ class Table:
         elif split:
             # Unlike a repartition, a rebalance cuts a large day into many tasks and packs small days together.
             rows = rows.hint("rebalance", *split)
-        rows.write.partitionBy(*split).parquet(self._folder.locate(folder))
+        rows.write.partitionBy(*split).parquet(self._folder.locate(folder), compression="zstd" if order else None)
         if not split:
             return [Part(folder, compacted=bool(order))]
         return [Part(f"{folder}/{name}", _day_named(name), bool(order)) for name in self._folder.names_in(folder)]

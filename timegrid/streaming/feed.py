@@ -92,7 +92,7 @@ def start_skipped_intervals(
 ) -> StreamingQuery:
     """Keep the table of grid times for which no record came within ``patience``.
 
-    Time is told by the feed: a slot is judged once any row has been received after its deadline.
+    Time is told by the feed: a slot is closed once any row has been received after its deadline.
     """
     arrivals, late_items = store.table(SLOT_ARRIVALS), store.table(LATE_SLOT_ITEMS)
     came_late = elapsed("slot_ts", "first_received_at", patience) > 1
