@@ -9,15 +9,13 @@ from __future__ import annotations
 import json
 import math
 import random
-from datetime import timedelta
 
 from tests.builders import add_file
 from timegrid import schemas
-from timegrid.functions.times import DAY, HOUR, MINUTE, SECOND, SLOT, months_before
+from timegrid.functions.times import DAY, HOUR, MINUTE, SECOND, SLOT, TICK, months_before
 from timegrid.plans.defaults import AS_OF
 
 START = AS_OF - 12 * DAY
-TICK = timedelta(microseconds=1)
 ITEMS = [0, 1, 2, 3, 4, 5, 6, 7, 2**40, 2**63 - 1]
 COLLECTORS = ["realtime_collector", "Realtime_Collector", "backfill_collector", "edge 1", "edge 1 ", "ünï", ""]
 STATUSES = [*schemas.COLLECTOR_STATUSES, "error", "running", "completed", "Running", None]

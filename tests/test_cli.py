@@ -3,20 +3,27 @@
 import pytest
 from pyspark.errors import AnalysisException
 
-from tests.builders import at, frame, response, values
+from tests.builders import add_file, at, collector, event, frame, item, price, record, response, values
 from timegrid.cli import main
 from timegrid.collectors import run_collector
 from timegrid.schemas import (
     CATALOG_PAYLOADS,
+    COLLECTION_ERRORS,
+    COLLECTION_METRICS,
+    COLLECTOR_EVENTS,
     COLLECTOR_STATE,
+    DATA_GAPS,
     INTERVAL_PAYLOADS,
+    ITEM_CATALOG,
     LATEST_PAYLOADS,
     LATEST_PRICES,
+    PRICE_FEED,
     PRICES,
 )
 from timegrid.settings import Settings
 from timegrid.sources.landing import LandingFolder
 from timegrid.store import Store
+from timegrid.streaming.feed import SKIPPED_INTERVALS
 
 
 def run(*arguments):
@@ -53,6 +60,36 @@ def test_from_landed_responses_to_a_report_on_a_restored_store(spark, store, tmp
     assert "Widget" in capsys.readouterr().out
 
 
+def test_a_check_finds_a_gap_that_the_next_load_fills(spark, store, tmp_path):
+    store.table(ITEM_CATALOG).append(frame(spark, ITEM_CATALOG, [item(1)]))
+    store.table(PRICES).append(frame(spark, PRICES, [price("11:45"), price("11:55")]))
+    old_error = {"error_id": 1, "error_timestamp": at("2024-01-10"), "retry_count": 3}
+    store.table(COLLECTION_ERRORS).append(frame(spark, COLLECTION_ERRORS, [old_error]))
+
+    run("check", store.root, "--hours", 0.25)
+    assert values(store.table(DATA_GAPS).read(), "gap_start", "status") == [(at("11:50"), "open")]
+    assert values(store.table(LATEST_PRICES).read(), "ts") == [(at("11:55"),)]
+    assert values(store.table(COLLECTION_ERRORS).read(), "resolved_timestamp") == [(at("12:00"),)]
+
+    add_file(tmp_path, PRICE_FEED, [record(1, "11:50"), record(2, "12:00")])
+    run("load", store.root, tmp_path)
+    assert values(store.table(DATA_GAPS).read(), "status") == [("filled",)]
+    assert values(store.table(COLLECTION_METRICS).read(), "records_inserted") == [(2,)]
+    assert store.table(PRICES).read().count() == 4
+
+
+def test_the_monitors_run_side_by_side(spark, store, tmp_path):
+    store.table(PRICES).append(frame(spark, PRICES, [price("11:35")]))
+    store.table(COLLECTOR_STATE).append(frame(spark, COLLECTOR_STATE, [collector()]))
+    add_file(tmp_path, PRICE_FEED, [record(1, "11:40"), record(2, "11:50")])
+    add_file(tmp_path, COLLECTOR_EVENTS, [event(1, "error", "10:00")])
+    add_file(tmp_path, COLLECTION_ERRORS, [{"error_id": 1}])
+    for subject in ("feed", "errors"):
+        run("monitor", store.root, tmp_path, subject)
+    assert values(store.table(SKIPPED_INTERVALS).read()) == [(at("11:35"), None, 0), (at("11:40"), at("12:00"), 1)]
+    assert values(store.table(COLLECTOR_STATE).read(), "consecutive_errors") == [(1,)]
+
+
 def test_an_unknown_collector_type_is_refused_before_anything_is_written(spark, store, tmp_path):
     with pytest.raises(ValueError, match="Unknown collector type"):
         run_collector("prices", store, LandingFolder(spark, str(tmp_path)), Settings())

@@ -198,6 +198,13 @@ def test_gaps_are_registered_once_and_refilled_from_the_records_inside_them(spar
     ]
 
 
+def test_a_gap_can_be_closed_by_hand(store):
+    fill(store, DATA_GAPS, [{"gap_id": gap_id, "status": "open"} for gap_id in (1, 2)])
+    gaps.mark_filled(store, [2], "operator", NOW)
+    found = stored(store, DATA_GAPS, "gap_id", "status", "filled_by", "filled_at")
+    assert found == [(1, "open", None, None), (2, "filled", "operator", NOW)]
+
+
 @pytest.mark.parametrize("is_odd", [False, True])
 def test_a_register_update_adds_the_unknown_gaps_under_fresh_ids(spark, sample_dir, tmp_path, is_odd):
     data_dir = OddMarket(seed=3).write(tmp_path) if is_odd else sample_dir

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from timegrid.functions.prices import is_storable
 from timegrid.functions.times import rounded_elapsed
-from timegrid.operators.keyed import first_per_key, salted_join
+from timegrid.operators.keyed import first_per_key, salted_join, without_stored
 from timegrid.schemas import PRICE_VALUES, PRICES
 
 ARRIVAL_ORDER = ("received_at", "record_id")
@@ -18,7 +18,7 @@ def batch_metrics(feed: DataFrame, prices: DataFrame) -> DataFrame:
     winners = first_per_key(
         feed.where(is_storable()).select(*PRICES.key, *ARRIVAL_ORDER, "batch_id"), PRICES.key, ARRIVAL_ORDER
     )
-    inserted = winners.join(prices, list(PRICES.key), "left_anti").selectExpr("batch_id", "true AS is_inserted")
+    inserted = without_stored(winners, prices, PRICES.key).selectExpr("batch_id", "true AS is_inserted")
     received = feed.selectExpr(
         "batch_id",
         "record_id",

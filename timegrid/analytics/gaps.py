@@ -15,6 +15,7 @@ from timegrid.functions.times import (
     HOUR,
     MINUTE,
     SLOT,
+    TICK,
     WEEK,
     elapsed,
     is_recent,
@@ -134,7 +135,7 @@ def bucket_series(prices: DataFrame, grid: Grid) -> DataFrame:
 
 def recent_missing_slots(prices: DataFrame, now: datetime, lookback: timedelta = HOUR, limit: int = 50) -> DataFrame:
     """The newest empty slots before ``now``, back to a whole hour, with the distance to the previous empty one."""
-    grid = Grid(start_of(now - lookback, HOUR), now - timedelta(microseconds=1))
+    grid = Grid(start_of(now - lookback, HOUR), now - TICK)
     previous = F.lag("missing_timestamp").over(Window.orderBy("missing_timestamp"))
     return (
         empty_times(prices, grid, "missing_timestamp")

@@ -49,7 +49,10 @@ def active_items(hourly_sketches: DataFrame) -> DataFrame:
 
 
 def spread_quantiles(prices: DataFrame) -> DataFrame:
-    """Each item's 5th, 50th and 95th percentile of the spread, which single mistyped trades do not move."""
+    """Each item's 5th, 50th and 95th percentile of the spread, which single mistyped trades do not move.
+
+    Each is a spread that occurred, as long as a double holds it exactly: up to 2**53.
+    """
     spreads = prices.withColumn("spread", spread()).where("spread IS NOT NULL")
     quantiles = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
     return _with_quantiles(spreads, "item_id", "spread", quantiles, F.count("*").alias("observations"))

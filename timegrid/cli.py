@@ -10,6 +10,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from timegrid import routines
 from timegrid.analytics.views import sql_views
 from timegrid.collectors import COLLECTORS, run_collector
 from timegrid.functions.times import ensure_utc
@@ -25,6 +26,7 @@ from timegrid.sources.sql import run_sql
 from timegrid.sources.tables import DataFolder
 from timegrid.store import Store
 from timegrid.store.files import Folder
+from timegrid.streaming.runner import await_all
 
 INBOX_FORMATS = {"json": LandingFolder, "parquet": DataFolder}
 
@@ -50,8 +52,23 @@ def _collect(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a collector from where it last stopped."""
     settings = Settings(options.months, strict_time_zones=not options.lenient_time_zones, fixed_time=options.now)
     inbox = INBOX_FORMATS[options.format](spark, options.inbox, options.files_per_batch)
-    every = timedelta(seconds=options.every) if options.every else None
-    run_collector(options.type, Store(spark, options.store), inbox, settings, every)
+    run_collector(options.type, Store(spark, options.store), inbox, settings, options.every)
+
+
+def _load(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Take the feed of parsed records in a folder of Parquet tables into a store."""
+    routines.load_feed(Store(spark, options.store), DataFolder(spark, options.data), Settings(fixed_time=options.now))
+
+
+def _monitor(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run the live monitors of the feed or of the errors from where they last stopped."""
+    store, data = Store(spark, options.store), DataFolder(spark, options.data, options.files_per_batch)
+    await_all(*routines.MONITORS[options.subject](store, data, Settings(fixed_time=options.now), options.every))
+
+
+def _check(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Register recent gaps, repair the snapshot and resolve old errors."""
+    routines.check_store(Store(spark, options.store), Settings(fixed_time=options.now), timedelta(hours=options.hours))
 
 
 def _maintain(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -108,6 +125,10 @@ def _instant(text: str) -> datetime:
         raise argparse.ArgumentTypeError(str(problem)) from problem
 
 
+def _seconds(text: str) -> timedelta:
+    return timedelta(seconds=float(text))
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="timegrid", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -123,6 +144,8 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command(_init, "store")
+    command(_load, "store", "data")
+    command(_check, "store").add_argument("--hours", type=float, default=24, help="how far back to look")
     command(_backup, "store", "folder")
     command(_restore, "store", "folder")
     command(_maintain, "store").add_argument("--retention-months", type=int, help="drop the days older than this")
@@ -130,10 +153,13 @@ def _parser() -> argparse.ArgumentParser:
     collect = command(_collect, "store", "inbox")
     collect.add_argument("type", choices=COLLECTORS)
     collect.add_argument("--format", choices=INBOX_FORMATS, default="json", help="how the inbox holds the responses")
-    collect.add_argument("--every", type=float, metavar="SECONDS", help="keep running and look for new responses")
-    collect.add_argument("--files-per-batch", type=int, help="work off a backlog in batches of this many files")
     collect.add_argument("--months", type=int, default=Settings.backfill_months, help="how far to backfill")
     collect.add_argument("--lenient-time-zones", action="store_true", help="take times without a zone as UTC")
+    monitor = command(_monitor, "store", "data")
+    monitor.add_argument("subject", choices=routines.MONITORS)
+    for streamer in (collect, monitor):
+        streamer.add_argument("--every", type=_seconds, metavar="SECONDS", help="keep running and look for new input")
+        streamer.add_argument("--files-per-batch", type=int, help="work off a backlog in batches of this many files")
 
     query, sql = command(_query, "data"), command(_sql, "data")
     query.add_argument("name", choices=all_queries(), metavar="name")

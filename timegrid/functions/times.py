@@ -11,6 +11,7 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+TICK = timedelta(microseconds=1)
 SECOND = timedelta(seconds=1)
 MINUTE = timedelta(minutes=1)
 SLOT = timedelta(minutes=5)
@@ -48,7 +49,7 @@ def months_before(moment: datetime, months: int) -> datetime:
 
 def micros(span: timedelta) -> int:
     """Return the length of ``span`` in microseconds."""
-    return span // timedelta(microseconds=1)
+    return span // TICK
 
 
 def from_micros(since_epoch: int) -> datetime:

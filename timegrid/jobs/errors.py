@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from timegrid.analytics.errors import unresolved_summary
@@ -30,13 +30,17 @@ ERROR_SUMMARY = TableSpec(
 )
 
 
-def tracked(errors: DataFrame, now: datetime, max_age: timedelta = DAY, min_retries: int = 3) -> DataFrame:
-    """Fill missing categories, and resolve errors older than ``max_age`` that were retried often enough."""
-    is_given_up = (F.col("error_timestamp") < instant(now - max_age)) & (F.col("retry_count") >= min_retries)
+def is_given_up(now: datetime, max_age: timedelta = DAY, min_retries: int = 3) -> Column:
+    """True for an error that is older than ``max_age`` and was retried often enough."""
+    return (F.col("error_timestamp") < instant(now - max_age)) & (F.col("retry_count") >= min_retries)
+
+
+def tracked(errors: DataFrame, now: datetime) -> DataFrame:
+    """Fill missing categories, and resolve the errors that have been given up."""
     return errors.withColumns(
         {
             "error_category": effective_category(),
-            "resolved_timestamp": F.coalesce("resolved_timestamp", F.when(is_given_up, instant(now))),
+            "resolved_timestamp": F.coalesce("resolved_timestamp", F.when(is_given_up(now), instant(now))),
         }
     )
 
@@ -52,6 +56,13 @@ def upgrade_error_log(store: Store, error_log: DataFrame, now: datetime) -> None
     store.table(ERROR_SUMMARY).replace(unresolved_summary(table.read()))
 
 
+def resolve_old_errors(store: Store, now: datetime) -> None:
+    """Resolve the tracked errors that have been given up, rewriting only the days that hold one."""
+    table = store.table(COLLECTION_ERRORS)
+    if days := table.days_of(table.read().where(F.isnull("resolved_timestamp") & is_given_up(now))):
+        table.rewrite(lambda stored: tracked(stored, now), days)
+
+
 def log_faults(store: Store, parsed: DataFrame, endpoint: str | None = None) -> None:
     """Add one error for each parsed document with a fault. Without ``endpoint``, the documents name their own.
 

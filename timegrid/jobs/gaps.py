@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import datetime
+from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from timegrid.analytics.gap_coverage import rows_in_gaps, with_missing_counts
 from timegrid.analytics.gaps import unregistered_gaps
-from timegrid.functions.times import EPOCH, SLOT, instant, offset_in_step, step_number, step_start
-from timegrid.jobs.history import insert_first_writers, rows_from_feed
-from timegrid.operators.grid import Grid, first_step_from
+from timegrid.functions.times import instant
+from timegrid.jobs.history import insert_first_writers, rows_from_feed, time_range
+from timegrid.operators.grid import Grid
 from timegrid.operators.keyed import with_serial_number
 from timegrid.schemas import DATA_GAPS, PRICES
-from timegrid.session import cached, checkpointed, run_together
+from timegrid.session import checkpointed, run_together
 from timegrid.store import Footprint, Store
 
 DETECTOR = "gap_detection"
@@ -46,35 +49,43 @@ def register_gaps(store: Store, prices: DataFrame, grid: Grid, now: datetime) ->
 def refill_gaps(store: Store, feed: DataFrame, now: datetime) -> DataFrame:
     """Add the feed's records that fall into open gaps to the history, and mark each gap filled or unfillable.
 
-    A gap without an item is about the whole market: a row of any item covers its slot.
-
     Returns:
         The gaps that were open, as updated, with their ``expected_intervals``, ``missing_before`` and
         ``missing_after``.
     """
     history, register = store.table(PRICES), store.table(DATA_GAPS)
-    gaps = (
-        register.read()
-        .where("status IN ('open', 'in_progress')")
-        .withColumn("first_slot", first_step_from("gap_start", SLOT, EPOCH))
-        .withColumn("end_slot", F.greatest("first_slot", first_step_from("gap_end", SLOT, EPOCH)))
+    gaps = register.read().where("status IN ('open', 'in_progress')")
+    first, last = (end or now for end in time_range(gaps.selectExpr("explode(array(gap_start, gap_end)) AS ts")))
+    delivered = Footprint.between(first, last).cut(rows_from_feed(feed))
+    is_filled = F.expr("missing_after = 0")
+    settled = with_missing_counts(gaps, history.read_range(first, last), delivered).withColumns(
+        {
+            "status": F.when(is_filled, "filled").otherwise("unfillable"),
+            "filled_at": F.when(is_filled, instant(now)),
+            "filled_by": F.when(is_filled, FILLER),
+            "fill_attempts": F.expr("coalesce(fill_attempts, 0) + 1"),
+        }
     )
-    delivered = _with_slot(rows_from_feed(feed))
-    timeline = checkpointed(_timeline(gaps, _with_slot(history.read()), delivered))
 
     def add_covering_records() -> None:
-        # Once the wanted slots are cached, Spark knows their size and broadcasts them if they are few.
-        with cached(timeline.where("is_wanted").select("item_id", step_start("slot", SLOT).alias("ts"))) as wanted:
-            footprint = Footprint.of(wanted)
-            for_item = delivered.join(wanted, ["item_id", "ts"], "left_semi")
-            for_market = delivered.join(wanted.where("item_id IS NULL"), "ts", "left_semi")
-            insert_first_writers(history, for_item.unionByName(for_market), footprint)
-
-    _, settled = run_together(store.spark, add_covering_records, lambda: checkpointed(_settle(gaps, timeline, now)))
+        footprint = Footprint.of(delivered)
+        if footprint.spans:
+            insert_first_writers(history, rows_in_gaps(delivered, gaps, *footprint.extent), footprint)
+
+    # The register is written last, so that no gap counts as filled before its rows are stored.
+    settled, _ = run_together(store.spark, partial(checkpointed, settled), add_covering_records)
     register.upsert(settled)
     return settled
 
 
+def mark_filled(store: Store, gap_ids: Collection[int], filled_by: str, now: datetime) -> None:
+    """Close gaps that someone has dealt with by hand."""
+    closing = {"status": F.lit("filled"), "filled_at": instant(now), "filled_by": F.lit(filled_by)}
+    is_closed = F.col("gap_id").isin(*gap_ids)
+    changes = {name: F.when(is_closed, value).otherwise(F.col(name)) for name, value in closing.items()}
+    store.table(DATA_GAPS).rewrite(lambda register: register.withColumns(changes))
+
+
 def _first_free_id(register: DataFrame) -> int:
     """Return the start of a long stretch of unused ids; normally the one after the greatest id."""
     greatest = dict(register.groupBy(F.shiftright("gap_id", _ID_BLOCK_BITS)).max("gap_id").collect())
@@ -84,72 +95,3 @@ def _first_free_id(register: DataFrame) -> int:
         if taken_up_to - block_start < 2 ** (_ID_BLOCK_BITS - 1):
             return taken_up_to + 1
     raise OverflowError("The gap register has no free stretch of ids.")
-
-
-def _with_slot(rows: DataFrame) -> DataFrame:
-    return rows.where(offset_in_step("ts", SLOT) == 0).withColumn("slot", step_number("ts", SLOT))
-
-
-def _timeline(gaps: DataFrame, stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    """Sweep along each item's slots, and along the market's under a null item.
-
-    At a gap's two ends the sweep gives the number of covered slots so far, whose difference is the gap's coverage.
-    It also marks the slots inside open gaps for which the feed has something to add. Gaps are never expanded into
-    slots or paired with rows, so their length and overlap cost nothing.
-    """
-
-    def marks(rows: DataFrame, is_stored: bool) -> DataFrame:
-        return rows.selectExpr("explode(array(item_id, NULL)) AS item_id", "slot", f"{is_stored} AS is_stored")
-
-    ends = gaps.selectExpr("item_id", "stack(2, first_slot, 1, end_slot, -1) AS (slot, opened)")
-    along = Window.partitionBy("item_id").orderBy("slot")
-    before = along.rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        marks(stored, True)
-        .unionByName(marks(delivered, False))
-        .unionByName(ends, allowMissingColumns=True)
-        .groupBy("item_id", "slot")
-        .agg(
-            F.expr("bool_or(is_stored) AS is_stored"),
-            F.expr("bool_or(NOT is_stored) AS is_delivered"),
-            F.expr("sum(opened) AS opened"),
-        )
-        .withColumns(
-            {
-                "stored_before": F.count_if("is_stored").over(before),
-                "covered_before": F.count("is_stored").over(before),
-                "open_gaps": F.sum("opened").over(along.rowsBetween(Window.unboundedPreceding, 0)),
-            }
-        )
-        .withColumn("is_wanted", F.expr("open_gaps > 0 AND is_delivered AND (item_id IS NULL OR NOT is_stored)"))
-        .where("is_wanted OR opened IS NOT NULL")
-        .select("item_id", "slot", "stored_before", "covered_before", "is_wanted")
-    )
-
-
-def _settle(gaps: DataFrame, timeline: DataFrame, now: datetime) -> DataFrame:
-    # Arrays compare equal when both hold a null, so the market's gaps find the market's timeline.
-    def at(end: str, name: str) -> DataFrame:
-        counts = f"(stored_before, covered_before) AS {name}"
-        return timeline.selectExpr("array(item_id) AS scope", f"slot AS {end}", counts)
-
-    is_filled = F.expr("missing_after = 0")
-    return (
-        gaps.withColumn("scope", F.array("item_id"))
-        .join(at("first_slot", "at_start"), ["scope", "first_slot"])
-        .join(at("end_slot", "at_end"), ["scope", "end_slot"])
-        .selectExpr(
-            *DATA_GAPS.columns,
-            "end_slot - first_slot AS expected_intervals",
-            "expected_intervals - (at_end.stored_before - at_start.stored_before) AS missing_before",
-            "expected_intervals - (at_end.covered_before - at_start.covered_before) AS missing_after",
-        )
-        .withColumns(
-            {
-                "status": F.when(is_filled, "filled").otherwise("unfillable"),
-                "filled_at": F.when(is_filled, instant(now)),
-                "filled_by": F.when(is_filled, FILLER),
-                "fill_attempts": F.expr("coalesce(fill_attempts, 0) + 1"),
-            }
-        )
-    )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from timegrid.functions.prices import has_key, is_storable
 from timegrid.functions.times import from_micros
 from timegrid.jobs.quarantine import quarantine_offenders
-from timegrid.operators.keyed import first_per_key
+from timegrid.operators.keyed import first_per_key, without_stored
 from timegrid.schemas import PRICE_FEED, PRICE_VALUES, PRICES
 from timegrid.session import run_together
 from timegrid.sources.price_documents import unpack_interval_records
@@ -54,11 +54,7 @@ def insert_first_writers(history: Table, rows: DataFrame, footprint: Footprint)
     if not footprint.days:
         return []
     firsts = first_per_key(rows, PRICES.key, WRITE_ORDER)
-
-    def unstored(stored: DataFrame) -> DataFrame:
-        return firsts.join(footprint.cut(stored), list(PRICES.key), "left_anti")
-
-    return history.extend(unstored, footprint.days)
+    return history.extend(lambda stored: without_stored(firsts, footprint.cut(stored), PRICES.key), footprint.days)
 
 
 def merge_first_writers(history: Table, rows: DataFrame, footprint: Footprint) -> None:
@@ -71,7 +67,8 @@ def merge_first_writers(history: Table, rows: DataFrame, footprint: Footprint) -
 
     def overtaking(stored: DataFrame) -> DataFrame:
         held = footprint.cut(stored).select(*PRICES.key, "source", F.struct(*WRITE_ORDER).alias("held"))
-        return rows.join(held, [*PRICES.key, "source"]).where(F.struct(*WRITE_ORDER) < F.col("held")).drop("held")
+        rivals = rows.join(held.hint("merge"), [*PRICES.key, "source"])
+        return rivals.where(F.struct(*WRITE_ORDER) < F.col("held")).drop("held")
 
     def amended(stored: DataFrame) -> DataFrame:
         return first_per_key(stored.unionByName(overtaking(stored)), PRICES.key, WRITE_ORDER)

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from timegrid.analytics.feed import ARRIVAL_ORDER
 from timegrid.functions.prices import is_storable
 from timegrid.functions.times import instant
-from timegrid.operators.keyed import last_per_key
 from timegrid.schemas import ITEM_CATALOG, LATEST_PRICES
 from timegrid.session import cached, checkpointed
 from timegrid.store import Store
@@ -52,15 +51,17 @@ def reconcile(snapshot: DataFrame, prices: DataFrame, catalog: DataFrame, now: d
 
     ``action`` says whether a row was 'kept', 'advanced' or 'added'.
     """
-    newest = last_per_key(prices.select("item_id", *QUOTE), ["item_id"], ["ts"]).withColumn("updated_at", instant(now))
-    row = F.struct(*QUOTE, "updated_at")
-    action = "CASE WHEN stored IS NULL THEN 'added' WHEN newest.ts > stored.ts THEN 'advanced' ELSE 'kept' END"
+    newest = prices.groupBy("item_id").agg(*(F.max_by(name, "ts").alias(name) for name in QUOTE))
+    others = [name for name in snapshot.columns if name not in ("item_id", "ts")]
+    action = "CASE WHEN winner.is_stored THEN 'kept' WHEN was_stored THEN 'advanced' ELSE 'added' END"
     return (
-        snapshot.select("item_id", row.alias("stored"))
-        .join(newest.select("item_id", row.alias("newest")), "item_id", "full")
+        snapshot.withColumn("is_stored", F.lit(True))
+        .unionByName(newest.withColumn("updated_at", instant(now)), allowMissingColumns=True)
+        .groupBy("item_id")
+        .agg(F.max(F.struct("ts", "is_stored", *others)).alias("winner"), F.bool_or("is_stored").alias("was_stored"))
         .join(catalog, "item_id", "left_semi")
-        .selectExpr("item_id", f"{action} AS action", "if(action = 'kept', stored, newest) AS winner")
-        .select("item_id", "winner.*", "action")
+        .selectExpr("item_id", "winner.*", f"{action} AS action")
+        .drop("is_stored")
     )
 
 
@@ -74,4 +75,4 @@ def repair(store: Store, prices: DataFrame, now: datetime) -> DataFrame:
         return attempts[-1]
 
     store.table(LATEST_PRICES).rewrite(reconciled)
-    return attempts[-1]
+    return attempts[-1].drop(*LATEST_PRICES.provenance)

@@ -46,7 +46,8 @@ def learn_categories(errors: DataFrame, train_before: datetime) -> Categorisatio
         .when(is_labelled, "test")
         .otherwise("unlabelled")
     )
-    predicted = _with_predictions(_with_features(errors.withColumn("split", split)))
+    # Messages compress so well that a few input splits can hold a great deal of work.
+    predicted = _with_predictions(_with_features(errors.repartition("error_id").withColumn("split", split)))
     hits = (
         F.avg((guess == F.col("error_category")).cast("int"))
         for guess in (F.col("predicted_category"), keyword_category())

@@ -19,6 +19,8 @@ from timegrid.session import cached
 
 # Up to this many hours the system's matrix (32 MB) is summed in one pass; beyond, each solver step is a pass.
 MAX_DENSE_HOURS = 2048
+# Every task hands on a sum over all hours, so it should have enough input to be worth that.
+OBSERVATIONS_PER_TASK = 1_000_000
 TOLERANCE = 1e-13
 
 # Maps one value per hour to, for each hour, the sum over its items of the mean of the item's hours' values.
@@ -44,7 +46,8 @@ def price_index(prices: DataFrame, max_dense_hours: int = MAX_DENSE_HOURS) -> Da
         )
         hours, items, deviations = (column.to_numpy() for column in per_hour.columns)
         build = _dense_averaging if len(hours) <= max_dense_hours else _distributed_averaging
-        averaging = build(histories.selectExpr("observations.hour AS hours"), hours)
+        tasks = int(items.sum()) // OBSERVATIONS_PER_TASK + 1
+        averaging = build(histories.selectExpr("observations.hour AS hours").coalesce(tasks), hours)
         linked = _linked_to_first(averaging, len(hours))
         effects = _solve(averaging, items, deviations, free=linked & (np.arange(len(hours)) > 0))
 

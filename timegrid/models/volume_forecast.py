@@ -151,6 +151,6 @@ def _fit(training: DataFrame) -> Column:
         return F.col("level")
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(examples)
     model = LinearRegression(labelCol="actual", solver="normal", regParam=1e-4).fit(vectors)
-    # Six decimals hide the last digits, which depend on the order in which partitions were added up.
-    terms = " + ".join(f"{weight:.6f}D * {name}" for name, weight in zip(FEATURES, model.coefficients, strict=True))
-    return F.expr(f"least(greatest({model.intercept:.6f}D + {terms}, 0D), {math.log(2**63)}D)")
+    # Four decimals hide the last digits, which depend on the order in which partitions were added up.
+    terms = " + ".join(f"{weight:.4f}D * {name}" for name, weight in zip(FEATURES, model.coefficients, strict=True))
+    return F.expr(f"least(greatest({model.intercept:.4f}D + {terms}, 0D), {math.log(2**63)}D)")

@@ -7,12 +7,12 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from timegrid.functions.times import SLOT, Time, ensure_utc, instant, offset_in_step, step_number, step_start
+from timegrid.functions.times import SLOT, TICK, Time, ensure_utc, instant, offset_in_step, step_number, step_start
 
 
 def first_step_from(time: Time, step: timedelta, origin: datetime) -> Column:
     """Number of the first step since ``origin`` that starts at or after ``time``."""
-    return step_number(time, step, ensure_utc(origin) - step + timedelta(microseconds=1))
+    return step_number(time, step, ensure_utc(origin) - step + TICK)
 
 
 @dataclass(frozen=True)

@@ -21,6 +21,14 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> D
     return _extreme_per_key(rows, key, order, F.max)
 
 
+def without_stored(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Return the rows whose key is not among the stored ones.
+
+    Key columns compress so well that Spark, going by file sizes, would broadcast millions of them; hence the hint.
+    """
+    return rows.join(stored.hint("merge"), list(key), "left_anti")
+
+
 def upsert(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
     """Return ``incoming`` together with the stored rows whose key it lacks."""
     both = stored.withColumn("_incoming", F.lit(False)).unionByName(incoming.withColumn("_incoming", F.lit(True)))

@@ -22,8 +22,8 @@ def with_carried_value(
 ) -> DataFrame:
     """Add the column ``name``: the nearest non-null ``value`` among the key's earlier rows.
 
-    With ``backward`` it is taken from the later rows instead. ``order`` starts with a timestamp column and leaves
-    no ties; neither that column nor ``key`` may be null.
+    With ``backward`` it is taken from the later rows instead. ``order`` starts with a timestamp column and ties
+    only copies of a row; neither that column nor ``key`` may be null.
 
     A window over the whole key would put a hot key into one task. Here a key's rows are scanned in blocks of time,
     and only one summary row per block is passed along the key.

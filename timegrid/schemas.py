@@ -99,7 +99,7 @@ COLLECTOR_EVENTS = TableSpec(
 PRICES = TableSpec(
     "prices",
     {"ts": "timestamp", "item_id": "bigint", **PRICE_VALUES, "inserted_at": "timestamp"},
-    key=("item_id", "ts"),
+    key=("ts", "item_id"),
     split_by="ts",
     provenance={"source": "string", "source_id": "bigint"},
 )

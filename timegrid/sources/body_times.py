@@ -32,7 +32,7 @@ _READING = """
 
 
 def with_body_time(rows: DataFrame, value: Column) -> DataFrame:
-    """Read the variant ``value`` as a time.
+    """Read the variant ``value`` as a time. A text or number column can be given as ``column.cast("variant")``.
 
     Adds ``time_form`` (missing, epoch, epoch_text, zoned, naive or invalid), ``strict_ts``, and ``lenient_ts``,
     which also takes a time without a zone as UTC.

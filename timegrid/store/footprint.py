@@ -9,7 +9,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from timegrid.functions.times import DAY, ensure_utc, from_micros, start_of, step_number
+from timegrid.functions.times import DAY, TICK, ensure_utc, from_micros, start_of, step_number
 
 # Beyond this many spans, testing every row against each costs more than it saves.
 _MAX_TESTED_SPANS = 16
@@ -35,6 +35,11 @@ class Footprint:
         """The footprint of rows that are known to lie from ``first`` to ``last``."""
         return cls(((ensure_utc(first), ensure_utc(last)),))
 
+    @property
+    def extent(self) -> tuple[datetime, datetime]:
+        """The first and the last time, provided that there are spans."""
+        return self.spans[0][0], self.spans[-1][1]
+
     @cached_property
     def days(self) -> frozenset[str]:
         """The UTC days that the spans touch."""
@@ -46,11 +51,11 @@ class Footprint:
 
     def widened(self, step: timedelta) -> Footprint:
         """Stretch the spans to whole slots or hours."""
-        rest = step - timedelta(microseconds=1)
+        rest = step - TICK
         return Footprint(tuple((start_of(first, step), start_of(last, step) + rest) for first, last in self.spans))
 
     def cut(self, rows: DataFrame) -> DataFrame:
         """Leave out rows that lie outside the spans, by a filter that reaches the Parquet scan."""
-        spans = self.spans if len(self.spans) <= _MAX_TESTED_SPANS else [(self.spans[0][0], self.spans[-1][1])]
+        spans = self.spans if len(self.spans) <= _MAX_TESTED_SPANS else [self.extent]
         tests = [f"ts BETWEEN TIMESTAMP '{first}' AND TIMESTAMP '{last}'" for first, last in spans]
         return rows.where(" OR ".join(tests) or "false")

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from timegrid.functions.times import END_OF_TIME, ensure_utc, instant, utc_day
-from timegrid.operators.keyed import upsert
+from timegrid.operators.keyed import upsert, without_stored
 from timegrid.schemas import TableSpec, ddl
 from timegrid.sources.tables import conform, literal_rows
 from timegrid.store.files import Folder
@@ -157,7 +157,7 @@ class Table:
 
     def insert_missing(self, rows: DataFrame, days: Days = None) -> list[Part]:
         """Add the rows whose key is not among the stored rows of ``days``. ``rows`` must not repeat a key."""
-        return self.extend(lambda stored: rows.join(stored, list(self.spec.key), "left_anti"), days)
+        return self.extend(lambda stored: without_stored(rows, stored, self.spec.key), days)
 
     def upsert(self, rows: DataFrame, days: Days = None) -> list[Part]:
         """Add the rows, replacing stored rows of ``days`` that have the same key. ``rows`` must not repeat a key."""

@@ -16,8 +16,8 @@ from pyspark.sql.streaming import StreamingQuery
 from timegrid.analytics.requests import PATIENCE
 from timegrid.analytics.sketches import item_sketch
 from timegrid.functions.prices import is_storable, total_volume
-from timegrid.functions.times import HOUR, SLOT, elapsed, instant, step_number, time_bucket
-from timegrid.jobs.history import merge_first_writers, rows_from_feed
+from timegrid.functions.times import HOUR, SLOT, TICK, elapsed, instant, step_number, time_bucket
+from timegrid.jobs.history import merge_first_writers, rows_from_feed, time_range
 from timegrid.operators.grid import Grid
 from timegrid.schemas import PRICES, TableSpec
 from timegrid.session import cached
@@ -92,7 +92,8 @@ def start_skipped_intervals(
 ) -> StreamingQuery:
     """Keep the table of grid times for which no record came within ``patience``.
 
-    Time is told by the feed: a slot is closed once any row has been received after its deadline.
+    Time is told by the feed: a slot is closed once any row has been received after its deadline. So the grid of a
+    stream that keeps running can end in the far future.
     """
     arrivals, late_items = store.table(SLOT_ARRIVALS), store.table(LATE_SLOT_ITEMS)
     came_late = elapsed("slot_ts", "first_received_at", patience) > 1
@@ -109,10 +110,10 @@ def start_skipped_intervals(
 
     def skipped(reported: DataFrame, recounted: DataFrame) -> DataFrame:
         known = arrivals.read()
-        clock = known.agg(F.max("last_received_at")).scalar()
+        _, clock = time_range(known.selectExpr("last_received_at AS ts"))
+        closed = replace(grid, end=min(grid.end, (clock or grid.start) - patience - TICK))
         return (
-            grid.times(store.spark, "slot_ts")
-            .where(elapsed("slot_ts", clock, patience) > 1)
+            closed.times(store.spark, "slot_ts")
             .join(known, "slot_ts", "left")
             .where(F.isnull("first_received_at") | came_late)
             .join(reported.select("slot_ts", "late_items"), "slot_ts", "left")
