@@ -28,20 +28,22 @@ def with_carried_value(
     A window over the whole key would put a hot key into one task. Here a key's rows are scanned in blocks of time,
     and only one summary row per block is passed along the key.
     """
-    direction, nearest = (F.desc, F.min_by) if backward else (F.asc, F.max_by)
+    direction, nearest = (F.desc_nulls_first, F.min_by) if backward else (F.asc_nulls_first, F.max_by)
     blocked = rows.withColumns({"_block": step_number(order[0], block), "_value": value})
 
     def nearest_before(partition: Sequence[str], ordering: Sequence[str]) -> Column:
         window = Window.partitionBy(*partition).orderBy(*map(direction, ordering))
         return F.last("_value", ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
-    carried = (
+    # A block's opening row has no time, so it sorts first and brings in the value from the blocks before.
+    openings = (
         blocked.groupBy(key, "_block")
         .agg(nearest("_value", F.when(F.isnotnull("_value"), F.struct(*order))).alias("_value"))
-        .select(key, "_block", nearest_before([key], ["_block"]).alias("_carried"))
+        .withColumn("_value", nearest_before([key], ["_block"]))
     )
     return (
-        blocked.join(carried, [key, "_block"])
-        .withColumn(name, F.coalesce(nearest_before([key, "_block"], order), "_carried"))
-        .drop("_block", "_value", "_carried")
+        blocked.unionByName(openings, allowMissingColumns=True)
+        .withColumn(name, nearest_before([key, "_block"], order))
+        .where(F.isnotnull(order[0]))
+        .drop("_block", "_value")
     )
