@@ -41,15 +41,15 @@ def unresolved_summary(errors: DataFrame, sample_length: int = 100) -> DataFrame
 def outage_causes(prices: DataFrame, errors: DataFrame, min_gap: timedelta = 10 * MINUTE) -> DataFrame:
     """Every outage of the history with the errors logged during it and their most frequent category.
 
-    Errors meet outages in an equi-join on the hour. An hour has room for only a handful of outages, so the calendar
-    bounds their number, and they are broadcast to the errors, which come in bursts.
+    Errors meet outages in an equi-join on the day. A day has room for fewer than 144 ten-minute outages, so the
+    calendar bounds their number, and they are broadcast to the errors, which come in bursts.
     """
     span = ("outage_start", "outage_end")
     silences = outages(prices, min_gap)
-    hours = F.sequence(step_number("outage_start", HOUR), step_number("outage_end", HOUR))
+    days = F.sequence(step_number("outage_start", DAY), step_number("outage_end", DAY))
     tallies = (
-        errors.withColumn("hour", step_number("error_timestamp", HOUR))
-        .join(F.broadcast(silences.withColumn("hour", F.explode(hours))), "hour")
+        errors.withColumn("day", step_number("error_timestamp", DAY))
+        .join(F.broadcast(silences.withColumn("day", F.explode(days))), "day")
         .where("error_timestamp >= outage_start AND error_timestamp < outage_end")
         .select(*span, "collector_name", effective_category().alias("category"))
         .groupingSets([[*span, "category"], [*span, "collector_name"]], *span, "category", "collector_name")

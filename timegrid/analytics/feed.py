@@ -49,7 +49,8 @@ def ignored_corrections(feed: DataFrame, prices: DataFrame) -> DataFrame:
     joined back to the feed.
     """
     values = F.struct(*PRICE_VALUES).alias("values")
-    records = feed.where(is_storable()).select(*PRICES.key, *ARRIVAL_ORDER, values)
+    records = feed.where(is_storable()).select(*PRICES.key, *ARRIVAL_ORDER, *PRICE_VALUES).distinct()
+    records = records.select(*PRICES.key, *ARRIVAL_ORDER, values)
     # A stored row has no arrival time, and nulls come first.
     disputed = (
         records.unionByName(prices.select(*PRICES.key, values), allowMissingColumns=True)
@@ -62,10 +63,7 @@ def ignored_corrections(feed: DataFrame, prices: DataFrame) -> DataFrame:
         salted_join(records, disputed, PRICES.key, spread_by="record_id")
         .where("values <> kept")
         .groupBy("ts", "item_id", "kept_from", "kept")
-        .agg(
-            F.count_distinct("record_id").alias("corrections"),
-            F.max(F.struct(*ARRIVAL_ORDER, "values")).alias("last"),
-        )
+        .agg(F.count("*").alias("corrections"), F.max(F.struct(*ARRIVAL_ORDER, "values")).alias("last"))
         .selectExpr(
             "* EXCEPT (kept, last)",
             "kept.avg_high_price AS kept_high_price",

@@ -44,6 +44,8 @@ def run_collector(kind: str, store: Store, inbox: Inbox, settings: Settings, eve
     if not all(store.table(spec).exists() for spec in STORE_TABLES):
         set_up(store, settings.now())
     name, collect = COLLECTORS[kind]
+    if every:
+        note_success(store, name, "running", settings.now())
     try:
         collect(store, inbox, settings, every)
     except KeyboardInterrupt:
@@ -56,8 +58,6 @@ def run_collector(kind: str, store: Store, inbox: Inbox, settings: Settings, eve
 
 def _collect_metadata(store: Store, inbox: Inbox, settings: Settings, every: timedelta | None) -> None:
     await_all(start_catalog_refresh(store, inbox.stream(CATALOG_PAYLOADS), settings, every))
-    if every:
-        note_success(store, METADATA_COLLECTOR, "stopped", settings.now())
 
 
 def _collect_realtime(store: Store, inbox: Inbox, settings: Settings, every: timedelta | None) -> None:

@@ -9,21 +9,18 @@ one therefore gives no more rows than a quiet one.
 from __future__ import annotations
 
 import math
-import sys
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from timegrid.functions.times import HOUR, step_number
 from timegrid.operators.components import connected_components, least_connected
 from timegrid.operators.keyed import salted_join
-from timegrid.session import cached
+from timegrid.session import cached, ship_with_tasks
 
-# Tasks get this module's functions with the job, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 BLOCK_SIZE = 1024
 # Below this share of the sum of squares, a variance from sums has lost too many digits to be trusted.
@@ -90,7 +87,8 @@ def _tile_links(tile: pa.Table, min_correlation: float, min_hours: int) -> pa.Ta
 def _correlations(left: np.ndarray, right: np.ndarray, min_hours: int) -> np.ndarray:
     """Pearson correlation of every left with every right row where both are not NaN; NaN if it is undefined."""
     has_left, has_right = (np.isfinite(side).astype(float) for side in (left, right))
-    x, y = np.nan_to_num(left), np.nan_to_num(right)
+    # Taking off the median changes no correlation, and keeps a steady drift from swamping the variation around it.
+    x, y = (np.nan_to_num(side - np.nanmedian(side, axis=1, keepdims=True)) for side in (left, right))
     shared = has_left @ has_right.T
     shared[shared < min_hours] = np.nan
     sum_x, sum_y = x @ has_right.T, has_left @ y.T

@@ -15,13 +15,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from timegrid.functions.times import HOUR, step_number, step_start
-from timegrid.session import cached
+from timegrid.session import cached, ship_with_tasks
+
+ship_with_tasks(__name__)
 
 # Up to this many hours the system's matrix (32 MB) is summed in one pass; beyond, each solver step is a pass.
 MAX_DENSE_HOURS = 2048
 # Every task hands on a sum over all hours, so it should have enough input to be worth that.
 OBSERVATIONS_PER_TASK = 1_000_000
 TOLERANCE = 1e-13
+_ITEMS_AT_ONCE = 1024
 
 # Maps one value per hour to, for each hour, the sum over its items of the mean of the item's hours' values.
 Averaging = Callable[[np.ndarray], np.ndarray]
@@ -60,12 +63,9 @@ def _dense_averaging(item_hours: DataFrame, hours: np.ndarray) -> Averaging:
 
     def partial_matrix(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((size, size))
-        for batch in batches:
-            lists = batch.column(0)
-            lengths = lists.value_lengths().to_numpy()
-            rows = np.repeat(np.arange(len(lists)), lengths)
-            weights = np.zeros((len(lists), size))
-            weights[rows, np.searchsorted(hours, lists.flatten().to_numpy())] = lengths[rows] ** -0.5
+        for lengths, rows, columns in _observed_cells(batches, hours):
+            weights = np.zeros((len(lengths), size))
+            weights[rows, columns] = lengths[rows] ** -0.5
             total += weights.T @ weights
         cells = np.flatnonzero(np.triu(total))
         yield pa.record_batch({"cell": cells, "value": total.ravel()[cells]})
@@ -79,11 +79,7 @@ def _distributed_averaging(item_hours: DataFrame, hours: np.ndarray) -> Averagin
     def averaging(values: np.ndarray) -> np.ndarray:
         def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = np.zeros(len(hours))
-            for batch in batches:
-                lists = batch.column(0)
-                lengths = lists.value_lengths().to_numpy()
-                rows = np.repeat(np.arange(len(lists)), lengths)
-                columns = np.searchsorted(hours, lists.flatten().to_numpy())
+            for lengths, rows, columns in _observed_cells(batches, hours):
                 item_means = np.bincount(rows, values[columns]) / lengths
                 total += np.bincount(columns, item_means[rows], len(hours))
             yield pa.record_batch({"cell": np.arange(len(hours)), "value": total})
@@ -93,6 +89,15 @@ def _distributed_averaging(item_hours: DataFrame, hours: np.ndarray) -> Averagin
     return averaging
 
 
+def _observed_cells(batches: Iterator[pa.RecordBatch], hours: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """For a few items at a time: each one's number of hours, and the item and hour position of every observation."""
+    for batch in batches:
+        for start in range(0, len(batch), _ITEMS_AT_ONCE):
+            lists = batch.column(0).slice(start, _ITEMS_AT_ONCE)
+            lengths = lists.value_lengths().to_numpy()
+            yield lengths, np.repeat(np.arange(len(lists)), lengths), np.searchsorted(hours, lists.flatten().to_numpy())
+
+
 def _sum_partials(item_hours: DataFrame, partial: Callable, size: int) -> np.ndarray:
     """Run ``partial`` on every partition and add up its cells in Spark."""
     sums = item_hours.mapInArrow(partial, "cell bigint, value double").groupBy("cell").sum("value").toArrow()

@@ -7,19 +7,15 @@ long chains. A graph that is, or has become, small enough is finished in one tas
 
 from __future__ import annotations
 
-import sys
-
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from timegrid.operators.keyed import salted_join
-from timegrid.session import checkpointed
+from timegrid.session import checkpointed, ship_with_tasks
 
-# Tasks get this module's functions with the job, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 # 16 MB of edges.
 MAX_LOCAL_EDGES = 1_000_000

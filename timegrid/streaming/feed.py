@@ -101,7 +101,8 @@ def start_skipped_intervals(
     def apply(rows: DataFrame, _: MicroBatch) -> None:
         deliveries = rows.withColumn("slot_ts", F.when(is_storable() & grid.holds("ts"), F.col("ts")))
         arrivals.rewrite(lambda stored: _merge_arrivals(stored, deliveries))
-        late = deliveries.join(arrivals.read().where(came_late), "slot_ts", "left_semi")
+        # The arrivals are one row per slot, however large the feed is.
+        late = deliveries.join(F.broadcast(arrivals.read().where(came_late)), "slot_ts", "left_semi")
         with cached(late.select("slot_ts", "item_id").distinct()) as late:
             days = late_items.days_of(late)
             late_items.insert_missing(late, days)
