@@ -60,6 +60,11 @@ def test_from_landed_responses_to_a_report_on_a_restored_store(spark, store, tmp
     assert "Widget" in capsys.readouterr().out
 
 
+def test_the_live_collector_can_start_before_anything_has_landed(spark, store, tmp_path):
+    run("collect", store.root, tmp_path / "inbox", "realtime")
+    assert store.table(PRICES).exists() and store.table(PRICES).days() == []
+
+
 def test_a_check_finds_a_gap_that_the_next_load_fills(spark, store, tmp_path):
     store.table(ITEM_CATALOG).append(frame(spark, ITEM_CATALOG, [item(1)]))
     store.table(PRICES).append(frame(spark, PRICES, [price("11:45"), price("11:55")]))

@@ -25,22 +25,39 @@ from timegrid.functions.times import (
 )
 from timegrid.operators.grid import Grid
 
+# Slots per bitmap word. Two bits stay free, so that adding 1 to a word cannot overflow.
+_WORD = 62
+
 
 def missing_runs(prices: DataFrame, grid: Grid) -> DataFrame:
     """Each item's longest runs of missing slots, as slot numbers: ``first_slot`` and the exclusive ``end_slot``.
 
-    An item counts if it has any row within the grid's span; only rows exactly on the grid fill a slot. As the
-    history holds a key once, the window over an item has at most one row per slot.
+    An item counts if it has any row within the grid's span; only rows exactly on the grid fill a slot. Filled slots
+    are packed into bitmap words before the shuffle. Only their unbroken stretches are then put in order, and the
+    runs are what lies between those.
     """
-    in_span = prices.where(grid.spans("ts"))
-    present = in_span.where(grid.is_aligned("ts")).select("item_id", grid.slot_of("ts").alias("slot"))
-    before_start = in_span.select("item_id").distinct().withColumn("slot", F.lit(-1))
-    next_present = F.lead("slot", default=grid.size).over(Window.partitionBy("item_id").orderBy("slot"))
-    return (
-        present.unionByName(before_start)
-        .select("item_id", F.expr("slot + 1 AS first_slot"), next_present.alias("end_slot"))
-        .where("first_slot < end_slot")
+    words = (
+        prices.where(grid.spans("ts"))
+        .select("item_id", grid.slot_of("ts").alias("slot"), grid.is_aligned("ts").alias("fills"))
+        .groupBy("item_id", F.expr(f"slot - slot % {_WORD} AS word_start"))
+        .agg(F.expr(f"bit_or(bigint(fills) << (slot % {_WORD})) AS filled"))
+    )
+    starts_stretch = "getbit(filled & ~(filled << 1), bit) = 1"
+    # Adding 1 flips a number's trailing ones and one bit more.
+    stretch_length = "bit_count((filled >> bit) ^ ((filled >> bit) + 1)) - 1"
+    # Bit -1 stands for a stretch that ends just before the grid, so that an item's first run follows a stretch too.
+    stretches = (
+        words.repartition("item_id")
+        .withColumn("bit", F.expr(f"explode(sequence(-1, {_WORD - 1}))"))
+        .where(f"if(bit < 0, true, {starts_stretch})")
+        .selectExpr(
+            "item_id",
+            "if(bit < 0, -1, word_start + bit) AS start",
+            f"if(bit < 0, 0, word_start + bit + {stretch_length}) AS first_slot",
+        )
     )
+    next_start = F.lead("start", default=grid.size).over(Window.partitionBy("item_id").orderBy("start"))
+    return stretches.select("item_id", "first_slot", next_start.alias("end_slot")).where("first_slot < end_slot")
 
 
 def item_gaps(prices: DataFrame, grid: Grid) -> DataFrame:

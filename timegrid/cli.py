@@ -5,6 +5,8 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import signal
+import threading
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 
@@ -39,8 +41,23 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if options.command == "list":
         for name, query in all_queries().items():
             print(f"{name:32} {inspect.getdoc(query).splitlines()[0]}")
-    else:
-        options.run(SparkSession.getActiveSession() or build_session(options.master), options)
+        return
+    spark = SparkSession.getActiveSession() or build_session(options.master)
+    if getattr(options, "every", None):
+        _stop_streams_on_signal(spark)
+    options.run(spark, options)
+
+
+def _stop_streams_on_signal(spark: SparkSession) -> None:
+    """Let Ctrl-C or a termination request end a continuous command in good order."""
+
+    def stop_streams() -> None:
+        for stream in spark.streams.active:
+            stream.stop()
+
+    # The handler interrupts a call into the JVM, so it cannot make one itself on the same thread.
+    for number in (signal.SIGINT, signal.SIGTERM):
+        signal.signal(number, lambda *_: threading.Thread(target=stop_streams).start())
 
 
 def _init(spark: SparkSession, options: argparse.Namespace) -> None:

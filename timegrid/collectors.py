@@ -37,7 +37,8 @@ def run_collector(kind: str, store: Store, inbox: Inbox, settings: Settings, eve
     """Run the collector of type ``kind`` from where it last stopped, setting up the store first if need be.
 
     Without ``every`` it works off what has arrived and returns. With it, 'realtime' and 'metadata' keep looking for
-    new responses at that interval. A failure is counted in the collector's state and raised again.
+    new responses at that interval until their streams are stopped. A failure is counted in the collector's state and
+    raised again.
     """
     if kind not in COLLECTORS:
         raise ValueError(f"Unknown collector type {kind!r}; choose from {', '.join(COLLECTORS)}.")
@@ -48,9 +49,6 @@ def run_collector(kind: str, store: Store, inbox: Inbox, settings: Settings, eve
         note_success(store, name, "running", settings.now())
     try:
         collect(store, inbox, settings, every)
-    except KeyboardInterrupt:
-        note_success(store, name, "stopped", settings.now())
-        raise
     except Exception as failure:
         note_failure(store, name, str(failure), settings.now())
         raise
@@ -58,6 +56,8 @@ def run_collector(kind: str, store: Store, inbox: Inbox, settings: Settings, eve
 
 def _collect_metadata(store: Store, inbox: Inbox, settings: Settings, every: timedelta | None) -> None:
     await_all(start_catalog_refresh(store, inbox.stream(CATALOG_PAYLOADS), settings, every))
+    if every:
+        note_success(store, METADATA_COLLECTOR, "stopped", settings.now())
 
 
 def _collect_realtime(store: Store, inbox: Inbox, settings: Settings, every: timedelta | None) -> None:

@@ -36,4 +36,5 @@ class LandingFolder:
         reader = self.spark.readStream.schema(ddl(spec.columns))
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.json(f"{self.root}/{spec.name}").where(_NAMES_ITS_REQUEST)
+        # Unlike a plain path, a pattern may match nothing until the first response has landed.
+        return reader.json(f"{self.root}/{{{spec.name}}}").where(_NAMES_ITS_REQUEST)
