@@ -11,6 +11,7 @@ from tests.comparison import assert_same_rows, run_sql
 from tests.odd_market import OddMarket
 from timegrid.functions.times import SECOND
 from timegrid.plans import collection_sql, documents_sql, streams_sql
+from timegrid.plans.collection import concurrent_collectors
 from timegrid.plans.defaults import AS_OF, reporting_grid, working_store
 from timegrid.schemas import (
     CATALOG_PAYLOADS,
@@ -148,6 +149,14 @@ def test_item_silences(rough_delivery):
     assert_equals_statement(feed.silence_alerts(store, AS_OF), data_dir, streams_sql.STREAM_ITEM_SILENCES)
 
 
+@pytest.mark.parametrize("is_odd", [False, True])
+def test_live_ingest_and_backfill_at_once_store_every_key_exactly_once(spark, sample_dir, tmp_path, is_odd):
+    data_dir = OddMarket(seed=2).write(tmp_path) if is_odd else sample_dir
+    keys = f"""SELECT ts, item_id FROM ({collection_sql.LIVE_PRICE_INGEST})
+               UNION SELECT ts, item_id FROM ({collection_sql.HISTORICAL_BACKFILL})"""
+    assert_equals_statement(concurrent_collectors(spark, data_dir), data_dir, keys)
+
+
 def test_a_late_record_withdraws_an_alert_and_a_punctual_one_leaves_earlier_days_alone(spark, store, tmp_path):
     def deliver(*times):
         add_file(tmp_path, PRICE_FEED, [record(0, time) for time in times])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from timegrid.analytics.gaps import outages
 from timegrid.functions.errors import effective_category
-from timegrid.functions.times import HOUR, MINUTE, step_number, time_bucket
+from timegrid.functions.times import DAY, HOUR, MINUTE, step_number, time_bucket
 
 
 def unresolved_summary(errors: DataFrame, sample_length: int = 100) -> DataFrame:

@@ -66,13 +66,14 @@ def rule_report(tables: Mapping[str, DataFrame], rules: Mapping[str, Sequence[Ru
 def offending_rows(tables: Mapping[str, DataFrame], rules: Mapping[str, Sequence[Rule]] = RULES) -> DataFrame:
     """Each distinct offending row as JSON, with its table and the rule that it breaks."""
     as_json = F.to_json(F.struct("*"), EXACT_TIMES)
-    offenders = [
-        rows.where(rule.is_broken).select(
-            F.lit(table_name).alias("table_name"), F.lit(rule.name).alias("rule"), as_json.alias("row")
+    offenders = []
+    for table_name, rows in tables.items():
+        broken = [F.when(F.expr(rule.is_broken), rule.name) for rule in rules[table_name]]
+        offenders.append(
+            rows.where(F.coalesce(*broken).isNotNull())
+            .select(F.lit(table_name), F.explode(F.array_compact(F.array(*broken))), as_json)
+            .toDF("table_name", "rule", "row")
         )
-        for table_name, rows in tables.items()
-        for rule in rules[table_name]
-    ]
     return reduce(DataFrame.unionByName, offenders).distinct()
 
 

@@ -227,7 +227,8 @@ class Table:
         return [Part(f"{folder}/{name}", _day_named(name), bool(order)) for name in self._folder.names_in(folder)]
 
     def _claim(self, version: Version) -> bool:
-        claimed = self._folder.claim(_manifest(version.number), json.dumps(asdict(version)))
+        manifest = {"schema": ddl(self.spec.stored_columns), **asdict(version)}
+        claimed = self._folder.claim(_manifest(version.number), json.dumps(manifest))
         if claimed:
             self._newest = version
         return claimed

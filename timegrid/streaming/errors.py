@@ -103,7 +103,8 @@ def start_error_state(
             return
         outcomes.insert_missing(rows.distinct(), days)
         hourly.rewrite(lambda _: summarise_hours(outcomes.read(days)), days)
-        changes = fold_hours(hourly.read(), starting.read(), max_errors)
+        affected = starting.read().join(rows.select("collector_name").distinct(), "collector_name", "left_semi")
+        changes = fold_hours(hourly.read(), affected, max_errors)
         state.rewrite(lambda stored: assign(stored, changes, assignments))
 
     relevant = events.where("kind IN ('error', 'success')").selectExpr(
