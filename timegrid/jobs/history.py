@@ -6,6 +6,7 @@ A write looks only at the stored rows within its own footprint, so its cost foll
 from __future__ import annotations
 
 import logging
+import math
 from datetime import datetime
 from typing import NamedTuple
 
@@ -49,12 +50,16 @@ def rows_from_documents(parsed: DataFrame) -> DataFrame:
     )
 
 
-def insert_first_writers(history: Table, rows: DataFrame, footprint: Footprint) -> list[Part]:
+def insert_first_writers(
+    history: Table, rows: DataFrame, footprint: Footprint, expected_rows: float = math.inf
+) -> list[Part]:
     """Add the earliest of ``rows`` for every key that is not stored, in one step."""
     if not footprint.days:
         return []
     firsts = first_per_key(rows, PRICES.key, WRITE_ORDER)
-    return history.extend(lambda stored: without_stored(firsts, footprint.cut(stored), PRICES.key), footprint.days)
+    return history.extend(
+        lambda stored: without_stored(firsts, footprint.cut(stored), PRICES.key), footprint.days, expected_rows
+    )
 
 
 def merge_first_writers(history: Table, rows: DataFrame, footprint: Footprint) -> None:

@@ -12,6 +12,7 @@ Written files are never changed or removed, so readers are not disturbed and ear
 from __future__ import annotations
 
 import json
+import math
 import uuid
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
@@ -30,6 +31,7 @@ from timegrid.store.files import Folder
 # The day of rows without a time, and of all rows of a table that is not split.
 UNDATED = "undated"
 MAX_ATTEMPTS = 20
+SMALL_WRITE_ROWS = 1_000_000
 
 # ISO dates; None stands for the whole table.
 Days = Collection[str] | None
@@ -140,9 +142,16 @@ class Table:
         """Add rows without looking at the stored ones; a ``batch`` that was taken before adds nothing."""
         return self._change(lambda _: self._write(rows), (), replace=False, batch=batch)
 
-    def extend(self, change: Change, days: Days = None) -> list[Part]:
-        """Add the rows that ``change`` computes from the stored rows of ``days``."""
-        return self._change(lambda seen: self._write(change(self.read_parts(seen))), days, replace=False)
+    def extend(self, change: Change, days: Days = None, expected_rows: float = math.inf) -> list[Part]:
+        """Add the rows that ``change`` computes from the stored rows of ``days``.
+
+        A caller that knows them to be few says so in ``expected_rows``, which affects only how the write is spread.
+        """
+
+        def write(seen: list[Part]) -> list[Part]:
+            return self._write(change(self.read_parts(seen)), is_small=expected_rows <= SMALL_WRITE_ROWS)
+
+        return self._change(write, days, replace=False)
 
     def rewrite(self, change: Change, days: Days = None, batch: MicroBatch | None = None) -> list[Part]:
         """Replace the stored rows of ``days`` by what ``change`` makes of them, unless ``batch`` was taken before."""
@@ -209,7 +218,7 @@ class Table:
                 return written
         raise ConcurrentChangeError(f"Gave up changing {self.spec.name} after {MAX_ATTEMPTS} attempts.")
 
-    def _write(self, rows: DataFrame, order: Sequence[Column] = ()) -> list[Part]:
+    def _write(self, rows: DataFrame, order: Sequence[Column] = (), is_small: bool = False) -> list[Part]:
         """Write ``rows`` to a new folder that no version names yet."""
         folder = f"data/{uuid.uuid4().hex}"
         rows = conform(rows, self.spec.stored_columns)
@@ -218,6 +227,9 @@ class Table:
             rows = rows.withColumn("utc_day", utc_day(self.spec.split_by))
         if order:
             rows = rows.repartitionByRange(*split, *order).sortWithinPartitions(*split, *order)
+        elif split and is_small:
+            # Opening a file for each day is then the whole cost, and a rebalance would leave it all to one task.
+            rows = rows.repartition(self.spark.sparkContext.defaultParallelism, *split)
         elif split:
             # Unlike a repartition, a rebalance cuts a large day into many tasks and packs small days together.
             rows = rows.hint("rebalance", *split)
