@@ -36,3 +36,11 @@ def sample_dir():
 def store(spark, tmp_path):
     """An empty store."""
     return Store(spark, str(tmp_path / "store"))
+
+
+@pytest.fixture
+def many_partitions(spark):
+    """Keep Spark from merging the partitions of small shuffles, so that keys really are split between tasks."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")

@@ -50,7 +50,8 @@ def test_grid_slots_around_a_time_off_the_grid(spark):
 
 
 @pytest.mark.parametrize("backward", [False, True])
-def test_carried_value_crosses_blocks_but_not_keys(spark, backward):
+@pytest.mark.usefixtures("many_partitions")
+def test_carried_value_crosses_ranges_but_not_keys(spark, backward):
     draw = random.Random(3)
     events = [
         event(number, "save", at("10:00") + draw.randrange(90) * MINUTE, draw.choice("ab"), run_id=run_id)
@@ -63,7 +64,7 @@ def test_carried_value_crosses_blocks_but_not_keys(spark, backward):
             nearest[row["collector_name"]] = row["run_id"]
 
     rows, order = frame(spark, COLLECTOR_EVENTS, events), ["occurred_at", "event_id"]
-    carried = with_carried_value(rows, "carried", F.col("run_id"), "collector_name", order, backward)
+    carried = with_carried_value(rows, "carried", F.col("run_id"), ["collector_name"], order, backward)
     assert dict(values(carried, "event_id", "carried")) == expected
 
 

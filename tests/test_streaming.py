@@ -108,6 +108,7 @@ def test_error_intake(rough_delivery):
     assert_equals_statement(store.table(COLLECTION_ERRORS).read(), data_dir, "SELECT error_id FROM collection_errors")
 
 
+@pytest.mark.usefixtures("many_partitions")
 def test_error_state(rough_delivery):
     store, data_dir = rough_delivery(
         [COLLECTOR_EVENTS],

@@ -66,7 +66,7 @@ def error_streaks(events: DataFrame, max_errors: int = MAX_CONSECUTIVE_ERRORS) -
     )
     success = F.when(F.col("succeeded"), F.struct(*order))
     return (
-        with_carried_value(outcomes, "recovery", success, "collector_name", order, backward=True)
+        with_carried_value(outcomes, "recovery", success, ["collector_name"], order, backward=True)
         .where("NOT succeeded")
         .groupBy("collector_name", "recovery")
         .agg(

@@ -80,7 +80,7 @@ def apply_guarded_updates(state: DataFrame, events: DataFrame) -> DataFrame:
     stored_errors = state.where("status = 'error'").selectExpr("collector_name", "true AS started_in_error")
     switch = F.expr("CASE status WHEN 'error' THEN true WHEN 'running' THEN false END")
     accepted = (
-        with_carried_value(updates.distinct(), "in_error", switch, "collector_name", EVENT_ORDER)
+        with_carried_value(updates.distinct(), "in_error", switch, ["collector_name"], EVENT_ORDER)
         .withColumn("is_blocked", F.expr("status <> 'running' AND in_error"))
         # Updates whose fate depends on the stored status stay apart until each collector is down to a few rows.
         .groupBy("collector_name", "is_blocked")

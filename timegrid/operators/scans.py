@@ -3,47 +3,43 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from timegrid.functions.times import SLOT, step_number
+from timegrid.session import checkpointed
 
 
 def with_carried_value(
-    rows: DataFrame,
-    name: str,
-    value: Column,
-    key: str,
-    order: Sequence[str],
-    backward: bool = False,
-    block: timedelta = SLOT,
+    rows: DataFrame, name: str, value: Column, key: Sequence[str], order: Sequence[str], backward: bool = False
 ) -> DataFrame:
     """Add the column ``name``: the nearest non-null ``value`` among the key's earlier rows.
 
-    With ``backward`` it is taken from the later rows instead. ``order`` starts with a timestamp column and leaves
-    no ties; neither that column nor ``key`` may be null.
+    With ``backward`` it is taken from the later rows instead. ``order`` holds no nulls and leaves no ties.
 
-    A window over the whole key would put a hot key into one task. Here a key's rows are scanned in blocks of time,
-    and only one summary row per block is passed along the key.
+    A window over the whole key would put a hot key into one task, and one over a period would do so with a burst.
+    So the rows are cut into ranges of about equal size, which are scanned apart; only one summary per range is
+    passed along a key.
     """
     direction, nearest = (F.desc_nulls_first, F.min_by) if backward else (F.asc_nulls_first, F.max_by)
-    blocked = rows.withColumns({"_block": step_number(order[0], block), "_value": value})
+    # The cuts come from a sample, so the checkpoint fixes them before they are used twice.
+    ranges = checkpointed(
+        rows.repartitionByRange(*key, *order).withColumns({"_range": F.spark_partition_id(), "_value": value})
+    )
 
     def nearest_before(partition: Sequence[str], ordering: Sequence[str]) -> Column:
         window = Window.partitionBy(*partition).orderBy(*map(direction, ordering))
         return F.last("_value", ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
-    # A block's opening row has no time, so it sorts first and brings in the value from the blocks before.
+    # A range's opening row has a null order, so it sorts first and brings in the value from the ranges before.
     openings = (
-        blocked.groupBy(key, "_block")
+        ranges.groupBy(*key, "_range")
         .agg(nearest("_value", F.when(F.isnotnull("_value"), F.struct(*order))).alias("_value"))
-        .withColumn("_value", nearest_before([key], ["_block"]))
+        .withColumn("_value", nearest_before(key, ["_range"]))
     )
     return (
-        blocked.unionByName(openings, allowMissingColumns=True)
-        .withColumn(name, nearest_before([key, "_block"], order))
+        ranges.unionByName(openings, allowMissingColumns=True)
+        .withColumn(name, nearest_before([*key, "_range"], order))
         .where(F.isnotnull(order[0]))
-        .drop("_block", "_value")
+        .drop("_range", "_value")
     )

@@ -13,6 +13,7 @@ from timegrid.analytics.collectors import MAX_CONSECUTIVE_ERRORS
 from timegrid.functions.errors import effective_category
 from timegrid.functions.times import HOUR, time_bucket
 from timegrid.jobs.state import EVENT_ORDER, assign
+from timegrid.operators.scans import with_carried_value
 from timegrid.schemas import COLLECTION_ERRORS, COLLECTOR_STATE, TableSpec
 from timegrid.store import MicroBatch, Store
 from timegrid.streaming.runner import start_stream
@@ -119,19 +120,20 @@ def summarise_hours(outcomes: DataFrame) -> DataFrame:
     That is: the errors before its first success, the longest and the last streak after a success (both null if it
     has none), and its last event if that is an error.
     """
-    so_far = Window.partitionBy("collector_name", "hour").orderBy(*EVENT_ORDER)
+    key = ("collector_name", "hour")
+    success = F.when(~F.col("failed"), F.struct(*EVENT_ORDER))
+    hourly = outcomes.withColumn("hour", time_bucket("occurred_at", HOUR))
     return (
-        outcomes.withColumn("hour", time_bucket("occurred_at", HOUR))
-        .withColumn("successes", F.count_if(~F.col("failed")).over(so_far))
-        .groupBy("collector_name", "hour", "successes")
+        with_carried_value(hourly, "previous_success", success, key, EVENT_ORDER)
+        .groupBy(*key, F.coalesce(success, "previous_success").alias("reset"))
         .agg(F.count_if("failed").alias("errors"), F.max(F.struct(*EVENT_ORDER, "failed", "message")).alias("last"))
-        .groupBy("collector_name", "hour")
+        .groupBy(*key)
         .agg(
-            F.expr("sum(if(successes = 0, errors, 0)) AS leading_errors"),
-            F.expr("max(errors) FILTER (WHERE successes > 0) AS longest_after_success"),
-            F.expr("max_by(errors, successes) FILTER (WHERE successes > 0) AS errors_after_last_success"),
-            F.expr("max_by(if(last.failed, last.message, NULL), successes) AS last_error_message"),
-            F.expr("max_by(if(last.failed, last.occurred_at, NULL), successes) AS last_error_at"),
+            F.expr("sum(nvl2(reset, 0, errors)) AS leading_errors"),
+            F.expr("max(errors) FILTER (WHERE reset IS NOT NULL) AS longest_after_success"),
+            F.expr("max_by(errors, reset) AS errors_after_last_success"),
+            F.expr("if(max(last).failed, max(last).message, NULL) AS last_error_message"),
+            F.expr("if(max(last).failed, max(last).occurred_at, NULL) AS last_error_at"),
         )
     )
 
