@@ -44,7 +44,9 @@ def results(request, spark, folders):
 @pytest.mark.parametrize("data_set", DATA_SETS)
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_query_equals_its_statement(results, folders, name, data_set):
-    assert_same_rows(results[name, data_set].result(), run_sql(folders[data_set], STATEMENTS[name]))
+    expected = run_sql(folders[data_set], STATEMENTS[name])
+    assert expected.num_rows > 0 or data_set == "empty", "the tables give this query nothing to do"
+    assert_same_rows(results[name, data_set].result(), expected)
 
 
 @pytest.mark.parametrize("data_set", ["odd", "empty"])

@@ -5,12 +5,14 @@ They set no watermark, because a response is never too late. The tables themselv
 
 from __future__ import annotations
 
+import logging
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from timegrid.functions.times import MINUTE
 from timegrid.jobs import catalog
 from timegrid.jobs.errors import log_faults
 from timegrid.jobs.history import merge_first_writers, rows_from_documents
@@ -32,6 +34,8 @@ from timegrid.sources.price_documents import (
 from timegrid.store import Footprint, MicroBatch, Store
 from timegrid.streaming.runner import start_stream
 
+log = logging.getLogger(__name__)
+
 # Of two responses fetched at the same time, the current-price one counts as the later.
 _INTERVAL_RANK, _LATEST_RANK = 0, 1
 _QUOTE_ORDER = ("updated_at", "source_rank", "source_id")
@@ -56,6 +60,9 @@ def start_price_ingest(
             position = F.expr("max(coalesce(requested_ts, ts)) AS position_ts")
             positions = with_records.groupBy("collector_name").agg(position)
             save_positions(store, positions, "running", settings.now(), forward_only=True)
+        if footprint.spans:
+            _, newest = footprint.extent
+            log.info("Stored prices up to %s, %.1f minutes behind.", newest, (settings.now() - newest) / MINUTE)
 
     return start_stream(store, "price_ingest", interval_documents.where("mode = 'live'"), apply, every)
 
