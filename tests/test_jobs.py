@@ -32,7 +32,7 @@ from timegrid.schemas import (
 )
 from timegrid.settings import Settings
 from timegrid.sources.tables import DataFolder
-from timegrid.store import Store, VerificationError
+from timegrid.store import Footprint, Store, VerificationError
 
 NOW = at("2024-01-16")
 ONE_PRICE = {"data": {"1": {"avgHighPrice": 7}}}
@@ -57,6 +57,21 @@ def test_merging_the_feed_keeps_first_writers_and_quarantines_keyless_records(sp
     assert (rule, json.loads(row)["record_id"]) == ("feed_ts", 4)
 
 
+def test_an_earlier_record_overtakes_its_own_source_only_and_spares_the_other_parts(spark, store):
+    table = store.table(PRICES)
+
+    def deliver(*records):
+        rows = history.rows_from_feed(frame(spark, PRICE_FEED, list(records)))
+        history.merge_first_writers(table, rows, Footprint.of(rows))
+        return set(table.version().parts)
+
+    fill(store, PRICES, [price("10:00", high=1, inserted_at=NOW)])
+    spared = deliver(record(7, "10:10", high=7))
+    deliver(record(8, "10:05", high=8), record(9, "10:05", 2, high=9))
+    assert deliver(record(2, "10:00", high=2), record(3, "10:05", high=3), record(10, "10:10", high=10)) > spared
+    assert stored(store, PRICES, "avg_high_price") == [(1,), (3,), (7,), (9,)]
+
+
 def test_the_last_writer_moves_the_snapshot_back_but_only_for_catalogued_items(spark, store):
     fill(store, LATEST_PRICES, [price("10:05", high=1, updated_at=NOW)])
     feed = frame(spark, PRICE_FEED, [record(1, "10:00", high=2), record(2, "10:00", item_id=9)])

@@ -65,25 +65,25 @@ def insert_first_writers(
 def merge_first_writers(history: Table, rows: DataFrame, footprint: Footprint) -> None:
     """Like ``insert_first_writers``, for a source that delivers out of order.
 
-    If a row turns out to be earlier than the one its own source stored for the key, it takes that row's place and
-    the day is rewritten. Rows of other sources are never touched.
+    If a row turns out to be earlier than the one its own source stored for the key, it takes that row's place. Only
+    the part that holds the overtaken row is rewritten, and rows of other sources are never replaced.
     """
-    stored_before = history.version().parts_of(footprint.days)
+    same_writer = [*PRICES.key, "source"]
+    turn = F.struct(*WRITE_ORDER)
 
-    def overtaking(stored: DataFrame) -> DataFrame:
-        held = footprint.cut(stored).select(*PRICES.key, "source", F.struct(*WRITE_ORDER).alias("held"))
-        rivals = rows.join(held.hint("merge"), [*PRICES.key, "source"])
-        return rivals.where(F.struct(*WRITE_ORDER) < F.col("held")).drop("held")
+    def overtaken(stored: DataFrame) -> DataFrame:
+        rivals = rows.select(*same_writer, turn.alias("rival_turn"))
+        return footprint.cut(stored).hint("merge").join(rivals, same_writer).where(F.col("rival_turn") < turn)
 
     def amended(stored: DataFrame) -> DataFrame:
-        return first_per_key(stored.unionByName(overtaking(stored)), PRICES.key, WRITE_ORDER)
+        rivals = rows.join(stored.hint("merge"), same_writer, "left_semi")
+        return first_per_key(stored.unionByName(rivals), PRICES.key, WRITE_ORDER)
 
-    def contested_days() -> set[str]:
-        return history.days_of(overtaking(history.read_parts(stored_before))) if stored_before else set()
-
-    contested, _ = run_together(history.spark, contested_days, lambda: insert_first_writers(history, rows, footprint))
-    if contested:
-        history.rewrite(amended, contested)
+    run_together(
+        history.spark,
+        lambda: history.patch(overtaken, amended, footprint.days),
+        lambda: insert_first_writers(history, rows, footprint),
+    )
 
 
 def merge_feed(store: Store, feed: DataFrame) -> MergeCounts:

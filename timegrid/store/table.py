@@ -157,6 +157,21 @@ class Table:
         """Replace the stored rows of ``days`` by what ``change`` makes of them, unless ``batch`` was taken before."""
         return self._change(lambda seen: self._write(change(self.read_parts(seen))), days, replace=True, batch=batch)
 
+    def patch(self, outdated: Change, change: Change, days: Days) -> None:
+        """Like ``rewrite`` on a split table, but only for the parts in which ``outdated`` finds a row."""
+        folder = F.regexp_extract("_metadata.file_path", r"(data/\w+/[^/]+)/[^/]+$", 1)
+
+        def write(seen: list[Part]) -> list[Part]:
+            if not seen:
+                return []
+            found = outdated(self.read_parts(seen).withColumn("_folder", folder)).select("_folder").distinct()
+            folders = {row[0] for row in found.collect()}
+            stale = [part for part in seen if part.folder in folders]
+            kept = [part for part in seen if part.folder not in folders]
+            return kept + self._write(change(self.read_parts(stale))) if stale else kept
+
+        self._change(write, days, replace=True)
+
     def replace(self, rows: DataFrame, verify: Callable[[DataFrame], None] | None = None) -> list[Part]:
         """Replace all rows. ``verify`` sees the written files first and can raise to leave the table as it was."""
         written = self._write(rows)
@@ -210,7 +225,7 @@ class Table:
                 seen = version.parts_of(days)
                 written = write(seen)
             dropped = set(seen) if replace else set()
-            if version.number and not (written or dropped or batch):
+            if version.number and set(written) == dropped and not batch:
                 return []
             parts = (*(part for part in version.parts if part not in dropped), *written)
             batches = {**version.batches, batch.stream: batch.number} if batch else version.batches
