@@ -3,7 +3,7 @@
 import pytest
 
 from tests.builders import frame, price
-from timegrid.operators.keyed import first_per_key
+from timegrid.operators.keyed import first_per_key, without_stored
 from timegrid.plans import documents, errors, fleet, gaps, learning, market, monitoring, storage
 from timegrid.schemas import PRICES
 
@@ -60,6 +60,12 @@ def test_hot_keys_are_reduced_before_the_shuffle(spark, sample_dir, plan_of):
     assert "row_number(), 20, Partial" in plan_of(market.daily_market_leaders(spark, sample_dir))
 
 
+def test_first_writers_are_chosen_before_they_meet_the_stored_keys(spark, plan_of):
+    firsts = first_per_key(spark.range(9).selectExpr("id % 2 AS key", "id"), ["key"], ["id"])
+    plan = plan_of(without_stored(firsts, spark.range(3).toDF("key"), ["key"]))
+    assert plan.index("SortMergeJoin") < plan.index("Aggregate")
+
+
 def test_a_recent_report_on_a_store_opens_only_recent_days(spark, store):
     store.table(PRICES).append(frame(spark, PRICES, [price("2024-01-20 10:00"), price("2024-01-30 23:00")]))
     [opened] = monitoring.presence_heatmap(spark, store.root).inputFiles()

@@ -48,19 +48,20 @@ def ignored_corrections(feed: DataFrame, prices: DataFrame) -> DataFrame:
     One aggregation finds each key's kept values and whether any record differs. Only those few keys are then
     joined back to the feed.
     """
-    values = F.struct(*PRICE_VALUES).alias("values")
-    records = feed.where(is_storable()).select(*PRICES.key, *ARRIVAL_ORDER, *PRICE_VALUES).distinct()
-    records = records.select(*PRICES.key, *ARRIVAL_ORDER, values)
+    values = F.struct(*PRICE_VALUES)
+    records = feed.where(is_storable()).select(*PRICES.key, *ARRIVAL_ORDER, *PRICE_VALUES)
     # A stored row has no arrival time, and nulls come first.
     disputed = (
-        records.unionByName(prices.select(*PRICES.key, values), allowMissingColumns=True)
+        records.unionByName(prices, allowMissingColumns=True)
+        .withColumn("values", values)
         .groupBy(*PRICES.key)
         .agg(F.min(F.struct(*ARRIVAL_ORDER, "values")).alias("kept"), F.expr("min(values) <> max(values) AS differs"))
         .where("differs")
         .selectExpr(*PRICES.key, "kept.values AS kept", "nvl2(kept.record_id, 'feed', 'store') AS kept_from")
     )
     return (
-        salted_join(records, disputed, PRICES.key, spread_by="record_id")
+        salted_join(records.distinct(), disputed, PRICES.key, spread_by="record_id")
+        .withColumn("values", values)
         .where("values <> kept")
         .groupBy("ts", "item_id", "kept_from", "kept")
         .agg(F.count("*").alias("corrections"), F.max(F.struct(*ARRIVAL_ORDER, "values")).alias("last"))

@@ -25,8 +25,10 @@ def without_stored(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> Da
     """Return the rows whose key is not among the stored ones.
 
     Key columns compress so well that Spark, going by file sizes, would broadcast millions of them; hence the hint.
+    An anti join would do, but the optimizer may move one below the aggregation that shrinks the hot keys of ``rows``.
     """
-    return rows.join(stored.hint("merge"), list(key), "left_anti")
+    stored_keys = stored.selectExpr(*key, "true AS _is_stored").hint("merge")
+    return rows.join(stored_keys, list(key), "left").where("_is_stored IS NULL").drop("_is_stored")
 
 
 def upsert(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
