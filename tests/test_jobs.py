@@ -253,7 +253,7 @@ def test_compaction_orders_old_days_changes_no_row_and_is_due_again_after_a_late
     fill(store, PRICES, [price("2024-01-16 00:00")])
     before = stored(store, PRICES)
 
-    assert [maintenance.compact_history(table, now) for _ in range(2)] == [["2024-01-15"], []]
+    assert [maintenance.compact_old_days(table, now) for _ in range(2)] == [["2024-01-15"], []]
     assert stored(store, PRICES) == before
     assert values(maintenance.day_sizes(table), "files", "record_count") == [(1, 1), (1, 6)]
     in_file_order = [(row["item_id"], row["ts"].minute) for row in table.read(["2024-01-15"]).toArrow().to_pylist()]

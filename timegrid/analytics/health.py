@@ -77,6 +77,7 @@ def replay_checks(prices: DataFrame, checks: Grid) -> DataFrame:
     )
     moves = ", ".join(f"'{name}', seen_from, rows, '{name}', {name}, -rows" for name in ACTIVITY_PERIODS)
     net_changes = [F.expr(f"sum(if(period = '{name}', change, 0)) AS {name}") for name in ACTIVITY_PERIODS]
+    # This window sees one row per check, however large the history is.
     so_far = Window.orderBy("slot").rowsBetween(Window.unboundedPreceding, 0)
     replayed = (
         cohorts.selectExpr("newest", f"stack({2 * len(ACTIVITY_PERIODS)}, {moves}) AS (period, slot, change)")

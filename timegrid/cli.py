@@ -16,11 +16,11 @@ from timegrid import routines
 from timegrid.analytics.views import sql_views
 from timegrid.collectors import COLLECTORS, run_collector
 from timegrid.functions.times import ensure_utc
-from timegrid.jobs import backup, maintenance
+from timegrid.jobs import backup
 from timegrid.jobs.bootstrap import set_up
 from timegrid.plans.defaults import read_table
 from timegrid.plans.index import all_queries
-from timegrid.schemas import INPUT_TABLES, PRICES, STORE_TABLES
+from timegrid.schemas import INPUT_TABLES, STORE_TABLES
 from timegrid.session import build_session
 from timegrid.settings import Settings
 from timegrid.sources.landing import LandingFolder
@@ -89,13 +89,10 @@ def _check(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _maintain(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Compact the history's older days, after dropping the expired ones if a retention is given."""
-    history, now = Store(spark, options.store).table(PRICES), options.now or Settings().now()
-    if options.retention_months is not None:
-        maintenance.apply_retention(history, now, options.retention_months)
-    maintenance.compact_history(history, now)
-    for folder in history.retired_folders():
-        print(f"retired {folder}")
+    """Drop the history's expired days if a retention is given, compact old days, and list what can be purged."""
+    store, settings = Store(spark, options.store), Settings(fixed_time=options.now)
+    for folder in routines.maintain_store(store, settings, options.retention_months):
+        print(folder)
 
 
 def _backup(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -40,16 +40,17 @@ def compacted_days(table: Table) -> set[str]:
     return set(table.days()) - {part.day for part in table.version().parts if not part.compacted}
 
 
-def compact_history(history: Table, now: datetime, age: timedelta = WEEK) -> list[str]:
+def compact_old_days(table: Table, now: datetime, age: timedelta = WEEK) -> list[str]:
     """Compact the days that ended at least ``age`` ago and need it, and return them.
 
-    Their many small appends become a few files ordered by item, newest time first. Those compress well, and a
-    lookup of one item skips the other items' row groups.
+    Their many small appends become a few files ordered by item, if the table has items, and newest time first. Those
+    compress well, and a lookup of one item skips the other items' row groups.
     """
-    due = sorted(set(_days_ended_by(history, now - age)) - compacted_days(history))
+    due = sorted(set(_days_ended_by(table, now - age)) - compacted_days(table))
+    by_item = [F.asc("item_id")] if "item_id" in table.spec.columns else []
     if due:
-        history.compact(due, [F.asc("item_id"), F.desc("ts")])
-    log.info("Compacted %d days of %s.", len(due), history.spec.name)
+        table.compact(due, [*by_item, F.desc(table.spec.split_by)])
+    log.info("Compacted %d days of %s.", len(due), table.spec.name)
     return due
 
 

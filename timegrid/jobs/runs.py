@@ -19,31 +19,51 @@ def apply_reports(runs: DataFrame, events: DataFrame) -> DataFrame:
 
     A run exists from its first start report, or from the outset if it is stored. Reports before that are ignored.
     """
+    every_run = runs.unionByName(_started_runs(events).join(runs, "run_id", "left_anti"), allowMissingColumns=True)
+    changes = {
+        "position_ts": "nvl2(progress, progress.position_ts, position_ts)",
+        "intervals_processed": "nvl2(progress, progress.intervals_processed, intervals_processed)",
+        "items_processed": "items_processed + nvl2(progress, more_items, 0)",
+        "api_calls_made": "api_calls_made + nvl2(progress, more_calls, 0)",
+        "status": "nvl2(completion, 'completed', status)",
+        "completed_at": "coalesce(completion, completed_at)",
+        "updated_at": "coalesce(last_report, updated_at)",
+    }
+    columns = (f"{changes.get(name, name)} AS {name}" for name in BACKFILL_RUNS.columns)
+    return every_run.join(_folded_reports(events, every_run), "run_id", "left").selectExpr(*columns)
+
+
+def track_runs(store: Store, events: DataFrame) -> None:
+    """Apply the reports to the stored runs. Progress reports add up, so hand each event over only once."""
+    store.table(BACKFILL_RUNS).rewrite(lambda runs: apply_reports(runs, events))
+
+
+def _started_runs(events: DataFrame) -> DataFrame:
+    """Each run as its first valid start report creates it, with that report's turn as ``exists_from``."""
     starts = events.where("kind = 'run_start' AND run_id IS NOT NULL AND target_ts IS NOT NULL").select(
         "run_id", *EVENT_ORDER, "collector_name", "target_ts"
     )
-    started = (
-        first_per_key(starts, ["run_id"], EVENT_ORDER)
-        .join(runs, "run_id", "left_anti")
-        .selectExpr(
-            "run_id",
-            "collector_name",
-            "target_ts AS target_timestamp",
-            "'backward' AS direction",
-            "'running' AS status",
-            *(f"occurred_at AS {name}" for name in ("position_ts", "started_at", "updated_at")),
-            *(f"0 AS {name}" for name in _COUNTERS),
-            "(occurred_at, event_id) AS exists_from",
-        )
+    return first_per_key(starts, ["run_id"], EVENT_ORDER).selectExpr(
+        "run_id",
+        "collector_name",
+        "target_ts AS target_timestamp",
+        "'backward' AS direction",
+        "'running' AS status",
+        *(f"occurred_at AS {name}" for name in ("position_ts", "started_at", "updated_at")),
+        *(f"0 AS {name}" for name in _COUNTERS),
+        "(occurred_at, event_id) AS exists_from",
     )
-    every_run = runs.unionByName(started, allowMissingColumns=True)
+
+
+def _folded_reports(events: DataFrame, runs: DataFrame) -> DataFrame:
+    """Sum up, per run, the progress and completion reports that came while it existed."""
     reports = (
         events.where("kind IN ('run_progress', 'run_complete')")
         .select("run_id", *EVENT_ORDER, "kind", "position_ts", "intervals_processed", "items_processed", "api_calls")
         .distinct()
     )
-    folded = (
-        salted_join(reports, every_run.select("run_id", "exists_from"), ["run_id"], spread_by="event_id")
+    return (
+        salted_join(reports, runs.select("run_id", "exists_from"), ["run_id"], spread_by="event_id")
         .where("exists_from IS NULL OR (occurred_at, event_id) > exists_from")
         .groupBy("run_id")
         .agg(
@@ -54,22 +74,6 @@ def apply_reports(runs: DataFrame, events: DataFrame) -> DataFrame:
             F.expr("max(occurred_at) AS last_report"),
         )
     )
-    changes = {
-        "position_ts": "nvl2(progress, progress.position_ts, position_ts)",
-        "intervals_processed": "nvl2(progress, progress.intervals_processed, intervals_processed)",
-        "items_processed": "items_processed + nvl2(progress, more_items, 0)",
-        "api_calls_made": "api_calls_made + nvl2(progress, more_calls, 0)",
-        "status": "nvl2(completion, 'completed', status)",
-        "completed_at": "coalesce(completion, completed_at)",
-        "updated_at": "coalesce(last_report, updated_at)",
-    }
-    columns = (f"{changes.get(name, name)} AS {name}" for name in BACKFILL_RUNS.columns)
-    return every_run.join(folded, "run_id", "left").selectExpr(*columns)
-
-
-def track_runs(store: Store, events: DataFrame) -> None:
-    """Apply the reports to the stored runs. Progress reports add up, so hand each event over only once."""
-    store.table(BACKFILL_RUNS).rewrite(lambda runs: apply_reports(runs, events))
 
 
 def _strict_sum(counter: str) -> str:

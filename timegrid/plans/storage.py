@@ -99,14 +99,14 @@ def price_retention(spark: SparkSession, data_dir: str, *, now: datetime = RETEN
 def day_partition_profile(spark: SparkSession, data_dir: str, *, now: datetime = AS_OF) -> DataFrame:
     """Store the history by day, compact the days older than a week, and describe each day as read back."""
     history = working_store(spark, data_dir, PRICES).table(PRICES)
-    maintenance.compact_history(history, now)
+    maintenance.compact_old_days(history, now)
     return _with_compacted(coverage.day_profile(history.read()), history)
 
 
 def day_storage_sizes(spark: SparkSession, data_dir: str, *, now: datetime = AS_OF) -> DataFrame:
     """Store and compact the history, and give each day's files and bytes, which show what compaction saves."""
     history = working_store(spark, data_dir, PRICES).table(PRICES)
-    maintenance.compact_history(history, now)
+    maintenance.compact_old_days(history, now)
     return _with_compacted(maintenance.day_sizes(history), history)
 
 

@@ -8,9 +8,9 @@ from datetime import timedelta
 from pyspark.sql.streaming import StreamingQuery
 
 from timegrid.functions.times import END_OF_TIME, SLOT, start_of
-from timegrid.jobs import errors, gaps, history, snapshot, summaries
+from timegrid.jobs import errors, gaps, history, maintenance, snapshot, summaries
 from timegrid.operators.grid import Grid
-from timegrid.schemas import COLLECTION_ERRORS, COLLECTOR_EVENTS, PRICE_FEED, PRICES
+from timegrid.schemas import COLLECTION_ERRORS, COLLECTOR_EVENTS, PRICE_FEED, PRICES, STORE_TABLES
 from timegrid.settings import Settings
 from timegrid.sources.tables import DataFolder
 from timegrid.store import Store
@@ -38,6 +38,17 @@ def check_store(store: Store, settings: Settings, lookback: timedelta) -> None:
     errors.resolve_old_errors(store, now)
 
 
+def maintain_store(store: Store, settings: Settings, retention_months: int | None = None) -> list[str]:
+    """Apply the history's retention, compact every table that is split by day, and return the retired folders."""
+    if retention_months is not None:
+        maintenance.apply_retention(store.table(PRICES), settings.now(), retention_months)
+    tables = [store.table(spec) for spec in STORE_TABLES]
+    for table in tables:
+        if table.spec.split_by:
+            maintenance.compact_old_days(table, settings.now())
+    return [folder for table in tables for folder in table.retired_folders()]
+
+
 def start_feed_monitors(
     store: Store, data: DataFolder, settings: Settings, every: timedelta | None = None
 ) -> list[StreamingQuery]:
