@@ -95,7 +95,7 @@ class OddMarket:
             schemas.LATEST_PAYLOADS.name: self._delivered(80, "payload_id", self._latest_response),
             schemas.CATALOG_PAYLOADS.name: self._delivered(60, "payload_id", self._catalog_response),
             schemas.COLLECTOR_EVENTS.name: self._delivered(900, "event_id", self._event),
-            schemas.ITEM_CATALOG.name: [self._item(item_id) for item_id in [*ITEMS[:4], *ITEMS[6:], 99]],
+            schemas.ITEM_CATALOG.name: self._catalog(),
             schemas.LATEST_PRICES.name: [self._quote(item_id) for item_id in [*ITEMS[2:8], 98, 99]],
             schemas.COLLECTOR_STATE.name: [self._state(name) for name in [*COLLECTORS[1:], *map(str, range(30))]],
             schemas.BACKFILL_PROGRESS.name: [self._run(run_id) for run_id in range(20, 60)],
@@ -134,7 +134,9 @@ class OddMarket:
 
     def _prices(self):
         rows = {(self._time(), self.pick(*ITEMS)): self._values() for _ in range(500)}
-        rows[self.oldest, 1] = rows[self.oldest + DAY, 77] = rows[AS_OF - HOUR + TICK, 78] = self._values()
+        rows[self.oldest, 1] = rows[self.oldest + DAY, 77] = self._values()
+        for item_id, silence in enumerate([HOUR - TICK, HOUR, HOUR + TICK, DAY - TICK, DAY], start=78):
+            rows[AS_OF - silence, item_id] = self._values()
         for hour in range(70):
             rows[AS_OF + hour * HOUR, 1] = {**self._values(), "low_price_volume": self.random.randrange(4) * 10**10}
         for slot in range(0, 900, 2):
@@ -248,6 +250,11 @@ class OddMarket:
             "api_calls": self.pick(None, *[1, 10] * 4),
         }
 
+    def _catalog(self):
+        hardly_traded = {78: True, 79: True, 80: None, 81: False, 99: True}
+        items = [self._item(item_id) for item_id in [*ITEMS[:4], *ITEMS[6:]]]
+        return items + [{**self._item(item_id), "tradeable": flag} for item_id, flag in hardly_traded.items()]
+
     def _item(self, item_id):
         details = {"name": self.pick("Widget", "Gadget "), "tradeable": self.pick(True, True, False, None)}
         return {"item_id": item_id, **details, "created_at": START, "updated_at": self._time()}

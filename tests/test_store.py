@@ -125,6 +125,11 @@ def test_a_footprint_has_one_span_per_day(spark):
     assert len(Footprint.between(at("23:00"), at("23:00") + timedelta(hours=25)).days) == 3
 
 
+def test_recommended_settings_give_way_to_chosen_ones(spark):
+    assert spark.conf.get("spark.sql.parquet.outputTimestampType") == "TIMESTAMP_MICROS"
+    assert spark.conf.get("spark.sql.session.timeZone") == "America/St_Johns"
+
+
 def test_work_goes_to_the_shared_folder_and_a_cluster_has_to_name_one(spark):
     assert work_folder(spark, "test").startswith(spark.conf.get("spark.checkpoint.dir"))
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)

@@ -49,15 +49,19 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _stop_streams_on_signal(spark: SparkSession) -> None:
-    """Let Ctrl-C or a termination request end a continuous command in good order."""
+    """Let Ctrl-C or a termination request end a continuous command in good order; a second one ends it at once."""
 
     def stop_streams() -> None:
         for stream in spark.streams.active:
             stream.stop()
 
-    # The handler interrupts a call into the JVM, so it cannot make one itself on the same thread.
-    for number in (signal.SIGINT, signal.SIGTERM):
-        signal.signal(number, lambda *_: threading.Thread(target=stop_streams).start())
+    def on_signal(number: int, _: object) -> None:
+        signal.signal(number, signal.SIG_DFL)
+        # The signal interrupts a call into the JVM, so this thread cannot make another.
+        threading.Thread(target=stop_streams).start()
+
+    signal.signal(signal.SIGINT, on_signal)
+    signal.signal(signal.SIGTERM, on_signal)
 
 
 def _init(spark: SparkSession, options: argparse.Namespace) -> None:
