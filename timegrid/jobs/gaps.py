@@ -22,7 +22,7 @@ from timegrid.store import Footprint, Store
 DETECTOR = "gap_detection"
 FILLER = "gap_refill"
 
-# New gap ids are taken from one aligned block of this many ids.
+# New gap ids come from one block of 2**48 ids. There are 65,536 blocks, few enough to look at the top of each.
 _ID_BLOCK_BITS = 48
 
 

@@ -44,6 +44,7 @@ def comoving_groups(
     prices: DataFrame, min_correlation: float = 0.7, min_hours: int = 48, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
     """Each linked item with its group's least item as ``group_id``, and the group's size."""
+    # An item's list has one entry per hour, however many rows the item has.
     series = (
         hourly_returns(prices)
         .groupBy("item_id")

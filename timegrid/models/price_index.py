@@ -32,6 +32,7 @@ Averaging = Callable[[np.ndarray], np.ndarray]
 
 def price_index(prices: DataFrame, max_dense_hours: int = MAX_DENSE_HOURS) -> DataFrame:
     """The index and number of items of every hour that shared items link to the first hour, which stands at 100."""
+    # An item's list has one entry per hour, however many rows the item has.
     histories = (
         prices.where("avg_high_price > 0")
         .groupBy("item_id", step_number("ts", HOUR).alias("hour"))

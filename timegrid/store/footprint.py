@@ -1,4 +1,4 @@
-"""The stretches of time that a batch of price rows is about."""
+"""The stretches of time that a batch of rows is about."""
 
 from __future__ import annotations
 
@@ -17,18 +17,20 @@ _MAX_TESTED_SPANS = 16
 
 @dataclass(frozen=True)
 class Footprint:
-    """Ordered spans of ``ts``, both ends inclusive, outside which a batch has no rows.
+    """Ordered spans of the time ``column``, both ends inclusive, outside which a batch has no rows.
 
     A writer opens only their days, and reads only the rows within them. For a punctual batch that is a single slot.
     """
 
     spans: tuple[tuple[datetime, datetime], ...]
+    column: str = "ts"
 
     @classmethod
-    def of(cls, rows: DataFrame) -> Footprint:
-        """Measure ``rows``: one span for each UTC day that they fall into."""
-        per_day = rows.groupBy(step_number("ts", DAY)).agg(F.unix_micros(F.min("ts")), F.unix_micros(F.max("ts")))
-        return cls(tuple((from_micros(first), from_micros(last)) for _, first, last in sorted(per_day.collect())))
+    def of(cls, rows: DataFrame, column: str = "ts") -> Footprint:
+        """Measure ``rows``, which must all have a time: one span for each UTC day that they fall into."""
+        per_day = rows.groupBy(step_number(column, DAY)).agg(F.unix_micros(F.min(column)), F.unix_micros(F.max(column)))
+        spans = tuple((from_micros(first), from_micros(last)) for _, first, last in sorted(per_day.collect()))
+        return cls(spans, column)
 
     @classmethod
     def between(cls, first: datetime, last: datetime) -> Footprint:
@@ -51,11 +53,11 @@ class Footprint:
 
     def widened(self, step: timedelta) -> Footprint:
         """Stretch the spans to whole slots or hours."""
-        rest = step - TICK
-        return Footprint(tuple((start_of(first, step), start_of(last, step) + rest) for first, last in self.spans))
+        spans = tuple((start_of(first, step), start_of(last, step) + (step - TICK)) for first, last in self.spans)
+        return Footprint(spans, self.column)
 
     def cut(self, rows: DataFrame) -> DataFrame:
         """Leave out rows that lie outside the spans, by a filter that reaches the Parquet scan."""
         spans = self.spans if len(self.spans) <= _MAX_TESTED_SPANS else [self.extent]
-        tests = [f"ts BETWEEN TIMESTAMP '{first}' AND TIMESTAMP '{last}'" for first, last in spans]
+        tests = [f"{self.column} BETWEEN TIMESTAMP '{first}' AND TIMESTAMP '{last}'" for first, last in spans]
         return rows.where(" OR ".join(tests) or "false")

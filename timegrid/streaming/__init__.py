@@ -1 +1 @@
-"""Structured Streaming jobs whose results do not depend on arrival order, batch cuts or restarts."""
+"""Structured Streaming jobs. They drop nothing for being late, and resume after a stop without loss or doubles."""

@@ -13,9 +13,10 @@ from timegrid.analytics.collectors import MAX_CONSECUTIVE_ERRORS
 from timegrid.functions.errors import effective_category
 from timegrid.functions.times import HOUR, time_bucket
 from timegrid.jobs.state import EVENT_ORDER, assign
+from timegrid.operators.keyed import without_stored
 from timegrid.operators.scans import with_carried_value
 from timegrid.schemas import COLLECTION_ERRORS, COLLECTOR_STATE, TableSpec
-from timegrid.store import MicroBatch, Store
+from timegrid.store import Footprint, MicroBatch, Store
 from timegrid.streaming.runner import start_stream
 
 HOURLY_ERROR_COUNTS = TableSpec(
@@ -85,7 +86,7 @@ def start_error_state(
     """Keep the error counter, last error and error status of the collectors known at the first start.
 
     A late success can split a streak and so withdraw an error status, which a running counter could not undo.
-    So the events are stored, the hours of a batch's days are summarised afresh, and the summaries are folded.
+    So the events are stored, the hours that a batch touches are summarised afresh, and the summaries are folded.
     """
     state, starting = store.table(COLLECTOR_STATE), store.table(STARTING_STATE)
     outcomes, hourly = store.table(OUTCOMES), store.table(HOURLY_OUTCOMES)
@@ -99,11 +100,11 @@ def start_error_state(
     }
 
     def apply(rows: DataFrame, _: MicroBatch) -> None:
-        days = outcomes.days_of(rows)
-        if not days:
+        hours = Footprint.of(rows, "occurred_at").widened(HOUR)
+        if not hours.spans:
             return
-        outcomes.insert_missing(rows.distinct(), days)
-        hourly.rewrite(lambda _: summarise_hours(outcomes.read(days)), days)
+        outcomes.extend(lambda stored: without_stored(rows.distinct(), hours.cut(stored), OUTCOMES.key), hours.days)
+        hourly.upsert(summarise_hours(hours.cut(outcomes.read(hours.days))), hours.days)
         affected = starting.read().join(rows.select("collector_name").distinct(), "collector_name", "left_semi")
         changes = fold_hours(hourly.read(), affected, max_errors)
         state.rewrite(lambda stored: assign(stored, changes, assignments))

@@ -110,7 +110,10 @@ def apply_quotes(snapshot: DataFrame, quotes: DataFrame, items: DataFrame) -> Da
 def start_catalog_refresh(
     store: Store, catalog_documents: DataFrame, settings: Settings, every: timedelta | None = None
 ) -> StreamingQuery:
-    """Refresh the catalogue from the responses that have come since the last time: once, or at every interval."""
+    """Refresh the catalogue from the responses that have come since the last time: once, or at every interval.
+
+    Each refresh overwrites the one before, so responses are ordered by their time of fetching only within a refresh.
+    """
     status = "running" if every else "stopped"
 
     def apply(documents: DataFrame, batch: MicroBatch) -> None:
