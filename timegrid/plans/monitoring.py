@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from timegrid.analytics import coverage, health, sketches
 from timegrid.analytics.views import sql_views
-from timegrid.functions.times import DAY, HOUR, MINUTE, WEEK, start_of
+from timegrid.functions.times import DAY, HOUR, MINUTE, WEEK, micros, start_of
 from timegrid.jobs.summaries import HOURLY_ITEM_SKETCHES, record_item_sketches
 from timegrid.operators.grid import Grid
 from timegrid.plans.defaults import AS_OF, read_table, reporting_grid, working_store
@@ -19,10 +19,10 @@ from timegrid.sources.sql import run_sql
 CHECK_DELAY = 2 * MINUTE
 
 MARKET_PANEL = """
-SELECT time_bucket(:step, ts) AS time, count(*) AS records, sum(total_volume) AS volume, avg(spread) AS avg_spread
+SELECT window.start AS time, count(*) AS records, sum(total_volume) AS volume, avg(spread) AS avg_spread
 FROM prices
 WHERE $__timeFilter(ts)
-GROUP BY time
+GROUP BY window(ts, :step)
 """
 
 
@@ -129,7 +129,7 @@ def dashboard_market_panel(
     """The market's rows, volume and mean spread over time, from a dashboard's SQL with its time range bound."""
     start = reporting_grid(now, start).start
     tables = sql_views({PRICES.name: read_table(spark, data_dir, PRICES, since=start)})
-    return run_sql(spark, MARKET_PANEL, tables, {"step": step}, (start, now))
+    return run_sql(spark, MARKET_PANEL, tables, {"step": f"{micros(step)} microseconds"}, (start, now))
 
 
 def approx_active_items(spark: SparkSession, data_dir: str) -> DataFrame:

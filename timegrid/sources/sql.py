@@ -19,7 +19,7 @@ TIME_MACROS = {
     r"\$__timeFilter\(([\w.`]+)\)": r"(\1 BETWEEN :time_from AND :time_to)",
 }
 
-# SQL functions that statements can call. Spark inlines them, so they cost no more than their bodies.
+# SQL functions that are defined for the session when a statement calls them. Spark inlines their bodies.
 SQL_FUNCTIONS = {
     "time_bucket": """(width INTERVAL DAY TO SECOND, moment TIMESTAMP) RETURNS TIMESTAMP RETURN timestamp_micros(
         unix_micros(moment) - pmod(unix_micros(moment), bigint(CAST(width AS decimal(19,6)) * 1000000)))""",
