@@ -21,14 +21,14 @@ TRUE_BY_DEFAULT = ("tradeable", "tradeable_on_ge")
 _FIELD_TYPES = {"id": "bigint", **{SOURCE_NAMES.get(name, name): kind for name, kind in ITEM_ATTRIBUTES.items()}}
 _ENTRY = f"struct<{ddl(dict.fromkeys(_FIELD_TYPES, 'variant'))}>"
 
-# What a JSON value has to be, besides castable, to count as a value of each column type.
+# What a JSON value has to be to count as a value of each column type.
 _TYPE_CONDITIONS = {
     "string": "schema_of_variant({value}) = 'STRING'",
     "boolean": "schema_of_variant({value}) = 'BOOLEAN'",
-    "int": "schema_of_variant({value}) = 'BIGINT'",
     "bigint": "schema_of_variant({value}) = 'BIGINT'",
-    "decimal(10,3)": "schema_of_variant({value}) RLIKE '^(BIGINT|DECIMAL|DOUBLE)'",
-    "date": "string({value}) LIKE '____-__-__' AND string({value}) = string(try_cast({value} AS date))",
+    "int": "schema_of_variant({value}) = 'BIGINT' AND {typed} IS NOT NULL",
+    "decimal(10,3)": "schema_of_variant({value}) RLIKE '^(BIGINT|DECIMAL|DOUBLE)' AND {typed} IS NOT NULL",
+    "date": "string({value}) LIKE '____-__-__' AND string({value}) <=> string({typed})",
 }
 
 
@@ -75,8 +75,8 @@ def unpack_catalog_entries(parsed: DataFrame) -> DataFrame:
 def _fits(field: str, kind: str) -> str:
     """SQL condition: the entry's field is absent, null, or a value of the column type ``kind``."""
     value = f"entry.`{field}`"
-    is_of_kind = f"try_cast({value} AS {kind}) IS NOT NULL AND {_TYPE_CONDITIONS[kind].format(value=value)}"
-    return f"({value} IS NULL OR is_variant_null({value}) OR {is_of_kind})"
+    is_of_kind = _TYPE_CONDITIONS[kind].format(value=value, typed=f"try_cast({value} AS {kind})")
+    return f"({value} IS NULL OR {is_of_kind} OR is_variant_null({value}))"
 
 
 def _attribute(name: str, kind: str) -> str:
