@@ -1 +1 @@
-"""Reports: functions from DataFrames to a DataFrame that write nothing."""
+"""Reports: functions from DataFrames to a DataFrame that change no table."""
