@@ -68,12 +68,11 @@ def test_carried_value_crosses_ranges_but_not_keys(spark, backward):
     assert dict(values(carried, "event_id", "carried")) == expected
 
 
-@pytest.mark.parametrize("max_local_edges", [0, 1000])
-def test_components_of_a_shuffled_chain_a_hub_and_a_cycle(spark, max_local_edges):
+def test_components_of_a_shuffled_chain_a_hub_and_a_cycle(spark):
     chain = random.Random(5).sample(range(-20, 20), 40)
     links = [*zip(chain, chain[1:]), *((2**62, leaf) for leaf in range(100, 160)), (50, 51), (51, 52), (52, 50)]
     links += [(52, 50), (70, 70), (None, 71)]
     table = pa.table(dict(zip("ab", zip(*links, strict=True), strict=True)))
     components = [chain, [*range(100, 160), 2**62], [50, 51, 52]]
     expected = {node: min(component) for component in components for node in component}
-    assert values(connected_components(spark.createDataFrame(table), max_local_edges)) == sorted(expected.items())
+    assert values(connected_components(spark.createDataFrame(table))) == sorted(expected.items())

@@ -1,44 +1,48 @@
 """Connected components.
 
-A large graph is contracted by the alternating large-star and small-star steps of Kiveris et al., "Connected
-Components in MapReduce and Beyond" (SoCC 2014). They never add to the number of edges, and need few passes even for
-long chains. A graph that is, or has become, small enough is finished in one task.
+The graph is contracted by the alternating large-star and small-star steps of Kiveris et al., "Connected Components in
+MapReduce and Beyond" (SoCC 2014). They never add to the number of edges, and need few passes even for long chains.
 """
 
 from __future__ import annotations
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from timegrid.operators.keyed import salted_join
-from timegrid.session import checkpointed, ship_with_tasks
+from timegrid.session import ship_with_tasks
+from timegrid.staging import scratch_tables, staged
 
 ship_with_tasks(__name__)
 
-# 16 MB of edges.
-MAX_LOCAL_EDGES = 1_000_000
+# The repeated side of these joins is about as large as the other, so adaptive execution does most of the splitting.
+_SALTS = 2
 
 
-def connected_components(links: DataFrame, max_local_edges: int = MAX_LOCAL_EDGES) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """Label every node that is linked to another with the least node of its component.
 
     Args:
         links: Two bigint columns, the ends of an undirected link. Repeats and loops are ignored.
-        max_local_edges: The most edges that one task is given.
 
     Returns:
         One row per linked node, with the columns ``node`` and ``component``.
     """
     ends = links.toDF("a", "b").where("a <> b")
-    edges = checkpointed(ends.selectExpr("greatest(a, b) AS node", "least(a, b) AS parent").distinct())
-    while edges.count() > max_local_edges:
-        if _is_star_forest(edges):
-            roots = edges.selectExpr("parent AS node", "parent").distinct()
-            return edges.unionByName(roots).withColumnRenamed("parent", "component")
-        edges = checkpointed(_small_star(checkpointed(_large_star(edges))))
-    return checkpointed(edges.groupBy().applyInArrow(_label_small_graph, "node bigint, component bigint"))
+    with scratch_tables(links.sparkSession) as keep:
+        edges = keep(ends.selectExpr("greatest(a, b) AS node", "least(a, b) AS parent").distinct())
+        while not _is_star_forest(edges):
+            edges = keep(_small_star(keep(_large_star(edges))))
+        roots = edges.selectExpr("parent AS node", "parent").distinct()
+        return staged(edges.unionByName(roots).withColumnRenamed("parent", "component"), "components")
+
+
+def spanning_links(sources: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Thin out the links that one task has found to at most one per node, with the same components."""
+    nodes, ends = np.unique(np.concatenate([sources, targets]), return_inverse=True)
+    least = nodes[least_connected(len(nodes), *ends.reshape(2, -1))]
+    return nodes[nodes != least], least[nodes != least]
 
 
 def least_connected(size: int, sources: np.ndarray, targets: np.ndarray) -> np.ndarray:
@@ -52,23 +56,18 @@ def least_connected(size: int, sources: np.ndarray, targets: np.ndarray) -> np.n
     return least
 
 
-def _label_small_graph(edges: pa.Table) -> pa.Table:
-    nodes, ends = np.unique([edges["node"].to_numpy(), edges["parent"].to_numpy()], return_inverse=True)
-    return pa.table({"node": nodes, "component": nodes[least_connected(len(nodes), *ends.reshape(2, -1))]})
-
-
 def _large_star(edges: DataFrame) -> DataFrame:
     """Attach every node to the least neighbour of its parent, or leave it if the parent is the least."""
     seen_from_both_ends = edges.selectExpr("explode(array(node, parent)) AS hub", "parent")
     least = seen_from_both_ends.groupBy("hub").agg(F.min("parent").alias("least")).toDF("parent", "least")
-    return salted_join(edges, least, ["parent"], spread_by="node").selectExpr("node", "least AS parent").distinct()
+    return salted_join(edges, least, ["parent"], "node", _SALTS).selectExpr("node", "least AS parent").distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach every node, and all of its parents, to its least parent."""
     least = edges.groupBy("node").agg(F.min("parent").alias("least"))
     return (
-        salted_join(edges, least, ["node"], spread_by="parent")
+        salted_join(edges, least, ["node"], "parent", _SALTS)
         .selectExpr("if(parent = least, node, parent) AS node", "least AS parent")
         .distinct()
     )
