@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from timegrid.llm.dart_minhash import signatures, weighted_shingles
 from timegrid.llm.hashing import expand, hash_together, list_column, starts_of
+from timegrid.llm.lookup import bloom_filter, may_contain
 from timegrid.llm.tables import packed, row_key, unpacked
 from timegrid.llm.tiles import Sides, map_tiles, place_in_tiles
 from timegrid.llm.words import text_slices
@@ -69,9 +70,8 @@ def near_duplicate_classes(
         sketch = partial(_sketch, shingle_words=shingle_words, bands=bands, band_size=band_size)
         sketches = keep(rows.mapInArrow(sketch, "doc_id bigint, row_key bigint, member bigint, buckets array<bigint>"))
         candidates = _shared_buckets(sketches, keep)
-        wanted = rows.drop("doc_id").dropDuplicates(["row_key"]).join(candidates.select("row_key"), "row_key", "semi")
         spell_out = partial(_list_shingles, shingle_words=shingle_words)
-        shingles = keep(wanted.mapInArrow(spell_out, "member bigint, shingles array<bigint>"))
+        shingles = keep(_texts_of(candidates, rows).mapInArrow(spell_out, "member bigint, shingles array<bigint>"))
 
         by_hubs = connected_components(_links_to_hubs(candidates, shingles, threshold))
         more_links = _links_across_classes(_with_class(candidates, by_hubs), shingles, threshold, block_shingles, keep)
@@ -121,6 +121,19 @@ def _shared_buckets(sketches: DataFrame, keep: Keep) -> DataFrame:
     return keep(members.join(keep(hubs.where("bucket <> hub")), "band").drop("band").distinct())
 
 
+def _texts_of(candidates: DataFrame, rows: DataFrame) -> DataFrame:
+    """Fetch each candidate's text once. A Bloom filter keeps most other texts out of the join's shuffle."""
+    keys = candidates.select("row_key").distinct()
+    bloom = rows.sparkSession.sparkContext.broadcast(bloom_filter(keys.toDF("key")))
+
+    @F.arrow_udf("boolean")
+    def may_be_wanted(row_keys: pa.Array) -> pa.Array:
+        return pa.array(may_contain(bloom.value, row_keys.to_numpy().view(np.uint64)))
+
+    likely = rows.select("row_key", "text").where(may_be_wanted("row_key"))
+    return likely.dropDuplicates(["row_key"]).join(keys, "row_key", "semi")
+
+
 def _links_to_hubs(candidates: DataFrame, shingles: DataFrame, threshold: float) -> DataFrame:
     pairs = candidates.where("member <> hub").select("member", "hub").distinct()
     both = pairs.join(shingles, "member").join(shingles.toDF("hub", "hub_shingles"), "hub")
