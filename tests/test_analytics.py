@@ -119,10 +119,10 @@ def test_the_last_correction_is_not_a_later_repeat_of_the_kept_values(spark):
     assert values(found, "kept_from", "kept_high_price", "corrections", "last_record_id") == [("feed", 5, 2, 2)]
 
 
-def test_scanning_crowded_items_slot_by_slot_changes_no_result(spark, tmp_path):
+def test_scanning_in_blocks_changes_no_result(spark, tmp_path):
     data_dir = OddMarket(seed=2).write(tmp_path)
     prices = DataFolder(spark, data_dir).read(PRICES)
-    assert_same_rows(series.spikes(prices, crowded_rows=200).toArrow(), run_sql(data_dir, PRICE_SPIKES))
+    assert_same_rows(series.spikes(prices).toArrow(), run_sql(data_dir, PRICE_SPIKES))
     expected = run_sql(data_dir, PRICE_CHANGE_24H_MIGRATION)
-    derived = series.with_derived_columns(prices, crowded_rows=200)
+    derived = series.with_derived_columns(prices)
     assert_same_rows(derived.select(expected.column_names).toArrow(), expected)

@@ -7,17 +7,19 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import at, frame, price, values
+from tests.builders import add_file, at, frame, price, values
 from tests.comparison import assert_same_rows, run_sql
 from timegrid.functions.times import DAY, HOUR, SLOT, instant
+from timegrid.models import trading_hours
 from timegrid.models.comovement import comoving_groups
 from timegrid.models.error_categories import learn_categories
 from timegrid.models.gap_suspicion import score_gaps
-from timegrid.models.price_index import MAX_DENSE_HOURS, price_index
+from timegrid.models.price_index import TILE_HOURS, price_index
 from timegrid.models.trading_hours import cluster_items
 from timegrid.models.volume_forecast import forecast_volumes
 from timegrid.operators.grid import Grid
 from timegrid.plans.defaults import AS_OF
+from timegrid.plans.learning import suspicious_gap_scores
 from timegrid.plans.learning_sql import COMOVING_ITEM_GROUPS
 from timegrid.plans.shared_sql import VOLUME
 from timegrid.schemas import COLLECTION_ERRORS, DATA_GAPS, PRICES
@@ -37,8 +39,8 @@ def forecast(sample_prices):
     return forecast_volumes(sample_prices, FORECAST_START)
 
 
-@pytest.mark.parametrize("max_dense_hours", [MAX_DENSE_HOURS, 0])
-def test_price_index_equals_least_squares_over_the_linked_hours(spark, max_dense_hours):
+@pytest.mark.parametrize("tile_hours", [TILE_HOURS, 3])
+def test_price_index_equals_least_squares_over_the_linked_hours(spark, tile_hours):
     draw = random.Random(1)
     cells = [(0, 0), (0, 1), (1, 1), (1, 2), (1, 3), (2, 0), (2, 3), (3, 3), (3, 5), (4, 5)]
     linked = {cell: draw.randrange(1, 10 ** (cell[0] + 2)) for cell in cells}
@@ -48,7 +50,7 @@ def test_price_index_equals_least_squares_over_the_linked_hours(spark, max_dense
     hours = [0, 1, 2, 3, 5]
     design = [[*np.equal(item_id, range(5)), *np.equal(hour, hours[1:])] for item_id, hour in cells]
     solution, *_ = np.linalg.lstsq(np.array(design, dtype=float), np.log(list(linked.values())))
-    index = values(price_index(frame(spark, PRICES, rows + unlinked), max_dense_hours))
+    index = values(price_index(frame(spark, PRICES, rows + unlinked), tile_hours))
     assert [(hour, items) for hour, items, _ in index] == [
         (MIDNIGHT + hour * HOUR, items) for hour, items in zip(hours, [2, 2, 1, 3, 2], strict=True)
     ]
@@ -68,7 +70,7 @@ def test_price_index_of_the_sample_leaves_no_residual_in_any_hour(sample_prices,
 
 
 def test_comoving_groups_do_not_depend_on_the_blocks(sample_prices, sample_dir):
-    groups = comoving_groups(sample_prices, block_size=7)
+    groups = comoving_groups(sample_prices, block_size=7, slice_size=3)
     assert_same_rows(groups.toArrow(), run_sql(sample_dir, COMOVING_ITEM_GROUPS))
 
 
@@ -184,3 +186,22 @@ def test_an_outage_of_a_busy_market_makes_even_a_short_gap_suspicious(spark):
     scores = score_gaps(frame(spark, PRICES, rows), frame(spark, DATA_GAPS, []), grid).where("item_id = 1")
     found = values(scores, "gap_start", "outage_intervals", F.col("loss_probability") > 0.5)
     assert found == [(outage, 1, True), (at("15:00"), 0, False)]
+
+
+def test_models_use_all_of_a_sixty_day_history(spark, tmp_path):
+    first = AS_OF - 60 * DAY
+    rows = [price(first + slot * SLOT) for slot in range(3, 60 * 288 + 1) if not 1000 <= slot < 1101]
+    add_file(tmp_path, PRICES, rows)
+    add_file(tmp_path, DATA_GAPS, [])
+    scores = suspicious_gap_scores(spark, str(tmp_path))
+    assert values(scores, "item_rank", "gap_start", "missing_intervals", F.col("suspicion") > 0) == [
+        (1, first + 1000 * SLOT, 101, True),
+        (2, first, 3, False),
+    ]
+    assert forecast_volumes(frame(spark, PRICES, rows), FORECAST_START).training_hours == 58 * 24
+
+
+def test_clusters_that_have_not_settled_are_not_returned(spark, monkeypatch):
+    monkeypatch.setattr(trading_hours, "MAX_PASSES", 1)
+    with pytest.raises(ArithmeticError, match="did not settle"):
+        cluster_items(frame(spark, PRICES, [price("03:00")]), min_rows=1, tolerance=-1)

@@ -11,22 +11,18 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from timegrid.functions.prices import spread, total_volume
-from timegrid.functions.times import DAY, SLOT, micros
+from timegrid.functions.times import DAY, HOUR, micros
 from timegrid.operators.grid import Grid
 
-# Items with more rows than this are scanned slot by slot instead of day by day.
-CROWDED_ROWS = 250_000
-# Only this many are looked for. Any further item holds less than a thousandth of the rows, spread over its days.
-_CROWDED_ITEMS = 1000
 _DAY = micros(DAY)
 
 
-def with_derived_columns(prices: DataFrame, crowded_rows: int = CROWDED_ROWS) -> DataFrame:
+def with_derived_columns(prices: DataFrame) -> DataFrame:
     """Add ``spread``, ``total_volume`` and ``price_change_24h`` to every row.
 
     The change is measured against the item's last high price that is at least 24 hours old, however old that is.
     """
-    rows = _in_blocks(prices, crowded_rows)
+    rows = _in_blocks(prices)
     day_old = rows.where("avg_high_price IS NOT NULL").selectExpr(
         "item_id", f"block + {_DAY} AS block", f"at + {_DAY} AS at", "avg_high_price AS earlier_price"
     )
@@ -46,15 +42,13 @@ def with_derived_columns(prices: DataFrame, crowded_rows: int = CROWDED_ROWS) ->
     )
 
 
-def spikes(
-    prices: DataFrame, min_rows: int = 10, threshold: float = 4.0, crowded_rows: int = CROWDED_ROWS
-) -> DataFrame:
+def spikes(prices: DataFrame, min_rows: int = 10, threshold: float = 4.0) -> DataFrame:
     """High prices more than ``threshold`` standard deviations from the mean of the item's previous 24 hours.
 
     A sliding window would add up those hours afresh for every row. Here each price enters running sums once and
     leaves them a day later. The sums are exact integers, so nothing drifts or cancels however large prices are.
     """
-    rows = _in_blocks(prices, crowded_rows).where("avg_high_price IS NOT NULL")
+    rows = _in_blocks(prices).where("avg_high_price IS NOT NULL")
     # Each sum, and what one price adds to it.
     terms = {"n": "1L", "total": "avg_high_price", "squares": "CAST(avg_high_price AS decimal(19,0)) * avg_high_price"}
     openings = (
@@ -111,19 +105,9 @@ def fill_forward(prices: DataFrame, grid: Grid) -> DataFrame:
     )
 
 
-def _in_blocks(prices: DataFrame, crowded_rows: int) -> DataFrame:
-    """Add ``at``, the row's time, and ``block``, the start of its day or slot, both in epoch microseconds."""
-    crowded = (
-        prices.groupBy("item_id")
-        .count()
-        .where(F.col("count") > crowded_rows)
-        .orderBy(F.desc("count"), "item_id")
-        .limit(_CROWDED_ITEMS)
-        .selectExpr("item_id", f"{micros(SLOT)}L AS width")
-    )
-    return prices.join(F.broadcast(crowded), "item_id", "left").selectExpr(
-        *prices.columns, "unix_micros(ts) AS at", f"at - pmod(at, coalesce(width, {_DAY})) AS block"
-    )
+def _in_blocks(prices: DataFrame) -> DataFrame:
+    """Add ``at``, the row's time, and ``block``, the start of its hour, both in epoch microseconds."""
+    return prices.selectExpr("*", "unix_micros(ts) AS at", f"at - pmod(at, {micros(HOUR)}) AS block")
 
 
 def _earlier_in_block() -> WindowSpec:

@@ -9,6 +9,7 @@ one therefore gives no more rows than a quiet one.
 from __future__ import annotations
 
 import math
+from itertools import combinations_with_replacement, product
 
 import numpy as np
 import pyarrow as pa
@@ -16,13 +17,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from timegrid.functions.times import HOUR, step_number
-from timegrid.operators.components import connected_components, least_connected
+from timegrid.operators.components import connected_components, spanning_links
 from timegrid.operators.keyed import salted_join
 from timegrid.session import cached, ship_with_tasks
 
 ship_with_tasks(__name__)
 
-BLOCK_SIZE = 1024
+# Every series is shuffled once per block, so blocks are large: this many items, or fewer if they have this many
+# returns (100 MB). A task compares them in slices, which bounds its matrices.
+BLOCK_SIZE = 8192
+BLOCK_RETURNS = 8_000_000
+SLICE_SIZE = 1024
 # Below this share of the sum of squares, a variance from sums has lost too many digits to be trusted.
 _CANCELLATION = 1e-7
 
@@ -41,7 +46,11 @@ def hourly_returns(prices: DataFrame) -> DataFrame:
 
 
 def comoving_groups(
-    prices: DataFrame, min_correlation: float = 0.7, min_hours: int = 48, block_size: int = BLOCK_SIZE
+    prices: DataFrame,
+    min_correlation: float = 0.7,
+    min_hours: int = 48,
+    block_size: int = BLOCK_SIZE,
+    slice_size: int = SLICE_SIZE,
 ) -> DataFrame:
     """Each linked item with its group's least item as ``group_id``, and the group's size."""
     # An item's list has one entry per hour, however many rows the item has.
@@ -53,36 +62,47 @@ def comoving_groups(
             F.expr("min(log_return) < max(log_return) AS varies"),
         )
         .where(F.col("varies") & (F.size("points") >= min_hours))
-        .selectExpr("item_id", "points.hour AS hours", "points.log_return AS returns")
+        .selectExpr("item_id", "CAST(points.hour AS array<int>) AS hours", "points.log_return AS returns")
     )
     with cached(series):
-        blocks = max(math.ceil(series.count() / block_size), 1)
+        items, returns = series.selectExpr("count(*)", "nvl(sum(size(hours)), 0)").first()
+        blocks = max(math.ceil(items / block_size), math.ceil(returns / BLOCK_RETURNS), 1)
         links = (
             series.withColumn("block", F.pmod(F.xxhash64("item_id"), blocks))
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
             .selectExpr("*", "least(block, other) AS low", "greatest(block, other) AS high")
             .groupBy("low", "high")
-            .applyInArrow(lambda tile: _tile_links(tile, min_correlation, min_hours), "item_id long, linked_to long")
+            .applyInArrow(lambda tile: _tile_links(tile, min_correlation, min_hours, slice_size), "a long, b long")
         )
         members = connected_components(links).toDF("item_id", "group_id")
     sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
     return salted_join(members, sizes, ["group_id"], spread_by="item_id").select("item_id", "group_id", "group_size")
 
 
-def _tile_links(tile: pa.Table, min_correlation: float, min_hours: int) -> pa.Table:
+def _tile_links(tile: pa.Table, min_correlation: float, min_hours: int, slice_size: int) -> pa.Table:
     """Compare the items of two blocks, or of one block with itself, and link each to the least it reaches."""
-    tile = tile.sort_by("item_id").combine_chunks()
     item_ids, block, low, high = (tile[name].to_numpy() for name in ("item_id", "block", "low", "high"))
-    hours, returns = tile["hours"].chunk(0), tile["returns"].chunk(0)
-    distinct_hours, columns = np.unique(hours.flatten().to_numpy(), return_inverse=True)
-    matrix = np.full((len(tile), len(distinct_hours)), np.nan)
-    matrix[np.repeat(np.arange(len(tile)), hours.value_lengths().to_numpy()), columns] = returns.flatten().to_numpy()
-
-    left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
-    from_left, from_right = np.nonzero(_correlations(matrix[left], matrix[right], min_hours) >= min_correlation)
-    least = least_connected(len(tile), left[from_left], right[from_right])
-    is_linked = least != np.arange(len(tile))
-    return pa.table({"item_id": item_ids[is_linked], "linked_to": item_ids[least[is_linked]]})
+    hours, returns = tile["hours"].combine_chunks(), tile["returns"].combine_chunks()
+    distinct_hours = np.unique(hours.flatten().to_numpy())
+
+    def slices(is_member: np.ndarray) -> list[np.ndarray]:
+        rows = np.flatnonzero(is_member)
+        return [rows[first : first + slice_size] for first in range(0, len(rows), slice_size)]
+
+    def matrix(rows: np.ndarray) -> np.ndarray:
+        own_hours, cells = hours.take(rows), np.full((len(rows), len(distinct_hours)), np.nan)
+        owners = np.repeat(np.arange(len(rows)), own_hours.value_lengths())
+        cells[owners, np.searchsorted(distinct_hours, own_hours.flatten())] = returns.take(rows).flatten()
+        return cells
+
+    lefts, rights = slices(block == low), slices(block == high)
+    nodes = least = item_ids[:0]
+    for left, right in combinations_with_replacement(lefts, 2) if low[0] == high[0] else product(lefts, rights):
+        from_left, from_right = np.nonzero(_correlations(matrix(left), matrix(right), min_hours) >= min_correlation)
+        nodes, least = spanning_links(
+            np.append(nodes, item_ids[left[from_left]]), np.append(least, item_ids[right[from_right]])
+        )
+    return pa.table({"a": nodes, "b": least})
 
 
 def _correlations(left: np.ndarray, right: np.ndarray, min_hours: int) -> np.ndarray:
@@ -98,8 +118,18 @@ def _correlations(left: np.ndarray, right: np.ndarray, min_hours: int) -> np.nda
     with np.errstate(invalid="ignore", divide="ignore"):
         correlations = (x @ y.T - sum_x * sum_y / shared) / np.sqrt(spread_x * spread_y)
 
-    for row, column in np.argwhere((spread_x < _CANCELLATION * squares_x) | (spread_y < _CANCELLATION * squares_y)):
-        both = np.isfinite(left[row] + right[column])
-        first, second = left[row, both], right[column, both]
-        correlations[row, column] = np.corrcoef(first, second)[0, 1] if np.ptp(first) and np.ptp(second) else np.nan
+    doubtful = np.argwhere((spread_x < _CANCELLATION * squares_x) | (spread_y < _CANCELLATION * squares_y))
+    for first in range(0, len(doubtful), SLICE_SIZE):
+        rows, columns = doubtful[first : first + SLICE_SIZE].T
+        correlations[rows, columns] = _paired_correlations(left[rows], right[columns])
     return correlations
+
+
+def _paired_correlations(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Correlate each left row with the right row beside it, centring both on just the hours that they share."""
+    both = np.where(np.isfinite(left + right), np.stack([left, right]), np.nan)
+    # Taking off one of its values first leaves a constant series at exactly 0.
+    both -= np.nanmax(both, axis=2, keepdims=True)
+    x, y = np.nan_to_num(both - np.nanmean(both, axis=2, keepdims=True))
+    with np.errstate(invalid="ignore", divide="ignore"):
+        return (x * y).sum(axis=1) / np.sqrt((x**2).sum(axis=1) * (y**2).sum(axis=1))

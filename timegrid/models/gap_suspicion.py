@@ -47,7 +47,7 @@ def trading_chances(prices: DataFrame, grid: Grid) -> DataFrame:
 
 
 def score_gaps(prices: DataFrame, register: DataFrame, grid: Grid, loss_odds: float = 1e-3) -> DataFrame:
-    """Score every gap after an item's first row on the grid.
+    """Score every gap on the grid. One before the item's first row scores 0, as the item may not have existed yet.
 
     Args:
         prices: The price history.
@@ -74,13 +74,14 @@ def score_gaps(prices: DataFrame, register: DataFrame, grid: Grid, loss_odds: fl
     log_odds = f"(surprise - {in_outage} + ln({loss_odds}D))"
     # The last two terms are ln(1 + odds), written so that large odds do not overflow.
     suspicion = f"{in_outage} + greatest({log_odds}, 0) + log1p(exp(-abs({log_odds})))"
+    has_begun = F.expr("gap_start > first_seen")
     most_suspicious_first = Window.partitionBy("item_id").orderBy(F.desc("suspicion"), "gap_start")
     return (
         runs_as_gaps(runs, grid)
-        .join(rhythms, "item_id")
-        .where("gap_start > first_seen")
-        .withColumns({"expected_records": _over_gap("records_by_hour"), "surprise": _over_gap("surprise_by_hour")})
-        .withColumn("suspicion", F.expr(suspicion))
+        .join(rhythms, "item_id", "left")
+        .withColumn("expected_records", F.when(has_begun, _over_gap("records_by_hour")).otherwise(0.0))
+        .withColumn("surprise", _over_gap("surprise_by_hour"))
+        .withColumn("suspicion", F.when(has_begun, F.expr(suspicion)).otherwise(0.0))
         .select(
             "item_id",
             "gap_start",

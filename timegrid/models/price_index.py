@@ -2,12 +2,13 @@
 
 The model is the time-product dummy regression: log price = item level + hour effect. Each item's level is its mean
 log price less the mean effect of its hours, so Spark eliminates the levels item by item. What is left is a linear
-system with one unknown per hour, whose size depends on the calendar alone.
+system with one unknown per hour, whose size depends on the calendar alone: about 90 MB for six months.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
@@ -19,18 +20,15 @@ from timegrid.session import cached, ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# Up to this many hours the system's matrix (32 MB) is summed in one pass; beyond, each solver step is a pass.
-MAX_DENSE_HOURS = 2048
-# Every task hands on a sum over all hours, so it should have enough input to be worth that.
-OBSERVATIONS_PER_TASK = 1_000_000
+# The system's matrix is summed in square tiles with this many hours a side.
+TILE_HOURS = 512
 TOLERANCE = 1e-13
-_ITEMS_AT_ONCE = 1024
 
 # Maps one value per hour to, for each hour, the sum over its items of the mean of the item's hours' values.
 Averaging = Callable[[np.ndarray], np.ndarray]
 
 
-def price_index(prices: DataFrame, max_dense_hours: int = MAX_DENSE_HOURS) -> DataFrame:
+def price_index(prices: DataFrame, tile_hours: int = TILE_HOURS) -> DataFrame:
     """The index and number of items of every hour that shared items link to the first hour, which stands at 100."""
     # An item's list has one entry per hour, however many rows the item has.
     histories = (
@@ -49,9 +47,7 @@ def price_index(prices: DataFrame, max_dense_hours: int = MAX_DENSE_HOURS) -> Da
             .sort_by("hour")
         )
         hours, items, deviations = (column.to_numpy() for column in per_hour.columns)
-        build = _dense_averaging if len(hours) <= max_dense_hours else _distributed_averaging
-        tasks = int(items.sum()) // OBSERVATIONS_PER_TASK + 1
-        averaging = build(histories.selectExpr("observations.hour AS hours").coalesce(tasks), hours)
+        averaging = _averaging(histories.selectExpr("observations.hour AS hours"), hours, tile_hours)
         linked = _linked_to_first(averaging, len(hours))
         effects = _solve(averaging, items, deviations, free=linked & (np.arange(len(hours)) > 0))
 
@@ -59,52 +55,43 @@ def price_index(prices: DataFrame, max_dense_hours: int = MAX_DENSE_HOURS) -> Da
     return prices.sparkSession.createDataFrame(index).withColumn("hour", step_start("hour", HOUR))
 
 
-def _dense_averaging(item_hours: DataFrame, hours: np.ndarray) -> Averaging:
-    size = len(hours)
+def _averaging(item_hours: DataFrame, hours: np.ndarray, tile_hours: int) -> Averaging:
+    """Sum the symmetric hour-by-hour matrix in one pass. A task holds one tile at a time, however long the span."""
+    spans = [slice(first, first + tile_hours) for first in range(0, len(hours), tile_hours)]
 
-    def partial_matrix(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((size, size))
-        for lengths, rows, columns in _observed_cells(batches, hours):
-            weights = np.zeros((len(lengths), size))
-            weights[rows, columns] = lengths[rows] ** -0.5
-            total += weights.T @ weights
-        cells = np.flatnonzero(np.triu(total))
-        yield pa.record_batch({"cell": cells, "value": total.ravel()[cells]})
+    def partial_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lengths = batch["hours"].value_lengths().to_numpy()
+            items = np.repeat(np.arange(len(batch)), lengths)
+            bands, places = np.divmod(np.searchsorted(hours, batch["hours"].flatten().to_numpy()), tile_hours)
+            for row, column in combinations_with_replacement(np.unique(bands), 2):
+                left, right = (np.zeros((len(batch), len(hours[spans[band]]))) for band in (row, column))
+                left[items[bands == row], places[bands == row]] = 1
+                right[items[bands == column], places[bands == column]] = 1
+                yield _tile(row, column, (left / lengths[:, None]).T @ right)
 
-    upper = _sum_partials(item_hours, partial_matrix, size * size).reshape(size, size)
-    matrix = upper + np.triu(upper, 1).T
-    return lambda values: matrix @ values
+    def add_up(key: tuple[pa.Scalar, ...], parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum(np.frombuffer(cells.as_buffer()) for part in parts for cells in part["cells"])
+        yield _tile(key[0].as_py(), key[1].as_py(), total)
 
+    schema = "row bigint, column bigint, cells binary"
+    summed = item_hours.mapInArrow(partial_tiles, schema).groupBy("row", "column").applyInArrow(add_up, schema)
+    tiles = [(spans[row], spans[column], np.frombuffer(cells)) for row, column, cells in summed.collect()]
 
-def _distributed_averaging(item_hours: DataFrame, hours: np.ndarray) -> Averaging:
     def averaging(values: np.ndarray) -> np.ndarray:
-        def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = np.zeros(len(hours))
-            for lengths, rows, columns in _observed_cells(batches, hours):
-                item_means = np.bincount(rows, values[columns]) / lengths
-                total += np.bincount(columns, item_means[rows], len(hours))
-            yield pa.record_batch({"cell": np.arange(len(hours)), "value": total})
-
-        return _sum_partials(item_hours, partial_sums, len(hours))
+        total = np.zeros(len(hours))
+        for rows, columns, cells in tiles:
+            tile = cells.reshape(len(total[rows]), -1)
+            total[rows] += tile @ values[columns]
+            if rows != columns:
+                total[columns] += values[rows] @ tile
+        return total
 
     return averaging
 
 
-def _observed_cells(batches: Iterator[pa.RecordBatch], hours: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-    """For a few items at a time: each one's number of hours, and the item and hour position of every observation."""
-    for batch in batches:
-        for start in range(0, len(batch), _ITEMS_AT_ONCE):
-            lists = batch.column(0).slice(start, _ITEMS_AT_ONCE)
-            lengths = lists.value_lengths().to_numpy()
-            yield lengths, np.repeat(np.arange(len(lists)), lengths), np.searchsorted(hours, lists.flatten().to_numpy())
-
-
-def _sum_partials(item_hours: DataFrame, partial: Callable, size: int) -> np.ndarray:
-    """Run ``partial`` on every partition and add up its cells in Spark."""
-    sums = item_hours.mapInArrow(partial, "cell bigint, value double").groupBy("cell").sum("value").toArrow()
-    total = np.zeros(size)
-    total[sums.column(0).to_numpy()] = sums.column(1).to_numpy()
-    return total
+def _tile(row: int, column: int, cells: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"row": [row], "column": [column], "cells": [cells.tobytes()]})
 
 
 def _linked_to_first(averaging: Averaging, size: int) -> np.ndarray:

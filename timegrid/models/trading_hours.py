@@ -26,7 +26,8 @@ CLUSTER_PROFILES = TableSpec(
 )
 
 HOURS = range(24)
-MAX_PASSES = 100
+# Every pass lowers the squared distances, so only rounding could keep the clusters moving for this long.
+MAX_PASSES = 10_000
 # Shares are added up in these units; the sum over eight billion items still fits 64 bits.
 _SHARE_UNITS = 2**30
 
@@ -82,6 +83,8 @@ def cluster_items(prices: DataFrame, clusters: int = 4, min_rows: int = 100, tol
             if regrouped.moved <= tolerance * groups.sizes.sum():
                 break
             cluster, groups = reassigned, regrouped
+        else:
+            raise ArithmeticError(f"The clusters did not settle within {MAX_PASSES} passes.")
 
     means = [
         {"cluster": label, "items": size, "profile": mean}

@@ -33,6 +33,9 @@ FEATURES = (
     "last_hour_pattern",
     "level_sin",
     "level_cos",
+    "is_first_hour",
+    "youth",
+    "young_level",
 )
 # The constant baseline is fitted to this many hours before the forecasts begin.
 BASELINE_HOURS = 240
@@ -47,21 +50,21 @@ class ForecastErrors(NamedTuple):
 
 
 class Forecast(NamedTuple):
-    """Actual and predicted volume per item and hour, and how good the predictions were."""
+    """Actual and predicted volume per item and hour, how good the predictions were, and the hours behind them."""
 
     volumes: DataFrame
     errors: ForecastErrors
+    training_hours: int
 
 
-def forecast_volumes(
-    prices: DataFrame, start: datetime, horizon: timedelta = 2 * DAY, memory: timedelta = 28 * DAY
-) -> Forecast:
-    """Train on the ``memory`` before the whole hour ``start``, then predict each hour of ``horizon`` in turn.
+def forecast_volumes(prices: DataFrame, start: datetime, horizon: timedelta = 2 * DAY) -> Forecast:
+    """Train on every hour before the whole hour ``start``, then predict each hour of ``horizon`` in turn.
 
     Every item with a row before ``start`` is forecast.
     """
-    with cached(_with_features(_hourly_volumes(prices, ensure_utc(start), horizon, memory))) as hours:
-        predicted = _fit(hours.where("ahead < 0"))
+    with cached(_with_features(_hourly_volumes(prices, ensure_utc(start), horizon))) as hours:
+        training = hours.where("ahead < 0")
+        predicted, training_hours = _fit(training), training.count()
         forecasts = checkpointed(
             hours.where("ahead >= 0").select(
                 "item_id", "hour", "volume", "actual", "last_hour", "constant", predicted.alias("predicted")
@@ -73,13 +76,13 @@ def forecast_volumes(
     volumes = forecasts.withColumn("hour", step_start("hour", HOUR)).selectExpr(
         "item_id", "hour", "volume AS actual_volume", "expm1(predicted) AS predicted_volume"
     )
-    return Forecast(volumes, errors)
+    return Forecast(volumes, errors, training_hours)
 
 
-def _hourly_volumes(prices: DataFrame, start: datetime, horizon: timedelta, memory: timedelta) -> DataFrame:
+def _hourly_volumes(prices: DataFrame, start: datetime, horizon: timedelta) -> DataFrame:
     """One row per item and hour from the item's first hour on, idle hours too. ``ahead`` counts from ``start``."""
     first_forecast = (start - EPOCH) // HOUR
-    earliest, end = first_forecast - memory // HOUR, first_forecast + horizon // HOUR
+    end = first_forecast + horizon // HOUR
     by_hour = Window.partitionBy("item_id").orderBy("traded_hour")
     return (
         prices.where(F.col("ts") < instant(start + horizon))
@@ -88,8 +91,8 @@ def _hourly_volumes(prices: DataFrame, start: datetime, horizon: timedelta, memo
         .withColumns(
             {"first_hour": F.min("traded_hour").over(by_hour), "next_hour": F.lead("traded_hour", 1, end).over(by_hour)}
         )
-        .where(f"first_hour < {first_forecast} AND next_hour > {earliest}")
-        .selectExpr("*", f"explode(sequence(greatest(traded_hour, {earliest}), next_hour - 1)) AS hour")
+        .where(f"first_hour < {first_forecast}")
+        .selectExpr("*", "explode(sequence(traded_hour, next_hour - 1)) AS hour")
         .selectExpr(
             "item_id",
             "hour",
@@ -137,16 +140,18 @@ def _with_features(hours: DataFrame) -> DataFrame:
                 "last_hour_pattern": F.lag("daily_pattern", 1, 0.0).over(by_hour),
                 "level_sin": F.expr("sqrt(level) * sin(hour % 24 * pi() / 12)"),
                 "level_cos": F.expr("sqrt(level) * cos(hour % 24 * pi() / 12)"),
+                # An item starts with a trade by definition, which inflates its level while it is young.
+                "is_first_hour": F.lag("hour").over(by_hour).isNull().cast("double"),
+                "youth": F.expr("1 / age"),
+                "young_level": F.expr("level / age"),
             }
         )
-        .select("item_id", "hour", "ahead", "age", "volume", "actual", "constant", *FEATURES)
+        .select("item_id", "hour", "ahead", "volume", "actual", "constant", *FEATURES)
     )
 
 
-def _fit(training: DataFrame) -> Column:
+def _fit(examples: DataFrame) -> Column:
     """Fit the model and return its prediction as an expression. With nothing to learn from, predict the level."""
-    # An item's first day is left out: it starts with a trade by definition, and its features are still noise.
-    examples = training.where("age >= 24")
     if examples.where("actual > 0").isEmpty():
         return F.col("level")
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(examples)

@@ -2,18 +2,25 @@
 
 from __future__ import annotations
 
+import logging
+import uuid
 from datetime import UTC, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from timegrid.functions.times import DAY, SLOT, start_of
+from timegrid.jobs.history import time_range
 from timegrid.operators.grid import Grid
-from timegrid.schemas import TableSpec
-from timegrid.session import run_together, work_folder
+from timegrid.schemas import PRICES, TableSpec
+from timegrid.session import run_together, shared_folder
 from timegrid.sources.tables import DataFolder, conform
 from timegrid.store import Store
 
+log = logging.getLogger(__name__)
+
+# The session setting that names a folder for working stores, if their side outputs are to be kept.
+WORK_FOLDER_SETTING = "spark.timegrid.workFolder"
 # The instant that a query takes as "now" unless it is given another.
 AS_OF = datetime(2024, 1, 31, tzinfo=UTC)
 # How far back the whole-history reports expect data.
@@ -36,9 +43,30 @@ def read_table(spark: SparkSession, data_dir: str, spec: TableSpec, since: datet
     return conform(table.read_range(since) if since else table.read(), spec.columns)
 
 
+def read_end_days(spark: SparkSession, data_dir: str, newest_rows: int = 1) -> DataFrame:
+    """Read a part of the history that holds its oldest row and its ``newest_rows`` newest ones.
+
+    A store opens only its first day, and as many of its last days as that takes.
+    """
+    history = Store(spark, data_dir).find(PRICES.name)
+    if history is None:
+        return DataFolder(spark, data_dir).read(PRICES)
+    days, last_days = history.days(), 1
+    while newest_rows > last_days < len(days) and history.read(days[-last_days:]).count() < newest_rows:
+        last_days += 1
+    return history.read({*days[:1], *days[-last_days:]})
+
+
+def oldest_time(spark: SparkSession, data_dir: str) -> datetime | None:
+    """Return the time of the history's oldest row, or None if it has none."""
+    return time_range(read_end_days(spark, data_dir))[0]
+
+
 def working_store(spark: SparkSession, data_dir: str, *specs: TableSpec) -> Store:
-    """Return a new store in the shared folder whose tables ``specs`` start with the rows they have in ``data_dir``."""
-    store = Store(spark, work_folder(spark, "store"))
+    """Return a new store whose tables ``specs`` start with the rows they have in ``data_dir``, and log where it is."""
+    parent = spark.conf.get(WORK_FOLDER_SETTING, None) or shared_folder(spark)
+    store = Store(spark, f"{parent}/timegrid-store-{uuid.uuid4().hex}")
+    log.info("The tables that this query writes are in the store %s.", store.root)
 
     def copy(spec: TableSpec) -> None:
         if original := Store(spark, data_dir).find(spec.name):

@@ -13,7 +13,7 @@ from timegrid.models.gap_suspicion import score_gaps
 from timegrid.models.price_index import price_index
 from timegrid.models.trading_hours import CLUSTER_PROFILES, cluster_items
 from timegrid.models.volume_forecast import forecast_volumes
-from timegrid.plans.defaults import AS_OF, read_table, reporting_grid, working_store
+from timegrid.plans.defaults import AS_OF, oldest_time, read_table, reporting_grid, working_store
 from timegrid.schemas import COLLECTION_ERRORS, DATA_GAPS, PRICES
 
 # The last days before now, which the models are tested on and do not learn from.
@@ -53,6 +53,7 @@ def error_category_model(spark: SparkSession, data_dir: str, *, now: datetime =
 def suspicious_gap_scores(
     spark: SparkSession, data_dir: str, *, start: datetime | None = None, now: datetime = AS_OF
 ) -> DataFrame:
-    """Every item's gaps, ranked by how unlikely it is that the item was merely idle."""
+    """Every item's gaps since the history's first day, ranked by how unlikely it is that the item was merely idle."""
+    start = start or start_of(min(oldest_time(spark, data_dir) or now, now), DAY)
     prices, register = read_table(spark, data_dir, PRICES), read_table(spark, data_dir, DATA_GAPS)
     return score_gaps(prices, register, reporting_grid(now, start))
