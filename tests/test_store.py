@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 
 from tests.builders import add_file, at, collector, frame, price, values
 from timegrid.functions.times import HOUR
+from timegrid.routines import maintain_store
 from timegrid.schemas import COLLECTION_ERRORS, COLLECTOR_STATE, PRICES
 from timegrid.session import run_together, shared_folder, work_folder
+from timegrid.settings import Settings
 from timegrid.sources.tables import DataFolder
+from timegrid.staging import scratch_tables, staged
 from timegrid.store import UNDATED, Footprint, MicroBatch, Store
 from timegrid.store.files import Folder
 
@@ -61,9 +64,10 @@ def test_readers_and_earlier_versions_outlive_a_change(history):
     reader, first_version = history.read(), history.version().number
     history.drop_days(["2024-01-14"])
     assert (history.read().count(), reader.count()) == (2, 3)
-    assert [Path(folder).name for folder in history.retired_folders()] == ["utc_day=2024-01-14"]
+    assert history.retired_folders() == [], "a write in flight would look the same"
+    assert [Path(folder).name for folder in history.retired_folders(timedelta(0))] == ["utc_day=2024-01-14"]
     history.restore(first_version)
-    assert history.read().count() == 3 and history.retired_folders() == []
+    assert history.read().count() == 3 and history.retired_folders(timedelta(0)) == []
 
 
 def test_a_replayed_batch_is_taken_once(spark, history):
@@ -113,7 +117,8 @@ def test_files_that_a_table_starts_from_are_never_changed_or_retired(spark, stor
     state.upsert(frame(spark, COLLECTOR_STATE, [collector(status="paused")]))
     state.create(data.path_of(COLLECTOR_STATE))
     assert values(state.read(), "status") == [("paused",)]
-    assert values(data.read(COLLECTOR_STATE), "status") == [("running",)] and state.retired_folders() == []
+    assert values(data.read(COLLECTOR_STATE), "status") == [("running",)]
+    assert state.retired_folders(timedelta(0)) == []
 
 
 def test_a_footprint_has_one_span_per_day(spark):
@@ -135,3 +140,31 @@ def test_work_goes_to_the_shared_folder_and_a_cluster_has_to_name_one(spark):
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_maintaining_a_store_reads_one_manifest_however_many_there_are(spark, store, history, monkeypatch):
+    versions = Path(store.root, PRICES.name, "versions")
+    manifest = (versions / "0000000001" / "manifest.json").read_text()
+    for number in range(2, 2001):
+        (versions / f"{number:010d}").mkdir()
+        (versions / f"{number:010d}" / "manifest.json").write_text(manifest)
+    read, read_text = [], Folder.read_text
+    monkeypatch.setattr(Folder, "read_text", lambda folder, name: read.append(name) or read_text(folder, name))
+    maintain_store(Store(spark, store.root), Settings(fixed_time=at("2024-01-17")))
+    assert read == ["versions/0000002000/manifest.json"]
+
+
+def test_a_file_system_without_atomic_rename_is_refused(spark, history, monkeypatch):
+    object_store = SimpleNamespace(getUri=lambda: SimpleNamespace(getScheme=lambda: "s3a"), exists=lambda _: False)
+    monkeypatch.setattr(history._folder, "_system", object_store)
+    for change in (partial(history.append, frame(spark, PRICES, [])), partial(history.drop_days, ["2024-01-14"])):
+        with pytest.raises(OSError, match="no atomic folder rename"):
+            change()
+
+
+def test_scratch_tables_go_with_their_block_and_staged_ones_stay(spark):
+    with scratch_tables(spark) as keep:
+        scratch = keep(spark.range(3))
+        result = staged(scratch.selectExpr("id * 2 AS id"), "test")
+    assert not any(Path(name.removeprefix("file://")).exists() for name in scratch.inputFiles())
+    assert values(result) == [(0,), (2,), (4,)]

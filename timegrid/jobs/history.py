@@ -79,11 +79,8 @@ def merge_first_writers(history: Table, rows: DataFrame, footprint: Footprint) -
         rivals = rows.join(stored.hint("merge"), same_writer, "left_semi")
         return first_per_key(stored.unionByName(rivals), PRICES.key, WRITE_ORDER)
 
-    run_together(
-        history.spark,
-        lambda: history.patch(overtaken, amended, footprint.days),
-        lambda: insert_first_writers(history, rows, footprint),
-    )
+    history.patch(overtaken, amended, footprint.days)
+    insert_first_writers(history, rows, footprint)
 
 
 def merge_feed(store: Store, feed: DataFrame) -> MergeCounts:

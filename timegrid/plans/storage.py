@@ -103,13 +103,6 @@ def day_partition_profile(spark: SparkSession, data_dir: str, *, now: datetime =
     return _with_compacted(coverage.day_profile(history.read()), history)
 
 
-def day_storage_sizes(spark: SparkSession, data_dir: str, *, now: datetime = AS_OF) -> DataFrame:
-    """Store and compact the history, and give each day's files and bytes, which show what compaction saves."""
-    history = working_store(spark, data_dir, PRICES).table(PRICES)
-    maintenance.compact_old_days(history, now)
-    return _with_compacted(maintenance.day_sizes(history), history)
-
-
 def store_backup_restore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Back up catalogue, snapshot and history, restore them into an empty store, and compare with the originals."""
     specs = (ITEM_CATALOG, LATEST_PRICES, PRICES)

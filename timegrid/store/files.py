@@ -1,12 +1,16 @@
-"""The few file operations that tables need, on any file system that Spark can write to."""
+"""The few file operations that tables need, through the file systems that Spark has."""
 
 from __future__ import annotations
 
 import posixpath
 import uuid
+from datetime import datetime
 
 from pyspark.sql import SparkSession
 
+# The file systems on which renaming a folder is one step that only one of two writers can win.
+ATOMIC_RENAME_SCHEMES = ("file", "hdfs", "swebhdfs", "viewfs", "webhdfs")
+
 
 class Folder:
     """A folder on a Hadoop file system. All methods take paths relative to it."""
@@ -36,6 +40,18 @@ class Folder:
         names = (status.getPath().getName() for status in self._system.listStatus(self._path(relative)))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def changed_before(self, relative: str, moment: datetime) -> list[str]:
+        """Return the names in a folder that were last changed at or before ``moment``."""
+        statuses = self._system.listStatus(self._path(relative)) if self.exists(relative) else []
+        limit = moment.timestamp() * 1000
+        return [status.getPath().getName() for status in statuses if status.getModificationTime() <= limit]
+
+    def require_atomic_rename(self) -> None:
+        """Refuse a file system, such as an object store, on which two writers could both win a ``claim``."""
+        scheme = self._system.getUri().getScheme()
+        if scheme not in ATOMIC_RENAME_SCHEMES:
+            raise OSError(f"A table cannot be changed safely on {scheme}://, which has no atomic folder rename.")
+
     def read_text(self, relative: str) -> str:
         """Return the content of a small text file."""
         stream = self._system.open(self._path(relative))
@@ -50,6 +66,7 @@ class Folder:
         The folder is prepared under a private name and then renamed. POSIX file systems and HDFS never let such a
         rename replace a folder with content: it fails, or leaves the draft inside the winner's folder.
         """
+        self.require_atomic_rename()
         folder, file_name = posixpath.split(relative)
         draft_name = f".draft-{uuid.uuid4().hex}"
         draft = posixpath.join(posixpath.dirname(folder), draft_name)

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from datetime import datetime, timedelta
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from timegrid.functions.times import DAY, TICK, ensure_utc, from_micros, start_of, step_number
@@ -56,8 +56,12 @@ class Footprint:
         spans = tuple((start_of(first, step), start_of(last, step) + (step - TICK)) for first, last in self.spans)
         return Footprint(spans, self.column)
 
-    def cut(self, rows: DataFrame) -> DataFrame:
-        """Leave out rows that lie outside the spans, by a filter that reaches the Parquet scan."""
+    def holds(self) -> Column:
+        """A condition that is true within the spans, and that reaches the Parquet scan."""
         spans = self.spans if len(self.spans) <= _MAX_TESTED_SPANS else [self.extent]
         tests = [f"{self.column} BETWEEN TIMESTAMP '{first}' AND TIMESTAMP '{last}'" for first, last in spans]
-        return rows.where(" OR ".join(tests) or "false")
+        return F.expr(" OR ".join(tests) or "false")
+
+    def cut(self, rows: DataFrame) -> DataFrame:
+        """Leave out rows that lie outside the spans."""
+        return rows.where(self.holds())

@@ -16,13 +16,13 @@ import math
 import uuid
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
-from datetime import datetime
+from datetime import UTC, datetime, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from timegrid.functions.times import END_OF_TIME, ensure_utc, instant, utc_day
+from timegrid.functions.times import DAY, END_OF_TIME, ensure_utc, instant, utc_day
 from timegrid.operators.keyed import upsert, without_stored
 from timegrid.schemas import TableSpec, ddl
 from timegrid.sources.tables import conform, literal_rows
@@ -82,13 +82,19 @@ class Table:
         self.spark = spark
         self.spec = spec
         self._folder = Folder(spark, path)
-        self._newest = self._load(max(map(int, self._folder.names_in("versions")), default=0))
+        self._newest = Version()
 
     def version(self) -> Version:
         """Return the current version; its number is 0 if the table has not been created."""
-        version = self._newest
-        while self._folder.exists(_manifest(version.number + 1)):
-            version = self._newest = self._load(version.number + 1)
+        # Numbers have no gaps, so doubling and halving strides find the last without listing or reading the others.
+        version, stride = self._newest, 1
+        number = version.number
+        while self._folder.exists(_manifest(number + stride)):
+            number, stride = number + stride, 2 * stride
+        while stride := stride // 2:
+            number += stride if self._folder.exists(_manifest(number + stride)) else 0
+        if number != version.number:
+            version = self._newest = self._load(number)
         return version
 
     def exists(self) -> bool:
@@ -157,18 +163,22 @@ class Table:
         """Replace the stored rows of ``days`` by what ``change`` makes of them, unless ``batch`` was taken before."""
         return self._change(lambda seen: self._write(change(self.read_parts(seen))), days, replace=True, batch=batch)
 
-    def patch(self, outdated: Change, change: Change, days: Days) -> None:
-        """Like ``rewrite`` on a split table, but only for the parts in which ``outdated`` finds a row."""
+    def patch(self, outdated: Change, change: Change, days: Days, added: DataFrame | None = None) -> None:
+        """Like ``rewrite`` on a split table, but only for the parts in which ``outdated`` finds a row.
+
+        The rows ``added`` become parts of their own in the same step.
+        """
         folder = F.regexp_extract("_metadata.file_path", r"(data/\w+/[^/]+)/[^/]+$", 1)
+        new = [] if added is None else self._write(added)
 
         def write(seen: list[Part]) -> list[Part]:
             if not seen:
-                return []
+                return new
             found = outdated(self.read_parts(seen).withColumn("_folder", folder)).select("_folder").distinct()
             folders = {row[0] for row in found.collect()}
             stale = [part for part in seen if part.folder in folders]
             kept = [part for part in seen if part.folder not in folders]
-            return kept + self._write(change(self.read_parts(stale))) if stale else kept
+            return kept + (self._write(change(self.read_parts(stale))) if stale else []) + new
 
         self._change(write, days, replace=True)
 
@@ -204,13 +214,18 @@ class Table:
         """Make the rows of an earlier version the current ones."""
         self._change(lambda _: list(self._load(number).parts), None, replace=True)
 
-    def retired_folders(self) -> list[str]:
-        """Return the table's folders that only earlier versions use; an operator may purge them."""
-        current = self.version()
-        earlier = {part.folder for number in range(1, current.number) for part in self._load(number).parts}
-        retired = earlier - {part.folder for part in current.parts}
-        own = (folder for folder in retired if folder.startswith("data/") and self._folder.exists(folder))
-        return sorted(map(self._folder.locate, own))
+    def retired_folders(self, min_age: timedelta = DAY) -> list[str]:
+        """Return the folders that the current version does not use; an operator may purge them.
+
+        One that changed within ``min_age`` is spared, because its writer may be about to publish it.
+        """
+        settled = self._folder.changed_before("data", datetime.now(UTC) - min_age)
+        used = {part.folder for part in self.version().parts}
+        partly_used = {folder.rpartition("/")[0] for folder in used}
+        found = set()
+        for write in (f"data/{name}" for name in settled):
+            found |= {f"{write}/{day}" for day in self._folder.names_in(write)} if write in partly_used else {write}
+        return sorted(map(self._folder.locate, found - used))
 
     def _change(
         self, write: Callable[[list[Part]], list[Part]], days: Days, replace: bool, batch: MicroBatch | None = None
@@ -235,6 +250,7 @@ class Table:
 
     def _write(self, rows: DataFrame, order: Sequence[Column] = (), is_small: bool = False) -> list[Part]:
         """Write ``rows`` to a new folder that no version names yet."""
+        self._folder.require_atomic_rename()
         folder = f"data/{uuid.uuid4().hex}"
         rows = conform(rows, self.spec.stored_columns)
         split = ["utc_day"] if self.spec.split_by else []
