@@ -145,7 +145,7 @@ def test_hourly_trend(rough_delivery):
 
 def test_item_silences(rough_delivery):
     store, data_dir = rough_delivery(
-        [PRICE_FEED], [], lambda store, data: [feed.start_item_silences(store, data.stream(PRICE_FEED), SETTINGS)]
+        [PRICE_FEED], [], lambda store, data: [feed.start_item_silences(store, data.stream(PRICE_FEED))]
     )
     assert_equals_statement(feed.silence_alerts(store, AS_OF), data_dir, streams_sql.STREAM_ITEM_SILENCES)
 
@@ -159,15 +159,16 @@ def test_live_ingest_and_backfill_at_once_store_every_key_exactly_once(spark, sa
 
 
 def test_a_late_record_withdraws_an_alert_and_a_punctual_one_leaves_earlier_days_alone(spark, store, tmp_path):
-    def deliver(*times):
+    def deliver(*times, now="12:30"):
         add_file(tmp_path, PRICE_FEED, [record(0, time) for time in times])
-        await_all(feed.start_item_silences(store, DataFolder(spark, str(tmp_path)).stream(PRICE_FEED), SETTINGS))
-        return values(feed.silence_alerts(store, at("12:30")), "last_seen", "resumed_at")
+        await_all(feed.start_item_silences(store, DataFolder(spark, str(tmp_path)).stream(PRICE_FEED)))
+        return values(feed.silence_alerts(store, at(now)), "last_seen", "resumed_at")
 
     assert deliver("07:00", "10:00", "12:00") == [(at("07:00"), at("10:00")), (at("10:00"), at("12:00"))]
     assert deliver("11:00") == [(at("07:00"), at("10:00"))]
     settled = store.table(feed.ACTIVE_STRETCHES).version().parts_of(["2024-01-15"])
-    assert deliver("2024-01-17") == [(at("07:00"), at("10:00")), (at("12:00"), at("2024-01-17"))]
+    alerts = deliver("2024-01-17", now="2024-01-17 00:30")
+    assert alerts == [(at("07:00"), at("10:00")), (at("12:00"), at("2024-01-17"))]
     assert store.table(feed.ACTIVE_STRETCHES).version().parts_of(["2024-01-15"]) == settled
 
 
@@ -202,3 +203,61 @@ def test_a_repeating_catalogue_refresh_picks_up_new_responses(spark, store, tmp_
         stream.stop()
     catalog = store.table(ITEM_CATALOG).read()
     assert values(catalog, "name", "created_at", "updated_at") == [("New", at("10:01"), at("11:00"))]
+
+
+def test_catalogue_refresh(rough_delivery):
+    store, data_dir = rough_delivery(
+        [CATALOG_PAYLOADS],
+        [ITEM_CATALOG],
+        lambda store, data: [live.start_catalog_refresh(store, data.stream(CATALOG_PAYLOADS), SETTINGS)],
+    )
+    assert_equals_statement(store.table(ITEM_CATALOG).read(), data_dir, collection_sql.CATALOG_REFRESH)
+
+
+def test_an_old_catalogue_response_that_lands_late_or_again_rolls_nothing_back(spark, store, tmp_path):
+    def deliver(document):
+        add_file(tmp_path, CATALOG_PAYLOADS, [document])
+        documents = DataFolder(spark, str(tmp_path)).stream(CATALOG_PAYLOADS)
+        await_all(live.start_catalog_refresh(store, documents, SETTINGS))
+        return values(store.table(ITEM_CATALOG).read(), "name", "created_at", "updated_at")
+
+    old = response(1, {"1": {"name": "Old"}}, fetched_at="19:00")
+    new = response(2, [{"id": 1, "name": "First"}, {"id": 1, "name": "Last"}], fetched_at="23:00")
+    assert deliver(new) == deliver(new) == [("First", at("23:00"), at("23:00"))]
+    assert deliver(old) == deliver(old) == [("Last", at("19:00"), at("23:00"))]
+
+
+def test_a_record_ahead_of_the_clock_counts_once_the_clock_has_passed_it(spark, store, tmp_path):
+    for times in (["08:00", "11:15", "12:05"], ["12:50"]):
+        add_file(tmp_path, PRICE_FEED, [record(0, time) for time in times])
+        await_all(feed.start_item_silences(store, DataFolder(spark, str(tmp_path)).stream(PRICE_FEED)))
+    assert values(feed.silence_alerts(store, at("11:15"))) == [(1, at("08:00"), None, 195)]
+    for now in ("12:00", "13:00"):
+        assert values(feed.silence_alerts(store, at(now))) == [(1, at("08:00"), at("11:15"), 195)]
+
+
+def test_a_punctual_batch_leaves_the_other_hours_of_the_trend_alone(spark, store, tmp_path):
+    parts = []
+    for times in (["09:00", "10:00"], ["10:05"], ["10:10"]):
+        add_file(tmp_path, PRICE_FEED, [record(0, time) for time in times])
+        await_all(feed.start_hourly_trend(store, DataFolder(spark, str(tmp_path)).stream(PRICE_FEED)))
+        parts.append(set(store.table(feed.HOURLY_TREND).version().parts))
+    trend = store.table(feed.HOURLY_TREND)
+    assert values(trend.read(), "hour", "intervals") == [(at("09:00"), 1), (at("10:00"), 3)]
+    assert values(trend.read_parts([*parts[1] & parts[2]]), "hour") == [(at("09:00"),)]
+
+
+def test_errors_carry_over_days_and_a_collector_added_later_is_monitored(spark, store, tmp_path):
+    def deliver(events):
+        add_file(tmp_path, COLLECTOR_EVENTS, events)
+        await_all(errors.start_error_state(store, DataFolder(spark, str(tmp_path)).stream(COLLECTOR_EVENTS)))
+        return values(state.read(), "collector_name", "consecutive_errors")
+
+    state = store.table(COLLECTOR_STATE)
+    state.append(frame(spark, COLLECTOR_STATE, [collector("a")]))
+    assert deliver([event(1, "error", "2024-01-13"), event(2, "error", "2024-01-14")]) == [("a", 2)]
+    state.append(frame(spark, COLLECTOR_STATE, [collector("b", consecutive_errors=1)]))
+    assert deliver([event(3, "error", "10:00"), event(4, "error", "10:00", "b")]) == [("a", 3), ("b", 2)]
+    # A punctual batch needs none of the earlier days.
+    store.table(errors.HOURLY_OUTCOMES).drop_days(["2024-01-13", "2024-01-14"])
+    assert deliver([event(5, "error", "11:00")]) == [("a", 4), ("b", 2)]

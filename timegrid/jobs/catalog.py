@@ -6,7 +6,7 @@ import logging
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from timegrid.jobs.errors import log_faults
@@ -34,6 +34,9 @@ def merge_entries(catalog: DataFrame, parsed: DataFrame) -> DataFrame:
 
     An item ends up with its last named entry. The exception is an item that only the document introducing it
     mentions: inserting keeps the first of that document's entries.
+
+    ``catalog`` has its provenance columns, from which a row's own first and last mention are rebuilt. So documents
+    may come in any order and any number of times. A row that no document has written gives way to any.
     """
     entry = F.struct(*DOCUMENT_ORDER, "position", F.struct(*ITEM_ATTRIBUTES).alias("attributes"))
     mentions = (
@@ -42,24 +45,34 @@ def merge_entries(catalog: DataFrame, parsed: DataFrame) -> DataFrame:
         .groupBy("item_id")
         .agg(F.min(entry).alias("first"), F.max(entry).alias("last"))
     )
-    attributes = """CASE WHEN last IS NULL THEN stored
-                         WHEN stored IS NULL AND first.payload_id = last.payload_id THEN first.attributes
-                         ELSE last.attributes END"""
+
+    def remembered(time: str, payload: str, attributes: str) -> Column:
+        fields = f"{time} AS fetched_at, {payload} AS payload_id, 0 AS position, {attributes} AS attributes"
+        return F.when(F.isnotnull(payload), F.expr(f"struct({fields})"))
+
+    is_given = F.expr("stored IS NOT NULL AND created_by IS NULL")
+    first = F.when(~is_given, F.least("first", remembered("created_at", "created_by", "stored")))
+    last = F.greatest("last", remembered("updated_at", "updated_by", "coalesce(passed_over, stored)"))
+    attributes = "if(first.payload_id = last.payload_id, first.attributes, coalesce(last.attributes, stored))"
     return (
-        catalog.select("item_id", F.struct(*ITEM_ATTRIBUTES).alias("stored"), "created_at", "updated_at")
+        catalog.withColumn("stored", F.struct(*ITEM_ATTRIBUTES))
         .join(mentions, "item_id", "full")
+        .withColumns({"first": first, "last": last})
         .withColumn("attributes", F.expr(attributes))
         .selectExpr(
             "item_id",
             "attributes.*",
-            "coalesce(created_at, first.fetched_at) AS created_at",
+            "coalesce(first.fetched_at, created_at) AS created_at",
             "coalesce(last.fetched_at, updated_at) AS updated_at",
+            "first.payload_id AS created_by",
+            "last.payload_id AS updated_by",
+            "nullif(last.attributes, attributes) AS passed_over",
         )
     )
 
 
 def document_counts(catalog: DataFrame, parsed: DataFrame) -> DataFrame:
-    """For each usable document: its entries that add an item, update one, or are dropped for lack of id or name."""
+    """For each usable document, given once: its entries that add an item, update one, or lack an id or a name."""
     entries = checkpointed(
         parsed.where("fault IS NULL")
         .selectExpr(*DOCUMENT_ORDER, "explode_outer(entries) AS entry")

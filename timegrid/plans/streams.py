@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from timegrid.plans.defaults import AS_OF, reporting_grid, working_store
 from timegrid.schemas import COLLECTION_ERRORS, COLLECTOR_EVENTS, COLLECTOR_STATE, PRICE_FEED
-from timegrid.settings import Settings
 from timegrid.sources.tables import DataFolder
 from timegrid.streaming import errors, feed
 from timegrid.streaming.runner import await_all
@@ -55,5 +54,5 @@ def stream_hourly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_item_silences(spark: SparkSession, data_dir: str, *, now: datetime = AS_OF) -> DataFrame:
     """Every time that the feed brought no price of an item for more than an hour."""
     store, records = working_store(spark, data_dir), DataFolder(spark, data_dir).stream(PRICE_FEED)
-    await_all(feed.start_item_silences(store, records, Settings(fixed_time=now)))
+    await_all(feed.start_item_silences(store, records))
     return feed.silence_alerts(store, now)

@@ -60,7 +60,7 @@ def start_feed_monitors(
         feed_streams.start_interval_counts(store, feed, every=every),
         feed_streams.start_skipped_intervals(store, feed, grid, every=every),
         feed_streams.start_hourly_trend(store, feed, every=every),
-        feed_streams.start_item_silences(store, feed, settings, every=every),
+        feed_streams.start_item_silences(store, feed, every=every),
     ]
 
 

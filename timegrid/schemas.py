@@ -146,6 +146,8 @@ ITEM_CATALOG = TableSpec(
     "item_catalog",
     {"item_id": "bigint", **ITEM_ATTRIBUTES, "created_at": "timestamp", "updated_at": "timestamp"},
     key=("item_id",),
+    # The responses that created and last updated a row, and the latter's last entry if an earlier one was stored.
+    provenance={"created_by": "bigint", "updated_by": "bigint", "passed_over": f"struct<{ddl(ITEM_ATTRIBUTES)}>"},
 )
 
 COLLECTOR_STATE = TableSpec(
@@ -207,6 +209,7 @@ DATA_GAPS = TableSpec(
         "last_error_message": "string",
     },
     key=("gap_id",),
+    split_by="gap_start",
 )
 
 COLLECTION_ERRORS = TableSpec(

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from timegrid.analytics.collectors import MAX_CONSECUTIVE_ERRORS
 from timegrid.functions.errors import effective_category
-from timegrid.functions.times import HOUR, time_bucket
+from timegrid.functions.times import HOUR, instant, time_bucket
 from timegrid.jobs.state import EVENT_ORDER, assign
 from timegrid.operators.keyed import without_stored
 from timegrid.operators.scans import with_carried_value
@@ -31,7 +31,7 @@ HOURLY_ERROR_COUNTS = TableSpec(
     key=("error_category", "error_hour"),
 )
 
-# The collector state as it was when the stream of outcomes first started.
+# Each collector's state as it was when the stream of outcomes first saw it.
 STARTING_STATE = replace(COLLECTOR_STATE, name="starting_state")
 OUTCOMES = TableSpec(
     "collector_outcomes",
@@ -59,6 +59,13 @@ HOURLY_OUTCOMES = TableSpec(
     key=("collector_name", "hour"),
     split_by="hour",
 )
+# Per collector, one summary of all its hours ``before`` a midnight.
+EARLIER_OUTCOMES = TableSpec(
+    "earlier_outcomes",
+    {**HOURLY_OUTCOMES.columns, "before": "timestamp"},
+    key=("collector_name", "before"),
+    split_by="before",
+)
 
 
 def start_error_intake(store: Store, errors: DataFrame, every: timedelta | None = None) -> list[StreamingQuery]:
@@ -83,15 +90,14 @@ def start_error_intake(store: Store, errors: DataFrame, every: timedelta | None
 def start_error_state(
     store: Store, events: DataFrame, max_errors: int = MAX_CONSECUTIVE_ERRORS, every: timedelta | None = None
 ) -> StreamingQuery:
-    """Keep the error counter, last error and error status of the collectors known at the first start.
+    """Keep the error counter, last error and error status of the collectors in the state table.
 
     A late success can split a streak and so withdraw an error status, which a running counter could not undo.
-    So the events are stored, the hours that a batch touches are summarised afresh, and the summaries are folded.
+    So the events are stored, the hours that a batch touches are summarised afresh, and the summaries are folded
+    from the batch's first day on.
     """
     state, starting = store.table(COLLECTOR_STATE), store.table(STARTING_STATE)
     outcomes, hourly = store.table(OUTCOMES), store.table(HOURLY_OUTCOMES)
-    if not starting.exists():
-        starting.replace(state.read())
     assignments = {
         "status": "if(change.is_tripped, 'error', if(status = 'error', change.starting_status, status))",
         "consecutive_errors": "change.consecutive_errors",
@@ -103,10 +109,16 @@ def start_error_state(
         hours = Footprint.of(rows, "occurred_at").widened(HOUR)
         if not hours.spans:
             return
+        newcomers = state.read().join(starting.read(), "collector_name", "left_anti")
+        if not newcomers.isEmpty():
+            starting.append(newcomers)
+        first_day = min(hours.days)
+        earlier = _summaries_before(store, first_day)
         outcomes.extend(lambda stored: without_stored(rows.distinct(), hours.cut(stored), OUTCOMES.key), hours.days)
         hourly.upsert(summarise_hours(hours.cut(outcomes.read(hours.days))), hours.days)
         affected = starting.read().join(rows.select("collector_name").distinct(), "collector_name", "left_semi")
-        changes = fold_hours(hourly.read(), affected, max_errors)
+        later = hourly.read([day for day in hourly.days() if day >= first_day])
+        changes = fold_hours(earlier.unionByName(later), affected, max_errors)
         state.rewrite(lambda stored: assign(stored, changes, assignments))
 
     relevant = events.where("kind IN ('error', 'success')").selectExpr(
@@ -139,24 +151,50 @@ def summarise_hours(outcomes: DataFrame) -> DataFrame:
     )
 
 
-def fold_hours(hours: DataFrame, starting_state: DataFrame, max_errors: int) -> DataFrame:
-    """Per collector with events: its final counter and last error, and whether the counter ever passed the limit."""
+def merge_hours(hours: DataFrame) -> DataFrame:
+    """Reduce each collector's summaries to a single one of the same form, dated at its last hour."""
     earlier = Window.partitionBy("collector_name").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
     since_success = Window.partitionBy("collector_name", "earlier_resets").orderBy("hour")
-    starting = starting_state.selectExpr(
-        "collector_name", "status AS starting_status", "coalesce(consecutive_errors, 0) AS starting_errors"
-    )
-    carried = F.coalesce(F.last("errors_after_last_success", ignorenulls=True).over(earlier), "starting_errors")
-    peak = "greatest(if(leading_errors > 0, before_success, 0), longest_after_success)"
+    # Null up to the collector's first success, and so is the streak that it adds up to.
+    carried = F.last("errors_after_last_success", ignorenulls=True).over(earlier)
     return (
-        hours.join(starting, "collector_name")
-        .withColumns({"earlier_resets": F.count("errors_after_last_success").over(earlier), "carried": carried})
-        .withColumn("before_success", F.col("carried") + F.sum("leading_errors").over(since_success))
-        .groupBy("collector_name", "starting_status")
+        hours.withColumns({"earlier_resets": F.count("errors_after_last_success").over(earlier), "carried": carried})
+        .withColumn("streak", F.col("carried") + F.sum("leading_errors").over(since_success))
+        .groupBy("collector_name")
         .agg(
-            (F.max(F.expr(peak)) > max_errors).alias("is_tripped"),
-            F.expr("max_by(coalesce(errors_after_last_success, before_success), hour) AS consecutive_errors"),
+            F.max("hour").alias("hour"),
+            F.expr("sum(nvl2(streak, 0, leading_errors)) AS leading_errors"),
+            F.expr("max(greatest(streak, longest_after_success)) AS longest_after_success"),
+            F.expr("max_by(coalesce(errors_after_last_success, streak), hour) AS errors_after_last_success"),
             F.max_by("last_error_message", "hour").alias("last_error_message"),
             F.max_by("last_error_at", "hour").alias("last_error_at"),
         )
     )
+
+
+def fold_hours(hours: DataFrame, starting_state: DataFrame, max_errors: int) -> DataFrame:
+    """Per collector with events: its final counter and last error, and whether the counter ever passed the limit."""
+    starting = starting_state.selectExpr(
+        "collector_name", "status AS starting_status", "coalesce(consecutive_errors, 0) AS starting_errors"
+    )
+    first_streak = "starting_errors + leading_errors"
+    return starting.join(merge_hours(hours), "collector_name").selectExpr(
+        "collector_name",
+        "starting_status",
+        f"greatest(if(leading_errors > 0, {first_streak}, 0), longest_after_success) > {max_errors} AS is_tripped",
+        f"coalesce(errors_after_last_success, {first_streak}) AS consecutive_errors",
+        "last_error_message",
+        "last_error_at",
+    )
+
+
+def _summaries_before(store: Store, day: str) -> DataFrame:
+    """Return each collector's summary of the hours before ``day``, and drop those that a change to it outdates."""
+    earlier, hourly = store.table(EARLIER_OUTCOMES), store.table(HOURLY_OUTCOMES)
+    earlier.drop_days([later for later in earlier.days() if later > day])
+    nearest = max(earlier.days(), default="")
+    if nearest != day:
+        since = hourly.read([between for between in hourly.days() if nearest <= between < day])
+        merged = merge_hours(earlier.read([nearest]).drop("before").unionByName(since))
+        earlier.append(merged.withColumn("before", instant(datetime.fromisoformat(f"{day}T00:00Z"))))
+    return earlier.read([day]).drop("before")

@@ -21,7 +21,6 @@ from timegrid.jobs.history import merge_first_writers, rows_from_feed, time_rang
 from timegrid.operators.grid import Grid
 from timegrid.schemas import PRICES, TableSpec
 from timegrid.session import cached
-from timegrid.settings import Settings
 from timegrid.store import UNDATED, Footprint, MicroBatch, Store
 from timegrid.streaming.runner import start_stream
 
@@ -129,7 +128,8 @@ def start_skipped_intervals(
 def start_hourly_trend(store: Store, feed: DataFrame, every: timedelta | None = None) -> StreamingQuery:
     """Keep each item's hourly price and volume, counting only the first delivered record of each interval.
 
-    The first records are stored, and the hours that a batch touches are computed from them afresh.
+    The first records are stored, and the hours that a batch touches are computed from them afresh. They are
+    written apart from the other hours, so the next batch of the same hour replaces only them.
     """
     records, trend = store.table(TREND_RECORDS), store.table(HOURLY_TREND)
 
@@ -146,22 +146,22 @@ def start_hourly_trend(store: Store, feed: DataFrame, every: timedelta | None =
                 F.sum(total_volume()).alias("volume"),
             )
         )
-        trend.upsert(recomputed, footprint.days)
+        touched = replace(footprint.widened(HOUR), column="hour")
+        trend.patch(touched.cut, lambda stored: stored.where(~touched.holds()), footprint.days, added=recomputed)
 
     return start_stream(store, HOURLY_TREND.name, rows_from_feed(feed), apply, every)
 
 
 def start_item_silences(
-    store: Store, feed: DataFrame, settings: Settings, silence: timedelta = HOUR, every: timedelta | None = None
+    store: Store, feed: DataFrame, silence: timedelta = HOUR, every: timedelta | None = None
 ) -> StreamingQuery:
-    """Keep the table from which ``silence_alerts`` reads. Records at or ahead of the clock are ignored.
+    """Keep the table from which ``silence_alerts`` reads. It takes every record, even one ahead of the clock.
 
     A record can only change stretches that resume after it, so a punctual batch rewrites no earlier day.
     """
     stretches = store.table(ACTIVE_STRETCHES)
 
-    def apply(rows: DataFrame, _: MicroBatch) -> None:
-        sightings = rows.where(F.col("ts") < instant(settings.now()))
+    def apply(sightings: DataFrame, _: MicroBatch) -> None:
         batch_days = stretches.days_of(sightings.selectExpr("ts AS resumed_at"))
         if not batch_days:
             return
@@ -178,11 +178,15 @@ def start_item_silences(
 
 
 def silence_alerts(store: Store, now: datetime, silence: timedelta = HOUR) -> DataFrame:
-    """Every silence of an item that lasted, or has by ``now`` lasted, more than ``silence``."""
+    """Every silence of an item that lasted, or has by ``now`` lasted, more than ``silence``.
+
+    A record counts only once ``now`` has passed its time, so one that came early ends no silence before then.
+    """
     until = F.coalesce("resumed_at", instant(now))
     return (
         store.table(ACTIVE_STRETCHES)
         .read()
+        .withColumn("resumed_at", F.when(F.col("resumed_at") < instant(now), F.col("resumed_at")))
         .where(elapsed("last_seen", until, silence) > 1)
         .select("item_id", "last_seen", "resumed_at", elapsed("last_seen", until).alias("silent_minutes"))
     )

@@ -112,7 +112,7 @@ def start_catalog_refresh(
 ) -> StreamingQuery:
     """Refresh the catalogue from the responses that have come since the last time: once, or at every interval.
 
-    Each refresh overwrites the one before, so responses are ordered by their time of fetching only within a refresh.
+    Responses take effect in the order of fetching, even if one lands late or a second time.
     """
     status = "running" if every else "stopped"
 
