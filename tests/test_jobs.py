@@ -10,6 +10,7 @@ from tests.builders import at, collector, event, frame, item, price, record, res
 from tests.comparison import assert_same_rows, run_sql
 from tests.odd_market import OddMarket
 from timegrid import schemas
+from timegrid.analytics.backfill import progress
 from timegrid.functions.times import SLOT
 from timegrid.jobs import backup, bootstrap, catalog, errors, gaps, history, maintenance, quarantine, snapshot, state
 from timegrid.jobs.backfill import run_backfill
@@ -255,7 +256,7 @@ def test_compaction_orders_old_days_changes_no_row_and_is_due_again_after_a_late
 
     assert [maintenance.compact_old_days(table, now) for _ in range(2)] == [["2024-01-15"], []]
     assert stored(store, PRICES) == before
-    assert values(maintenance.day_sizes(table), "files", "record_count") == [(1, 1), (1, 6)]
+    assert [(len(rows.inputFiles()), rows.count()) for rows in map(table.read, zip(table.days()))] == [(1, 1), (1, 6)]
     in_file_order = [(row["item_id"], row["ts"].minute) for row in table.read(["2024-01-15"]).toArrow().to_pylist()]
     assert in_file_order == [(1, 10), (1, 5), (1, 0), (2, 10), (2, 5), (2, 0)]
     fill(store, PRICES, [price("23:00")])
@@ -286,3 +287,35 @@ def test_a_fingerprint_notices_a_value_that_moved_to_a_null_neighbour(spark):
     high_only, low_only = price("10:00", high=5, low=None), price("10:00", high=None, low=5)
     first, second = (values(backup.fingerprint(frame(spark, PRICES, [row]))) for row in (high_only, low_only))
     assert first != second
+
+
+def test_a_backfill_that_fails_keeps_its_finished_days_and_the_next_one_goes_on(spark, store, monkeypatch):
+    def fail_on_the_second_stretch(table, rows, footprint, expected_rows):
+        if "2024-01-10" in footprint.days:
+            raise RuntimeError("made-up crash")
+        return history.insert_first_writers(table, rows, footprint, expected_rows)
+
+    settings, times = Settings(backfill_months=1, fixed_time=NOW), [at(f"2024-01-{day} 12:00") for day in (10, 14)]
+    responses = [response(number, ONE_PRICE, mode="backfill", requested_ts=ts) for number, ts in enumerate(times)]
+    documents = frame(spark, INTERVAL_PAYLOADS, responses)
+    fill(store, PRICES, [price("10:00")])
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError, match="made-up crash"):
+        patched.setattr("timegrid.jobs.backfill.insert_first_writers", fail_on_the_second_stretch)
+        run_backfill(store, documents, settings, stretch_responses=1)
+    assert store.table(PRICES).days() == ["2024-01-14", "2024-01-15"]
+
+    result = run_backfill(store, documents, settings, stretch_responses=1)
+    assert stored(store, PRICES, "ts") == [(ts,) for ts in (*times, at("10:00"))]
+    assert stored(store, BACKFILL_RUNS, "status", "position_ts", "intervals_processed", "items_processed") == [
+        ("completed", at("2023-12-16 00:05"), progress(result.plan, documents).first().processed, 1),
+        ("error", at("2024-01-14"), 1, 1),
+    ]
+
+
+def test_closing_a_gap_leaves_the_other_days_of_the_register_alone(store):
+    starts = {1: at("2024-01-14"), 2: at("10:00")}
+    fill(store, DATA_GAPS, [{"gap_id": key, "gap_start": start, "status": "open"} for key, start in starts.items()])
+    untouched = store.table(DATA_GAPS).version().parts_of(["2024-01-14"])
+    gaps.mark_filled(store, [2], "operator", NOW)
+    assert stored(store, DATA_GAPS, "gap_id", "status") == [(1, "open"), (2, "filled")]
+    assert store.table(DATA_GAPS).version().parts_of(["2024-01-14"]) == untouched != []

@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from timegrid.analytics.gap_coverage import rows_in_gaps, with_missing_counts
 from timegrid.analytics.gaps import unregistered_gaps
 from timegrid.functions.times import instant
-from timegrid.jobs.history import insert_first_writers, rows_from_feed, time_range
+from timegrid.jobs.history import WRITE_ORDER, insert_first_writers, rows_from_feed, time_range
 from timegrid.operators.grid import Grid
-from timegrid.operators.keyed import with_serial_number
+from timegrid.operators.keyed import first_per_key, with_serial_number
 from timegrid.schemas import DATA_GAPS, PRICES
 from timegrid.session import checkpointed, run_together
-from timegrid.store import Footprint, Store
+from timegrid.store import UNDATED, Footprint, Store, Table
 
 DETECTOR = "gap_detection"
 FILLER = "gap_refill"
@@ -70,11 +70,13 @@ def refill_gaps(store: Store, feed: DataFrame, now: datetime) -> DataFrame:
     def add_covering_records() -> None:
         footprint = Footprint.of(delivered)
         if footprint.spans:
-            insert_first_writers(history, rows_in_gaps(delivered, gaps, *footprint.extent), footprint)
+            # After this, even an item that is delivered in every batch has at most 64 rows under one join key.
+            firsts = first_per_key(delivered, PRICES.key, WRITE_ORDER)
+            insert_first_writers(history, rows_in_gaps(firsts, gaps, *footprint.extent), footprint)
 
     # The register is written last, so that no gap counts as filled before its rows are stored.
     settled, _ = run_together(store.spark, partial(checkpointed, settled), add_covering_records)
-    register.upsert(settled)
+    register.upsert(settled, _days_holding(register, settled))
     return settled
 
 
@@ -83,7 +85,13 @@ def mark_filled(store: Store, gap_ids: Collection[int], filled_by: str, now: dat
     closing = {"status": F.lit("filled"), "filled_at": instant(now), "filled_by": F.lit(filled_by)}
     is_closed = F.col("gap_id").isin(*gap_ids)
     changes = {name: F.when(is_closed, value).otherwise(F.col(name)) for name, value in closing.items()}
-    store.table(DATA_GAPS).rewrite(lambda register: register.withColumns(changes))
+    register = store.table(DATA_GAPS)
+    register.rewrite(lambda gaps: gaps.withColumns(changes), _days_holding(register, register.read().where(is_closed)))
+
+
+def _days_holding(register: Table, gaps: DataFrame) -> set[str]:
+    """The days on which the gaps start. A register that was stored unsplit has all its rows in the undated part."""
+    return {UNDATED, *register.days_of(gaps)}
 
 
 def _first_free_id(register: DataFrame) -> int:

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from timegrid.analytics.collectors import restart_time
+from timegrid.functions.times import from_micros, instant
 from timegrid.jobs.errors import log_faults
 from timegrid.jobs.history import insert_first_writers, rows_from_documents, stored_time_range
 from timegrid.jobs.state import save_positions
+from timegrid.operators.keyed import salted_join
 from timegrid.schemas import COLLECTOR_STATE, PRICES
 from timegrid.session import cached, checkpointed, run_together
 from timegrid.settings import Settings
@@ -30,13 +32,10 @@ def replay_with_overlap(store: Store, interval_documents: DataFrame, settings: S
     _, newest = stored_time_range(history)
     saved = store.table(COLLECTOR_STATE).read().select("collector_name", "last_processed_timestamp")
     restart = restart_time("last_processed_timestamp", newest or F.lit(None), settings.restart_overlap)
-
-    def with_restart_time(rows: DataFrame) -> DataFrame:
-        return rows.join(saved, "collector_name", "left").withColumn("restart_ts", restart)
-
     live = interval_documents.where("mode = 'live'")
-    is_replayed = "requested_ts IS NOT NULL AND (restart_ts IS NULL OR requested_ts > restart_ts)"
-    replayed = with_restart_time(live).where(is_replayed)
+    collectors = live.select("collector_name").distinct().join(saved, "collector_name", "left")
+    restarts = checkpointed(collectors.select("collector_name", restart.alias("restart_ts")))
+    replayed = _requested_after_restart(live, restarts)
     with cached(parse_interval_documents(replayed, settings.strict_time_zones).drop("body")) as parsed:
         footprint = Footprint.of(parsed.where("fault IS NULL"))
         added, _ = run_together(
@@ -45,8 +44,7 @@ def replay_with_overlap(store: Store, interval_documents: DataFrame, settings: S
             lambda: log_faults(store, parsed, INTERVAL_ENDPOINT),
         )
         report = checkpointed(
-            with_restart_time(live.select("collector_name").distinct())
-            .join(_tally(parsed, history.read_parts(added)), "collector_name", "left")
+            restarts.join(_tally(parsed, history.read_parts(added)), "collector_name", "left")
             .fillna(0)
             .selectExpr(
                 "collector_name",
@@ -61,6 +59,16 @@ def replay_with_overlap(store: Store, interval_documents: DataFrame, settings: S
     return report
 
 
+def _requested_after_restart(live: DataFrame, restarts: DataFrame) -> DataFrame:
+    """The earliest restart cuts the scan. Only ids meet their collector, which may be the same for all of them."""
+    (earliest,) = restarts.selectExpr("if(count(restart_ts) = count(*), unix_micros(min(restart_ts)), NULL)").first()
+    requested = F.col("requested_ts")
+    recent = live.where(requested.isNotNull() if earliest is None else requested > instant(from_micros(earliest)))
+    requests = recent.select("payload_id", "collector_name", "requested_ts")
+    placed = salted_join(requests, restarts, ["collector_name"], spread_by="payload_id")
+    return recent.join(placed.where("restart_ts IS NULL OR requested_ts > restart_ts"), "payload_id", "left_semi")
+
+
 def _tally(parsed: DataFrame, added_rows: DataFrame) -> DataFrame:
     """Per collector: its documents, their records, those that were added, and its last interval with a record."""
     inserted = added_rows.groupBy(F.col("source_id").alias("payload_id")).agg(F.count("*").alias("inserted"))
