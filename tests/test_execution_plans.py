@@ -1,10 +1,13 @@
 """Properties of the physical plans that decide whether a query scales."""
 
+import re
+
 import pytest
 
-from tests.builders import frame, price
+from tests.builders import frame, price, values
 from timegrid.operators.keyed import first_per_key, without_stored
 from timegrid.plans import documents, errors, fleet, gaps, learning, market, monitoring, storage
+from timegrid.plans.defaults import read_end_days
 from timegrid.schemas import PRICES
 
 JOINING_REPORTS = [
@@ -70,3 +73,23 @@ def test_a_recent_report_on_a_store_opens_only_recent_days(spark, store):
     store.table(PRICES).append(frame(spark, PRICES, [price("2024-01-20 10:00"), price("2024-01-30 23:00")]))
     [opened] = monitoring.presence_heatmap(spark, store.root).inputFiles()
     assert "utc_day=2024-01-30" in opened
+
+
+def test_reports_on_the_ends_of_the_history_open_only_the_end_days(spark, store):
+    def opened_days(rows):
+        return sorted({int(re.search(r"utc_day=2024-01-(\d+)", name)[1]) for name in rows.inputFiles()})
+
+    rows = [price(f"2024-01-{day}", item_id) for day in range(10, 20) for item_id in (1, 2)]
+    store.table(PRICES).append(frame(spark, PRICES, rows))
+    assert opened_days(read_end_days(spark, store.root)) == [10, 19]
+    assert opened_days(monitoring.data_freshness(spark, store.root)) == [10, 19]
+    newest = monitoring.newest_rows(spark, store.root)
+    assert opened_days(newest) == [10, 17, 18, 19]
+    assert [ts.day for (ts,) in values(newest, "ts")] == [17, 18, 18, 19, 19]
+
+
+@pytest.mark.parametrize("query", [documents.latest_payload_records, documents.item_id_coverage])
+def test_failed_responses_stop_at_the_scan_and_only_repeated_bodies_are_shuffled(spark, sample_dir, plan_of, query):
+    plan = plan_of(query(spark, sample_dir))
+    assert "EqualTo(http_status,200)" in plan
+    assert plan.count("partial_first(body") == plan.count("BroadcastHashJoin LeftSemi")

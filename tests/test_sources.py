@@ -4,6 +4,7 @@ from datetime import date
 from decimal import Decimal
 
 from tests.builders import add_file, at, frame, price, response, values
+from timegrid.functions.json_values import END_OF_TEXT
 from timegrid.analytics.views import sql_views
 from timegrid.schemas import CATALOG_PAYLOADS, COLLECTION_ERRORS, INTERVAL_PAYLOADS, LATEST_PAYLOADS, PRICES, TableSpec
 from timegrid.sources.body_times import normalize_body_times
@@ -143,3 +144,11 @@ def test_sql_parameters_are_bound_not_pasted(spark):
     query = "SELECT :text AS text, categorize_error(:text) AS category, '{}' AS braces FROM prices"
     found = run_sql(spark, query, {"prices": frame(spark, PRICES, [price("10:00")])}, {"text": hostile})
     assert values(found) == [(hostile, "RESOURCE", "{}")]
+
+
+def test_a_body_cannot_pass_by_imitating_the_end_mark(spark):
+    # Deliberately corrupted bodies, made up for the test.
+    trailers = [f',{{"timestamp":"{END_OF_TEXT}"}}', f',"{END_OF_TEXT}"', ',"end of text"]']
+    forged = documents(spark, ['{"data":{"1":{"avgHighPrice":7}}}' + trailer for trailer in trailers])
+    assert values(parse_interval_documents(forged), "fault") == [("invalid_json",)] * 3
+    assert normalize_body_times(forged).isEmpty()

@@ -6,10 +6,13 @@ casts turn "12" and 12.5 into 12.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-END_OF_TEXT = "end of text"
+# No text can know this mark in advance, and so none can close the array around it with a copy.
+END_OF_TEXT = f"end of text {secrets.token_hex(16)}"
 
 # Options for writing JSON; Spark's default format would cut times to milliseconds.
 EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
@@ -18,12 +21,13 @@ EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone":
 def parse_json(text: Column | str) -> Column:
     """Parse ``text`` into a variant; null unless the whole text is exactly one JSON value.
 
-    The text is read as the first element of an array. Only if nothing trails it is the end mark the second.
+    The text is read as the first element of an array. Only if nothing trails it is the end mark second and last.
     """
     pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_OF_TEXT}"]')))
 
     def first_if_whole(parsed: Column) -> Column:
-        is_whole = F.try_variant_get(parsed, "$[1]", "string") == END_OF_TEXT
+        has_end_mark = F.try_variant_get(parsed, "$[1]", "string") == END_OF_TEXT
+        is_whole = has_end_mark & F.try_variant_get(parsed, "$[2]", "variant").isNull()
         return F.when(is_whole, F.try_variant_get(parsed, "$[0]", "variant"))
 
     # Binding the pair to a lambda argument has it parsed once, not once per use.

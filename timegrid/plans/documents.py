@@ -21,20 +21,21 @@ from timegrid.sources.price_documents import (
     unpack_interval_records,
     unpack_latest_records,
 )
+from timegrid.sources.responses import delivered_once
 
 
 def interval_file_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the five-minute responses as JSON files, read the folder back and unpack it into price records."""
     landing = LandingFolder(spark, work_folder(spark, "landing"))
     landing.land(INTERVAL_PAYLOADS, read_table(spark, data_dir, INTERVAL_PAYLOADS))
-    documents = landing.read(INTERVAL_PAYLOADS).dropDuplicates(["payload_id"])
+    documents = delivered_once(landing.read(INTERVAL_PAYLOADS))
     records = unpack_interval_records(parse_interval_bodies(documents))
     return records.select("payload_id", "item_id", "requested_ts", *PRICE_VALUES)
 
 
 def latest_payload_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current-price responses as records, each with the time of its last trade."""
-    documents = read_table(spark, data_dir, LATEST_PAYLOADS).dropDuplicates(["payload_id"])
+    documents = delivered_once(read_table(spark, data_dir, LATEST_PAYLOADS))
     records = unpack_latest_records(parse_latest_documents(documents))
     return records.select("payload_id", "item_id", "ts", "time_source", "avg_high_price", "avg_low_price")
 
@@ -51,14 +52,15 @@ def payload_time_normalization(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_id_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every item id with where it is known, to spot new and uncatalogued items."""
-    entries = unpack_catalog_entries(parse_catalog_documents(read_table(spark, data_dir, CATALOG_PAYLOADS)))
+    documents = read_table(spark, data_dir, CATALOG_PAYLOADS).where("http_status = 200")
+    entries = unpack_catalog_entries(parse_catalog_documents(documents))
     catalog, prices = read_table(spark, data_dir, ITEM_CATALOG), read_table(spark, data_dir, PRICES)
     return coverage.known_item_ids(entries, catalog, prices)
 
 
 def catalog_refresh_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many entries of each catalogue response are new, known or unusable."""
-    parsed = parse_catalog_documents(read_table(spark, data_dir, CATALOG_PAYLOADS))
+    parsed = parse_catalog_documents(delivered_once(read_table(spark, data_dir, CATALOG_PAYLOADS)))
     return document_counts(read_table(spark, data_dir, ITEM_CATALOG), parsed)
 
 

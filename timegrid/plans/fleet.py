@@ -7,17 +7,15 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from timegrid.analytics import backfill, collectors
-from timegrid.jobs.history import time_range
 from timegrid.jobs.runs import track_runs
 from timegrid.jobs.state import save_states, update_states
-from timegrid.plans.defaults import AS_OF, read_table, working_store
+from timegrid.plans.defaults import AS_OF, oldest_time, read_end_days, read_table, working_store
 from timegrid.schemas import (
     BACKFILL_PROGRESS,
     BACKFILL_RUNS,
     COLLECTOR_EVENTS,
     COLLECTOR_STATE,
     INTERVAL_PAYLOADS,
-    PRICES,
 )
 from timegrid.settings import Settings
 
@@ -38,8 +36,7 @@ def collector_state_guarded_update(spark: SparkSession, data_dir: str) -> DataFr
 
 def resume_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each collector's saved position against the stored data, and where it can safely restart."""
-    state, prices = read_table(spark, data_dir, COLLECTOR_STATE), read_table(spark, data_dir, PRICES)
-    return collectors.resume_positions(state, prices)
+    return collectors.resume_positions(read_table(spark, data_dir, COLLECTOR_STATE), read_end_days(spark, data_dir))
 
 
 def collector_status(spark: SparkSession, data_dir: str, *, now: datetime = AS_OF) -> DataFrame:
@@ -103,5 +100,4 @@ def unfinished_backfill_progress(spark: SparkSession, data_dir: str, *, now: dat
 
 
 def _plan(spark: SparkSession, data_dir: str, settings: Settings) -> backfill.BackfillPlan:
-    oldest, _ = time_range(read_table(spark, data_dir, PRICES))
-    return backfill.BackfillPlan.behind(oldest, settings)
+    return backfill.BackfillPlan.behind(oldest_time(spark, data_dir), settings)

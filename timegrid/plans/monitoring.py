@@ -11,7 +11,7 @@ from timegrid.analytics.views import sql_views
 from timegrid.functions.times import DAY, HOUR, MINUTE, WEEK, micros, start_of
 from timegrid.jobs.summaries import HOURLY_ITEM_SKETCHES, record_item_sketches
 from timegrid.operators.grid import Grid
-from timegrid.plans.defaults import AS_OF, read_table, reporting_grid, working_store
+from timegrid.plans.defaults import AS_OF, read_end_days, read_table, reporting_grid, working_store
 from timegrid.schemas import ITEM_CATALOG, PRICE_FEED, PRICES
 from timegrid.sources.sql import run_sql
 
@@ -97,7 +97,7 @@ def store_totals(spark: SparkSession, data_dir: str, *, now: datetime = AS_OF) -
 
 def data_freshness(spark: SparkSession, data_dir: str, *, now: datetime = AS_OF) -> DataFrame:
     """The age of the newest row, with its status tier."""
-    return health.freshness(read_table(spark, data_dir, PRICES), now)
+    return health.freshness(read_end_days(spark, data_dir), now)
 
 
 def recent_activity(spark: SparkSession, data_dir: str, *, now: datetime = AS_OF) -> DataFrame:
@@ -110,9 +110,9 @@ def insert_rate(spark: SparkSession, data_dir: str, *, now: datetime = AS_OF) ->
     return health.insert_rate(read_table(spark, data_dir, PRICES), now)
 
 
-def newest_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def newest_rows(spark: SparkSession, data_dir: str, *, limit: int = 5) -> DataFrame:
     """The five newest rows of the history."""
-    return health.newest_rows(read_table(spark, data_dir, PRICES))
+    return health.newest_rows(read_end_days(spark, data_dir, limit), limit)
 
 
 def monitoring_cycle(

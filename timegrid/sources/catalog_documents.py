@@ -33,14 +33,13 @@ _TYPE_CONDITIONS = {
 
 
 def parse_catalog_documents(documents: DataFrame) -> DataFrame:
-    """Validate catalogue responses, each ``payload_id`` once.
+    """Validate catalogue responses without a shuffle; copies of a document give copies of its entries.
 
     Replaces ``body`` by ``fault`` (null if the document is usable) and ``entries``: the typed entries of a usable
     document, in order. An array entry whose id is 0 or missing has a null ``item_id``.
     """
     shapes = (
-        documents.dropDuplicates(["payload_id"])
-        .withColumn("document", evaluated_once(json_values.parse_json(delivered_body())))
+        documents.withColumn("document", evaluated_once(json_values.parse_json(delivered_body())))
         .withColumn("listed", evaluated_once(F.try_variant_get("document", "$", f"array<{_ENTRY}>")))
         .withColumn("keyed", evaluated_once(F.try_variant_get("document", "$", f"map<string, {_ENTRY}>")))
         .selectExpr("*", "coalesce(listed, map_values(keyed)) AS raw", "map_keys(keyed) AS keys")

@@ -112,7 +112,7 @@ def _parse_bodies(documents: DataFrame, fields: Sequence[str]) -> DataFrame:
 
     is_well_formed = F.expr(
         f"""_parsed.refused IS NULL AND string(get(_parsed.pair, 1).timestamp) = '{json_values.END_OF_TEXT}'
-            AND forall(map_values(data), entry -> entry IS NOT NULL)"""
+            AND size(_parsed.pair) = 2 AND forall(map_values(data), entry -> entry IS NOT NULL)"""
     ) & F.forall(F.map_keys("data"), json_values.is_item_key)
     document = json_values.parse_json("body")
     body_fault = (

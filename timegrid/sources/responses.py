@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from timegrid.staging import staged
+
 # Each fault, in the order in which it is looked for, with the message that the error log gets for it.
 FAULT_MESSAGES = {
     "no_response": "Connection failed: the source did not answer",
@@ -34,6 +36,17 @@ def delivered_body() -> Column:
     return F.expr("CASE WHEN http_status = 200 THEN body END")
 
 
+def delivered_once(documents: DataFrame) -> DataFrame:
+    """The successful responses, each ``payload_id`` once. Only the bodies of repeated ids are compared.
+
+    The repeated ids are stored first, so that Spark knows their size and can broadcast them if they are few.
+    """
+    delivered = documents.where("http_status = 200")
+    repeated = staged(delivered.groupBy("payload_id").count().where("count > 1").drop("count"), "repeated-ids")
+    copies = delivered.join(repeated, "payload_id", "left_semi").dropDuplicates(["payload_id"])
+    return delivered.join(repeated, "payload_id", "left_anti").unionByName(copies)
+
+
 def evaluated_once(value: Column) -> Column:
     """Wrap a costly expression for ``withColumn`` so that it runs once per row.
 
