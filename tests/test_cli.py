@@ -6,6 +6,7 @@ from pyspark.errors import AnalysisException
 from tests.builders import add_file, at, collector, event, frame, item, price, record, response, values
 from timegrid.cli import main
 from timegrid.collectors import run_collector
+from timegrid.plans.defaults import WORK_FOLDER_SETTING
 from timegrid.schemas import (
     CATALOG_PAYLOADS,
     COLLECTION_ERRORS,
@@ -117,3 +118,20 @@ def test_a_time_without_a_zone_is_refused(capsys):
 def test_every_query_is_listed_with_its_purpose(capsys):
     main(["list"])
     assert "The five newest rows of the history." in capsys.readouterr().out
+
+
+def test_a_query_takes_its_item_period_limit_and_work_folder(spark, store, tmp_path):
+    store.table(ITEM_CATALOG).append(frame(spark, ITEM_CATALOG, [item(1), item(2)]))
+    rows = [price("08:00", 2, 5), price("11:00", 2, 7), *(price(f"11:{minute}0", 1) for minute in range(3))]
+    store.table(PRICES).append(frame(spark, PRICES, rows))
+    run("query", store.root, "item_price_trend", "--item", 2, "--hours", 2, "--output", tmp_path / "trend")
+    assert values(spark.read.parquet(str(tmp_path / "trend")), "avg_price") == [(7.0,)]
+    run("query", store.root, "most_active_items", "--limit", 1, "--output", tmp_path / "top")
+    assert values(spark.read.parquet(str(tmp_path / "top")), "item_id") == [(1,)]
+    with pytest.raises(SystemExit, match="does not take --item"):
+        run("query", store.root, "store_totals", "--item", 2)
+    try:
+        run("query", store.root, "trading_hour_clusters", "--work-folder", tmp_path / "work")
+    finally:
+        spark.conf.unset(WORK_FOLDER_SETTING)
+    assert len(list(tmp_path.glob("work/*/cluster_profiles"))) == 1

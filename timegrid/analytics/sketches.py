@@ -51,11 +51,14 @@ def active_items(hourly_sketches: DataFrame) -> DataFrame:
 def spread_quantiles(prices: DataFrame) -> DataFrame:
     """Each item's 5th, 50th and 95th percentile of the spread, which single mistyped trades do not move.
 
-    Each is a spread that occurred, as long as a double holds it exactly: up to 2**53.
+    Each is a spread that occurred. The sketch rounds those beyond 2**53 to doubles, so they are looked up again.
     """
     spreads = prices.withColumn("spread", spread()).where("spread IS NOT NULL")
     quantiles = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
-    return _with_quantiles(spreads, "item_id", "spread", quantiles, F.count("*").alias("observations"))
+    estimates = _with_quantiles(spreads, "item_id", "spread", quantiles, F.count("*").alias("observations"))
+    rounded = spreads.where(~F.col("spread").between(1 - 2**53, 2**53 - 1)).select("item_id", "spread").distinct()
+    exact = (f"nvl(min(if(double(spread) = double({name}), spread, NULL)), min({name})) {name}" for name in quantiles)
+    return estimates.join(rounded, "item_id", "left").groupBy("item_id", "observations").agg(*map(F.expr, exact))
 
 
 def arrival_lag(feed: DataFrame) -> DataFrame:

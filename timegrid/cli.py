@@ -18,7 +18,7 @@ from timegrid.collectors import COLLECTORS, run_collector
 from timegrid.functions.times import ensure_utc
 from timegrid.jobs import backup
 from timegrid.jobs.bootstrap import set_up
-from timegrid.plans.defaults import read_table
+from timegrid.plans.defaults import WORK_FOLDER_SETTING, read_table
 from timegrid.plans.index import all_queries
 from timegrid.schemas import INPUT_TABLES, STORE_TABLES
 from timegrid.session import build_session
@@ -116,8 +116,16 @@ def _restore(spark: SparkSession, options: argparse.Namespace) -> None:
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made query on a store or a folder of Parquet tables."""
     query = all_queries()[options.name]
-    clock = {"now": options.now or Settings().now()} if "now" in inspect.signature(query).parameters else {}
-    _deliver(query(spark, options.data, **clock), options)
+    accepted = inspect.signature(query).parameters
+    chosen = {"now": options.now or Settings().now()} if "now" in accepted else {}
+    for flag, (name, _, _) in QUERY_OPTIONS.items():
+        if (value := getattr(options, name)) is not None:
+            if name not in accepted:
+                raise SystemExit(f"{options.name} does not take {flag}.")
+            chosen[name] = value
+    if options.work_folder:
+        spark.conf.set(WORK_FOLDER_SETTING, options.work_folder)
+    _deliver(query(spark, options.data, **chosen), options)
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -147,6 +155,21 @@ def _seconds(text: str) -> timedelta:
     return timedelta(seconds=float(text))
 
 
+def _hours(text: str) -> timedelta:
+    return timedelta(hours=float(text))
+
+
+# For each flag of the query command: the queries' parameter, its type and its meaning.
+QUERY_OPTIONS = {
+    "--item": ("item_id", int, "the item to report on"),
+    "--hours": ("lookback", _hours, "how far back from now to look"),
+    "--since": ("start", _instant, "the ISO time at which the report starts"),
+    "--months": ("months", int, "the months to backfill or to retain"),
+    "--limit": ("limit", int, "the length of a ranking"),
+    "--min-price": ("min_price", int, "the price above which rows count"),
+}
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="timegrid", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -181,6 +204,9 @@ def _parser() -> argparse.ArgumentParser:
 
     query, sql = command(_query, "data"), command(_sql, "data")
     query.add_argument("name", choices=all_queries(), metavar="name")
+    for flag, (name, kind, meaning) in QUERY_OPTIONS.items():
+        query.add_argument(flag, dest=name, type=kind, help=meaning)
+    query.add_argument("--work-folder", help="where a query that writes puts its store, with any quarantine tables")
     sql.add_argument("query")
     sql.add_argument("--parameter", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"), help="bind :NAME")
     sql.add_argument("--since", type=_instant, help="start of the range for the time macros, which ends now")

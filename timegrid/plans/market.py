@@ -13,19 +13,26 @@ from timegrid.schemas import ITEM_CATALOG, PRICES
 
 
 def most_active_items(
-    spark: SparkSession, data_dir: str, *, now: datetime = AS_OF, lookback: timedelta = DAY
+    spark: SparkSession, data_dir: str, *, now: datetime = AS_OF, lookback: timedelta = DAY, limit: int = 20
 ) -> DataFrame:
     """The twenty most traded items of the last day, with their mean prices and spread."""
     prices = read_table(spark, data_dir, PRICES, since=now - lookback)
-    return market.most_active(prices, read_table(spark, data_dir, ITEM_CATALOG), now, lookback)
+    return market.most_active(prices, read_table(spark, data_dir, ITEM_CATALOG), now, lookback, limit=limit)
 
 
 def top_spread_items(
-    spark: SparkSession, data_dir: str, *, now: datetime = AS_OF, lookback: timedelta = DAY
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    now: datetime = AS_OF,
+    lookback: timedelta = DAY,
+    min_price: int = 1000,
+    limit: int = 20,
 ) -> DataFrame:
     """The twenty items with the widest relative spread in the last day, where flipping pays best."""
     prices = read_table(spark, data_dir, PRICES, since=now - lookback)
-    return market.widest_spreads(prices, read_table(spark, data_dir, ITEM_CATALOG), now, lookback)
+    items = read_table(spark, data_dir, ITEM_CATALOG)
+    return market.widest_spreads(prices, items, now, lookback, min_price=min_price, limit=limit)
 
 
 def item_price_trend(
@@ -38,19 +45,19 @@ def item_price_trend(
 
 
 def price_volatility(
-    spark: SparkSession, data_dir: str, *, now: datetime = AS_OF, lookback: timedelta = DAY
+    spark: SparkSession, data_dir: str, *, now: datetime = AS_OF, lookback: timedelta = DAY, limit: int = 20
 ) -> DataFrame:
     """The twenty items whose price was least steady in the last day."""
     prices = read_table(spark, data_dir, PRICES, since=now - lookback)
-    return market.most_volatile(prices, read_table(spark, data_dir, ITEM_CATALOG), now, lookback)
+    return market.most_volatile(prices, read_table(spark, data_dir, ITEM_CATALOG), now, lookback, limit=limit)
 
 
 def volume_change(
-    spark: SparkSession, data_dir: str, *, now: datetime = AS_OF, lookback: timedelta = 2 * HOUR
+    spark: SparkSession, data_dir: str, *, now: datetime = AS_OF, lookback: timedelta = 2 * HOUR, limit: int = 20
 ) -> DataFrame:
     """The twenty sharpest rises or falls in an item's volume between the latest hours."""
     prices = read_table(spark, data_dir, PRICES, since=now - lookback)
-    return market.volume_changes(prices, read_table(spark, data_dir, ITEM_CATALOG), now, lookback)
+    return market.volume_changes(prices, read_table(spark, data_dir, ITEM_CATALOG), now, lookback, limit=limit)
 
 
 def hour_of_day_volume(
