@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from timegrid.llm.tables import packed, row_key, unpacked
+from timegrid.llm.tables import row_key, unpacked
 from timegrid.staging import scratch_tables, staged
 
 _WORD = r"[^\x20\x09-\x0D]+"
@@ -27,6 +27,7 @@ def mix_sources(
     total_share: float = 1.0,
     max_repeats: float = 3.0,
     seed: int = 0,
+    carry: Sequence[Column | str] = ("*",),
 ) -> DataFrame:
     """Decide how often to take each document so that the sources' words follow ``weights``.
 
@@ -34,8 +35,8 @@ def mix_sources(
     words; the excess goes to the other sources, again by weight. The result depends on the rows and ``seed`` alone.
 
     A null or blank text has no words. A null source is a source like any other. One without words, or without a
-    positive weight, has a target of 0. Repeated rows are sampled one by one. The added columns replace any of the same
-    names, and all others pass through.
+    positive weight, has a target of 0. Repeated rows are sampled one by one. The added columns replace carried ones of
+    the same names.
 
     Args:
         docs: Rows with ``doc_id``, ``text`` and ``source``.
@@ -44,19 +45,20 @@ def mix_sources(
         total_share: The size of the mix relative to the corpus.
         max_repeats: The most passes over one source.
         seed: Chooses the offsets, and the order among documents of similar size.
+        carry: The columns to pass through. Only these are shuffled, once.
 
     Returns:
-        The documents with ``size`` (words), ``source_size``, the source's ``target`` and the number of ``copies``.
+        Those columns with ``size`` (words), ``source_size``, the source's ``target`` and the number of ``copies``.
     """
     spark = docs.sparkSession
     # A hot source is cut into cells, and only their sums are passed along it. Lanes are ranges of ``draw``, which
     # also orders the rows within one, so their number does not affect the order.
     lanes = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows = packed(
-        docs,
-        source_key=_source_key(),
-        size=F.regexp_count(F.coalesce("text", F.lit("")), F.lit(_WORD)).cast("bigint"),
-        draw=F.xxhash64(F.lit(seed), row_key()),
+    rows = docs.select(
+        F.struct(*carry).alias("row"),
+        _source_key(),
+        F.regexp_count(F.coalesce("text", F.lit("")), F.lit(_WORD)).cast("bigint").alias("size"),
+        F.xxhash64(F.lit(seed), row_key()).alias("draw"),
     ).selectExpr(
         "*",
         f"floor(log2(size + 1) * {_SIZE_CLASSES_PER_DOUBLING}) AS size_class",
@@ -66,13 +68,7 @@ def mix_sources(
         cells = keep(rows.groupBy(*_CELL).agg(F.count("*").alias("documents"), F.sum("size").alias("words")))
         sizes = cells.groupBy("source_key").agg(F.sum("words").alias("source_size"))
         sources = keep(_with_targets(_with_weights(sizes, weights), total_share, max_repeats))
-        # Decimals make the sums exact, so neighbours agree on the boundary between them.
-        offset = F.pmod(F.xxhash64(F.lit(seed), "source_key"), F.lit(10**9)) * F.expr("0.000000001BD")
-        cells = cells.join(sources, "source_key").withColumn(
-            "expected", F.expr("CAST(nvl(try_divide(target, source_size), 0) AS decimal(15, 9))")
-        )
-        before = _sum_before(F.col("documents") * F.col("expected"), ["source_key"], ["size_class", "lane"])
-        cells = staged(cells.withColumn("cell_start", before + offset.cast("decimal(10, 9)")), "mix")
+        cells = staged(_with_cell_starts(cells, sources, seed), "mix")
 
     start = F.col("cell_start") + _sum_before(F.col("expected"), _CELL, ["draw"])
     placed = rows.join(cells, list(_CELL)).withColumn("start", start)
@@ -82,15 +78,31 @@ def mix_sources(
 
 def resample(docs: DataFrame, weights: DataFrame | Sequence[float], **options: float) -> DataFrame:
     """Return every document, with exactly its own columns, as many times as ``mix_sources`` takes it."""
-    shielded = docs.selectExpr("doc_id", "text", "source", "struct(* EXCEPT (text)) AS others")
-    own = (F.col(name) if name.lower() == "text" else F.col("others")[name].alias(name) for name in docs.columns)
-    mixed = mix_sources(shielded, weights, **options)
-    return mixed.withColumn("copy", F.explode(F.array_repeat(F.lit(0), "copies"))).select(*own)
+    mixed = mix_sources(docs, weights, carry=[F.struct("*").alias("document")], **options)
+    return mixed.select(F.inline(F.array_repeat("document", "copies")))
+
+
+def _with_cell_starts(cells: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
+    """Add a document's ``expected`` copies, and where on its source's line each cell starts.
+
+    Decimals make the sums exact, so neighbours agree on the boundary between them.
+    """
+    expected = F.expr("CAST(nvl(try_divide(target, source_size), 0) AS decimal(15, 9))")
+    length = F.col("documents") * F.col("expected")
+    offset = (F.pmod(F.xxhash64(F.lit(seed), "source_key"), F.lit(10**9)) / 10**9).cast("decimal(10, 9)")
+    size_classes = (
+        cells.groupBy("source_key", "size_class")
+        .agg(F.sum("documents").alias("documents"))
+        .join(sources.withColumn("expected", expected), "source_key")
+        .withColumn("class_start", offset + _sum_before(length, ["source_key"], ["size_class"]))
+    )
+    placed = cells.join(size_classes.drop("documents"), ["source_key", "size_class"])
+    return placed.withColumn("cell_start", F.col("class_start") + _sum_before(length, _CELL[:2], ["lane"]))
 
 
 def _source_key() -> Column:
     """The source as a value that is never null, and sorts a null source last."""
-    return F.struct(F.isnull("source").alias("is_null"), F.coalesce("source", F.lit("")).alias("name"))
+    return F.expr("coalesce('0' || source, '1') AS source_key")
 
 
 def _sum_before(value: Column, group: Sequence[str], order: Sequence[str]) -> Column:
@@ -100,7 +112,7 @@ def _sum_before(value: Column, group: Sequence[str], order: Sequence[str]) -> Co
 
 def _with_weights(sizes: DataFrame, weights: DataFrame | Sequence[float]) -> DataFrame:
     if isinstance(weights, DataFrame):
-        given = weights.groupBy(_source_key().alias("source_key")).agg(F.sum("weight").alias("weight"))
+        given = weights.groupBy(_source_key()).agg(F.sum("weight").alias("weight"))
         weighted = sizes.join(given, "source_key", "left")
     else:
         turn = (F.row_number().over(Window.orderBy("source_key")) - 1) % len(weights)

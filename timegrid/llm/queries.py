@@ -102,7 +102,7 @@ def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix as large as the corpus takes of each document, in at most three passes over any source."""
-    mixed = mix_sources(DataFolder(spark, data_dir).read(DOCUMENTS), SOURCE_WEIGHTS)
+    mixed = mix_sources(DataFolder(spark, data_dir).read(DOCUMENTS), SOURCE_WEIGHTS, carry=["doc_id"])
     return mixed.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken")
 
 
