@@ -128,7 +128,7 @@ def test_a_query_takes_its_item_period_limit_and_work_folder(spark, store, tmp_p
     assert values(spark.read.parquet(str(tmp_path / "trend")), "avg_price") == [(7.0,)]
     run("query", store.root, "most_active_items", "--limit", 1, "--output", tmp_path / "top")
     assert values(spark.read.parquet(str(tmp_path / "top")), "item_id") == [(1,)]
-    with pytest.raises(SystemExit, match="does not take --item"):
+    with pytest.raises(SystemExit, match="does not take item_id"):
         run("query", store.root, "store_totals", "--item", 2)
     try:
         run("query", store.root, "trading_hour_clusters", "--work-folder", tmp_path / "work")

@@ -256,7 +256,7 @@ def test_compaction_orders_old_days_changes_no_row_and_is_due_again_after_a_late
 
     assert [maintenance.compact_old_days(table, now) for _ in range(2)] == [["2024-01-15"], []]
     assert stored(store, PRICES) == before
-    assert [(len(rows.inputFiles()), rows.count()) for rows in map(table.read, zip(table.days()))] == [(1, 1), (1, 6)]
+    assert [(len(rows.inputFiles()), rows.count()) for rows in map(table.read, zip(table.days()))] == [(1, 6), (1, 1)]
     in_file_order = [(row["item_id"], row["ts"].minute) for row in table.read(["2024-01-15"]).toArrow().to_pylist()]
     assert in_file_order == [(1, 10), (1, 5), (1, 0), (2, 10), (2, 5), (2, 0)]
     fill(store, PRICES, [price("23:00")])

@@ -9,7 +9,7 @@ from pytest import approx
 from tests.builders import add_file, at, collector, event, item, price, record, response, values
 from tests.odd_market import SPECS
 from timegrid.functions.times import DAY, HOUR, SLOT
-from timegrid.plans import documents, errors, fleet, market, storage
+from timegrid.plans import collection, documents, errors, fleet, market, storage
 
 NOW = at("2024-01-16")
 CATALOG = [item(number, f"Item {number}") for number in range(1, 6)]
@@ -184,3 +184,37 @@ def test_catalogue_counts(spark, tables):
     responses = [response(2, keyed), *[response(1, listed)] * 2, response(3, []), response(4, keyed, http_status=500)]
     counts = documents.catalog_refresh_counts(spark, tables(catalog_payloads=responses))
     assert values(counts) == [(1, 2, 1, 2), (2, 1, 1, 1), (3, 0, 0, 0)]
+
+
+def test_backtest(spark, tables):
+    rows = [price("2024-01-14 12:00", 4, 2000, 1), *(price("2024-01-14 12:05", key, 2000, 1800) for key in (1, 2, 3))]
+    rows += [price("12:00", 1, 30, 10, 1, low_price_volume=9), price("15:55", 1, 50, 0, 3, low_price_volume=5)]
+    rows += [price("13:00", 2, 5, 8, 7, low_price_volume=7)]
+    catalog = [item(1), item(2, buy_limit=2), item(3, buy_limit=-1), item(4)]
+    assert values(market.spread_trade_backtest(spark, tables(prices=rows, item_catalog=catalog))) == [
+        (at("12:00"), 1, 1, 10.0, 10.0, 45.0, 4, 140.0),
+        (at("12:00"), 2, 2, 10.0, 8.0, 5.0, 2, -6.0),
+        (at("12:00"), 3, 3, 10.0, None, None, 0, 0.0),
+    ]
+
+
+def test_briefing(spark, tables):
+    rows = [price("2024-01-07", 1, 50), price("10:00", 1, None, volume=4), price("2024-01-13", 2, 200, 150)]
+    assert values(market.report_entry_point(spark, tables(prices=rows), now=NOW)) == [
+        ("item_price_trend", 1, 1, at("2024-01-07"), 50.0),
+        ("item_price_trend", 1, 2, at("10:00"), None),
+        ("most_active_items", 1, 1, None, 4.0),
+        ("top_spread_items", 2, 1, None, 25.0),
+    ]
+
+
+def test_paused_and_resumed_backfill(spark, tables, caplog):
+    requested = ["2023-07-17 06:00", "2023-07-17 06:00", "2023-07-16 23:55", "2023-07-16"]
+    responses = [response(n, ONE_PRICE, mode="backfill", requested_ts=at(ts)) for n, ts in enumerate(requested)]
+    folder = tables(prices=[price("2023-07-18")], interval_payloads=responses)
+    assert values(collection.backfill_stop_resume(spark, folder, now=NOW, pause_at=at("2023-07-17"))) == [
+        (date(2023, 7, 16), 2, 287, at("2023-07-16 00:05"), 1, approx(200 / 576), 0, 1),
+        (date(2023, 7, 17), 1, 288, at("2023-07-17"), 1, approx(100 / 576), 1, 1),
+        (date(2023, 7, 18), 1, 1, at("2023-07-18"), 0, 0.0, 1, 1),
+    ]
+    assert "The saved position is 2023-07-17 00:00" in caplog.text

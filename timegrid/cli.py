@@ -18,6 +18,7 @@ from timegrid.collectors import COLLECTORS, run_collector
 from timegrid.functions.times import ensure_utc
 from timegrid.jobs import backup
 from timegrid.jobs.bootstrap import set_up
+from timegrid.plans.by_name import RequestError, run_by_name
 from timegrid.plans.defaults import WORK_FOLDER_SETTING, read_table
 from timegrid.plans.index import all_queries
 from timegrid.schemas import INPUT_TABLES, STORE_TABLES
@@ -115,17 +116,15 @@ def _restore(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made query on a store or a folder of Parquet tables."""
-    query = all_queries()[options.name]
-    accepted = inspect.signature(query).parameters
-    chosen = {"now": options.now or Settings().now()} if "now" in accepted else {}
-    for flag, (name, _, _) in QUERY_OPTIONS.items():
-        if (value := getattr(options, name)) is not None:
-            if name not in accepted:
-                raise SystemExit(f"{options.name} does not take {flag}.")
-            chosen[name] = value
+    settings = {name: getattr(options, name) for name, _, _ in QUERY_OPTIONS.values()}
+    if "now" in inspect.signature(all_queries()[options.name]).parameters:
+        settings["now"] = options.now or Settings().now()
     if options.work_folder:
         spark.conf.set(WORK_FOLDER_SETTING, options.work_folder)
-    _deliver(query(spark, options.data, **chosen), options)
+    try:
+        _deliver(run_by_name(all_queries(), spark, options.data, options.name, **settings), options)
+    except RequestError as problem:
+        raise SystemExit(str(problem)) from problem
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:

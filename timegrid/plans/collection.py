@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from timegrid.analytics.backfill import work_list
 from timegrid.collectors import run_collector
+from timegrid.functions.numbers import percent
+from timegrid.functions.times import instant, utc_day
 from timegrid.jobs import catalog
 from timegrid.jobs.backfill import plan_backfill, run_backfill
 from timegrid.jobs.bootstrap import set_up
@@ -102,6 +105,35 @@ def backfill_extension_restart(
     return literal_rows(spark, _RUN_REPORT, report)
 
 
+def backfill_stop_resume(
+    spark: SparkSession, data_dir: str, *, now: datetime = AS_OF, pause_at: datetime = datetime(2023, 11, 1, tzinfo=UTC)
+) -> DataFrame:
+    """Pause a backfill midway and resume it from the tables alone; report each day's progress and rows."""
+    store, documents = working_store(spark, data_dir, PRICES), read_table(spark, data_dir, INTERVAL_PAYLOADS)
+
+    def rows_per_day(name: str) -> DataFrame:
+        return store.table(PRICES).read().groupBy(utc_day("ts").alias("day")).agg(F.count("*").alias(name))
+
+    plan = run_backfill(store, documents, Settings(fixed_time=now), pause_at=pause_at).plan
+    at_stop = rows_per_day("rows_at_stop")
+    run_backfill(store, documents, Settings(fixed_time=now))
+    processed_so_far = F.sum("processed").over(Window.orderBy(F.desc("day")))
+    return (
+        work_list(plan, documents)
+        .groupBy(utc_day("slot_ts").alias("day"))
+        .agg(
+            F.when(F.min("slot_ts") >= instant(pause_at), 1).otherwise(2).alias("run"),
+            F.count("*").alias("planned"),
+            F.min("slot_ts").alias("position_ts"),
+            F.expr("count_if(NOT to_fetch) AS processed"),
+        )
+        .withColumn("done_pct", percent(processed_so_far, F.lit(plan.total_intervals)))
+        .join(at_stop, "day", "left")
+        .join(rows_per_day("rows_at_end"), "day", "left")
+        .fillna(0)
+    )
+
+
 def catalog_refresh(spark: SparkSession, data_dir: str, *, now: datetime = AS_OF) -> DataFrame:
     """Apply the catalogue responses, and return the catalogue."""
     store = working_store(spark, data_dir, ITEM_CATALOG)

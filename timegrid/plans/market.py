@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from timegrid.analytics import market, series, sketches
+from timegrid.analytics import backtest, market, series, sketches
 from timegrid.functions.times import DAY, HOUR, WEEK
+from timegrid.plans.by_name import run_by_name
 from timegrid.plans.defaults import AS_OF, read_table, reporting_grid
 from timegrid.schemas import ITEM_CATALOG, PRICES
 
@@ -92,3 +95,32 @@ def price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_spread_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's usual, low and high spread, as approximate percentiles."""
     return sketches.spread_quantiles(read_table(spark, data_dir, PRICES))
+
+
+def spread_trade_backtest(spark: SparkSession, data_dir: str, *, min_price: int = 1000, limit: int = 20) -> DataFrame:
+    """What the list of widest spreads would have earned in each four-hour window of the history."""
+    prices, items = read_table(spark, data_dir, PRICES), read_table(spark, data_dir, ITEM_CATALOG)
+    return backtest.backtest_spreads(prices, items, min_price, limit)
+
+
+def report_entry_point(spark: SparkSession, data_dir: str, *, now: datetime = AS_OF) -> DataFrame:
+    """A briefing from reports requested by name: three rankings, and the price trends of the five most traded items."""
+    reports = (most_active_items, top_spread_items, price_volatility, item_price_trend)
+    request = partial(run_by_name, {report.__name__: report for report in reports}, spark, data_dir, now=now)
+
+    def section(name: str, value: str, **settings: object) -> DataFrame:
+        rows = request(name, **settings)
+        if "hour" not in rows.columns:
+            rows = rows.withColumn("hour", F.lit(None).cast("timestamp"))
+        # A request returns a short ranking, or one row per hour.
+        place = F.row_number().over(Window.orderBy("hour", F.desc_nulls_first(value), "item_id")).alias("place")
+        return rows.select(F.lit(name).alias("report"), "item_id", place, "hour", F.expr(f"double({value}) AS value"))
+
+    active = section("most_active_items", "total_volume", lookback=3 * DAY, limit=5)
+    sections = [
+        active,
+        section("top_spread_items", "spread_percent", lookback=WEEK, min_price=100, limit=50),
+        section("price_volatility", "volatility_pct", lookback=2 * DAY, limit=10),
+        *(section("item_price_trend", "avg_price", item_id=row.item_id, lookback=10 * DAY) for row in active.collect()),
+    ]
+    return reduce(DataFrame.unionByName, sections)
