@@ -106,7 +106,7 @@ def test_maxent_counts_exactly_and_learns_from_context(spark):
     units = np.stack([np.full(256, 5), np.arange(256)], axis=1).ravel()
     chances = np.ones(512)
     for batch, _, predicted, truth in model.softmax.predictions(Words(units.view(np.uint64), np.full(256, 2)), units):
-        chances[batch] *= predicted[truth, np.arange(len(truth))]
+        chances[batch] *= predicted[np.arange(len(truth)), truth]
     assert chances[1::2].sum() == pytest.approx(1, abs=1e-5)
     assert model.softmax.masses.sum() == counts.total() + 0.5 * (len(counts) + 128)
 

@@ -15,6 +15,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -41,25 +42,29 @@ _START, _END = 0x1F83D9ABFB41BD6B, 0x5BE0CD19137E2179
 _ENDING_BITS = 10
 # Tokens per softmax batch, and about how many a training task should see for its sums to be worth sending.
 _BATCH_TOKENS = 8192
-_TASK_TOKENS = 1_500_000
+_TASK_TOKENS = 2_500_000
 _GRADIENT_BLOCKS = 64
+_SLICES_COUNTED_TOGETHER = 32
 # The features overlap, so each takes only a part of the step that it would take alone.
 _STEP_SIZE = 0.5
 # Imagined occurrences that agree with the model; they keep rarely seen weights from moving far.
 _DAMPING = 3.0
+# Keeps the product of one token's factors within single precision.
+_MAX_FACTOR = 1e7
 
 
 class Softmax(NamedTuple):
     """The bounded part of a model.
 
     ``unit_of`` holds the units of the ``frequent`` tokens and then those of the endings. ``masses`` holds the smoothed
-    count of every unit, one row per class.
+    count of every unit, one row per class. ``factors`` are the exponentials of the weights, so that a prediction only
+    multiplies.
     """
 
     frequent: np.ndarray
     unit_of: np.ndarray
     masses: np.ndarray
-    weights: np.ndarray
+    factors: np.ndarray
 
     def units(self, tokens: np.ndarray) -> np.ndarray:
         """The unit of each token."""
@@ -75,18 +80,15 @@ class Softmax(NamedTuple):
         classes, members = np.divmod(units, len(self.masses))
         # Softmax 0 chooses the class, and softmax c + 1 a unit of class c. Untrained, both follow the masses.
         priors = np.vstack([self.masses.sum(axis=1), self.masses])
-        priors = np.log(priors / priors.sum(axis=1, keepdims=True)).astype(np.float32)
+        priors = (priors / priors.sum(axis=1, keepdims=True)).astype(np.float32)
         for softmax, truth in ((np.zeros_like(classes), classes), (classes + 1, members)):
-            rows = ((features + softmax.view(np.uint64) * STEP) >> (65 - len(self.weights).bit_length())).view(np.int64)
+            rows = ((features + softmax.view(np.uint64) * STEP) >> (65 - len(self.factors).bit_length())).view(np.int64)
             for first in range(0, len(units), _BATCH_TOKENS):
                 batch = slice(first, first + _BATCH_TOKENS)
                 chances = priors.take(softmax[batch], axis=0)
                 for feature_rows in rows[:, batch]:
-                    chances += self.weights.take(feature_rows, axis=0)
-                chances = np.ascontiguousarray(chances.T)
-                chances -= chances.max(axis=0)
-                np.exp(chances, out=chances)
-                chances /= chances.sum(axis=0)
+                    chances *= self.factors.take(feature_rows, axis=0)
+                chances /= np.einsum("ij->i", chances)[:, None]
                 yield batch, rows[:, batch], chances, truth[batch]
 
 
@@ -120,13 +122,12 @@ def train_maxent(docs: DataFrame, fanout: int = 20, hash_bits: int = 17, steps:
     counted = docs.select("text").mapInArrow(_count_tokens, "key bigint, count bigint")
     counts = staged(counted.groupBy("key").agg(F.sum("count").alias("count")), "token-counts")
     n_distinct, n_tokens = counts.selectExpr("count(*)", "coalesce(sum(count), 0)").first()
-    softmax = Softmax(*_assign_units(counts, fanout), np.zeros((1 << hash_bits, fanout), np.float32))
-    evidence = np.full_like(softmax.weights, _DAMPING)
+    softmax = Softmax(*_assign_units(counts, fanout), np.ones((1 << hash_bits, fanout), np.float32))
+    evidence = np.full_like(softmax.factors, _DAMPING)
+    tasks = max(math.ceil(n_tokens / steps / _TASK_TOKENS), 2)
     for step in range(steps if n_tokens else 0):
-        batch = docs.where(F.pmod(row_key(), F.lit(steps)) == step).coalesce(math.ceil(n_tokens / steps / _TASK_TOKENS))
-        observed, expected = _event_counts(batch, softmax)
-        softmax.weights[:] += _STEP_SIZE * np.log((observed + evidence) / (expected + evidence))
-        evidence += _STEP_SIZE**2 * np.minimum(observed, expected)
+        batch = docs.where(F.pmod(row_key(), F.lit(steps)) == step).coalesce(tasks)
+        _take_step(softmax.factors, evidence, *_event_counts(batch, softmax))
     return MaxentModel(softmax, counts, n_tokens, n_distinct)
 
 
@@ -147,7 +148,7 @@ def score_documents(docs: DataFrame, model: MaxentModel, slot_bits: int = FREQUE
         units, owners = softmax.units(words.hashes), words.owners()
         chance_if_unknown = 0.5 / softmax.masses.ravel()[units]
         for batch, _, chances, truth in softmax.predictions(words, units):
-            chance_if_unknown[batch] *= np.maximum(chances[truth, np.arange(len(truth))], np.finfo(np.float32).tiny)
+            chance_if_unknown[batch] *= np.maximum(chances[np.arange(len(truth)), truth], np.finfo(np.float32).tiny)
         return Probes(words.hashes, owners, words.counts, np.bincount(owners, np.log10(chance_if_unknown)))
 
     # A token counted c times is 2c + 1 times as likely as an unknown one.
@@ -173,8 +174,9 @@ def _tokens(texts: pa.Array) -> Words:
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches):
-        keys, counts = np.unique(_tokens(batch["text"]).hashes.view(np.int64), return_counts=True)
+    tokens = (_tokens(batch["text"]).hashes.view(np.int64) for batch in text_slices(batches))
+    while some := list(islice(tokens, _SLICES_COUNTED_TOGETHER)):
+        keys, counts = np.unique(np.concatenate(some), return_counts=True)
         yield pa.record_batch({"key": keys, "count": counts})
 
 
@@ -192,23 +194,38 @@ def _assign_units(counts: DataFrame, fanout: int) -> tuple[np.ndarray, np.ndarra
     return np.array(frequent, np.int64).view(np.uint64), np.argsort(by_mass), masses[by_mass].reshape(fanout, fanout)
 
 
+def _take_step(factors: np.ndarray, evidence: np.ndarray, observed: np.ndarray, expected: np.ndarray) -> None:
+    """Move each weight by its gradient over its ``evidence``, which grows so that later steps are smaller."""
+    factors *= ((observed + evidence) / (expected + evidence)) ** _STEP_SIZE
+    factors.clip(1 / _MAX_FACTOR, _MAX_FACTOR, out=factors)
+    evidence += _STEP_SIZE**2 * np.minimum(observed, expected)
+
+
+def _count_events(batches: Iterator[pa.RecordBatch], softmax: Softmax) -> Iterator[pa.RecordBatch]:
+    """Yield one task's observed and then its expected counts, in blocks."""
+    n_rows, fanout = softmax.factors.shape
+    observed, expected = sums = np.zeros((2, fanout, n_rows), np.float32)
+    for batch in text_slices(batches):
+        words, pending = _tokens(batch["text"]), []
+        for _, rows, chances, truth in softmax.predictions(words, softmax.units(words.hashes)):
+            np.add.at(observed.ravel(), (truth * n_rows + rows).ravel(), np.ones(rows.size, np.float32))
+            pending.append((rows, chances.T.copy()))
+        # Finishing one outcome before the next keeps its sums in the processor's cache.
+        for outcome in range(fanout):
+            for rows, chances in pending:
+                for feature_rows in rows:
+                    np.add.at(expected[outcome], feature_rows, chances[outcome])
+    for block, values in enumerate(sums.reshape(_GRADIENT_BLOCKS, -1)):
+        yield pa.record_batch({"block": [block], "sums": [values.tobytes()]})
+
+
 def _event_counts(docs: DataFrame, softmax: Softmax) -> np.ndarray:
     """Return the observed and the expected count for every weight. Tasks' sums meet in a shuffle, block by block."""
     shared = docs.sparkSession.sparkContext.broadcast(tuple(softmax))
-    n_rows, fanout = softmax.weights.shape
+    n_rows, fanout = softmax.factors.shape
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = Softmax(*shared.value)
-        observed, expected = sums = np.zeros((2, fanout, n_rows), np.float32)
-        for batch in text_slices(batches):
-            words = _tokens(batch["text"])
-            for _, rows, chances, truth in model.predictions(words, model.units(words.hashes)):
-                np.add.at(observed.ravel(), (truth * n_rows + rows).ravel(), np.ones(rows.size, np.float32))
-                for outcome in range(fanout):
-                    for feature_rows in rows:
-                        np.add.at(expected[outcome], feature_rows, chances[outcome])
-        for block, values in enumerate(sums.reshape(_GRADIENT_BLOCKS, -1)):
-            yield pa.record_batch({"block": [block], "sums": [values.tobytes()]})
+        return _count_events(batches, Softmax(*shared.value))
 
     def add_up(key: tuple[pa.Scalar, ...], parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = sum(_floats(sums).astype(float) for part in parts for sums in part["sums"])
