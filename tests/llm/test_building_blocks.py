@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_TEXTS, plain_words, table
 from timegrid.llm.arrays import running
-from timegrid.llm.tiles import map_tiles, place_in_tiles
+from timegrid.llm.tiles import map_tiles, place_in_tiles, place_light_members
 from timegrid.llm.words import LOWER_CASE, SLICE_ROWS, split_words, text_slices
 from timegrid.staging import scratch_tables
 
@@ -60,3 +60,17 @@ def test_tiles_of_a_hot_bucket_are_small_and_hold_each_pair_once(spark):
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert sorted(found) == [a * 1000 + b for a in range(0, 403, 2) for b in range(403) if a // 400 == b // 400]
+
+
+def test_estimated_bucket_sizes_split_a_hot_bucket_and_lose_no_pair(spark):
+    bucket = "if(id < 3000, 0, id div 3) AS bucket"
+    members = spark.range(3900).selectExpr(bucket, "id AS member", "id % 3 = 0 AS is_core")
+
+    def count_pairs(batch, tiles):
+        counts = [(left[:, None] != right).sum() for left, right in tiles]
+        return pa.record_batch({"pairs": pa.array(counts, pa.int64())})
+
+    with scratch_tables(spark) as keep:
+        tiles = map_tiles(place_light_members(members, 256, keep), count_pairs, "pairs bigint")
+        total, largest = tiles.agg(F.sum("pairs"), F.max("pairs")).first()
+    assert total == 1000 * 2999 + 300 * 2 and largest < 2 * 256 * 256

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, keeps_extras, language, least_reachable, plain_words, table
-from timegrid.llm.cross_polytope import CrossPolytope, hadamard_transform
+from timegrid.llm.cross_polytope import SKETCH_BITS, CrossPolytope, hadamard_transform, sketch_radius
 from timegrid.llm.dart_minhash import Shingles, signatures
 from timegrid.llm.embedding_duplicates import link_similar_vectors
 from timegrid.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
@@ -28,6 +28,10 @@ def at_cosine(draw, vectors, cosines):
     return cosines * along + np.sqrt(1 - cosines**2) * across / np.linalg.norm(across, axis=1, keepdims=True)
 
 
+def sketch_distances(first, second):
+    return np.bitwise_count(CrossPolytope().sketches(first) ^ CrossPolytope().sketches(second)).sum(axis=1)
+
+
 @pytest.mark.parametrize(("elements", "heaviest"), [(1, 9), (8, 500), (3000, 3)])
 def test_signatures_agree_as_often_as_the_weighted_jaccard_similarity(elements, heaviest):
     draw = np.random.default_rng(elements)
@@ -81,6 +85,32 @@ def test_recall_at_the_threshold(length, least_recall):
     assert ((first == second[..., :1]) | (second == first[..., :1])).any(axis=(1, 2)).mean() >= least_recall
 
 
+@pytest.mark.parametrize("length", [2, 3, 64, 384])
+@pytest.mark.parametrize("cosine", [0.5, 0.9, 0.99])
+def test_sketches_keep_the_pairs_at_the_threshold(length, cosine):
+    draw = np.random.default_rng(length)
+    vectors = draw.normal(size=(500, length))
+    assert sketch_distances(vectors, at_cosine(draw, vectors, cosine)).max() <= sketch_radius(cosine)
+
+
+def test_sketches_stop_chance_meetings():
+    first, second = np.random.default_rng(1).normal(size=(2, 5000, 64))
+    assert (sketch_distances(first, second) <= sketch_radius(0.9)).mean() < 0.001
+    assert (sketch_radius(1), sketch_radius(-1)) == (0, SKETCH_BITS)
+
+
+def test_recall_of_links_just_above_the_threshold(spark):
+    draw = np.random.default_rng(7)
+    originals = draw.normal(size=(1500, 64))
+    vectors = np.vstack([originals, at_cosine(draw, originals, draw.uniform(0.89, 0.91, 1500))])
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    expected = (units @ units.T >= 0.9).sum(axis=1) - 1
+
+    rows = table(spark, vec_id=range(len(vectors)), embedding=vectors.tolist())
+    found = np.array([row.n_links for row in sorted(link_similar_vectors(rows).collect())])
+    assert (found <= expected).all() and found.sum() >= 0.99 * expected.sum() > 1000
+
+
 def test_vector_links_are_counted_once_each(spark):
     draw = np.random.default_rng(4)
     loners = draw.normal(size=(60, 64))

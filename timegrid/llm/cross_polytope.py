@@ -3,10 +3,14 @@
 A vector is rotated by three passes of random signs and a fast Hadamard transform. Its hash is the nearest vertex of
 the cross-polytope: the axis and the sign of its largest component. Several hashes make up the code of one table. The
 further probes are the codes whose vertices are next nearest, in which the vector's neighbours are most likely to be.
+
+A vector's *sketch* says on which side of 128 random planes it lies. Two vectors differ in each bit with the chance of
+their angle over pi (Charikar, 2002), so 16 bytes tell most chance meetings in a bucket from true neighbours.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,7 +24,8 @@ ship_with_tasks(__name__)
 _LEAST_AXES = 32
 # The nearest vertices of each hash that probes are made from.
 _VERTICES = 4
-_WORKING_FLOATS = 1 << 19
+_WORKING_FLOATS = 1 << 18
+SKETCH_BITS = 128
 
 
 @dataclass(frozen=True)
@@ -31,7 +36,7 @@ class CrossPolytope:
         tables: The number of independent tables.
         hashes: Rotations per table. Each divides the chance meetings in a bucket by twice the vectors' length.
         probes: Buckets that a vector visits in each table, its own included.
-        seed: Fixes the rotations.
+        seed: Fixes the rotations and the planes.
     """
 
     tables: int = 16
@@ -48,8 +53,16 @@ class CrossPolytope:
         parts = (vectors[first : first + step] for first in range(0, len(vectors), step))
         return np.concatenate([self._nearest_codes(_rotated(part, signs), vectors.shape[1]) for part in parts])
 
+    def sketches(self, vectors: np.ndarray) -> np.ndarray:
+        """Return each row's sketch as two 64-bit words.
+
+        The planes are Gaussian, because the signs of a short vector's Hadamard rotations are not independent.
+        """
+        planes = np.random.default_rng(self.seed).normal(size=(vectors.shape[1], SKETCH_BITS))
+        return np.packbits(vectors @ planes < 0, axis=1).view(np.uint64)
+
     def _nearest_codes(self, rotated: np.ndarray, length: int) -> np.ndarray:
-        axes = np.argsort(-np.abs(rotated), axis=-1, kind="stable")[..., :_VERTICES]
+        axes = _longest_axes(rotated)
         components = np.take_along_axis(rotated, axes, axis=-1)
         vertices = 2 * axes + (components < 0)
         distances = (np.abs(components[..., :1]) - np.abs(components)) ** 2
@@ -65,6 +78,16 @@ class CrossPolytope:
         return codes.astype(np.int32)
 
 
+def sketch_radius(cosine: float, miss_chance: float = 1e-5) -> int:
+    """Return the bits in which the sketches of vectors at this cosine may differ, unless by ``miss_chance``."""
+    flip, beyond = math.acos(min(max(cosine, -1.0), 1.0)) / math.pi, 1.0
+    for bits in range(SKETCH_BITS):
+        beyond -= math.comb(SKETCH_BITS, bits) * flip**bits * (1 - flip) ** (SKETCH_BITS - bits)
+        if beyond <= miss_chance:
+            return bits
+    return SKETCH_BITS
+
+
 def hadamard_transform(values: np.ndarray) -> None:
     """Multiply by the unscaled Hadamard matrix along the first axis, whose length is a power of two, in place."""
     for level in range(len(values).bit_length() - 1):
@@ -82,3 +105,12 @@ def _rotated(vectors: np.ndarray, signs: np.ndarray) -> np.ndarray:
         values *= flips
         hadamard_transform(values)
     return np.ascontiguousarray(values.transpose(1, 3, 2, 0))
+
+
+def _longest_axes(rotated: np.ndarray) -> np.ndarray:
+    """The axes of each rotation's largest components, largest first. Picking so few is far cheaper than sorting."""
+    lengths, picked = np.abs(rotated), []
+    for _ in range(_VERTICES):
+        picked.append(lengths.argmax(axis=-1, keepdims=True))
+        np.put_along_axis(lengths, picked[-1], -1, axis=-1)
+    return np.concatenate(picked, axis=-1)

@@ -10,17 +10,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from timegrid.llm.cross_polytope import CrossPolytope
+from timegrid.llm.cross_polytope import CrossPolytope, sketch_radius
 from timegrid.llm.hashing import list_column, starts_of
-from timegrid.llm.tiles import Sides, map_tiles, place_in_tiles
+from timegrid.llm.tiles import Sides, map_tiles, place_in_tiles, place_light_members
 from timegrid.operators.components import connected_components, least_connected, spanning_links
 from timegrid.session import ship_with_tasks
-from timegrid.staging import scratch_tables, staged
+from timegrid.staging import Keep, scratch_tables, staged
 
 ship_with_tasks(__name__)
 
-# NaN sorts above infinity in Spark, so it fails the first test too.
-_HAS_DIRECTION = "forall(embedding, x -> abs(x) < double('inf')) AND exists(embedding, x -> x <> 0)"
+# ``array_contains`` is null where it finds no match but a null component, so such a vector fails as well.
+_HAS_DIRECTION = """NOT array_contains(embedding, float('nan'))
+    AND array_max(embedding) < double('inf') AND array_min(embedding) > double('-inf')
+    AND (array_max(embedding) <> 0 OR array_min(embedding) <> 0)"""
+_SKETCH = ("sketch_high", "sketch_low")
 
 
 def link_similar_vectors(
@@ -29,9 +32,10 @@ def link_similar_vectors(
     """Link the vectors whose cosine reaches ``threshold``, and group them by those links.
 
     Equal vectors are hashed once. Two others are candidates if one probes the home bucket of the other in some table,
-    and are linked if their cosine in double precision confirms it. A pair is counted only in the first bucket in which
-    it meets, which a task can tell from the two vectors' codes, so pairs are never shuffled. The default family finds
-    over 99% of the pairs of 64 components whose cosine is just 0.9, and closer ones more surely.
+    and are linked if their cosine in double precision confirms it. Only a vector's sketch visits all of its buckets;
+    the vector itself follows to those in which the sketch met a near one. A pair is counted only in the first bucket
+    in which it meets, which a task can tell from the two vectors' codes, so pairs are never shuffled. The default
+    family finds over 99% of the pairs of 64 components whose cosine is just 0.9, and closer ones more surely.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing; neither do
     vectors of different lengths. Every row is a vector, so repeated rows link with each other. A null id is never a
@@ -49,15 +53,11 @@ def link_similar_vectors(
     rows = vectors.selectExpr("vec_id", "embedding", f"if({_HAS_DIRECTION}, xxhash64(embedding), NULL) AS member")
     with scratch_tables(vectors.sparkSession) as keep:
         distinct = keep(_with_codes(rows, family))
-        members = distinct.selectExpr(
-            "member", "size(embedding) AS length", f"size(codes) div {family.tables} AS probes", "codes"
-        )
-        members = members.selectExpr("member", "length", "probes", "posexplode(codes) AS (place, code)").selectExpr(
-            "(int(place div probes) AS table, code, length) AS bucket", "member", "place % probes = 0 AS is_core"
-        )
-        placed = place_in_tiles(members.where("bucket.code <> 0").withColumn("load", F.lit(1)), block_vectors, keep)
+        visits = keep(_screened_visits(distinct, family.tables, sketch_radius(threshold), block_vectors, keep))
+        members = keep(_without_repeated_buckets(visits)).withColumn("load", F.lit(1))
+        placed = place_in_tiles(members, block_vectors, keep).join(distinct.drop("least_id", *_SKETCH), "member")
         verify = partial(_verify_tiles, threshold=threshold, tables=family.tables)
-        found = keep(map_tiles(placed.join(distinct, "member"), verify, "member bigint, linked bigint, near bigint"))
+        found = keep(map_tiles(placed, verify, "member bigint, linked bigint, near bigint"))
 
         components = connected_components(found.select("member", "linked")).toDF("member", "component")
         summary = keep(
@@ -83,23 +83,61 @@ def _scaled(vectors: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _with_codes(rows: DataFrame, family: CrossPolytope) -> DataFrame:
-    """One row per distinct vector, with its codes table by table. A probe that repeats an earlier one has code 0."""
+    """One row per distinct vector, with its sketch and its codes table by table. A repeated probe has code 0."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lengths = batch["embedding"].value_lengths().to_numpy()
             for length in np.unique(lengths):
                 alike = batch.filter(lengths == length)
-                codes = family.codes(_scaled(alike["embedding"])[0].reshape(-1, length)) | 1
+                matrix = _scaled(alike["embedding"])[0].reshape(-1, length)
+                codes = family.codes(matrix) | 1
                 codes[np.tril(codes[..., None] == codes[..., None, :], -1).any(axis=-1)] = 0
-                yield alike.append_column("codes", list_column(codes.reshape(len(alike), -1)))
+                added = [list_column(codes.reshape(len(alike), -1)), *family.sketches(matrix).view(np.int64).T]
+                yield pa.record_batch([*alike.columns, *added], [*alike.column_names, "codes", *_SKETCH])
 
     distinct = (
         rows.where("member IS NOT NULL")
         .groupBy("member", "embedding")
         .agg(F.count("*").alias("copies"), F.min("vec_id").alias("least_id"))
     )
-    return distinct.mapInArrow(encode, f"{distinct.schema.toDDL()}, codes array<int>")
+    added = ["codes array<int>", *(f"{word} bigint" for word in _SKETCH)]
+    return distinct.mapInArrow(encode, ", ".join([distinct.schema.toDDL(), *added]))
+
+
+def _screened_visits(distinct: DataFrame, tables: int, radius: int, block_vectors: int, keep: Keep) -> DataFrame:
+    """List the buckets in which each member faces another whose sketch differs in at most ``radius`` bits."""
+    probes = f"(size(codes) div {tables})"
+    visit = [
+        f"(int(place div {probes}) AS table, codes[place] AS code, length) AS bucket",
+        "member",
+        f"place % {probes} = 0 AS is_core",
+    ]
+    coded = distinct.selectExpr("member", "size(embedding) AS length", "codes", *_SKETCH)
+    visits = coded.selectExpr("*", "posexplode(codes) AS (place, code)").where("code <> 0")
+    placed = place_light_members(visits.selectExpr(*visit, "place", *_SKETCH), block_vectors, keep)
+    screen = partial(_screen_tiles, radius=radius)
+    hopeful = map_tiles(placed.drop("bucket", "is_core"), screen, "member bigint, place int")
+    places = keep(hopeful.groupBy("member").agg(F.collect_set("place").alias("places")))
+    return coded.join(places, "member").withColumn("place", F.explode("places")).selectExpr(*visit)
+
+
+def _screen_tiles(batch: pa.RecordBatch, tiles: Sides, radius: int) -> pa.RecordBatch:
+    high, low = (batch[word].to_numpy().view(np.uint64) for word in _SKETCH)
+    hopeful = np.zeros(len(batch), bool)
+    for left, right in tiles:
+        down = left[:, None]
+        differing = np.bitwise_count(high[down] ^ high[right]) + np.bitwise_count(low[down] ^ low[right])
+        near = (differing <= radius) & (down != right)
+        if near.any():
+            hopeful[left[near.any(axis=1)]] = hopeful[right[near.any(axis=0)]] = True
+    return batch.select(["member", "place"]).filter(hopeful)
+
+
+def _without_repeated_buckets(visits: DataFrame) -> DataFrame:
+    """Of the buckets with the same hosts and guests keep the first, as no pair meets first in any of the others."""
+    companies = visits.groupBy("bucket").agg(F.expr("bit_xor(xxhash64(member, is_core)) AS company"))
+    return visits.join(companies.groupBy("company").agg(F.min("bucket").alias("bucket")), "bucket", "semi")
 
 
 def _verify_tiles(batch: pa.RecordBatch, tiles: Sides, threshold: float, tables: int) -> pa.RecordBatch:

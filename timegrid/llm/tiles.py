@@ -23,9 +23,12 @@ ship_with_tasks(__name__)
 # The row numbers of the left and of the right side of each tile in a batch.
 Sides = Iterator[tuple[np.ndarray, np.ndarray]]
 
+# How many of a block's members are counted, on average, where the sizes of buckets are only estimated.
+_COUNTED_PER_BLOCK = 32
+
 
 def place_in_tiles(members: DataFrame, block_load: int, keep: Keep) -> DataFrame:
-    """Arrange that every core member of a bucket faces every member of that bucket in exactly one tile.
+    """Arrange that every core member of a bucket faces every other member of that bucket in exactly one tile.
 
     Args:
         members: Distinct rows of ``bucket`` and ``member``, with ``is_core`` and the ``load`` that it puts on a task.
@@ -33,28 +36,31 @@ def place_in_tiles(members: DataFrame, block_load: int, keep: Keep) -> DataFrame
         keep: Stores the bucket sizes, which lets adaptive execution split the join with a hot bucket.
 
     Returns:
-        Rows of ``tile``, ``bucket``, ``member``, ``is_core``, ``is_left`` and ``is_right``.
+        The rows without ``load``, once for each of their tiles, with ``tile``, ``is_left`` and ``is_right``.
     """
     grids = members.groupBy("bucket").agg(
         F.expr(f"ceil(sum(if(is_core, load, 0)) / {block_load}) AS height"),
         F.expr(f"ceil(sum(load) / {block_load}) AS width"),
         F.expr("count(*) > 1 AS has_pairs"),
     )
-    own_column = "sequence(x, x + (height - 1) * width, width)"
-    own_row = "sequence(y * width, y * width + width - 1)"
-    return (
-        members.join(keep(grids.where("has_pairs AND height > 0")), "bucket")
-        .selectExpr("*", "pmod(xxhash64(member), width) AS x", "pmod(xxhash64(member), height) AS y")
-        .selectExpr("*", f"explode(if(is_core, array_union({own_column}, {own_row}), {own_column})) AS cell")
-        .selectExpr(
-            "xxhash64(bucket, cell) AS tile",
-            "bucket",
-            "member",
-            "is_core",
-            "is_core AND cell div width = y AS is_left",
-            "cell % width = x AS is_right",
-        )
+    grids = keep(grids.where("has_pairs AND height > 0").drop("has_pairs"))
+    return _dealt_to_grids(members.drop("load").join(grids, "bucket"))
+
+
+def place_light_members(members: DataFrame, block_members: int, keep: Keep) -> DataFrame:
+    """Like ``place_in_tiles``, for members of equal load that cost about as much to count as to move.
+
+    The sizes of buckets are estimated from a hashed share of the members, and only crowded buckets are recorded. The
+    estimate decides how a bucket is cut, never who faces whom: every member is placed, even one alone in its bucket.
+    """
+    stride = max(block_members // _COUNTED_PER_BLOCK, 1)
+    counted = members.where(f"pmod(xxhash64('counted', member), {stride}) = 0")
+    grids = counted.groupBy("bucket").agg(
+        F.expr(f"greatest(ceil(count_if(is_core) * {stride} / {block_members}), 1) AS height"),
+        F.expr(f"ceil(count(*) * {stride} / {block_members}) AS width"),
     )
+    crowded = keep(grids.where("width > 1"))
+    return _dealt_to_grids(members.join(crowded, "bucket", "left").fillna(1, ["height", "width"]))
 
 
 def map_tiles(
@@ -69,6 +75,24 @@ def map_tiles(
     return placed.repartition("tile").sortWithinPartitions("tile").mapInArrow(run, schema)
 
 
+def _dealt_to_grids(members: DataFrame) -> DataFrame:
+    """Repeat each member down its column of the ``height`` by ``width`` tiles, and a core one along its row too."""
+    own_column = "sequence(x, x + (height - 1) * width, width)"
+    own_row = "sequence(y * width, y * width + width - 1)"
+    cells = f"if(is_core AND width > 1, array_union({own_column}, {own_row}), {own_column})"
+    return (
+        members.selectExpr("*", "pmod(xxhash64(member), width) AS x", "pmod(xxhash64(member), height) AS y")
+        .selectExpr("*", f"explode({cells}) AS cell")
+        .selectExpr(
+            "*",
+            "xxhash64(bucket, cell) AS tile",
+            "is_core AND cell div width = y AS is_left",
+            "cell % width = x AS is_right",
+        )
+        .drop("height", "width", "x", "y", "cell")
+    )
+
+
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held, open_tile = [], None
     for batch in filter(len, batches):
@@ -86,9 +110,8 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _sides(batch: pa.RecordBatch) -> Sides:
     tiles = batch["tile"].to_numpy()
     bounds = np.concatenate([[0], np.flatnonzero(tiles[1:] != tiles[:-1]) + 1, [len(tiles)]])
-
-    def side(name: str) -> Iterator[np.ndarray]:
-        rows = np.flatnonzero(batch[name].to_numpy(zero_copy_only=False))
-        return (rows[first:end] for first, end in pairwise(np.searchsorted(rows, bounds).tolist()))
-
-    return (pair for pair in zip(side("is_left"), side("is_right"), strict=True) if len(pair[0]) and len(pair[1]))
+    left, right = (np.flatnonzero(batch[side].to_numpy(zero_copy_only=False)) for side in ("is_left", "is_right"))
+    in_left, in_right = np.searchsorted(left, bounds), np.searchsorted(right, bounds)
+    with_pairs = np.flatnonzero((np.diff(bounds) > 1) & (np.diff(in_left) > 0) & (np.diff(in_right) > 0))
+    for tile in with_pairs.tolist():
+        yield left[in_left[tile] : in_left[tile + 1]], right[in_right[tile] : in_right[tile + 1]]
