@@ -107,19 +107,21 @@ def _with_codes(rows: DataFrame, family: CrossPolytope) -> DataFrame:
 
 def _screened_visits(distinct: DataFrame, tables: int, radius: int, block_vectors: int, keep: Keep) -> DataFrame:
     """List the buckets in which each member faces another whose sketch differs in at most ``radius`` bits."""
-    probes = f"(size(codes) div {tables})"
-    visit = [
-        f"(int(place div {probes}) AS table, codes[place] AS code, length) AS bucket",
-        "member",
-        f"place % {probes} = 0 AS is_core",
-    ]
-    coded = distinct.selectExpr("member", "size(embedding) AS length", "codes", *_SKETCH)
-    visits = coded.selectExpr("*", "posexplode(codes) AS (place, code)").where("code <> 0")
-    placed = place_light_members(visits.selectExpr(*visit, "place", *_SKETCH), block_vectors, keep)
-    screen = partial(_screen_tiles, radius=radius)
-    hopeful = map_tiles(placed.drop("bucket", "is_core"), screen, "member bigint, place int")
-    places = keep(hopeful.groupBy("member").agg(F.collect_set("place").alias("places")))
-    return coded.join(places, "member").withColumn("place", F.explode("places")).selectExpr(*visit)
+    is_core = "place % probes = 0 AS is_core"
+    coded = distinct.selectExpr("*", "size(embedding) AS length", f"size(codes) div {tables} AS probes")
+    visits = (
+        coded.selectExpr("member", "length", "probes", *_SKETCH, "posexplode(codes) AS (place, code)")
+        .where("code <> 0")
+        .selectExpr("xxhash64(place div probes, code, length) AS bucket", "member", is_core, "place", *_SKETCH)
+    )
+    placed = place_light_members(visits, block_vectors, keep).drop("bucket", "is_core")
+    hopeful = map_tiles(placed, partial(_screen_tiles, radius=radius), "member bigint, place int")
+    return (
+        coded.join(keep(hopeful.groupBy("member").agg(F.collect_set("place").alias("places"))), "member")
+        .withColumn("place", F.explode("places"))
+        .withColumn("code", F.expr("codes[place]"))
+        .selectExpr("(int(place div probes) AS table, code, length) AS bucket", "member", is_core)
+    )
 
 
 def _screen_tiles(batch: pa.RecordBatch, tiles: Sides, radius: int) -> pa.RecordBatch:

@@ -79,7 +79,7 @@ def _dealt_to_grids(members: DataFrame) -> DataFrame:
     """Repeat each member down its column of the ``height`` by ``width`` tiles, and a core one along its row too."""
     own_column = "sequence(x, x + (height - 1) * width, width)"
     own_row = "sequence(y * width, y * width + width - 1)"
-    cells = f"if(is_core AND width > 1, array_union({own_column}, {own_row}), {own_column})"
+    cells = f"if(width = 1, array(0L), if(is_core, array_union({own_column}, {own_row}), {own_column}))"
     return (
         members.selectExpr("*", "pmod(xxhash64(member), width) AS x", "pmod(xxhash64(member), height) AS y")
         .selectExpr("*", f"explode({cells}) AS cell")
