@@ -1,5 +1,6 @@
 """What the collectors leave in the store, in DuckDB SQL."""
 
+from timegrid.plans import fleet_sql
 from timegrid.plans.documents_sql import CATALOG_PARSING, INTERVAL_PARSING, LATEST_PARSING
 from timegrid.plans.shared_sql import NOW, PRICE_VALUES, minutes
 from timegrid.schemas import ITEM_ATTRIBUTES
@@ -150,3 +151,23 @@ after_backfill AS (FROM after_live UNION ALL {_backfilled("after_live", 6)})
 UNION ALL {_table_report("latest_prices", "refreshed_snapshot", "ts")}
 UNION ALL {_table_report("prices", "after_backfill", "ts")}
 """
+
+_PAUSE = "TIMESTAMPTZ '2023-11-01 00:00:00+00'"
+
+BACKFILL_STOP_RESUME = f"""
+WITH {INTERVAL_PARSING},
+planned_days AS (
+    SELECT slot_ts::DATE AS day, count(*) AS planned, min(slot_ts) AS position_ts,
+           count(*) FILTER (NOT to_fetch) AS processed
+    FROM ({fleet_sql.BACKFILL_PLAN}) GROUP BY ALL),
+stored_days AS (
+    SELECT ts::DATE AS day, count(*) FILTER (is_there_at_stop) AS rows_at_stop, count(*) AS rows_at_end
+    FROM (SELECT ts, true AS is_there_at_stop FROM prices
+          UNION ALL SELECT ts, ts >= {_PAUSE} FROM ({_backfilled("prices", 6)}))
+    GROUP BY ALL)
+SELECT day, if(position_ts >= {_PAUSE}, 1, 2) AS run, planned, position_ts, processed,
+       100 * sum(processed) OVER (ORDER BY day DESC)
+           / (SELECT total_intervals FROM ({fleet_sql.BACKFILL_PROGRESS_ETA})) AS done_pct,
+       coalesce(rows_at_stop, 0) AS rows_at_stop, coalesce(rows_at_end, 0) AS rows_at_end
+FROM planned_days LEFT JOIN stored_days USING (day)
+"""

@@ -108,3 +108,55 @@ WINDOW baseline AS (PARTITION BY item_id ORDER BY epoch_us(ts) RANGE BETWEEN 863
 QUALIFY baseline_rows >= 10 AND min(avg_high_price) OVER baseline < max(avg_high_price) OVER baseline
     AND abs(score) > 4
 """
+
+SPREAD_TRADE_BACKTEST = """
+WITH windowed AS (SELECT *, time_bucket(INTERVAL 4 HOUR, ts) AS window_start FROM prices),
+spreads AS (
+    SELECT window_start, item_id, buy_limit,
+           100 * sum(avg_high_price - avg_low_price) / sum(avg_high_price) AS spread_percent
+    FROM (SELECT DISTINCT window_start FROM windowed)
+    JOIN prices ON ts > window_start - INTERVAL 24 HOUR AND ts < window_start
+    JOIN item_catalog USING (item_id)
+    WHERE avg_high_price > 1000 AND avg_low_price IS NOT NULL
+    GROUP BY window_start, item_id, buy_limit HAVING spread_percent > 0),
+picks AS (
+    SELECT *, (row_number() OVER (PARTITION BY window_start ORDER BY spread_percent DESC, item_id))::INTEGER AS place
+    FROM spreads QUALIFY place <= 20),
+bought AS (
+    SELECT window_start, item_id, sum(low_price_volume) AS offered,
+           sum(avg_low_price::HUGEINT * low_price_volume) / offered AS buy_price
+    FROM windowed WHERE avg_low_price > 0 AND low_price_volume > 0 GROUP BY window_start, item_id),
+sold AS (
+    SELECT window_start, item_id, sum(high_price_volume) AS wanted,
+           sum(avg_high_price::HUGEINT * high_price_volume) / wanted AS sell_price
+    FROM windowed WHERE avg_high_price > 0 AND high_price_volume > 0 GROUP BY window_start, item_id)
+SELECT window_start, item_id, place, spread_percent, buy_price, sell_price,
+       greatest(least(coalesce(offered, 0), coalesce(wanted, 0), buy_limit), 0)::BIGINT AS units,
+       if(units = 0, 0, units * (sell_price - buy_price)) AS profit
+FROM picks LEFT JOIN bought USING (window_start, item_id) LEFT JOIN sold USING (window_start, item_id)
+"""
+
+
+def _ranking(report: str, value: str, hours: int, limit: int, counted: str = "true", ranked: str = "true") -> str:
+    return f"""
+    SELECT '{report}' AS report, item_id, (row_number() OVER (ORDER BY value DESC NULLS FIRST, item_id))::INTEGER
+               AS place, NULL::TIMESTAMPTZ AS hour, value::DOUBLE AS value
+    FROM (SELECT item_id, {value} AS value FROM prices JOIN item_catalog USING (item_id)
+          WHERE ts > {NOW} - INTERVAL {hours} HOUR AND {counted} GROUP BY item_id HAVING {ranked})
+    QUALIFY place <= {limit}"""
+
+
+_SPREAD_PERCENT = "100 * sum(avg_high_price - avg_low_price) / sum(avg_high_price)"
+_HAS_SPREAD = "avg_high_price > 100 AND avg_low_price IS NOT NULL"
+_VOLATILITY = "100 * stddev_samp(avg_high_price) / nullif(avg(avg_high_price), 0)"
+
+REPORT_ENTRY_POINT = f"""
+WITH active AS ({_ranking("most_active_items", f"sum({VOLUME})", 72, 5)})
+FROM active
+UNION ALL ({_ranking("top_spread_items", _SPREAD_PERCENT, 168, 50, _HAS_SPREAD, "value > 0")})
+UNION ALL ({_ranking("price_volatility", _VOLATILITY, 48, 10, "avg_high_price IS NOT NULL", "count(*) >= 10")})
+UNION ALL
+SELECT 'item_price_trend', item_id, (row_number() OVER (PARTITION BY item_id ORDER BY hour))::INTEGER, hour, value
+FROM (SELECT item_id, date_trunc('hour', ts) AS hour, avg(avg_high_price) AS value
+      FROM prices SEMI JOIN active USING (item_id) WHERE ts > {NOW} - INTERVAL 10 DAY GROUP BY ALL)
+"""
