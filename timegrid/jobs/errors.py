@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -63,10 +64,11 @@ def resolve_old_errors(store: Store, now: datetime) -> None:
         table.rewrite(lambda stored: tracked(stored, now), days)
 
 
-def log_faults(store: Store, parsed: DataFrame, endpoint: str | None = None) -> None:
+def log_faults(store: Store, parsed: DataFrame, endpoint: str | None = None, expected: float = math.inf) -> None:
     """Add one error for each parsed document with a fault. Without ``endpoint``, the documents name their own.
 
-    An error's id is derived from its document, so a replayed document is not logged again.
+    An error's id is derived from its document, so a replayed document is not logged again. A caller that has counted
+    the faults passes that as ``expected``, so that a few errors over many days are written by all cores.
     """
     messages = F.create_map(*(F.lit(text) for entry in FAULT_MESSAGES.items() for text in entry))
     api_endpoint = F.col("endpoint") if endpoint is None else F.lit(endpoint)
@@ -81,4 +83,4 @@ def log_faults(store: Store, parsed: DataFrame, endpoint: str | None = None) ->
     table = store.table(COLLECTION_ERRORS)
     if days := table.days_of(errors):
         untried = {"error_category": keyword_category(), "retry_count": F.lit(0)}
-        table.insert_missing(errors.distinct().withColumns(untried), days)
+        table.insert_missing(errors.distinct().withColumns(untried), days, expected)

@@ -189,9 +189,9 @@ class Table:
             verify(self.read_parts(written))
         return self._change(lambda _: written, None, replace=True)
 
-    def insert_missing(self, rows: DataFrame, days: Days = None) -> list[Part]:
+    def insert_missing(self, rows: DataFrame, days: Days = None, expected_rows: float = math.inf) -> list[Part]:
         """Add the rows whose key is not among the stored rows of ``days``. ``rows`` must not repeat a key."""
-        return self.extend(lambda stored: without_stored(rows, stored, self.spec.key), days)
+        return self.extend(lambda stored: without_stored(rows, stored, self.spec.key), days, expected_rows)
 
     def upsert(self, rows: DataFrame, days: Days = None) -> list[Part]:
         """Add the rows, replacing stored rows of ``days`` that have the same key. ``rows`` must not repeat a key."""
