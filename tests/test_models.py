@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tests.builders import add_file, at, frame, price, values
 from tests.comparison import assert_same_rows, run_sql
-from timegrid.functions.times import DAY, HOUR, SLOT, instant
+from timegrid.functions.times import DAY, HOUR, SLOT, instant, start_of
+from timegrid.jobs.history import time_range
 from timegrid.models import trading_hours
 from timegrid.models.comovement import comoving_groups
 from timegrid.models.error_categories import learn_categories
@@ -188,6 +189,21 @@ def test_an_outage_of_a_busy_market_makes_even_a_short_gap_suspicious(spark):
     assert found == [(outage, 1, True), (at("15:00"), 0, False)]
 
 
+def test_gap_scores_lead_to_the_writes_that_the_archive_lost(spark, sample_dir):
+    archive, spool = (spark.read.parquet(f"{sample_dir}/{name}.parquet") for name in ("price_archive", "archive_spool"))
+    oldest, newest = time_range(archive)
+    scores = score_gaps(archive, frame(spark, DATA_GAPS, []), Grid(start_of(oldest, DAY), newest)).toPandas()
+    lost = spool.select(*PRICES.key).dropna().subtract(archive.select(*PRICES.key)).toPandas().sort_values("ts")
+    lost = pd.merge_asof(lost, scores.sort_values("gap_start"), left_on="ts", right_on="gap_start", by="item_id")
+    per_gap = lost[lost.ts < lost.gap_end].groupby(["item_id", "gap_start"]).size().rename("lost")
+    gaps = scores.join(per_gap, on=["item_id", "gap_start"]).fillna({"lost": 0})
+
+    suspected = gaps[gaps.loss_probability > 0.5]
+    longest = gaps.nlargest(len(suspected), "missing_intervals")
+    assert len(suspected) < 0.05 * len(gaps) and (suspected.lost > 0).mean() > 0.8
+    assert suspected.lost.sum() > max(0.8 * gaps.lost.sum(), longest.lost.sum())
+
+
 def test_models_use_all_of_a_sixty_day_history(spark, tmp_path):
     first = AS_OF - 60 * DAY
     rows = [price(first + slot * SLOT) for slot in range(3, 60 * 288 + 1) if not 1000 <= slot < 1101]
