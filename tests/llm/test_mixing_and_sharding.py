@@ -58,6 +58,16 @@ def test_sources_reach_their_capped_targets_whatever_the_partitions(spark):
         spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
+def test_a_crowd_of_identical_rows_is_mixed_alike_in_any_partitions(spark):
+    texts, ids = ["a b c"] * 900, [None] * 600 + list(range(300))
+    docs = documents(spark, texts, ids, source=["hot"] * 700 + ["other"] * 200)
+    rows = mix_sources(docs, [1]).collect()
+    assert len(rows) == 900 and keeps_extras(rows)
+    for group in grouped(rows, "source").values():
+        assert sum(row.copies for row in group) == 450
+    assert Counter(mix_sources(docs.repartition(7), [1]).collect()) == Counter(rows)
+
+
 def test_resampling_by_a_table_of_weights(spark):
     sources = ["up", "down", "down", "down", "down", "unlisted", None, None]
     docs = documents(spark, ["a b"] * 8, [None] * 8, source=sources, copies=["own"] * 8)
@@ -81,6 +91,17 @@ def test_shards_are_even_and_part_only_the_hot_group(spark):
     assert [text for text, group in grouped(rows, "text").items() if len(grouped(group, "shard")) > 1] == [texts[-1]]
 
 
+def test_crowds_of_identical_rows_are_parted_between_even_shards(spark):
+    texts = ["same"] * 1000 + [None] * 1000 + [f"text {number}" for number in range(1000)]
+    ids = [7] * 1000 + [None] * 1000 + list(range(1000))
+    rows = assign_shards(documents(spark, texts, ids), shards=8).collect()
+    assert Counter((row.doc_id, row.text) for row in rows) == Counter(zip(ids, texts, strict=True))
+    assert keeps_extras(rows)
+    for shard in grouped(rows, "shard").values():
+        assert sum(row.size for row in shard) == pytest.approx(sum(row.size for row in rows) / 8, rel=0.01)
+        assert sorted(row.slot for row in shard) == list(range(len(shard)))
+
+
 def test_odd_rows_arrive_in_written_shards(spark, tmp_path):
     docs = documents(spark, ODD_TEXTS, [None] * len(ODD_TEXTS), slot=["replaced"] * len(ODD_TEXTS))
     write_shards(assign_shards(docs), str(tmp_path / "shards"))

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from timegrid.llm.repeats import spread_crowds
 from timegrid.llm.tables import row_key, unpacked
 from timegrid.staging import scratch_tables, staged
 
@@ -35,8 +36,8 @@ def mix_sources(
     words; the excess goes to the other sources, again by weight. The result depends on the rows and ``seed`` alone.
 
     A null or blank text has no words. A null source is a source like any other. One without words, or without a
-    positive weight, has a target of 0. Repeated rows are sampled one by one. The added columns replace carried ones of
-    the same names.
+    positive weight, has a target of 0. Repeated rows are sampled one by one, and a crowd of them by many tasks. The
+    added columns replace carried ones of the same names.
 
     Args:
         docs: Rows with ``doc_id``, ``text`` and ``source``.
@@ -50,22 +51,15 @@ def mix_sources(
     Returns:
         Those columns with ``size`` (words), ``source_size``, the source's ``target`` and the number of ``copies``.
     """
-    spark = docs.sparkSession
-    # A hot source is cut into cells, and only their sums are passed along it. Lanes are ranges of ``draw``, which
-    # also orders the rows within one, so their number does not affect the order.
-    lanes = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(
         F.struct(*carry).alias("row"),
         _source_key(),
         F.regexp_count(F.coalesce("text", F.lit("")), F.lit(_WORD)).cast("bigint").alias("size"),
         F.xxhash64(F.lit(seed), row_key()).alias("draw"),
-    ).selectExpr(
-        "*",
-        f"floor(log2(size + 1) * {_SIZE_CLASSES_PER_DOUBLING}) AS size_class",
-        f"shiftright(shiftright(draw, 32) * {lanes}, 32) AS lane",
     )
-    with scratch_tables(spark) as keep:
-        cells = keep(rows.groupBy(*_CELL).agg(F.count("*").alias("documents"), F.sum("size").alias("words")))
+    with scratch_tables(docs.sparkSession) as keep:
+        rows, draws = map(_in_cells, spread_crowds(rows, "draw", ["source_key", "size", "draw"], keep))
+        cells = keep(draws.groupBy(*_CELL).agg(F.count("*").alias("documents"), F.sum("size").alias("words")))
         sizes = cells.groupBy("source_key").agg(F.sum("words").alias("source_size"))
         sources = keep(_with_targets(_with_weights(sizes, weights), total_share, max_repeats))
         cells = staged(_with_cell_starts(cells, sources, seed), "mix")
@@ -82,6 +76,19 @@ def resample(docs: DataFrame, weights: DataFrame | Sequence[float], **options: f
     return mixed.select(F.inline(F.array_repeat("document", "copies")))
 
 
+def _in_cells(rows: DataFrame) -> DataFrame:
+    """Cut every source into cells, so that only their sums are passed along a hot one.
+
+    Lanes are ranges of ``draw``, which also orders the rows within one, so their number does not affect the order.
+    """
+    lanes = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.selectExpr(
+        "*",
+        f"floor(log2(size + 1) * {_SIZE_CLASSES_PER_DOUBLING}) AS size_class",
+        f"shiftright(shiftright(draw, 32) * {lanes}, 32) AS lane",
+    )
+
+
 def _with_cell_starts(cells: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
     """Add a document's ``expected`` copies, and where on its source's line each cell starts.
 

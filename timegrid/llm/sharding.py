@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from timegrid.llm.hashing import starts_of
+from timegrid.llm.repeats import spread_crowds
 from timegrid.llm.tables import packed, row_key, unpacked
 from timegrid.session import ship_with_tasks
 from timegrid.staging import scratch_tables
@@ -51,8 +52,9 @@ def assign_shards(
     A document's size is its text's UTF-8 bytes plus one, so a null or empty text has size 1. Each cut is within
     ``tolerance`` of a shard's size, or half the largest document, of its ideal place. Rows with an equal ``group`` are
     neighbours, and are parted only if no cut between groups is that near. Rows with the same id and text get slots of
-    their own but are never parted. With fewer documents than shards some stay empty. The added columns replace any of
-    the same names, and all others pass through.
+    their own; up to eight of them stay together like one document, and a larger crowd is parted like any group. With
+    fewer documents than shards some stay empty. The added columns replace any of the same names, and all others pass
+    through.
 
     Args:
         docs: Rows with ``doc_id``, which may be null, and ``text``.
@@ -75,7 +77,7 @@ def assign_shards(
         tie=row_key(),
     )
     with scratch_tables(docs.sparkSession) as keep:
-        sizes = keep(rows.select("key", "size"))
+        rows, sizes = spread_crowds(rows, "key", ["key", "size"], keep, mask=row_bits)
         probes = _between(-(2**63), 2**63 - 1, _FIRST_PROBES)
         while True:
             histogram = _measure(sizes, np.unique(probes))
