@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, keeps_extras, language, plain_words, table
+from timegrid.llm import maxent
 from timegrid.llm.kneser_ney import FALLBACK_DISCOUNTS, log_perplexities, train_kneser_ney
 from timegrid.llm.maxent import score_documents, train_maxent
 from timegrid.llm.quality import classify_quality, drop_low_quality
@@ -111,6 +112,17 @@ def test_maxent_counts_exactly_and_learns_from_context(spark):
     assert model.softmax.masses.sum() == counts.total() + 0.5 * (len(counts) + 128)
 
 
+def test_maxent_is_the_same_when_its_sums_meet_in_a_deeper_tree(spark, monkeypatch):
+    speak = language("abc")
+    docs = documents(spark, [" ".join(speak(40)) for _ in range(60)]).repartition(5)
+    flat = train_maxent(docs, fanout=4, hash_bits=8, steps=2).softmax.factors
+    monkeypatch.setattr(maxent, "_TASK_TOKENS", 250)
+    monkeypatch.setattr(maxent, "_FAN_IN", 2)
+    deep = train_maxent(docs, fanout=4, hash_bits=8, steps=2).softmax.factors
+    assert flat.std() > 0.01
+    np.testing.assert_allclose(deep, flat, rtol=1e-4)
+
+
 def test_maxent_of_no_documents(spark):
     model = train_maxent(documents(spark, []), hash_bits=6)
     rows = score_documents(documents(spark, ODD_TEXTS), model).collect()

@@ -21,6 +21,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,6 +45,8 @@ _ENDING_BITS = 10
 _BATCH_TOKENS = 8192
 _TASK_TOKENS = 2_500_000
 _GRADIENT_BLOCKS = 64
+# The most senders whose sums of one block meet in one task.
+_FAN_IN = 256
 _SLICES_COUNTED_TOGETHER = 32
 # The features overlap, so each takes only a part of the step that it would take alone.
 _STEP_SIZE = 0.5
@@ -126,8 +129,8 @@ def train_maxent(docs: DataFrame, fanout: int = 20, hash_bits: int = 17, steps:
     evidence = np.full_like(softmax.factors, _DAMPING)
     tasks = max(math.ceil(n_tokens / steps / _TASK_TOKENS), 2)
     for step in range(steps if n_tokens else 0):
-        batch = docs.where(F.pmod(row_key(), F.lit(steps)) == step).coalesce(tasks)
-        _take_step(softmax.factors, evidence, *_event_counts(batch, softmax))
+        batch = docs.where(F.pmod(row_key(), F.lit(steps)) == step)
+        _take_step(softmax.factors, evidence, *_event_counts(batch, softmax, tasks))
     return MaxentModel(softmax, counts, n_tokens, n_distinct)
 
 
@@ -201,7 +204,7 @@ def _take_step(factors: np.ndarray, evidence: np.ndarray, observed: np.ndarray,
     evidence += _STEP_SIZE**2 * np.minimum(observed, expected)
 
 
-def _count_events(batches: Iterator[pa.RecordBatch], softmax: Softmax) -> Iterator[pa.RecordBatch]:
+def _count_events(batches: Iterator[pa.RecordBatch], softmax: Softmax, sender: int) -> Iterator[pa.RecordBatch]:
     """Yield one task's observed and then its expected counts, in blocks."""
     n_rows, fanout = softmax.factors.shape
     observed, expected = sums = np.zeros((2, fanout, n_rows), np.float32)
@@ -216,24 +219,32 @@ def _count_events(batches: Iterator[pa.RecordBatch], softmax: Softmax) -> Iterat
                 for feature_rows in rows:
                     np.add.at(expected[outcome], feature_rows, chances[outcome])
     for block, values in enumerate(sums.reshape(_GRADIENT_BLOCKS, -1)):
-        yield pa.record_batch({"block": [block], "sums": [values.tobytes()]})
+        yield pa.record_batch({"block": [block], "sender": [sender], "sums": [values.tobytes()]})
 
 
-def _event_counts(docs: DataFrame, softmax: Softmax) -> np.ndarray:
-    """Return the observed and the expected count for every weight. Tasks' sums meet in a shuffle, block by block."""
+def _event_counts(docs: DataFrame, softmax: Softmax, senders: int) -> np.ndarray:
+    """Return the observed and the expected count for every weight.
+
+    At most ``senders`` tasks count. Their sums meet block by block in a tree, which grows deeper with their number.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(tuple(softmax))
     n_rows, fanout = softmax.factors.shape
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _count_events(batches, Softmax(*shared.value))
+        return _count_events(batches, Softmax(*shared.value), TaskContext.get().partitionId())
 
     def add_up(key: tuple[pa.Scalar, ...], parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = sum(_floats(sums).astype(float) for part in parts for sums in part["sums"])
-        yield pa.record_batch({"block": [key[0].as_py()], "sums": [total.astype(np.float32).tobytes()]})
-
-    schema = "block bigint, sums binary"
+        block, sender = (part.as_py() for part in key)
+        yield pa.record_batch({"block": [block], "sender": [sender], "sums": [total.astype(np.float32).tobytes()]})
+
+    schema = "block bigint, sender bigint, sums binary"
+    sent = docs.select("text").coalesce(senders).mapInArrow(count, schema)
+    while senders > 1:
+        gathered = sent.withColumn("sender", F.expr(f"sender div {_FAN_IN}")).groupBy("block", "sender")
+        sent, senders = gathered.applyInArrow(add_up, schema), math.ceil(senders / _FAN_IN)
     with short_lived_shuffles(docs.sparkSession):
-        blocks = docs.select("text").mapInArrow(count, schema).groupBy("block").applyInArrow(add_up, schema).toArrow()
+        blocks = sent.toArrow()
     shared.destroy()
     totals = np.zeros((_GRADIENT_BLOCKS, 2 * fanout * n_rows // _GRADIENT_BLOCKS), np.float32)
     for block, sums in zip(blocks["block"].to_pylist(), blocks["sums"], strict=True):
