@@ -18,9 +18,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from timegrid.llm.arrays import let
+from timegrid.llm.filtering import without_rows
 from timegrid.llm.hashing import hash_together, list_column, starts_of
 from timegrid.llm.lookup import bloom_filter, may_contain
-from timegrid.llm.tables import row_key, without_rows
+from timegrid.llm.tables import row_key
 from timegrid.llm.words import WITHOUT_PUNCTUATION, split_words, text_slices
 from timegrid.session import ship_with_tasks
 from timegrid.staging import staged

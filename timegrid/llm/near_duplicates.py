@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from timegrid.llm.dart_minhash import signatures, weighted_shingles
+from timegrid.llm.filtering import split_off
 from timegrid.llm.hashing import expand, hash_together, list_column, starts_of
-from timegrid.llm.lookup import bloom_filter, may_contain
 from timegrid.llm.tables import packed, row_key, unpacked
 from timegrid.llm.tiles import Sides, map_tiles, place_in_tiles
 from timegrid.llm.words import text_slices
@@ -71,7 +71,8 @@ def near_duplicate_classes(
         sketches = keep(rows.mapInArrow(sketch, "doc_id bigint, row_key bigint, member bigint, buckets array<bigint>"))
         candidates = _shared_buckets(sketches, keep)
         spell_out = partial(_list_shingles, shingle_words=shingle_words)
-        shingles = keep(_texts_of(candidates, rows).mapInArrow(spell_out, "member bigint, shingles array<bigint>"))
+        texts = _texts_of(candidates, rows, keep)
+        shingles = keep(texts.mapInArrow(spell_out, "member bigint, shingles array<bigint>"))
 
         by_hubs = connected_components(_links_to_hubs(candidates, shingles, threshold))
         more_links = _links_across_classes(_with_class(candidates, by_hubs), shingles, threshold, block_shingles, keep)
@@ -87,8 +88,10 @@ def near_duplicate_classes(
 
 def drop_near_duplicates(docs: DataFrame, **options: float) -> DataFrame:
     """Return one row, with all its columns, for each class that ``near_duplicate_classes`` finds."""
-    kept = near_duplicate_classes(docs, **options).where("kept").select("row_key")
-    return unpacked(packed(docs, row_key=row_key()).dropDuplicates(["row_key"]).join(kept, "row_key", "semi"))
+    copies = near_duplicate_classes(docs, **options).where("class_size > 1")
+    suspects, unique = split_off(packed(docs, row_key=row_key()), copies)
+    later = copies.where("NOT kept").select("row_key").distinct()
+    return unpacked(unique.unionByName(suspects.dropDuplicates(["row_key"]).join(later, "row_key", "anti")))
 
 
 def _sketch(
@@ -121,16 +124,10 @@ def _shared_buckets(sketches: DataFrame, keep: Keep) -> DataFrame:
     return keep(members.join(keep(hubs.where("bucket <> hub")), "band").drop("band").distinct())
 
 
-def _texts_of(candidates: DataFrame, rows: DataFrame) -> DataFrame:
+def _texts_of(candidates: DataFrame, rows: DataFrame, keep: Keep) -> DataFrame:
     """Fetch each candidate's text once. A Bloom filter keeps most other texts out of the join's shuffle."""
-    keys = candidates.select("row_key").distinct()
-    bloom = rows.sparkSession.sparkContext.broadcast(bloom_filter(keys.toDF("key")))
-
-    @F.arrow_udf("boolean")
-    def may_be_wanted(row_keys: pa.Array) -> pa.Array:
-        return pa.array(may_contain(bloom.value, row_keys.to_numpy().view(np.uint64)))
-
-    likely = rows.select("row_key", "text").where(may_be_wanted("row_key"))
+    keys = keep(candidates.select("row_key").distinct())
+    likely, _ = split_off(rows.select("row_key", "text"), keys)
     return likely.dropDuplicates(["row_key"]).join(keys, "row_key", "semi")
 
 

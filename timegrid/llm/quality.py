@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from timegrid.llm.filtering import without_rows
 from timegrid.llm.kneser_ney import log_perplexities, train_kneser_ney
-from timegrid.llm.tables import row_key, without_rows
+from timegrid.llm.tables import row_key
 from timegrid.staging import scratch_tables, staged
 
 # Quantiles are read from exact counts per level; one level is a step of 0.2% in perplexity.

@@ -29,8 +29,3 @@ def unpacked(rows: DataFrame, *results: str) -> DataFrame:
     """Return the caller's columns followed by ``results``, which replace any of the same name."""
     own = [name for name in rows.schema["row"].dataType.names if name.lower() not in results]
     return rows.select(*(F.col("row")[name].alias(name) for name in own), *results)
-
-
-def without_rows(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """Return the documents whose ``row_key`` is not in ``unwanted``."""
-    return unpacked(packed(docs, row_key=row_key()).join(unwanted.select("row_key"), "row_key", "left_anti"))
