@@ -218,3 +218,13 @@ def test_paused_and_resumed_backfill(spark, tables, caplog):
         (date(2023, 7, 18), 1, 1, at("2023-07-18"), 0, 0.0, 1, 1),
     ]
     assert "The saved position is 2023-07-17 00:00" in caplog.text
+
+
+def test_the_backtest_breaks_ties_like_the_ranking_of_spreads(spark, tables):
+    # Every item's spread is exactly a tenth of its price, and no mean is a whole number.
+    highs = {number: [10 * (200 + 7 * number + more) for more in (0, 1, 3)] for number in range(1, 31)}
+    rows = [price(f"10:0{n}", key, high, high * 9 // 10) for key in highs for n, high in enumerate(highs[key])]
+    folder = tables(prices=[*rows, price("12:00")], item_catalog=[*map(item, highs)])
+    ranked = [row.item_id for row in market.top_spread_items(spark, folder, now=at("12:00")).collect()]
+    picks = values(market.spread_trade_backtest(spark, folder), "place", "item_id")
+    assert picks == list(enumerate(ranked, start=1)) and ranked == list(range(1, 21))

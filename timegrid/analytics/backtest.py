@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from timegrid.functions.numbers import percent
-from timegrid.functions.prices import spread
+from timegrid.functions.prices import spread, spread_percent
 from timegrid.functions.times import DAY, HOUR, offset_in_step, step_number, step_start
 
 TRADING_WINDOW = 4 * HOUR
@@ -44,10 +43,10 @@ def _spreads_of_the_day_before(rows: DataFrame, min_price: int) -> DataFrame:
     return (
         rows.where((F.col("avg_high_price") > min_price) & F.isnotnull("avg_low_price"))
         .groupBy("item_id", "period", (offset_in_step("ts", TRADING_WINDOW) == 0).alias("opens"))
-        .agg(F.sum(spread()).alias("spread"), F.sum("avg_high_price").alias("price"), F.count("*").alias("rows"))
+        .agg(F.sum(spread()).alias("spread"), F.sum("avg_high_price").alias("price"))
         .withColumn("period", F.expr(f"explode(sequence(period + 1, period + {windows} - int(opens)))"))
         .groupBy("item_id", "period")
-        .agg(percent(F.expr("sum(spread) / sum(rows)"), F.expr("sum(price) / sum(rows)")).alias("spread_percent"))
+        .agg(spread_percent("spread", "price"))
         .where("spread_percent > 0")
     )
 

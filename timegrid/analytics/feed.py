@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from timegrid.functions.prices import is_storable
+from timegrid.functions.prices import is_storable, lacks_a_price, lacks_volume
 from timegrid.functions.times import rounded_elapsed
 from timegrid.operators.keyed import first_per_key, salted_join, without_stored
 from timegrid.schemas import PRICE_VALUES, PRICES
@@ -19,14 +19,8 @@ def batch_metrics(feed: DataFrame, prices: DataFrame) -> DataFrame:
         feed.where(is_storable()).select(*PRICES.key, *ARRIVAL_ORDER, "batch_id"), PRICES.key, ARRIVAL_ORDER
     )
     inserted = without_stored(winners, prices, PRICES.key).selectExpr("batch_id", "true AS is_inserted")
-    received = feed.selectExpr(
-        "batch_id",
-        "record_id",
-        "received_at",
-        "ts",
-        "avg_high_price IS NULL OR avg_low_price IS NULL AS lacks_price",
-        "coalesce(high_price_volume, 0) = 0 AND coalesce(low_price_volume, 0) = 0 AS lacks_volume",
-    ).distinct()
+    flaws = (lacks_a_price().alias("lacks_price"), lacks_volume().alias("lacks_volume"))
+    received = feed.select("batch_id", "record_id", "received_at", "ts", *flaws).distinct()
     return (
         received.unionByName(inserted, allowMissingColumns=True)
         .groupBy("batch_id")

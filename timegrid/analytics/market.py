@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from timegrid.functions.numbers import percent, rounded_percent, sample_stddev
-from timegrid.functions.prices import spread, total_volume
+from timegrid.functions.prices import spread, spread_percent, total_volume
 from timegrid.functions.times import DAY, HOUR, WEEK, is_recent, time_bucket, utc_day, utc_hour_of_day
 
 
@@ -54,8 +54,7 @@ def widest_spreads(
         .agg(
             F.avg(spread()).alias("avg_spread"),
             F.avg("avg_high_price").alias("avg_price"),
-            # A ratio of exact sums, unlike one of rounded means, makes equal percentages tie.
-            percent(F.sum(spread()), F.sum("avg_high_price")).alias("spread_percent"),
+            spread_percent(spread(), "avg_high_price"),
         )
         .where("avg_spread > 0")
     )

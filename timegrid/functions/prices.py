@@ -5,12 +5,22 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from timegrid.functions.numbers import percent
+
 
 def spread() -> Column:
     """High price minus low price; null if either is."""
     return F.expr("avg_high_price - avg_low_price")
 
 
+def spread_percent(spreads: Column | str, high_prices: Column | str) -> Column:
+    """Aggregate: the mean spread as a percentage of the mean high price, from single rows or from sums over rows.
+
+    A ratio of exact sums, unlike one of rounded means, makes equal percentages tie.
+    """
+    return percent(F.sum(spreads), F.sum(high_prices)).alias("spread_percent")
+
+
 def total_volume() -> Column:
     """Units traded on both sides; an unknown side counts as 0."""
     return F.expr("coalesce(high_price_volume, 0) + coalesce(low_price_volume, 0)")
@@ -21,6 +31,16 @@ def has_price() -> Column:
     return F.expr("avg_high_price IS NOT NULL OR avg_low_price IS NOT NULL")
 
 
+def lacks_a_price() -> Column:
+    """True if at least one side has no price."""
+    return F.expr("avg_high_price IS NULL OR avg_low_price IS NULL")
+
+
+def lacks_volume() -> Column:
+    """True if the volume of each side is 0 or unknown."""
+    return F.expr("coalesce(high_price_volume, 0) = 0 AND coalesce(low_price_volume, 0) = 0")
+
+
 def has_key() -> Column:
     """True if the record names its time and its item."""
     return F.expr("ts IS NOT NULL AND item_id IS NOT NULL")
