@@ -8,17 +8,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Keep each key's least row by ``order``, nulls first.
+def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], *totals: Column) -> DataFrame:
+    """Keep each key's least row by ``order``, nulls first, and add the aggregates ``totals`` over all its rows.
 
     This is an aggregation, so every task reduces a hot key to one row before the shuffle.
     """
-    return _extreme_per_key(rows, key, order, F.min)
+    return _extreme_per_key(rows, key, order, F.min, totals)
 
 
-def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Keep each key's greatest row by ``order``; a null is less than any value."""
-    return _extreme_per_key(rows, key, order, F.max)
+def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], *totals: Column) -> DataFrame:
+    """Like ``first_per_key``, for each key's greatest row; a null is less than any value."""
+    return _extreme_per_key(rows, key, order, F.max, totals)
 
 
 def without_stored(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -62,7 +62,12 @@ def with_serial_number(rows: DataFrame, key: Sequence[str], name: str, lanes: in
 
 
 def _extreme_per_key(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], extreme: Callable[[Column], Column]
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    extreme: Callable[[Column], Column],
+    totals: Sequence[Column],
 ) -> DataFrame:
     others = [name for name in rows.columns if name not in (*key, *order)]
-    return rows.groupBy(*key).agg(extreme(F.struct(*order, *others)).alias("_row")).select(*key, "_row.*")
+    chosen = rows.groupBy(*key).agg(extreme(F.struct(*order, *others)).alias("_row"), *totals)
+    return chosen.select(*key, "_row.*", *chosen.columns[len(key) + 1 :])

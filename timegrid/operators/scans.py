@@ -43,3 +43,47 @@ def with_carried_value(
         .where(F.isnotnull(order[0]))
         .drop("_range", "_value")
     )
+
+
+def runs_of_equal_values(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], value: str, number: str
+) -> DataFrame:
+    """Keep the first row of each run of a key's rows with an equal ``value``; null equals null.
+
+    The int column ``number`` counts a key's runs, going on from what its first row holds there, or from 1 if that is
+    null. ``next_run`` is a struct of the ``order`` of the next run's first row. ``order`` leaves no ties. As in
+    ``with_carried_value``, ranges of rows are scanned apart, and only one summary per range is passed along a key.
+    """
+    block, place = [*key, "_range"], F.struct(*order)
+    in_range, along_key = Window.partitionBy(*block).orderBy(*order), Window.partitionBy(*key).orderBy("_range")
+    marks = {
+        "_is_first": F.row_number().over(in_range) == 1,
+        "_changes": ~F.col(value).eqNullSafe(F.lag(value).over(in_range)) & (F.row_number().over(in_range) > 1),
+        "_is_last": F.isnull(F.lead("_range").over(in_range)),
+    }
+    # The cuts come from a sample, so a checkpoint fixes them. Of each range, only its ends and its changes matter.
+    ranges = checkpointed(rows.repartitionByRange(*key, *order).withColumn("_range", F.spark_partition_id()))
+    marked = checkpointed(ranges.withColumns(marks).where("_is_first OR _changes OR _is_last"))
+
+    summaries = marked.groupBy(*block).agg(
+        F.min_by(F.struct(value, number, place.alias("_place")), place).alias("_first"),
+        F.max_by(F.struct(value), place).alias("_last"),
+        F.count_if("_changes").alias("_inner_runs"),
+        F.min(F.when(F.col("_changes"), place)).alias("_first_change"),
+    )
+    before, runs = F.lag("_last").over(along_key), F.expr("_inner_runs + int(_opens)")
+    opens = before.isNull() | ~before[value].eqNullSafe(F.col("_first")[value])
+    counted_from = F.coalesce(F.first(F.col("_first")[number]).over(along_key), F.lit(1))
+    later = Window.partitionBy(*key).orderBy(F.desc("_range")).rowsBetween(Window.unboundedPreceding, -1)
+    context = summaries.withColumn("_opens", opens).select(
+        *block,
+        "_opens",
+        (counted_from + F.sum(runs).over(along_key) - runs).alias("_first_number"),
+        F.last(F.expr("if(_opens, _first._place, _first_change)"), ignorenulls=True).over(later).alias("_beyond"),
+    )
+    results = {
+        number: (F.col("_first_number") + F.row_number().over(in_range) - 1).cast("int"),
+        "next_run": F.coalesce(F.lead(place).over(in_range), "_beyond"),
+    }
+    starts = marked.join(context, block).where("_changes OR _is_first AND _opens")
+    return starts.withColumns(results).select(*rows.columns, "next_run")

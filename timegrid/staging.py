@@ -3,19 +3,24 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
 from timegrid.session import work_folder
 
-# Computes a DataFrame now and returns a scan of the result.
-Keep = Callable[[DataFrame], DataFrame]
-
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+class Keep(Protocol):
+    """A place to keep intermediate results."""
+
+    def __call__(self, rows: DataFrame, *split_by: str) -> DataFrame:
+        """Compute ``rows`` now and return a scan of them. A filter on ``split_by`` opens only the matching folders."""
+
+
 def staged(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` into a table that outlasts the call, and return a scan of it."""
     return _written(rows, work_folder(rows.sparkSession, purpose))
@@ -26,7 +31,7 @@ def scratch_tables(spark: SparkSession) -> Iterator[Keep]:
     """Yield a function like ``staged`` whose tables lie in a new folder that is removed when the block ends."""
     folder = work_folder(spark, "scratch")
     try:
-        yield lambda rows: _written(rows, f"{folder}/{uuid.uuid4().hex}")
+        yield lambda rows, *split_by: _written(rows, f"{folder}/{uuid.uuid4().hex}", *split_by)
     finally:
         path = spark._jvm.org.apache.hadoop.fs.Path(folder)
         path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
@@ -43,7 +48,7 @@ def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
-def _written(rows: DataFrame, path: str) -> DataFrame:
+def _written(rows: DataFrame, path: str, *split_by: str) -> DataFrame:
     with short_lived_shuffles(rows.sparkSession):
-        rows.write.parquet(path)
+        rows.write.partitionBy(*split_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
