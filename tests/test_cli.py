@@ -7,6 +7,7 @@ from tests.builders import add_file, at, collector, event, frame, item, price, r
 from timegrid.cli import main
 from timegrid.collectors import run_collector
 from timegrid.plans.defaults import WORK_FOLDER_SETTING
+from timegrid.plans.market import most_active_items
 from timegrid.schemas import (
     CATALOG_PAYLOADS,
     COLLECTION_ERRORS,
@@ -135,3 +136,10 @@ def test_a_query_takes_its_item_period_limit_and_work_folder(spark, store, tmp_p
     finally:
         spark.conf.unset(WORK_FOLDER_SETTING)
     assert len(list(tmp_path.glob("work/*/cluster_profiles"))) == 1
+
+
+def test_a_query_keeps_its_own_time_unless_it_is_given_another(spark, sample_dir, tmp_path):
+    main(["query", sample_dir, "most_active_items", "--output", str(tmp_path / "own")])
+    assert values(spark.read.parquet(str(tmp_path / "own"))) == values(most_active_items(spark, sample_dir)) != []
+    main(["query", sample_dir, "most_active_items", "--current", "--output", str(tmp_path / "current")])
+    assert spark.read.parquet(str(tmp_path / "current")).isEmpty()

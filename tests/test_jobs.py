@@ -11,7 +11,7 @@ from tests.comparison import assert_same_rows, run_sql
 from tests.odd_market import OddMarket
 from timegrid import schemas
 from timegrid.analytics.backfill import progress
-from timegrid.functions.times import SLOT
+from timegrid.functions.times import DAY, SLOT
 from timegrid.jobs import backup, bootstrap, catalog, errors, gaps, history, maintenance, quarantine, snapshot, state
 from timegrid.jobs.backfill import run_backfill
 from timegrid.jobs.restart import replay_with_overlap
@@ -290,21 +290,22 @@ def test_a_fingerprint_notices_a_value_that_moved_to_a_null_neighbour(spark):
 
 
 def test_a_backfill_that_fails_keeps_its_finished_days_and_the_next_one_goes_on(spark, store, monkeypatch):
-    def fail_on_the_second_stretch(table, rows, footprint, expected_rows):
+    def fail_on_the_second_stretch(table, rows, footprint, *others):
         if "2024-01-10" in footprint.days:
             raise RuntimeError("made-up crash")
-        return history.insert_first_writers(table, rows, footprint, expected_rows)
+        return history.insert_first_writers(table, rows, footprint, *others)
 
-    settings, times = Settings(backfill_months=1, fixed_time=NOW), [at(f"2024-01-{day} 12:00") for day in (10, 14)]
+    settings = Settings(backfill_months=1, backfill_step=29 * DAY, fixed_time=NOW)
+    times = [at(f"2024-01-{day} 12:00") for day in (10, 14)]
     responses = [response(number, ONE_PRICE, mode="backfill", requested_ts=ts) for number, ts in enumerate(times)]
     documents = frame(spark, INTERVAL_PAYLOADS, responses)
     fill(store, PRICES, [price("10:00")])
     with monkeypatch.context() as patched, pytest.raises(RuntimeError, match="made-up crash"):
         patched.setattr("timegrid.jobs.backfill.insert_first_writers", fail_on_the_second_stretch)
-        run_backfill(store, documents, settings, stretch_responses=1)
+        run_backfill(store, documents, settings)
     assert store.table(PRICES).days() == ["2024-01-14", "2024-01-15"]
 
-    result = run_backfill(store, documents, settings, stretch_responses=1)
+    result = run_backfill(store, documents, settings)
     assert stored(store, PRICES, "ts") == [(ts,) for ts in (*times, at("10:00"))]
     assert stored(store, BACKFILL_RUNS, "status", "position_ts", "intervals_processed", "items_processed") == [
         ("completed", at("2023-12-16 00:05"), progress(result.plan, documents).first().processed, 1),

@@ -25,6 +25,7 @@ def assert_ranks_within(estimates, observations, quantiles, slack):
     [
         pytest.param(monitoring.approx_active_items, monitoring_sql.EXACT_ACTIVE_ITEMS, id="active_items"),
         pytest.param(streams.stream_interval_counts, streams_sql.EXACT_INTERVAL_COUNTS, id="interval_counts"),
+        pytest.param(streams.stream_daily_deliveries, streams_sql.EXACT_DAILY_DELIVERIES, id="daily_deliveries"),
     ],
 )
 def test_distinct_items_are_within_five_percent_and_counts_exact(spark, sample_dir, query, statement):

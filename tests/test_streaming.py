@@ -9,15 +9,18 @@ from pyspark.errors import StreamingQueryException
 from tests.builders import add_file, at, collector, event, frame, record, response, values
 from tests.comparison import assert_same_rows, run_sql
 from tests.odd_market import OddMarket
-from timegrid.functions.times import SECOND
+from timegrid.functions.times import DAY, HOUR, SECOND, SLOT
 from timegrid.plans import collection_sql, documents_sql, streams_sql
 from timegrid.plans.collection import concurrent_collectors
 from timegrid.plans.defaults import AS_OF, reporting_grid, working_store
+from timegrid.routines import maintain_store
 from timegrid.schemas import (
     CATALOG_PAYLOADS,
+    CATALOG_VERSIONS,
     COLLECTION_ERRORS,
     COLLECTOR_EVENTS,
     COLLECTOR_STATE,
+    INTERVAL_COUNTS,
     INTERVAL_PAYLOADS,
     ITEM_CATALOG,
     LATEST_PAYLOADS,
@@ -28,7 +31,7 @@ from timegrid.schemas import (
 from timegrid.settings import Settings
 from timegrid.sources.tables import DataFolder
 from timegrid.store import Store
-from timegrid.streaming import errors, feed, live, runner
+from timegrid.streaming import deliveries, errors, feed, live, runner
 from timegrid.streaming.runner import await_all
 
 SETTINGS = Settings(fixed_time=AS_OF)
@@ -47,7 +50,7 @@ def crash_in_second_batch(monkeypatch):
 
         return runner.start_stream(store, name, rows, apply_and_crash, *arguments)
 
-    for module in (errors, feed, live):
+    for module in (deliveries, errors, feed, live):
         monkeypatch.setattr(module, "start_stream", start_stream)
 
 
@@ -120,12 +123,33 @@ def test_error_state(rough_delivery):
 
 def test_interval_counts(rough_delivery):
     store, data_dir = rough_delivery(
-        [PRICE_FEED], [], lambda store, data: [feed.start_interval_counts(store, data.stream(PRICE_FEED))]
+        [PRICE_FEED], [], lambda store, data: [deliveries.start_interval_counts(store, data.stream(PRICE_FEED))]
     )
-    found = store.table(feed.INTERVAL_COUNTS).read().toArrow().sort_by("window_start")
-    exact = run_sql(data_dir, streams_sql.EXACT_INTERVAL_COUNTS).sort_by("window_start")
-    assert_same_rows(found.drop_columns("unique_items"), exact.drop_columns("unique_items"))
-    np.testing.assert_allclose(found["unique_items"], exact["unique_items"], rtol=0.05)
+    for width, statement in ((SLOT, streams_sql.EXACT_INTERVAL_COUNTS), (DAY, streams_sql.EXACT_DAILY_DELIVERIES)):
+        found = deliveries.delivery_counts(store, width).toArrow().sort_by("window_start")
+        exact = run_sql(data_dir, statement).sort_by("window_start")
+        assert_same_rows(found.drop_columns("unique_items"), exact.drop_columns("unique_items"))
+        np.testing.assert_allclose(found["unique_items"], exact["unique_items"], rtol=0.05)
+
+
+def test_interval_counts_keep_no_state_and_touch_only_the_days_of_a_batch(spark, store, tmp_path):
+    table = store.table(INTERVAL_COUNTS)
+
+    def days_rewritten_by(*records):
+        before = set(table.version().parts)
+        add_file(tmp_path, PRICE_FEED, records)
+        stream = deliveries.start_interval_counts(store, DataFolder(spark, str(tmp_path)).stream(PRICE_FEED))
+        await_all(stream)
+        assert stream.lastProgress["stateOperators"] == [] and stream.lastProgress["numInputRows"] == len(records)
+        return {part.day for part in before ^ set(table.version().parts)}
+
+    days_rewritten_by(record(1, "2024-01-01", received_at="2024-01-01 00:20"), record(2, "11:55"))
+    assert days_rewritten_by(record(3, "11:56"), record(4, "11:57", item_id=2)) == {"2024-01-15"}
+    assert days_rewritten_by(record(5, "2024-01-01", item_id=3)) == {"2024-01-01"}
+    assert values(deliveries.delivery_counts(store)) == [(at("2024-01-01"), 1, 1, 1), (at("11:55"), 3, 0, 2)]
+    assert values(deliveries.delivery_counts(store, HOUR, since=at("11:59"))) == [(at("11:00"), 3, 0, 2)]
+    maintain_store(store, Settings(fixed_time=at("2024-02-10")), retention_months=1)
+    assert values(deliveries.delivery_counts(store)) == [(at("11:55"), 3, 0, 2)]
 
 
 def test_skipped_intervals(rough_delivery):
@@ -206,12 +230,14 @@ def test_a_repeating_catalogue_refresh_picks_up_new_responses(spark, store, tmp_
 
 
 def test_catalogue_refresh(rough_delivery):
+    settings = Settings(keep_item_versions=True, fixed_time=AS_OF)
     store, data_dir = rough_delivery(
         [CATALOG_PAYLOADS],
         [ITEM_CATALOG],
-        lambda store, data: [live.start_catalog_refresh(store, data.stream(CATALOG_PAYLOADS), SETTINGS)],
+        lambda store, data: [live.start_catalog_refresh(store, data.stream(CATALOG_PAYLOADS), settings)],
     )
     assert_equals_statement(store.table(ITEM_CATALOG).read(), data_dir, collection_sql.CATALOG_REFRESH)
+    assert_equals_statement(store.table(CATALOG_VERSIONS).read(), data_dir, collection_sql.CATALOG_CHANGE_HISTORY)
 
 
 def test_an_old_catalogue_response_that_lands_late_or_again_rolls_nothing_back(spark, store, tmp_path):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,11 +15,13 @@ from timegrid.functions.times import (
     DAY,
     HOUR,
     SLOT,
+    Time,
     elapsed,
     micros,
     micros_between,
     months_before,
     start_of,
+    step_number,
     utc_day,
 )
 from timegrid.operators.grid import Grid
@@ -32,6 +35,14 @@ FETCH_PACE = timedelta(seconds=1.2)
 _CYCLE_MONTHS, _CYCLE_DAYS = 4800, 146_097
 
 
+class BackfillStep(NamedTuple):
+    """The planned times from ``first`` to ``last``, which are stored together. Steps are numbered from the newest."""
+
+    number: int
+    first: datetime
+    last: datetime
+
+
 @dataclass(frozen=True)
 class BackfillPlan:
     """The stretch that a backfill has to load: from the oldest stored time back to, but excluding, the target."""
@@ -39,12 +50,13 @@ class BackfillPlan:
     oldest: datetime | None
     target: datetime
     overlap: timedelta
+    step: timedelta = Settings.backfill_step
 
     @classmethod
     def behind(cls, oldest: datetime | None, settings: Settings) -> BackfillPlan:
         """Plan back to UTC midnight of the day that lies ``settings.backfill_months`` calendar months before now."""
         target = start_of(months_before(settings.now(), settings.backfill_months), DAY)
-        return cls(oldest, target, settings.backfill_overlap)
+        return cls(oldest, target, settings.backfill_overlap, settings.backfill_step)
 
     @property
     def has_work(self) -> bool:
@@ -63,6 +75,36 @@ class BackfillPlan:
             return Grid(self.target + SLOT, self.target)
         return Grid(self.target + ((self.oldest - self.target) % SLOT or SLOT), self.oldest)
 
+    def steps(self, pause_at: datetime | None = None) -> list[BackfillStep]:
+        """Cut the planned times, or those from ``pause_at`` on, at every whole ``step`` after the target; newest first.
+
+        There is no cut and no pause within the overlap of the target: a run that stopped there would leave a history
+        that counts as complete, and the rest would never be loaded.
+        """
+        if not self.has_work:
+            return []
+        earliest = pause_at if pause_at and pause_at > self.target + self.overlap else self.grid.start
+        cuts = [self.target + whole * self.step for whole in range(self._newest_cut, self._oldest_cut, -1)]
+        steps, last = [], self.oldest
+        for number, cut in enumerate([*cuts, self.grid.start], start=1):
+            first = self.oldest - (self.oldest - max(cut, earliest)) // SLOT * SLOT
+            if first <= last:
+                steps.append(BackfillStep(number, first, last))
+                last = first - SLOT
+        return steps
+
+    def step_of(self, time: Time) -> Column:
+        """The number of the step that holds a planned time."""
+        return self._newest_cut + 1 - F.greatest(step_number(time, self.step, self.target), F.lit(self._oldest_cut))
+
+    @property
+    def _newest_cut(self) -> int:
+        return (self.oldest - self.target) // self.step
+
+    @property
+    def _oldest_cut(self) -> int:
+        return self.overlap // self.step
+
 
 def work_list(plan: BackfillPlan, interval_documents: DataFrame) -> DataFrame:
     """The planned times, numbered from the newest, and whether each still lacks a successful response."""

@@ -5,15 +5,15 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-import signal
-import threading
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
+from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 
 from timegrid import routines
 from timegrid.analytics.views import sql_views
+from timegrid.analytics.writes import write_summary
 from timegrid.collectors import COLLECTORS, run_collector
 from timegrid.functions.times import ensure_utc
 from timegrid.jobs import backup
@@ -21,14 +21,16 @@ from timegrid.jobs.bootstrap import set_up
 from timegrid.plans.by_name import RequestError, run_by_name
 from timegrid.plans.defaults import WORK_FOLDER_SETTING, read_table
 from timegrid.plans.index import all_queries
-from timegrid.schemas import INPUT_TABLES, STORE_TABLES
+from timegrid.schemas import INPUT_TABLES, STORE_TABLES, WRITE_METRICS
 from timegrid.session import build_session
 from timegrid.settings import Settings
 from timegrid.sources.landing import LandingFolder
 from timegrid.sources.sql import run_sql
 from timegrid.sources.tables import DataFolder
+from timegrid.stopping import stop_on_signals
 from timegrid.store import Store
 from timegrid.store.files import Folder
+from timegrid.streaming.deliveries import delivery_counts
 from timegrid.streaming.runner import await_all
 
 INBOX_FORMATS = {"json": LandingFolder, "parquet": DataFolder}
@@ -43,26 +45,27 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, query in all_queries().items():
             print(f"{name:32} {inspect.getdoc(query).splitlines()[0]}")
         return
-    spark = SparkSession.getActiveSession() or build_session(options.master)
-    if getattr(options, "every", None):
-        _stop_streams_on_signal(spark)
-    options.run(spark, options)
-
+    if "stop" in options:
+        _run_until_stopped(options)
+    else:
+        options.run(_session(options), options)
 
-def _stop_streams_on_signal(spark: SparkSession) -> None:
-    """Let Ctrl-C or a termination request end a continuous command in good order; a second one ends it at once."""
 
-    def stop_streams() -> None:
-        for stream in spark.streams.active:
-            stream.stop()
+def _session(options: argparse.Namespace) -> SparkSession:
+    return SparkSession.getActiveSession() or build_session(options.master)
 
-    def on_signal(number: int, _: object) -> None:
-        signal.signal(number, signal.SIG_DFL)
-        # The signal interrupts a call into the JVM, so this thread cannot make another.
-        threading.Thread(target=stop_streams).start()
 
-    signal.signal(signal.SIGINT, on_signal)
-    signal.signal(signal.SIGTERM, on_signal)
+def _run_until_stopped(options: argparse.Namespace) -> None:
+    """Let Ctrl-C or a termination request end a long command in good order, from before Spark has started."""
+    with stop_on_signals(options.stop):
+        try:
+            spark = _session(options)
+        except KeyboardInterrupt:
+            return
+        # A session that starts takes Ctrl-C for itself, so the signals are claimed once more.
+        with stop_on_signals(options.stop):
+            if not options.stop.is_set():
+                options.run(spark, options)
 
 
 def _init(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -72,9 +75,16 @@ def _init(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _collect(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a collector from where it last stopped."""
-    settings = Settings(options.months, strict_time_zones=not options.lenient_time_zones, fixed_time=options.now)
+    settings = Settings(
+        backfill_months=options.months,
+        backfill_step=options.step,
+        backfill_pause_at=options.pause_at,
+        keep_item_versions=options.keep_versions,
+        strict_time_zones=not options.lenient_time_zones,
+        fixed_time=options.now,
+    )
     inbox = INBOX_FORMATS[options.format](spark, options.inbox, options.files_per_batch)
-    run_collector(options.type, Store(spark, options.store), inbox, settings, options.every)
+    run_collector(options.type, Store(spark, options.store), inbox, settings, options.every, options.stop)
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -85,7 +95,18 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
 def _monitor(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run the live monitors of the feed or of the errors from where they last stopped."""
     store, data = Store(spark, options.store), DataFolder(spark, options.data, options.files_per_batch)
-    await_all(*routines.MONITORS[options.subject](store, data, Settings(fixed_time=options.now), options.every))
+    streams = routines.MONITORS[options.subject](store, data, Settings(fixed_time=options.now), options.every)
+    await_all(*streams, stop=options.stop)
+
+
+def _activity(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Sum up the collectors' recent writes, or the feed's recent deliveries, from a store's own summaries."""
+    store, since = Store(spark, options.store), Settings(fixed_time=options.now).now() - options.hours
+    if options.subject == "writes":
+        report = write_summary(store.table(WRITE_METRICS).read_range(since), options.minutes)
+    else:
+        report = delivery_counts(store, options.minutes, since)
+    _deliver(report.orderBy(report.columns), options)
 
 
 def _check(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -115,10 +136,10 @@ def _restore(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Run a ready-made query on a store or a folder of Parquet tables."""
+    """Run a ready-made query on a store or a folder of Parquet tables; an omitted setting keeps the query's own."""
     settings = {name: getattr(options, name) for name, _, _ in QUERY_OPTIONS.values()}
     if "now" in inspect.signature(all_queries()[options.name]).parameters:
-        settings["now"] = options.now or Settings().now()
+        settings["now"] = Settings().now() if options.current else options.now
     if options.work_folder:
         spark.conf.set(WORK_FOLDER_SETTING, options.work_folder)
     try:
@@ -154,10 +175,18 @@ def _seconds(text: str) -> timedelta:
     return timedelta(seconds=float(text))
 
 
+def _minutes(text: str) -> timedelta:
+    return timedelta(minutes=float(text))
+
+
 def _hours(text: str) -> timedelta:
     return timedelta(hours=float(text))
 
 
+def _days(text: str) -> timedelta:
+    return timedelta(days=float(text))
+
+
 # For each flag of the query command: the queries' parameter, its type and its meaning.
 QUERY_OPTIONS = {
     "--item": ("item_id", int, "the item to report on"),
@@ -194,22 +223,34 @@ def _parser() -> argparse.ArgumentParser:
     collect.add_argument("type", choices=COLLECTORS)
     collect.add_argument("--format", choices=INBOX_FORMATS, default="json", help="how the inbox holds the responses")
     collect.add_argument("--months", type=int, default=Settings.backfill_months, help="how far to backfill")
+    collect.add_argument(
+        "--step-days", dest="step", type=_days, default=Settings.backfill_step, help="how much to backfill at once"
+    )
+    collect.add_argument("--pause-at", type=_instant, help="backfill nothing before this ISO time for now")
+    collect.add_argument("--keep-versions", action="store_true", help="record every version of each catalogue item")
     collect.add_argument("--lenient-time-zones", action="store_true", help="take times without a zone as UTC")
     monitor = command(_monitor, "store", "data")
     monitor.add_argument("subject", choices=routines.MONITORS)
     for streamer in (collect, monitor):
+        streamer.set_defaults(stop=Event())
         streamer.add_argument("--every", type=_seconds, metavar="SECONDS", help="keep running and look for new input")
         streamer.add_argument("--files-per-batch", type=int, help="work off a backlog in batches of this many files")
 
+    activity = command(_activity, "store")
+    activity.add_argument("subject", choices=("writes", "deliveries"))
+    activity.add_argument("--hours", type=_hours, default="24", help="how far back to look")
+    activity.add_argument("--minutes", type=_minutes, default="60", help="the length of a period")
+
     query, sql = command(_query, "data"), command(_sql, "data")
     query.add_argument("name", choices=all_queries(), metavar="name")
     for flag, (name, kind, meaning) in QUERY_OPTIONS.items():
         query.add_argument(flag, dest=name, type=kind, help=meaning)
+    query.add_argument("--current", action="store_true", help="report as of the real clock, instead of --now")
     query.add_argument("--work-folder", help="where a query that writes puts its store, with any quarantine tables")
     sql.add_argument("query")
     sql.add_argument("--parameter", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"), help="bind :NAME")
     sql.add_argument("--since", type=_instant, help="start of the range for the time macros, which ends now")
-    for reader in (query, sql):
+    for reader in (activity, query, sql):
         reader.add_argument("--output", help="write the whole result to this new Parquet folder")
         reader.add_argument("--show", type=int, default=50, metavar="ROWS", help="else print this many rows")
     return parser

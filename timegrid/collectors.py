@@ -8,12 +8,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import timedelta
-from typing import Protocol
+from datetime import datetime, timedelta
+from threading import Event
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame
 
-from timegrid.jobs.backfill import run_backfill
+from timegrid.jobs.backfill import plan_backfill, run_backfill
 from timegrid.jobs.bootstrap import set_up
 from timegrid.jobs.state import BACKFILL_COLLECTOR, METADATA_COLLECTOR, REALTIME_COLLECTOR, note_failure, note_success
 from timegrid.schemas import CATALOG_PAYLOADS, INTERVAL_PAYLOADS, LATEST_PAYLOADS, STORE_TABLES, TableSpec
@@ -26,19 +27,31 @@ from timegrid.streaming.runner import await_all
 class Inbox(Protocol):
     """Where the responses of the source arrive: a ``DataFolder`` or a ``LandingFolder``."""
 
-    def read(self, spec: TableSpec) -> DataFrame:
-        """Return all responses of one kind."""
+    def read_requested(self, first: datetime, last: datetime) -> DataFrame:
+        """Return the five-minute responses requested for a range of times, skipping what files it can."""
 
     def stream(self, spec: TableSpec) -> DataFrame:
-        """Return them as a stream."""
+        """Return all responses of one kind as a stream."""
 
 
-def run_collector(kind: str, store: Store, inbox: Inbox, settings: Settings, every: timedelta | None = None) -> None:
+class Shift(NamedTuple):
+    """One spell of a collector's work: where it reads and writes, how it behaves, and what ends it."""
+
+    store: Store
+    inbox: Inbox
+    settings: Settings
+    every: timedelta | None
+    stop: Event | None
+
+
+def run_collector(
+    kind: str, store: Store, inbox: Inbox, settings: Settings, every: timedelta | None = None, stop: Event | None = None
+) -> None:
     """Run the collector of type ``kind`` from where it last stopped, setting up the store first if need be.
 
     Without ``every`` it works off what has arrived and returns. With it, 'realtime' and 'metadata' keep looking for
-    new responses at that interval until their streams are stopped. A failure is counted in the collector's state and
-    raised again.
+    new responses at that interval. Once ``stop`` is set, a collector finishes the batch or step under way, saves its
+    state as stopped and returns. A failure is counted in the collector's state and raised again.
     """
     if kind not in COLLECTORS:
         raise ValueError(f"Unknown collector type {kind!r}; choose from {', '.join(COLLECTORS)}.")
@@ -48,33 +61,38 @@ def run_collector(kind: str, store: Store, inbox: Inbox, settings: Settings, eve
     if every:
         note_success(store, name, "running", settings.now())
     try:
-        collect(store, inbox, settings, every)
+        collect(Shift(store, inbox, settings, every, stop))
     except Exception as failure:
         note_failure(store, name, str(failure), settings.now())
         raise
 
 
-def _collect_metadata(store: Store, inbox: Inbox, settings: Settings, every: timedelta | None) -> None:
-    await_all(start_catalog_refresh(store, inbox.stream(CATALOG_PAYLOADS), settings, every))
+def _collect_metadata(shift: Shift) -> None:
+    store, inbox, settings, every, stop = shift
+    await_all(start_catalog_refresh(store, inbox.stream(CATALOG_PAYLOADS), settings, every), stop=stop)
     if every:
         note_success(store, METADATA_COLLECTOR, "stopped", settings.now())
 
 
-def _collect_realtime(store: Store, inbox: Inbox, settings: Settings, every: timedelta | None) -> None:
+def _collect_realtime(shift: Shift) -> None:
+    store, inbox, settings, every, stop = shift
     intervals, latest = inbox.stream(INTERVAL_PAYLOADS), inbox.stream(LATEST_PAYLOADS)
     await_all(
         start_price_ingest(store, intervals, settings, every),
         start_snapshot_refresh(store, intervals, latest, settings, every),
+        stop=stop,
     )
     note_success(store, REALTIME_COLLECTOR, "stopped", settings.now())
 
 
-def _collect_backfill(store: Store, inbox: Inbox, settings: Settings, _: timedelta | None) -> None:
-    run_backfill(store, inbox.read(INTERVAL_PAYLOADS), settings)
+def _collect_backfill(shift: Shift) -> None:
+    store, inbox, settings, _, stop = shift
+    plan = plan_backfill(store, settings)
+    run_backfill(store, inbox.read_requested(plan.grid.start, plan.grid.end), settings, plan, stop)
 
 
 # Each collector type with the name of its state row and its work.
-COLLECTORS: dict[str, tuple[str, Callable[[Store, Inbox, Settings, timedelta | None], None]]] = {
+COLLECTORS: dict[str, tuple[str, Callable[[Shift], None]]] = {
     "metadata": (METADATA_COLLECTOR, _collect_metadata),
     "realtime": (REALTIME_COLLECTOR, _collect_realtime),
     "backfill": (BACKFILL_COLLECTOR, _collect_backfill),

@@ -3,24 +3,25 @@
 from __future__ import annotations
 
 import logging
+import uuid
 from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from timegrid.jobs.catalog_versions import record_versions
 from timegrid.jobs.errors import log_faults
+from timegrid.jobs.metrics import Meter, ResponseCounts
 from timegrid.jobs.state import METADATA_COLLECTOR, note_success
 from timegrid.operators.keyed import first_per_key
 from timegrid.schemas import ITEM_ATTRIBUTES, ITEM_CATALOG
 from timegrid.session import cached, checkpointed, run_together
-from timegrid.sources.catalog_documents import parse_catalog_documents, unpack_catalog_entries
+from timegrid.sources.catalog_documents import DOCUMENT_ORDER, parse_catalog_documents, unpack_catalog_entries
 from timegrid.store import MicroBatch, Store
 
 log = logging.getLogger(__name__)
 
-DOCUMENT_ORDER = ("fetched_at", "payload_id")
-
 
 class RefreshCounts(NamedTuple):
     """Distinct items that a refresh added and overwrote."""
@@ -29,21 +30,22 @@ class RefreshCounts(NamedTuple):
     items_updated: int
 
 
-def merge_entries(catalog: DataFrame, parsed: DataFrame) -> DataFrame:
+def merge_entries(catalog: DataFrame, parsed: DataFrame, label: Column) -> DataFrame:
     """The catalogue after the parsed documents, as if they had been applied in the order of fetching.
 
     An item ends up with its last named entry. The exception is an item that only the document introducing it
     mentions: inserting keeps the first of that document's entries.
 
     ``catalog`` has its provenance columns, from which a row's own first and last mention are rebuilt. So documents
-    may come in any order and any number of times. A row that no document has written gives way to any.
+    may come in any order and any number of times. A row that no document has written gives way to any. Mentioned
+    items are stamped with the ``label`` of this write, and have the number of their entries in ``items_processed``.
     """
     entry = F.struct(*DOCUMENT_ORDER, "position", F.struct(*ITEM_ATTRIBUTES).alias("attributes"))
     mentions = (
         unpack_catalog_entries(parsed)
         .where("name IS NOT NULL")
         .groupBy("item_id")
-        .agg(F.min(entry).alias("first"), F.max(entry).alias("last"))
+        .agg(F.min(entry).alias("first"), F.max(entry).alias("last"), F.count("*").alias("items_processed"))
     )
 
     def remembered(time: str, payload: str, attributes: str) -> Column:
@@ -54,10 +56,11 @@ def merge_entries(catalog: DataFrame, parsed: DataFrame) -> DataFrame:
     first = F.when(~is_given, F.least("first", remembered("created_at", "created_by", "stored")))
     last = F.greatest("last", remembered("updated_at", "updated_by", "coalesce(passed_over, stored)"))
     attributes = "if(first.payload_id = last.payload_id, first.attributes, coalesce(last.attributes, stored))"
+    is_overwritten = "items_processed > 0 AND stored IS NOT NULL AND NOT added_in <=> label"
     return (
         catalog.withColumn("stored", F.struct(*ITEM_ATTRIBUTES))
         .join(mentions, "item_id", "full")
-        .withColumns({"first": first, "last": last})
+        .withColumns({"first": first, "last": last, "label": label})
         .withColumn("attributes", F.expr(attributes))
         .selectExpr(
             "item_id",
@@ -67,6 +70,9 @@ def merge_entries(catalog: DataFrame, parsed: DataFrame) -> DataFrame:
             "first.payload_id AS created_by",
             "last.payload_id AS updated_by",
             "nullif(last.attributes, attributes) AS passed_over",
+            "nvl2(stored, added_in, label) AS added_in",
+            f"if({is_overwritten}, label, replaced_in) AS replaced_in",
+            "items_processed",
         )
     )
 
@@ -93,24 +99,40 @@ def document_counts(catalog: DataFrame, parsed: DataFrame) -> DataFrame:
 
 
 def refresh(
-    store: Store, documents: DataFrame, now: datetime, status: str = "stopped", batch: MicroBatch | None = None
+    store: Store,
+    documents: DataFrame,
+    now: datetime,
+    status: str = "stopped",
+    batch: MicroBatch | None = None,
+    keep_versions: bool = False,
 ) -> RefreshCounts:
-    """Apply catalogue responses to the store once, log what was unusable, and save the collector's state."""
+    """Apply catalogue responses to the store once, log what was unusable, and save the collector's state and metrics.
+
+    With ``keep_versions``, what the responses overwrite is first recorded in the table of versions.
+    """
     catalog = store.table(ITEM_CATALOG)
+    meter = Meter(METADATA_COLLECTOR, "catalog_refresh", batch or MicroBatch(uuid.uuid4().hex, 0))
+    fault = F.expr("if(exists(entries, entry -> entry.name IS NULL), 'nameless_entries', fault)")
     with cached(parse_catalog_documents(documents)) as parsed:
-        counts = _count_items(catalog.read(), parsed)
-        fault = F.expr("if(exists(entries, entry -> entry.name IS NULL), 'nameless_entries', fault)")
+        # This pass fills the cache, from which the writes then run side by side.
+        faults, *responses = parsed.agg(F.count(fault), *ResponseCounts.aggregates()).first()
+        if keep_versions:
+            record_versions(store, parsed)
+
+        def write() -> None:
+            catalog.rewrite(lambda stored: meter.counting(merge_entries(stored, parsed, meter.label)))
+
         run_together(
             store.spark,
-            lambda: catalog.rewrite(lambda stored: merge_entries(stored, parsed), batch=batch),
-            lambda: log_faults(store, parsed.withColumn("fault", fault)),
+            lambda: meter.timed(write),
+            lambda: log_faults(store, parsed.withColumn("fault", fault), expected=faults),
         )
-    note_success(store, METADATA_COLLECTOR, status, now, position=now, details=counts._asdict(), batch=batch)
+        records = meter.counts()
+    counts = RefreshCounts(records.records_inserted, records.records_updated)
+    run_together(
+        store.spark,
+        lambda: meter.record(store, ResponseCounts(*responses), records, now),
+        lambda: note_success(store, METADATA_COLLECTOR, status, now, now, counts._asdict(), batch),
+    )
     log.info("Refreshed the catalogue: %s", counts)
     return counts
-
-
-def _count_items(catalog: DataFrame, parsed: DataFrame) -> RefreshCounts:
-    named = unpack_catalog_entries(parsed).where("name IS NOT NULL").select("item_id").distinct()
-    matched = named.join(catalog.selectExpr("item_id", "true AS is_known"), "item_id", "left")
-    return RefreshCounts(*matched.selectExpr("count_if(is_known IS NULL)", "count(is_known)").first())

@@ -70,6 +70,8 @@ def log_faults(store: Store, parsed: DataFrame, endpoint: str | None = None, exp
     An error's id is derived from its document, so a replayed document is not logged again. A caller that has counted
     the faults passes that as ``expected``, so that a few errors over many days are written by all cores.
     """
+    if not expected:
+        return
     messages = F.create_map(*(F.lit(text) for entry in FAULT_MESSAGES.items() for text in entry))
     api_endpoint = F.col("endpoint") if endpoint is None else F.lit(endpoint)
     errors = parsed.where("fault IS NOT NULL").select(

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from timegrid.functions.prices import has_key, is_storable
 from timegrid.functions.times import from_micros
+from timegrid.jobs.metrics import Meter, key_counts
 from timegrid.jobs.quarantine import quarantine_offenders
 from timegrid.operators.keyed import first_per_key, without_stored
-from timegrid.schemas import PRICE_FEED, PRICE_VALUES, PRICES
+from timegrid.schemas import PRICE_FEED, PRICE_VALUES, PRICES, WRITE_STAMPS
 from timegrid.session import run_together
 from timegrid.sources.price_documents import unpack_interval_records
 from timegrid.store import Footprint, Part, Store, Table
@@ -51,18 +52,23 @@ def rows_from_documents(parsed: DataFrame) -> DataFrame:
 
 
 def insert_first_writers(
-    history: Table, rows: DataFrame, footprint: Footprint, expected_rows: float = math.inf
+    history: Table, rows: DataFrame, footprint: Footprint, expected_rows: float = math.inf, meter: Meter | None = None
 ) -> list[Part]:
-    """Add the earliest of ``rows`` for every key that is not stored, in one step."""
+    """Add the earliest of ``rows`` for every key that is not stored, in one step. A ``meter`` counts them meanwhile."""
     if not footprint.days:
         return []
-    firsts = first_per_key(rows, PRICES.key, WRITE_ORDER)
-    return history.extend(
-        lambda stored: without_stored(firsts, footprint.cut(stored), PRICES.key), footprint.days, expected_rows
-    )
+    firsts = first_per_key(rows, PRICES.key, WRITE_ORDER, *(key_counts(rows) if meter else ()))
+
+    def unstored(stored: DataFrame) -> DataFrame:
+        stored = footprint.cut(stored)
+        return _counted_on_the_way(firsts, stored, meter) if meter else without_stored(firsts, stored, PRICES.key)
+
+    return history.extend(unstored, footprint.days, expected_rows)
 
 
-def merge_first_writers(history: Table, rows: DataFrame, footprint: Footprint) -> None:
+def merge_first_writers(
+    history: Table, rows: DataFrame, footprint: Footprint, expected_rows: float = math.inf, meter: Meter | None = None
+) -> None:
     """Like ``insert_first_writers``, for a source that delivers out of order.
 
     If a row turns out to be earlier than the one its own source stored for the key, it takes that row's place. Only
@@ -76,11 +82,13 @@ def merge_first_writers(history: Table, rows: DataFrame, footprint: Footprint) -
         return footprint.cut(stored).hint("merge").join(rivals, same_writer).where(F.col("rival_turn") < turn)
 
     def amended(stored: DataFrame) -> DataFrame:
-        rivals = rows.join(stored.hint("merge"), same_writer, "left_semi")
-        return first_per_key(stored.unionByName(rivals), PRICES.key, WRITE_ORDER)
+        stamps = {"is_rival": F.lit(True), "replaced_in": meter.label if meter else F.lit(None)}
+        rivals = rows.join(stored.hint("merge"), same_writer, "left_semi").withColumns(stamps)
+        both = stored.unionByName(rivals, allowMissingColumns=True)
+        return first_per_key(both, PRICES.key, [*WRITE_ORDER, "is_rival"])
 
     history.patch(overtaken, amended, footprint.days)
-    insert_first_writers(history, rows, footprint)
+    insert_first_writers(history, rows, footprint, expected_rows, meter)
 
 
 def merge_feed(store: Store, feed: DataFrame) -> MergeCounts:
@@ -109,3 +117,12 @@ def stored_time_range(history: Table) -> tuple[datetime | None, datetime | None]
     """Return the history's least and greatest ``ts``, reading only its first and last day."""
     days = history.days()
     return time_range(history.read(days[:1] + days[-1:]))
+
+
+def _counted_on_the_way(firsts: DataFrame, stored: DataFrame, meter: Meter) -> DataFrame:
+    """Like ``without_stored``, but the meter sees every key, with the stamps of its own batch if it is stored."""
+    own_stamps = (F.when(F.col(stamp) == meter.label, meter.label).alias(stamp) for stamp in WRITE_STAMPS)
+    stored_keys = stored.select(*PRICES.key, F.lit(True).alias("is_stored"), *own_stamps).hint("merge")
+    added_in = F.when(F.isnull("is_stored"), meter.label).otherwise(F.col("added_in"))
+    keys = firsts.join(stored_keys, list(PRICES.key), "left").withColumn("added_in", added_in)
+    return meter.counting(keys).where("is_stored IS NULL")

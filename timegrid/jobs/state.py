@@ -147,20 +147,20 @@ def note_success(
     details: Mapping[str, Any] | None = None,
     batch: MicroBatch | None = None,
 ) -> None:
-    """Note that a collector's run or cycle went well. ``details`` are laid over the fields of its metadata."""
-    old_fields = "coalesce(try_cast(try_parse_json(metadata) AS map<string, variant>), map())"
-    new_fields = "cast(parse_json(change.metadata) AS map<string, variant>)"
-    kept_fields = f"map_filter({old_fields}, (name, value) -> NOT map_contains_key({new_fields}, name))"
-    assignments = {
-        "last_processed_timestamp": "coalesce(change.position_ts, last_processed_timestamp)",
-        "status": "change.status",
-        "metadata": f"coalesce(to_json(map_concat({kept_fields}, {new_fields})), metadata)",
-        "started_at": "coalesce(started_at, change.occurred_at)",
-        "updated_at": "change.occurred_at",
-        **_NO_ERROR,
-    }
-    event = {"status": status, "position_ts": position, "metadata": json.dumps(details) if details else None}
-    _apply_event(store, collector, now, event, assignments, batch)
+    """Like ``note_status``, after a run or cycle that went well: the collector's errors are cleared."""
+    _apply_event(store, collector, now, _report(status, position, details), _reported() | _NO_ERROR, batch)
+
+
+def note_status(
+    store: Store,
+    collector: str,
+    status: str,
+    now: datetime,
+    position: datetime | None = None,
+    details: Mapping[str, Any] | None = None,
+) -> None:
+    """Save a collector's status and position. ``details`` are laid over the fields of its metadata."""
+    _apply_event(store, collector, now, _report(status, position, details), _reported())
 
 
 def note_failure(store: Store, collector: str, message: str, now: datetime) -> None:
@@ -175,6 +175,24 @@ def note_failure(store: Store, collector: str, message: str, now: datetime) -> N
     _apply_event(store, collector, now, {"message": message}, assignments)
 
 
+def _report(status: str, position: datetime | None, details: Mapping[str, Any] | None) -> dict[str, Any]:
+    return {"status": status, "position_ts": position, "metadata": json.dumps(details) if details else None}
+
+
+def _reported() -> dict[str, str]:
+    """The assignments that take a collector's report on itself into its row."""
+    old_fields = "coalesce(try_cast(try_parse_json(metadata) AS map<string, variant>), map())"
+    new_fields = "cast(parse_json(change.metadata) AS map<string, variant>)"
+    kept_fields = f"map_filter({old_fields}, (name, value) -> NOT map_contains_key({new_fields}, name))"
+    return {
+        "last_processed_timestamp": "coalesce(change.position_ts, last_processed_timestamp)",
+        "status": "change.status",
+        "metadata": f"coalesce(to_json(map_concat({kept_fields}, {new_fields})), metadata)",
+        "started_at": "coalesce(started_at, change.occurred_at)",
+        "updated_at": "change.occurred_at",
+    }
+
+
 def _apply_event(
     store: Store,
     collector: str,

@@ -5,31 +5,39 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
 from functools import reduce
+from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from timegrid.analytics.backfill import work_list
+from timegrid.analytics.item_versions import daily_volume_against_limit
+from timegrid.analytics.writes import write_summary
 from timegrid.collectors import run_collector
 from timegrid.functions.numbers import percent
-from timegrid.functions.times import instant, utc_day
+from timegrid.functions.times import DAY, from_micros, instant, utc_day
 from timegrid.jobs import catalog
 from timegrid.jobs.backfill import plan_backfill, run_backfill
 from timegrid.jobs.bootstrap import set_up
 from timegrid.jobs.restart import replay_with_overlap
+from timegrid.jobs.state import BACKFILL_COLLECTOR
 from timegrid.plans.defaults import AS_OF, read_table, working_store
 from timegrid.schemas import (
+    BACKFILL_RUNS,
     CATALOG_PAYLOADS,
+    CATALOG_VERSIONS,
     COLLECTOR_STATE,
     INTERVAL_PAYLOADS,
     ITEM_CATALOG,
     LATEST_PAYLOADS,
     LATEST_PRICES,
     PRICES,
+    WRITE_METRICS,
 )
 from timegrid.session import run_together
 from timegrid.settings import Settings
 from timegrid.sources.tables import DataFolder, literal_rows
+from timegrid.store import Store
 from timegrid.streaming.live import start_price_ingest, start_snapshot_refresh
 from timegrid.streaming.runner import await_all
 
@@ -43,6 +51,15 @@ _RUN_REPORT = {
     "rows_added": "bigint",
     "rows_after": "bigint",
 }
+_SHUTDOWN_REPORT = {
+    "position_at_stop": "timestamp",
+    "rows_at_stop": "bigint",
+    "run_status_at_stop": "string",
+    "collector_status_at_stop": "string",
+    "rows_at_end": "bigint",
+    "run_status_at_end": "string",
+    "collector_status_at_end": "string",
+}
 
 
 def live_price_ingest(spark: SparkSession, data_dir: str, *, now: datetime = AS_OF) -> DataFrame:
@@ -114,7 +131,7 @@ def backfill_stop_resume(
     def rows_per_day(name: str) -> DataFrame:
         return store.table(PRICES).read().groupBy(utc_day("ts").alias("day")).agg(F.count("*").alias(name))
 
-    plan = run_backfill(store, documents, Settings(fixed_time=now), pause_at=pause_at).plan
+    plan = run_backfill(store, documents, Settings(backfill_pause_at=pause_at, fixed_time=now)).plan
     at_stop = rows_per_day("rows_at_stop")
     run_backfill(store, documents, Settings(fixed_time=now))
     processed_so_far = F.sum("processed").over(Window.orderBy(F.desc("day")))
@@ -134,6 +151,39 @@ def backfill_stop_resume(
     )
 
 
+def backfill_clean_shutdown(spark: SparkSession, data_dir: str, *, now: datetime = AS_OF) -> DataFrame:
+    """Ask a backfill to stop during its first step, restart it, and report what the tables said after each run."""
+    store, data = working_store(spark, data_dir, PRICES), DataFolder(spark, data_dir)
+    plan = plan_backfill(store, Settings(fixed_time=now))
+    if not plan.has_work:
+        return literal_rows(spark, _SHUTDOWN_REPORT, [])
+    # A step no longer than the plan leaves something for after the stop.
+    settings = Settings(backfill_step=min(plan.step, plan.oldest - plan.target), fixed_time=now)
+    given, stop = store.table(PRICES).read().count(), Event()
+
+    def run_and_read_back(**controls: object) -> tuple[datetime, int, str, str]:
+        opened = Store(spark, store.root)
+        run_id = run_backfill(opened, data.read(INTERVAL_PAYLOADS), settings, **controls).progress.run_id
+        run = store.table(BACKFILL_RUNS).read().where(F.col("run_id") == run_id)
+        collector = store.table(COLLECTOR_STATE).read().where(F.col("collector_name") == BACKFILL_COLLECTOR)
+        position, status = run.select(F.unix_micros("position_ts"), "status").first()
+        return from_micros(position), store.table(PRICES).read().count() - given, status, collector.first().status
+
+    at_stop = run_and_read_back(stop=stop, on_step=lambda _: stop.set())
+    _, *at_end = run_and_read_back()
+    return literal_rows(spark, _SHUTDOWN_REPORT, [dict(zip(_SHUTDOWN_REPORT, (*at_stop, *at_end), strict=True))])
+
+
+def backfill_step_metrics(
+    spark: SparkSession, data_dir: str, *, now: datetime = AS_OF, step: timedelta = 30 * DAY
+) -> DataFrame:
+    """Backfill in steps of thirty days, and return what each step that had responses measured of its own write."""
+    store = working_store(spark, data_dir, PRICES)
+    run_backfill(store, read_table(spark, data_dir, INTERVAL_PAYLOADS), Settings(backfill_step=step, fixed_time=now))
+    metrics = store.table(WRITE_METRICS).read().withColumnRenamed("batch_id", "step")
+    return metrics.drop("recorded_at", "collector_name", "operation", "run_id", "write_ms", "total_ms")
+
+
 def catalog_refresh(spark: SparkSession, data_dir: str, *, now: datetime = AS_OF) -> DataFrame:
     """Apply the catalogue responses, and return the catalogue."""
     store = working_store(spark, data_dir, ITEM_CATALOG)
@@ -141,6 +191,19 @@ def catalog_refresh(spark: SparkSession, data_dir: str, *, now: datetime = AS_OF
     return store.table(ITEM_CATALOG).read()
 
 
+def catalog_change_history(spark: SparkSession, data_dir: str, *, now: datetime = AS_OF) -> DataFrame:
+    """Apply the catalogue responses while keeping what they overwrite, and return every version of every item."""
+    store = working_store(spark, data_dir, ITEM_CATALOG)
+    catalog.refresh(store, read_table(spark, data_dir, CATALOG_PAYLOADS), now, keep_versions=True)
+    return store.table(CATALOG_VERSIONS).read()
+
+
+def volume_against_past_limits(spark: SparkSession, data_dir: str, *, now: datetime = AS_OF) -> DataFrame:
+    """Each item's daily volume, under the name and against the buy limit that the item had on that day."""
+    versions = catalog_change_history(spark, data_dir, now=now)
+    return daily_volume_against_limit(read_table(spark, data_dir, PRICES), versions)
+
+
 def store_bootstrap(spark: SparkSession, data_dir: str, *, now: datetime = AS_OF) -> DataFrame:
     """Set up a store that has only its collector state so far, and return that state."""
     store = working_store(spark, data_dir, COLLECTOR_STATE)
@@ -171,6 +234,15 @@ def collector_entry_point(spark: SparkSession, data_dir: str, *, now: datetime =
     return reduce(DataFrame.unionByName, summaries)
 
 
+def collector_write_metrics(spark: SparkSession, data_dir: str, *, now: datetime = AS_OF) -> DataFrame:
+    """Run the metadata and realtime collectors, and sum up what each of their writes measured of itself."""
+    store, data = working_store(spark, data_dir, ITEM_CATALOG, LATEST_PRICES, PRICES), DataFolder(spark, data_dir)
+    for kind in ("metadata", "realtime"):
+        run_collector(kind, store, data, Settings(fixed_time=now))
+    summary = write_summary(store.table(WRITE_METRICS).read()).where("responses > 0 OR items_processed > 0")
+    return summary.drop("period_start", "batches", "records_per_second")
+
+
 def concurrent_collectors(spark: SparkSession, data_dir: str, *, now: datetime = AS_OF) -> DataFrame:
     """Run live ingest and backfill at the same time on one history, and return it with each row's writer.
 

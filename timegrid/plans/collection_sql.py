@@ -2,7 +2,7 @@
 
 from timegrid.plans import fleet_sql
 from timegrid.plans.documents_sql import CATALOG_PARSING, INTERVAL_PARSING, LATEST_PARSING
-from timegrid.plans.shared_sql import NOW, PRICE_VALUES, minutes
+from timegrid.plans.shared_sql import NOW, PRICE_VALUES, VOLUME, minutes, rounded_minutes
 from timegrid.schemas import ITEM_ATTRIBUTES
 
 _ATTRIBUTES = ", ".join(ITEM_ATTRIBUTES)
@@ -171,3 +171,139 @@ SELECT day, if(position_ts >= {_PAUSE}, 1, 2) AS run, planned, position_ts, proc
        coalesce(rows_at_stop, 0) AS rows_at_stop, coalesce(rows_at_end, 0) AS rows_at_end
 FROM planned_days LEFT JOIN stored_days USING (day)
 """
+
+_STEP_MICROS = 60 * 86_400_000_000
+
+BACKFILL_CLEAN_SHUTDOWN = f"""
+WITH {INTERVAL_PARSING},
+added AS ({_backfilled("prices", 6)}),
+planned AS (SELECT slot_ts, epoch_us(slot_ts) - epoch_us({_target(6)}) AS distance FROM ({fleet_sql.BACKFILL_PLAN})),
+first_step AS (
+    SELECT min(slot_ts) AS position_at_stop
+    FROM planned, (SELECT max(distance) AS span, least(span, {_STEP_MICROS}) AS step FROM planned)
+    WHERE distance // step = span // step HAVING count(*) > 0)
+SELECT position_at_stop, (SELECT count(*) FROM added WHERE ts >= position_at_stop) AS rows_at_stop,
+       'paused' AS run_status_at_stop, 'stopped' AS collector_status_at_stop,
+       (SELECT count(*) FROM added) AS rows_at_end, 'completed' AS run_status_at_end,
+       'stopped' AS collector_status_at_end
+FROM first_step
+"""
+
+_LACKS_A_PRICE = "avg_high_price IS NULL OR avg_low_price IS NULL"
+_LACKS_VOLUME = "coalesce(high_price_volume, 0) = 0 AND coalesce(low_price_volume, 0) = 0"
+
+BACKFILL_STEP_METRICS = f"""
+WITH {INTERVAL_PARSING},
+planned AS (
+    SELECT slot_ts AS requested_ts, (epoch_us(slot_ts) - epoch_us({_target(6)})) // (30 * 86400000000) AS stretch
+    FROM ({fleet_sql.BACKFILL_PLAN})),
+steps AS (SELECT requested_ts, max(stretch) OVER () - stretch + 1 AS step FROM planned),
+answers AS (
+    SELECT step, count(*) AS responses, avg(response_ms) AS mean_response_ms,
+           count(*) FILTER ((http_status = 200 AND is_well_formed) IS NOT TRUE) AS unusable_responses
+    FROM interval_documents JOIN steps USING (requested_ts)
+    JOIN (SELECT payload_id, response_ms FROM interval_payloads) USING (payload_id)
+    WHERE mode = 'backfill' GROUP BY step),
+records AS (
+    SELECT step, count(*) AS processed, count(*) FILTER ({_LACKS_A_PRICE}) AS without_price,
+           count(*) FILTER ({_LACKS_VOLUME}) AS without_volume, max(requested_ts) AS newest_ts
+    FROM interval_records JOIN steps USING (requested_ts)
+    JOIN (SELECT payload_id FROM interval_payloads) USING (payload_id)
+    WHERE mode = 'backfill' GROUP BY step),
+added AS (
+    SELECT step, count(*) AS inserted FROM ({_backfilled("prices", 6)}) JOIN steps ON ts = requested_ts GROUP BY step)
+SELECT step, responses, unusable_responses, mean_response_ms, coalesce(processed, 0) AS items_processed,
+       coalesce(inserted, 0) AS records_inserted, 0::BIGINT AS records_updated,
+       items_processed - records_inserted AS records_skipped, coalesce(without_price, 0) AS items_with_null_prices,
+       coalesce(without_volume, 0) AS items_with_zero_volume, newest_ts,
+       {rounded_minutes("newest_ts", NOW)}::BIGINT AS timestamp_lag_minutes
+FROM answers LEFT JOIN records USING (step) LEFT JOIN added USING (step)
+"""
+
+
+def _write_report(
+    collector: str, operation: str, responses: str, usable: str, records: str, inserted: str, updated: str, flaws: str
+) -> str:
+    """One operation's metrics. ``responses`` and ``records`` hold a row for each delivery, repeated ones included."""
+    return f"""
+SELECT '{collector}_collector' AS collector_name, '{operation}' AS operation,
+       (SELECT count(*) FROM {responses}) AS responses,
+       (SELECT count(*) FROM {responses} ANTI JOIN {usable} USING (payload_id)) AS unusable_responses,
+       count(*) AS items_processed, (SELECT count(*) FROM {inserted}) AS records_inserted,
+       (SELECT count(*) FROM {updated}) AS records_updated, {flaws}
+FROM {records}"""
+
+
+_WRITE_REPORTS = (
+    _write_report(
+        collector="metadata",
+        operation="catalog_refresh",
+        responses="catalog_payloads",
+        usable="catalog_documents",
+        records="named_entries JOIN (SELECT payload_id FROM catalog_payloads) USING (payload_id)",
+        inserted="refreshed_catalog ANTI JOIN item_catalog USING (item_id)",
+        updated="item_catalog SEMI JOIN named_entries USING (item_id)",
+        flaws="NULL::BIGINT AS without_price, NULL::BIGINT AS without_volume, NULL::TIMESTAMPTZ AS newest_ts",
+    ),
+    _write_report(
+        collector="realtime",
+        operation="price_ingest",
+        responses="live_deliveries",
+        usable="""(FROM interval_documents
+                   WHERE http_status = 200 AND is_well_formed AND form NOT IN ('naive', 'invalid'))""",
+        records="live_records JOIN live_deliveries USING (payload_id)",
+        inserted=_first_writers("live_records", "prices"),
+        updated="(FROM prices LIMIT 0)",
+        flaws=f"count(*) FILTER ({_LACKS_A_PRICE}), count(*) FILTER ({_LACKS_VOLUME}), max(ts)",
+    ),
+    _write_report(
+        collector="realtime",
+        operation="snapshot_refresh",
+        responses="latest_payloads",
+        usable="""(FROM latest_bodies WHERE http_status = 200 AND json_type(document, '$.data') = 'OBJECT'
+                   AND payload_id NOT IN (SELECT payload_id FROM latest_entries WHERE NOT is_valid))""",
+        records="""(FROM live_records JOIN live_deliveries USING (payload_id) UNION ALL BY NAME
+                    FROM latest_records JOIN (SELECT payload_id FROM latest_payloads) USING (payload_id))""",
+        inserted="quotes ANTI JOIN latest_prices USING (item_id)",
+        updated="quotes SEMI JOIN latest_prices USING (item_id)",
+        flaws=f"count(*) FILTER ({_LACKS_A_PRICE}), NULL, max(ts)",
+    ),
+)
+
+# Holds if each stream takes its input as one batch; over several, a row can be inserted and then updated.
+COLLECTOR_WRITE_METRICS = f"""
+WITH {CATALOG_PARSING}, {_REFRESHED_CATALOG}, {INTERVAL_PARSING}, {_LIVE_RECORDS}, {LATEST_PARSING},
+{_refreshed_snapshot("refreshed_catalog")},
+live_deliveries AS (SELECT payload_id FROM interval_payloads WHERE mode = 'live')
+SELECT * EXCLUDE (without_price, without_volume, newest_ts),
+       items_processed - records_inserted - records_updated AS records_skipped,
+       without_price AS items_with_null_prices, without_volume AS items_with_zero_volume, newest_ts,
+       {rounded_minutes("newest_ts", NOW)}::BIGINT AS max_lag_minutes
+FROM ({" UNION ALL ".join(_WRITE_REPORTS)})
+WHERE responses > 0 OR items_processed > 0
+"""
+
+_ITEM_VERSIONS = f"""
+left_by_documents AS (
+    SELECT item_id, 1 AS turn, fetched_at AS valid_from, payload_id, {_ATTRIBUTES} FROM named_entries
+    QUALIFY row_number() OVER (PARTITION BY item_id, payload_id ORDER BY if(is_new, 1, -1) * position::BIGINT) = 1),
+changes AS (
+    FROM (SELECT item_id, 0 AS turn, updated_at AS valid_from, NULL::BIGINT AS payload_id, {_ATTRIBUTES}
+          FROM item_catalog UNION ALL FROM left_by_documents)
+    QUALIFY row({_ATTRIBUTES})
+        IS DISTINCT FROM lag(row({_ATTRIBUTES})) OVER (PARTITION BY item_id ORDER BY turn, valid_from, payload_id)),
+item_versions AS (
+    SELECT item_id, (row_number() OVER in_turn)::INTEGER AS version, valid_from,
+           lead(valid_from) OVER in_turn AS valid_to, payload_id, {_ATTRIBUTES}
+    FROM changes WINDOW in_turn AS (PARTITION BY item_id ORDER BY turn, valid_from, payload_id))"""
+
+CATALOG_CHANGE_HISTORY = f"WITH {CATALOG_PARSING}, {_REFRESHED_CATALOG}, {_ITEM_VERSIONS} FROM item_versions"
+
+VOLUME_AGAINST_PAST_LIMITS = f"""
+WITH {CATALOG_PARSING}, {_REFRESHED_CATALOG}, {_ITEM_VERSIONS},
+daily AS (
+    SELECT item_id, ts::DATE AS day, max(ts) AS last_trade, sum({VOLUME})::BIGINT AS volume FROM prices GROUP BY ALL)
+SELECT item_id, day, volume, version, name, buy_limit, if(buy_limit > 0, volume / buy_limit, NULL) AS limits_traded
+FROM daily JOIN item_versions USING (item_id) WHERE version = 1 OR valid_from <= last_trade
+QUALIFY version = max(version) OVER (PARTITION BY item_id, day)
+"""

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from timegrid.functions.times import DAY, SLOT
 from timegrid.plans.defaults import AS_OF, reporting_grid, working_store
 from timegrid.schemas import COLLECTION_ERRORS, COLLECTOR_EVENTS, COLLECTOR_STATE, PRICE_FEED
 from timegrid.sources.tables import DataFolder
-from timegrid.streaming import errors, feed
+from timegrid.streaming import deliveries, errors, feed
 from timegrid.streaming.runner import await_all
 
 
@@ -28,11 +29,16 @@ def stream_collector_error_state(spark: SparkSession, data_dir: str) -> DataFram
     return state.select("collector_name", "status", "consecutive_errors", "last_error_message", "last_error_at")
 
 
-def stream_interval_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_interval_counts(spark: SparkSession, data_dir: str, *, width: timedelta = SLOT) -> DataFrame:
     """Punctual and late deliveries, and the estimated number of items, per five-minute window."""
     store = working_store(spark, data_dir)
-    await_all(feed.start_interval_counts(store, DataFolder(spark, data_dir).stream(PRICE_FEED)))
-    return store.table(feed.INTERVAL_COUNTS).read()
+    await_all(deliveries.start_interval_counts(store, DataFolder(spark, data_dir).stream(PRICE_FEED)))
+    return deliveries.delivery_counts(store, width)
+
+
+def stream_daily_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliveries and estimated items per UTC day, merged from the five-minute summaries without reading a record."""
+    return stream_interval_counts(spark, data_dir, width=DAY)
 
 
 def stream_skipped_intervals(

@@ -24,14 +24,16 @@ SELECT * EXCLUDE (step) FROM walk QUALIFY step = max(step) OVER (PARTITION BY co
 """
 
 # The exact counts, of which the stream estimates unique_items.
-EXACT_INTERVAL_COUNTS = """
-SELECT window_start, count(*) FILTER (NOT is_late) AS record_count, count(*) FILTER (is_late) AS late_records,
-       count(DISTINCT item_id) FILTER (NOT is_late) AS unique_items
-FROM (SELECT item_id, time_bucket(INTERVAL 5 MINUTE, ts) AS window_start,
-             received_at > window_start + INTERVAL 20 MINUTE AS is_late
+_EXACT_DELIVERIES = """
+SELECT time_bucket(INTERVAL {width}, slot_ts) AS window_start, count(*) FILTER (NOT is_late) AS record_count,
+       count(*) FILTER (is_late) AS late_records, count(DISTINCT item_id) FILTER (NOT is_late) AS unique_items
+FROM (SELECT item_id, time_bucket(INTERVAL 5 MINUTE, ts) AS slot_ts,
+             received_at > slot_ts + INTERVAL 20 MINUTE AS is_late
       FROM price_feed WHERE ts IS NOT NULL)
 GROUP BY window_start
 """
+EXACT_INTERVAL_COUNTS = _EXACT_DELIVERIES.format(width="5 MINUTE")
+EXACT_DAILY_DELIVERIES = _EXACT_DELIVERIES.format(width="1 DAY")
 
 STREAM_SKIPPED_INTERVALS = f"""
 WITH {GRID}

@@ -10,12 +10,24 @@ from pyspark.sql.streaming import StreamingQuery
 from timegrid.functions.times import END_OF_TIME, SLOT, start_of
 from timegrid.jobs import errors, gaps, history, maintenance, snapshot, summaries
 from timegrid.operators.grid import Grid
-from timegrid.schemas import COLLECTION_ERRORS, COLLECTOR_EVENTS, PRICE_FEED, PRICES, STORE_TABLES
+from timegrid.schemas import (
+    COLLECTION_ERRORS,
+    COLLECTOR_EVENTS,
+    INTERVAL_COUNTS,
+    PRICE_FEED,
+    PRICES,
+    STORE_TABLES,
+    WRITE_METRICS,
+)
 from timegrid.settings import Settings
 from timegrid.sources.tables import DataFolder
 from timegrid.store import Store
 from timegrid.streaming import errors as error_streams
 from timegrid.streaming import feed as feed_streams
+from timegrid.streaming.deliveries import start_interval_counts
+
+# The history, and the tables that only say how its rows arrived.
+EXPIRING_TABLES = (PRICES, INTERVAL_COUNTS, WRITE_METRICS)
 
 
 def load_feed(store: Store, data: DataFolder, settings: Settings) -> None:
@@ -39,9 +51,10 @@ def check_store(store: Store, settings: Settings, lookback: timedelta) -> None:
 
 
 def maintain_store(store: Store, settings: Settings, retention_months: int | None = None) -> list[str]:
-    """Apply the history's retention, compact every table that is split by day, and return the retired folders."""
+    """Apply the retention, compact every table that is split by day, and return the retired folders."""
     if retention_months is not None:
-        maintenance.apply_retention(store.table(PRICES), settings.now(), retention_months)
+        for spec in EXPIRING_TABLES:
+            maintenance.apply_retention(store.table(spec), settings.now(), retention_months)
     tables = [store.table(spec) for spec in STORE_TABLES]
     for table in tables:
         if table.spec.split_by:
@@ -57,7 +70,7 @@ def start_feed_monitors(
     oldest, _ = history.stored_time_range(store.table(PRICES))
     grid = Grid(start_of(oldest or settings.now(), SLOT), END_OF_TIME)
     return [
-        feed_streams.start_interval_counts(store, feed, every=every),
+        start_interval_counts(store, feed, every=every),
         feed_streams.start_skipped_intervals(store, feed, grid, every=every),
         feed_streams.start_hourly_trend(store, feed, every=every),
         feed_streams.start_item_silences(store, feed, every=every),

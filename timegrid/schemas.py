@@ -47,6 +47,9 @@ PRICE_VALUES = {
     "low_price_volume": "bigint",
 }
 
+# The labels of the collector batches that added a stored row and that last replaced it.
+WRITE_STAMPS = {"added_in": "string", "replaced_in": "string"}
+
 _REQUEST = {"payload_id": "bigint", "collector_name": "string"}
 _RESPONSE = {"fetched_at": "timestamp", "http_status": "int", "response_ms": "int", "body": "string"}
 
@@ -101,7 +104,7 @@ PRICES = TableSpec(
     {"ts": "timestamp", "item_id": "bigint", **PRICE_VALUES, "inserted_at": "timestamp"},
     key=("ts", "item_id"),
     split_by="ts",
-    provenance={"source": "string", "source_id": "bigint"},
+    provenance={"source": "string", "source_id": "bigint", **WRITE_STAMPS},
 )
 
 LATEST_PRICES = TableSpec(
@@ -114,7 +117,7 @@ LATEST_PRICES = TableSpec(
         "updated_at": "timestamp",
     },
     key=("item_id",),
-    provenance={"source_rank": "int", "source_id": "bigint"},
+    provenance={"source_rank": "int", "source_id": "bigint", **WRITE_STAMPS},
 )
 
 ITEM_ATTRIBUTES = {
@@ -141,13 +144,41 @@ ITEM_ATTRIBUTES = {
     "wiki_name": "string",
     "wiki_url": "string",
 }
+_ITEM_ENTRY = f"struct<{ddl(ITEM_ATTRIBUTES)}>"
 
 ITEM_CATALOG = TableSpec(
     "item_catalog",
     {"item_id": "bigint", **ITEM_ATTRIBUTES, "created_at": "timestamp", "updated_at": "timestamp"},
     key=("item_id",),
     # The responses that created and last updated a row, and the latter's last entry if an earlier one was stored.
-    provenance={"created_by": "bigint", "updated_by": "bigint", "passed_over": f"struct<{ddl(ITEM_ATTRIBUTES)}>"},
+    provenance={"created_by": "bigint", "updated_by": "bigint", "passed_over": _ITEM_ENTRY, **WRITE_STAMPS},
+)
+
+# What each catalogue response said of an item: its last entry, and its first one if that differs.
+CATALOG_MENTIONS = TableSpec(
+    "catalog_mentions",
+    {
+        "item_id": "bigint",
+        "payload_id": "bigint",
+        "fetched_at": "timestamp",
+        "last_entry": _ITEM_ENTRY,
+        "first_entry": _ITEM_ENTRY,
+    },
+    key=("item_id", "payload_id"),
+    split_by="fetched_at",
+)
+
+CATALOG_VERSIONS = TableSpec(
+    "catalog_versions",
+    {
+        "item_id": "bigint",
+        "version": "int",
+        "valid_from": "timestamp",
+        "valid_to": "timestamp",
+        "payload_id": "bigint",
+        **ITEM_ATTRIBUTES,
+    },
+    key=("item_id", "version"),
 )
 
 COLLECTOR_STATE = TableSpec(
@@ -246,6 +277,41 @@ COLLECTION_METRICS = TableSpec(
     split_by="received_at",
 )
 
+# One row per micro-batch of a stream or step of a backfill; the run is that stream or backfill.
+WRITE_METRICS = TableSpec(
+    "write_metrics",
+    {
+        "recorded_at": "timestamp",
+        "collector_name": "string",
+        "operation": "string",
+        "run_id": "string",
+        "batch_id": "bigint",
+        "responses": "bigint",
+        "unusable_responses": "bigint",
+        "mean_response_ms": "double",
+        "items_processed": "bigint",
+        "records_inserted": "bigint",
+        "records_updated": "bigint",
+        "records_skipped": "bigint",
+        "items_with_null_prices": "bigint",
+        "items_with_zero_volume": "bigint",
+        "newest_ts": "timestamp",
+        "timestamp_lag_minutes": "bigint",
+        "write_ms": "bigint",
+        "total_ms": "bigint",
+    },
+    key=("run_id", "batch_id"),
+    split_by="recorded_at",
+)
+
+# The feed's deliveries per five-minute window. ``items`` is a HyperLogLog sketch, so windows can be merged.
+INTERVAL_COUNTS = TableSpec(
+    "interval_counts",
+    {"window_start": "timestamp", "record_count": "bigint", "late_records": "bigint", "items": "binary"},
+    key=("window_start",),
+    split_by="window_start",
+)
+
 INPUT_TABLES = (PRICE_FEED, INTERVAL_PAYLOADS, LATEST_PAYLOADS, CATALOG_PAYLOADS, COLLECTOR_EVENTS)
 
 STORE_TABLES = (
@@ -257,4 +323,8 @@ STORE_TABLES = (
     DATA_GAPS,
     COLLECTION_ERRORS,
     COLLECTION_METRICS,
+    WRITE_METRICS,
+    CATALOG_MENTIONS,
+    CATALOG_VERSIONS,
+    INTERVAL_COUNTS,
 )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 
-from timegrid.functions.times import ensure_utc
+from timegrid.functions.times import SLOT, ensure_utc
 
 
 @dataclass(frozen=True)
@@ -16,6 +16,9 @@ class Settings:
         backfill_months: Calendar months of history that the backfill aims for.
         restart_overlap: How far before its last known position a live collector resumes.
         backfill_overlap: A history that starts within this distance of the target is complete.
+        backfill_step: How much of the calendar the backfill stores at once, and so the most that a stop waits for.
+        backfill_pause_at: The backfill loads nothing before this time, and ends as paused if that leaves work.
+        keep_item_versions: Have catalogue refreshes record every version of every item.
         strict_time_zones: Refuse a document whose time has no zone, instead of taking it as UTC.
         fixed_time: Stops the clock at this instant, which makes a run repeatable.
     """
@@ -23,12 +26,17 @@ class Settings:
     backfill_months: int = 6
     restart_overlap: timedelta = timedelta(minutes=5)
     backfill_overlap: timedelta = timedelta(minutes=10)
+    backfill_step: timedelta = timedelta(days=60)
+    backfill_pause_at: datetime | None = None
+    keep_item_versions: bool = False
     strict_time_zones: bool = True
     fixed_time: datetime | None = None
 
     def __post_init__(self) -> None:
         if self.backfill_months < 0 or min(self.restart_overlap, self.backfill_overlap) < timedelta(0):
             raise ValueError("Backfill months and overlaps must not be negative.")
+        if self.backfill_step < SLOT:
+            raise ValueError("A backfill step must span at least five minutes.")
 
     def now(self) -> datetime:
         """Return the fixed time if there is one, else the current time, in UTC."""

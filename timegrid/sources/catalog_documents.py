@@ -13,6 +13,8 @@ from timegrid.functions import json_values
 from timegrid.schemas import ITEM_ATTRIBUTES, ddl
 from timegrid.sources.responses import delivered_body, evaluated_once, status_fault
 
+# Responses take effect in this order.
+DOCUMENT_ORDER = ("fetched_at", "payload_id")
 # Columns that the source calls by another name.
 SOURCE_NAMES = {"description": "examine", "buy_limit": "limit"}
 # Flags that are true when an entry omits them. All other flags are then false.

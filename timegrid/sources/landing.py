@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from timegrid.functions.json_values import EXACT_TIMES
-from timegrid.schemas import TableSpec, ddl
+from timegrid.functions.times import ensure_utc, instant, utc_day
+from timegrid.schemas import INTERVAL_PAYLOADS, TableSpec, ddl
 
+_DAY_FOLDER = "requested_day"
 _NAMES_ITS_REQUEST = "payload_id IS NOT NULL AND collector_name IS NOT NULL AND fetched_at IS NOT NULL"
 
 
@@ -16,6 +20,8 @@ _NAMES_ITS_REQUEST = "payload_id IS NOT NULL AND collector_name IS NOT NULL AND
 class LandingFolder:
     """A folder with one subfolder of JSON lines files per kind of response. Files must be moved into it whole.
 
+    JSON has no statistics by which to skip a file, so five-minute responses are best put into a further folder for the
+    UTC day that they were requested for, such as ``requested_day=2024-01-15``. Files beside those are always read.
     Readers leave out lines that are too damaged to say which request they belong to.
     """
 
@@ -27,9 +33,26 @@ class LandingFolder:
         """Add responses of one kind."""
         documents.write.mode("append").options(**EXACT_TIMES).json(f"{self.root}/{spec.name}")
 
+    def land_by_day(self, interval_documents: DataFrame) -> None:
+        """Add five-minute responses, each in the folder of the UTC day that it was requested for."""
+        dated = interval_documents.withColumn(_DAY_FOLDER, utc_day("requested_ts")).hint("rebalance", _DAY_FOLDER)
+        writer = dated.write.mode("append").partitionBy(_DAY_FOLDER).options(**EXACT_TIMES)
+        writer.json(f"{self.root}/{INTERVAL_PAYLOADS.name}")
+
     def read(self, spec: TableSpec) -> DataFrame:
         """Read all responses of one kind."""
-        return self.spark.read.schema(ddl(spec.columns)).json(f"{self.root}/{spec.name}").where(_NAMES_ITS_REQUEST)
+        reader = self.spark.read.schema(ddl(spec.columns))
+        return reader.json(f"{self.root}/{spec.name}", recursiveFileLookup=True).where(_NAMES_ITS_REQUEST)
+
+    def read_requested(self, first: datetime, last: datetime) -> DataFrame:
+        """Read the five-minute responses requested for times from ``first`` to ``last``, both inclusive.
+
+        Files in the folders of other days are not opened.
+        """
+        day = F.regexp_extract("_metadata.file_path", rf"/{_DAY_FOLDER}=(\d{{4}}-\d\d-\d\d)/[^/]+$", 1)
+        may_hold = (day == "") | day.between(*(ensure_utc(bound).date().isoformat() for bound in (first, last)))
+        is_requested = F.col("requested_ts").between(instant(first), instant(last))
+        return self.read(INTERVAL_PAYLOADS).where(may_hold).where(is_requested)
 
     def stream(self, spec: TableSpec) -> DataFrame:
         """Read the responses of one kind as a stream that also picks up files landed later."""
@@ -37,4 +60,4 @@ class LandingFolder:
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         # Unlike a plain path, a pattern may match nothing until the first response has landed.
-        return reader.json(f"{self.root}/{{{spec.name}}}").where(_NAMES_ITS_REQUEST)
+        return reader.json(f"{self.root}/{{{spec.name}}}", recursiveFileLookup=True).where(_NAMES_ITS_REQUEST)

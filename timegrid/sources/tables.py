@@ -5,13 +5,14 @@ from __future__ import annotations
 import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from datetime import datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from timegrid.functions.times import ensure_utc
-from timegrid.schemas import TableSpec, ddl
+from timegrid.functions.times import ensure_utc, instant
+from timegrid.schemas import INTERVAL_PAYLOADS, TableSpec, ddl
 
 
 @dataclass(frozen=True)
@@ -33,6 +34,10 @@ class DataFolder:
         """Read a table. Declared columns that its files lack are null."""
         return self.spark.read.schema(ddl(spec.columns)).parquet(self.path_of(spec))
 
+    def read_requested(self, first: datetime, last: datetime) -> DataFrame:
+        """Read the five-minute responses requested for times from ``first`` to ``last``, both inclusive."""
+        return self.read(INTERVAL_PAYLOADS).where(F.col("requested_ts").between(instant(first), instant(last)))
+
     def stream(self, spec: TableSpec) -> DataFrame:
         """Read a table as a stream that also picks up files added later."""
         reader = self.spark.readStream.schema(ddl(spec.columns))

@@ -1,4 +1,4 @@
-"""Live monitors of the record feed: deliveries, skipped intervals, hourly trends and silent items.
+"""Live monitors of the record feed: skipped intervals, hourly trends and silent items.
 
 Late records amend what was reported. Where that takes one state row per record or item, the state is a table
 split by day, and a batch touches only the days it is about.
@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from timegrid.analytics.requests import PATIENCE
-from timegrid.analytics.sketches import item_sketch
 from timegrid.functions.prices import is_storable, total_volume
-from timegrid.functions.times import HOUR, SLOT, TICK, elapsed, instant, step_number, time_bucket
+from timegrid.functions.times import HOUR, TICK, elapsed, instant, step_number, time_bucket
 from timegrid.jobs.history import merge_first_writers, rows_from_feed, time_range
 from timegrid.operators.grid import Grid
 from timegrid.schemas import PRICES, TableSpec
@@ -24,12 +23,6 @@ from timegrid.session import cached
 from timegrid.store import UNDATED, Footprint, MicroBatch, Store
 from timegrid.streaming.runner import start_stream
 
-INTERVAL_COUNTS = TableSpec(
-    "interval_counts",
-    {"window_start": "timestamp", "record_count": "bigint", "late_records": "bigint", "unique_items": "bigint"},
-    key=("window_start",),
-)
-
 SKIPPED_INTERVALS = TableSpec(
     "skipped_intervals",
     {"slot_ts": "timestamp", "first_received_at": "timestamp", "late_items": "bigint"},
@@ -62,30 +55,6 @@ ACTIVE_STRETCHES = TableSpec(
 )
 
 
-def start_interval_counts(
-    store: Store, feed: DataFrame, patience: timedelta = PATIENCE, every: timedelta | None = None
-) -> StreamingQuery:
-    """Count deliveries and estimate their distinct items per five-minute window.
-
-    A row received more than ``patience`` after its window's end is counted apart as late. A watermark would drop
-    it, so there is none; the state is one small row per window.
-    """
-    on_time = elapsed("window_start", "received_at", SLOT + patience) <= 1
-    counts = (
-        feed.where("ts IS NOT NULL")
-        .withColumn("window_start", time_bucket("ts", SLOT))
-        .withColumn("on_time", on_time)
-        .groupBy("window_start")
-        .agg(
-            F.expr("count_if(on_time) AS record_count"),
-            F.expr("count_if(NOT on_time) AS late_records"),
-            F.hll_sketch_estimate(item_sketch(F.expr("if(on_time, item_id, NULL)"))).alias("unique_items"),
-        )
-    )
-    table = store.table(INTERVAL_COUNTS)
-    return start_stream(store, INTERVAL_COUNTS.name, counts, lambda changed, _: table.upsert(changed), every, "update")
-
-
 def start_skipped_intervals(
     store: Store, feed: DataFrame, grid: Grid, patience: timedelta = PATIENCE, every: timedelta | None = None
 ) -> StreamingQuery:

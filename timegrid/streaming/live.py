@@ -8,7 +8,7 @@ from __future__ import annotations
 import logging
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,10 +16,12 @@ from timegrid.functions.times import MINUTE
 from timegrid.jobs import catalog
 from timegrid.jobs.errors import log_faults
 from timegrid.jobs.history import merge_first_writers, rows_from_documents
+from timegrid.jobs.metrics import Meter, ResponseCounts, key_counts
 from timegrid.jobs.snapshot import QUOTE
-from timegrid.jobs.state import save_positions
+from timegrid.jobs.state import REALTIME_COLLECTOR, save_positions
 from timegrid.operators.keyed import last_per_key
-from timegrid.schemas import ITEM_CATALOG, LATEST_PRICES, PRICES
+from timegrid.operators.tally import Tally
+from timegrid.schemas import ITEM_CATALOG, LATEST_PRICES, PRICES, WRITE_STAMPS
 from timegrid.session import cached, run_together
 from timegrid.settings import Settings
 from timegrid.sources.price_documents import (
@@ -44,22 +46,30 @@ _QUOTE_ORDER = ("updated_at", "source_rank", "source_id")
 def start_price_ingest(
     store: Store, interval_documents: DataFrame, settings: Settings, every: timedelta | None = None
 ) -> StreamingQuery:
-    """Stream live five-minute responses into the history, log the unusable ones and save the collectors' positions."""
+    """Stream live five-minute responses into the history, log the unusable ones, and save positions and metrics."""
     history = store.table(PRICES)
 
-    def apply(documents: DataFrame, _: MicroBatch) -> None:
-        with cached(parse_interval_documents(documents, settings.strict_time_zones).drop("body")) as parsed:
-            with_records = parsed.where(priced_entry_count() > 0)
-            footprint = Footprint.of(with_records)
+    def apply(documents: DataFrame, batch: MicroBatch) -> None:
+        meter = Meter(REALTIME_COLLECTOR, "price_ingest", batch)
+        parsed = parse_interval_documents(documents, settings.strict_time_zones).drop("body")
+        with cached(parsed.withColumn("records", priced_entry_count())) as parsed:
+            tally = Tally(parsed, F.expr("nvl(sum(records), 0) AS records"), *ResponseCounts.aggregates())
+            footprint = Footprint.of(tally.rows.where("records > 0"))
+            expected_rows, *figures = tally.result().values()
+            responses, rows = ResponseCounts(*figures), rows_from_documents(parsed)
             run_together(
                 store.spark,
-                lambda: merge_first_writers(history, rows_from_documents(parsed), footprint),
-                lambda: log_faults(store, parsed, INTERVAL_ENDPOINT),
+                lambda: meter.timed(lambda: merge_first_writers(history, rows, footprint, expected_rows, meter)),
+                lambda: log_faults(store, parsed, INTERVAL_ENDPOINT, responses.unusable_responses),
             )
             # Positions come last, so that none is ever ahead of the stored rows.
             position = F.expr("max(coalesce(requested_ts, ts)) AS position_ts")
-            positions = with_records.groupBy("collector_name").agg(position)
-            save_positions(store, positions, "running", settings.now(), forward_only=True)
+            positions = parsed.where("records > 0").groupBy("collector_name").agg(position)
+            run_together(
+                store.spark,
+                lambda: save_positions(store, positions, "running", settings.now(), forward_only=True),
+                lambda: meter.record(store, responses, meter.counts(), settings.now()),
+            )
         if footprint.spans:
             _, newest = footprint.extent
             log.info("Stored prices up to %s, %.1f minutes behind.", newest, (settings.now() - newest) / MINUTE)
@@ -74,19 +84,27 @@ def start_snapshot_refresh(
     settings: Settings,
     every: timedelta | None = None,
 ) -> StreamingQuery:
-    """Keep the snapshot at each catalogued item's last fetched price, from both kinds of response."""
+    """Keep the snapshot at each catalogued item's last fetched price, from both kinds of response.
+
+    Its metrics count the quotes of both kinds, but only the current-price responses; the ingest counts the others.
+    """
 
-    def apply(documents: DataFrame, _: MicroBatch) -> None:
-        rank = F.col("source_rank")
+    def apply(documents: DataFrame, batch: MicroBatch) -> None:
+        meter, rank = Meter(REALTIME_COLLECTOR, "snapshot_refresh", batch), F.col("source_rank")
         intervals = parse_interval_documents(documents.where(rank == _INTERVAL_RANK), settings.strict_time_zones)
         with cached(parse_latest_documents(documents.where(rank == _LATEST_RANK)).drop("body")) as latest:
-            quotes = _as_quotes(unpack_interval_records(intervals)).union(_as_quotes(unpack_latest_records(latest)))
-            items = store.table(ITEM_CATALOG).read()
+            tally, items = Tally(latest, *ResponseCounts.aggregates()), store.table(ITEM_CATALOG).read()
+            quotes = _as_quotes(unpack_interval_records(intervals)).union(_as_quotes(unpack_latest_records(tally.rows)))
+
+            def refreshed(snapshot: DataFrame) -> DataFrame:
+                return meter.counting(apply_quotes(snapshot, quotes, items, meter.label)).where("is_stored")
+
             run_together(
                 store.spark,
-                lambda: store.table(LATEST_PRICES).rewrite(lambda snapshot: apply_quotes(snapshot, quotes, items)),
+                lambda: meter.timed(lambda: store.table(LATEST_PRICES).rewrite(refreshed)),
                 lambda: log_faults(store, latest, LATEST_ENDPOINT),
             )
+            meter.record(store, ResponseCounts(**tally.result()), meter.counts(), settings.now())
 
     both = (
         interval_documents.where("mode = 'live'")
@@ -96,15 +114,29 @@ def start_snapshot_refresh(
     return start_stream(store, "snapshot_refresh", both, apply, every)
 
 
-def apply_quotes(snapshot: DataFrame, quotes: DataFrame, items: DataFrame) -> DataFrame:
-    """The snapshot with the last fetched quote of each of ``items``.
+def apply_quotes(snapshot: DataFrame, quotes: DataFrame, items: DataFrame, label: Column) -> DataFrame:
+    """One row per stored or quoted item, with its ``key_counts``; those with ``is_stored`` are the new snapshot.
 
-    A streamed row remembers its response, so a quote that arrives late does not replace a later one. Any other
-    stored row gives way to any quote.
+    Each of ``items`` gets its last fetched quote, stamped with the ``label`` of this write. A streamed row remembers
+    its response, so a quote that arrives late does not replace a later one. Any other row gives way to any quote.
     """
-    last_quotes = last_per_key(quotes, ["item_id"], _QUOTE_ORDER).join(items, "item_id", "left_semi")
-    candidates = snapshot.unionByName(last_quotes).withColumn("is_streamed", F.isnotnull("source_id"))
-    return last_per_key(candidates, ["item_id"], ["is_streamed", *_QUOTE_ORDER]).drop("is_streamed")
+    fields = [*QUOTE, *_QUOTE_ORDER]
+    offers = last_per_key(quotes, ["item_id"], _QUOTE_ORDER, *key_counts(quotes))
+    quoted_at, stored_at = (F.struct(*(f"{row}.{name}" for name in _QUOTE_ORDER)) for row in ("quote", "stored"))
+    wins = F.col("is_catalogued") & (F.isnull("stored.source_id") | (quoted_at > stored_at))
+    outcome = {
+        "row": F.when(wins, F.col("quote")).otherwise(F.col("stored")),
+        "added_in": F.when(wins & F.isnull("stored"), label).otherwise(F.col("added_in")),
+        "replaced_in": F.when(wins & F.isnotnull("stored"), label).otherwise(F.col("replaced_in")),
+    }
+    return (
+        offers.withColumn("quote", F.struct(*fields))
+        .drop(*fields)
+        .join(items.selectExpr("item_id", "true AS is_catalogued"), "item_id", "left")
+        .join(snapshot.select("item_id", F.struct(*fields).alias("stored"), *WRITE_STAMPS), "item_id", "full")
+        .withColumns(outcome)
+        .selectExpr("* EXCEPT (quote, stored, row, is_catalogued)", "row.*", "row IS NOT NULL AS is_stored")
+    )
 
 
 def start_catalog_refresh(
@@ -117,7 +149,7 @@ def start_catalog_refresh(
     status = "running" if every else "stopped"
 
     def apply(documents: DataFrame, batch: MicroBatch) -> None:
-        catalog.refresh(store, documents, settings.now(), status, batch)
+        catalog.refresh(store, documents, settings.now(), status, batch, settings.keep_item_versions)
 
     return start_stream(store, "catalog_refresh", catalog_documents, apply, every)
 

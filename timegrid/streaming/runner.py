@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import timedelta
+from threading import Event
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from timegrid.stopping import POLL_SECONDS
 from timegrid.store import MicroBatch, Store
 
 _QUERY_ID_PROPERTY = "sql.streaming.queryId"
@@ -42,12 +44,18 @@ def start_stream(
     )
 
 
-def await_all(*streams: StreamingQuery) -> None:
-    """Wait until the streams have ended. If one fails or the wait is interrupted, stop the others too."""
+def await_all(*streams: StreamingQuery, stop: Event | None = None) -> None:
+    """Wait until the streams have ended. If one fails or the wait is interrupted, stop the others too.
+
+    Once ``stop`` is set, each stream finishes the batch that it has under way and is then stopped.
+    """
     try:
-        running = list(streams)
-        while running:
-            running = [stream for stream in running if not stream.awaitTermination(timeout=1)]
+        running, under_way = list(streams), {}
+        while running := [stream for stream in running if not stream.awaitTermination(POLL_SECONDS)]:
+            for stream in running if stop and stop.is_set() else ():
+                reported = stream.lastProgress and stream.lastProgress["timestamp"]
+                if not stream.status["isTriggerActive"] or under_way.setdefault(stream.id, reported) != reported:
+                    stream.stop()
     finally:
         for stream in streams:
             stream.stop()
