@@ -1,4 +1,4 @@
-"""Dropping listed documents, with and without the help of a Bloom filter."""
+"""Dropping listed documents, however much the Bloom filter helps."""
 
 from collections import Counter
 
@@ -9,9 +9,8 @@ from timegrid.llm import filtering, lookup
 from timegrid.llm.tables import row_key
 
 
-@pytest.mark.parametrize(("max_keys", "slot_bits"), [(1000, 22), (1000, 1), (10, 22)], ids=["roomy", "full", "none"])
-def test_exactly_the_listed_rows_go_whatever_the_filter(spark, monkeypatch, max_keys, slot_bits):
-    monkeypatch.setattr(filtering, "MAX_FILTERED_KEYS", max_keys)
+@pytest.mark.parametrize("slot_bits", [22, 3, 1], ids=["roomy", "crowded", "full"])
+def test_exactly_the_listed_rows_go_whatever_the_filter(spark, monkeypatch, slot_bits):
     monkeypatch.setattr(lookup, "MAX_FILTER_SLOT_BITS", slot_bits)
     docs = documents(spark, ["text"] * 400 + ODD_TEXTS, [*range(200)] * 2 + [None] * len(ODD_TEXTS))
     kept = filtering.without_rows(docs, docs.where("doc_id < 60").select(row_key()))

@@ -3,19 +3,24 @@
 from collections import Counter
 
 from tests.llm.corpora import table
-from timegrid.llm import repeats
+from timegrid.llm import lookup, repeats
 from timegrid.staging import scratch_tables
 
 
-def test_only_the_largest_crowds_get_new_keys_and_only_in_the_masked_bits(spark, monkeypatch):
-    monkeypatch.setattr(repeats, "MAX_CROWDS", 2)
-    monkeypatch.setattr(repeats, "_RUN_BITS", 4)
-    sizes = {1 << 40: 200, 2 << 40: 100, 3 << 40: 50, 4 << 40: repeats.CROWD_ROWS}
+def test_every_repeat_of_every_key_gets_its_own_in_the_masked_bits_whatever_the_filter(spark, monkeypatch):
+    sizes = {number << 40: size for number, size in enumerate([2000, 2, *[9] * 5000, *[1] * 1000])}
     keys = list(Counter(sizes).elements())
-    given = table(spark, key=keys, size=[0] * len(keys), serial=list(range(len(keys))))
-    with scratch_tables(spark) as keep:
-        rows, narrow = repeats.spread_crowds(given, "key", ["key", "size"], keep, mask=(1 << 40) - 1)
-        rows, narrow = rows.collect(), narrow.collect()
-    assert [row.key >> 40 << 40 for row in sorted(rows, key=lambda row: row.serial)] == keys
-    assert Counter(key >> 40 for key in {row.key for row in rows}) == {1: 200, 2: 100, 3: 1, 4: 1}
-    assert Counter(row.key for row in narrow) == Counter(row.key for row in rows)
+    given = table(spark, key=keys, serial=list(range(len(keys))))
+
+    def new_keys(rows):
+        with scratch_tables(spark) as keep:
+            spread, narrow = (part.collect() for part in repeats.spread_crowds(rows, "key", ["key"], keep, 2**40 - 1))
+        assert [row.key >> 40 << 40 for row in sorted(spread, key=lambda row: row.serial)] == keys
+        assert Counter(row.key for row in narrow) == Counter(row.key for row in spread)
+        return {row.key for row in spread}
+
+    found = new_keys(given)
+    assert len(found) == len(keys) and found >= set(sizes)
+    monkeypatch.setattr(repeats, "_RUN_BITS", 4)
+    monkeypatch.setattr(lookup, "MAX_FILTER_SLOT_BITS", 1)
+    assert new_keys(given.repartition(5)) == found

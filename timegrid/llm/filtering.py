@@ -4,34 +4,34 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from timegrid.llm.lookup import MAX_FILTER_SLOT_BITS, bloom_filter, may_contain
+from timegrid.llm.lookup import bloom_filter, may_contain
 from timegrid.llm.tables import packed, row_key, unpacked
 from timegrid.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# With more keys, the largest Bloom filter lets too many strangers pass to be worth a scan.
-MAX_FILTERED_KEYS = 16 << MAX_FILTER_SLOT_BITS
 
+def may_be_listed(listed: DataFrame, key: str = "row_key") -> Column:
+    """A condition that holds for every hashed ``key`` in the stored table ``listed``, and for few others.
 
-def split_off(rows: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Return the rows whose ``row_key`` may be in ``listed``, and the others, whose key surely is not.
-
-    Only the first part has to be joined with the list. It holds all rows if the list is too long for a Bloom filter.
+    It asks a Bloom filter of bounded size, which lets the more strangers pass the longer the list gets.
     """
-    keys = listed.selectExpr("row_key AS key")
-    if keys.count() > MAX_FILTERED_KEYS:
-        return rows, rows.limit(0)
-    bloom = rows.sparkSession.sparkContext.broadcast(bloom_filter(keys))
+    bloom = listed.sparkSession.sparkContext.broadcast(bloom_filter(listed.select(F.col(key).alias("key"))))
 
     @F.arrow_udf("boolean")
-    def may_be_listed(row_keys: pa.Array) -> pa.Array:
-        return pa.array(may_contain(bloom.value, row_keys.to_numpy().view(np.uint64)))
+    def passes(keys: pa.Array) -> pa.Array:
+        return pa.array(may_contain(bloom.value, keys.to_numpy().view(np.uint64)))
+
+    return passes(key)
 
-    return rows.where(may_be_listed("row_key")), rows.where(~may_be_listed("row_key"))
+
+def split_off(rows: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Return the rows whose ``row_key`` may be in ``listed``, which alone have to be joined with it, and the others."""
+    is_suspect = may_be_listed(listed)
+    return rows.where(is_suspect), rows.where(~is_suspect)
 
 
 def without_rows(docs: DataFrame, unwanted: DataFrame) -> DataFrame:

@@ -35,9 +35,10 @@ def mix_sources(
     The sources share ``total_share`` of all words by weight. No target exceeds ``max_repeats`` times its source's
     words; the excess goes to the other sources, again by weight. The result depends on the rows and ``seed`` alone.
 
-    A null or blank text has no words. A null source is a source like any other. One without words, or without a
-    positive weight, has a target of 0. Repeated rows are sampled one by one, and a crowd of them by many tasks. The
-    added columns replace carried ones of the same names.
+    A null or blank text has no words. A long one is taken whole or not at all, so a source can miss its target by up to
+    its longest document. A null source is a source like any other. One without words, or without a positive weight, has
+    a target of 0. Repeated rows are sampled one by one, and a crowd of them by many tasks. The added columns replace
+    carried ones of the same names.
 
     Args:
         docs: Rows with ``doc_id``, ``text`` and ``source``.

@@ -7,12 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from timegrid.llm.filtering import may_be_listed
 from timegrid.staging import Keep, staged
 
-# More rows than this with one key are a crowd.
-CROWD_ROWS = 8
-# So many crowds are spread, largest first. Any other holds less than one part in as many of the table.
-MAX_CROWDS = 4096
 # A task numbers at most 2 ** this many rows of a crowd at a time.
 _RUN_BITS = 16
 
@@ -20,15 +17,15 @@ _RUN_BITS = 16
 def spread_crowds(
     rows: DataFrame, key: str, narrow: Sequence[str], keep: Keep, mask: int = -1
 ) -> tuple[DataFrame, DataFrame]:
-    """Give the rows of each crowd keys of their own. No row is lost, and all others keep their key.
+    """Give every repeat of a key a key of its own. No row is lost, and one row of each key keeps it.
 
-    The new keys depend on a crowd's old key and its number of rows, not on how those are partitioned. Its rows are
-    stored with them, so a task that is run again finds the same key on the same row.
+    The new keys depend on the old one and its number of rows, not on how those are partitioned. Rows whose key may
+    repeat are stored with them, so a task that is run again finds the same key on the same row; no other row is moved.
 
     Args:
-        rows: Rows with a ``size`` and the hashed ``key``, neither of them null.
+        rows: Rows with the hashed ``key``, which is never null.
         key: The name of the key column.
-        narrow: The few columns that the caller plans with, among them those two.
+        narrow: The few columns that the caller plans with, among them the key.
         keep: Stores those columns.
         mask: The bits of a key that may change.
 
@@ -36,15 +33,16 @@ def spread_crowds(
         All rows, and a stored table of their ``narrow`` columns.
     """
     planning = keep(rows.select(*narrow))
-    loads = planning.groupBy(key).agg(F.count("*").alias("repeats"), F.expr("sum(size + 1) AS load"))
-    largest = loads.where(F.col("repeats") > CROWD_ROWS).orderBy(F.desc("load"), key).take(MAX_CROWDS)
-    if not largest:
+    repeated = keep(planning.groupBy(key).count().where("count > 1"))
+    if repeated.isEmpty():
         return rows, planning
 
-    in_crowd = F.col(key).isin([crowd[key] for crowd in largest])
-    own_key = F.col(key).bitwiseXOR(F.xxhash64(key, "repeat").bitwiseAND(mask))
-    spread = staged(_numbered(rows.where(in_crowd), key, keep).withColumn(key, own_key).drop("repeat"), "repeats")
-    return rows.where(~in_crowd).unionByName(spread), planning.where(~in_crowd).unionByName(spread.select(*narrow))
+    may_repeat = may_be_listed(repeated, key)
+    change = F.when(F.col("repeat") > 1, F.xxhash64(key, "repeat").bitwiseAND(mask)).otherwise(0)
+    numbered = _numbered(rows.where(may_repeat), key, keep)
+    spread = staged(numbered.withColumn(key, F.col(key).bitwiseXOR(change)).drop("repeat"), "repeats")
+    planning = keep(planning.where(~may_repeat).unionByName(spread.select(*narrow)))
+    return rows.where(~may_repeat).unionByName(spread), planning
 
 
 def _numbered(rows: DataFrame, key: str, keep: Keep) -> DataFrame:

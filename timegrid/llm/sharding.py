@@ -51,10 +51,9 @@ def assign_shards(
 
     A document's size is its text's UTF-8 bytes plus one, so a null or empty text has size 1. Each cut is within
     ``tolerance`` of a shard's size, or half the largest document, of its ideal place. Rows with an equal ``group`` are
-    neighbours, and are parted only if no cut between groups is that near. Rows with the same id and text get slots of
-    their own; up to eight of them stay together like one document, and a larger crowd is parted like any group. With
-    fewer documents than shards some stay empty. The added columns replace any of the same names, and all others pass
-    through.
+    neighbours, and are parted only if no cut between groups is that near. Rows with the same id and text are documents
+    like any others of their group, however many there are. A text of any length stays whole. With fewer documents than
+    shards some stay empty. The added columns replace any of the same names, and all others pass through.
 
     Args:
         docs: Rows with ``doc_id``, which may be null, and ``text``.

@@ -8,7 +8,6 @@ inside a task; what leaves it is up to the caller, who emits a bounded number of
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
