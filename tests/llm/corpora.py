@@ -6,6 +6,8 @@ from itertools import accumulate, product
 
 import pyarrow as pa
 
+from tests.comparison import connect
+
 # Texts that every operator has to cope with.
 ODD_TEXTS = [None, "", " \t\n", "one", "x" * 70_000, "naïve 😀 ΣΑΣ \x00 end", "again " * 3000, None, "one"]
 # Extra columns named like the operators' working columns and results.
@@ -35,6 +37,14 @@ def documents(spark, texts, ids=None, **columns):
     return table(spark, doc_id=ids or list(range(len(texts))), text=texts, **extras | columns)
 
 
+def run_corpus_sql(data_dir, statement):
+    """Run a DuckDB statement over the documents and conversations of a sample folder."""
+    with connect(data_dir) as connection:
+        for name in ("documents", "conversations"):
+            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        return connection.sql(statement).to_arrow_table()
+
+
 def by_id(rows, key="doc_id"):
     """The collected rows by their ids."""
     return {row[key]: row for row in rows.collect()}

@@ -8,16 +8,21 @@ from pyspark.sql import functions as F
 from timegrid.llm.chat_format import ChatTemplate, format_chats
 from timegrid.llm.decontamination import flag_contaminated
 from timegrid.llm.embedding_duplicates import link_similar_vectors
+from timegrid.llm.hot_keys import join_through_lanes
 from timegrid.llm.maxent import score_documents, train_maxent
 from timegrid.llm.mixing import mix_sources
 from timegrid.llm.near_duplicates import near_duplicate_classes
 from timegrid.llm.pii import find_personal_data, masking_edits
 from timegrid.llm.pii_labelers import certain_spans
+from timegrid.llm.prefix_trie import build_prefix_trie, with_end_digests
 from timegrid.llm.quality import classify_quality
 from timegrid.llm.sharding import assign_shards
+from timegrid.llm.substring_dedup import remove_repeated_passages
 from timegrid.llm.tables import BENCHMARK, DOCUMENTS, LABELS
 from timegrid.llm.token_counts import apply_edits, count_tokens
+from timegrid.llm.vector_codes import encode_vectors, train_codebooks
 from timegrid.sources.tables import DataFolder
+from timegrid.staging import staged
 
 # Dealt in turn to the sources.
 SOURCE_WEIGHTS = (1, 2, 3)
@@ -115,3 +120,33 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds a passage of the benchmark, even with a few words replaced."""
     data = DataFolder(spark, data_dir)
     return flag_contaminated(data.read(DOCUMENTS), data.read(BENCHMARK))
+
+
+def passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words lie in 50-word passages of earlier documents, and a digest of the others."""
+    cut = remove_repeated_passages(DataFolder(spark, data_dir).read(DOCUMENTS).select("doc_id", "text"))
+    kept_words = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]{2,}+|[\x09-\x0D]", " "))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+
+
+def trie_nodes(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """One row per node of the conversations' prefix trie, with a digest of its end list. A token is a code point."""
+    nodes = with_end_digests(build_prefix_trie(turns, conversations))
+    return nodes.drop("node").withColumnRenamed("saved_chars", "saved_tokens")
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each usable vector's four-byte code and error, the error of its whole label, and a digest of the codebooks."""
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    codebooks = train_codebooks(vectors)
+    # Unlike bare labels, structs of them are equal if both are null.
+    codes = encode_vectors(vectors, codebooks, ["vec_id", "label"]).withColumn("label", F.struct("label"))
+    codes = staged(codes, "vector-codes")
+    label_errors = codes.groupBy("label").agg(F.sum("error").alias("label_error"))
+    return join_through_lanes(codes, label_errors, "label", "vec_id").select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(codebooks.sha256()).alias("codebooks_sha256"),
+    )

@@ -20,6 +20,11 @@ def row_key() -> Column:
     return F.xxhash64("doc_id", "text").alias("row_key")
 
 
+def quoted(name: str) -> str:
+    """A caller's column name in the form that Spark takes literally, even with dots in it."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def packed(docs: DataFrame, **columns: Column) -> DataFrame:
     """Put the caller's columns into the struct ``row``, where no name clashes with the working ``columns``."""
     return docs.select(F.struct("*").alias("row"), *(value.alias(name) for name, value in columns.items()))
