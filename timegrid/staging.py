@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,9 +22,35 @@ class Keep(Protocol):
         """Compute ``rows`` now and return a scan of them. A filter on ``split_by`` opens only the matching folders."""
 
 
+# Where ``staged`` puts its tables while a stage of ``chained`` is at work.
+_STAGE_TABLES: ContextVar[Keep | None] = ContextVar("stage_tables", default=None)
+
+
 def staged(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``rows`` into a table that outlasts the call, and return a scan of it."""
-    return _written(rows, work_folder(rows.sparkSession, purpose))
+    """Compute ``rows`` into a table and return a scan of it. The table stays, unless a stage of ``chained`` made it."""
+    keep = _STAGE_TABLES.get()
+    return keep(rows) if keep else _written(rows, work_folder(rows.sparkSession, purpose))
+
+
+def chained(rows: DataFrame, stages: Sequence[Callable[[DataFrame], DataFrame]], purpose: str) -> DataFrame:
+    """Apply each stage to the stored result of the one before, and return the last result as ``staged`` would.
+
+    What a stage stages is removed when its result is written, and that result when the next one is. So there are never
+    more than two results at a time, and only the last is left, or none after a failure.
+    """
+    spark = rows.sparkSession
+    with ExitStack() as earlier_result:
+        for number, stage in enumerate(stages, start=1):
+            with ExitStack() as own_result, scratch_tables(spark) as keep_for_stage:
+                inside = copy_context()
+                inside.run(_STAGE_TABLES.set, keep_for_stage)
+                result = inside.run(stage, rows)
+                if number == len(stages):
+                    return staged(result, purpose)
+                rows = own_result.enter_context(scratch_tables(spark))(result)
+                earlier_result.close()
+                earlier_result.enter_context(own_result.pop_all())
+    return rows
 
 
 @contextmanager
