@@ -6,12 +6,13 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import ODD_TEXTS, documents, keeps_extras, language, run_corpus_sql
 from timegrid.llm import substring_dedup
-from timegrid.llm.count_min import CountMin
+from timegrid.llm.count_min import CountMin, places_that_may_repeat
 from timegrid.llm.queries import passages_removed
 from timegrid.llm.queries_sql import PASSAGES_REMOVED
 from timegrid.llm.substring_dedup import remove_repeated_passages
@@ -68,8 +69,9 @@ def test_the_merged_sketches_lose_no_repeat_and_stop_most_single_keys(spark):
     shared, inner, sketch = keys[:500], keys[500:600], CountMin()
     blocks = [np.sort(keys[:15_000]), np.sort(np.append(keys[15_000:], shared))]
     pieces = [sketch.of_partition(number, own, np.isin(own, inner), 5) for number, own in enumerate(blocks)]
-    rows = sketch.repeated(spark.createDataFrame(pa.concat_tables(pieces))).collect()
-    passed = Counter(key for row in rows for key in blocks[row.block][row.places].tolist())
+    answers, passed = sketch.merged(spark.createDataFrame(pa.concat_tables(pieces))).toArrow(), Counter()
+    for number, own in enumerate(blocks):
+        passed.update(own[places_that_may_repeat(answers.filter(pc.field("block") == number))].tolist())
     assert Counter([*shared.tolist() * 2, *inner.tolist()]) <= passed and passed.total() < 1100 + 0.02 * len(keys)
 
 

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from timegrid.llm.hashing import expand, hash_together, list_column
+from timegrid.llm.hashing import hash_together, list_column
 from timegrid.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -43,11 +43,12 @@ class CountMin:
             ["shard", "block", "first_place", "additions"],
         )
 
-    def repeated(self, sketches: DataFrame) -> DataFrame:
-        """Merge the partitions' sketches, and list for each ``block`` the ``places`` of its keys that may repeat."""
-        return sketches.groupBy("shard").applyInArrow(lambda rows: self._merge(rows), "block bigint, places array<int>")
+    def merged(self, sketches: DataFrame) -> DataFrame:
+        """Merge the partitions' sketches, and answer each piece with a bit for each key that may repeat."""
+        answers = "block bigint, first_place bigint, bits binary"
+        return sketches.groupBy("shard").applyInArrow(lambda pieces: self._merge_shard(pieces), answers)
 
-    def _merge(self, pieces: pa.Table) -> pa.Table:
+    def _merge_shard(self, pieces: pa.Table) -> pa.Table:
         lists = pieces["additions"].combine_chunks()
         additions = lists.flatten().to_numpy().view(np.uint32)
         addresses, counts = additions >> 1, (additions & 1) + 1
@@ -56,11 +57,16 @@ class CountMin:
             cells, counters = _scaled_to(hash_together([addresses], row), width), np.zeros(width, np.uint32)
             np.add.at(counters, cells, counts)
             may_repeat &= counters[cells] > 1
+        by_piece = np.split(may_repeat, np.cumsum(lists.value_lengths())[:-1])
+        bits = pa.array((np.packbits(own).tobytes() for own in by_piece), pa.binary())
+        return pieces.select(["block", "first_place"]).append_column("bits", bits)
 
-        piece, place = (values[may_repeat] for values in expand(lists.value_lengths().to_numpy()))
-        places = (pieces["first_place"].to_numpy()[piece] + place).astype(np.int32)
-        answered, sizes = np.unique(piece, return_counts=True)
-        return pa.table({"block": pieces["block"].take(answered), "places": list_column(places, sizes)})
+
+def places_that_may_repeat(answers: pa.Table) -> np.ndarray:
+    """From the answers for one partition, the places among its keys of those with an estimate of two or more."""
+    pieces = zip(answers["first_place"].to_pylist(), answers["bits"].to_pylist(), strict=True)
+    places = (first + np.flatnonzero(np.unpackbits(np.frombuffer(bits, np.uint8))) for first, bits in pieces)
+    return np.concatenate([np.empty(0, np.int64), *places])
 
 
 def _scaled_to(hashes: np.ndarray, size: int) -> np.ndarray:

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from timegrid.llm.count_min import SKETCH_COLUMNS, CountMin
+from timegrid.llm.count_min import SKETCH_COLUMNS, CountMin, places_that_may_repeat
 from timegrid.llm.hashing import expand, hash_together, starts_of
 from timegrid.llm.repeats import spread_crowds
 from timegrid.llm.tables import quoted, row_key
@@ -31,7 +31,9 @@ from timegrid.staging import scratch_tables
 ship_with_tasks(__name__)
 
 _RESULTS = {"n_words": "bigint", "n_removed": "bigint", "removed": "array<struct<start: bigint, end: bigint>>"}
-_SUSPECT_COLUMNS = "block bigint, place int, high bigint, low bigint, first_id bigint, last_id bigint"
+_SUSPECT_COLUMNS = "high bigint, low bigint, entry bigint, first_id bigint, is_shared boolean"
+# An ``entry`` is a block's number followed by this many bits for a place in it.
+_PLACE_BITS = 32
 _LAST_ID = np.iinfo(np.int64).max
 # A short text is charged this many bytes, which bounds the number of rows in a block as well.
 _LEAST_BYTES = 64
@@ -70,16 +72,16 @@ def remove_repeated_passages(
 
     def sketch_block(block: pa.Table) -> pa.Table:
         windows = _Windows.of(block, window)
-        return sketch.of_partition(block["block"][0].as_py(), windows.high, windows.first_id < windows.last_id, shards)
+        return sketch.of_partition(block["block"][0].as_py(), windows.high, windows.is_shared, shards)
 
-    estimates = sketch.repeated(texts.applyInArrow(sketch_block, SKETCH_COLUMNS))
+    estimates = sketch.merged(texts.applyInArrow(sketch_block, SKETCH_COLUMNS))
     suspects = texts.cogroup(estimates.groupBy("block")).applyInArrow(
         lambda block, estimated: _list_suspects(block, estimated, window), _SUSPECT_COLUMNS
     )
     repeats = (
         suspects.withColumn("earliest_id", F.min("first_id").over(Window.partitionBy("high", "low")))
-        .where("earliest_id < last_id")
-        .select("block", "place", "earliest_id")
+        .where("is_shared OR earliest_id < first_id")
+        .selectExpr(f"shiftright(entry, {_PLACE_BITS}) AS block", "entry", "earliest_id < first_id AS began_elsewhere")
     )
     columns = ", ".join([rows.schema.toDDL(), *(f"{name} {kind}" for name, kind in _RESULTS.items())])
     both = rows.groupBy("block").cogroup(repeats.groupBy("block"))
@@ -99,12 +101,12 @@ def _in_blocks(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
 
 
 class _Windows(NamedTuple):
-    """A block's distinct windows, with the least and the greatest id that has each, and all their occurrences."""
+    """A block's distinct windows, with the least id that has each and whether others do, and all occurrences."""
 
     high: np.ndarray
     low: np.ndarray
     first_id: np.ndarray
-    last_id: np.ndarray
+    is_shared: np.ndarray
     n_words: np.ndarray
     places: np.ndarray
     ids: np.ndarray
@@ -126,8 +128,8 @@ class _Windows(NamedTuple):
             is_new |= _differs_from_previous(low[order])
         firsts, places = np.flatnonzero(is_new), np.empty(len(order), np.int32)
         places[order] = np.cumsum(is_new) - 1
-        extremes = (extreme.reduceat(ids[order], firsts) for extreme in (np.minimum, np.maximum))
-        return cls(high[order[firsts]], low[order[firsts]], *extremes, n_words, places, ids)
+        least, greatest = (extreme.reduceat(ids[order], firsts) for extreme in (np.minimum, np.maximum))
+        return cls(high[order[firsts]], low[order[firsts]], least, least < greatest, n_words, places, ids)
 
 
 def _differs_from_previous(values: np.ndarray) -> np.ndarray:
@@ -145,16 +147,25 @@ def _fingerprints(words: Words, window: int, seed: int) -> np.ndarray:
 
 
 def _list_suspects(block: pa.Table, estimated: pa.Table, window: int) -> pa.Table:
-    windows, places = _Windows.of(block, window), estimated["places"].combine_chunks().flatten().to_numpy()
-    fields = {name: getattr(windows, name)[places].view(np.int64) for name in ("high", "low", "first_id", "last_id")}
-    return pa.table({"block": np.full(len(places), block["block"][0].as_py()), "place": places, **fields})
+    windows, places = _Windows.of(block, window), places_that_may_repeat(estimated)
+    return pa.table(
+        {
+            "high": windows.high[places].view(np.int64),
+            "low": windows.low[places].view(np.int64),
+            "entry": (block["block"][0].as_py() << _PLACE_BITS) + places,
+            "first_id": windows.first_id[places],
+            "is_shared": windows.is_shared[places],
+        }
+    )
 
 
 def _cut_repeats(block: pa.Table, repeated: pa.Table, window: int) -> pa.Table:
     windows = _Windows.of(block, window)
-    earliest = np.full(len(windows.high), _LAST_ID)
-    earliest[repeated["place"].to_numpy()] = repeated["earliest_id"].to_numpy()
-    is_late = earliest[windows.places] < windows.ids
+    is_repeated, began_elsewhere = np.zeros((2, len(windows.high)), bool)
+    places = repeated["entry"].to_numpy() % (1 << _PLACE_BITS)
+    is_repeated[places], began_elsewhere[places] = True, repeated["began_elsewhere"].to_numpy()
+    is_first = ~began_elsewhere[windows.places] & (windows.first_id[windows.places] == windows.ids)
+    is_late = is_repeated[windows.places] & ~is_first
     rows, starts = (values[is_late] for values in expand(np.maximum(windows.n_words - window + 1, 0)))
 
     # Windows that overlap or touch make one span.
