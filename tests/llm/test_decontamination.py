@@ -1,36 +1,62 @@
 """Spaced seeds against a comparison of every alignment."""
 
 import random
+from collections import Counter
 
 import pytest
 
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, keeps_extras, language, table
-from timegrid.llm.decontamination import SpacedSeeds, drop_contaminated, flag_contaminated
+from timegrid.llm import decontamination
+from timegrid.llm.decontamination import drop_contaminated, find_overlaps, flag_contaminated
+from timegrid.llm.spaced_seeds import SpacedSeeds
 
 
 def overlaps(words, item):
+    span = min(len(item), 13)
     for shift in range(-len(item), len(words)):
         equal = [0 <= at + shift < len(words) and words[at + shift] == word for at, word in enumerate(item)]
-        if len(item) >= 7 and any(sum(equal[at : at + 13]) >= min(11, len(item)) for at in range(len(item))):
+        if any(sum(equal[at : at + 13]) >= span - 2 * span // 13 for at in range(len(item))):
             return True
     return False
 
 
-def test_every_overlap_with_substitutions_is_found_and_no_other(spark):
+@pytest.mark.parametrize("max_compared", [32, 0], ids=["compared", "completed"])
+def test_every_overlap_with_substitutions_is_found_and_no_other(spark, monkeypatch, max_compared):
+    monkeypatch.setattr(decontamination, "MAX_COMPARED_CONTEXTS", max_compared)
     draw, speak = random.Random(3), language("abcdef")
-    items, lists = [speak(size) for size in (5, 8, 12, 13, 30)], []
-    for _ in range(250):
-        passage = draw.choice(items)[draw.randrange(3) :][: draw.randrange(8, 20)]
+    items, lists = [["lone"], *(speak(size) for size in (*range(2, 15), 30))], []
+    for _ in range(600):
+        passage = draw.choice(items)[draw.choice([0, 0, 1, 2]) :][: draw.randrange(8, 20)]
         changed = [word + "z" if draw.random() < 0.12 else word for word in passage]
         lists.append(speak(draw.randrange(3)) + changed + speak(draw.randrange(3)))
     expected = [any(overlaps(words, item) for item in items) for words in lists]
-    assert 30 < sum(expected) < 200
+    assert 150 < sum(expected) < 450
 
-    benchmark = table(spark, item_id=[0, 1, 2, 3, None, 5], text=[*map(" ".join, items), None])
+    benchmark = table(spark, item_id=[None, *range(len(items))], text=[*map(" ".join, items), None])
     found = by_id(flag_contaminated(documents(spark, [*map(" ".join, lists), *ODD_TEXTS]), benchmark))
     assert [found[at].contaminated for at in sorted(found)] == expected + [False] * len(ODD_TEXTS)
 
 
+def test_short_questions_and_scripts_without_spaces(spark):
+    items = ["Which river flows through the capital?", "世界上最长的河流是哪一条？"]
+    leaks = ["Quiz: «which river flows through the capital»", "请问世界上最大的河流是哪一条?谢谢"]
+    docs = documents(spark, [*leaks, "Which river flows through the valley?", "世界上有很多河流。"])
+    found = flag_contaminated(docs, table(spark, item_id=[1, 2], text=items))
+    assert [row.contaminated for row in sorted(found.collect())] == [True, True, False, False]
+
+
+def test_an_instruction_that_all_items_share_does_not_pair_them_with_all_documents(spark):
+    instruction = [f"step{number}" for number in range(16)]
+
+    def opening_with(words, owner):
+        return " ".join([*instruction[-words:], *(f"{owner}x{at}" for at in range(9))])
+
+    benchmark = table(spark, item_id=range(300), text=[opening_with(16, f"item{number}") for number in range(300)])
+    texts = [opening_with(words, f"doc{number}") for words in (16, 10) for number in range(300)]
+    found = find_overlaps(documents(spark, [*texts, opening_with(8, "item77")[:-45]]), benchmark)
+    assert Counter(row.item_id for row in found.collect()) == {0: 300, 77: 1}
+
+
 def test_a_restyled_passage_at_the_end_of_a_long_text(spark):
     speak = language("äbcdéf")
     item = speak(20)

@@ -1,15 +1,17 @@
-"""Finding benchmark passages in training documents by spaced seeds (Ma, Tromp and Li, "PatternHunter", 2002).
+"""Finding benchmark passages in training documents by spaced seeds.
 
-A seed hashes the words at a mask's ``#`` positions and ignores those at its ``-`` positions, so it survives
-substitutions that would break every plain n-gram. Seeds of documents and benchmark items are joined, and the words
-around each hit are then compared one by one.
+Seeds of documents and benchmark items are joined, and the words around each hit are then compared one by one.
+Benchmarks often repeat one instruction in all their items, and comparing a document that has it with each of them would
+cost the product of the two tables. So seeds with equal contexts count as one, and a seed that still has many contexts
+is *completed*: it is hashed together with every choice of further words that would prove an overlap. A document's seed
+so meets a bounded number of rows whatever the benchmark is like, and no overlap is lost.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
-from itertools import combinations
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,56 +23,31 @@ from timegrid.llm.arrays import let
 from timegrid.llm.filtering import without_rows
 from timegrid.llm.hashing import hash_together, list_column, starts_of
 from timegrid.llm.lookup import bloom_filter, may_contain
+from timegrid.llm.spaced_seeds import SpacedSeeds, offsets_of
 from timegrid.llm.tables import row_key
-from timegrid.llm.words import WITHOUT_PUNCTUATION, split_words, text_slices
+from timegrid.llm.words import WITHOUT_PUNCTUATION, Words, split_words, text_slices
+from timegrid.operators.keyed import first_per_key, salted_join
 from timegrid.session import ship_with_tasks
-from timegrid.staging import staged
+from timegrid.staging import Keep, scratch_tables, staged
 
 ship_with_tasks(__name__)
 
-_SEED_COLUMNS = "owner bigint, n_words bigint, start_word bigint, end_word bigint, key bigint, around array<int>"
-
-
-@dataclass(frozen=True)
-class SpacedSeeds:
-    """An overlap is ``window`` aligned words of which at most ``substitutions`` differ.
-
-    The ``masks`` must leave an intact seed wherever those substitutions fall, so that no overlap is missed.
-    """
-
-    masks: tuple[str, ...] = ("#######", "###-#-###", "###-#----###")
-    window: int = 13
-    substitutions: int = 2
-
-    def __post_init__(self) -> None:
-        placements = [
-            {shift + offset for offset in offsets}
-            for offsets in self.offsets
-            for shift in range(self.window - offsets[-1])
-        ]
-        for changed in combinations(range(self.window), self.substitutions):
-            if not any(placement.isdisjoint(changed) for placement in placements):
-                raise ValueError(f"The masks miss a window with substitutions at {changed}.")
-        if self.lead + self.window > 63:
-            raise ValueError("The window is too long for masks this short.")
-
-    @property
-    def offsets(self) -> list[list[int]]:
-        """The positions that each mask hashes, from its first."""
-        return [[offset for offset, mark in enumerate(mask.strip("-")) if mark == "#"] for mask in self.masks]
-
-    @property
-    def lead(self) -> int:
-        """How many words before a seed a window that holds it can start."""
-        return self.window - 1 - min(offsets[-1] for offsets in self.offsets)
+# A seed with more contexts than this is completed instead of compared with each; the same documents are found.
+MAX_COMPARED_CONTEXTS = 32
+# A character of a script that is written without spaces, or else punctuation or a space beyond ASCII.
+_UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Khmer}\p{Lao}\p{Myanmar}\p{Thai}])|[^\P{P}\x00-\x7F]|[^\P{Z} ]"
+_SEED_COLUMNS = "owner bigint, start_word bigint, end_word bigint, key bigint, around array<int>"
+_SEEDS_AT_ONCE = 1 << 13
+# What stands for places beyond the ends of an item and of a document, so that those never agree.
+_BEYOND_ITEM, _BEYOND_DOCUMENT = -1, -2
 
 
 def find_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
-    """Find every place at which a document overlaps a benchmark item.
+    """Find every place at which a document overlaps a benchmark item, however short the item or long the text.
 
-    Words are compared in lower case, and white space and ASCII punctuation only separate them. An item too short to
-    reach a window's number of equal words must occur whole; one shorter than every mask is ignored, as it cannot be
-    told from a common phrase. Null and empty texts overlap nothing, and repeated rows count once.
+    Words are compared in lower case, and white space and punctuation only separate them. In scripts without spaces,
+    such as Chinese, Japanese and Thai, each character is a word. No item is too short to count, so an item that is only
+    a common phrase must be taken out of the benchmark. Null and empty texts overlap nothing; repeated rows count once.
 
     Args:
         docs: Rows with ``doc_id`` and ``text``. Only seeds that pass a Bloom filter of the benchmark's are shuffled.
@@ -79,26 +56,23 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = Sp
 
     Returns:
         One row per document, item and alignment: the document's ``row_key``, ``item_id``, and ``start_word`` and
-        ``end_word`` (exclusive) in the document, from the first verified seed to the last.
+        ``end_word`` (exclusive) in the document, from the first verified seed to the last. Of items that share the
+        overlapping words, the one with the least id may stand for all.
     """
-    items = benchmark.selectExpr("bigint(item_id) AS owner", "text")
-    test_seeds = staged(items.mapInArrow(lambda rows: _seeds(rows, seeds, -1, np.ones_like), _SEED_COLUMNS), "seeds")
-    bloom = docs.sparkSession.sparkContext.broadcast(bloom_filter(test_seeds))
-
-    def likely_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _seeds(batches, seeds, -2, lambda keys: may_contain(bloom.value, keys))
-
-    training_seeds = docs.select(row_key().alias("owner"), "text").mapInArrow(likely_seeds, _SEED_COLUMNS)
-    hits = training_seeds.selectExpr("owner AS row_key", "start_word", "end_word", "key", "around").join(
-        test_seeds.selectExpr("owner AS item_id", "n_words", "start_word AS item_word", "key", "around AS in_item"),
-        "key",
-    )
-    return (
-        hits.where(_most_equal_words(seeds) >= F.least("n_words", F.lit(seeds.window - seeds.substitutions)))
-        .groupBy("row_key", "item_id", F.expr("start_word - item_word AS alignment"))
-        .agg(F.min("start_word").alias("start_word"), F.max("end_word").alias("end_word"))
-        .drop("alignment")
-    )
+    context = docs.sparkSession.sparkContext
+    with scratch_tables(docs.sparkSession) as keep:
+        index, crowded, spans = _index_items(benchmark, seeds, keep)
+        filters = context.broadcast((bloom_filter(index), bloom_filter(crowded)))
+        likely = docs.select(row_key().alias("owner"), "text").mapInArrow(
+            lambda batches: _likely_seeds(batches, seeds, spans, *filters.value), _SEED_COLUMNS
+        )
+        hits = salted_join(likely, index.hint("merge"), ["key"], spread_by="owner", salts=8)
+        overlaps = (
+            hits.where(F.isnull("in_item") | (_most_equal_words(seeds) >= F.col("equal_words")))
+            .groupBy(F.col("owner").alias("row_key"), "item_id", F.expr("start_word - item_word AS alignment"))
+            .agg(F.min("start_word").alias("start_word"), F.max("end_word").alias("end_word"))
+        )
+        return staged(overlaps.drop("alignment"), "overlaps")
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
@@ -125,35 +99,111 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
     """Return the documents, with all their columns, in which ``find_overlaps`` finds nothing."""
-    return without_rows(docs, staged(find_overlaps(docs, benchmark, seeds).select("row_key"), "overlaps"))
+    return without_rows(docs, find_overlaps(docs, benchmark, seeds))
+
+
+class _Seeds(NamedTuple):
+    """Seeds of one mask: the row of the batch that each is in, its words there, its key and its context."""
+
+    rows: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    keys: np.ndarray
+    around: np.ndarray | None
+
+    def chosen(self, which: np.ndarray) -> _Seeds:
+        """Some of the seeds."""
+        return _Seeds(*(None if values is None else values[which] for values in self))
+
+    def completed(self, completions: np.ndarray) -> _Seeds:
+        """Each seed once for each completion, under a key that covers all its words. It needs no context any more."""
+        words = hash_together(np.broadcast_arrays(self.around, np.arange(self.around.shape[1])))
+        keys = hash_together(np.broadcast_arrays(self.keys[:, None], words @ completions.T))
+        return _Seeds(*(np.repeat(values, len(completions)) for values in self[:3]), keys.ravel(), None)
+
+    def columns(self, owners: pa.Array) -> dict[str, object]:
+        """The seeds as the columns of a batch."""
+        around = pa.nulls(len(self.keys), pa.list_(pa.int32())) if self.around is None else list_column(self.around)
+        places = {"start_word": self.starts, "end_word": self.ends}
+        return {"owner": owners.take(self.rows), **places, "key": self.keys.view(np.int64), "around": around}
+
+
+def _index_items(benchmark: DataFrame, seeds: SpacedSeeds, keep: Keep) -> tuple[DataFrame, DataFrame, list[int]]:
+    """Return the table that documents' seeds are joined with, the completed keys, and the spans that occur."""
+
+    def list_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            words = _words(batch["text"])
+            spans = np.repeat(np.minimum(words.counts, seeds.window), words.counts)
+            for span in np.unique(spans):
+                for mask in seeds.masks_by_span[span]:
+                    for found in _seeds(words, mask, seeds, _BEYOND_ITEM, lambda _, own=spans == span: own):
+                        kind = {"span": np.full(len(found.keys), span), "mask": [mask] * len(found.keys)}
+                        yield pa.record_batch(found.columns(batch["owner"]) | kind)
+
+    def complete(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for mask, span in set(zip(batch["mask"].to_pylist(), batch["span"].to_pylist(), strict=True)):
+                alike = batch.filter(pc.and_(pc.equal(batch["mask"], mask), pc.equal(batch["span"], span)))
+                starts, ends, keys = (alike[name].to_numpy() for name in ("start_word", "end_word", "key"))
+                around = alike["around"].flatten().to_numpy().reshape(len(alike), -1)
+                found = _Seeds(np.arange(len(alike)), starts, ends, keys.view(np.uint64), around)
+                yield pa.record_batch(found.completed(seeds.completions(mask, span)).columns(alike["owner"]))
+
+    items, first_item = benchmark.selectExpr("bigint(item_id) AS owner", "text"), ["owner", "start_word"]
+    listed = items.mapInArrow(list_seeds, f"{_SEED_COLUMNS}, span bigint, mask string")
+    contexts = keep(first_per_key(listed, ["key", "span", "around"], first_item))
+    crowded = keep(contexts.groupBy("key").count().where(F.col("count") > MAX_COMPARED_CONTEXTS))
+    proofs = contexts.join(crowded, "key", "semi").mapInArrow(complete, _SEED_COLUMNS)
+    equal_words = F.lit([seeds.equal_words(span) for span in range(seeds.window + 1)])[F.expr("int(span)")]
+    index = (
+        contexts.join(crowded, "key", "anti")
+        .withColumn("equal_words", equal_words)
+        .unionByName(first_per_key(proofs, ["key"], first_item), allowMissingColumns=True)
+        .selectExpr("key", "owner AS item_id", "start_word AS item_word", "around AS in_item", "equal_words")
+    )
+    return keep(index), crowded, [span for (span,) in contexts.select("span").distinct().collect()]
 
 
-def _seeds(
-    batches: Iterator[pa.RecordBatch], seeds: SpacedSeeds, outside: int, wanted: Callable[[np.ndarray], np.ndarray]
+def _likely_seeds(
+    batches: Iterator[pa.RecordBatch], seeds: SpacedSeeds, spans: list[int], indexed: np.ndarray, crowded: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
-    """Yield the ``wanted`` seeds with the words around them; ``outside`` stands for places beyond the text."""
+    """Yield the documents' seeds and completed seeds that the Bloom filters do not rule out."""
+    completions: dict[str, np.ndarray] = {}
+    for span in spans:
+        for mask in seeds.masks_by_span[span]:
+            more = seeds.completions(mask, span)
+            completions[mask] = np.vstack([completions.get(mask, more[:0]), more])
+
+    def is_likely(keys: np.ndarray) -> np.ndarray:
+        return may_contain(indexed, keys) | (crowded.any() and may_contain(crowded, keys))
+
     for batch in text_slices(batches):
-        words = split_words(pc.utf8_lower(batch["text"]), WITHOUT_PUNCTUATION)
-        owners, firsts = words.owners(), starts_of(words.counts)
-        padded = np.pad(words.hashes, (0, seeds.window))
-        for number, offsets in enumerate(seeds.offsets, 1):
-            keys = hash_together((padded[offset : offset + len(owners)] for offset in offsets), number)
-            chosen = np.flatnonzero(wanted(keys))
-            chosen = chosen[chosen + offsets[-1] < (firsts + words.counts)[owners[chosen]]]
-            texts = owners[chosen]
-            starts, sizes, steps = chosen - firsts[texts], words.counts[texts], np.arange(-seeds.lead, seeds.window)
-            around = padded[chosen[:, None] + steps].astype(np.int32)
-            around[(starts[:, None] + steps < 0) | (starts[:, None] + steps >= sizes[:, None])] = outside
-            yield pa.record_batch(
-                {
-                    "owner": batch["owner"].take(texts),
-                    "n_words": sizes,
-                    "start_word": starts,
-                    "end_word": starts + offsets[-1] + 1,
-                    "key": keys[chosen].view(np.int64),
-                    "around": list_column(around),
-                }
-            )
+        words = _words(batch["text"])
+        for mask, ways in completions.items():
+            for found in _seeds(words, mask, seeds, _BEYOND_DOCUMENT, is_likely):
+                for some in (found, found.chosen(may_contain(crowded, found.keys)).completed(ways)):
+                    yield pa.record_batch(some.chosen(may_contain(indexed, some.keys)).columns(batch["owner"]))
+
+
+def _words(texts: pa.Array) -> Words:
+    return split_words(pc.replace_substring_regex(pc.utf8_lower(texts), _UNSPACED, r" \1 "), WITHOUT_PUNCTUATION)
+
+
+def _seeds(
+    words: Words, mask: str, seeds: SpacedSeeds, beyond: int, wanted: Callable[[np.ndarray], np.ndarray]
+) -> Iterator[_Seeds]:
+    """Yield the ``wanted`` seeds of one mask, a bounded number at a time."""
+    offsets, firsts, padded = offsets_of(mask), starts_of(words.counts), np.pad(words.hashes, (0, seeds.window))
+    keys = hash_together((padded[at : at + len(words.hashes)] for at in offsets), zlib.crc32(mask.encode()))
+    places, steps = np.flatnonzero(wanted(keys)), np.arange(-seeds.lead, seeds.window)
+    all_rows = np.searchsorted(firsts, places, side="right") - 1
+    fitting = np.flatnonzero(places + offsets[-1] < (firsts + words.counts)[all_rows])
+    for first in range(0, len(fitting), _SEEDS_AT_ONCE):
+        chosen, rows = (values[fitting[first : first + _SEEDS_AT_ONCE]] for values in (places, all_rows))
+        starts, around = chosen - firsts[rows], padded[chosen[:, None] + steps].astype(np.int32)
+        around[(starts[:, None] + steps < 0) | (starts[:, None] + steps >= words.counts[rows, None])] = beyond
+        yield _Seeds(rows, starts, starts + offsets[-1] + 1, keys[chosen], around)
 
 
 def _most_equal_words(seeds: SpacedSeeds) -> Column:
