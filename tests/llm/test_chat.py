@@ -1,5 +1,6 @@
 """Chat layouts and the template. All turns are made up for the test."""
 
+import hashlib
 import json
 import random
 import re
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpora import by_id, documents, keeps_extras, table
 from timegrid.llm.chat_format import ChatTemplate, format_chats
 from timegrid.llm.chat_layouts import LAYOUTS, canonical_turns, gather_messages
+from timegrid.llm.queries import chat_digests
 
 EXCHANGE = [("user", "q"), ("assistant", "a")]
 RECORDS = [
@@ -40,6 +42,27 @@ def test_fingerprints_select_the_layouts(spark):
     assert [(row.layout, row.turns) for row in rows] == [case[1:] for case in RECORDS] + [(None, None)] * 3
     assert rows[0].fingerprint == rows[1].fingerprint != rows[2].fingerprint
     assert rows[1].field_paths == ["completion", "meta.answer", "prompt"] and keeps_extras(rows)
+    assert [row.problem for row in rows] == [None] * 9 + ["unknown_layout"] * 4 + ["unreadable"] * 3
+
+
+def test_typed_records_are_read_like_their_json(spark):
+    fields = """prompt string, completion string, question string, context string, answer bigint, `a.b` int,
+        meta map<string, int>, conversations array<struct<`from`: string, value: string>>, dialog variant,
+        contents array<struct<role: string, parts: array<struct<text: string, image: int>>>>"""
+    records = [*(json.dumps(RECORDS[at][0]) for at in (0, 1, 4, 5, 6, 7, 9)), '{"a.b": 1}', None]
+    typed = table(spark, doc_id=range(len(records)), record=records).withColumn("record", F.from_json("record", fields))
+    found = sorted(canonical_turns(typed).drop("record").collect())
+    assert found == sorted(canonical_turns(typed.withColumn("record", F.to_json("record"))).drop("record").collect())
+    assert [row.turns for row in found[:6]] == [RECORDS[at][2] for at in (0, 1, 4, 5, 6, 7)]
+
+
+def test_a_turn_of_25_million_characters_reads_back_and_is_too_large_only_as_json(spark):
+    message = "named_struct('role', 'assistant', 'content', repeat('long text ', int(2500000 + id)))"
+    records = spark.range(1).selectExpr("id AS conv_id", f"named_struct('messages', array({message})) AS record")
+    [row] = chat_digests(records).collect()
+    assert (row.n_turns, row.loss_sha256) == (1, hashlib.sha256(b"long text " * 2_500_000).hexdigest())
+    as_json = canonical_turns(records.withColumn("record", F.to_json("record")))
+    assert as_json.select("problem").collect() == [("too_large",)]
 
 
 def test_hostile_turns_read_back_exactly(spark):

@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _BLOCK = 64
+_PIECE_CHARS = 256
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -41,10 +42,15 @@ def running(values: Column, combine: Callable[[Column, Column], Column] = lambda
 
 
 def texts_at(text: Column, spans: Column) -> Column:
-    """The text of each span (``start``, ``end``). ``substring`` would walk the text from its start for every one."""
-    return let(
-        F.split(text, ""),
-        lambda points: F.transform(
-            spans, lambda span: F.array_join(F.slice(points, span["start"] + 1, span["end"] - span["start"]), "")
-        ),
-    )
+    """The text of each span (``start``, ``end``).
+
+    ``substring`` would walk the text from its start for every one, so it is first cut into pieces of equal length.
+    """
+
+    def cut_out(pieces: Column, span: Column) -> Column:
+        first, last = ((span[bound] / _PIECE_CHARS).cast("int") for bound in ("start", "end"))
+        around = F.array_join(F.slice(pieces, first + 1, last - first + 1), "")
+        return F.substring(around, span["start"] % _PIECE_CHARS + 1, span["end"] - span["start"])
+
+    pieces = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_PIECE_CHARS}}}+"), 0)
+    return let(pieces, lambda bound: F.transform(spans, lambda span: cut_out(bound, span)))

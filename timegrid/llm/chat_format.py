@@ -66,11 +66,11 @@ class ChatTemplate:
 def format_chats(
     records: DataFrame, template: ChatTemplate = ChatTemplate(), layouts: Sequence[Layout] = LAYOUTS
 ) -> DataFrame:
-    """Format the JSON chat records in the column ``record``, whatever their layouts.
+    """Format the chat records in the column ``record``, whatever their layouts.
 
     To the columns of ``canonical_turns``, which also says how odd records are read, this adds the ``formatted`` text
     and its ``loss_spans``: the ``start`` and exclusive ``end``, in code points, of each text of a trained role. Both
-    are null for a record without a layout. An empty text gives an empty span.
+    are null for a record without a layout. An empty text gives an empty span, and a long one is never cut.
     """
 
     def escaped(turn: Column) -> Column:

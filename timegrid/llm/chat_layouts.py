@@ -13,10 +13,15 @@ from itertools import chain, combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, VariantType
 
 from timegrid.llm.arrays import let
+from timegrid.llm.records import Node
 from timegrid.llm.tables import packed, unpacked
 
+# Spark's JSON parser refuses a string of more characters than this.
+_MAX_JSON_STRING = 20_000_000
+
 
 @dataclass(frozen=True)
 class Turn:
@@ -25,7 +30,7 @@ class Turn:
     role: str
     paths: tuple[str, ...]
 
-    def turns(self, record: Column) -> Column:
+    def turns(self, record: Node) -> Column:
         """An array of this turn, or an empty one."""
         turn = _turn(F.lit(self.role), _text(record, self.paths))
         return F.filter(F.array(turn), lambda found: found["text"].isNotNull())
@@ -45,15 +50,15 @@ class TurnList:
         """The paths of the role and the texts from the top of the record."""
         return tuple(f"{self.path}[].{inner}" for inner in (self.role, *self.texts))
 
-    def turns(self, record: Column) -> Column:
+    def turns(self, record: Node) -> Column:
         """The array of these turns."""
 
-        def convert(element: Column) -> Column:
-            role = _value(element, self.role, "string")
+        def convert(element: Node) -> Column:
+            role = element.at(self.role).text()
             canonical = F.coalesce(_looked_up(self.aliases, role), role, F.lit(""))
             return _turn(canonical, F.coalesce(_text(element, self.texts), F.lit("")))
 
-        return F.transform(_value(record, self.path, "array<variant>"), convert)
+        return record.at(self.path).each(convert)
 
 
 @dataclass(frozen=True)
@@ -105,69 +110,57 @@ LAYOUTS = (
 
 
 def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
-    """Convert the JSON in the column ``record`` into an array ``turns`` of ``role`` and ``text``.
+    """Convert the column ``record`` into an array ``turns`` of ``role`` and ``text``.
+
+    A record is a struct, which may have any size, a variant, or JSON text. The ``fingerprint`` is the hash of those of
+    its ``field_paths`` that some layout reads, so metadata and the order of fields do not matter; a null field counts
+    as absent. Within a list, an absent role or text is empty. Several texts of one turn are joined by a blank line.
 
-    The ``fingerprint`` is the hash of those of a record's ``field_paths`` that some layout reads, so metadata and the
-    order of fields do not matter; a null field counts as absent. A record that is null, is not JSON that Spark can
-    parse, or fits no layout has a null ``layout`` and null ``turns``; grouping those by ``field_paths`` shows which
-    layouts are missing. Within a list, an absent role or text is empty. Several texts of one turn are joined by a blank
-    line. Rows are independent. The added columns replace any of the same names, and all others pass through.
+    Where ``layout`` and ``turns`` are null, ``problem`` says why: 'too_large' for JSON text that Spark cannot parse and
+    that has over 20 million characters, which has to come as a struct instead; 'unreadable' for a null and for other
+    text that is no JSON; else 'unknown_layout', and grouping those by ``field_paths`` shows which layouts are missing.
+    Rows are independent. The added columns replace any of the same names, and all others pass through.
     """
     named = [(fingerprint, layout.name) for layout in layouts for fingerprint in layout.fingerprints()]
     if len(dict(named)) < len(named):
         raise ValueError("Two layouts claim the same set of fields.")
     known = sorted(set().union(*(layout.paths for layout in layouts)))
     depth = max(1 + path.count(".") + path.count("[]") for path in known)
+    kind = records.select("record").schema[0].dataType
+    is_json = isinstance(kind, StringType)
+    record = Node.of(F.col("parsed"), VariantType() if is_json else kind)
 
     def converted(layout: Layout) -> Column:
-        return F.when(F.col("layout") == layout.name, F.concat(*(part.turns(F.col("parsed")) for part in layout.parts)))
+        return F.when(F.col("layout") == layout.name, F.concat(*(part.turns(record) for part in layout.parts)))
 
     present = F.filter(F.lit(known), lambda path: F.array_contains("field_paths", path))
+    problem = (
+        F.when(F.isnotnull("layout"), None)
+        .when(F.isnotnull("parsed"), "unknown_layout")
+        .when(F.length("row.record") > _MAX_JSON_STRING if is_json else F.lit(False), "too_large")
+        .otherwise("unreadable")
+    )
     rows = (
-        packed(records, parsed=F.try_parse_json("record"))
-        .withColumn("field_paths", _field_paths(F.col("parsed"), depth))
+        packed(records, parsed=F.try_parse_json("record") if is_json else F.col("record"))
+        .withColumn("field_paths", record.field_paths(depth))
         .withColumn("fingerprint", F.sha2(F.array_join(present, "\n"), 256))
         .withColumn("layout", _looked_up(dict(named), F.col("fingerprint")))
-        .withColumn("turns", F.coalesce(*map(converted, layouts)))
+        .withColumns({"turns": F.coalesce(*map(converted, layouts)), "problem": problem})
     )
-    return unpacked(rows, "field_paths", "fingerprint", "layout", "turns")
+    return unpacked(rows, "field_paths", "fingerprint", "layout", "turns", "problem")
 
 
 def gather_messages(turn_rows: DataFrame) -> DataFrame:
     """Gather rows of ``conv_id``, ``turn``, ``role`` and ``text`` into each conversation's ``messages``.
 
     Messages are ordered by turn with null last, and ties by role and text. A null role or text is empty, repeated rows
-    stay, and the rows with a null id are one conversation. ``to_json(struct(messages))`` is a record. As the result is
+    stay, and the rows with a null id are one conversation. ``struct(messages)`` is a record. As the result is
     one training example, a conversation has to fit into a row.
     """
     keyed = "(turn IS NULL AS is_last, turn, (nvl(role, '') AS role, nvl(text, '') AS content) AS message)"
     return turn_rows.groupBy("conv_id").agg(F.expr(f"sort_array(collect_list({keyed})).message AS messages"))
 
 
-def _field_paths(record: Column, depth: int) -> Column:
-    """The sorted paths of a record's non-null values, found by opening objects and arrays ``depth`` times."""
-
-    def node(path: Column, value: Column) -> Column:
-        return F.struct(path.alias("path"), value.alias("value"))
-
-    def opened(parent: Column) -> Column:
-        def member(entry: Column) -> Column:
-            name = F.regexp_replace(entry["key"], r"[.\[\\]", r"\\$0")
-            return node(F.concat_ws(".", parent["path"], name), entry["value"])
-
-        elements_path = F.concat_ws("", parent["path"], F.lit("[]"))
-        return F.coalesce(
-            F.transform(F.map_entries(parent["value"].try_cast("map<string, variant>")), member),
-            F.transform(parent["value"].try_cast("array<variant>"), lambda element: node(elements_path, element)),
-            F.array(parent),
-        )
-
-    top = F.array(node(F.lit(None).cast("string"), record))
-    leaves = F.aggregate(F.array_repeat(F.lit(0), depth), top, lambda nodes, _: F.flatten(F.transform(nodes, opened)))
-    filled = F.filter(leaves, lambda leaf: leaf["value"].isNotNull() & ~F.is_variant_null(leaf["value"]))
-    return F.sort_array(F.array_distinct(F.array_compact(filled["path"])))
-
-
 def _turn(role: Column, text: Column) -> Column:
     return F.struct(role.alias("role"), text.alias("text"))
 
@@ -177,21 +170,15 @@ def _looked_up(table: Mapping[str, str], key: Column) -> Column:
     return F.try_element_at(entries.cast("map<string, string>"), key)
 
 
-def _value(node: Column, path: str, kind: str) -> Column:
-    return F.try_variant_get(node, f"$.{path}" if path else "$", kind)
-
-
-def _texts(node: Column, path: str) -> Column:
+def _texts(node: Node, path: str) -> Column:
     """All plain values at a path, as strings."""
     outer, into_array, inner = path.partition("[]")
-    elements = _value(node, outer, "array<variant>")
     if into_array:
-        nested = F.transform(elements, lambda element: _texts(element, inner.lstrip(".")))
-        return F.coalesce(F.flatten(nested), F.array())
-    return F.array_compact(F.array(F.when(elements.isNull(), _value(node, path, "string"))))
+        return F.coalesce(F.flatten(node.at(outer).each(lambda element: _texts(element, inner))), F.array())
+    return F.array_compact(F.array(node.at(path).text()))
 
 
-def _text(node: Column, paths: Sequence[str]) -> Column:
+def _text(node: Node, paths: Sequence[str]) -> Column:
     """The non-empty texts at ``paths`` as paragraphs, or null if there is no value at all."""
     texts = F.concat(*(_texts(node, path) for path in paths))
     return let(texts, lambda found: F.when(F.size(found) > 0, F.array_join(F.array_remove(found, ""), "\n\n")))

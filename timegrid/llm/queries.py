@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from timegrid.llm.chat_format import ChatTemplate, format_chats
+from timegrid.llm.chat_layouts import gather_messages
 from timegrid.llm.decontamination import flag_contaminated
 from timegrid.llm.embedding_duplicates import link_similar_vectors
 from timegrid.llm.hot_keys import join_through_lanes
@@ -18,7 +19,7 @@ from timegrid.llm.prefix_trie import build_prefix_trie, with_end_digests
 from timegrid.llm.quality import classify_quality
 from timegrid.llm.sharding import assign_shards
 from timegrid.llm.substring_dedup import remove_repeated_passages
-from timegrid.llm.tables import BENCHMARK, DOCUMENTS, LABELS
+from timegrid.llm.tables import BENCHMARK, CONVERSATIONS, DOCUMENTS, LABELS
 from timegrid.llm.token_counts import apply_edits, count_tokens
 from timegrid.llm.vector_codes import encode_vectors, train_codebooks
 from timegrid.sources.tables import DataFolder
@@ -73,6 +74,12 @@ def chat_digests(records: DataFrame, template: ChatTemplate = ChatTemplate()) ->
     )
 
 
+def conversation_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation of the table as training text with a loss mask, digested as it reads back."""
+    conversations = gather_messages(DataFolder(spark, data_dir).read(CONVERSATIONS))
+    return chat_digests(conversations.selectExpr("conv_id", "struct(messages) AS record"))
+
+
 def tokens_after_masking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's tokens as it is and with its certain personal data masked, and how much was encoded again."""
     counted = count_tokens(DataFolder(spark, data_dir).read(DOCUMENTS).select("doc_id", "text"))
@@ -135,6 +142,11 @@ def trie_nodes(turns: DataFrame, conversations: DataFrame | None = None) -> Data
     return nodes.drop("node").withColumnRenamed("saved_chars", "saved_tokens")
 
 
+def conversation_trie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nodes of the prefix trie of the table's conversations."""
+    return trie_nodes(DataFolder(spark, data_dir).read(CONVERSATIONS))
+
+
 def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each usable vector's four-byte code and error, the error of its whole label, and a digest of the codebooks."""
     vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
