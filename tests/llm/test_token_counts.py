@@ -15,14 +15,18 @@ from timegrid.llm.token_counts import DEFAULT_VOCABULARY, PRE_TOKEN, apply_edits
 BITS = ["the", "ing", " ", " ", "  ", "\n", "'", "s", "'ll", "12", ".", "!?", "é", "😀", "漢字", "。", "<|endoftext|>"]
 
 
-@pytest.fixture(scope="module")
-def tokens_in():
+def whole_text_counter():
     lines = Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY).read_bytes().splitlines()
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     encoding = tiktoken.Encoding("whole", pat_str=PRE_TOKEN, mergeable_ranks=ranks, special_tokens={})
     return lambda text: len(encoding.encode_ordinary(text or ""))
 
 
+@pytest.fixture(scope="module")
+def tokens_in():
+    return whole_text_counter()
+
+
 def edit(start, end, replacement):
     return {"start": start, "end": end, "replacement": replacement}
 
@@ -61,5 +65,20 @@ def test_odd_texts_and_edits(spark, tokens_in):
     assert 0 < found[0].reencoded_chars < 600 and found[8].reencoded_chars == 0
 
 
+def test_runs_of_millions_of_characters_are_counted_exactly(spark, tokens_in):
+    runs, short = [" ", "\n", "a", "\u2003"], 4800
+    texts = [f"x{run * 500 * short}y's end" for run in runs]
+    found = by_id(apply_edits(count_tokens(documents(spark, texts, edits=[[edit(0, 1, "x")]] * 4))).drop("text"))
+    for at, run in enumerate(runs):
+        once, twice = (tokens_in(f"x{run * times * short}y's end") for times in (1, 2))
+        assert found[at].n_tokens == once + 499 * (twice - once)
+
+
+def test_a_missing_vocabulary_is_explained(spark, monkeypatch):
+    monkeypatch.delenv("TOKENIZER_DIR")
+    with pytest.raises(ValueError, match="Pass a vocabulary"):
+        count_tokens(documents(spark, ["a"]))
+
+
 def test_empty_table(spark):
     assert apply_edits(count_tokens(documents(spark, ["a"], edits=[[edit(0, 1, "")]]).limit(0))).collect() == []

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import cache
 from itertools import pairwise, zip_longest
 from pathlib import Path
 from typing import NamedTuple
@@ -31,6 +32,8 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Two characters between which that pattern always ends a pre-token, whatever else surrounds them.
 _SURE_BOUNDARY = regex.compile(r"\S[ \n]|[\p{L}\p{N}]\p{P}")
+# The tokenizer's own pattern matcher needs stack for each character of a run of white space, and gives up at a million.
+_MAX_MATCHED_CHARS = 100_000
 
 _TREE = "struct<chars: array<int>, tokens: array<int>>"
 _ARROW_TREE = pa.struct({"chars": pa.list_(pa.int32()), "tokens": pa.list_(pa.int32())})
@@ -83,8 +86,9 @@ class SegmentTree(NamedTuple):
 def count_tokens(docs: DataFrame, vocabulary: str | None = None, segment_chars: int = 256) -> DataFrame:
     """Add each text's ``n_tokens``, and the ``tree`` with which ``apply_edits`` keeps that count up to date.
 
-    A null or empty text has no tokens, and the strings of special tokens are ordinary text. Rows are independent, so
-    repeated ones get repeated results. The added columns replace any of the same names, and all others pass through.
+    A null or empty text has no tokens, and the strings of special tokens are ordinary text. Texts, words and runs of
+    white space of any length are counted exactly. Rows are independent, so repeated ones get repeated results. The
+    added columns replace any of the same names, and all others pass through.
 
     Args:
         docs: Rows with ``text``.
@@ -95,9 +99,10 @@ def count_tokens(docs: DataFrame, vocabulary: str | None = None, segment_chars:
     ranks = _shared_ranks(docs, vocabulary)
 
     @F.arrow_udf(_TREE)
-    def build(texts: pa.Array) -> pa.Array:
+    def build(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         measure = _measurer(ranks.value, segment_chars)
-        return pa.array((SegmentTree.over(measure(text.as_py() or "")) for text in texts), _ARROW_TREE)
+        for texts in batches:
+            yield pa.array((SegmentTree.over(measure(text.as_py() or "")) for text in texts), _ARROW_TREE)
 
     counted = packed(docs, tree=build("text")).withColumn("n_tokens", F.expr("bigint(tree.tokens[1])"))
     return unpacked(counted, "n_tokens", "tree")
@@ -117,9 +122,10 @@ def apply_edits(counted: DataFrame, vocabulary: str | None = None, segment_chars
     ranks = _shared_ranks(counted, vocabulary)
 
     @F.arrow_udf(f"struct<text: string, tree: {_TREE}, reencoded_chars: bigint>")
-    def edit(jobs: pa.Array) -> pa.Array:
+    def edit(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         measure = _measurer(ranks.value, segment_chars)
-        return pa.array((_edited(measure, **job.as_py()) if job.is_valid else None for job in jobs), _ARROW_EDITED)
+        for jobs in batches:
+            yield pa.array((_edited(measure, **job.as_py()) if job.is_valid else None for job in jobs), _ARROW_EDITED)
 
     job = F.when(F.size("edits") > 0, F.struct(F.coalesce("text", F.lit("")).alias("text"), "tree", "edits"))
     edited = packed(counted, new=edit(job)).selectExpr(
@@ -133,6 +139,8 @@ def apply_edits(counted: DataFrame, vocabulary: str | None = None, segment_chars
 
 
 def _shared_ranks(docs: DataFrame, vocabulary: str | None) -> Broadcast:
+    if not (vocabulary or os.environ.get("TOKENIZER_DIR")):
+        raise ValueError(f"Pass a vocabulary, or set TOKENIZER_DIR to a folder that holds {DEFAULT_VOCABULARY}.")
     lines = Path(vocabulary or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)).read_bytes().splitlines()
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     return docs.sparkSession.sparkContext.broadcast(ranks)
@@ -140,13 +148,21 @@ def _shared_ranks(docs: DataFrame, vocabulary: str | None) -> Broadcast:
 
 def _measurer(ranks: dict[bytes, int], segment_chars: int) -> Callable[[str], list[tuple[int, int]]]:
     """Return a function that cuts a text into segments and gives the characters and the tokens of each."""
-    encode = tiktoken.Encoding("counts", pat_str=PRE_TOKEN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
+    @cache
+    def encoder(pattern: str) -> Callable[[str], list[int]]:
+        return tiktoken.Encoding("counts", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
+    def tokens_in(segment: str) -> int:
+        if len(segment) <= _MAX_MATCHED_CHARS:
+            return len(encoder(PRE_TOKEN)(segment))
+        return sum(len(encoder("(?s).+")(pre_token[0])) for pre_token in regex.finditer(PRE_TOKEN, segment))
 
     def measure(text: str) -> list[tuple[int, int]]:
         cuts = [0]
         while boundary := _SURE_BOUNDARY.search(text, cuts[-1] + segment_chars - 1):
             cuts.append(boundary.start() + 1)
-        return [(end - start, len(encode(text[start:end]))) for start, end in pairwise([*cuts, len(text)])]
+        return [(end - start, tokens_in(text[start:end])) for start, end in pairwise([*cuts, len(text)])]
 
     return measure
 
