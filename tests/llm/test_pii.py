@@ -3,14 +3,15 @@
 import hashlib
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpora import ODD_TEXTS, by_id, documents, keeps_extras, table
+from tests.llm.corpora import ODD_TEXTS, by_id, documents, keeps_extras, language, table
 from timegrid.llm.pii import find_personal_data, fit_span_classifier, redacted
-from timegrid.llm.pii_labelers import PRESUMED_RELIABILITY, SHAPES
+from timegrid.llm.pii_labelers import GIVEN_NAMES, PRESUMED_RELIABILITY, SHAPES, candidate_spans
 from timegrid.llm.queries import personal_data
 
 
@@ -38,6 +39,7 @@ MASKED = {
     "SSN: 219-09-9999, IBAN DE89 3704 0044 0532 0130 00": "SSN: [SSN], IBAN [IBAN]",
     'token = "0a1b2c3d4e5f60718293a4b5c6d7e8f9"': 'token = "[SECRET]"',
     "ask Maria Mustermann or Dr. Xavi Nobody": "ask [NAME] or Dr. [NAME]",
+    "Mary McDonald, Mary O'Brien, John F. Smith, John Fitzgerald Smith": "[NAME], [NAME], [NAME], [NAME]",
     "+4111111111111111@example.org": "[EMAIL]",
 }
 HARMLESS = [
@@ -78,6 +80,32 @@ def test_classifier_adds_spans_and_leaves_look_alikes(spark):
     assert {row.text: row.masked for row in rows if row.text != row.masked} == MASKED
 
 
+def test_fitting_finds_names_that_no_list_holds(spark):
+    draw, speak = random.Random(2), language("aeklmo")
+    about_people = ["we spoke with {} about it", "signed by {}", "thanks to {} for", "{} said that", "and {} and"]
+    about_things = ["we drove to {} by car", "made of {}", "sold in {} for", "{} costs less", "and {} and"]
+    texts, kinds = [], draw.choices(["listed", "unlisted", "thing"], [1, 3, 4], k=4000)
+    for kind in kinds:
+        first, last = ("".join(draw.choices("bdgilnrsu", k=7)).title() for _ in range(2))
+        first = draw.choice(GIVEN_NAMES.split("|")) if kind == "listed" else first
+        # One span in twenty stands in the other kind's surroundings.
+        sentence = draw.choice(about_things if (kind == "thing") != (draw.random() < 0.05) else about_people)
+        texts.append(" ".join([*speak(3), sentence.format(f"{first} {last}"), *speak(3)]))
+    docs = documents(spark, texts, kind=kinds)
+    fitted = Counter(row.kind for row in find_personal_data(docs, ["kind"]).where("size(spans) > 0").collect())
+
+    candidates = docs.select("kind", F.explode(candidate_spans(F.col("text"))).alias("span"))
+    untrained = fit_span_classifier(candidates.select("span.*").limit(0))
+    unfitted = Counter(row.kind for row in candidates.where(untrained.probability(F.col("span")) > 0.5).collect())
+    assert unfitted == {"listed": kinds.count("listed")} and fitted["listed"] == unfitted["listed"]
+    assert fitted["unlisted"] > 0.7 * kinds.count("unlisted") and fitted["thing"] < 0.07 * fitted.total()
+
+
+def test_the_gazetteer_takes_further_names(spark):
+    docs = documents(spark, ["ask Zorblat Quimby", "ask Quimby Zorblat", "ask Quimby Nobody"])
+    assert [len(row.spans) for row in sorted(find_personal_data(docs, names={"Zorblat"}).collect())] == [1, 1, 0]
+
+
 def test_reliabilities_are_recovered_from_votes_alone(spark):
     draw = np.random.default_rng(0)
     reliabilities = np.array([0.95, 0.6, 0.8, 0.7, 0.9, 0.55, 0.85])

@@ -2,23 +2,25 @@
 
 Regex, gazetteer and context labelers vote on candidate spans. From how they agree and conflict across the whole
 corpus, expectation-maximisation estimates how reliable each is, without any hand-labelled span. The resulting labels
-train a logistic classifier on the votes and on the spans' shapes, which makes the final decision.
+train a logistic classifier on the votes and on the spans' shapes, which makes the final decision. Where all labelers
+abstain, it goes by hashed context words, whose weight it learns from the same labels.
 
 Executors run only built-in functions. Votes and shapes are a few flags, so Spark reduces the corpus to one count per
-combination: a table whose size has a fixed bound, and from which both fits are exact.
+combination: a table whose size has a fixed bound, and from which both fits are exact. The same holds for contexts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from timegrid.llm.arrays import let, running, texts_at
-from timegrid.llm.pii_labelers import FINDERS, KINDS, PRESUMED_RELIABILITY, SHAPES, candidate_spans
+from timegrid.llm.pii_contexts import ContextModel, fit_contexts
+from timegrid.llm.pii_labelers import FINDERS, KINDS, PRESUMED_RELIABILITY, SHAPES, VALUE_LABELERS, candidate_spans
 from timegrid.llm.tables import unpacked
 from timegrid.models.arrays import array_literal
 from timegrid.staging import staged
@@ -37,20 +39,31 @@ class SpanClassifier:
 
     reliabilities: np.ndarray
     weights: np.ndarray
+    contexts: ContextModel = ContextModel()
 
     def probability(self, candidate: Column) -> Column:
         """The chance that a candidate is personal data."""
         features = F.concat(F.array(F.lit(1)), candidate["votes"], candidate["shapes"])
-        terms = F.zip_with(array_literal(self.weights)[candidate["finder"]], features, lambda a, b: a * b)
-        return 1 / (1 + F.exp(-F.aggregate(terms, F.lit(0.0), lambda a, b: a + b)))
+        by_features = 1 / (1 + F.exp(-_weighted_sum(self.weights, candidate["finder"], features)))
+        all_abstain = F.forall(candidate["votes"], lambda vote: vote == 0)
+        return F.greatest(by_features, F.when(all_abstain, self.contexts.probability(candidate["contexts"])))
 
+    def with_contexts_of(self, candidates: DataFrame) -> SpanClassifier:
+        """Learn the contexts of the candidates whose values alone make them likely."""
+        value_weights = _log_odds(self.reliabilities) * np.isin(list(PRESUMED_RELIABILITY), VALUE_LABELERS)
+        is_known = _weighted_sum(value_weights, F.col("finder"), F.col("votes")) > 0
+        return replace(self, contexts=fit_contexts(candidates, is_known))
 
-def find_personal_data(docs: DataFrame, carry: Sequence[str] = ("doc_id",), threshold: float = 0.5) -> DataFrame:
+
+def find_personal_data(
+    docs: DataFrame, carry: Sequence[str] = ("doc_id",), threshold: float = 0.5, names: Collection[str] = ()
+) -> DataFrame:
     """Fit a span classifier to all of ``docs`` and apply it to every whole text.
 
     Mail addresses, valid IPv4 addresses, Luhn-valid card numbers of 16 to 19 digits and international phone numbers
     are ``certain``: they are reported whatever the classifier says. It adds spelled-out addresses, other cards,
     national phone numbers, social security numbers, IBANs, secrets and names, unless they lie within another span.
+    ``names`` are given names and surnames for the gazetteer, beyond the few that it has.
 
     A null or empty text has no spans. Repeated rows get repeated results and count each time in the fit. Without
     candidates the presumed reliabilities apply. Columns other than ``text`` and those to ``carry`` are ignored.
@@ -59,8 +72,10 @@ def find_personal_data(docs: DataFrame, carry: Sequence[str] = ("doc_id",), thre
         The carried columns and ``spans``, an array of ``kind``, ``start``, ``end`` (code points, end exclusive),
         ``certain`` and ``probability``, ordered by kind as in ``KINDS`` and then by start.
     """
-    found = staged(docs.select(F.struct(*carry).alias("row"), candidate_spans(F.col("text")).alias("found")), "spans")
-    classifier = fit_span_classifier(found.select(F.inline("found")))
+    proposed = candidate_spans(F.col("text"), names)
+    found = staged(docs.select(F.struct(*carry).alias("row"), proposed.alias("found")), "spans")
+    candidates = found.select(F.inline("found"))
+    classifier = fit_span_classifier(candidates).with_contexts_of(candidates)
     return unpacked(found.withColumn("spans", _accepted(F.col("found"), classifier, threshold)), "spans")
 
 
@@ -101,6 +116,11 @@ def redacted(text: Column, spans: Column) -> Column:
     return F.when(F.size(spans) > 0, let(masking_edits(spans), apply)).otherwise(text)
 
 
+def _weighted_sum(weights: np.ndarray, finder: Column, features: Column) -> Column:
+    terms = F.zip_with(array_literal(weights)[finder], features, lambda a, b: a * b)
+    return F.aggregate(terms, F.lit(0.0), lambda a, b: a + b)
+
+
 def _log_odds(chances: np.ndarray) -> np.ndarray:
     return np.log(chances / (1 - chances))
 

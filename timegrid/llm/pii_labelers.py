@@ -6,13 +6,14 @@ on texts of any length.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from timegrid.llm.arrays import let, running
+from timegrid.llm.pii_contexts import context_slots
 
 # The labelers in the order of their votes, with how often each is presumed right before any data is seen.
 PRESUMED_RELIABILITY = {
@@ -24,6 +25,8 @@ PRESUMED_RELIABILITY = {
     "cue": 0.85,
     "counter_cue": 0.90,
 }
+# The labelers that look at a span's value alone.
+VALUE_LABELERS = ("layout", "checksum", "gazetteer", "stop_list")
 CONTEXT_CHARS = 32
 
 # Small gazetteers of common values.
@@ -44,6 +47,8 @@ COUNTER_CUES = "build|checksum|commit|invoice|isbn|order|release|revision|serial
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 _PHONE_CUES = "call|cell|fax|mobile|phone|tel|telefon|telephone|teléfono|téléphone"
 _DIGIT = "[0-9]"
+# A capitalised word, which may be like O'Brien, McDonald or Smith-Jones.
+_NAME_WORD = r"\p{Lu}(?:['’]\p{Lu})?+\p{Ll}++(?:-?\p{Lu}\p{Ll}++)?+"
 # Signs that a span is only a part of a longer word, path or number.
 _RUNS_INTO, _RUNS_ON = r"(?:[\p{L}/]|[0-9][.,-]?)\z", r"\A(?:\p{L}|[.,]?[0-9])"
 
@@ -104,6 +109,17 @@ def _announced_by(words: str) -> str:
     return rf"(?iu)(?<!\p{{L}})(?:{words})(?!\p{{L}})"
 
 
+def _name_finder(middle: str) -> Finder:
+    """A finder of names that end a run of capitalised words and have ``middle`` between their first and last."""
+    return Finder(
+        "name",
+        rf"{_NAME_WORD} {middle}{_NAME_WORD}(?! {_NAME_WORD})",
+        gazetteer=f"^(?:{GIVEN_NAMES})[ -]",
+        stop_list=rf" (?:{NOT_SURNAMES})\z|\A(\S++) \1\b",
+        cues=r"(?:\b(?:Dr|Mme|Mr|Mrs|Ms|Prof|Sr|Sra)\.?|\b(?:Dear|Frau|Herr)|[Nn]ame is|[Nn]ame:) \z",
+    )
+
+
 FINDERS = (
     Finder(
         "email",
@@ -188,13 +204,8 @@ FINDERS = (
         stop_list="(?i)changeme|example|x{6}",
         cues=_announced_by("bearer|key|password|secret|token"),
     ),
-    Finder(
-        "name",
-        r"\p{Lu}\p{Ll}++ \p{Lu}\p{Ll}++(?:-\p{Lu}\p{Ll}++)?+(?! \p{Lu}\p{Ll})",
-        gazetteer=f"^(?:{GIVEN_NAMES}) ",
-        stop_list=rf" (?:{NOT_SURNAMES})\z|\A(\S++) \1\z",
-        cues=r"(?:\b(?:Dr|Mme|Mr|Mrs|Ms|Prof|Sr|Sra)\.?|\b(?:Dear|Frau|Herr)|[Nn]ame is|[Nn]ame:) \z",
-    ),
+    _name_finder(r"(?:\p{Lu}\. )?+"),
+    _name_finder(f"{_NAME_WORD} "),
 )
 KINDS = tuple(dict.fromkeys(finder.kind for finder in FINDERS))
 
@@ -209,12 +220,16 @@ SHAPES = (
 )
 
 
-def candidate_spans(text: Column) -> Column:
-    """All candidates in a text: ``finder``, ``start``, ``end``, ``certain``, ``votes`` (1, -1 or 0) and ``shapes``."""
+def candidate_spans(text: Column, names: Collection[str] = ()) -> Column:
+    """All candidates in a text. The gazetteer also votes for a name that begins or ends with one of ``names``.
+
+    Each has ``finder``, ``start``, ``end``, ``certain``, ``votes`` (1, -1 or 0), ``shapes``, its hashed ``contexts``
+    and a ``value_hash``.
+    """
     text = F.coalesce(text, F.lit(""))
     groups = []
     for needs in dict.fromkeys(finder.needs for finder in FINDERS):
-        found = [_candidates(text, number) for number, finder in enumerate(FINDERS) if finder.needs == needs]
+        found = [_candidates(text, number, names) for number, finder in enumerate(FINDERS) if finder.needs == needs]
         groups.append(F.when(text.rlike(needs), F.concat(*found)).otherwise(F.array()))
     return F.concat(*groups)
 
@@ -266,7 +281,7 @@ def _matches(text: Column, pattern: str) -> Column:
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), if_any)
 
 
-def _candidates(text: Column, number: int) -> Column:
+def _candidates(text: Column, number: int, names: Collection[str]) -> Column:
     finder = FINDERS[number]
 
     def judged(match: Column) -> Column:
@@ -274,15 +289,17 @@ def _candidates(text: Column, number: int) -> Column:
             match,
             finder=F.lit(number),
             certain=finder.certain(match["value"]) if finder.certain else F.lit(False),
-            votes=F.array(*_votes(finder, match)).cast("array<tinyint>"),
+            votes=F.array(*_votes(finder, match, names)).cast("array<tinyint>"),
             shapes=F.array(*(match[part].rlike(pattern) for part, pattern in SHAPES)).cast("array<tinyint>"),
+            contexts=context_slots(match, number),
+            value_hash=F.hash(match["value"]),
         )
 
     plausible = F.filter(_matches(text, finder.pattern), lambda match: match["value"].rlike(finder.plausible))
     return F.transform(plausible, judged)
 
 
-def _votes(finder: Finder, match: Column) -> Sequence[Column]:
+def _votes(finder: Finder, match: Column, names: Collection[str]) -> Sequence[Column]:
     def found(part: str, pattern: str | None) -> Column:
         return match[part].rlike(pattern).cast("int") if pattern else F.lit(0)
 
@@ -295,4 +312,8 @@ def _votes(finder: Finder, match: Column) -> Sequence[Column]:
         "cue": found("before", finder.cues),
         "counter_cue": -found("before", _announced_by(COUNTER_CUES) + r"\W*+(?:(?:id|no|number)\W*+)?\z"),
     }
+    if names and finder.kind == "name":
+        ends = F.array(*(F.substring_index(match["value"], " ", side) for side in (1, -1)))
+        listed = F.exists(ends, lambda word: word.isin(*names))
+        votes["gazetteer"] = F.greatest(votes["gazetteer"], listed.cast("int"))
     return [votes[name] for name in PRESUMED_RELIABILITY]
