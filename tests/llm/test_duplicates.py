@@ -77,11 +77,11 @@ def test_fast_hadamard_transform_is_the_matrix():
     assert (values == np.kron(pair, np.kron(pair, pair))).all()
 
 
-@pytest.mark.parametrize(("length", "least_recall"), [(3, 0.99), (64, 0.99), (384, 0.9)])
+@pytest.mark.parametrize(("length", "least_recall"), [(3, 0.99), (64, 0.99), (256, 0.95), (384, 0.95), (1536, 0.95)])
 def test_recall_at_the_threshold(length, least_recall):
     draw = np.random.default_rng(length)
     vectors = draw.normal(size=(500, length))
-    first, second = CrossPolytope().codes(vectors), CrossPolytope().codes(at_cosine(draw, vectors, 0.9))
+    first, second = map(CrossPolytope.for_length(length).codes, (vectors, at_cosine(draw, vectors, 0.9)))
     assert ((first == second[..., :1]) | (second == first[..., :1])).any(axis=(1, 2)).mean() >= least_recall
 
 

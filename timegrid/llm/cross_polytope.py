@@ -24,6 +24,8 @@ ship_with_tasks(__name__)
 _LEAST_AXES = 32
 # The nearest vertices of each hash that probes are made from.
 _VERTICES = 4
+# Vectors of more than 2 ** 8 components get further tables for each doubling of their length.
+_SHORT_LENGTH_BITS, _TABLES_PER_DOUBLING = 8, 5
 _WORKING_FLOATS = 1 << 18
 SKETCH_BITS = 128
 
@@ -44,6 +46,11 @@ class CrossPolytope:
     probes: int = 4
     seed: int = 0
 
+    @classmethod
+    def for_length(cls, length: int) -> CrossPolytope:
+        """A family with enough tables for vectors of this length: more axes part near vectors more often."""
+        return cls(tables=cls.tables + _TABLES_PER_DOUBLING * max((length - 1).bit_length() - _SHORT_LENGTH_BITS, 0))
+
     def codes(self, vectors: np.ndarray) -> np.ndarray:
         """Return 32-bit codes by vector, table and probe for the rows of a matrix. Probe 0 is the vector's home."""
         axes = max(1 << (vectors.shape[1] - 1).bit_length(), _LEAST_AXES)

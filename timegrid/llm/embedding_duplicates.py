@@ -27,7 +27,7 @@ _SKETCH = ("sketch_high", "sketch_low")
 
 
 def link_similar_vectors(
-    vectors: DataFrame, threshold: float = 0.9, family: CrossPolytope = CrossPolytope(), block_vectors: int = 512
+    vectors: DataFrame, threshold: float = 0.9, family: CrossPolytope | None = None, block_vectors: int = 512
 ) -> DataFrame:
     """Link the vectors whose cosine reaches ``threshold``, and group them by those links.
 
@@ -35,7 +35,8 @@ def link_similar_vectors(
     and are linked if their cosine in double precision confirms it. Only a vector's sketch visits all of its buckets;
     the vector itself follows to those in which the sketch met a near one. A pair is counted only in the first bucket
     in which it meets, which a task can tell from the two vectors' codes, so pairs are never shuffled. The default
-    family finds over 99% of the pairs of 64 components whose cosine is just 0.9, and closer ones more surely.
+    family finds over 99% of the pairs of 64 components whose cosine is just 0.9, over 95% with 1,536 components, and
+    closer ones more surely.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing; neither do
     vectors of different lengths. Every row is a vector, so repeated rows link with each other. A null id is never a
@@ -44,13 +45,14 @@ def link_similar_vectors(
     Args:
         vectors: Rows with ``vec_id`` and an array of numbers, ``embedding``.
         threshold: The least cosine of a link.
-        family: The hash tables.
+        family: The hash tables; by default as many as the longest vector needs.
         block_vectors: About how many vectors one side of a tile holds; it does not affect the result.
 
     Returns:
         Per vector: ``vec_id``, ``n_links``, ``component_id`` (the least id that links lead to) and ``kept``.
     """
     rows = vectors.selectExpr("vec_id", "embedding", f"if({_HAS_DIRECTION}, xxhash64(embedding), NULL) AS member")
+    family = family or CrossPolytope.for_length(vectors.selectExpr("nvl(max(size(embedding)), 1)").first()[0])
     with scratch_tables(vectors.sparkSession) as keep:
         distinct = keep(_with_codes(rows, family))
         visits = keep(_screened_visits(distinct, family.tables, sketch_radius(threshold), block_vectors, keep))

@@ -50,9 +50,9 @@ def near_duplicate_classes(
     Words lie between white space, with A-Z in lower case, and a shingle weighs as often as it occurs. No link is
     below the threshold. With the defaults, a pair exactly at it shares no band with a chance of 1 in 20,000.
 
-    A text shorter than a shingle matches only the same words; null, empty and blank texts match each other. A null id
-    ranks last, and ``row_key`` decides between equal ids. Repeated rows get repeated results, and other columns are
-    ignored.
+    A text shorter than a shingle matches only the same words; null, empty and blank texts match each other. A long
+    text counts with all its shingles. A null id ranks last, and ``row_key`` decides between equal ids. Repeated rows
+    get repeated results, and other columns are ignored.
 
     Args:
         docs: Rows with ``doc_id`` and ``text``.
