@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from timegrid.llm.filtering import without_rows
 from timegrid.llm.kneser_ney import log_perplexities, train_kneser_ney
 from timegrid.llm.tables import row_key
-from timegrid.staging import scratch_tables, staged
+from timegrid.staging import Keep, scratch_tables, staged
 
 # Quantiles are read from exact counts per level; one level is a step of 0.2% in perplexity.
 LEVELS_PER_DECADE = 1000
+_FIRST_HALF, _SECOND_HALF = "xxhash64(doc_id) < 0", "xxhash64(doc_id) >= 0"
 
 
 def classify_quality(
@@ -29,15 +30,20 @@ def classify_quality(
     its trusted documents outside the sample, at ``trusted_quantile``. The second keeps a clean corpus from losing a
     fixed share of its documents.
 
-    A null or wordless text is rejected. A null ``lang`` is a language like any other. A language without trusted
-    documents outside the sample has no threshold and keeps every text. Labels with a null id or quality say nothing.
-    Ties with the threshold are kept, repeated rows get repeated results, and other columns are ignored.
+    A language without trusted documents outside the sample teaches itself. A trial model is fitted on one hashed sample
+    of such documents, and the half of a second sample that it finds most ordinary joins the trusted text. The threshold
+    is the median perplexity of the language's other documents, raised as far as the labelled languages' thresholds are
+    above their medians. If no language has labels there is nothing to go by, and no threshold.
+
+    A null or wordless text is rejected, and a long one is scored whole. A null ``lang`` is a language like any other.
+    Labels with a null id or quality say nothing. Ties with the threshold are kept, repeated rows get repeated results,
+    and other columns are ignored.
 
     Args:
         docs: Rows with ``doc_id``, ``text`` and ``lang``.
         labels: Rows with ``doc_id``, ``quality`` and ``toxic``, for some of the documents.
         order: The length of the model's longest n-grams.
-        max_training_documents: The bound on the labelled ids that the model is fitted on.
+        max_training_documents: The bound on the ids of each sample that a model is fitted on.
         trusted_quantile: The least share of the other trusted documents that each language keeps.
 
     Returns:
@@ -46,9 +52,12 @@ def classify_quality(
     rated = labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").groupBy("doc_id")
     rated = rated.agg(F.expr("min(quality) = 1 AS good"), F.expr("coalesce(max(toxic), 0) = 0 AS harmless"))
     with scratch_tables(docs.sparkSession) as keep:
-        rated = keep(rated.join(docs.select("doc_id"), "doc_id", "left_semi"))
-        eligible = rated.where("good AND harmless AND xxhash64(doc_id) < 0").orderBy(F.xxhash64("doc_id"))
-        sample = F.broadcast(keep(eligible.limit(max_training_documents).selectExpr("doc_id", "true AS fitted")))
+        languages = keep(rated.join(docs.select("doc_id", "lang").distinct(), "doc_id"))
+        rated = keep(languages.drop("lang").distinct())
+        trusted = keep(_hashed_sample(rated.where("good AND harmless"), _FIRST_HALF, max_training_documents))
+        vouched_for = languages.where("good AND harmless").join(F.broadcast(trusted), "doc_id", "anti")
+        adopted = _adopted(docs, keep(vouched_for.select("lang").distinct()), order, max_training_documents, keep)
+        sample = F.broadcast(keep(trusted.union(adopted).distinct().withColumn("fitted", F.lit(True))))
         model = train_kneser_ney(docs.select("doc_id", "text").join(sample, "doc_id", "left_semi"), order)
 
         scored = keep(
@@ -57,7 +66,7 @@ def classify_quality(
             .withColumn("level", F.round(F.col("log10_perplexity") * LEVELS_PER_DECADE).cast("int"))
         )
         labelled = scored.where("n_tokens > 1").join(rated, "doc_id", "left").join(sample, "doc_id", "left")
-        cuts = keep(_highest_levels(labelled, trusted_quantile))
+        cuts = keep(_highest_levels(labelled, trusted_quantile, keep))
         verdicts = scored.join(cuts, F.expr("lang <=> cut_lang"), "left").selectExpr(
             "doc_id",
             "row_key",
@@ -75,10 +84,34 @@ def drop_low_quality(docs: DataFrame, labels: DataFrame, **options: float) -> Da
     return without_rows(docs, classify_quality(docs, labels, **options).where("NOT kept"))
 
 
-def _highest_levels(labelled: DataFrame, trusted_quantile: float) -> DataFrame:
+def _hashed_sample(rows: DataFrame, half: str, size: int) -> DataFrame:
+    ids = rows.where(f"doc_id IS NOT NULL AND {half}").select("doc_id").distinct()
+    return ids.orderBy(F.xxhash64("doc_id")).limit(size)
+
+
+def _adopted(docs: DataFrame, vouched_for: DataFrame, order: int, size: int, keep: Keep) -> DataFrame:
+    """Return at most ``size`` ids of ordinary documents in the languages that are not ``vouched_for``."""
+    known = vouched_for.toDF("known_lang")
+    others = docs.select("doc_id", "lang", "text").join(known, F.expr("lang <=> known_lang"), "anti")
+    if vouched_for.isEmpty() or not others.count():
+        return others.select("doc_id").limit(0)
+    first, second = (
+        keep(others.join(F.broadcast(_hashed_sample(others, half, size)), "doc_id").distinct())
+        for half in (_FIRST_HALF, _SECOND_HALF)
+    )
+    perplexities = log_perplexities(second, train_kneser_ney(first, order))
+    tried = second.select("doc_id", "lang", row_key()).join(perplexities, "row_key")
+    standing = F.percent_rank().over(Window.partitionBy("lang").orderBy("log10_perplexity"))
+    ranked = tried.where("n_tokens > 1").withColumn("standing", standing)
+    # The trial model has seen junk too, and finds the repetitive kinds easiest of all, so junk lies at both ends.
+    return ranked.where("standing BETWEEN 0.25 AND 0.75").select("doc_id")
+
+
+def _highest_levels(labelled: DataFrame, trusted_quantile: float, keep: Keep) -> DataFrame:
     """Return the highest level ``cut`` that each language ``cut_lang`` keeps."""
     histogram = labelled.groupBy("lang", "level").agg(
         F.expr("count(*) AS documents"),
+        F.expr("count_if(fitted IS NULL) AS unseen"),
         F.expr("count(good) AS rated"),
         F.expr("count_if(good) AS good"),
         F.expr("count_if(good AND harmless AND fitted IS NULL) AS trusted"),
@@ -92,5 +125,11 @@ def _highest_levels(labelled: DataFrame, trusted_quantile: float) -> DataFrame:
     reached = (share("documents", "documents", so_far) >= share("good", "rated", language)) & (
         share("trusted", "trusted", so_far) >= trusted_quantile
     )
-    beyond_both = histogram.withColumn("reached", reached).where("reached")
-    return beyond_both.groupBy(F.col("lang").alias("cut_lang")).agg(F.min("level").alias("cut"))
+    marked = histogram.withColumns({"reached": reached, "past_middle": share("unseen", "unseen", so_far) >= 0.5})
+    levels = keep(
+        marked.groupBy("lang").agg(
+            F.expr("min(if(reached, level, NULL)) AS cut"), F.expr("min(if(past_middle, level, NULL)) AS median")
+        )
+    )
+    margin = levels.where("cut IS NOT NULL").selectExpr("ceil(median(greatest(cut - median, 0)))").scalar()
+    return levels.select(F.col("lang").alias("cut_lang"), F.coalesce("cut", F.col("median") + margin).alias("cut"))
