@@ -3,12 +3,15 @@
 import math
 import random
 from collections import Counter, defaultdict
+from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_TEXTS, documents, keeps_extras, plain_words, table
 from timegrid.llm.mixing import mix_sources, resample
 from timegrid.llm.sharding import assign_shards, write_shards
+from timegrid.llm.tables import row_key
 
 
 def grouped(rows, column):
@@ -58,6 +61,19 @@ def test_sources_reach_their_capped_targets_whatever_the_partitions(spark):
         spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_the_chosen_documents_are_those_of_one_walk_along_each_source(spark):
+    draw = random.Random(4)
+    docs = documents(spark, ["w " * draw.randrange(1, 60) for _ in range(600)], source=draw.choices("abc", k=600))
+    draws = F.xxhash64(F.lit(0), row_key()).alias("own_draw")
+    offsets = F.expr("pmod(xxhash64(0, '0' || source), 1000000000) AS billionths")
+    for group in grouped(mix_sources(docs, [1, 2, 3], carry=["source", draws, offsets]).collect(), "source").values():
+        group.sort(key=lambda row: (math.floor(16 * (math.log(row.size + 1) / math.log(2))), row.own_draw))
+        stride, offset = round(10**9 * group[0].target / group[0].source_size), group[0].billionths
+        passed = [(offset + stride * number) // 10**9 for number in range(len(group) + 1)]
+        assert [row.copies for row in group] == [after - before for before, after in pairwise(passed)]
+
+
 def test_a_crowd_of_identical_rows_is_mixed_alike_in_any_partitions(spark):
     texts, ids = ["a b c"] * 900, [None] * 600 + list(range(300))
     docs = documents(spark, texts, ids, source=["hot"] * 700 + ["other"] * 200)
@@ -91,6 +107,18 @@ def test_shards_are_even_and_part_only_the_hot_group(spark):
     assert [text for text, group in grouped(rows, "text").items() if len(grouped(group, "shard")) > 1] == [texts[-1]]
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_shards_are_a_plain_sort_cut_near_the_ideal_places(spark):
+    draw = random.Random(6)
+    docs = documents(spark, [f"{number} " * draw.randrange(1, 9) for number in range(3000)])
+    found = assign_shards(docs.withColumn("order", F.xxhash64(F.lit(0), "text")), shards=5, tolerance=0.002).collect()
+    rows = sorted(found, key=lambda row: row.order)
+    assert rows == sorted(found, key=lambda row: (row.shard, row.slot))
+    ideal = sum(row.size for row in rows) / 5
+    for cut in range(1, 5):
+        assert abs(sum(row.size for row in rows if row.shard < cut) - cut * ideal) <= 0.002 * ideal
+
+
 def test_crowds_of_identical_rows_are_parted_between_even_shards(spark):
     texts = ["same"] * 1000 + [None] * 1000 + [f"text {number}" for number in range(1000)]
     ids = [7] * 1000 + [None] * 1000 + list(range(1000))

@@ -1,18 +1,44 @@
-"""The ready-made corpus jobs and the pipeline on the sample tables."""
+"""The ready-made corpus jobs on the sample tables, against plain computations on the same rows."""
 
+import hashlib
+import re
 import zlib
+from collections import Counter, defaultdict
+from itertools import combinations
 
+import numpy as np
 import pandas as pd
 import pytest
 
-import corpus_pipeline
+from tests.llm.corpora import by_id, least_reachable, plain_words, table
+from tests.llm.test_decontamination import overlaps
+from tests.llm.test_duplicates import at_cosine, shingles
+from tests.llm.test_mixing_and_sharding import reshared
+from tests.llm.test_pii import RULES
+from tests.llm.test_prefix_trie import brute_force as plain_trie
+from tests.llm.test_token_counts import whole_text_counter
 from timegrid.llm import queries
-from timegrid.llm.tables import DOCUMENTS
+from timegrid.llm.quality import classify_quality
 
 
 @pytest.fixture(scope="module")
 def docs(sample_dir):
-    return pd.read_parquet(f"{sample_dir}/documents.parquet")
+    return pd.read_parquet(f"{sample_dir}/documents.parquet").sort_values("doc_id", ignore_index=True)
+
+
+@pytest.fixture(scope="module")
+def labels(sample_dir):
+    return pd.read_parquet(f"{sample_dir}/labels.parquet")
+
+
+@pytest.fixture(scope="module")
+def chats(sample_dir):
+    turns = pd.read_parquet(f"{sample_dir}/conversations.parquet").sort_values("turn")
+    return {conv_id: list(zip(own.role, own.text, strict=True)) for conv_id, own in turns.groupby("conv_id")}
+
+
+def sha256(texts):
+    return hashlib.sha256("".join(texts).encode()).hexdigest()
 
 
 def test_language_model_beats_the_counts_on_held_out_documents(spark, sample_dir, docs):
@@ -29,15 +55,91 @@ def test_shard_checksums_are_those_of_the_texts(spark, sample_dir, docs):
     assert len(shards) == len(docs) and set(shards.shard) == set(range(queries.SHARDS))
 
 
-def test_pipeline_decisions_take_effect(spark, sample_dir, docs):
-    result = corpus_pipeline.run(spark, sample_dir).toPandas()
-    assert list(result.columns) == [*DOCUMENTS.columns, "size", "shard", "slot"]
-    assert not result.duplicated(["shard", "slot"]).any()
-    assert 1 < result.doc_id.value_counts().max() <= 3 and len(result) > 0.6 * len(docs)
+def test_conversations_read_back_as_they_were_given(spark, sample_dir, chats):
+    found = queries.conversation_digests(spark, sample_dir).select("conv_id", "turns_sha256", "loss_sha256")
+    assert sorted(found.collect()) == [
+        (conv_id, sha256(f"{r}\n{text}\n" for r, text in chat), sha256(text for r, text in chat if r == "assistant"))
+        for conv_id, chat in chats.items()
+    ]
+
+
+def test_the_conversations_trie_is_the_plain_one(spark, sample_dir, chats):
+    assert sorted(queries.conversation_trie(spark, sample_dir).collect()) == sorted(plain_trie(chats))
+
+
+def test_token_counts_are_those_of_the_whole_texts_before_and_after_masking(spark, sample_dir, docs):
+    def masked(text):
+        for kind, (pattern, is_valid) in RULES.items():
+            for match in reversed([match for match in re.finditer(pattern, text) if is_valid(match[0])]):
+                text = f"{text[: match.start()]}[{kind.upper()}]{text[match.end() :]}"
+        return text
+
+    count, found = whole_text_counter(), sorted(queries.tokens_after_masking(spark, sample_dir).collect())
+    assert [row[1:3] for row in found] == [(count(text), count(masked(text))) for text in docs.text]
+    assert any(row.n_tokens != row.n_tokens_masked for row in found)
+
+
+def test_quality_thresholds_are_the_quantiles_of_the_sorted_perplexities(spark, sample_dir, labels):
+    verdicts = queries.document_quality(spark, sample_dir).selectExpr("*", "xxhash64(doc_id) >= 0 AS outside_sample")
+    rows = verdicts.toPandas().merge(labels, how="left")
+    for _, own in rows[rows.n_tokens > 1].groupby("lang"):
+        trusted = own[(own.quality == 1) & (own.toxic == 0) & own.outside_sample]
+        quantiles = ((own.perplexity, own.quality.mean()), (trusted.perplexity, 0.999))
+        expected = max(np.quantile(values, share, method="inverted_cdf") for values, share in quantiles)
+        assert own.threshold.unique() == pytest.approx([expected], rel=0.003)
+        assert own.kept.equals(own.perplexity <= own.threshold)
+
+
+def test_a_language_without_labels_loses_its_junk_and_keeps_its_clean_text(spark, sample_dir, docs, labels):
+    given = spark.createDataFrame(labels[~labels.doc_id.isin(docs.doc_id[docs.lang == "de"])])
+    verdicts = classify_quality(spark.read.parquet(f"{sample_dir}/documents.parquet"), given).where("lang = 'de'")
+    kept = verdicts.toPandas().merge(labels).groupby("quality").kept.agg(["mean", "count"])
+    assert kept["mean"][0] < 0.25 and kept["mean"][1] > 0.95
+
+
+def test_embedding_links_are_those_of_all_pairs(spark, sample_dir, tmp_path):
+    given = np.stack(pd.read_parquet(f"{sample_dir}/embeddings.parquet").embedding)
+    vectors = np.vstack([given, at_cosine(np.random.default_rng(1), given[:100], np.linspace(0.85, 1, 100))])
+    table(spark, vec_id=range(len(vectors)), embedding=list(vectors)).write.parquet(f"{tmp_path}/embeddings.parquet")
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    found = [row.n_links for row in sorted(queries.similar_embeddings(spark, str(tmp_path)).collect())]
+    assert ((units @ units.T > 0.901).sum(axis=1) - 1 <= found).all() and sum(found) > 100
+    assert (found <= (units @ units.T > 0.9 - 1e-12).sum(axis=1) - 1).all()
+
+
+def test_the_mix_comes_within_one_document_of_each_target(spark, sample_dir, docs):
+    rows = queries.source_mix(spark, sample_dir).toPandas().merge(docs)
+    sizes = rows.groupby("source").text.agg(lambda texts: sum(len(plain_words(text)) for text in texts)).to_dict()
+    targets = reshared(sizes, {source: 1 + turn % 3 for turn, source in enumerate(sorted(sizes))})
+    for source, own in rows.groupby("source"):
+        assert own.target.unique() == pytest.approx([targets[source]])
+        assert abs(own.taken.sum() - targets[source]) <= own["size"].max()
+
+
+def test_near_duplicate_classes_are_those_of_all_pairs_with_a_common_shingle(spark, sample_dir, docs):
+    counted, holders = [shingles(text) for text in docs.text], defaultdict(list)
+    for number, own in enumerate(counted):
+        for shingle in own:
+            holders[shingle].append(number)
+    common = Counter()
+    for shingle, numbers in holders.items():
+        common.update({(a, b): min(counted[a][shingle], counted[b][shingle]) for a, b in combinations(numbers, 2)})
+    links = [(a, b) for (a, b), both in common.items() if 9 * both >= 4 * (counted[a].total() + counted[b].total())]
+    found = sorted(queries.near_duplicate_documents(spark, sample_dir).collect())
+    assert [row.class_id for row in found] == docs.doc_id[least_reachable(len(docs), links)].tolist()
+
+
+def test_contaminated_documents_are_those_that_overlap_an_item(spark, sample_dir, docs):
+    def words(text):
+        return re.findall(r"[^\W_]+", text.lower())
+
+    def runs(listed):
+        return {tuple(listed[at : at + 4]) for at in range(len(listed) - 3)}
 
-    taken = result.drop_duplicates("doc_id")
-    labels = pd.read_parquet(f"{sample_dir}/labels.parquet")
-    items = pd.read_parquet(f"{sample_dir}/benchmark.parquet").text
-    assert taken.merge(labels).quality.mean() > 0.97 > labels.quality.mean()
-    assert taken.text.is_unique and not docs.text.is_unique
-    assert [any(item in text for item in items for text in rows.text) for rows in (docs, taken)] == [True, False]
+    items = [(item, runs(item)) for item in map(words, pd.read_parquet(f"{sample_dir}/benchmark.parquet").text)]
+    found = by_id(queries.benchmark_contamination(spark, sample_dir))
+    for doc_id, listed in zip(docs.doc_id, map(words, docs.text), strict=True):
+        # Two substitutions leave at least four words in a row of thirteen.
+        own = runs(listed)
+        assert found[doc_id].contaminated == any(overlaps(listed, item) for item, theirs in items if own & theirs)
+    assert any(row.contaminated for row in found.values())
