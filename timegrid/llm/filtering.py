@@ -14,12 +14,12 @@ from timegrid.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 
-def may_be_listed(listed: DataFrame, key: str = "row_key") -> Column:
-    """A condition that holds for every hashed ``key`` in the stored table ``listed``, and for few others.
+def may_be_listed(key: Column | str, listed: DataFrame) -> Column:
+    """A condition that holds if the hashed ``key`` is in the stored one-column table ``listed``, and seldom otherwise.
 
     It asks a Bloom filter of bounded size, which lets the more strangers pass the longer the list gets.
     """
-    bloom = listed.sparkSession.sparkContext.broadcast(bloom_filter(listed.select(F.col(key).alias("key"))))
+    bloom = listed.sparkSession.sparkContext.broadcast(bloom_filter(listed.toDF("key")))
 
     @F.arrow_udf("boolean")
     def passes(keys: pa.Array) -> pa.Array:
@@ -30,7 +30,7 @@ def may_be_listed(listed: DataFrame, key: str = "row_key") -> Column:
 
 def split_off(rows: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Return the rows whose ``row_key`` may be in ``listed``, which alone have to be joined with it, and the others."""
-    is_suspect = may_be_listed(listed)
+    is_suspect = may_be_listed("row_key", listed.select("row_key"))
     return rows.where(is_suspect), rows.where(~is_suspect)
 
 

@@ -37,7 +37,7 @@ def spread_crowds(
     if repeated.isEmpty():
         return rows, planning
 
-    may_repeat = may_be_listed(repeated, key)
+    may_repeat = may_be_listed(key, repeated.select(key))
     change = F.when(F.col("repeat") > 1, F.xxhash64(key, "repeat").bitwiseAND(mask)).otherwise(0)
     numbered = _numbered(rows.where(may_repeat), key, keep)
     spread = staged(numbered.withColumn(key, F.col(key).bitwiseXOR(change)).drop("repeat"), "repeats")

@@ -1,13 +1,12 @@
 """Shards of equal bytes by histogram sort (Kale and Krishnan, 1993; Solomonik and Kale, 2010).
 
-Candidate boundaries, the probes, are broadcast, and all partitions count their exact bytes between them. Ranges that
-are still too coarse get finer probes, until a boundary lies near enough to each ideal splitter. Only keys and sizes
-take part in that; the documents themselves move once.
+Candidate boundaries, the probes, are broadcast, and all partitions count their exact bytes between them. A range across
+an ideal splitter gets finer probes until a boundary lies near enough, so there are at most a few hundred per shard
+besides the first ones, whatever the size of the corpus. Only keys and sizes take part in that; the documents move once.
 """
 
 from __future__ import annotations
 
-import math
 from typing import NamedTuple
 
 import numpy as np
@@ -15,26 +14,27 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from timegrid.llm.hashing import starts_of
+from timegrid.llm.filtering import may_be_listed
 from timegrid.llm.repeats import spread_crowds
 from timegrid.llm.tables import packed, row_key, unpacked
 from timegrid.session import ship_with_tasks
-from timegrid.staging import scratch_tables
+from timegrid.staging import Keep, scratch_tables, staged
 
 ship_with_tasks(__name__)
 
 # The low bits of a key come from the row, and the high ones from its group.
 _ROW_BITS = 24
-_FIRST_PROBES = 4096
-_LEAST_FINER_PROBES = 32
+_FIRST_PROBE_BITS = 12
+_FINER_PROBES = 32
+# The low bits that the keys of a fine cell differ in, and the high ones that those of a stretch of cells share.
+_FINE_CELL_BITS, _STRETCH_BITS = 6, 16
 
 
 class Histogram(NamedTuple):
-    """The key ranges that hold rows, in order: their least and greatest key, rows, bytes and largest document."""
+    """The key ranges that hold rows, in order: their least and greatest key, bytes and largest document."""
 
     first: np.ndarray
     last: np.ndarray
-    rows: np.ndarray
     size: np.ndarray
     largest: np.ndarray
 
@@ -45,7 +45,7 @@ def assign_shards(
     tolerance: float = 0.005,
     group: str = "text",
     seed: int = 0,
-    max_range_bytes: int = 256 << 20,
+    cell_bytes: int = 256 << 20,
 ) -> DataFrame:
     """Sort the documents by a hashed key and cut that order into ``shards`` of nearly equal size.
 
@@ -61,7 +61,7 @@ def assign_shards(
         tolerance: How far a cut may be from its ideal place, as a share of a shard.
         group: The column that orders the rows; ``doc_id`` gives a plain shuffle.
         seed: Chooses the order.
-        max_range_bytes: The bound on a key range. Rows are exchanged and numbered by range, not by shard.
+        cell_bytes: The bound on a cell, a range of keys. Rows are exchanged and numbered by cell, not by shard.
 
     Returns:
         The documents with ``size``, ``shard`` and their ``slot`` in it, gapless from 0.
@@ -77,23 +77,12 @@ def assign_shards(
     )
     with scratch_tables(docs.sparkSession) as keep:
         rows, sizes = spread_crowds(rows, "key", ["key", "size"], keep, mask=row_bits)
-        probes = _between(-(2**63), 2**63 - 1, _FIRST_PROBES)
-        while True:
-            histogram = _measure(sizes, np.unique(probes))
-            cuts, straddling = _choose_cuts(histogram, shards, tolerance)
-            finer = _finer_probes(histogram, straddling, max_range_bytes)
-            if not finer:
-                break
-            probes = [*histogram.first.tolist(), *finer]
-
-    shard_of = np.searchsorted(cuts, np.arange(len(histogram.rows)), side="right")
-    rows_before = starts_of(histogram.rows)
-    first_slots = rows_before - rows_before[np.searchsorted(shard_of, shard_of)]
-    # One number tells both a range's shard and its first slot there.
-    placed = rows.withColumn("range", _look_up(rows, histogram.first, first_slots * shards + shard_of))
-    place = F.row_number().over(Window.partitionBy("range").orderBy("key", "tie")) - 1
-    numbers = {"shard": F.expr(f"int(range % {shards})"), "slot": F.expr(f"range div {shards}") + place}
-    return unpacked(placed.withColumns(numbers), "size", "shard", "slot")
+        splitters, histogram = _find_splitters(sizes, shards, tolerance)
+        place = {"shard": _count_reached(rows, splitters), "cell": _cell(sizes, histogram, cell_bytes, keep)}
+        cells = staged(_with_first_slots(keep(sizes.withColumns(place).groupBy(*place).count())), "shard-cells")
+
+    slot = F.col("first_slot") + F.row_number().over(Window.partitionBy(*place).orderBy("key", "tie")) - 1
+    return unpacked(rows.withColumns(place).join(cells, list(place)).withColumn("slot", slot), "size", "shard", "slot")
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
@@ -101,25 +90,37 @@ def write_shards(sharded: DataFrame, path: str) -> None:
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
+def _find_splitters(sizes: DataFrame, shards: int, tolerance: float) -> tuple[np.ndarray, Histogram]:
+    """Return the first key of each shard but the first, and the last histogram."""
+    probes = _between(-(2**63), 2**63 - 1, 1 << _FIRST_PROBE_BITS)
+    while True:
+        histogram = _measure(sizes, np.unique(probes))
+        cuts, straddling = _choose_cuts(histogram, shards, tolerance)
+        spans = [(int(histogram.first[at]), int(histogram.last[at])) for at in straddling]
+        finer = [probe for first, last in spans if first < last for probe in _between(first, last, _FINER_PROBES)]
+        if not finer:
+            return histogram.first[cuts[cuts < len(histogram.first)]], histogram
+        probes = [*histogram.first.tolist(), *finer]
+
+
 def _between(first: int, last: int, pieces: int) -> list[int]:
     return [first + (last + 1 - first) * piece // pieces for piece in range(pieces)]
 
 
-def _look_up(rows: DataFrame, bounds: np.ndarray, values: np.ndarray) -> Column:
-    """The value of the last bound at or below each row's key, by binary search. There is one bound per key range."""
-    table = rows.sparkSession.sparkContext.broadcast((bounds, values))
+def _count_reached(rows: DataFrame, bounds: np.ndarray) -> Column:
+    """How many of the ascending bounds lie at or below each row's key, by binary search."""
+    table = rows.sparkSession.sparkContext.broadcast(bounds)
 
-    @F.arrow_udf("bigint")
+    @F.arrow_udf("int")
     def search(keys: pa.Array) -> pa.Array:
-        sorted_bounds, found = table.value
-        return pa.array(found[np.searchsorted(sorted_bounds, keys.to_numpy(), side="right") - 1])
+        return pa.array(np.searchsorted(table.value, keys.to_numpy(), side="right"), pa.int32())
 
     return search("key")
 
 
 def _measure(sizes: DataFrame, probes: np.ndarray) -> Histogram:
-    ranges = sizes.groupBy(_look_up(sizes, probes, probes).alias("probe"))
-    counted = ranges.agg(F.min("key"), F.max("key"), F.count("*"), F.sum("size"), F.max("size")).toArrow()
+    ranges = sizes.groupBy(_count_reached(sizes, probes).alias("probe"))
+    counted = ranges.agg(F.min("key"), F.max("key"), F.sum("size"), F.max("size")).toArrow()
     return Histogram(*(column.to_numpy() for column in counted.sort_by("probe").columns[1:]))
 
 
@@ -139,13 +140,24 @@ def _choose_cuts(histogram: Histogram, shards: int, tolerance: float) -> tuple[n
     return np.sort(cuts), np.searchsorted(below, ideal[abs(below[cuts] - ideal) > slack]) - 1
 
 
-def _finer_probes(histogram: Histogram, straddling: np.ndarray, max_range_bytes: int) -> list[int]:
-    """New probes inside the straddling ranges and the large ones, as far as those hold more than one key."""
-    limit = min(max_range_bytes, 4 * histogram.size.sum() / _FIRST_PROBES + histogram.largest.max(initial=0))
-    coarse = histogram.size > limit
-    coarse[straddling] = True
-    probes = []
-    for at in np.flatnonzero(coarse & (histogram.first < histogram.last)):
-        pieces = max(_LEAST_FINER_PROBES, math.ceil(2 * histogram.size[at] / limit))
-        probes += _between(int(histogram.first[at]), int(histogram.last[at]), pieces)
-    return probes
+def _cell(sizes: DataFrame, histogram: Histogram, cell_bytes: int, keep: Keep) -> Column:
+    """The least key of each row's cell: the keys with one prefix, or far fewer if a group overfills that."""
+    total, largest = int(histogram.size.sum()), int(histogram.largest.max(initial=0))
+    prefix_bits = min(max((4 * total // cell_bytes).bit_length(), _FIRST_PROBE_BITS), 64 - _ROW_BITS)
+    prefix = F.col("key").bitwiseAND(-1 << (64 - prefix_bits))
+    loads = sizes.groupBy(F.xxhash64(prefix).alias("prefix")).agg(F.sum("size").alias("size"))
+    overfilled = keep(loads.where(F.col("size") > (4 * total >> prefix_bits) + largest).select("prefix"))
+    fine = F.col("key").bitwiseAND(-1 << _FINE_CELL_BITS)
+    return F.when(may_be_listed(F.xxhash64(prefix), overfilled), fine).otherwise(prefix)
+
+
+def _with_first_slots(cells: DataFrame) -> DataFrame:
+    """Count the rows before each cell of a shard: within stretches of cells, and then over those stretches' totals."""
+
+    def rows_before(group: list[str], order: str) -> Column:
+        return F.sum("count").over(Window.partitionBy(*group).orderBy(order)) - F.col("count")
+
+    cells, stretch = cells.withColumn("stretch", F.shiftright("cell", 64 - _STRETCH_BITS)), ["shard", "stretch"]
+    totals = cells.groupBy(*stretch).agg(F.sum("count").alias("count"))
+    placed = cells.join(totals.select(*stretch, rows_before(["shard"], "stretch").alias("before")), stretch)
+    return placed.select("shard", "cell", (F.col("before") + rows_before(stretch, "cell")).alias("first_slot"))
