@@ -25,8 +25,8 @@ class CellSearch:
 
     def nearest(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Return each point's nearest entry, the lowest on a tie, and its squared distance."""
-        point, entry = np.nonzero(self.candidates(points // self.cell_width))
-        differences = points[point] - self.entries[entry]
+        point, entry = np.divmod(np.flatnonzero(self.candidates(points // self.cell_width)), len(self.entries))
+        differences = points.take(point, axis=0) - self.entries.take(entry, axis=0)
         distances = np.einsum("ij,ij->i", differences, differences)
         self.distances_measured += len(distances)
         firsts = np.searchsorted(point, np.arange(len(points)))
@@ -50,10 +50,13 @@ class CellSearch:
     def _undominated(self, cells: np.ndarray) -> np.ndarray:
         """Both distances to a box add up axis by axis, and on one axis the cells have only a few different bounds."""
         self.cells_worked_out += len(cells)
-        least, greatest = np.zeros((2, len(cells), len(self.entries)), np.int64)
+        reach = (np.abs(cells).max() + 1) * self.cell_width + np.abs(self.entries).max()
+        # Where they are wide enough, 32 bits halve the work.
+        kind = np.int32 if cells.shape[1] * int(reach) ** 2 < 2**31 else np.int64
+        least, greatest = np.zeros((2, len(cells), len(self.entries)), kind)
         for coordinates, components in zip(cells.T, self.entries.T, strict=True):
             distinct, which = np.unique(coordinates, return_inverse=True)
-            below = distinct[:, None] * self.cell_width - components
+            below = (distinct[:, None] * self.cell_width - components).astype(kind)
             above = -below - (self.cell_width - 1)
             least += (np.maximum(np.maximum(below, above), 0) ** 2)[which]
             greatest += (np.minimum(below, above) ** 2)[which]

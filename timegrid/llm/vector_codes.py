@@ -67,7 +67,7 @@ class Codebooks:
 
 
 def train_codebooks(
-    vectors: DataFrame, parts: int = 4, entries: int = 256, rounds: int = 4, scale: int = 1024, cell_width: int = 64
+    vectors: DataFrame, parts: int = 4, entries: int = 256, rounds: int = 4, scale: int = 1024, cell_width: int = 32
 ) -> Codebooks:
     """Fit a codebook to each of ``parts`` equal, consecutive parts of all usable vectors.
 
