@@ -10,6 +10,7 @@ from tests.builders import add_file, at, collector, event, frame, record, respon
 from tests.comparison import assert_same_rows, run_sql
 from tests.odd_market import OddMarket
 from timegrid.functions.times import DAY, HOUR, SECOND, SLOT
+from timegrid.jobs import backup
 from timegrid.plans import collection_sql, documents_sql, streams_sql
 from timegrid.plans.collection import concurrent_collectors
 from timegrid.plans.defaults import AS_OF, reporting_grid, working_store
@@ -152,6 +153,21 @@ def test_interval_counts_keep_no_state_and_touch_only_the_days_of_a_batch(spark,
     assert values(deliveries.delivery_counts(store)) == [(at("11:55"), 3, 0, 2)]
 
 
+def test_a_restored_store_that_replays_the_feed_counts_no_delivery_twice(spark, store, tmp_path):
+    old, recent = record(1, "11:45"), record(2, "11:55")
+    restored, copy = Store(spark, str(tmp_path / "restored")), DataFolder(spark, str(tmp_path / "backup"))
+
+    def count(target, folder, records):
+        add_file(folder, PRICE_FEED, records)
+        await_all(deliveries.start_interval_counts(target, DataFolder(spark, str(folder)).stream(PRICE_FEED)))
+
+    count(store, tmp_path / "feed", [old, recent])
+    backup.back_up(store, copy, [INTERVAL_COUNTS])
+    backup.restore(restored, copy, [INTERVAL_COUNTS])
+    count(restored, tmp_path / "purged_feed", [recent, record(3, "11:56")])
+    assert values(deliveries.delivery_counts(restored)) == [(at("11:45"), 1, 0, 1), (at("11:55"), 2, 0, 1)]
+
+
 def test_skipped_intervals(rough_delivery):
     def start(store, data):
         return [feed.start_skipped_intervals(store, data.stream(PRICE_FEED), reporting_grid(AS_OF))]

@@ -310,6 +310,7 @@ INTERVAL_COUNTS = TableSpec(
     {"window_start": "timestamp", "record_count": "bigint", "late_records": "bigint", "items": "binary"},
     key=("window_start",),
     split_by="window_start",
+    provenance={"counted_by": "string"},
 )
 
 INPUT_TABLES = (PRICE_FEED, INTERVAL_PAYLOADS, LATEST_PAYLOADS, CATALOG_PAYLOADS, COLLECTOR_EVENTS)

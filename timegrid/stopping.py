@@ -7,7 +7,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor, wait
 from contextlib import contextmanager
-from threading import Event
+from threading import Event, current_thread, main_thread
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -21,13 +21,17 @@ Result = TypeVar("Result")
 
 @contextmanager
 def stop_on_signals(stop: Event) -> Iterator[None]:
-    """Within the block, Ctrl-C or a termination request sets ``stop``; the same signal again ends the process."""
+    """Within the block, Ctrl-C or a termination request sets ``stop``; the same signal again ends the process.
+
+    Only the main thread can take signals, so in any other this does nothing.
+    """
 
     def on_signal(number: int, _: object) -> None:
         signal.signal(number, signal.SIG_DFL)
         stop.set()
 
-    earlier = {number: signal.signal(number, on_signal) for number in STOP_SIGNALS}
+    taken = STOP_SIGNALS if current_thread() is main_thread() else ()
+    earlier = {number: signal.signal(number, on_signal) or signal.SIG_DFL for number in taken}
     try:
         yield
     finally:

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from timegrid.analytics.requests import PATIENCE
 from timegrid.analytics.sketches import item_sketch
 from timegrid.functions.times import SLOT, elapsed, start_of, time_bucket
+from timegrid.operators.keyed import last_per_key
 from timegrid.schemas import INTERVAL_COUNTS
 from timegrid.session import cached
 from timegrid.store import MicroBatch, Store
@@ -41,9 +42,9 @@ def summarise_deliveries(feed: DataFrame, patience: timedelta = PATIENCE) -> Dat
     )
 
 
-def merge_summaries(summaries: DataFrame, window_start: Column) -> DataFrame:
-    """Add up the summaries that share a new ``window_start``. An item that several of them hold counts once."""
-    return summaries.groupBy(window_start.alias("window_start")).agg(
+def merge_summaries(summaries: DataFrame, *key: Column | str) -> DataFrame:
+    """Add up the summaries that share a ``key``. An item that several of them hold counts once."""
+    return summaries.groupBy(*key).agg(
         F.sum("record_count").alias("record_count"),
         F.sum("late_records").alias("late_records"),
         F.hll_union_agg("items").alias("items"),
@@ -53,13 +54,17 @@ def merge_summaries(summaries: DataFrame, window_start: Column) -> DataFrame:
 def start_interval_counts(
     store: Store, feed: DataFrame, patience: timedelta = PATIENCE, every: timedelta | None = None
 ) -> StreamingQuery:
-    """Keep the table from which ``delivery_counts`` reads. The table recognises a replayed batch and skips it."""
+    """Keep the table from which ``delivery_counts`` reads. The table recognises a replayed batch and skips it.
+
+    A stream without a checkpoint, as in a restored store, reads the feed from its start. So it counts each window that
+    it meets afresh, and leaves the others as an earlier stream counted them.
+    """
     table = store.table(INTERVAL_COUNTS)
 
     def apply(rows: DataFrame, batch: MicroBatch) -> None:
-        with cached(summarise_deliveries(rows, patience)) as added:
+        with cached(summarise_deliveries(rows, patience).withColumn("counted_by", F.lit(batch.stream))) as added:
             if days := table.days_of(added):
-                table.rewrite(lambda stored: merge_summaries(stored.union(added), F.col("window_start")), days, batch)
+                table.rewrite(lambda stored: _with_batch(stored, added, batch.stream), days, batch)
 
     return start_stream(store, INTERVAL_COUNTS.name, feed.select("ts", "item_id", "received_at"), apply, every)
 
@@ -74,5 +79,10 @@ def delivery_counts(store: Store, width: timedelta = SLOT, since: datetime | Non
         raise ValueError("A window must be a whole number of five-minute slots.")
     table = store.table(INTERVAL_COUNTS)
     summaries = table.read_range(start_of(since, width)) if since else table.read()
-    merged = merge_summaries(summaries, time_bucket("window_start", width))
+    merged = merge_summaries(summaries, time_bucket("window_start", width).alias("window_start"))
     return merged.withColumn("unique_items", F.hll_sketch_estimate("items")).drop("items")
+
+
+def _with_batch(stored: DataFrame, added: DataFrame, stream: str) -> DataFrame:
+    by_stream = merge_summaries(stored.unionByName(added), "window_start", "counted_by")
+    return last_per_key(by_stream.withColumn("is_own", F.col("counted_by") == stream), ["window_start"], ["is_own"])
