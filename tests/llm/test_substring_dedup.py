@@ -1,5 +1,6 @@
 """Removing repeated passages, against a comparison of the words themselves."""
 
+import hashlib
 import random
 import re
 from collections import Counter
@@ -89,5 +90,14 @@ def test_the_sample_equals_its_statement_and_its_texts_are_shuffled_once(spark,
     assert result._jdf.queryExecution().executedPlan().toString().count("ReusedExchange") == 2
 
 
+def test_a_text_without_kept_words_has_the_digest_of_nothing(spark, tmp_path):
+    texts = [*ODD_TEXTS, *ODD_TEXTS]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    assert sorted(passages_removed(spark, str(tmp_path)).collect()) == [
+        (doc_id, n_words, len(gone), hashlib.sha256(" ".join(kept).encode()).hexdigest())
+        for doc_id, kept, n_words, gone in brute_force(range(len(texts)), texts, 50)
+    ]
+
+
 def test_empty_table(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []

@@ -132,7 +132,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words lie in 50-word passages of earlier documents, and a digest of the others."""
     cut = remove_repeated_passages(DataFolder(spark, data_dir).read(DOCUMENTS).select("doc_id", "text"))
-    kept_words = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]{2,}+|[\x09-\x0D]", " "))
+    kept_words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]{2,}+|[\x09-\x0D]", " "))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
 
 
