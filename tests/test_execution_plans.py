@@ -54,6 +54,16 @@ def test_reports_read_only_the_columns_they_need(spark, sample_dir, plan_of):
     assert "body" not in plan_of(documents.api_health_hourly(spark, sample_dir))
 
 
+def test_the_backtest_reads_the_prices_once_and_the_briefing_once_for_each_report(spark, sample_dir, plan_of):
+    def history_scans(query):
+        return sorted(re.findall(r"ReadSchema: struct<(ts:.*)>", plan_of(query(spark, sample_dir))))
+
+    times_only, _ = history_scans(market.spread_trade_backtest)
+    assert times_only == "ts:timestamp"
+    # The first of its four reports has run by now, to name the items of the last.
+    assert len(history_scans(market.report_entry_point)) == 3
+
+
 def test_a_body_is_parsed_once(spark, sample_dir, plan_of):
     assert plan_of(documents.latest_payload_records(spark, sample_dir)).count("from_json") == 1
 

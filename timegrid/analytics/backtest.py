@@ -9,6 +9,7 @@ from timegrid.functions.prices import spread, spread_percent
 from timegrid.functions.times import DAY, HOUR, offset_in_step, step_number, step_start
 
 TRADING_WINDOW = 4 * HOUR
+_TRADES = ("buy_volume", "buy_price", "sell_volume", "sell_price")
 
 
 def backtest_spreads(prices: DataFrame, items: DataFrame, min_price: int = 1000, limit: int = 20) -> DataFrame:
@@ -18,16 +19,13 @@ def backtest_spreads(prices: DataFrame, items: DataFrame, min_price: int = 1000,
     """
     rows = prices.withColumn("period", step_number("ts", TRADING_WINDOW))
     widest_first = Window.partitionBy("period").orderBy(F.desc("spread_percent"), "item_id")
-    picks = (
-        _spreads_of_the_day_before(rows, min_price)
+    return (
+        _windows_with_the_day_before(rows, min_price)
+        .where("spread_percent > 0")
         .join(rows.select("period").distinct(), "period", "left_semi")
         .join(items.select("item_id", "buy_limit"), "item_id")
         .withColumn("place", F.row_number().over(widest_first))
         .where(F.col("place") <= limit)
-    )
-    trades = rows.groupBy("period", "item_id").agg(*_traded("low", "buy"), *_traded("high", "sell"))
-    return (
-        picks.join(trades, ["period", "item_id"], "left")
         .withColumn("units", F.expr("least(nvl(buy_volume, 0), nvl(sell_volume, 0), if(buy_limit < 0, 0, buy_limit))"))
         .select(
             step_start("period", TRADING_WINDOW).alias("window_start"),
@@ -37,17 +35,33 @@ def backtest_spreads(prices: DataFrame, items: DataFrame, min_price: int = 1000,
     )
 
 
-def _spreads_of_the_day_before(rows: DataFrame, min_price: int) -> DataFrame:
-    """Each window is summed once and handed to the six that follow; a row exactly a day old does not count."""
-    windows = DAY // TRADING_WINDOW
+def _windows_with_the_day_before(rows: DataFrame, min_price: int) -> DataFrame:
+    """Per item and window: the spread of the day before and the window's own trades, from one pass over the prices.
+
+    Each window is summed once and handed to the six that follow; a row exactly a day old does not count.
+    """
+    windows, ahead = DAY // TRADING_WINDOW, F.col("ahead")
+    is_ranked = (F.col("avg_high_price") > min_price) & F.isnotnull("avg_low_price")
+
+    def sums(counts: Column) -> Column:
+        values = {"spread": spread(), "price": F.col("avg_high_price")}
+        return F.struct(*(F.sum(F.when(counts, value)).alias(name) for name, value in values.items()))
+
     return (
-        rows.where((F.col("avg_high_price") > min_price) & F.isnotnull("avg_low_price"))
-        .groupBy("item_id", "period", (offset_in_step("ts", TRADING_WINDOW) == 0).alias("opens"))
-        .agg(F.sum(spread()).alias("spread"), F.sum("avg_high_price").alias("price"))
-        .withColumn("period", F.expr(f"explode(sequence(period + 1, period + {windows} - int(opens)))"))
-        .groupBy("item_id", "period")
-        .agg(spread_percent("spread", "price"))
-        .where("spread_percent > 0")
+        rows.groupBy("item_id", "period")
+        .agg(
+            sums(is_ranked).alias("whole"),
+            sums(is_ranked & (offset_in_step("ts", TRADING_WINDOW) > 0)).alias("after_opening"),
+            *_traded("low", "buy"),
+            *_traded("high", "sell"),
+        )
+        .withColumn("ahead", F.expr(f"explode(sequence(0, nvl2(whole.price, {windows}, 0)))"))
+        .withColumn("past", F.when(ahead == windows, F.col("after_opening")).when(ahead > 0, F.col("whole")))
+        .groupBy("item_id", (F.col("period") + ahead).alias("period"))
+        .agg(
+            spread_percent("past.spread", "past.price"),
+            *(F.max(F.when(ahead == 0, F.col(name))).alias(name) for name in _TRADES),
+        )
     )
 
 

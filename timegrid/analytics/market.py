@@ -6,6 +6,7 @@ period) on either side, so a heavily traded item cannot skew it and the catalogu
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -15,6 +16,8 @@ from timegrid.functions.numbers import percent, rounded_percent, sample_stddev
 from timegrid.functions.prices import spread, spread_percent, total_volume
 from timegrid.functions.times import DAY, HOUR, WEEK, is_recent, time_bucket, utc_day, utc_hour_of_day
 
+ItemIds = int | Collection[int] | None
+
 
 def with_item_names(per_item: DataFrame, catalog: DataFrame) -> DataFrame:
     """Keep the rows of catalogued items and put the item's name in front."""
@@ -87,11 +90,12 @@ def busiest_item(prices: DataFrame) -> int | None:
 
 
 def price_trend(
-    prices: DataFrame, item_id: int | None, now: datetime, lookback: timedelta = WEEK, bucket: timedelta = HOUR
+    prices: DataFrame, item_id: ItemIds, now: datetime, lookback: timedelta = WEEK, bucket: timedelta = HOUR
 ) -> DataFrame:
-    """One item's mean high price and traded volume per bucket. Item and period both reach the Parquet scan."""
+    """Mean high price and traded volume per bucket of one item or a few. Items and period reach the Parquet scan."""
+    wanted = list(item_id) if isinstance(item_id, Collection) else [item_id]
     return (
-        prices.where((F.col("item_id") == F.lit(item_id)) & is_recent("ts", now, lookback))
+        prices.where(F.col("item_id").isin(wanted) & is_recent("ts", now, lookback))
         .groupBy("item_id", time_bucket("ts", bucket).alias("hour"))
         .agg(F.avg("avg_high_price").alias("avg_price"), F.sum(total_volume()).alias("volume"))
     )

@@ -13,6 +13,9 @@ from timegrid.functions.times import DAY, HOUR, WEEK
 from timegrid.plans.by_name import run_by_name
 from timegrid.plans.defaults import AS_OF, read_table, reporting_grid
 from timegrid.schemas import ITEM_CATALOG, PRICES
+from timegrid.sources.tables import conform, literal_rows
+
+_BRIEFING = {"report": "string", "item_id": "bigint", "place": "int", "hour": "timestamp", "value": "double"}
 
 
 def most_active_items(
@@ -39,7 +42,12 @@ def top_spread_items(
 
 
 def item_price_trend(
-    spark: SparkSession, data_dir: str, *, item_id: int | None = None, now: datetime = AS_OF, lookback: timedelta = WEEK
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    item_id: market.ItemIds = None,
+    now: datetime = AS_OF,
+    lookback: timedelta = WEEK,
 ) -> DataFrame:
     """One item's hourly price and volume over the last week; by default, of the item with the most rows."""
     if item_id is None:
@@ -110,17 +118,19 @@ def report_entry_point(spark: SparkSession, data_dir: str, *, now: datetime = AS
 
     def section(name: str, value: str, **settings: object) -> DataFrame:
         rows = request(name, **settings)
-        if "hour" not in rows.columns:
-            rows = rows.withColumn("hour", F.lit(None).cast("timestamp"))
-        # A request returns a short ranking, or one row per hour.
-        place = F.row_number().over(Window.orderBy("hour", F.desc_nulls_first(value), "item_id")).alias("place")
-        return rows.select(F.lit(name).alias("report"), "item_id", place, "hour", F.expr(f"double({value}) AS value"))
-
-    active = section("most_active_items", "total_volume", lookback=3 * DAY, limit=5)
+        if "hour" in rows.columns:
+            order = Window.partitionBy("item_id").orderBy("hour")
+        else:
+            # A ranking is no longer than its limit.
+            order = Window.orderBy(F.desc_nulls_first(value), "item_id")
+        derived = {"report": F.lit(name), "place": F.row_number().over(order), "value": F.col(value)}
+        return conform(rows.withColumns(derived), _BRIEFING)
+
+    active = section("most_active_items", "total_volume", lookback=3 * DAY, limit=5).collect()
     sections = [
-        active,
+        literal_rows(spark, _BRIEFING, [row.asDict() for row in active]),
         section("top_spread_items", "spread_percent", lookback=WEEK, min_price=100, limit=50),
         section("price_volatility", "volatility_pct", lookback=2 * DAY, limit=10),
-        *(section("item_price_trend", "avg_price", item_id=row.item_id, lookback=10 * DAY) for row in active.collect()),
+        section("item_price_trend", "avg_price", item_id=[row.item_id for row in active], lookback=10 * DAY),
     ]
     return reduce(DataFrame.unionByName, sections)
