@@ -6,22 +6,33 @@ from typing import Any
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
+
+# The low 33 bits of such an id number the rows of a partition, so only its first row is signed.
+_SIGNATURE = f"if(monotonically_increasing_id() % {1 << 33} = 0, spark_partition_id(), NULL) AS _signature"
 
 
 class Tally:
     """Named aggregates of some rows. Run an action that reads all of ``rows``, then ask for the ``result``.
 
-    The aggregates travel in accumulators, so a stage that Spark repeats for a lost executor adds to sums again.
+    The aggregates travel in accumulators, to which a task that Spark repeats for a lost executor adds again. So every
+    task also signs with its partition, and if one has signed twice, the rows are counted in a pass of their own.
     """
 
     def __init__(self, rows: DataFrame, *aggregates: Column) -> None:
         self._observation, self._unobserved, self._aggregates = Observation(), rows, aggregates
-        self.rows = rows.observe(self._observation, *aggregates)
+        signed, signatures = rows.selectExpr("*", _SIGNATURE), F.collect_list("_signature").alias("_signatures")
+        self.rows = signed.observe(self._observation, *aggregates, signatures).drop("_signature")
 
     def result(self) -> dict[str, Any]:
-        """Return the aggregates by name; this waits until an action on ``rows`` has ended."""
+        """Return the exact aggregates by name; this waits until an action on ``rows`` has ended."""
         try:
-            return self._observation.get
+            observed = dict(self._observation.get)
         except Py4JJavaError:
             # Adaptive execution drops a stage that gave no rows from the plan, together with what it observed.
-            return self._unobserved.agg(*self._aggregates).first().asDict()
+            return self._counted_apart()
+        signatures = observed.pop("_signatures")
+        return observed if len(set(signatures)) == len(signatures) else self._counted_apart()
+
+    def _counted_apart(self) -> dict[str, Any]:
+        return self._unobserved.agg(*self._aggregates).first().asDict()
