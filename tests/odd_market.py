@@ -102,6 +102,7 @@ class OddMarket:
             schemas.DATA_GAPS.name: [self._gap(gap_id) for gap_id in [*range(-2, 150), 2**63 - 1]],
             schemas.COLLECTION_ERRORS.name: [self._error(error_id) for error_id in range(300)],
         }
+        self.tables[schemas.PRICE_FEED.name] += self._daily_records()
 
     def write(self, data_dir, without=()) -> str:
         """Write the tables, but those in ``without``, as a data folder of two files per table."""
@@ -150,6 +151,14 @@ class OddMarket:
             for (ts, item_id), values in rows.items()
         ]
 
+    def _daily_records(self):
+        """One window's records on five days running: four come at the last moment, and the fifth just too late."""
+        times = [START + day * DAY + 3 * HOUR for day in range(5)]
+        return [
+            {**self._record(), "record_id": 10_000 + day, "ts": ts, "received_at": ts + 20 * MINUTE + day // 4 * TICK}
+            for day, ts in enumerate(times)
+        ]
+
     def _record(self):
         ts = self._time()
         return {

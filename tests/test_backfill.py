@@ -13,11 +13,13 @@ from hypothesis import strategies as st
 
 from tests.builders import at, collector, frame, price, response, values
 from timegrid.analytics.backfill import BackfillPlan
+from timegrid.analytics.writes import audit_writes
 from timegrid.cli import main
 from timegrid.collectors import run_collector
 from timegrid.functions.times import DAY, MINUTE, SLOT
 from timegrid.jobs import backfill, history
 from timegrid.jobs.backfill import run_backfill
+from timegrid.jobs.recovery import close_killed_runs
 from timegrid.schemas import BACKFILL_RUNS, COLLECTOR_STATE, INTERVAL_PAYLOADS, PRICES, WRITE_METRICS
 from timegrid.settings import Settings
 from timegrid.sources.landing import LandingFolder
@@ -166,6 +168,31 @@ def test_an_interrupt_pauses_the_run_and_a_killed_one_is_closed_by_the_next(spar
     assert own_state(store) == ("stopped", at("2024-01-13"), False)
 
 
+@pytest.mark.parametrize("behind", [(BACKFILL_RUNS,), (BACKFILL_RUNS, WRITE_METRICS)], ids=["progress", "and metrics"])
+def test_what_a_killed_run_left_unrecorded_is_made_up_from_the_history(store, documents, behind):
+    versions = {}
+
+    def note_versions(_):
+        versions.update({spec.name: store.table(spec).version().number for spec in behind})
+
+    # A kill just after the second step's prices leaves the other tables as they were when that step began.
+    run_backfill(store, documents, settings(14 * DAY, backfill_pause_at=at("2023-12-30")), on_step=note_versions)
+    for spec in behind:
+        store.table(spec).restore(versions[spec.name])
+    assert stored(store, BACKFILL_RUNS, "status", "items_processed") == [("running", 0)]
+
+    assert close_killed_runs(store, NOW) == 1 and close_killed_runs(store, NOW) == 0
+    store.table(BACKFILL_RUNS).restore(versions[BACKFILL_RUNS.name])
+    run_backfill(store, documents, settings(99 * DAY))
+    assert stored(store, PRICES, "ts") == WHOLE_HISTORY
+    assert stored(store, BACKFILL_RUNS, "status", "items_processed", "position_ts") == [
+        ("completed", 1, TARGET + SLOT),
+        ("error", 2, REQUESTED[1]),
+    ]
+    audited = audit_writes(store.table(WRITE_METRICS).read(), history.read_stamped(store.table(PRICES)))
+    assert values(audited, "batch_id", "rows_stored", "verdict") == [(step, 1, "agrees") for step in (1, 1, 2)]
+
+
 def test_starting_a_run_that_fails_again_does_not_end_the_streak_of_errors(spark, store, inbox, monkeypatch):
     def fail(*_):
         raise RuntimeError("made-up crash")

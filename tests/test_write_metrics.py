@@ -4,11 +4,14 @@ from threading import Event
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tests.builders import add_file, at, frame, item, price, response, values
+from timegrid.analytics.writes import audit_writes
 from timegrid.cli import main
 from timegrid.functions.times import SECOND
+from timegrid.jobs.history import read_stamped
 from timegrid.jobs.metrics import Meter
 from timegrid.operators.tally import Tally
 from timegrid.schemas import (
@@ -130,3 +133,36 @@ def test_a_tally_survives_a_write_that_turns_out_empty(spark, tmp_path):
     tally = Tally(spark.range(10).groupBy("id").count(), F.sum("count").alias("total"))
     tally.rows.where("count > 1").hint("rebalance", "id").write.partitionBy("id").parquet(str(tmp_path / "none"))
     assert tally.result() == {"total": 10}
+
+
+def test_a_tally_is_exact_when_a_stage_is_repeated_for_lost_output(spark):
+    plain, total = Observation(), F.sum("id").alias("total")
+    tally = Tally(spark.range(10, numPartitions=3).observe(plain, total), total)
+    counted = tally.rows.groupBy(F.col("id") % 2).count()
+    # This runs the stage before the shuffle, whose output is then forgotten like that of a lost executor.
+    counted._jdf.queryExecution().executedPlan().execute()
+    spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker().removeOutputsOnExecutor("driver")
+    assert sorted(counted.collect()) == [(0, 5), (1, 5)]
+    assert plain.get == {"total": 90} and tally.result() == {"total": 45}
+
+
+def test_the_audit_agrees_after_a_replaced_row_and_finds_what_differs(spark, store, data, tmp_path):
+    def verdicts():
+        batches = audit_writes(store.table(WRITE_METRICS).read(), read_stamped(history))
+        return values(batches, "batch_id", "records_inserted", "rows_stored", "verdict")
+
+    history = store.table(PRICES)
+    history.append(frame(spark, PRICES, [price("09:00")]))
+    for delivery in (interval(1, {"1": TRADED, "2": TRADED}), interval(2, {"2": TRADED}, fetched_at="10:00:30")):
+        add_file(data.root, INTERVAL_PAYLOADS, [delivery])
+        await_all(live.start_price_ingest(store, data.stream(INTERVAL_PAYLOADS), SETTINGS))
+    assert metrics(store, "batch_id", "records_updated") == [(0, 0), (1, 1)]
+    assert verdicts() == [(0, 2, 2, "agrees"), (1, 0, 0, "agrees")]
+
+    history.append(read_stamped(history).where("item_id = 2"))
+    assert verdicts()[0] == (0, 2, 3, "rows_surplus")
+    history.rewrite(lambda rows: rows.where("item_id = 1"))
+    assert verdicts()[0] == (0, 2, 1, "rows_missing")
+    store.table(WRITE_METRICS).rewrite(lambda rows: rows.where("batch_id = 1"))
+    main(["audit", store.root, "--output", str(tmp_path / "report")])
+    assert values(spark.read.parquet(str(tmp_path / "report")), "batch_id", "verdict") == [(0, "unreported")]

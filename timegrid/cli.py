@@ -13,15 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from timegrid import routines
 from timegrid.analytics.views import sql_views
-from timegrid.analytics.writes import write_summary
+from timegrid.analytics.writes import audit_writes, write_summary
 from timegrid.collectors import COLLECTORS, run_collector
 from timegrid.functions.times import ensure_utc
 from timegrid.jobs import backup
 from timegrid.jobs.bootstrap import set_up
+from timegrid.jobs.history import read_stamped
 from timegrid.plans.by_name import RequestError, run_by_name
 from timegrid.plans.defaults import WORK_FOLDER_SETTING, read_table
 from timegrid.plans.index import all_queries
-from timegrid.schemas import INPUT_TABLES, STORE_TABLES, WRITE_METRICS
+from timegrid.schemas import INPUT_TABLES, PRICES, STORE_TABLES, WRITE_METRICS
 from timegrid.session import build_session
 from timegrid.settings import Settings
 from timegrid.sources.landing import LandingFolder
@@ -30,7 +31,7 @@ from timegrid.sources.tables import DataFolder
 from timegrid.stopping import stop_on_signals
 from timegrid.store import Store
 from timegrid.store.files import Folder
-from timegrid.streaming.deliveries import delivery_counts
+from timegrid.streaming.deliveries import delivery_counts, delivery_shortfalls
 from timegrid.streaming.runner import await_all
 
 INBOX_FORMATS = {"json": LandingFolder, "parquet": DataFolder}
@@ -100,15 +101,24 @@ def _monitor(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _activity(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Sum up the collectors' recent writes, or the feed's recent deliveries, from a store's own summaries."""
+    """Sum up the collectors' recent writes, or the feed's deliveries or shortfalls, from a store's own summaries."""
     store, since = Store(spark, options.store), Settings(fixed_time=options.now).now() - options.hours
     if options.subject == "writes":
         report = write_summary(store.table(WRITE_METRICS).read_range(since), options.minutes)
-    else:
+    elif options.subject == "deliveries":
         report = delivery_counts(store, options.minutes, since)
+    else:
+        report = delivery_shortfalls(store, since, since + options.hours)
     _deliver(report.orderBy(report.columns), options)
 
 
+def _audit(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List the batches whose reported inserts differ from the rows that the history has of them."""
+    store = Store(spark, options.store)
+    batches = audit_writes(store.table(WRITE_METRICS).read(), read_stamped(store.table(PRICES)))
+    _deliver(batches.where("verdict <> 'agrees'").orderBy("recorded_at", "run_id", "batch_id"), options)
+
+
 def _check(spark: SparkSession, options: argparse.Namespace) -> None:
     """Register recent gaps, repair the snapshot and resolve old errors."""
     routines.check_store(Store(spark, options.store), Settings(fixed_time=options.now), timedelta(hours=options.hours))
@@ -237,9 +247,9 @@ def _parser() -> argparse.ArgumentParser:
         streamer.add_argument("--files-per-batch", type=int, help="work off a backlog in batches of this many files")
 
     activity = command(_activity, "store")
-    activity.add_argument("subject", choices=("writes", "deliveries"))
+    activity.add_argument("subject", choices=("writes", "deliveries", "shortfalls"))
     activity.add_argument("--hours", type=_hours, default="24", help="how far back to look")
-    activity.add_argument("--minutes", type=_minutes, default="60", help="the length of a period")
+    activity.add_argument("--minutes", type=_minutes, default="60", help="the period of writes or deliveries")
 
     query, sql = command(_query, "data"), command(_sql, "data")
     query.add_argument("name", choices=all_queries(), metavar="name")
@@ -250,7 +260,7 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("query")
     sql.add_argument("--parameter", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"), help="bind :NAME")
     sql.add_argument("--since", type=_instant, help="start of the range for the time macros, which ends now")
-    for reader in (activity, query, sql):
+    for reader in (activity, command(_audit, "store"), query, sql):
         reader.add_argument("--output", help="write the whole result to this new Parquet folder")
         reader.add_argument("--show", type=int, default=50, metavar="ROWS", help="else print this many rows")
     return parser

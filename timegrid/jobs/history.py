@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import logging
 import math
+from collections.abc import Collection
 from datetime import datetime
 from typing import NamedTuple
 
@@ -72,7 +73,8 @@ def merge_first_writers(
     """Like ``insert_first_writers``, for a source that delivers out of order.
 
     If a row turns out to be earlier than the one its own source stored for the key, it takes that row's place. Only
-    the part that holds the overtaken row is rewritten, and rows of other sources are never replaced.
+    the part that holds the overtaken row is rewritten, and rows of other sources are never replaced. The key keeps the
+    stamp of the batch that added it.
     """
     same_writer = [*PRICES.key, "source"]
     turn = F.struct(*WRITE_ORDER)
@@ -85,7 +87,9 @@ def merge_first_writers(
         stamps = {"is_rival": F.lit(True), "replaced_in": meter.label if meter else F.lit(None)}
         rivals = rows.join(stored.hint("merge"), same_writer, "left_semi").withColumns(stamps)
         both = stored.unionByName(rivals, allowMissingColumns=True)
-        return first_per_key(both, PRICES.key, [*WRITE_ORDER, "is_rival"])
+        added_in = F.max("added_in").alias("key_added_in")
+        firsts = first_per_key(both, PRICES.key, [*WRITE_ORDER, "is_rival"], added_in)
+        return firsts.withColumn("added_in", F.col("key_added_in"))
 
     history.patch(overtaken, amended, footprint.days)
     insert_first_writers(history, rows, footprint, expected_rows, meter)
@@ -106,6 +110,11 @@ def merge_feed(store: Store, feed: DataFrame) -> MergeCounts:
     return counts
 
 
+def read_stamped(history: Table, days: Collection[str] | None = None) -> DataFrame:
+    """Read some or all days with each row's source and the labels of the batches that wrote it."""
+    return history.read_parts(history.version().parts_of(days))
+
+
 def time_range(prices: DataFrame) -> tuple[datetime | None, datetime | None]:
     """Return the least and the greatest ``ts``; both are None without rows."""
     bounds = prices.agg(F.unix_micros(F.min("ts")), F.unix_micros(F.max("ts"))).first()

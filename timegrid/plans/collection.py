@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from timegrid.analytics.backfill import work_list
 from timegrid.analytics.item_versions import daily_volume_against_limit
-from timegrid.analytics.writes import write_summary
+from timegrid.analytics.writes import audit_writes, write_summary
 from timegrid.collectors import run_collector
 from timegrid.functions.numbers import percent
 from timegrid.functions.times import DAY, from_micros, instant, utc_day
 from timegrid.jobs import catalog
 from timegrid.jobs.backfill import plan_backfill, run_backfill
 from timegrid.jobs.bootstrap import set_up
+from timegrid.jobs.history import read_stamped
 from timegrid.jobs.restart import replay_with_overlap
 from timegrid.jobs.state import BACKFILL_COLLECTOR
 from timegrid.plans.defaults import AS_OF, read_table, working_store
@@ -243,6 +244,24 @@ def collector_write_metrics(spark: SparkSession, data_dir: str, *, now: datetime
     return summary.drop("period_start", "batches", "records_per_second")
 
 
+def collector_write_audit(spark: SparkSession, data_dir: str, *, now: datetime = AS_OF) -> DataFrame:
+    """Run live ingest and backfill, and hold the inserts that they reported against the rows that the history has."""
+    store, data = working_store(spark, data_dir, PRICES), DataFolder(spark, data_dir)
+    await_all(start_price_ingest(store, data.stream(INTERVAL_PAYLOADS), Settings(fixed_time=now)))
+    run_backfill(store, data.read(INTERVAL_PAYLOADS), Settings(fixed_time=now))
+    return (
+        audit_writes(store.table(WRITE_METRICS).read(), read_stamped(store.table(PRICES)))
+        .where("records_inserted > 0 OR rows_stored > 0")
+        .groupBy("operation", "verdict")
+        .agg(
+            F.sum("records_inserted").alias("records_inserted"),
+            F.sum("rows_stored").alias("rows_stored"),
+            F.min("oldest_ts").alias("oldest_ts"),
+            F.max("newest_ts").alias("newest_ts"),
+        )
+    )
+
+
 def concurrent_collectors(spark: SparkSession, data_dir: str, *, now: datetime = AS_OF) -> DataFrame:
     """Run live ingest and backfill at the same time on one history, and return it with each row's writer.
 
@@ -256,6 +275,4 @@ def concurrent_collectors(spark: SparkSession, data_dir: str, *, now: datetime =
         lambda: await_all(start_price_ingest(store, data.stream(INTERVAL_PAYLOADS), settings)),
         lambda: run_backfill(store, data.read(INTERVAL_PAYLOADS), settings, plan),
     )
-    history = store.table(PRICES)
-    with_provenance = history.read_parts(history.version().parts)
-    return with_provenance.selectExpr(*PRICES.columns, "coalesce(source, 'stored') AS written_by")
+    return read_stamped(store.table(PRICES)).selectExpr(*PRICES.columns, "coalesce(source, 'stored') AS written_by")

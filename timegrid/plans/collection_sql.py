@@ -283,6 +283,16 @@ FROM ({" UNION ALL ".join(_WRITE_REPORTS)})
 WHERE responses > 0 OR items_processed > 0
 """
 
+COLLECTOR_WRITE_AUDIT = f"""
+WITH {INTERVAL_PARSING}, {_LIVE_RECORDS},
+after_live AS ({_LIVE_HISTORY})
+SELECT operation, 'agrees' AS verdict, count(*) AS records_inserted, count(*) AS rows_stored, min(ts) AS oldest_ts,
+       max(ts) AS newest_ts
+FROM (SELECT 'price_ingest' AS operation, ts FROM {_first_writers("live_records", "prices")}
+      UNION ALL SELECT 'backfill', ts FROM ({_backfilled("after_live", 6)}))
+GROUP BY operation
+"""
+
 _ITEM_VERSIONS = f"""
 left_by_documents AS (
     SELECT item_id, 1 AS turn, fetched_at AS valid_from, payload_id, {_ATTRIBUTES} FROM named_entries

@@ -41,6 +41,15 @@ def stream_daily_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_interval_counts(spark, data_dir, width=DAY)
 
 
+def stream_delivery_shortfalls(
+    spark: SparkSession, data_dir: str, *, start: datetime | None = None, now: datetime = AS_OF
+) -> DataFrame:
+    """Every stretch in which under half of the usual records came in time, and whether they came late or never."""
+    store = working_store(spark, data_dir)
+    await_all(deliveries.start_interval_counts(store, DataFolder(spark, data_dir).stream(PRICE_FEED)))
+    return deliveries.delivery_shortfalls(store, reporting_grid(now, start).start, now)
+
+
 def stream_skipped_intervals(
     spark: SparkSession, data_dir: str, *, start: datetime | None = None, now: datetime = AS_OF
 ) -> DataFrame:

@@ -35,6 +35,24 @@ GROUP BY window_start
 EXACT_INTERVAL_COUNTS = _EXACT_DELIVERIES.format(width="5 MINUTE")
 EXACT_DAILY_DELIVERIES = _EXACT_DELIVERIES.format(width="1 DAY")
 
+STREAM_DELIVERY_SHORTFALLS = f"""
+WITH {GRID}, counts AS ({EXACT_INTERVAL_COUNTS}),
+judged AS (
+    SELECT slot, median(record_count) AS usual
+    FROM grid JOIN counts ON window_start BETWEEN slot - INTERVAL 7 DAY AND slot - INTERVAL 1 DAY
+         AND epoch_us(window_start) % 86400000000 = epoch_us(slot) % 86400000000
+    WHERE record_count > 0 AND slot + INTERVAL 20 MINUTE <= {NOW} GROUP BY slot HAVING count(*) >= 3),
+short AS (
+    SELECT slot, usual, coalesce(record_count, 0) AS punctual, coalesce(late_records, 0) AS late,
+           slot - row_number() OVER (ORDER BY slot) * INTERVAL 5 MINUTE AS run
+    FROM judged LEFT JOIN counts ON window_start = slot WHERE 2 * coalesce(record_count, 0) < usual)
+SELECT min(slot) AS shortfall_start, max(slot) + INTERVAL 5 MINUTE AS shortfall_end, count(*) AS windows,
+       count(*) FILTER (punctual = 0) AS empty_windows, sum(usual) AS usual_records,
+       sum(punctual)::BIGINT AS record_count, sum(late)::BIGINT AS late_records,
+       if(2 * sum(punctual + late) >= sum(usual), 'delayed', 'lost') AS outcome
+FROM short GROUP BY run
+"""
+
 STREAM_SKIPPED_INTERVALS = f"""
 WITH {GRID}
 SELECT slot AS slot_ts, min(received_at) AS first_received_at, count(DISTINCT item_id) AS late_items

@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from timegrid.analytics.requests import PATIENCE
+from timegrid.analytics.shortfalls import ShortfallRule, find_shortfalls
 from timegrid.analytics.sketches import item_sketch
 from timegrid.functions.times import SLOT, elapsed, start_of, time_bucket
+from timegrid.operators.grid import Grid
 from timegrid.operators.keyed import last_per_key
 from timegrid.schemas import INTERVAL_COUNTS
 from timegrid.session import cached
@@ -83,6 +85,18 @@ def delivery_counts(store: Store, width: timedelta = SLOT, since: datetime | Non
     return merged.withColumn("unique_items", F.hll_sketch_estimate("items")).drop("items")
 
 
+def delivery_shortfalls(
+    store: Store, since: datetime, now: datetime, rule: ShortfallRule = ShortfallRule(), patience: timedelta = PATIENCE
+) -> DataFrame:
+    """The runs of five-minute windows with far fewer punctual records than usual, from the one that holds ``since``.
+
+    A window is judged once the ``patience`` for it has run out. Only the days that the rule needs are opened.
+    """
+    grid = Grid(start_of(since, SLOT), now - patience - SLOT)
+    summaries = store.table(INTERVAL_COUNTS).read_range(rule.with_days_before(grid).start, grid.end)
+    return find_shortfalls(summaries, grid, rule)
+
+
 def _with_batch(stored: DataFrame, added: DataFrame, stream: str) -> DataFrame:
     by_stream = merge_summaries(stored.unionByName(added), "window_start", "counted_by")
     return last_per_key(by_stream.withColumn("is_own", F.col("counted_by") == stream), ["window_start"], ["is_own"])
