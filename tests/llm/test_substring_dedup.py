@@ -65,11 +65,12 @@ def test_the_rest_of_a_text_keeps_its_white_space(spark):
     assert [row.text for row in rows] == ["a b c", " x\n\ny é ", "z ", texts[3], None]
 
 
-def test_the_merged_sketches_lose_no_repeat_and_stop_most_single_keys(spark):
+@pytest.mark.parametrize("shards", [5, 2000], ids=["long pieces", "pieces of a few keys"])
+def test_the_merged_sketches_lose_no_repeat_and_stop_most_single_keys(spark, shards):
     keys = np.random.default_rng(1).integers(0, 2**64, 30_000, np.uint64)
     shared, inner, sketch = keys[:500], keys[500:600], CountMin()
     blocks = [np.sort(keys[:15_000]), np.sort(np.append(keys[15_000:], shared))]
-    pieces = [sketch.of_partition(number, own, np.isin(own, inner), 5) for number, own in enumerate(blocks)]
+    pieces = [sketch.of_partition(number, own, np.isin(own, inner), shards) for number, own in enumerate(blocks)]
     answers, passed = sketch.merged(spark.createDataFrame(pa.concat_tables(pieces))).toArrow(), Counter()
     for number, own in enumerate(blocks):
         passed.update(own[places_that_may_repeat(answers.filter(pc.field("block") == number))].tolist())

@@ -12,9 +12,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from timegrid.llm.hashing import hash_together, list_column
+from timegrid.llm.hashing import hash_together, list_column, starts_of
 from timegrid.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -57,16 +58,29 @@ class CountMin:
             cells, counters = _scaled_to(hash_together([addresses], row), width), np.zeros(width, np.uint32)
             np.add.at(counters, cells, counts)
             may_repeat &= counters[cells] > 1
-        by_piece = np.split(may_repeat, np.cumsum(lists.value_lengths())[:-1])
-        bits = pa.array((np.packbits(own).tobytes() for own in by_piece), pa.binary())
+        bits = _packed(may_repeat, lists.value_lengths().to_numpy())
         return pieces.select(["block", "first_place"]).append_column("bits", bits)
 
 
 def places_that_may_repeat(answers: pa.Table) -> np.ndarray:
     """From the answers for one partition, the places among its keys of those with an estimate of two or more."""
-    pieces = zip(answers["first_place"].to_pylist(), answers["bits"].to_pylist(), strict=True)
-    places = (first + np.flatnonzero(np.unpackbits(np.frombuffer(bits, np.uint8))) for first, bits in pieces)
-    return np.concatenate([np.empty(0, np.int64), *places])
+    bits = answers["bits"].combine_chunks()
+    flagged = np.flatnonzero(np.unpackbits(np.frombuffer(b"".join(bits.to_numpy(zero_copy_only=False)), np.uint8)))
+    return _moved(flagged, 8 * starts_of(pc.binary_length(bits).to_numpy()), answers["first_place"].to_numpy())
+
+
+def _packed(flags: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Pack each run of ``sizes`` flags into whole bytes. Runs shrink as a corpus grows, so all are packed at once."""
+    offsets = np.append(0, np.cumsum(-(-sizes // 8)))
+    padded = np.zeros(8 * offsets[-1], bool)
+    padded[_moved(np.flatnonzero(flags), starts_of(sizes), 8 * offsets[:-1])] = True
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(np.packbits(padded))]
+    return pa.Array.from_buffers(pa.binary(), len(sizes), buffers)
+
+
+def _moved(places: np.ndarray, starts: np.ndarray, new_starts: np.ndarray) -> np.ndarray:
+    """Where places in consecutive runs end up when the runs begin at ``new_starts`` instead."""
+    return places + (new_starts - starts)[np.searchsorted(starts, places, side="right") - 1]
 
 
 def _scaled_to(hashes: np.ndarray, size: int) -> np.ndarray:
