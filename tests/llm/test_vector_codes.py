@@ -84,6 +84,15 @@ def test_repeated_rows_and_null_ids_decode_to_their_vectors(spark):
         encode_vectors(table(spark, vec_id=[1], embedding=[[1e30, 0.0]]), codebooks).collect()
 
 
+@pytest.mark.parametrize("usable", [[[1.0, 2.0], [3.0, 4.0]], []])
+def test_a_vector_without_a_code_decodes_to_null(spark, usable):
+    rows = table(spark, vec_id=range(len(usable) + 2), embedding=[[np.nan, 1.0], *usable, None])
+    codebooks = train_codebooks(rows, parts=2, rounds=0, scale=1)
+    every_row = rows.join(encode_vectors(rows, codebooks), "vec_id", "left").coalesce(1)
+    decoded = [vector for _, vector in sorted(every_row.select("vec_id", codebooks.decoded("code")).collect())]
+    assert decoded == [None, *(np.array(usable) + 0.5).tolist(), None]
+
+
 def test_empty_table(spark):
     nothing = table(spark, vec_id=[1], embedding=[[1.0] * 4]).limit(0)
     assert encode_vectors(nothing, train_codebooks(nothing)).collect() == []

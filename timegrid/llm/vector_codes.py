@@ -14,6 +14,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,13 +56,14 @@ class Codebooks:
         return hashlib.sha256(",".join(map(str, self.entries.ravel().tolist())).encode()).hexdigest()
 
     def decoded(self, code: Column | str) -> Column:
-        """The vector that a code stands for."""
+        """The vector that a code stands for; null for a null code, such as an outer join gives an unusable vector."""
 
         @F.arrow_udf("array<double>")
         def decode(codes: pa.Array) -> pa.Array:
-            numbers = np.frombuffer(b"".join(codes.to_pylist()), np.uint8).reshape(len(codes), -1)
-            parts = self.entries[np.arange(len(self.entries)), numbers]
-            return list_column((parts.reshape(len(codes), -1) + 0.5) / self.scale)
+            numbers = np.frombuffer(b"".join(codes.drop_null().to_pylist()), np.uint8).reshape(-1, len(self.entries))
+            components = self.entries[np.arange(len(self.entries)), numbers].ravel()
+            has_code = codes.is_valid().to_numpy(zero_copy_only=False)
+            return pc.if_else(has_code, list_column((components + 0.5) / self.scale, has_code * self.length), None)
 
         return decode(code)
 
