@@ -5,10 +5,12 @@ from collections import Counter, defaultdict
 from itertools import groupby
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, keeps_extras, language, plain_words, table
 from timegrid.llm import maxent
+from timegrid.llm.hashing import STEP, hash_together
 from timegrid.llm.kneser_ney import FALLBACK_DISCOUNTS, log_perplexities, train_kneser_ney
 from timegrid.llm.maxent import score_documents, train_maxent
 from timegrid.llm.quality import classify_quality, drop_low_quality
@@ -45,6 +47,56 @@ def textbook_kneser_ney(texts, order):
     return lambda text: -np.mean([math.log10(chance(gram)) for gram in ngrams(text)])
 
 
+def token_by_token_maxent(batches, fanout, hash_bits):
+    """The log10 probability of a text under a model that is trained with dictionaries, one prediction at a time."""
+
+    def tokens_of(text):
+        return maxent._tokens(pa.array([text], pa.string())).hashes.view(np.int64).tolist()
+
+    counts = Counter(token for batch in batches for text in batch for token in tokens_of(text))
+    frequent = sorted(counts, key=lambda token: (-counts[token], token))[: fanout**2 // 2]
+
+    def group_of(token):
+        endings = fanout**2 - len(frequent)
+        return frequent.index(token) if token in frequent else len(frequent) + token % 1024 % endings
+
+    masses = [0.0] * len(frequent) + [0.5] * (fanout**2 - len(frequent))
+    for token, count in counts.items():
+        masses[group_of(token)] += count + 0.5
+    groups = sorted(range(fanout**2), key=lambda group: -masses[group])
+    by_class = np.array([masses[group] for group in groups]).reshape(fanout, fanout)
+    weights, evidence = defaultdict(lambda: np.zeros(fanout)), defaultdict(lambda: np.full(fanout, 3.0))
+
+    def predictions(text):
+        tokens, units = [maxent._START] * 3, [maxent._START] * 3
+        for token in tokens_of(text):
+            contexts = ([tokens[-1]], [tokens[-1], tokens[-2]], [units[-2]], [units[-3]])
+            features = [hash_together(np.array(own)[:, None], seed).item() for seed, own in enumerate(contexts, 1)]
+            tokens.append(token)
+            units.append(groups.index(group_of(token)))
+            kind, member = divmod(units[-1], fanout)
+            for softmax, prior, truth in ((0, by_class.sum(axis=1), kind), (kind + 1, by_class[kind], member)):
+                rows = [(feature + softmax * int(STEP)) % 2**64 >> (64 - hash_bits) for feature in features]
+                odds = prior * np.exp(sum(weights[row] for row in rows))
+                yield rows, odds / odds.sum(), truth
+
+    for batch in batches:
+        observed, expected = defaultdict(lambda: np.zeros(fanout)), defaultdict(lambda: np.zeros(fanout))
+        for rows, chances, truth in (prediction for text in batch for prediction in predictions(text)):
+            for row in rows:
+                observed[row][truth] += 1
+                expected[row] += chances
+        for row, seen in observed.items():
+            weights[row] += np.log((seen + evidence[row]) / (expected[row] + evidence[row])) / 2
+            evidence[row] += np.minimum(seen, expected[row]) / 4
+
+    def score(text):
+        within_units = sum(math.log10((counts[token] + 0.5) / masses[group_of(token)]) for token in tokens_of(text))
+        return within_units + sum(math.log10(chances[truth]) for _, chances, truth in predictions(text))
+
+    return score
+
+
 @pytest.mark.parametrize(("order", "slot_bits"), [(1, 12), (3, 4)])
 def test_kneser_ney_joins_give_the_textbook_perplexities(spark, order, slot_bits):
     speak = language("abcd")
@@ -112,6 +164,18 @@ def test_maxent_counts_exactly_and_learns_from_context(spark):
     assert model.softmax.masses.sum() == counts.total() + 0.5 * (len(counts) + 128)
 
 
+def test_maxent_scores_equal_those_of_training_token_by_token(spark):
+    speak = language("abc")
+    training = [*(" ".join(speak(30)) for _ in range(40)), None, "one", "one"]
+    docs = documents(spark, training, [*range(41), 7, 7], step=["extra"] * 43)
+    keyed = docs.select(row_key(), "text").collect()
+    expected = token_by_token_maxent([[text for key, text in keyed if key % 3 == step] for step in range(3)], 4, 8)
+
+    texts = [*training[:3], *(" ".join(speak(30)) for _ in range(5)), *ODD_TEXTS]
+    found = by_id(score_documents(documents(spark, texts), train_maxent(docs, fanout=4, hash_bits=8, steps=3)))
+    assert [found[number].score for number in range(len(texts))] == pytest.approx(list(map(expected, texts)), rel=1e-5)
+
+
 def test_maxent_is_the_same_when_its_sums_meet_in_a_deeper_tree(spark, monkeypatch):
     speak = language("abc")
     docs = documents(spark, [" ".join(speak(40)) for _ in range(60)]).repartition(5)
