@@ -19,6 +19,7 @@ from timegrid.functions.times import ensure_utc
 from timegrid.jobs import backup
 from timegrid.jobs.bootstrap import set_up
 from timegrid.jobs.history import read_stamped
+from timegrid.jobs.receipts import RetryRule, retry_list
 from timegrid.plans.by_name import RequestError, run_by_name
 from timegrid.plans.defaults import WORK_FOLDER_SETTING, read_table
 from timegrid.plans.index import all_queries
@@ -80,6 +81,7 @@ def _collect(spark: SparkSession, options: argparse.Namespace) -> None:
         backfill_months=options.months,
         backfill_step=options.step,
         backfill_pause_at=options.pause_at,
+        backfill_catch_up=options.catch_up,
         keep_item_versions=options.keep_versions,
         strict_time_zones=not options.lenient_time_zones,
         fixed_time=options.now,
@@ -119,6 +121,13 @@ def _audit(spark: SparkSession, options: argparse.Namespace) -> None:
     _deliver(batches.where("verdict <> 'agrees'").orderBy("recorded_at", "run_id", "batch_id"), options)
 
 
+def _retries(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List the backfill requests that have only unusable responses, and when to make each again."""
+    settings = Settings(backfill_months=options.months, fixed_time=options.now)
+    requests = retry_list(Store(spark, options.store), settings, RetryRule(max_attempts=options.max_attempts))
+    _deliver(requests.orderBy("state", "retry_at", "collector_name", "requested_ts"), options)
+
+
 def _check(spark: SparkSession, options: argparse.Namespace) -> None:
     """Register recent gaps, repair the snapshot and resolve old errors."""
     routines.check_store(Store(spark, options.store), Settings(fixed_time=options.now), timedelta(hours=options.hours))
@@ -232,13 +241,17 @@ def _parser() -> argparse.ArgumentParser:
     collect = command(_collect, "store", "inbox")
     collect.add_argument("type", choices=COLLECTORS)
     collect.add_argument("--format", choices=INBOX_FORMATS, default="json", help="how the inbox holds the responses")
-    collect.add_argument("--months", type=int, default=Settings.backfill_months, help="how far to backfill")
     collect.add_argument(
         "--step-days", dest="step", type=_days, default=Settings.backfill_step, help="how much to backfill at once"
     )
     collect.add_argument("--pause-at", type=_instant, help="backfill nothing before this ISO time for now")
+    collect.add_argument("--catch-up", action="store_true", help="also load backfill responses that land late")
     collect.add_argument("--keep-versions", action="store_true", help="record every version of each catalogue item")
     collect.add_argument("--lenient-time-zones", action="store_true", help="take times without a zone as UTC")
+    retries = command(_retries, "store")
+    retries.add_argument("--max-attempts", type=int, default=RetryRule.max_attempts, help="then a request is given up")
+    for planner in (collect, retries):
+        planner.add_argument("--months", type=int, default=Settings.backfill_months, help="how far to backfill")
     monitor = command(_monitor, "store", "data")
     monitor.add_argument("subject", choices=routines.MONITORS)
     for streamer in (collect, monitor):
@@ -260,7 +273,7 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("query")
     sql.add_argument("--parameter", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"), help="bind :NAME")
     sql.add_argument("--since", type=_instant, help="start of the range for the time macros, which ends now")
-    for reader in (activity, command(_audit, "store"), query, sql):
+    for reader in (activity, command(_audit, "store"), retries, query, sql):
         reader.add_argument("--output", help="write the whole result to this new Parquet folder")
         reader.add_argument("--show", type=int, default=50, metavar="ROWS", help="else print this many rows")
     return parser

@@ -2,7 +2,7 @@
 
 * ``metadata`` refreshes the item catalogue.
 * ``realtime`` streams live responses into the history and the snapshot.
-* ``backfill`` loads the history behind the oldest stored row.
+* ``backfill`` loads the history behind the oldest stored row, and if asked to, the responses that land late.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from timegrid.jobs.state import BACKFILL_COLLECTOR, METADATA_COLLECTOR, REALTIME
 from timegrid.schemas import CATALOG_PAYLOADS, INTERVAL_PAYLOADS, LATEST_PAYLOADS, STORE_TABLES, TableSpec
 from timegrid.settings import Settings
 from timegrid.store import Store
+from timegrid.streaming.catch_up import start_catch_up
 from timegrid.streaming.live import start_catalog_refresh, start_price_ingest, start_snapshot_refresh
 from timegrid.streaming.runner import await_all
 
@@ -49,9 +50,9 @@ def run_collector(
 ) -> None:
     """Run the collector of type ``kind`` from where it last stopped, setting up the store first if need be.
 
-    Without ``every`` it works off what has arrived and returns. With it, 'realtime' and 'metadata' keep looking for
-    new responses at that interval. Once ``stop`` is set, a collector finishes the batch or step under way, saves its
-    state as stopped and returns. A failure is counted in the collector's state and raised again.
+    Without ``every`` it works off what has arrived and returns. With it, 'realtime', 'metadata' and a 'backfill' that
+    catches up keep looking for new responses at that interval. Once ``stop`` is set, a collector finishes the batch or
+    step under way, saves its state as stopped and returns. A failure is counted in its state and raised again.
     """
     if kind not in COLLECTORS:
         raise ValueError(f"Unknown collector type {kind!r}; choose from {', '.join(COLLECTORS)}.")
@@ -86,9 +87,15 @@ def _collect_realtime(shift: Shift) -> None:
 
 
 def _collect_backfill(shift: Shift) -> None:
-    store, inbox, settings, _, stop = shift
+    store, inbox, settings, every, stop = shift
     plan = plan_backfill(store, settings)
     run_backfill(store, inbox.read_requested(plan.grid.start, plan.grid.end), settings, plan, stop)
+    if settings.backfill_catch_up and not (stop and stop.is_set()):
+        if every:
+            note_success(store, BACKFILL_COLLECTOR, "running", settings.now())
+        await_all(start_catch_up(store, inbox.stream(INTERVAL_PAYLOADS), settings, every), stop=stop)
+        if every:
+            note_success(store, BACKFILL_COLLECTOR, "stopped", settings.now())
 
 
 # Each collector type with the name of its state row and its work.

@@ -20,6 +20,7 @@ from timegrid.jobs import catalog
 from timegrid.jobs.backfill import plan_backfill, run_backfill
 from timegrid.jobs.bootstrap import set_up
 from timegrid.jobs.history import read_stamped
+from timegrid.jobs.receipts import retry_outcomes
 from timegrid.jobs.restart import replay_with_overlap
 from timegrid.jobs.state import BACKFILL_COLLECTOR
 from timegrid.plans.defaults import AS_OF, read_table, working_store
@@ -39,6 +40,7 @@ from timegrid.session import run_together
 from timegrid.settings import Settings
 from timegrid.sources.tables import DataFolder, literal_rows
 from timegrid.store import Store
+from timegrid.streaming.catch_up import start_catch_up
 from timegrid.streaming.live import start_price_ingest, start_snapshot_refresh
 from timegrid.streaming.runner import await_all
 
@@ -185,6 +187,28 @@ def backfill_step_metrics(
     return metrics.drop("recorded_at", "collector_name", "operation", "run_id", "write_ms", "total_ms")
 
 
+def backfill_late_responses(
+    spark: SparkSession, data_dir: str, *, now: datetime = AS_OF, lookback: timedelta = 5 * DAY
+) -> DataFrame:
+    """Backfill from the responses that were there five days ago, catch up on the later ones, and return their rows."""
+    store, data = working_store(spark, data_dir, PRICES), DataFolder(spark, data_dir)
+    settings = Settings(backfill_catch_up=True, fixed_time=now)
+    in_time = data.read(INTERVAL_PAYLOADS).where(F.col("fetched_at") <= instant(now - lookback))
+    run_id = run_backfill(store, in_time, settings).progress.run_id
+    await_all(start_catch_up(store, data.stream(INTERVAL_PAYLOADS), settings))
+    return read_stamped(store.table(PRICES)).where(~F.col("added_in").startswith(f"{run_id}/")).select(*PRICES.columns)
+
+
+def backfill_retry_outcomes(
+    spark: SparkSession, data_dir: str, *, now: datetime = AS_OF, months: int = Settings.backfill_months
+) -> DataFrame:
+    """Run the backfill, and say of each request that failed whether it was answered, or else when to retry it."""
+    store = working_store(spark, data_dir, PRICES)
+    settings = Settings(backfill_months=months, backfill_catch_up=True, fixed_time=now)
+    run_backfill(store, read_table(spark, data_dir, INTERVAL_PAYLOADS), settings)
+    return retry_outcomes(store, settings)
+
+
 def catalog_refresh(spark: SparkSession, data_dir: str, *, now: datetime = AS_OF) -> DataFrame:
     """Apply the catalogue responses, and return the catalogue."""
     store = working_store(spark, data_dir, ITEM_CATALOG)

@@ -1,7 +1,7 @@
 """What the collectors leave in the store, in DuckDB SQL."""
 
 from timegrid.plans import fleet_sql
-from timegrid.plans.documents_sql import CATALOG_PARSING, INTERVAL_PARSING, LATEST_PARSING
+from timegrid.plans.documents_sql import CATALOG_PARSING, INTERVAL_PARSING, INTERVAL_PAYLOAD_OUTCOMES, LATEST_PARSING
 from timegrid.plans.shared_sql import NOW, PRICE_VALUES, VOLUME, minutes, rounded_minutes
 from timegrid.schemas import ITEM_ATTRIBUTES
 
@@ -109,6 +109,26 @@ FROM tallied
 
 HISTORICAL_BACKFILL = f"WITH {INTERVAL_PARSING} {_backfilled('prices', 6)}"
 
+BACKFILL_LATE_RESPONSES = f"FROM ({HISTORICAL_BACKFILL}) WHERE inserted_at > {NOW} - INTERVAL 5 DAY"
+
+BACKFILL_RETRY_OUTCOMES = f"""
+WITH planned_attempts AS (
+    SELECT DISTINCT payload_id, collector_name, requested_ts, fetched_at, outcome NOT IN ('ok', 'empty') AS failed,
+           outcome
+    FROM interval_payloads JOIN ({INTERVAL_PAYLOAD_OUTCOMES}) USING (payload_id, mode)
+    WHERE mode = 'backfill' AND requested_ts IN (SELECT slot_ts FROM ({fleet_sql.BACKFILL_PLAN}))),
+requests AS (
+    SELECT collector_name, requested_ts, count(*) AS attempts, count(*) FILTER (failed) AS failures,
+           max(fetched_at) AS last_fetched_at,
+           last(outcome ORDER BY fetched_at, payload_id) FILTER (failed) AS last_fault
+    FROM planned_attempts GROUP BY ALL)
+SELECT *, CASE WHEN failures = attempts AND attempts < 8
+               THEN last_fetched_at + to_minutes(least(pow(2, attempts - 1), 60)::INTEGER) END AS retry_at,
+       CASE WHEN failures < attempts THEN 'answered' WHEN retry_at IS NULL THEN 'given_up'
+            WHEN retry_at <= {NOW} THEN 'due' ELSE 'waiting' END AS state
+FROM requests WHERE failures > 0
+"""
+
 BACKFILL_EXTENSION_RESTART = f"""
 WITH {INTERVAL_PARSING},
 after_first AS (FROM prices UNION ALL {_backfilled("prices", 3)}),

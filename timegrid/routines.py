@@ -11,6 +11,7 @@ from timegrid.functions.times import END_OF_TIME, SLOT, start_of
 from timegrid.jobs import errors, gaps, history, maintenance, snapshot, summaries
 from timegrid.operators.grid import Grid
 from timegrid.schemas import (
+    BACKFILL_RECEIPTS,
     COLLECTION_ERRORS,
     COLLECTOR_EVENTS,
     INTERVAL_COUNTS,
@@ -27,7 +28,7 @@ from timegrid.streaming import feed as feed_streams
 from timegrid.streaming.deliveries import start_interval_counts
 
 # The history, and the tables that only say how its rows arrived.
-EXPIRING_TABLES = (PRICES, INTERVAL_COUNTS, WRITE_METRICS)
+EXPIRING_TABLES = (PRICES, INTERVAL_COUNTS, WRITE_METRICS, BACKFILL_RECEIPTS)
 
 
 def load_feed(store: Store, data: DataFolder, settings: Settings) -> None:

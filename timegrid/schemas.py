@@ -224,6 +224,14 @@ BACKFILL_RUNS = replace(
     BACKFILL_PROGRESS, columns={**BACKFILL_PROGRESS.columns, "items_processed": "bigint", "api_calls_made": "bigint"}
 )
 
+# One row per backfill response that has been applied; ``fault`` is null if it was usable.
+BACKFILL_RECEIPTS = TableSpec(
+    "backfill_receipts",
+    {**_REQUEST, "requested_ts": "timestamp", "fetched_at": "timestamp", "fault": "string"},
+    key=("payload_id",),
+    split_by="requested_ts",
+)
+
 DATA_GAPS = TableSpec(
     "data_gaps",
     {
@@ -321,6 +329,7 @@ STORE_TABLES = (
     ITEM_CATALOG,
     COLLECTOR_STATE,
     BACKFILL_RUNS,
+    BACKFILL_RECEIPTS,
     DATA_GAPS,
     COLLECTION_ERRORS,
     COLLECTION_METRICS,

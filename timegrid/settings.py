@@ -18,6 +18,7 @@ class Settings:
         backfill_overlap: A history that starts within this distance of the target is complete.
         backfill_step: How much of the calendar the backfill stores at once, and so the most that a stop waits for.
         backfill_pause_at: The backfill loads nothing before this time, and ends as paused if that leaves work.
+        backfill_catch_up: Have the backfill keep receipts of its responses, and load those that land after it passed.
         keep_item_versions: Have catalogue refreshes record every version of every item.
         strict_time_zones: Refuse a document whose time has no zone, instead of taking it as UTC.
         fixed_time: Stops the clock at this instant, which makes a run repeatable.
@@ -28,6 +29,7 @@ class Settings:
     backfill_overlap: timedelta = timedelta(minutes=10)
     backfill_step: timedelta = timedelta(days=60)
     backfill_pause_at: datetime | None = None
+    backfill_catch_up: bool = False
     keep_item_versions: bool = False
     strict_time_zones: bool = True
     fixed_time: datetime | None = None
