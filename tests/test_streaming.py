@@ -1,6 +1,7 @@
 """Streams end up with the batch result however their input is ordered and cut, and whenever they are interrupted."""
 
 import itertools
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -32,7 +33,7 @@ from timegrid.schemas import (
 from timegrid.settings import Settings
 from timegrid.sources.tables import DataFolder
 from timegrid.store import Store
-from timegrid.streaming import deliveries, errors, feed, live, runner
+from timegrid.streaming import deliveries, errors, feed, live, runner, windows
 from timegrid.streaming.runner import await_all
 
 SETTINGS = Settings(fixed_time=AS_OF)
@@ -51,7 +52,7 @@ def crash_in_second_batch(monkeypatch):
 
         return runner.start_stream(store, name, rows, apply_and_crash, *arguments)
 
-    for module in (deliveries, errors, feed, live):
+    for module in (errors, feed, live, windows):
         monkeypatch.setattr(module, "start_stream", start_stream)
 
 
@@ -112,6 +113,26 @@ def test_error_intake(rough_delivery):
     assert_equals_statement(store.table(COLLECTION_ERRORS).read(), data_dir, "SELECT error_id FROM collection_errors")
 
 
+def test_error_counts_keep_no_state_and_split_a_table_that_was_stored_whole(spark, store, tmp_path):
+    spec, data = errors.HOURLY_ERROR_COUNTS, DataFolder(spark, str(tmp_path))
+    table, ids = store.table(spec), itertools.count()
+
+    def days_written_by(*times):
+        before = set(table.version().parts)
+        add_file(tmp_path, COLLECTION_ERRORS, [{"error_id": next(ids), "error_timestamp": time} for time in times])
+        streams = errors.start_error_intake(store, data.stream(COLLECTION_ERRORS))
+        await_all(*streams)
+        assert all(stream.lastProgress["stateOperators"] == [] for stream in streams)
+        return {part.day for part in set(table.version().parts) - before}
+
+    counted = [{"error_category": "UNKNOWN", "error_hour": at(hour), "error_count": 1} for hour in ("2024-01-01", "10")]
+    store.table(replace(spec, split_by=None, provenance={})).append(frame(spark, spec, counted))
+    assert days_written_by(at("10:30"), None) == {"2024-01-01", "2024-01-15"}
+    assert days_written_by(at("10:20")) == {"2024-01-15"}
+    found = values(table.read(), "error_hour", "error_count", "last_occurrence")
+    assert found == [(at("2024-01-01"), 1, None), (at("10:00"), 2, at("10:30"))]
+
+
 @pytest.mark.usefixtures("many_partitions")
 def test_error_state(rough_delivery):
     store, data_dir = rough_delivery(

@@ -1,14 +1,13 @@
 """Live counts of the feed's deliveries per five-minute window, and per hour or day from the same summaries.
 
-A record may be weeks late and still has to be counted, so no watermark could close a window. The stream therefore keeps
-no state at all. Each batch is reduced to counts and a sketch of items per window, and these are merged into a table
-that is split by day. A punctual batch rewrites the at most 288 rows of one day, however long the stream has run, and
-retention can drop old days like those of any other table.
+A record may be weeks late and still has to be counted. Each batch is reduced to counts and a sketch of items per
+window, which ``start_window_summaries`` merges into a table; a punctual batch rewrites the at most 288 rows of one day.
 """
 
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,11 +18,9 @@ from timegrid.analytics.shortfalls import ShortfallRule, find_shortfalls
 from timegrid.analytics.sketches import item_sketch
 from timegrid.functions.times import SLOT, elapsed, start_of, time_bucket
 from timegrid.operators.grid import Grid
-from timegrid.operators.keyed import last_per_key
 from timegrid.schemas import INTERVAL_COUNTS
-from timegrid.session import cached
-from timegrid.store import MicroBatch, Store
-from timegrid.streaming.runner import start_stream
+from timegrid.store import Store
+from timegrid.streaming.windows import start_window_summaries
 
 
 def summarise_deliveries(feed: DataFrame, patience: timedelta = PATIENCE) -> DataFrame:
@@ -56,19 +53,9 @@ def merge_summaries(summaries: DataFrame, *key: Column | str) -> DataFrame:
 def start_interval_counts(
     store: Store, feed: DataFrame, patience: timedelta = PATIENCE, every: timedelta | None = None
 ) -> StreamingQuery:
-    """Keep the table from which ``delivery_counts`` reads. The table recognises a replayed batch and skips it.
-
-    A stream without a checkpoint, as in a restored store, reads the feed from its start. So it counts each window that
-    it meets afresh, and leaves the others as an earlier stream counted them.
-    """
-    table = store.table(INTERVAL_COUNTS)
-
-    def apply(rows: DataFrame, batch: MicroBatch) -> None:
-        with cached(summarise_deliveries(rows, patience).withColumn("counted_by", F.lit(batch.stream))) as added:
-            if days := table.days_of(added):
-                table.rewrite(lambda stored: _with_batch(stored, added, batch.stream), days, batch)
-
-    return start_stream(store, INTERVAL_COUNTS.name, feed.select("ts", "item_id", "received_at"), apply, every)
+    """Keep the table from which ``delivery_counts`` reads; neither a replay nor a restore counts a delivery twice."""
+    needed, summarise = feed.select("ts", "item_id", "received_at"), partial(summarise_deliveries, patience=patience)
+    return start_window_summaries(store, INTERVAL_COUNTS, needed, summarise, merge_summaries, every)
 
 
 def delivery_counts(store: Store, width: timedelta = SLOT, since: datetime | None = None) -> DataFrame:
@@ -95,8 +82,3 @@ def delivery_shortfalls(
     grid = Grid(start_of(since, SLOT), now - patience - SLOT)
     summaries = store.table(INTERVAL_COUNTS).read_range(rule.with_days_before(grid).start, grid.end)
     return find_shortfalls(summaries, grid, rule)
-
-
-def _with_batch(stored: DataFrame, added: DataFrame, stream: str) -> DataFrame:
-    by_stream = merge_summaries(stored.unionByName(added), "window_start", "counted_by")
-    return last_per_key(by_stream.withColumn("is_own", F.col("counted_by") == stream), ["window_start"], ["is_own"])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import replace
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,6 +18,7 @@ from timegrid.operators.scans import with_carried_value
 from timegrid.schemas import COLLECTION_ERRORS, COLLECTOR_STATE, TableSpec
 from timegrid.store import Footprint, MicroBatch, Store
 from timegrid.streaming.runner import start_stream
+from timegrid.streaming.windows import start_window_summaries
 
 HOURLY_ERROR_COUNTS = TableSpec(
     "hourly_error_counts",
@@ -29,6 +30,8 @@ HOURLY_ERROR_COUNTS = TableSpec(
         "last_occurrence": "timestamp",
     },
     key=("error_category", "error_hour"),
+    split_by="error_hour",
+    provenance={"counted_by": "string"},
 )
 
 # Each collector's state as it was when the stream of outcomes first saw it.
@@ -71,8 +74,17 @@ EARLIER_OUTCOMES = TableSpec(
 def start_error_intake(store: Store, errors: DataFrame, every: timedelta | None = None) -> list[StreamingQuery]:
     """Start two streams: one adds each categorised error to the tracked table once, one keeps hourly counts."""
     categorised = errors.withColumn("error_category", effective_category())
-    hourly = (
-        categorised.where("error_timestamp IS NOT NULL")
+    needed = categorised.select("error_category", "error_timestamp", "resolved_timestamp")
+    return [
+        start_stream(store, "error_intake", categorised, store.table(COLLECTION_ERRORS).append, every),
+        start_window_summaries(store, HOURLY_ERROR_COUNTS, needed, count_errors, merge_error_counts, every),
+    ]
+
+
+def count_errors(errors: DataFrame) -> DataFrame:
+    """Per category and hour: its errors, the unresolved ones, and the last time. Rows without a time are ignored."""
+    return (
+        errors.where("error_timestamp IS NOT NULL")
         .groupBy("error_category", time_bucket("error_timestamp", HOUR).alias("error_hour"))
         .agg(
             F.count("*").alias("error_count"),
@@ -80,11 +92,15 @@ def start_error_intake(store: Store, errors: DataFrame, every: timedelta | None
             F.max("error_timestamp").alias("last_occurrence"),
         )
     )
-    counts = store.table(HOURLY_ERROR_COUNTS)
-    return [
-        start_stream(store, "error_intake", categorised, store.table(COLLECTION_ERRORS).append, every),
-        start_stream(store, "error_counts", hourly, lambda changed, _: counts.upsert(changed), every, "update"),
-    ]
+
+
+def merge_error_counts(summaries: DataFrame, *key: Column | str) -> DataFrame:
+    """Add up the hourly counts that share a ``key``."""
+    return summaries.groupBy(*key).agg(
+        F.sum("error_count").alias("error_count"),
+        F.sum("unresolved_count").alias("unresolved_count"),
+        F.max("last_occurrence").alias("last_occurrence"),
+    )
 
 
 def start_error_state(
