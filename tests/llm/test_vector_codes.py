@@ -6,12 +6,12 @@ from collections import Counter
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.errors import PythonException
+from pyspark.errors import AnalysisException, PythonException
 
 from tests.llm.corpora import table
 from timegrid.llm.grid_cells import CellSearch
 from timegrid.llm.queries import embedding_codes
-from timegrid.llm.vector_codes import encode_vectors, train_codebooks
+from timegrid.llm.vector_codes import Codebooks, encode_vectors, train_codebooks
 
 
 def all_distances(points, entries):
@@ -93,6 +93,19 @@ def test_a_vector_without_a_code_decodes_to_null(spark, usable):
     assert decoded == [None, *(np.array(usable) + 0.5).tolist(), None]
 
 
+@pytest.mark.parametrize("size", [0, 30])
+def test_stored_codebooks_give_the_same_codes_and_are_never_overwritten(spark, tmp_path, size):
+    rows = table(spark, vec_id=range(40), embedding=np.random.default_rng(1).normal(size=(40, 6)).tolist())
+    trained = train_codebooks(rows.where(f"vec_id < {size}"), parts=3, entries=5, rounds=1, scale=100, cell_width=8)
+    path = str(tmp_path / "codebooks")
+    trained.write(spark, path)
+    loaded = Codebooks.read(spark, path)
+    np.testing.assert_equal(vars(loaded), vars(trained))
+    assert sorted(encode_vectors(rows, loaded).collect()) == sorted(encode_vectors(rows, trained).collect())
+    with pytest.raises(AnalysisException, match="already exists"):
+        trained.write(spark, path)
+
+
 def test_empty_table(spark):
     nothing = table(spark, vec_id=[1], embedding=[[1.0] * 4]).limit(0)
     assert encode_vectors(nothing, train_codebooks(nothing)).collect() == []

@@ -15,7 +15,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from timegrid.llm.grid_cells import CellSearch
@@ -31,6 +31,7 @@ _IS_FINITE = """NOT array_contains(embedding, float('nan'))
     AND array_max(embedding) < double('inf') AND array_min(embedding) > double('-inf')"""
 # A search looks at so many components at once, which keeps its tables in the processor's cache.
 _SLICE_COMPONENTS = 1 << 13
+_STORED_COLUMNS = "shape array<int>, components array<bigint>, scale bigint, cell_width bigint"
 
 
 @dataclass(frozen=True)
@@ -51,6 +52,20 @@ class Codebooks:
         """The number of components of the vectors that can be encoded."""
         return self.entries.shape[0] * self.entries.shape[2]
 
+    @classmethod
+    def read(cls, spark: SparkSession, path: str) -> Codebooks:
+        """Load what ``write`` has stored."""
+        shape, components, scale, cell_width = spark.read.schema(_STORED_COLUMNS).parquet(path).first()
+        return cls(np.array(components, np.int64).reshape(shape), scale, cell_width)
+
+    def write(self, spark: SparkSession, path: str) -> None:
+        """Store the codebooks as a new Parquet folder, so that later jobs can decode the codes and encode more rows.
+
+        An existing folder is refused, because the codes that were made with its codebooks would lose their meaning.
+        """
+        row = (list(self.entries.shape), self.entries.ravel().tolist(), self.scale, self.cell_width)
+        spark.createDataFrame([row], _STORED_COLUMNS).write.parquet(path)
+
     def sha256(self) -> str:
         """The hash of all components in decimal, by part, entry and position, joined by commas."""
         return hashlib.sha256(",".join(map(str, self.entries.ravel().tolist())).encode()).hexdigest()
