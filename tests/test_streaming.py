@@ -126,7 +126,7 @@ def test_error_counts_keep_no_state_and_split_a_table_that_was_stored_whole(spar
         return {part.day for part in set(table.version().parts) - before}
 
     counted = [{"error_category": "UNKNOWN", "error_hour": at(hour), "error_count": 1} for hour in ("2024-01-01", "10")]
-    store.table(replace(spec, split_by=None, provenance={})).append(frame(spark, spec, counted))
+    Store(spark, store.root).table(replace(spec, split_by=None, provenance={})).append(frame(spark, spec, counted))
     assert days_written_by(at("10:30"), None) == {"2024-01-01", "2024-01-15"}
     assert days_written_by(at("10:20")) == {"2024-01-15"}
     found = values(table.read(), "error_hour", "error_count", "last_occurrence")

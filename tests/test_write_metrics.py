@@ -7,19 +7,23 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from tests.builders import add_file, at, frame, item, price, response, values
+from tests.builders import add_file, at, frame, item, price, record, response, values
 from timegrid.analytics.writes import audit_writes
 from timegrid.cli import main
 from timegrid.functions.times import SECOND
 from timegrid.jobs.history import read_stamped
 from timegrid.jobs.metrics import Meter
+from timegrid.jobs.restart import replay_with_overlap
 from timegrid.operators.tally import Tally
+from timegrid.routines import load_feed
 from timegrid.schemas import (
     CATALOG_PAYLOADS,
+    DATA_GAPS,
     INTERVAL_PAYLOADS,
     ITEM_CATALOG,
     LATEST_PAYLOADS,
     LATEST_PRICES,
+    PRICE_FEED,
     PRICES,
     WRITE_METRICS,
 )
@@ -49,13 +53,13 @@ def data(spark, tmp_path):
 @pytest.fixture
 def run_with_crashes(monkeypatch):
     """Run a stream that fails after its write, then again after recording its metrics, and then goes through."""
-    record = Meter.record
+    write_row = Meter.record
 
     def crash(*_):
         raise RuntimeError("made-up crash")
 
     def run(start):
-        for failing in (crash, lambda *arguments: crash(record(*arguments))):
+        for failing in (crash, lambda *arguments: crash(write_row(*arguments))):
             with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="made-up crash"):
                 patched.setattr(Meter, "record", failing)
                 await_all(start())
@@ -166,3 +170,24 @@ def test_the_audit_agrees_after_a_replaced_row_and_finds_what_differs(spark, sto
     store.table(WRITE_METRICS).rewrite(lambda rows: rows.where("batch_id = 1"))
     main(["audit", store.root, "--output", str(tmp_path / "report")])
     assert values(spark.read.parquet(str(tmp_path / "report")), "batch_id", "verdict") == [(0, "unreported")]
+
+
+def test_restarts_refills_and_feed_merges_account_for_every_row_of_the_history(spark, store, data):
+    gap = {"gap_id": 1, "item_id": 1, "gap_start": at("10:00"), "gap_end": at("10:10"), "status": "open"}
+    store.table(DATA_GAPS).append(frame(spark, DATA_GAPS, [gap]))
+    requests = [interval(1, {"1": TRADED, "2": TRADED}), response(2, None, http_status=503)]
+    responses = frame(spark, INTERVAL_PAYLOADS, [{**request, "requested_ts": at("10:00")} for request in requests])
+    for _ in range(2):
+        replay_with_overlap(store, responses, SETTINGS)
+    add_file(data.root, PRICE_FEED, [record(*both) for both in enumerate(["10:00", "10:05", "10:05", "10:20"])])
+    load_feed(store, data, SETTINGS)
+
+    assert metrics(store, "operation", "responses", "unusable_responses", "records_inserted", "records_skipped") == [
+        ("feed_merge", 0, 0, 1, 3),
+        ("gap_refill", 0, 0, 1, 1),
+        ("restart_replay", 2, 1, 0, 2),
+        ("restart_replay", 2, 1, 2, 0),
+    ]
+    audited = audit_writes(store.table(WRITE_METRICS).read(), read_stamped(store.table(PRICES)))
+    assert values(audited.groupBy("verdict").sum("rows_stored")) == [("agrees", store.table(PRICES).read().count())]
+    assert store.table(WRITE_METRICS).version().batches == {}

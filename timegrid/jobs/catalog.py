@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import uuid
 from datetime import datetime
 from typing import NamedTuple
 
@@ -111,7 +110,7 @@ def refresh(
     With ``keep_versions``, what the responses overwrite is first recorded in the table of versions.
     """
     catalog = store.table(ITEM_CATALOG)
-    meter = Meter(METADATA_COLLECTOR, "catalog_refresh", batch or MicroBatch(uuid.uuid4().hex, 0))
+    meter = Meter(METADATA_COLLECTOR, "catalog_refresh", batch)
     fault = F.expr("if(exists(entries, entry -> entry.name IS NULL), 'nameless_entries', fault)")
     with cached(parse_catalog_documents(documents)) as parsed:
         # This pass fills the cache, from which the writes then run side by side.

@@ -13,6 +13,7 @@ from timegrid.analytics.gap_coverage import rows_in_gaps, with_missing_counts
 from timegrid.analytics.gaps import unregistered_gaps
 from timegrid.functions.times import instant
 from timegrid.jobs.history import WRITE_ORDER, insert_first_writers, rows_from_feed, time_range
+from timegrid.jobs.metrics import Meter, ResponseCounts
 from timegrid.operators.grid import Grid
 from timegrid.operators.keyed import first_per_key, with_serial_number
 from timegrid.schemas import DATA_GAPS, PRICES
@@ -49,6 +50,8 @@ def register_gaps(store: Store, prices: DataFrame, grid: Grid, now: datetime) ->
 def refill_gaps(store: Store, feed: DataFrame, now: datetime) -> DataFrame:
     """Add the feed's records that fall into open gaps to the history, and mark each gap filled or unfillable.
 
+    The write gets a row of metrics, in which a key that was delivered several times counts once.
+
     Returns:
         The gaps that were open, as updated, with their ``expected_intervals``, ``missing_before`` and
         ``missing_after``.
@@ -68,11 +71,13 @@ def refill_gaps(store: Store, feed: DataFrame, now: datetime) -> DataFrame:
     )
 
     def add_covering_records() -> None:
-        footprint = Footprint.of(delivered)
+        meter, footprint = Meter(FILLER, FILLER), Footprint.of(delivered)
         if footprint.spans:
             # After this, even an item that is delivered in every batch has at most 64 rows under one join key.
             firsts = first_per_key(delivered, PRICES.key, WRITE_ORDER)
-            insert_first_writers(history, rows_in_gaps(firsts, gaps, *footprint.extent), footprint)
+            covering = rows_in_gaps(firsts, gaps, *footprint.extent)
+            meter.timed(lambda: insert_first_writers(history, covering, footprint, meter=meter))
+            meter.record(store, ResponseCounts(), meter.counts(), now)
 
     # The register is written last, so that no gap counts as filled before its rows are stored.
     settled, _ = run_together(store.spark, partial(checkpointed, settled), add_covering_records)

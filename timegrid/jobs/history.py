@@ -95,16 +95,20 @@ def merge_first_writers(
     insert_first_writers(history, rows, footprint, expected_rows, meter)
 
 
-def merge_feed(store: Store, feed: DataFrame) -> MergeCounts:
-    """Merge parsed records into the history and quarantine those without a key."""
+def merge_feed(store: Store, feed: DataFrame, meter: Meter | None = None) -> MergeCounts:
+    """Merge parsed records into the history and quarantine those without a key. A ``meter`` measures the write."""
     history, rows = store.table(PRICES), rows_from_feed(feed)
+
+    def insert() -> list[Part]:
+        return insert_first_writers(history, rows, Footprint.of(rows), meter=meter)
+
     added, (received, refused), _ = run_together(
         store.spark,
-        lambda: insert_first_writers(history, rows, Footprint.of(rows)),
+        lambda: meter.timed(insert) if meter else insert(),
         lambda: feed.agg(F.count("*"), F.count_if(~has_key())).first(),
         lambda: quarantine_offenders(store, {PRICE_FEED.name: feed}),
     )
-    inserted = history.read_parts(added).count()
+    inserted = meter.counts().records_inserted if meter else history.read_parts(added).count()
     counts = MergeCounts(received, inserted, received - inserted - refused, refused)
     log.info("Merged the feed into the history: %s", counts)
     return counts

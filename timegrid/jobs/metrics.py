@@ -7,6 +7,7 @@ is replayed after a crash finds its stamps again, so it reports what its first a
 from __future__ import annotations
 
 import time
+import uuid
 from collections.abc import Callable
 from datetime import datetime
 from typing import NamedTuple, TypeVar
@@ -66,11 +67,15 @@ def key_counts(records: DataFrame) -> list[Column]:
 
 
 class Meter:
-    """Measures one ``batch`` of a collector's ``operation``, from its making until ``record``."""
+    """Measures one ``batch`` of a collector's ``operation``, from its making until ``record``.
 
-    def __init__(self, collector: str, operation: str, batch: MicroBatch) -> None:
-        self.collector, self.operation, self.batch = collector, operation, batch
-        self.label = F.lit(f"{batch.stream}/{batch.number}")
+    A write without a ``batch`` is never replayed, and counts as a run of its own.
+    """
+
+    def __init__(self, collector: str, operation: str, batch: MicroBatch | None = None) -> None:
+        self.collector, self.operation, self.batch = collector, operation, batch or MicroBatch(uuid.uuid4().hex, 0)
+        self.label = F.lit(f"{self.batch.stream}/{self.batch.number}")
+        self._replayable = batch
         self._started = self._finished = time.monotonic()
         self._write_seconds = 0.0
         self._records: Tally | None = None
@@ -126,4 +131,4 @@ class Meter:
         }
         rows = literal_rows(store.spark, WRITE_METRICS.columns, [row])
         lag = rounded_elapsed("newest_ts", "recorded_at")
-        store.table(WRITE_METRICS).append(rows.withColumn("timestamp_lag_minutes", lag), self.batch)
+        store.table(WRITE_METRICS).append(rows.withColumn("timestamp_lag_minutes", lag), self._replayable)

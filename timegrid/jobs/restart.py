@@ -9,8 +9,10 @@ from timegrid.analytics.collectors import restart_time
 from timegrid.functions.times import from_micros, instant
 from timegrid.jobs.errors import log_faults
 from timegrid.jobs.history import insert_first_writers, rows_from_documents, stored_time_range
-from timegrid.jobs.state import save_positions
+from timegrid.jobs.metrics import Meter, ResponseCounts
+from timegrid.jobs.state import REALTIME_COLLECTOR, save_positions
 from timegrid.operators.keyed import salted_join
+from timegrid.operators.tally import Tally
 from timegrid.schemas import COLLECTOR_STATE, PRICES
 from timegrid.session import cached, checkpointed, run_together
 from timegrid.settings import Settings
@@ -22,13 +24,13 @@ def replay_with_overlap(store: Store, interval_documents: DataFrame, settings: S
     """Replay each collector's live responses after its restart time into the history, and save where it ends.
 
     A saved position may be ahead of what was really stored, so the restart time is taken from the earlier of the
-    two. The overlap is harmless because the history takes no key twice.
+    two. The overlap is harmless because the history takes no key twice. The replay writes one row of metrics.
 
     Returns:
         One row per live collector: ``restart_ts``, the replayed ``documents``, its ``inserted`` and ``skipped``
         records, and its new ``position_ts``.
     """
-    history = store.table(PRICES)
+    history, meter = store.table(PRICES), Meter(REALTIME_COLLECTOR, "restart_replay")
     _, newest = stored_time_range(history)
     saved = store.table(COLLECTOR_STATE).read().select("collector_name", "last_processed_timestamp")
     restart = restart_time("last_processed_timestamp", newest or F.lit(None), settings.restart_overlap)
@@ -37,12 +39,15 @@ def replay_with_overlap(store: Store, interval_documents: DataFrame, settings: S
     restarts = checkpointed(collectors.select("collector_name", restart.alias("restart_ts")))
     replayed = _requested_after_restart(live, restarts)
     with cached(parse_interval_documents(replayed, settings.strict_time_zones).drop("body")) as parsed:
-        footprint = Footprint.of(parsed.where("fault IS NULL"))
+        tally, rows = Tally(parsed, *ResponseCounts.aggregates()), rows_from_documents(parsed)
+        footprint = Footprint.of(tally.rows.where("fault IS NULL"))
+        responses = ResponseCounts(**tally.result())
         added, _ = run_together(
             store.spark,
-            lambda: insert_first_writers(history, rows_from_documents(parsed), footprint),
-            lambda: log_faults(store, parsed, INTERVAL_ENDPOINT),
+            lambda: meter.timed(lambda: insert_first_writers(history, rows, footprint, meter=meter)),
+            lambda: log_faults(store, parsed, INTERVAL_ENDPOINT, responses.unusable_responses),
         )
+        meter.record(store, responses, meter.counts(), settings.now())
         report = checkpointed(
             restarts.join(_tally(parsed, history.read_parts(added)), "collector_name", "left")
             .fillna(0)

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from timegrid.functions.times import END_OF_TIME, SLOT, start_of
 from timegrid.jobs import errors, gaps, history, maintenance, snapshot, summaries
+from timegrid.jobs.metrics import Meter, ResponseCounts
 from timegrid.operators.grid import Grid
 from timegrid.schemas import (
     BACKFILL_RECEIPTS,
@@ -36,7 +37,9 @@ def load_feed(store: Store, data: DataFolder, settings: Settings) -> None:
     feed = data.read(PRICE_FEED)
     summaries.record_batch_metrics(store, feed, store.table(PRICES).read(store.table(PRICES).days_of(feed)))
     gaps.refill_gaps(store, feed, settings.now())
-    history.merge_feed(store, feed)
+    meter = Meter("feed_loader", "feed_merge")
+    history.merge_feed(store, feed, meter)
+    meter.record(store, ResponseCounts(), meter.counts(), settings.now())
     snapshot.upsert_from_feed(store, feed)
 
 
