@@ -46,6 +46,19 @@ def test_the_search_is_exact_with_ties_whatever_the_cells_and_the_cache(width, s
         np.testing.assert_array_equal(search.nearest(some), [distances.argmin(axis=1), distances.min(axis=1)])
 
 
+@pytest.mark.parametrize("offset", [0, 2**27], ids=["near zero", "where doubles round"])
+@pytest.mark.parametrize(("axes", "width"), [(1, 1), (2, 2), (3, 7), (16, 4)])
+def test_a_cell_keeps_exactly_the_entries_that_are_not_dominated_across_its_box(axes, width, offset):
+    draw = np.random.default_rng(axes)
+    entries = draw.integers(-20, 20, (60, axes)) + offset
+    cells = (draw.integers(-25, 25, (500, axes)) + offset) // width
+    low = cells[:, None] * width
+    high = low + width - 1
+    least = ((entries.clip(low, high) - entries) ** 2).sum(axis=2)
+    greatest = np.maximum((low - entries) ** 2, (high - entries) ** 2).sum(axis=2)
+    np.testing.assert_array_equal(CellSearch(entries, width).candidates(cells), least <= greatest.min(axis=1)[:, None])
+
+
 def test_a_cell_is_worked_out_once_and_spares_most_entries():
     draw = np.random.default_rng(0)
     entries, points = draw.integers(0, 1024, (256, 2)), draw.integers(0, 1024, (20_000, 2))

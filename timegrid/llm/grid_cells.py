@@ -6,6 +6,8 @@ the box can then have it as its nearest, not even in a tie, so only the other en
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 
 from timegrid.llm.hashing import hash_together
@@ -13,6 +15,9 @@ from timegrid.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+# Far above the relative error of sums in double precision, so that rounding rules out no entry.
+_ROUNDING = 1e-9
+
 
 class CellSearch:
     """Searches integer ``entries``. A cell's hash picks one of the cache's ``slots``, which keeps its last cell."""
@@ -26,8 +31,7 @@ class CellSearch:
     def nearest(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Return each point's nearest entry, the lowest on a tie, and its squared distance."""
         point, entry = np.divmod(np.flatnonzero(self.candidates(points // self.cell_width)), len(self.entries))
-        differences = points.take(point, axis=0) - self.entries.take(entry, axis=0)
-        distances = np.einsum("ij,ij->i", differences, differences)
+        distances = _squared(points.take(point, axis=0) - self.entries.take(entry, axis=0))
         self.distances_measured += len(distances)
         firsts = np.searchsorted(point, np.arange(len(points)))
         least = np.minimum.reduceat(distances, firsts)
@@ -48,16 +52,29 @@ class CellSearch:
         return found
 
     def _undominated(self, cells: np.ndarray) -> np.ndarray:
-        """Both distances to a box add up axis by axis, and on one axis the cells have only a few different bounds."""
+        """Measure the least and the greatest distance to each box, for the entries within reach of it."""
         self.cells_worked_out += len(cells)
-        reach = (np.abs(cells).max() + 1) * self.cell_width + np.abs(self.entries).max()
-        # Where they are wide enough, 32 bits halve the work.
-        kind = np.int32 if cells.shape[1] * int(reach) ** 2 < 2**31 else np.int64
-        least, greatest = np.zeros((2, len(cells), len(self.entries)), kind)
-        for coordinates, components in zip(cells.T, self.entries.T, strict=True):
-            distinct, which = np.unique(coordinates, return_inverse=True)
-            below = (distinct[:, None] * self.cell_width - components).astype(kind)
-            above = -below - (self.cell_width - 1)
-            least += (np.maximum(np.maximum(below, above), 0) ** 2)[which]
-            greatest += (np.minimum(below, above) ** 2)[which]
-        return least <= greatest.min(axis=1, keepdims=True)
+        corners, edge = cells * self.cell_width, self.cell_width - 1
+        found = self._within_reach(corners + edge / 2, edge / 2)
+        cell, entry = np.divmod(np.flatnonzero(found), len(self.entries))
+        below = corners.take(cell, axis=0) - self.entries.take(entry, axis=0)
+        farthest = np.maximum(below + edge, -below)
+        closest = np.maximum(farthest - edge, 0)
+        bound = np.minimum.reduceat(_squared(farthest), np.searchsorted(cell, np.arange(len(cells))))
+        found[cell, entry] = _squared(closest) <= bound[cell]
+        return found
+
+    def _within_reach(self, centres: np.ndarray, half_edge: float) -> np.ndarray:
+        """Rule out, by one matrix product, the entries that are dominated even across the ball around each box."""
+        entries = self.entries.astype(float)
+        own_squares, entry_squares = _squared(centres), _squared(entries)
+        # Each is the squared distance less the centre's own square.
+        distances = centres @ (-2 * entries.T) + entry_squares
+        greatest = _squared(np.abs(centres - entries[distances.argmin(axis=1)]) + half_edge)
+        reach = (np.sqrt(greatest) + half_edge * math.sqrt(centres.shape[1])) ** 2
+        margin = _ROUNDING * (reach + own_squares + entry_squares.max())
+        return distances <= (reach + margin - own_squares)[:, None]
+
+
+def _squared(vectors: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", vectors, vectors)
