@@ -106,6 +106,19 @@ def test_the_gazetteer_takes_further_names(spark):
     assert [len(row.spans) for row in sorted(find_personal_data(docs, names={"Zorblat"}).collect())] == [1, 1, 0]
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_a_table_of_names_gives_the_spans_of_the_same_names_as_a_collection(spark):
+    # All names and addresses are made up for the test.
+    long_text = "😀 word " * 20_000 + "ask Quimby Old Zorblat, or Quimby Nobody at zorblat@example.com"
+    texts = [None, "", long_text, "ask Quimby Nobody", "ask Old Zorblat Quimby", *["ask Zorblat Quimby"] * 40]
+    docs = documents(spark, texts, number=range(len(texts)), found=["extra"] * len(texts))
+    names = table(spark, name=["Zorblat", "Zorblat", None, "", "zorblat@example.com"], word=range(5))
+    by_table = find_personal_data(docs.union(docs), ["number", "found"], names=names).collect()
+    by_collection = find_personal_data(docs.union(docs), ["number", "found"], names={"Zorblat"}).collect()
+    assert sorted(by_table) == sorted(by_collection)
+    assert [len(row.spans) for row in sorted(by_table)[::2]] == [0, 0, 2, 0, *[1] * 41]
+
+
 def test_reliabilities_are_recovered_from_votes_alone(spark):
     draw = np.random.default_rng(0)
     reliabilities = np.array([0.95, 0.6, 0.8, 0.7, 0.9, 0.55, 0.85])

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from timegrid.llm.arrays import let, running, texts_at
 from timegrid.llm.pii_contexts import ContextModel, fit_contexts
+from timegrid.llm.pii_gazetteers import candidates_with_listed_names
 from timegrid.llm.pii_labelers import FINDERS, KINDS, PRESUMED_RELIABILITY, SHAPES, VALUE_LABELERS, candidate_spans
 from timegrid.llm.tables import unpacked
 from timegrid.models.arrays import array_literal
@@ -56,14 +57,15 @@ class SpanClassifier:
 
 
 def find_personal_data(
-    docs: DataFrame, carry: Sequence[str] = ("doc_id",), threshold: float = 0.5, names: Collection[str] = ()
+    docs: DataFrame, carry: Sequence[str] = ("doc_id",), threshold: float = 0.5, names: Collection[str] | DataFrame = ()
 ) -> DataFrame:
     """Fit a span classifier to all of ``docs`` and apply it to every whole text.
 
     Mail addresses, valid IPv4 addresses, Luhn-valid card numbers of 16 to 19 digits and international phone numbers
     are ``certain``: they are reported whatever the classifier says. It adds spelled-out addresses, other cards,
     national phone numbers, social security numbers, IBANs, secrets and names, unless they lie within another span.
-    ``names`` are given names and surnames for the gazetteer, beyond the few that it has.
+    ``names`` are given names and surnames for the gazetteer, beyond the few that it has: a small collection, or a
+    table of any size with the column ``name``.
 
     A null or empty text has no spans. Repeated rows get repeated results and count each time in the fit. Without
     candidates the presumed reliabilities apply. Columns other than ``text`` and those to ``carry`` are ignored.
@@ -72,8 +74,11 @@ def find_personal_data(
         The carried columns and ``spans``, an array of ``kind``, ``start``, ``end`` (code points, end exclusive),
         ``certain`` and ``probability``, ordered by kind as in ``KINDS`` and then by start.
     """
-    proposed = candidate_spans(F.col("text"), names)
-    found = staged(docs.select(F.struct(*carry).alias("row"), proposed.alias("found")), "spans")
+    texts = docs.select(F.struct(*carry).alias("row"), "text")
+    if isinstance(names, DataFrame):
+        found = candidates_with_listed_names(texts, names)
+    else:
+        found = staged(texts.select("row", candidate_spans(F.col("text"), names).alias("found")), "spans")
     candidates = found.select(F.inline("found"))
     classifier = fit_span_classifier(candidates).with_contexts_of(candidates)
     return unpacked(found.withColumn("spans", _accepted(F.col("found"), classifier, threshold)), "spans")
