@@ -104,6 +104,11 @@ def test_only_new_responses_are_parsed_and_crashes_change_no_figure(store, inbox
     assert values(store.table(COLLECTION_ERRORS).read(), "http_status_code") == [(429,), (503,)]
 
 
+def test_an_earlier_fetch_also_wins_at_the_time_where_the_next_run_begins(store, inbox):
+    land_and_collect(store, inbox, answer(1, OLD))
+    assert land_and_collect(store, inbox, answer(2, OLD, high=5, fetched_at="10:00")) == [(OLD, 5), (STORED, 100)]
+
+
 def test_times_that_no_run_has_passed_are_left_to_the_next_run(store, inbox):
     paused = replace(SETTINGS, backfill_pause_at=at("2024-01-01"))
     land_and_collect(store, inbox, settings=paused)

@@ -69,7 +69,7 @@ def insert_first_writers(
 
 def merge_first_writers(
     history: Table, rows: DataFrame, footprint: Footprint, expected_rows: float = math.inf, meter: Meter | None = None
-) -> None:
+) -> list[Part]:
     """Like ``insert_first_writers``, for a source that delivers out of order.
 
     If a row turns out to be earlier than the one its own source stored for the key, it takes that row's place. Only
@@ -92,7 +92,7 @@ def merge_first_writers(
         return firsts.withColumn("added_in", F.col("key_added_in"))
 
     history.patch(overtaken, amended, footprint.days)
-    insert_first_writers(history, rows, footprint, expected_rows, meter)
+    return insert_first_writers(history, rows, footprint, expected_rows, meter)
 
 
 def merge_feed(store: Store, feed: DataFrame, meter: Meter | None = None) -> MergeCounts:
