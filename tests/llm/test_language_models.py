@@ -9,13 +9,14 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, keeps_extras, language, plain_words, table
-from timegrid.llm import maxent
+from timegrid.llm import lookup, maxent
 from timegrid.llm.hashing import STEP, hash_together
 from timegrid.llm.kneser_ney import FALLBACK_DISCOUNTS, log_perplexities, train_kneser_ney
 from timegrid.llm.maxent import score_documents, train_maxent
-from timegrid.llm.quality import classify_quality, drop_low_quality
+from timegrid.llm.quality import LEVELS_PER_DECADE, classify_quality, drop_low_quality
 from timegrid.llm.tables import row_key
 from timegrid.llm.words import Words
+from timegrid.staging import scratch_tables
 
 
 def textbook_kneser_ney(texts, order):
@@ -110,6 +111,45 @@ def test_kneser_ney_joins_give_the_textbook_perplexities(spark, order, slot_bits
         assert found[key].log10_perplexity == pytest.approx(expected(text), rel=1e-9)
 
 
+def test_kneser_ney_in_passes_gives_the_textbook_perplexities(spark, monkeypatch):
+    monkeypatch.setattr(lookup, "_PASS_ROWS", 100)
+    monkeypatch.setattr(lookup, "_MOST_PASSES", 3)
+    speak = language("abcd")
+    trusted = [" ".join(speak(60)) for _ in range(30)]
+    texts = [*(" ".join(speak(40)) for _ in range(5)), trusted[1], trusted[1], *ODD_TEXTS]
+    docs = documents(spark, texts, [1] * len(texts))
+    with scratch_tables(spark) as keep:
+        model = train_kneser_ney(documents(spark, trusted), 3, keep)
+        assert model.weights.count() == model.weights.select("key").distinct().count()
+        found = by_id(log_perplexities(docs, model, 4, keep), "row_key")
+    expected = textbook_kneser_ney(trusted, 3)
+    for key, text in docs.select(row_key(), "text").collect():
+        assert found[key].log10_perplexity == pytest.approx(expected(text), rel=1e-9)
+
+
+def test_quality_learns_from_every_trusted_document_and_all_of_an_unlabelled_language(spark):
+    size, random = 4400, np.random.default_rng(0)
+    langs = ["en"] * size + [None] * size
+    texts = [" ".join(f"{lang}{word}" for word in random.geometric(0.2, 6)) for lang in langs]
+    docs = documents(spark, texts, lang=langs)
+    labels = table(spark, doc_id=range(size), quality=[1] * size, toxic=[0] * size)
+    found = by_id(classify_quality(docs, labels, order=2))
+    rows = docs.selectExpr("doc_id", "text", "lang", "xxhash64(text) < 0 AS fold").collect()
+
+    def texts_of(lang, fold):
+        return [row.text for row in rows if (row.lang, row.fold) == (lang, fold)]
+
+    for fold in (False, True):
+        trial, unlabelled = textbook_kneser_ney(texts_of(None, not fold), 2), texts_of(None, fold)
+        levels = np.round([trial(text) * LEVELS_PER_DECADE for text in unlabelled])
+        standings = [((levels < level).sum() + (levels == level).sum() / 2) / len(levels) for level in levels]
+        ordinary = [text for text, standing in zip(unlabelled, standings, strict=True) if 0.25 <= standing <= 0.75]
+        expected = textbook_kneser_ney(texts_of("en", fold) + ordinary, 2)
+        scored = [row for row in rows if row.fold != fold]
+        perplexities = [10 ** expected(row.text) for row in scored]
+        np.testing.assert_allclose([found[row.doc_id].perplexity for row in scored], perplexities, rtol=1e-9)
+
+
 def test_quality_rejects_junk_and_keeps_clean_text_of_each_language(spark):
     simple, rich = language("abc"), language("mnopq")
     clean = [(" ".join(speak(80)), lang) for speak, lang in [(simple, "en"), (rich, None)] for _ in range(200)]

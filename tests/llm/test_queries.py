@@ -80,10 +80,10 @@ def test_token_counts_are_those_of_the_whole_texts_before_and_after_masking(spar
 
 
 def test_quality_thresholds_are_the_quantiles_of_the_sorted_perplexities(spark, sample_dir, labels):
-    verdicts = queries.document_quality(spark, sample_dir).selectExpr("*", "xxhash64(doc_id) >= 0 AS outside_sample")
+    verdicts = queries.document_quality(spark, sample_dir)
     rows = verdicts.toPandas().merge(labels, how="left")
     for _, own in rows[rows.n_tokens > 1].groupby("lang"):
-        trusted = own[(own.quality == 1) & (own.toxic == 0) & own.outside_sample]
+        trusted = own[(own.quality == 1) & (own.toxic == 0)]
         quantiles = ((own.perplexity, own.quality.mean()), (trusted.perplexity, 0.999))
         expected = max(np.quantile(values, share, method="inverted_cdf") for values, share in quantiles)
         assert own.threshold.unique() == pytest.approx([expected], rel=0.003)

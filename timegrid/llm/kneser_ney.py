@@ -14,7 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from timegrid.llm.hashing import hash_together
-from timegrid.llm.lookup import FREQUENT_SLOT_BITS, Probes, sum_weights
+from timegrid.llm.lookup import FREQUENT_SLOT_BITS, Probes, passes_over, sum_weights
 from timegrid.llm.words import AS_WRITTEN, Words, split_words, text_slices
 from timegrid.session import ship_with_tasks
 from timegrid.staging import Keep, scratch_tables, staged
@@ -46,12 +46,14 @@ class NgramModel:
     unknown_log10: float
 
 
-def train_kneser_ney(texts: DataFrame, order: int = 3) -> NgramModel:
+def train_kneser_ney(texts: DataFrame, order: int = 3, keep: Keep | None = None) -> NgramModel:
     """Estimate a model from the column ``text``. No count is pruned, and the model stays a distributed table.
 
     Tokens are the words between white space as written, and then an end mark. A word that repeats the one before it
     is a token of its own for each place in the run, since a model that sees only ``order`` tokens would otherwise
     find an endless run no odder than a short one. A null text is empty. Without texts, every perplexity is 1.
+
+    The model's tables are staged, unless ``keep`` gives them another place.
     """
     if not 1 <= order <= 8:
         raise ValueError("The order must be from 1 to 8.")
@@ -62,23 +64,20 @@ def train_kneser_ney(texts: DataFrame, order: int = 3) -> NgramModel:
             words = _tokens(batch["text"])
             yield pa.record_batch([words.shifted(-back, _START).view(np.int64) for back in range(order)], tokens)
 
-    with scratch_tables(texts.sparkSession) as keep:
+    keep = keep or partial(staged, purpose="ngram-model")
+    with scratch_tables(texts.sparkSession) as scratch:
         grams = texts.select("text").mapInArrow(ngrams, ", ".join(f"{name} bigint" for name in tokens))
-        # Below the highest order, a count is the number of different tokens that came before.
-        counts = {}
-        for length in range(order, 0, -1):
-            grams = counts[length] = keep(grams.groupBy(*tokens[:length]).count())
+        longest, shorter, unknown = _estimate(grams, tokens, lambda level: keep(level.drop("p")), scratch)
+        return NgramModel(order, reduce(DataFrame.unionByName, [*longest, *map(keep, shorter)]), math.log10(unknown))
 
-        lower, weights, unknown = _unigram_level(counts[1])
-        for length in range(2, order + 1):
-            lower, more = _higher_level(counts[length], lower, tokens[:length], keep)
-            weights = weights.unionByName(more)
-        weights = weights.groupBy("key").agg(F.sum("weight").alias("weight"), F.max("count").alias("count"))
-        return NgramModel(order, staged(weights, "ngram-model"), math.log10(unknown))
 
+def log_perplexities(
+    docs: DataFrame, model: NgramModel, slot_bits: int = FREQUENT_SLOT_BITS, keep: Keep | None = None
+) -> DataFrame:
+    """Return ``n_tokens`` and ``log10_perplexity`` of the whole text for each ``row_key`` of ``docs``.
 
-def log_perplexities(docs: DataFrame, model: NgramModel, slot_bits: int = FREQUENT_SLOT_BITS) -> DataFrame:
-    """Return ``n_tokens`` and ``log10_perplexity`` of the whole text for each ``row_key`` of ``docs``."""
+    With a place to ``keep`` partial sums, a large model is applied in passes, which takes less disk.
+    """
     order, unknown_log10 = model.order, model.unknown_log10
 
     def probe(texts: pa.Array) -> Probes:
@@ -89,7 +88,7 @@ def log_perplexities(docs: DataFrame, model: NgramModel, slot_bits: int = FREQUE
         keys = np.concatenate(ending_here + opening)
         return Probes(keys, np.concatenate(owners), words.counts, words.counts * unknown_log10)
 
-    sums = sum_weights(docs, model.weights, probe, slot_bits)
+    sums = sum_weights(docs, model.weights, probe, slot_bits, keep)
     return sums.selectExpr("row_key", "n_tokens", "-(own_score + weight) / n_tokens AS log10_perplexity")
 
 
@@ -127,26 +126,58 @@ def _with_discount(counts: DataFrame) -> DataFrame:
     return counts.withColumn("discount", F.lit(list(discounts))[F.expr("int(least(count, 3)) - 1")])
 
 
-def _unigram_level(counts: DataFrame) -> tuple[DataFrame, DataFrame, float]:
-    """Return the probabilities and weights of the known tokens, and the probability of an unknown one."""
+def _estimate(
+    grams: DataFrame, tokens: list[str], keep: Keep, scratch: Keep, passes: int | None = None
+) -> tuple[list[DataFrame], list[DataFrame], float]:
+    """Return one order's level for each pass, the weights of each lower order, and the probability of an unknown token.
+
+    A level has the ``key``, ``count``, probability ``p`` and ``weight`` of its n-grams. An order's counts are removed
+    as soon as its level is written.
+    """
+    with scratch_tables(grams.sparkSession) as keep_counts:
+        counts = keep_counts(grams.groupBy(*tokens).count())
+        if len(tokens) == 1:
+            level, unknown = _unigram_level(counts)
+            return [keep(level)] * (passes or 1), [], unknown
+
+        passes = passes or passes_over(counts)
+        # Below the highest order, a count is the number of different tokens that came before.
+        lower, weights, unknown = _estimate(counts, tokens[:-1], scratch, scratch, passes)
+        counts, levels, backoffs = _with_discount(counts), [], []
+        for part, below in enumerate(lower):
+            # An n-gram has its last token but one in common with its context, and with its ending of two or more.
+            level, contexts = _higher_level(counts.where(f"pmod(back1, {passes}) = {part}"), below, tokens, scratch)
+            levels.append(keep(level))
+            backoffs.append(contexts)
+
+    lifts = [level.drop("p") for level in (lower if len(tokens) > 2 else lower[:1])]
+    merged = reduce(DataFrame.unionByName, lifts + backoffs).groupBy("key")
+    return levels, [*weights, merged.agg(F.sum("weight").alias("weight"), F.max("count").alias("count"))], unknown
+
+
+def _unigram_level(counts: DataFrame) -> tuple[DataFrame, float]:
+    """Return the level of the known tokens, and the probability of an unknown one."""
     counts = _with_discount(counts)
     vocabulary, total, freed = counts.agg(F.count("*"), F.sum("count"), F.sum("discount")).first()
     unknown = freed / total / (vocabulary + 1) if vocabulary else 1.0
     level = counts.withColumn("p", (F.col("count") - F.col("discount")) / (total or 1) + unknown)
-    return level, level.select(_key(["back0"]), F.log10(F.col("p") / unknown).alias("weight"), "count"), unknown
+    return level.select(_key(["back0"]), "count", "p", F.log10(F.col("p") / unknown).alias("weight")), unknown
 
 
 def _higher_level(counts: DataFrame, lower: DataFrame, tokens: list[str], keep: Keep) -> tuple[DataFrame, DataFrame]:
-    """Interpolate one order with the one below; return its probabilities, and the weights of it and its contexts."""
-    counts, context, shorter = _with_discount(counts), tokens[1:], tokens[:-1]
+    """Interpolate one order with the one below; return its level, and the weights of its contexts."""
+    grams = counts.select(
+        _key(tokens), _key(tokens[1:]).alias("context"), _key(tokens[:-1]).alias("ending"), "count", "discount"
+    )
     contexts = keep(
-        counts.groupBy(*context).agg(F.expr("sum(count) AS total"), F.expr("sum(discount) / sum(count) AS backoff"))
+        grams.groupBy("context").agg(F.expr("sum(count) AS total"), F.expr("sum(discount) / sum(count) AS backoff"))
     )
-    level = keep(
-        counts.join(contexts, context)
-        .join(lower.selectExpr(*shorter, "p AS below"), shorter)
-        .withColumn("p", F.expr("(count - discount) / total + backoff * below"))
-        .selectExpr(*tokens, "count", "p", "log10(p / (backoff * below)) AS weight")
+    # Both tables are far larger in memory than their files suggest, so neither is left to be broadcast.
+    level = (
+        grams.join(contexts.hint("merge"), "context")
+        .selectExpr("key", "ending", "count", "(count - discount) / total AS own", "backoff")
+        .join(lower.selectExpr("key AS ending", "p AS below").hint("merge"), "ending")
+        .withColumn("p", F.expr("own + backoff * below"))
+        .selectExpr("key", "count", "p", "log10(p / (backoff * below)) AS weight")
     )
-    backoffs = contexts.select(_key(context), F.log10("backoff").alias("weight"), F.col("total").alias("count"))
-    return level, level.select(_key(tokens), "weight", "count").unionByName(backoffs)
+    return level, contexts.selectExpr("context AS key", "total AS count", "log10(backoff) AS weight")

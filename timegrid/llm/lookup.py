@@ -8,6 +8,7 @@ only the rest go through the join, once per document and key. Neither shortcut c
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from timegrid.llm.tables import row_key
 from timegrid.llm.words import text_slices
 from timegrid.session import ship_with_tasks
-from timegrid.staging import short_lived_shuffles
+from timegrid.staging import Keep, short_lived_shuffles
 
 ship_with_tasks(__name__)
 
@@ -27,6 +28,12 @@ FREQUENT_SLOT_BITS = 19
 MAX_FILTER_SLOT_BITS = 22
 # Which six-bit fields of a key choose its bits within one slot of the filter.
 _FILTER_SHIFTS = (12, 18, 24, 30)
+# A table gets one more pass for every so many rows, up to the most passes.
+_PASS_ROWS, _MOST_PASSES = 1_500_000, 4
+_REQUEST_COLUMNS = (
+    "row_key bigint, key bigint, times bigint, "
+    "local struct<n_tokens: bigint, own_score: double, n_found: bigint, weight: double>"
+)
 
 
 class Probes(NamedTuple):
@@ -59,8 +66,17 @@ def may_contain(bloom: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return passed.astype(bool)
 
 
+def passes_over(table: DataFrame) -> int:
+    """In how many parts to join a stored table, so that only one part's shuffle files are on disk at a time."""
+    return min(table.count() // _PASS_ROWS + 1, _MOST_PASSES)
+
+
 def sum_weights(
-    docs: DataFrame, table: DataFrame, probe: Callable[[pa.Array], Probes], slot_bits: int = FREQUENT_SLOT_BITS
+    docs: DataFrame,
+    table: DataFrame,
+    probe: Callable[[pa.Array], Probes],
+    slot_bits: int = FREQUENT_SLOT_BITS,
+    keep: Keep | None = None,
 ) -> DataFrame:
     """Look up all keys that ``probe`` draws from each text, and add up their weights.
 
@@ -69,19 +85,40 @@ def sum_weights(
         table: One row per hashed ``key``, with its ``weight`` and a ``count`` that says how frequent it is.
         probe: Called in the tasks on slices of the texts.
         slot_bits: Up to 2 ** ``slot_bits`` frequent keys are broadcast.
+        keep: A place for partial sums. With it, a large table is joined in passes, each over a part of its keys.
 
     Returns:
         One row per ``row_key``: ``n_found`` keys and their total ``weight``, and the probe's ``n_tokens`` and
         ``own_score``.
     """
-    shortcuts = docs.sparkSession.sparkContext.broadcast((*_frequent_keys(table, slot_bits), bloom_filter(table)))
+    passes = passes_over(table) if keep else 1
+    # Most keys of a large table were seen once, and are not worth ranking for a slot.
+    frequent = _frequent_keys(table.where("count > 1") if passes > 1 else table, slot_bits)
+    shortcuts = docs.sparkSession.sparkContext.broadcast((*frequent, bloom_filter(table)))
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def scan(part: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            yield from _answer_locally(batch["row_key"].to_numpy(), probe(batch["text"]), *shortcuts.value)
+            probes = probe(batch["text"])
+            if passes > 1:
+                own = np.flatnonzero(probes.keys.view(np.int64) % passes == part)
+                probes = probes._replace(keys=probes.keys[own], owners=probes.owners[own])
+            yield from _answer_locally(batch["row_key"].to_numpy(), probes, *shortcuts.value)
+
+    def sums(part: int) -> DataFrame:
+        requests = docs.select(row_key(), "text").mapInArrow(partial(scan, part), _REQUEST_COLUMNS)
+        return _answer_by_join(requests, table.where(f"pmod(key, {passes}) = {part}") if passes > 1 else table)
+
+    if passes == 1:
+        return sums(0)
+    parts = reduce(DataFrame.union, [keep(sums(part)) for part in range(passes)])
+    shortcuts.destroy()
+    return parts.groupBy("row_key").agg(
+        *(F.max(name).alias(name) for name in ("n_tokens", "own_score")),
+        *(F.sum(name).alias(name) for name in ("n_found", "weight")),
+    )
+
 
-    columns = "row_key bigint, key bigint, times bigint, local struct<n_tokens: bigint, own_score: double, "
-    requests = docs.select(row_key(), "text").mapInArrow(scan, columns + "n_found: bigint, weight: double>")
+def _answer_by_join(requests: DataFrame, table: DataFrame) -> DataFrame:
     answers = requests.join(table.select("key", "weight"), "key", "left")
     # Rows that are repeated share a key, so each sum is divided by their number.
     return answers.groupBy("row_key").agg(
