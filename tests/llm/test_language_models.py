@@ -1,6 +1,7 @@
 """The maximum-entropy and Kneser-Ney models, and the quality classifier."""
 
 import math
+import pickle
 from collections import Counter, defaultdict
 from itertools import groupby
 
@@ -127,6 +128,23 @@ def test_kneser_ney_in_passes_gives_the_textbook_perplexities(spark, monkeypatch
         assert found[key].log10_perplexity == pytest.approx(expected(text), rel=1e-9)
 
 
+def test_kneser_ney_scoring_broadcasts_no_more_for_a_larger_model(spark, monkeypatch):
+    speak = language("abcdefgh")
+    trusted, text = [" ".join(speak(200)) for _ in range(100)], " ".join(speak(50))
+    model = train_kneser_ney(documents(spark, trusted), 2)
+    sizes, broadcast = [], spark.sparkContext.broadcast
+
+    def measured(value):
+        sizes.append(len(pickle.dumps(value)))
+        return broadcast(value)
+
+    monkeypatch.setattr(spark.sparkContext, "broadcast", measured)
+    (found,) = log_perplexities(documents(spark, [text]), model, slot_bits=4).collect()
+    assert found.log10_perplexity == pytest.approx(textbook_kneser_ney(trusted, 2)(text), rel=1e-9)
+    # Sixteen keys with their weights, out of thousands of n-grams.
+    assert 0 < sum(sizes) < 1000
+
+
 def test_quality_learns_from_every_trusted_document_and_all_of_an_unlabelled_language(spark):
     size, random = 4400, np.random.default_rng(0)
     langs = ["en"] * size + [None] * size

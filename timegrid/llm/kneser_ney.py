@@ -22,7 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from timegrid.llm.hashing import hash_together
-from timegrid.llm.lookup import FREQUENT_SLOT_BITS, Probes, passes_over, sum_weights
+from timegrid.llm.lookup import FREQUENT_SLOT_BITS, PackedWeights, Probes, passes_for, sum_packed_weights
+from timegrid.llm.parcels import PARCELS, dealt, summed
 from timegrid.llm.words import AS_WRITTEN, Words, split_words, text_slices
 from timegrid.session import ship_with_tasks
 from timegrid.staging import Keep, scratch_tables, staged
@@ -39,12 +40,17 @@ _ROTATION = 7
 
 @dataclass(frozen=True)
 class NgramModel:
-    """The ``weights`` of all known n-grams (``key``, ``weight``, ``count``), and the log10 of an unknown token."""
+    """The weights of all known n-grams, and the log10 of an unknown token."""
 
     order: int
-    weights: DataFrame
+    table: PackedWeights
     unknown_log10: float
 
+    @property
+    def weights(self) -> DataFrame:
+        """One row per known n-gram: ``key``, ``weight`` and ``count``."""
+        return self.table.rows()
+
 
 def train_kneser_ney(texts: DataFrame, order: int = 3, keep: Keep | None = None) -> NgramModel:
     """Estimate a model from the column ``text``. No count is pruned, and the model stays a distributed table.
@@ -68,7 +74,16 @@ def train_kneser_ney(texts: DataFrame, order: int = 3, keep: Keep | None = None)
     with scratch_tables(texts.sparkSession) as scratch:
         grams = texts.select("text").mapInArrow(ngrams, ", ".join(f"{name} bigint" for name in tokens))
         longest, shorter, unknown = _estimate(grams, tokens, lambda level: keep(level.drop("p")), scratch)
-        return NgramModel(order, reduce(DataFrame.unionByName, [*longest, *map(keep, shorter)]), math.log10(unknown))
+        weights = reduce(DataFrame.unionByName, [*longest, *map(keep, shorter)])
+    size = weights.count()
+    ranges = passes_for(size)
+
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, *figures = (batch[name].to_numpy() for name in ("key", "weight", "count"))
+            yield from dealt("weights", ranges, summed([keys.view(np.uint64)], figures)).to_batches()
+
+    return NgramModel(order, PackedWeights(weights.mapInArrow(packed, PARCELS), ranges, size), math.log10(unknown))
 
 
 def log_perplexities(
@@ -88,7 +103,7 @@ def log_perplexities(
         keys = np.concatenate(ending_here + opening)
         return Probes(keys, np.concatenate(owners), words.counts, words.counts * unknown_log10)
 
-    sums = sum_weights(docs, model.weights, probe, slot_bits, keep)
+    sums = sum_packed_weights(docs, model.table, probe, slot_bits, keep)
     return sums.selectExpr("row_key", "n_tokens", "-(own_score + weight) / n_tokens AS log10_perplexity")
 
 
@@ -140,7 +155,7 @@ def _estimate(
             level, unknown = _unigram_level(counts)
             return [keep(level)] * (passes or 1), [], unknown
 
-        passes = passes or passes_over(counts)
+        passes = passes or passes_for(counts.count())
         # Below the highest order, a count is the number of different tokens that came before.
         lower, weights, unknown = _estimate(counts, tokens[:-1], scratch, scratch, passes)
         counts, levels, backoffs = _with_discount(counts), [], []

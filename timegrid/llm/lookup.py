@@ -3,19 +3,24 @@
 A plain join would shuffle one row per token, and the commonest words would each swamp a task. So a fixed number of
 the table's most frequent keys are answered inside the scan, a Bloom filter stops most keys that the table lacks, and
 only the rest go through the join, once per document and key. Neither shortcut changes the result.
+
+A table of n-grams soon outgrows any filter that the driver can hold. It is kept in parcels and asked without one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from timegrid.llm.hashing import expand
+from timegrid.llm.parcels import PARCELS, SHARD_KEYS, dealt, map_parcels, of_kind, opened, parcelled, shard_of, summed
 from timegrid.llm.tables import row_key
 from timegrid.llm.words import text_slices
 from timegrid.session import ship_with_tasks
@@ -29,11 +34,16 @@ MAX_FILTER_SLOT_BITS = 22
 # Which six-bit fields of a key choose its bits within one slot of the filter.
 _FILTER_SHIFTS = (12, 18, 24, 30)
 # A table gets one more pass for every so many rows, up to the most passes.
-_PASS_ROWS, _MOST_PASSES = 1_500_000, 4
+_PASS_ROWS, _MOST_PASSES = 1_500_000, 8
+# A task gathers about so many keys before it sends them off.
+_BLOCK_KEYS = 1 << 19
+# The usual length of a word with its space. It only sizes passes and shards.
+_WORD_BYTES = 6
 _REQUEST_COLUMNS = (
     "row_key bigint, key bigint, times bigint, "
     "local struct<n_tokens: bigint, own_score: double, n_found: bigint, weight: double>"
 )
+_SUM_COLUMNS = "row_key bigint, n_tokens bigint, own_score double, weight double"
 
 
 class Probes(NamedTuple):
@@ -45,6 +55,28 @@ class Probes(NamedTuple):
     own_score: np.ndarray
 
 
+class PackedWeights(NamedTuple):
+    """``parcels`` of keys, weights and counts, dealt to so many ``ranges`` and drawn from about so many ``tokens``.
+
+    A key may have several entries. They have the same count, and their weights add up.
+    """
+
+    parcels: DataFrame
+    ranges: int
+    tokens: int
+
+    def rows(self, least_count: int = 0) -> DataFrame:
+        """One row per ``key``, with its ``weight`` and ``count``."""
+
+        def entries(parcels: pa.Table) -> pa.Table:
+            columns = opened(parcels, 3).view(np.int64)
+            keys, weights, counts = columns.compress(columns[2] >= least_count, axis=1)
+            return pa.table({"key": keys, "weight": weights.view(float), "count": counts})
+
+        listed = map_parcels(self.parcels, entries, "key bigint, weight double, count bigint")
+        return listed.groupBy("key").agg(F.sum("weight").alias("weight"), F.max("count").alias("count"))
+
+
 def bloom_filter(table: DataFrame) -> np.ndarray:
     """Build a filter of the hashes in the column ``key``. Past its size bound it merely lets more strangers pass."""
     slot_bits = min(max(table.count().bit_length() - 1, 1), MAX_FILTER_SLOT_BITS)
@@ -66,9 +98,32 @@ def may_contain(bloom: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return passed.astype(bool)
 
 
-def passes_over(table: DataFrame) -> int:
-    """In how many parts to join a stored table, so that only one part's shuffle files are on disk at a time."""
-    return min(table.count() // _PASS_ROWS + 1, _MOST_PASSES)
+def passes_for(keys: int) -> int:
+    """In how many parts to work through so many keys, so that only one part's shuffle files are on disk at a time."""
+    return min(keys // _PASS_ROWS + 1, _MOST_PASSES)
+
+
+def shards_for(keys: int) -> int:
+    """Over how many shards to spread so many keys."""
+    return keys // SHARD_KEYS + 1
+
+
+def estimated_tokens(texts: DataFrame) -> int:
+    """About how many words and end marks the column ``text`` has."""
+    return texts.agg(F.expr(f"sum(coalesce(octet_length(text), 0) div {_WORD_BYTES} + 1)")).first()[0] or 0
+
+
+def in_blocks(pieces: Iterable[list[np.ndarray]]) -> Iterator[list[np.ndarray]]:
+    """Lay the pieces' arrays end to end, and start anew whenever the longest have filled a block."""
+    block, size = [], 0
+    for piece in pieces:
+        block.append(piece)
+        size += max(map(len, piece))
+        if size >= _BLOCK_KEYS:
+            yield [np.concatenate(arrays) for arrays in zip(*block, strict=True)]
+            block, size = [], 0
+    if block:
+        yield [np.concatenate(arrays) for arrays in zip(*block, strict=True)]
 
 
 def sum_weights(
@@ -76,7 +131,6 @@ def sum_weights(
     table: DataFrame,
     probe: Callable[[pa.Array], Probes],
     slot_bits: int = FREQUENT_SLOT_BITS,
-    keep: Keep | None = None,
 ) -> DataFrame:
     """Look up all keys that ``probe`` draws from each text, and add up their weights.
 
@@ -85,39 +139,120 @@ def sum_weights(
         table: One row per hashed ``key``, with its ``weight`` and a ``count`` that says how frequent it is.
         probe: Called in the tasks on slices of the texts.
         slot_bits: Up to 2 ** ``slot_bits`` frequent keys are broadcast.
-        keep: A place for partial sums. With it, a large table is joined in passes, each over a part of its keys.
 
     Returns:
         One row per ``row_key``: ``n_found`` keys and their total ``weight``, and the probe's ``n_tokens`` and
         ``own_score``.
     """
-    passes = passes_over(table) if keep else 1
-    # Most keys of a large table were seen once, and are not worth ranking for a slot.
-    frequent = _frequent_keys(table.where("count > 1") if passes > 1 else table, slot_bits)
-    shortcuts = docs.sparkSession.sparkContext.broadcast((*frequent, bloom_filter(table)))
+    shortcuts = docs.sparkSession.sparkContext.broadcast((*_frequent_keys(table, slot_bits), bloom_filter(table)))
 
-    def scan(part: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            probes = probe(batch["text"])
-            if passes > 1:
-                own = np.flatnonzero(probes.keys.view(np.int64) % passes == part)
-                probes = probes._replace(keys=probes.keys[own], owners=probes.owners[own])
-            yield from _answer_locally(batch["row_key"].to_numpy(), probes, *shortcuts.value)
+            yield from _answer_locally(batch["row_key"].to_numpy(), probe(batch["text"]), *shortcuts.value)
 
-    def sums(part: int) -> DataFrame:
-        requests = docs.select(row_key(), "text").mapInArrow(partial(scan, part), _REQUEST_COLUMNS)
-        return _answer_by_join(requests, table.where(f"pmod(key, {passes}) = {part}") if passes > 1 else table)
+    return _answer_by_join(docs.select(row_key(), "text").mapInArrow(scan, _REQUEST_COLUMNS), table)
+
+
+def sum_packed_weights(
+    docs: DataFrame,
+    table: PackedWeights,
+    probe: Callable[[pa.Array], Probes],
+    slot_bits: int = FREQUENT_SLOT_BITS,
+    keep: Keep | None = None,
+) -> DataFrame:
+    """Like ``sum_weights`` without ``n_found``, for a table in parcels. The driver gets only the frequent keys.
+
+    Each block of documents asks the shards for its distinct keys, and shares the answers out among its texts. With a
+    place to ``keep`` partial sums, the table's ranges of keys are asked one after the other, which takes less disk.
+    """
+    passes = table.ranges if keep else 1
+    shards = shards_for(max(table.tokens, estimated_tokens(docs) // 3))
+    # Most keys of a large table are too rare to be worth ranking for a slot.
+    frequent = _frequent_keys(table.rows(least_count=2 + (table.tokens >> (slot_bits + 2))), slot_bits)
+    shortcut = docs.sparkSession.sparkContext.broadcast(frequent)
+    # In this order, a task that is run again makes the same blocks.
+    texts = docs.select(row_key(), "text").sortWithinPartitions("row_key")
+
+    def probed(part: int, batch: pa.RecordBatch) -> list[np.ndarray]:
+        probes, (known, weights) = probe(batch["text"]), shortcut.value
+        own = np.flatnonzero(shard_of(probes.keys, passes) == part)
+        own = own[np.argsort(probes.owners[own], kind="stable")]
+        keys, owners = probes.keys[own], probes.owners[own]
+        slots = _slots(keys, len(known))
+        found = known[slots] == keys
+        sums = np.bincount(owners[found], weights[slots[found]], batch.num_rows) * 1.0
+        n_left = np.bincount(owners[~found], minlength=batch.num_rows)
+        return [keys[~found], n_left, batch["row_key"].to_numpy(), probes.n_tokens, probes.own_score, sums]
+
+    def ask(part: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks = in_blocks(probed(part, batch) for batch in text_slices(batches))
+        for number, (keys, n_left, *per_text) in enumerate(blocks):
+            block = (TaskContext.get().partitionId() << 32) + number
+            yield from _questions(block, shards, keys, n_left, per_text).to_batches()
 
-    if passes == 1:
-        return sums(0)
-    parts = reduce(DataFrame.union, [keep(sums(part)) for part in range(passes)])
-    shortcuts.destroy()
+    def sums(part: int) -> DataFrame:
+        own = table.parcels.where(F.col("shard") == part) if passes > 1 else table.parcels
+        weights = map_parcels(own.coalesce(shards_for(table.tokens // passes)), partial(_spread, shards))
+        questions = texts.mapInArrow(partial(ask, part), PARCELS)
+        answers = questions.union(weights).groupBy("shard").applyInArrow(_answers, PARCELS)
+        return answers.groupBy("shard").applyInArrow(_shared_out, _SUM_COLUMNS)
+
+    if keep:
+        parts = reduce(DataFrame.union, [keep(sums(part)) for part in range(passes)])
+        shortcut.destroy()
+    else:
+        parts = sums(0)
+    # Rows that are repeated share a key, so the sum is divided by their number.
     return parts.groupBy("row_key").agg(
         *(F.max(name).alias(name) for name in ("n_tokens", "own_score")),
-        *(F.sum(name).alias(name) for name in ("n_found", "weight")),
+        F.expr(f"sum(weight) / (count(*) div {passes}) AS weight"),
     )
 
 
+def _spread(shards: int, parcels: pa.Table) -> pa.Table:
+    keys, weights, _ = opened(parcels, 3)
+    return dealt("weights", shards, summed([keys], [weights.view(float)]))
+
+
+def _questions(block: int, shards: int, keys: np.ndarray, n_keys: np.ndarray, per_text: list[np.ndarray]) -> pa.Table:
+    """A block's distinct keys for their shards, and notes that one of these hands back unread with its answers."""
+    order = np.argsort(keys)
+    keys, owners = keys[order], np.repeat(np.arange(len(n_keys)), n_keys)[order]
+    firsts = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+    homes, pick = shard_of(keys[firsts], shards), int(per_text[0][0]) + block
+    carrier = homes[pick % len(homes)] if len(homes) else pick % shards
+    notes = {"texts": per_text, "owners": [owners], "times": [np.diff(firsts, append=len(keys))]}
+    carried = [parcelled(kind, carrier, columns, block) for kind, columns in notes.items()]
+    return pa.concat_tables([parcelled("keys", homes, [keys[firsts]], block), *carried])
+
+
+def _answers(parcels: pa.Table) -> pa.Table:
+    """Tell each block the places and weights of those of its keys that this shard has."""
+    keys, weights = opened(of_kind(parcels, "weights"), 2)
+    keys, weights = summed([keys], [weights.view(float)])
+    asked = of_kind(parcels, "keys")
+    (wanted,) = opened(asked, 1)
+    at = np.searchsorted(keys, wanted)
+    found = np.flatnonzero(at < len(keys))
+    found = found[keys[at[found]] == wanted[found]]
+    parcel, place = (column[found] for column in expand(asked["size"].to_numpy()))
+    places = asked["offset"].to_numpy()[parcel] + place
+    answers = parcelled("found", asked["sender"].to_numpy()[parcel], [places, weights[at[found]]])
+    notes = pa.concat_tables(of_kind(parcels, kind) for kind in ("texts", "owners", "times"))
+    return pa.concat_tables([answers, notes.set_column(0, "shard", notes["sender"]).cast(answers.schema)])
+
+
+def _shared_out(parcels: pa.Table) -> pa.Table:
+    """Add the answers that a block got to the sums of its texts."""
+    rows, n_tokens, own_score, sums = opened(of_kind(parcels, "texts"), 4).view(np.int64)
+    (owners,), (times,) = (opened(of_kind(parcels, kind), 1).view(np.int64) for kind in ("owners", "times"))
+    places, found = opened(of_kind(parcels, "found"), 2)
+    weights = np.zeros(len(times))
+    weights[places] = found.view(float)
+    sums = sums.view(float) + np.bincount(owners, np.repeat(weights, times), len(rows))
+    return pa.table({"row_key": rows, "n_tokens": n_tokens, "own_score": own_score.view(float), "weight": sums})
+
+
 def _answer_by_join(requests: DataFrame, table: DataFrame) -> DataFrame:
     answers = requests.join(table.select("key", "weight"), "key", "left")
     # Rows that are repeated share a key, so each sum is divided by their number.
