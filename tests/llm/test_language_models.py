@@ -4,19 +4,22 @@ import math
 import pickle
 from collections import Counter, defaultdict
 from itertools import groupby
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, keeps_extras, language, plain_words, table
-from timegrid.llm import lookup, maxent
+from timegrid import staging
+from timegrid.llm import lookup, maxent, parcels
 from timegrid.llm.hashing import STEP, hash_together
 from timegrid.llm.kneser_ney import FALLBACK_DISCOUNTS, log_perplexities, train_kneser_ney
 from timegrid.llm.maxent import score_documents, train_maxent
 from timegrid.llm.quality import LEVELS_PER_DECADE, classify_quality, drop_low_quality
 from timegrid.llm.tables import row_key
 from timegrid.llm.words import Words
+from timegrid.session import shared_folder
 from timegrid.staging import scratch_tables
 
 
@@ -145,6 +148,40 @@ def test_kneser_ney_scoring_broadcasts_no_more_for_a_larger_model(spark, monkeyp
     assert 0 < sum(sizes) < 1000
 
 
+def test_kneser_ney_training_stores_little_more_than_the_model(spark, monkeypatch):
+    monkeypatch.setattr(lookup, "_PASS_ROWS", 100)
+    monkeypatch.setattr(lookup, "_MOST_PASSES", 3)
+    folder, sizes, write = Path(shared_folder(spark)), [], staging._written
+    earlier = set(folder.rglob("*.parquet"))
+
+    def stored():
+        return sum(file.stat().st_size for file in set(folder.rglob("*.parquet")) - earlier)
+
+    def measured(*arguments):
+        rows = write(*arguments)
+        sizes.append(stored())
+        return rows
+
+    monkeypatch.setattr(staging, "_written", measured)
+    words = np.random.default_rng(0).integers(1000, size=(300, 1000))
+    train_kneser_ney(documents(spark, [" ".join(map(str, text)) for text in words]))
+    assert max(sizes) < 1.55 * stored()
+
+
+def test_kneser_ney_in_many_shards_and_blocks_gives_the_textbook_perplexities(spark, monkeypatch):
+    monkeypatch.setattr(lookup, "SHARD_KEYS", 2000)
+    monkeypatch.setattr(lookup, "_BLOCK_KEYS", 100)
+    monkeypatch.setattr(parcels, "_PARCEL_KEYS", 50)
+    speak = language("abcd")
+    trusted = [" the ".join(speak(8)) for _ in range(600)] + [None, "", "the the the"] * 2
+    texts = [*(" the ".join(speak(8)) for _ in range(600)), *trusted[:5], *trusted[:5], *ODD_TEXTS]
+    docs = documents(spark, texts, [None] * len(texts)).coalesce(2)
+    found = by_id(log_perplexities(docs, train_kneser_ney(documents(spark, trusted), 4), 4), "row_key")
+    expected = textbook_kneser_ney(trusted, 4)
+    for key, text in docs.select(row_key(), "text").collect():
+        assert found[key].log10_perplexity == pytest.approx(expected(text), rel=1e-9)
+
+
 def test_quality_learns_from_every_trusted_document_and_all_of_an_unlabelled_language(spark):
     size, random = 4400, np.random.default_rng(0)
     langs = ["en"] * size + [None] * size

@@ -1,4 +1,4 @@
-"""An interpolated modified Kneser-Ney n-gram model (Chen and Goodman, 1998), estimated and applied by joins.
+"""An interpolated modified Kneser-Ney n-gram model (Chen and Goodman, 1998), estimated and applied in shards.
 
 With ``g`` the last n tokens, ``h`` their first n - 1 and ``g'`` their last n - 1::
 
@@ -7,23 +7,38 @@ With ``g`` the last n tokens, ``h`` their first n - 1 and ``g'`` their last n -
 So ``log p(g) - log p(g')`` is ``log backoff(h)`` if ``h`` was seen, plus a lift if ``g`` was seen too. Each context is
 itself the n-gram that ends one token earlier. The log probability of a text is therefore a sum of one weight for each
 n-gram in it that the model knows, and scoring needs neither word order nor a second join for the backoffs.
+
+N-grams travel in parcels, as the keys of their last n, n - 1, ... 1 tokens, their count, and how often they occur.
+Each is counted in the shard of its own key, which asks the shards of ``h`` and ``g'`` for their figures. So no shard
+has to hold all n-grams of a common word.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from timegrid.llm.hashing import hash_together
-from timegrid.llm.lookup import FREQUENT_SLOT_BITS, PackedWeights, Probes, passes_for, sum_packed_weights
-from timegrid.llm.parcels import PARCELS, dealt, summed
+from timegrid.llm.lookup import (
+    FREQUENT_SLOT_BITS,
+    PackedWeights,
+    Probes,
+    estimated_tokens,
+    in_blocks,
+    passes_for,
+    shards_for,
+    sum_packed_weights,
+)
+from timegrid.llm.parcels import PARCELS, answered, dealt, map_parcels, of_kind, opened, parcelled, shard_of, summed
 from timegrid.llm.words import AS_WRITTEN, Words, split_words, text_slices
 from timegrid.session import ship_with_tasks
 from timegrid.staging import Keep, scratch_tables, staged
@@ -52,6 +67,27 @@ class NgramModel:
         return self.table.rows()
 
 
+class _Smoothing(NamedTuple):
+    """For each length, the ``discounts`` of counts 0 to 3; all tokens' ``total`` count; an ``unknown`` one's chance."""
+
+    discounts: dict[int, np.ndarray]
+    total: int
+    unknown: float
+
+    def discounted(self, length: int, counts: np.ndarray) -> np.ndarray:
+        return counts - self.discounts[length][np.minimum(counts, 3)]
+
+    def token_chances(self, counts: np.ndarray) -> np.ndarray:
+        return self.discounted(1, counts) / self.total + self.unknown
+
+    def usual_backoff(self, length: int) -> float:
+        """The log10 backoff of a context of this length that no token followed twice.
+
+        Most contexts are such. Every n-gram that can be a context carries this weight, and the others add the rest.
+        """
+        return math.log10(self.discounts[length + 1][1]) if length + 1 in self.discounts else 0.0
+
+
 def train_kneser_ney(texts: DataFrame, order: int = 3, keep: Keep | None = None) -> NgramModel:
     """Estimate a model from the column ``text``. No count is pruned, and the model stays a distributed table.
 
@@ -63,27 +99,30 @@ def train_kneser_ney(texts: DataFrame, order: int = 3, keep: Keep | None = None)
     """
     if not 1 <= order <= 8:
         raise ValueError("The order must be from 1 to 8.")
-    tokens = [f"back{distance}" for distance in range(order)]
-
-    def ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            words = _tokens(batch["text"])
-            yield pa.record_batch([words.shifted(-back, _START).view(np.int64) for back in range(order)], tokens)
-
-    keep = keep or partial(staged, purpose="ngram-model")
-    with scratch_tables(texts.sparkSession) as scratch:
-        grams = texts.select("text").mapInArrow(ngrams, ", ".join(f"{name} bigint" for name in tokens))
-        longest, shorter, unknown = _estimate(grams, tokens, lambda level: keep(level.drop("p")), scratch)
-        weights = reduce(DataFrame.unionByName, [*longest, *map(keep, shorter)])
-    size = weights.count()
-    ranges = passes_for(size)
-
-    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys, *figures = (batch[name].to_numpy() for name in ("key", "weight", "count"))
-            yield from dealt("weights", ranges, summed([keys.view(np.uint64)], figures)).to_batches()
-
-    return NgramModel(order, PackedWeights(weights.mapInArrow(packed, PARCELS), ranges, size), math.log10(unknown))
+    spark, keep = texts.sparkSession, keep or partial(staged, purpose="ngram-model")
+    with ExitStack() as stack:
+        with scratch_tables(spark) as keep_texts:
+            texts = keep_texts(texts.select("text"))
+            tokens = estimated_tokens(texts)
+            passes = passes_for(tokens)
+            shards = shards_for(tokens // passes)
+            places = [stack.enter_context(ExitStack()) for _ in range(passes)]
+            parts = [
+                place.enter_context(scratch_tables(spark))(_counted(texts, order, part, passes, shards))
+                for part, place in enumerate(places)
+            ]
+        census = _census(reduce(DataFrame.union, parts), order, passes, shards)
+        census = stack.enter_context(scratch_tables(spark))(census)
+        smoothing, words = _smoothing(census.where("kind = 'tally'"), order), census.where("kind = 'grams'")
+
+        tables = [keep(map_parcels(words, partial(_token_weights, smoothing, passes)))]
+        for grams, place in zip(parts, places, strict=True):
+            # Each part's counts are removed as soon as its weights are written.
+            with place:
+                if order > 1:
+                    tables.append(keep(_interpolated(grams, order, words, smoothing, passes, shards)))
+    table = PackedWeights(reduce(DataFrame.union, tables), passes, tokens)
+    return NgramModel(order, table, math.log10(smoothing.unknown))
 
 
 def log_perplexities(
@@ -123,76 +162,146 @@ def _keys(tokens: Sequence[np.ndarray]) -> list[np.ndarray]:
     return keys
 
 
-def _key(tokens: Sequence[str]) -> Column:
-    rotated = (
-        F.shiftleft(token, back * _ROTATION).bitwiseOR(F.shiftrightunsigned(token, 64 - back * _ROTATION))
-        for back, token in enumerate(tokens[1:], 1)
-    )
-    return reduce(lambda key, token: key.bitwiseXOR(token), rotated, F.col(tokens[0])).alias("key")
+def _counted(texts: DataFrame, order: int, part: int, passes: int, shards: int) -> DataFrame:
+    """Count one part of the longest n-grams."""
+
+    def ngrams(batch: pa.RecordBatch) -> list[np.ndarray]:
+        words = _tokens(batch["text"])
+        tokens = [words.shifted(-back, _START) for back in range(order)]
+        # An n-gram has its last token but one in common with its context, and with its ending of two or more.
+        own = np.flatnonzero(shard_of(tokens[min(order - 1, 1)], passes) == part)
+        return _keys([token[own] for token in tokens])[::-1]
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys in in_blocks(map(ngrams, text_slices(batches))):
+            *keys, counts = summed(keys, [np.ones_like(keys[0])])
+            yield from dealt("grams", shards, [*keys, counts, counts]).to_batches()
+
+    counts = texts.coalesce(shards).mapInArrow(scan, PARCELS).groupBy("shard")
+    return counts.applyInArrow(lambda parcels: dealt("grams", shards, _grams(parcels, order)), PARCELS)
+
 
+def _grams(parcels: pa.Table, length: int) -> list[np.ndarray]:
+    """The distinct n-grams of some parcels, ordered by key."""
+    columns = opened(parcels, length + 2)
+    return summed(columns[:length], columns[length:])
 
-def _with_discount(counts: DataFrame) -> DataFrame:
-    seen = dict(counts.where("count <= 4").groupBy(F.col("count").alias("times")).count().collect())
+
+def _endings(grams: list[np.ndarray]) -> list[np.ndarray]:
+    """The n-grams without their first token. Their count is the number of different tokens that came before."""
+    _, *keys, counts, occurrences = grams
+    return summed(keys, [np.ones_like(counts), occurrences])
+
+
+def _contexts(grams: list[np.ndarray]) -> np.ndarray:
+    """The key of each n-gram without its last token."""
+    rotated = grams[0] ^ grams[-3]
+    return (rotated >> _ROTATION) | (rotated << (64 - _ROTATION))
+
+
+def _census(longest: DataFrame, order: int, passes: int, shards: int) -> DataFrame:
+    """Return the counts of the single tokens, and tallies of how many n-grams of each length have which count."""
+
+    def tallied(length: int, parcels: pa.Table) -> pa.Table:
+        grams = _grams(of_kind(parcels, "grams"), length)
+        counts = grams[-2]
+        tally = summed([np.minimum(counts, 5)], [np.ones_like(counts), counts])
+        tally = parcelled("tally", parcels["shard"][0].as_py(), [np.full_like(tally[0], length), *tally])
+        onward = dealt("grams", shards * passes if length > 2 else shards, _endings(grams) if length > 1 else grams)
+        return pa.concat_tables([tally, onward, of_kind(parcels, "tally").cast(tally.schema)])
+
+    def shortened(parcels: DataFrame, length: int) -> DataFrame:
+        return parcels.groupBy("shard").applyInArrow(lambda own: tallied(length, own), PARCELS)
+
+    return reduce(shortened, range(order - 1, 0, -1), map_parcels(longest, partial(tallied, order)))
+
+
+def _smoothing(tallies: DataFrame, order: int) -> _Smoothing:
+    names = ["length", "times", "grams", "total"]
+    schema = ", ".join(f"{name} bigint" for name in names)
+    rows = map_parcels(tallies, lambda parcels: pa.table(list(opened(parcels, 4).view(np.int64)), names), schema)
+    rows = rows.groupBy("length", "times").agg(*(F.sum(name).alias(name) for name in names[2:])).collect()
+    discounts = {
+        length: _discounts({row.times: row.grams for row in rows if row.length == length and row.times <= 4})
+        for length in range(1, order + 1)
+    }
+    words = [row for row in rows if row.length == 1]
+    vocabulary, total = sum(row.grams for row in words), sum(row.total for row in words)
+    freed = math.fsum(row.grams * discounts[1][min(row.times, 3)] for row in words)
+    return _Smoothing(discounts, total, freed / total / (vocabulary + 1) if vocabulary else 1.0)
+
+
+def _discounts(seen: dict[int, int]) -> np.ndarray:
     discounts = FALLBACK_DISCOUNTS
     if len(seen) == 4:
         scale = seen[1] / (seen[1] + 2 * seen[2])
         estimates = [times - (times + 1) * scale * seen[times + 1] / seen[times] for times in (1, 2, 3)]
         discounts = estimates if min(estimates) > 0 else discounts
-    return counts.withColumn("discount", F.lit(list(discounts))[F.expr("int(least(count, 3)) - 1")])
+    return np.array([0, *discounts])
 
 
-def _estimate(
-    grams: DataFrame, tokens: list[str], keep: Keep, scratch: Keep, passes: int | None = None
-) -> tuple[list[DataFrame], list[DataFrame], float]:
-    """Return one order's level for each pass, the weights of each lower order, and the probability of an unknown token.
+def _token_weights(smoothing: _Smoothing, ranges: int, parcels: pa.Table) -> pa.Table:
+    keys, counts, occurrences = _grams(parcels, 1)
+    lifts = np.log10(smoothing.token_chances(counts) / smoothing.unknown)
+    return dealt("weights", ranges, [keys, lifts + smoothing.usual_backoff(1) * (keys != _END), occurrences])
+
+
+def _interpolated(
+    grams: DataFrame, length: int, words: DataFrame, smoothing: _Smoothing, ranges: int, shards: int
+) -> DataFrame:
+    """Interpolate one part's n-grams with all shorter ones, and return their weights and those of their contexts.
 
-    A level has the ``key``, ``count``, probability ``p`` and ``weight`` of its n-grams. An order's counts are removed
-    as soon as its level is written.
+    Below the highest order the n-grams are endings, and the shards that sent them also get their probabilities.
     """
-    with scratch_tables(grams.sparkSession) as keep_counts:
-        counts = keep_counts(grams.groupBy(*tokens).count())
-        if len(tokens) == 1:
-            level, unknown = _unigram_level(counts)
-            return [keep(level)] * (passes or 1), [], unknown
-
-        passes = passes or passes_for(counts.count())
-        # Below the highest order, a count is the number of different tokens that came before.
-        lower, weights, unknown = _estimate(counts, tokens[:-1], scratch, scratch, passes)
-        counts, levels, backoffs = _with_discount(counts), [], []
-        for part, below in enumerate(lower):
-            # An n-gram has its last token but one in common with its context, and with its ending of two or more.
-            level, contexts = _higher_level(counts.where(f"pmod(back1, {passes}) = {part}"), below, tokens, scratch)
-            levels.append(keep(level))
-            backoffs.append(contexts)
-
-    lifts = [level.drop("p") for level in (lower if len(tokens) > 2 else lower[:1])]
-    merged = reduce(DataFrame.unionByName, lifts + backoffs).groupBy("key")
-    return levels, [*weights, merged.agg(F.sum("weight").alias("weight"), F.max("count").alias("count"))], unknown
-
-
-def _unigram_level(counts: DataFrame) -> tuple[DataFrame, float]:
-    """Return the level of the known tokens, and the probability of an unknown one."""
-    counts = _with_discount(counts)
-    vocabulary, total, freed = counts.agg(F.count("*"), F.sum("count"), F.sum("discount")).first()
-    unknown = freed / total / (vocabulary + 1) if vocabulary else 1.0
-    level = counts.withColumn("p", (F.col("count") - F.col("discount")) / (total or 1) + unknown)
-    return level.select(_key(["back0"]), "count", "p", F.log10(F.col("p") / unknown).alias("weight")), unknown
-
-
-def _higher_level(counts: DataFrame, lower: DataFrame, tokens: list[str], keep: Keep) -> tuple[DataFrame, DataFrame]:
-    """Interpolate one order with the one below; return its level, and the weights of its contexts."""
-    grams = counts.select(
-        _key(tokens), _key(tokens[1:]).alias("context"), _key(tokens[:-1]).alias("ending"), "count", "discount"
-    )
-    contexts = keep(
-        grams.groupBy("context").agg(F.expr("sum(count) AS total"), F.expr("sum(discount) / sum(count) AS backoff"))
-    )
-    # Both tables are far larger in memory than their files suggest, so neither is left to be broadcast.
-    level = (
-        grams.join(contexts.hint("merge"), "context")
-        .selectExpr("key", "ending", "count", "(count - discount) / total AS own", "backoff")
-        .join(lower.selectExpr("key AS ending", "p AS below").hint("merge"), "ending")
-        .withColumn("p", F.expr("own + backoff * below"))
-        .selectExpr("key", "count", "p", "log10(p / (backoff * below)) AS weight")
-    )
-    return level, contexts.selectExpr("context AS key", "total AS count", "log10(backoff) AS weight")
+    by_shard = grams.repartition("shard").groupBy("shard")
+
+    def token_chances(asked: pa.Table, known: pa.Table) -> pa.Table:
+        keys, counts, _ = _grams(known, 1)
+        return answered("chances", asked, [smoothing.token_chances(counts[np.searchsorted(keys, opened(asked, 3)[0])])])
+
+    if length == 1:
+        return by_shard.cogroup(words.groupBy("shard")).applyInArrow(token_chances, PARCELS)
+
+    def ask_endings(parcels: pa.Table) -> pa.Table:
+        return dealt("grams", shards, _endings(_grams(parcels, length)), parcels["shard"][0].as_py())
+
+    def ask_contexts(parcels: pa.Table) -> pa.Table:
+        own = _grams(parcels, length)
+        followers = [(np.minimum(own[-2], 3) == times).astype(np.uint64) for times in (1, 2, 3)]
+        return dealt("contexts", shards, summed([_contexts(own)], own[-2:] + followers), parcels["shard"][0].as_py())
+
+    def freed_by(followers: Sequence[np.ndarray]) -> np.ndarray:
+        return sum(number * smoothing.discounts[length][times] for times, number in enumerate(followers, 1))
+
+    def sum_contexts(asked: pa.Table) -> pa.Table:
+        wanted, *figures = opened(asked, 6)
+        keys, totals, occurrences, *followers = summed([wanted], figures)
+        at = np.searchsorted(keys, wanted)
+        # The marks before a text are a context without being an n-gram.
+        opening = keys == _keys([np.array([_START], np.uint64)] * (length - 1))[-1]
+        rest = np.log10(freed_by(followers) / totals) - smoothing.usual_backoff(length - 1) * ~opening
+        unusual = opening | (totals > followers[0])
+        weights = parcelled("weights", asked["shard"][0].as_py(), [own[unusual] for own in (keys, rest, occurrences)])
+        return pa.concat_tables([weights, answered("contexts", asked, [column[at] for column in (totals, *followers)])])
+
+    def interpolate(asked: pa.Table, answers: pa.Table) -> pa.Table:
+        passing = of_kind(answers, "weights")
+        own = _grams(asked, length)
+        keys, (last, counts, occurrences) = own[0], own[-3:]
+        totals, *followers = opened(of_kind(answers, "contexts"), 4)
+        context, ending = (np.unique(column, return_inverse=True)[1] for column in (_contexts(own), own[1]))
+        inherited = freed_by(followers)[context] * opened(of_kind(answers, "chances"), 1)[0].view(float)[ending]
+        mass = smoothing.discounted(length, counts) + inherited
+        entries = [keys, np.log10(mass / inherited) + smoothing.usual_backoff(length) * (last != _END), occurrences]
+        if length == len(smoothing.discounts):
+            shorter = opened(passing, 3)
+            lower_keys, lower_counts, lower_weights = summed([shorter[0], shorter[2]], [shorter[1].view(float)])
+            lower = [lower_keys, lower_weights, lower_counts]
+            return pa.concat_tables(dealt("weights", ranges, columns) for columns in (entries, lower))
+        at = np.searchsorted(keys, opened(asked, length + 2)[0])
+        chances = answered("chances", asked, [(mass / totals[context])[at]])
+        return pa.concat_tables([chances, dealt("weights", shards, entries), passing.cast(chances.schema)])
+
+    contexts = by_shard.applyInArrow(ask_contexts, PARCELS).groupBy("shard").applyInArrow(sum_contexts, PARCELS)
+    endings = _interpolated(by_shard.applyInArrow(ask_endings, PARCELS), length - 1, words, smoothing, ranges, shards)
+    return by_shard.cogroup(contexts.union(endings).groupBy("shard")).applyInArrow(interpolate, PARCELS)
