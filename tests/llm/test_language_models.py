@@ -12,13 +12,13 @@ import pytest
 
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, keeps_extras, language, plain_words, table
 from timegrid import staging
-from timegrid.llm import lookup, maxent, parcels
+from timegrid.llm import kneser_ney, lookup, maxent, parcels
 from timegrid.llm.hashing import STEP, hash_together
 from timegrid.llm.kneser_ney import FALLBACK_DISCOUNTS, log_perplexities, train_kneser_ney
 from timegrid.llm.maxent import score_documents, train_maxent
 from timegrid.llm.quality import LEVELS_PER_DECADE, classify_quality, drop_low_quality
 from timegrid.llm.tables import row_key
-from timegrid.llm.words import Words
+from timegrid.llm.words import Words, text_slices
 from timegrid.session import shared_folder
 from timegrid.staging import scratch_tables
 
@@ -205,6 +205,23 @@ def test_quality_learns_from_every_trusted_document_and_all_of_an_unlabelled_lan
         np.testing.assert_allclose([found[row.doc_id].perplexity for row in scored], perplexities, rtol=1e-9)
 
 
+def test_quality_hands_texts_to_python_in_small_batches_and_restores_the_settings(spark, monkeypatch):
+    def checked_slices(batches):
+        for batch in batches:
+            if batch.nbytes > 3_000_000:
+                raise MemoryError(f"A batch of {batch.nbytes} bytes.")
+            yield from text_slices([batch])
+
+    for module in (kneser_ney, lookup):
+        monkeypatch.setattr(module, "text_slices", checked_slices)
+    ids = spark.range(400, numPartitions=1)
+    docs = ids.selectExpr("id AS doc_id", "concat(id, ' ', repeat('x', 30000)) AS text", "'en' AS lang")
+    settings = ["spark.sql.execution.arrow.maxBytesPerBatch", "spark.sql.parquet.columnarReaderBatchSize"]
+    before = [spark.conf.get(name) for name in settings]
+    assert classify_quality(docs, ids.selectExpr("id AS doc_id", "1 AS quality", "0 AS toxic"), order=1).count() == 400
+    assert [spark.conf.get(name) for name in settings] == before
+
+
 def test_quality_rejects_junk_and_keeps_clean_text_of_each_language(spark):
     simple, rich = language("abc"), language("mnopq")
     clean = [(" ".join(speak(80)), lang) for speak, lang in [(simple, "en"), (rich, None)] for _ in range(200)]

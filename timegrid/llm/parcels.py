@@ -61,7 +61,8 @@ def answered(kind: str, asked: pa.Table, columns: Columns) -> pa.Table:
 
 def of_kind(parcels: pa.Table, kind: str) -> pa.Table:
     """The parcels of one kind, in the order in which each sender packed them."""
-    return parcels.filter(pc.equal(parcels["kind"], kind)).sort_by([("sender", "ascending"), ("offset", "ascending")])
+    own = np.flatnonzero(pc.equal(parcels["kind"], kind).to_numpy())
+    return parcels.take(own[np.lexsort([parcels[name].to_numpy()[own] for name in ("offset", "sender")])])
 
 
 def opened(parcels: pa.Table, width: int) -> np.ndarray:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from timegrid.llm.filtering import without_rows
 from timegrid.llm.kneser_ney import log_perplexities, train_kneser_ney
 from timegrid.llm.tables import row_key
-from timegrid.staging import Keep, scratch_tables, staged
+from timegrid.staging import Keep, scratch_tables, small_batches, staged
 
 # Quantiles are read from exact counts per level; one level is a step of 0.2% in perplexity.
 LEVELS_PER_DECADE = 1000
@@ -53,7 +53,7 @@ def classify_quality(
     """
     rated = labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").groupBy("doc_id")
     rated = rated.agg(F.expr("min(quality) = 1 AS good"), F.expr("coalesce(max(toxic), 0) = 0 AS harmless"))
-    with scratch_tables(docs.sparkSession) as keep:
+    with small_batches(docs.sparkSession), scratch_tables(docs.sparkSession) as keep:
         rows = docs.select("doc_id", row_key(), "lang", F.expr(_FOLD).alias("fold"))
         rows = keep(rows.join(rated, "doc_id", "left"))
         trusted = rows.where("good AND harmless")
