@@ -131,6 +131,51 @@ def test_kneser_ney_in_passes_gives_the_textbook_perplexities(spark, monkeypatch
         assert found[key].log10_perplexity == pytest.approx(expected(text), rel=1e-9)
 
 
+def test_kneser_ney_in_passes_sums_each_text_once_and_leaves_the_model_where_it_lies(spark, monkeypatch):
+    speak = language("abcd")
+    trusted, texts = ([" ".join(speak(60)) for _ in range(30)] for _ in range(2))
+    monkeypatch.setattr(lookup, "_PASS_ROWS", 100)
+    monkeypatch.setattr(lookup, "_MOST_PASSES", 2)
+    monkeypatch.setattr(lookup, "SHARD_KEYS", 300)
+    names, sizes, shuffles = spark.catalog.listTables(), [], []
+    with scratch_tables(spark) as keep:
+
+        def measured(rows):
+            shuffles.append(rows._jdf.queryExecution().executedPlan().toString().count("Exchange"))
+            kept = keep(rows)
+            sizes.append(kept.count())
+            return kept
+
+        model = train_kneser_ney(documents(spark, trusted), 2, keep)
+        found = log_perplexities(keep(documents(spark, texts)), model, 4, measured).collect()
+    assert sum(sizes) == len(texts)
+    # In each pass, only the questions and the answers travel.
+    assert shuffles == [2, 2]
+    expected = sorted(map(textbook_kneser_ney(trusted, 2), texts))
+    assert sorted(row.log10_perplexity for row in found) == pytest.approx(expected, rel=1e-9)
+    assert spark.catalog.listTables() == names
+
+
+def test_kneser_ney_of_little_text_scores_much_text(spark, monkeypatch):
+    monkeypatch.setattr(lookup, "SHARD_KEYS", 300)
+    speak = language("abcd")
+    trusted, texts = ([" ".join(speak(60)) for _ in range(size)] for size in (3, 200))
+    found = log_perplexities(documents(spark, texts), train_kneser_ney(documents(spark, trusted), 2), 4).collect()
+    expected = sorted(map(textbook_kneser_ney(trusted, 2), texts))
+    assert sorted(row.log10_perplexity for row in found) == pytest.approx(expected, rel=1e-9)
+
+
+@pytest.mark.parametrize("size", [0, 1, 1000])
+def test_keys_that_differ_only_in_their_lowest_bits_are_summed_apart(size):
+    high, low, amounts = np.random.default_rng(0).integers(16, size=(3, size), dtype=np.uint64)
+    keys = (high << 60) | low
+    distinct, places = np.unique(keys, return_inverse=True)
+    np.testing.assert_array_equal(parcels.ranks(keys), places)
+    for own in (amounts, amounts / 4):
+        labels, totals = parcels.summed([keys], [own])
+        assert (labels.tolist(), totals.tolist()) == (distinct.tolist(), np.bincount(places, own).tolist())
+
+
 def test_kneser_ney_scoring_broadcasts_no_more_for_a_larger_model(spark, monkeypatch):
     speak = language("abcdefgh")
     trusted, text = [" ".join(speak(200)) for _ in range(100)], " ".join(speak(50))

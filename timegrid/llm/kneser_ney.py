@@ -38,10 +38,21 @@ from timegrid.llm.lookup import (
     shards_for,
     sum_packed_weights,
 )
-from timegrid.llm.parcels import PARCELS, answered, dealt, map_parcels, of_kind, opened, parcelled, shard_of, summed
+from timegrid.llm.parcels import (
+    PARCELS,
+    answered,
+    dealt,
+    map_parcels,
+    of_kind,
+    opened,
+    parcelled,
+    ranks,
+    shard_of,
+    summed,
+)
 from timegrid.llm.words import AS_WRITTEN, Words, split_words, text_slices
 from timegrid.session import ship_with_tasks
-from timegrid.staging import Keep, scratch_tables, staged
+from timegrid.staging import Buckets, Keep, scratch_tables, staged
 
 ship_with_tasks(__name__)
 
@@ -115,14 +126,19 @@ def train_kneser_ney(texts: DataFrame, order: int = 3, keep: Keep | None = None)
         census = stack.enter_context(scratch_tables(spark))(census)
         smoothing, words = _smoothing(census.where("kind = 'tally'"), order), census.where("kind = 'grams'")
 
-        tables = [keep(map_parcels(words, partial(_token_weights, smoothing, passes)))]
-        for grams, place in zip(parts, places, strict=True):
-            # Each part's counts are removed as soon as its weights are written.
-            with place:
-                if order > 1:
-                    tables.append(keep(_interpolated(grams, order, words, smoothing, passes, shards)))
-    table = PackedWeights(reduce(DataFrame.union, tables), passes, tokens)
-    return NgramModel(order, table, math.log10(smoothing.unknown))
+        def longer_weights() -> Iterator[DataFrame]:
+            for grams, place in zip(parts, places, strict=True):
+                with stack.enter_context(ExitStack()) as interim:
+                    # Each part's counts and shuffle files are removed before its weights go to their buckets.
+                    with place:
+                        weights = _interpolated(grams, order, words, smoothing, ranges, shards)
+                        weights = interim.enter_context(scratch_tables(spark))(weights)
+                    yield weights
+
+        ranges = shards * passes
+        buckets = Buckets("shard", shards, longer_weights() if order > 1 else ())
+        parcels = keep(map_parcels(words, partial(_token_weights, smoothing, ranges)), buckets=buckets)
+    return NgramModel(order, PackedWeights(parcels, ranges, tokens), math.log10(smoothing.unknown))
 
 
 def log_perplexities(
@@ -130,7 +146,7 @@ def log_perplexities(
 ) -> DataFrame:
     """Return ``n_tokens`` and ``log10_perplexity`` of the whole text for each ``row_key`` of ``docs``.
 
-    With a place to ``keep`` partial sums, a large model is applied in passes, which takes less disk.
+    With a place to ``keep`` partial sums, many documents are scored in passes, which takes less disk.
     """
     order, unknown_log10 = model.order, model.unknown_log10
 
@@ -205,7 +221,9 @@ def _census(longest: DataFrame, order: int, passes: int, shards: int) -> DataFra
     def tallied(length: int, parcels: pa.Table) -> pa.Table:
         grams = _grams(of_kind(parcels, "grams"), length)
         counts = grams[-2]
-        tally = summed([np.minimum(counts, 5)], [np.ones_like(counts), counts])
+        seen = np.bincount(np.minimum(counts, 5).view(np.int64))
+        times = np.flatnonzero(seen)
+        tally = [times, seen[times], np.where(times < 5, times * seen[times], int(counts[counts >= 5].sum()))]
         tally = parcelled("tally", parcels["shard"][0].as_py(), [np.full_like(tally[0], length), *tally])
         onward = dealt("grams", shards * passes if length > 2 else shards, _endings(grams) if length > 1 else grams)
         return pa.concat_tables([tally, onward, of_kind(parcels, "tally").cast(tally.schema)])
@@ -257,7 +275,7 @@ def _interpolated(
 
     def token_chances(asked: pa.Table, known: pa.Table) -> pa.Table:
         keys, counts, _ = _grams(known, 1)
-        return answered("chances", asked, [smoothing.token_chances(counts[np.searchsorted(keys, opened(asked, 3)[0])])])
+        return answered("chances", asked, [smoothing.token_chances(counts[np.searchsorted(keys, opened(asked, 1)[0])])])
 
     if length == 1:
         return by_shard.cogroup(words.groupBy("shard")).applyInArrow(token_chances, PARCELS)
@@ -276,7 +294,7 @@ def _interpolated(
     def sum_contexts(asked: pa.Table) -> pa.Table:
         wanted, *figures = opened(asked, 6)
         keys, totals, occurrences, *followers = summed([wanted], figures)
-        at = np.searchsorted(keys, wanted)
+        at = ranks(wanted)
         # The marks before a text are a context without being an n-gram.
         opening = keys == _keys([np.array([_START], np.uint64)] * (length - 1))[-1]
         rest = np.log10(freed_by(followers) / totals) - smoothing.usual_backoff(length - 1) * ~opening
@@ -289,7 +307,7 @@ def _interpolated(
         own = _grams(asked, length)
         keys, (last, counts, occurrences) = own[0], own[-3:]
         totals, *followers = opened(of_kind(answers, "contexts"), 4)
-        context, ending = (np.unique(column, return_inverse=True)[1] for column in (_contexts(own), own[1]))
+        context, ending = ranks(_contexts(own)), ranks(own[1])
         inherited = freed_by(followers)[context] * opened(of_kind(answers, "chances"), 1)[0].view(float)[ending]
         mass = smoothing.discounted(length, counts) + inherited
         entries = [keys, np.log10(mass / inherited) + smoothing.usual_backoff(length) * (last != _END), occurrences]
@@ -298,7 +316,7 @@ def _interpolated(
             lower_keys, lower_counts, lower_weights = summed([shorter[0], shorter[2]], [shorter[1].view(float)])
             lower = [lower_keys, lower_weights, lower_counts]
             return pa.concat_tables(dealt("weights", ranges, columns) for columns in (entries, lower))
-        at = np.searchsorted(keys, opened(asked, length + 2)[0])
+        at = ranks(opened(asked, 1)[0])
         chances = answered("chances", asked, [(mass / totals[context])[at]])
         return pa.concat_tables([chances, dealt("weights", shards, entries), passing.cast(chances.schema)])
 

@@ -4,7 +4,8 @@ A plain join would shuffle one row per token, and the commonest words would each
 the table's most frequent keys are answered inside the scan, a Bloom filter stops most keys that the table lacks, and
 only the rest go through the join, once per document and key. Neither shortcut changes the result.
 
-A table of n-grams soon outgrows any filter that the driver can hold. It is kept in parcels and asked without one.
+A table of n-grams soon outgrows any filter that the driver can hold. It is kept in parcels and asked without one,
+in the buckets where it is stored.
 """
 
 from __future__ import annotations
@@ -15,12 +16,24 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from timegrid.llm.hashing import expand
-from timegrid.llm.parcels import PARCELS, SHARD_KEYS, dealt, map_parcels, of_kind, opened, parcelled, shard_of, summed
+from timegrid.llm.hashing import starts_of
+from timegrid.llm.parcels import (
+    PARCELS,
+    SHARD_KEYS,
+    dealt,
+    grouped,
+    map_parcels,
+    of_kind,
+    opened,
+    parcelled,
+    shard_of,
+    summed,
+)
 from timegrid.llm.tables import row_key
 from timegrid.llm.words import text_slices
 from timegrid.session import ship_with_tasks
@@ -163,38 +176,42 @@ def sum_packed_weights(
     """Like ``sum_weights`` without ``n_found``, for a table in parcels. The driver gets only the frequent keys.
 
     Each block of documents asks the shards for its distinct keys, and shares the answers out among its texts. With a
-    place to ``keep`` partial sums, the table's ranges of keys are asked one after the other, which takes less disk.
+    place to ``keep`` their sums, the documents take turns in passes, which takes less disk. Each text is probed once,
+    however many passes there are.
     """
-    passes = table.ranges if keep else 1
-    shards = shards_for(max(table.tokens, estimated_tokens(docs) // 3))
+    # A token that is looked up takes less room than one that a table is drawn from.
+    load = estimated_tokens(docs) // 3
+    passes, shards, entries = passes_for(load) if keep else 1, table.ranges, table.parcels
+    if shards_for(load) > 2 * shards:
+        # The shards of so small a table would be swamped with questions, and it is cheap to deal anew.
+        shards = shards_for(load)
+        entries = map_parcels(entries, partial(_spread, shards))
     # Most keys of a large table are too rare to be worth ranking for a slot.
     frequent = _frequent_keys(table.rows(least_count=2 + (table.tokens >> (slot_bits + 2))), slot_bits)
     shortcut = docs.sparkSession.sparkContext.broadcast(frequent)
-    # In this order, a task that is run again makes the same blocks.
-    texts = docs.select(row_key(), "text").sortWithinPartitions("row_key")
-
-    def probed(part: int, batch: pa.RecordBatch) -> list[np.ndarray]:
-        probes, (known, weights) = probe(batch["text"]), shortcut.value
-        own = np.flatnonzero(shard_of(probes.keys, passes) == part)
-        own = own[np.argsort(probes.owners[own], kind="stable")]
-        keys, owners = probes.keys[own], probes.owners[own]
+    texts = docs.select(row_key(), "text")
+
+    def probed(batch: pa.RecordBatch) -> list[np.ndarray]:
+        (keys, owners, n_tokens, own_score), (known, weights) = probe(batch["text"]), shortcut.value
         slots = _slots(keys, len(known))
-        found = known[slots] == keys
+        is_known = known[slots] == keys
+        found, left = np.flatnonzero(is_known), np.flatnonzero(~is_known)
         sums = np.bincount(owners[found], weights[slots[found]], batch.num_rows) * 1.0
-        n_left = np.bincount(owners[~found], minlength=batch.num_rows)
-        return [keys[~found], n_left, batch["row_key"].to_numpy(), probes.n_tokens, probes.own_score, sums]
+        sizes = [np.array([len(left)]), np.array([batch.num_rows])]
+        return [keys[left], owners[left], *sizes, batch["row_key"].to_numpy().copy(), n_tokens, own_score, sums]
 
-    def ask(part: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = in_blocks(probed(part, batch) for batch in text_slices(batches))
-        for number, (keys, n_left, *per_text) in enumerate(blocks):
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks = in_blocks(map(probed, text_slices(batches)))
+        for number, (keys, owners, n_keys, n_texts, *per_text) in enumerate(blocks):
             block = (TaskContext.get().partitionId() << 32) + number
-            yield from _questions(block, shards, keys, n_left, per_text).to_batches()
+            owners += np.repeat(starts_of(n_texts), n_keys)
+            yield from _questions(block, shards, keys, owners, per_text).to_batches()
 
     def sums(part: int) -> DataFrame:
-        own = table.parcels.where(F.col("shard") == part) if passes > 1 else table.parcels
-        weights = map_parcels(own.coalesce(shards_for(table.tokens // passes)), partial(_spread, shards))
-        questions = texts.mapInArrow(partial(ask, part), PARCELS)
-        answers = questions.union(weights).groupBy("shard").applyInArrow(_answers, PARCELS)
+        own = texts.where(F.pmod("row_key", F.lit(passes)) == part) if passes > 1 else texts
+        # In this order, a task that is run again makes the same blocks.
+        questions = own.sortWithinPartitions("row_key").mapInArrow(ask, PARCELS)
+        answers = questions.groupBy("shard").cogroup(entries.groupBy("shard")).applyInArrow(_answers, PARCELS)
         return answers.groupBy("shard").applyInArrow(_shared_out, _SUM_COLUMNS)
 
     if keep:
@@ -202,43 +219,48 @@ def sum_packed_weights(
         shortcut.destroy()
     else:
         parts = sums(0)
-    # Rows that are repeated share a key, so the sum is divided by their number.
-    return parts.groupBy("row_key").agg(
-        *(F.max(name).alias(name) for name in ("n_tokens", "own_score")),
-        F.expr(f"sum(weight) / (count(*) div {passes}) AS weight"),
-    )
+    # Rows that are repeated share a key, and have the same sums.
+    return parts.groupBy("row_key").agg(*(F.max(name).alias(name) for name in ("n_tokens", "own_score", "weight")))
 
 
 def _spread(shards: int, parcels: pa.Table) -> pa.Table:
-    keys, weights, _ = opened(parcels, 3)
+    keys, weights = opened(parcels, 2)
     return dealt("weights", shards, summed([keys], [weights.view(float)]))
 
 
-def _questions(block: int, shards: int, keys: np.ndarray, n_keys: np.ndarray, per_text: list[np.ndarray]) -> pa.Table:
+def _questions(block: int, shards: int, keys: np.ndarray, owners: np.ndarray, per_text: list[np.ndarray]) -> pa.Table:
     """A block's distinct keys for their shards, and notes that one of these hands back unread with its answers."""
-    order = np.argsort(keys)
-    keys, owners = keys[order], np.repeat(np.arange(len(n_keys)), n_keys)[order]
-    firsts = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
-    homes, pick = shard_of(keys[firsts], shards), int(per_text[0][0]) + block
+    order, firsts = grouped(keys)
+    distinct = keys[order[firsts]]
+    homes, pick = shard_of(distinct, shards), int(per_text[0][0]) + block
     carrier = homes[pick % len(homes)] if len(homes) else pick % shards
-    notes = {"texts": per_text, "owners": [owners], "times": [np.diff(firsts, append=len(keys))]}
+    notes = {"texts": per_text, "owners": [owners[order]], "times": [np.diff(firsts, append=len(keys))]}
     carried = [parcelled(kind, carrier, columns, block) for kind, columns in notes.items()]
-    return pa.concat_tables([parcelled("keys", homes, [keys[firsts]], block), *carried])
+    return pa.concat_tables([parcelled("keys", homes, [distinct], block), *carried])
+
+
+def _maybe_among(keys: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The places of all keys that are among the others, and of a few more. It is far quicker than a search."""
+    low_bits = (8 << len(others).bit_length()) - 1
+    taken = np.zeros(low_bits + 1, bool)
+    taken[others.view(np.int64) & low_bits] = True
+    return np.flatnonzero(taken[keys.view(np.int64) & low_bits])
 
 
-def _answers(parcels: pa.Table) -> pa.Table:
+def _answers(parcels: pa.Table, entries: pa.Table) -> pa.Table:
     """Tell each block the places and weights of those of its keys that this shard has."""
-    keys, weights = opened(of_kind(parcels, "weights"), 2)
-    keys, weights = summed([keys], [weights.view(float)])
     asked = of_kind(parcels, "keys")
-    (wanted,) = opened(asked, 1)
-    at = np.searchsorted(keys, wanted)
-    found = np.flatnonzero(at < len(keys))
-    found = found[keys[at[found]] == wanted[found]]
-    parcel, place = (column[found] for column in expand(asked["size"].to_numpy()))
-    places = asked["offset"].to_numpy()[parcel] + place
-    answers = parcelled("found", asked["sender"].to_numpy()[parcel], [places, weights[at[found]]])
-    notes = pa.concat_tables(of_kind(parcels, kind) for kind in ("texts", "owners", "times"))
+    (wanted,), (keys, weights) = opened(asked, 1), opened(entries, 2)
+    needed = _maybe_among(keys, wanted)
+    keys, weights = summed([keys[needed]], [weights[needed].view(float)])
+    found = _maybe_among(wanted, keys)
+    at = np.minimum(np.searchsorted(keys, wanted[found]), len(keys) - 1)
+    equal = np.flatnonzero(keys[at] == wanted[found])
+    found, at, firsts = found[equal], at[equal], starts_of(asked["size"].to_numpy())
+    n_found = np.diff(np.searchsorted(found, firsts), append=len(found))
+    places = found + np.repeat(asked["offset"].to_numpy() - firsts, n_found)
+    answers = parcelled("found", np.repeat(asked["sender"].to_numpy(), n_found), [places, weights[at]])
+    notes = parcels.filter(pc.not_equal(parcels["kind"], "keys"))
     return pa.concat_tables([answers, notes.set_column(0, "shard", notes["sender"]).cast(answers.schema)])
 
 

@@ -30,21 +30,61 @@ Columns = Sequence[np.ndarray]
 
 def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
     """Which of so many equal ranges each key is in; sorted keys have sorted shards."""
-    return (((keys >> 32) * shards) >> 32).view(np.int64)
+    scaled = keys >> 32
+    scaled *= shards
+    scaled >>= 32
+    return scaled.view(np.int64)
+
+
+def grouped(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Return the order that sorts hashed keys, and the place in it at which each distinct key begins."""
+    # Sorting is several times faster than argsort, so each key's place takes over its lowest bits.
+    low_bits = np.uint64((1 << len(keys).bit_length()) - 1)
+    marked = keys & ~low_bits
+    marked |= np.arange(len(keys), dtype=np.uint64)
+    marked.sort()
+    marked &= low_bits
+    order = marked.view(np.int64)
+    keys = keys[order]
+    if (keys[1:] < keys[:-1]).any():
+        by_all_bits = np.argsort(keys, kind="stable")
+        order, keys = order[by_all_bits], keys[by_all_bits]
+    is_first = np.ones(len(keys), bool)
+    is_first[1:] = keys[1:] != keys[:-1]
+    return order, np.flatnonzero(is_first)
+
+
+def ranks(keys: np.ndarray) -> np.ndarray:
+    """The place of each hashed key among the sorted distinct ones."""
+    order, firsts = grouped(keys)
+    places = np.empty_like(order)
+    places[order] = np.repeat(np.arange(len(firsts)), np.diff(firsts, append=len(keys)))
+    return places
 
 
 def summed(labels: Columns, amounts: Columns) -> list[np.ndarray]:
     """Return the ``labels`` and the total ``amounts`` for each distinct value of the first label, in its order."""
-    order = np.argsort(labels[0])
-    keys = labels[0][order]
-    firsts = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
-    return [label[order[firsts]] for label in labels] + [np.add.reduceat(amount[order], firsts) for amount in amounts]
+    order, firsts = grouped(labels[0])
+    if len(firsts) == len(order):
+        return [column[order] for column in (*labels, *amounts)]
+    chosen, lasts = order[firsts], np.append(firsts[1:], len(order)) - 1
+
+    def totals(amount: np.ndarray) -> np.ndarray:
+        if amount.dtype.kind == "f":
+            return np.add.reduceat(amount[order], firsts)
+        # For integers, differences of a running sum are as exact, and quicker over short runs.
+        running = np.cumsum(amount[order])[lasts]
+        running[1:] -= running[:-1].copy()
+        return running
+
+    return [label[chosen] for label in labels] + [totals(amount) for amount in amounts]
 
 
 def parcelled(kind: str, shards: np.ndarray | int, columns: Columns, sender: int = 0) -> pa.Table:
     """Pack columns for one shard, or for a shard per entry; the entries of a shard should be neighbours."""
+    changes = np.flatnonzero(np.ravel(shards)[1:] != np.ravel(shards)[:-1]) + 1
     shards = np.broadcast_to(shards, len(columns[0]))
-    firsts = np.union1d(np.flatnonzero(np.diff(shards)) + 1, np.arange(0, len(shards), _PARCEL_KEYS))
+    firsts = np.union1d(changes, np.arange(0, len(shards), _PARCEL_KEYS))
     return _packed(kind, shards[firsts], sender, firsts, np.diff(firsts, append=len(shards)), columns)
 
 
@@ -66,15 +106,16 @@ def of_kind(parcels: pa.Table, kind: str) -> pa.Table:
 
 
 def opened(parcels: pa.Table, width: int) -> np.ndarray:
-    """The ``width`` columns of the parcels, end to end, as unsigned integers."""
+    """The first ``width`` columns of the parcels, end to end, as unsigned integers."""
     sizes = parcels["size"].to_numpy()
-    planes, used = np.zeros((8 * width, sizes.sum()), np.uint8), set()
-    for first, size, own, content in zip(starts_of(sizes), sizes, parcels["planes"], parcels["content"], strict=True):
-        numbers = list(own.as_py())
-        planes[numbers, first : first + size] = np.frombuffer(content.as_buffer(), np.uint8).reshape(-1, size)
-        used.update(numbers)
+    planes = np.zeros((8 * width, sizes.sum()), np.uint8)
+    layouts = parcels["planes"].to_pylist()
+    wanted = {own: np.array([number for number in own if number < 8 * width]) for own in set(layouts)}
+    places = zip(starts_of(sizes).tolist(), sizes.tolist(), map(wanted.get, layouts), strict=True)
+    for (first, size, numbers), content in zip(places, parcels["content"], strict=True):
+        planes[numbers, first : first + size] = np.ndarray((len(numbers), size), np.uint8, content.as_buffer())
     columns = np.zeros((width, sizes.sum()), "<u8")
-    for number in used:
+    for number in set().union(*wanted.values()):
         columns[number // 8].view(np.uint8)[number % 8 :: 8] = planes[number]
     return columns
 
@@ -101,7 +142,8 @@ def _packed(
         for byte in range((int(values.max(initial=1)).bit_length() + 7) // 8):
             planes[8 * number + byte] = values.view(np.uint8)[byte::8]
     stacked = np.array(list(planes.values()))
-    contents = [stacked[:, first:end].tobytes() for first, end in pairwise([0, *np.cumsum(sizes)])]
+    # Without the copy, ``tobytes`` would gather a slice byte by byte.
+    contents = [stacked[:, first:end].copy().tobytes() for first, end in pairwise([0, *np.cumsum(sizes)])]
     return pa.table(
         {
             "shard": shards,
